@@ -20,6 +20,12 @@ DELETED = "[deleted]"
 REMOVED = "[removed]"
 
 
+def path_holds(kind: str) -> Column:
+    """Whether ``path`` names a file of this kind, in a form that reaches a Parquet scan."""
+    is_submission_file = F.col("path").contains(SUBMISSION_MARK)
+    return is_submission_file if kind == SUBMISSION else ~is_submission_file
+
+
 def kind_of_path(path: str = "path") -> Column:
     """The kind of record in a file, judged by its whole path below the archive root."""
     return F.when(F.col(path).contains(SUBMISSION_MARK), SUBMISSION).otherwise(COMMENT)

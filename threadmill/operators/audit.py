@@ -95,12 +95,17 @@ def _column(name: str) -> Column:
 
 
 def _converted(found: Difference) -> Column:
+    """The value in the expected type; null if that would lose a fraction or the value has no such reading."""
     value = _column(found.column_name)
     if found.actual.startswith("timestamp") and found.expected == "timestamp":
         return value.cast("timestamp")
-    # Any type can be spelled as text, and going through text never drops a fraction silently.
+    # Not every type can be cast to every other, but all can be spelled as text.
     text = value.cast("string")
-    return strict_integer(text, found.expected) if found.expected in ("int", "bigint") else text.try_cast(found.expected)
+    if found.expected not in ("int", "bigint"):
+        return text.try_cast(found.expected)
+    if found.actual.startswith(("float", "double", "decimal")):
+        return F.when(value.try_cast(found.expected) == value, value.try_cast(found.expected))
+    return strict_integer(text, found.expected)
 
 
 def _fails_to_convert(found: Difference) -> Column:

@@ -11,7 +11,7 @@ from pyspark.sql import functions as F
 
 from threadmill.functions import json_values as json
 from threadmill.functions.evaluation import computed_once, let
-from threadmill.functions.forum import kind_of_path
+from threadmill.functions.forum import kind_of_path, path_holds
 from threadmill.functions.record_pattern import plain_record_pattern
 from threadmill.functions.text import without_leading_nul
 from threadmill.layouts import LAYOUT_OF_KIND
@@ -65,6 +65,11 @@ def route(files: DataFrame) -> DataFrame:
     return files.withColumn("kind", kind_of_path())
 
 
+def of_kind(files: DataFrame, kind: str | None) -> DataFrame:
+    """The rows whose ``path`` holds this kind of record; all of them for None."""
+    return files.where(path_holds(kind)) if kind else files
+
+
 def by_kind(kind: Column, expression: Callable[[RecordFormat], Column]) -> Column:
     """The expression that is built for the format of each row's kind."""
     return F.when(kind == SUBMISSION, expression(FORMATS[SUBMISSION])).otherwise(expression(FORMATS[COMMENT]))
@@ -79,7 +84,7 @@ def decode(
     struct of the fields that the tables keep, or of ``all_fields``, which means something only
     where the line is valid. This is one narrow stage, and it works on streams.
     """
-    routed = route(lines).where(F.col("kind") == kind) if kind else route(lines)
+    routed = route(of_kind(lines, kind))
     decoded = routed.select("*", _decoded_columns(kind, ignore_unknown_fields, all_fields))
     return decoded.withColumn("valid", F.size("violations") == 0)
 

@@ -17,10 +17,10 @@ from functools import partial
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from threadmill.functions.forum import kind_of_path
 from threadmill.layouts import LAYOUT_OF_KIND, ORIGIN, SUMMARY
 from threadmill.operators import progress
 from threadmill.operators.allow_list import AllowList
+from threadmill.operators.decode import of_kind
 from threadmill.operators.keys import first_per_key, last_per_key, without_keys_of
 from threadmill.operators.normalize import table_rows
 from threadmill.operators.screen import belongs_in_summary, evidence, quarantine_rows, screen
@@ -151,11 +151,8 @@ class Loader:
 
     def next_spans(self, files: DataFrame) -> DataFrame:
         """The spans of lines that a resumed run reads of these files, given their ``end_line_no``."""
-        return progress.next_spans(self.own_files(files), self.warehouse.ledger.read(), self.options.max_lines_per_file)
-
-    def own_files(self, files: DataFrame) -> DataFrame:
-        """The files of the kinds that this loader loads."""
-        return files.where(kind_of_path().isin(self._kinds))
+        own_files = of_kind(files, self.options.kind)
+        return progress.next_spans(own_files, self.warehouse.ledger.read(), self.options.max_lines_per_file)
 
     @contextmanager
     def stage(self, lines: DataFrame) -> Iterator[Batch]:

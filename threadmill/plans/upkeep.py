@@ -79,11 +79,8 @@ def migrate(old_table: DataFrame, kind: str, warehouse: Warehouse) -> int:
     for difference in differences(dict(old_table.dtypes), table.layout.types):
         log.warning("the table to migrate departs from %s: %s", table.layout.name, difference)
     converted = conform(old_table, table.layout)
-    writes = {
-        "table": lambda: table.insert_new(converted.where(F.size("violations") == 0)),
-        "quarantine": lambda: warehouse.quarantine_table_rows(table.layout, converted),
-    }
-    return concurrently(warehouse.spark, writes)["table"]
+    warehouse.quarantine_table_rows(table.layout, converted.where(F.size("violations") > 0))
+    return table.insert_new(converted.where(F.size("violations") == 0))
 
 
 def apply_allow_list(spark: SparkSession, data_dir: str) -> DataFrame:

@@ -112,10 +112,8 @@ class Derby(Dialect):
         )
 
     def size_query(self, table: str) -> str:
-        return (
-            f"SELECT (SELECT COUNT(*) FROM {quoted(table)}), SUM(numallocatedpages * pagesize)"
-            f" FROM TABLE (SYSCS_DIAG.SPACE_TABLE('{table}')) pages"
-        )
+        pages = f"TABLE (SYSCS_DIAG.SPACE_TABLE('{table}')) pages"
+        return f"VALUES ((SELECT COUNT(*) FROM {quoted(table)}), (SELECT SUM(numallocatedpages * pagesize) FROM {pages}))"
 
     @staticmethod
     def _text_keys(layout: Layout) -> list[str]:

@@ -81,7 +81,9 @@ class Table:
 
     def upsert(self, rows: DataFrame) -> int:
         """Insert or overwrite rows, one per key, and return the number of rows that were written."""
-        return self.replace(merge(self.read(with_origin=True), rows, self.layout.key, self.layout.preserved))
+        stored = self.read(with_origin=True)
+        updates = rows.withColumns({name: F.lit(None) for name in ORIGIN if name not in rows.columns})
+        return self.replace(merge(stored, updates, self.layout.key, self.layout.preserved))
 
     def compact(self) -> int:
         """Rewrite the many small appends of a long-running load as one folder of evenly sized files."""
