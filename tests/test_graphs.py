@@ -13,11 +13,19 @@ from threadmill.analytics.network import author_components, author_influence
 from threadmill.analytics.overlap import shared_audiences
 from threadmill.analytics.threads import measure_subtrees, place_in_trees
 from threadmill.layouts import COMMENTS, SUMMARY
+from threadmill.operators import graph_tasks
 from threadmill.operators.components import connected_components
 from threadmill.operators.pagerank import pagerank
 from threadmill.workspace import Scratch
 
 
+@pytest.fixture
+def small_blocks(configure, monkeypatch):
+    """Let a task settle little on its own, so that the joins have to do the work."""
+    configure("spark.sql.execution.arrow.maxRecordsPerBatch", "5")
+    monkeypatch.setattr(graph_tasks, "BLOCK_ROWS", 10)
+
+
 def reply_counts(data_dir: str) -> Counter:
     posts = [post for post in plain_python.stored_posts(data_dir) if plain_python.is_named(post["author"])]
     authors = {("t1_" if post["kind"] == "comment" else "t3_") + post["id"]: post["author"] for post in posts}
@@ -45,13 +53,12 @@ def exact_components(edges) -> list[tuple]:
     return [(node, min(group), len(group)) for node, group in groups.items()]
 
 
-@pytest.mark.parametrize("threads", [1, 500], ids=["one thread", "parents in other threads"])
-def test_a_long_chain_a_star_and_cycles(spark, threads):
+def test_a_long_chain_a_star_and_cycles_across_threads(spark, small_blocks):
     length = 1025
     links = {f"c{step}": f"t1_c{step - 1}" for step in range(1, length)} | {"c0": "t3_s"}
     links |= {f"leaf{number}": "t1_hub" for number in range(600)} | {"hub": "t1_gone", "alone": None}
     links |= {f"ring{step}": f"t1_ring{(step + 1) % 37}" for step in range(37)} | {"self": "t1_self", "below": "t1_ring3"}
-    rows = [{"id": name, "parent_id": parent, "link_id": f"t3_{place % threads}", "score": 2**31 - 1} for place, (name, parent) in enumerate(links.items())]
+    rows = [{"id": name, "parent_id": parent, "link_id": f"t3_{place // 3 % 100}", "score": 2**31 - 1} for place, (name, parent) in enumerate(links.items())]
     comments = frame(spark, COMMENTS, rows)
 
     depths = [(f"c{step}", "c0", step, "rooted") for step in range(length)]
@@ -90,8 +97,7 @@ def test_author_components(spark, request, tables):
     assert_same_rows(author_components(spark, data_dir).collect(), exact_components(reply_counts(data_dir)))
 
 
-def test_components_of_a_long_chain_a_star_and_many_pairs(spark, as_if_large, configure):
-    configure("spark.sql.execution.arrow.maxRecordsPerBatch", "50")
+def test_components_of_a_long_chain_a_star_and_many_pairs(spark, as_if_large, small_blocks):
     edges = [(step, step + 1) for step in range(300)] + [(1000, fan) for fan in range(1001, 1300)]
     edges += [(2000 + 2 * number, 2001 + 2 * number) for number in range(50)] * 2
     with Scratch(spark) as scratch:

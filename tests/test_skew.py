@@ -81,11 +81,13 @@ def test_the_history_of_one_id_is_stitched_across_periods(spark):
     assert_same_rows(history, [(number, *start, end) for number, (start, end) in enumerate(zip(starts, ends), 1)])
 
 
-def test_decoding_is_one_stage_in_the_jvm_that_checks_each_line_once(spark, sample_dir):
+def test_decoding_is_one_stage_in_the_jvm_that_validates_only_the_wanted_lines_once(spark, sample_dir):
     plan = plan_of(loadable_records(Dataset(spark, sample_dir).dump_lines, AllowList(["a"]), "submission").where("score > 1"))
     assert not re.search("Exchange|Python|Arrow", plan)
     assert "StringContains(path,RS_)" in plan
-    assert len([step for step in plan.splitlines() if "from_json" in step]) == 1
+    validation, parsing = (step for step in plan.splitlines() if "from_json" in step)
+    assert "Generate" in validation and "Generate" in parsing
+    assert re.search(r"Filter .*lower\(record", plan[plan.index(validation) : plan.index(parsing)])
 
 
 def test_filters_columns_and_limits_are_pushed_down(spark, sample_dir):

@@ -75,8 +75,13 @@ def place_in_trees(comments: DataFrame) -> DataFrame:
     ``status`` is ``rooted`` if that comment answers a submission, ``cyclic`` if there is none, and
     else ``orphaned``.
     """
-    is_rooted = F.col("parent_id").startswith(SUBMISSION_PREFIX).alias("is_rooted")
-    nodes = comments.select("id", linked_id("parent_id", COMMENT_PREFIX).alias("parent"), is_rooted)
+    # Ranges keep most threads together, and cut a huge one into runs of neighbouring ids.
+    by_thread = comments.select("link_id", "id", "parent_id").repartitionByRange("link_id", "id")
+    nodes = by_thread.sortWithinPartitions("link_id", "id").select(
+        "id",
+        linked_id("parent_id", COMMENT_PREFIX).alias("parent"),
+        F.struct("id", F.col("parent_id").startswith(SUBMISSION_PREFIX).alias("is_rooted")).alias("top"),
+    )
     status = "CASE WHEN top IS NULL THEN 'cyclic' WHEN top.is_rooted THEN 'rooted' ELSE 'orphaned' END AS status"
     with Scratch(comments.sparkSession) as scratch:
         return materialize(climb_to_tops(nodes, scratch).selectExpr("id", "top.id AS top_id", "int(depth) AS depth", status))

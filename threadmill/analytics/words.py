@@ -9,6 +9,7 @@ from pyspark.sql import DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
 from threadmill.analytics.posts import posts
+from threadmill.functions.evaluation import let
 from threadmill.functions.forum import community, is_removed
 from threadmill.functions.text import terms, words
 from threadmill.operators.skew import spread
@@ -22,9 +23,10 @@ def find_mentions(submissions: DataFrame, comments: DataFrame, keywords: Sequenc
     """How often each post mentions each keyword as a whole word, in any case. Nothing is shuffled."""
     wanted = [keyword.lower() for keyword in keywords]
     text = F.concat_ws(" ", "title", "text")
-    # Only texts that contain a keyword at all are split. A sigma's lower case depends on what follows it.
-    anywhere = "|".join(re.sub("[σς]", "[σς]", re.escape(keyword)) for keyword in wanted)
-    candidates = posts(submissions, comments).where(F.lower(text).rlike(anywhere))
+    # Only texts that contain a keyword at all are split. A sigma is no help, as its lower case depends on its neighbours.
+    clues = [max(re.split("[σς]", keyword), key=len) for keyword in wanted]
+    has_clue = let(F.lower(text), lambda lowered: F.exists(F.lit(clues), lambda clue: lowered.contains(clue)))
+    candidates = posts(submissions, comments).where(has_clue)
     found = candidates.withColumn("found", F.filter(terms(text), lambda term: term.isin(wanted)))
     return found.withColumn("keyword", F.explode(F.array_distinct("found"))).selectExpr(
         "kind",

@@ -7,7 +7,7 @@ full, but it never matches an invalid one.
 
 from __future__ import annotations
 
-from itertools import groupby
+from collections import defaultdict
 
 from threadmill.records import RecordFormat
 
@@ -16,7 +16,7 @@ _DEEPEST_NESTING = 4
 _CHARACTERS = r'[^"\\\x00-\x1f]'
 _SURROGATE_PAIR = r"u[dD][89abAB]\p{XDigit}{2}\\u[dD][c-fC-F]\p{XDigit}{2}"
 _ESCAPE = rf'\\(?:["\\/bfnrt]|u(?![dD][89a-fA-F])\p{{XDigit}}{{4}}|{_SURROGATE_PAIR})'
-_STRING = rf'"{_CHARACTERS}*+(?:{_ESCAPE}{_CHARACTERS}*+)*+"'
+_STRING = rf'"{_CHARACTERS}*(?:"|(?:{_ESCAPE}{_CHARACTERS}*)++")'
 _DIGITS = r"(?:0|[1-9][0-9]{0,17}+)"
 _NUMBER = rf"-?+{_DIGITS}(?:\.[0-9]{{1,30}}+)?+"
 _SCALAR = f"null|false|true|{_STRING}|{_NUMBER}"
@@ -40,7 +40,7 @@ def plain_record_pattern(record_format: RecordFormat) -> str:
 
     def key(name: str, skip: int = 0) -> str:
         # Each field sets an empty group, and fails if that is set already.
-        return rf'{name[skip:]}": ?+(?<{group_of[name]}>(?!\k<{group_of[name]}>))'
+        return rf'{name[skip:]}": *(?<{group_of[name]}>(?!\k<{group_of[name]}>))'
 
     def or_null(name: str) -> str:
         return "" if name in record_format.required else "null|"
@@ -48,9 +48,11 @@ def plain_record_pattern(record_format: RecordFormat) -> str:
     def scalar_member(name: str) -> str:
         return f"{key(name, skip=1)}(?:{or_null(name)}{_PLAIN_VALUES[types[name]]})"
 
-    # Branching on the first letter saves trying every name in turn.
-    by_letter = groupby(record_format.of_type(*_PLAIN_VALUES), key=lambda name: name[0])
-    members = [f"{letter}(?:{'|'.join(map(scalar_member, names))})" for letter, names in by_letter]
+    # Branching on the first letter, with the required fields ahead, saves trying every name in turn.
+    by_letter = defaultdict(list)
+    for name in sorted(record_format.of_type(*_PLAIN_VALUES), key=lambda name: name not in record_format.required):
+        by_letter[name[0]].append(name)
+    members = [f"{letter}(?:{'|'.join(map(scalar_member, names))})" for letter, names in by_letter.items()]
     nested = [key(name) for name in record_format.of_type("anything")]
     nested += [rf"{key(name)}(?={or_null(name)}\[)" for name in record_format.of_type("array")]
     if nested:
@@ -62,7 +64,7 @@ def plain_record_pattern(record_format: RecordFormat) -> str:
 
 
 def _bracketed(opening: str, item: str, closing: str) -> str:
-    return f"{opening}(?:{item}(?:, ?+(?!{closing})|(?={closing})))*+{closing}"
+    return f"{opening}(?:{item}(?:, *(?![ {closing}])|(?={closing})))*+{closing}"
 
 
 def _any_value(depth: int) -> str:
@@ -70,5 +72,5 @@ def _any_value(depth: int) -> str:
         return f"(?:{_SCALAR})"
     inner = _any_value(depth - 1)
     array = _bracketed(r"\[", inner, r"\]")
-    mapping = _bracketed(r"\{", f'"{_CHARACTERS}{{0,200}}+": ?+{inner}', r"\}")
+    mapping = _bracketed(r"\{", f'"{_CHARACTERS}{{0,200}}+": *{inner}', r"\}")
     return f"(?:{_SCALAR}|{array}|{mapping})"

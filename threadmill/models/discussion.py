@@ -25,7 +25,9 @@ DISCUSSION_COMMENTS = 5
 
 # The variance of the Gaussian prior on each coefficient, which keeps rare authors and domains near 0.
 _PRIOR_VARIANCE = 0.2
-_MOST_HASH_BITS = 20
+_MOST_HASH_BITS = 16
+# Lengths are measured against this one, since features near 0 make the fit converge sooner.
+_TYPICAL_LENGTH = 40
 
 
 def _features() -> dict[str, Column]:
@@ -37,8 +39,8 @@ def _features() -> dict[str, Column]:
         "site": F.lower("domain"),
         "is_text_post": F.col("is_self"),
         "asks_question": F.col("title").contains("?"),
-        "title_length": F.log1p(F.length("title")),
-        "text_length": F.log1p(F.length("selftext")),
+        "title_length": F.log10((F.length("title") + 1) / _TYPICAL_LENGTH),
+        "text_length": F.log10((F.length("selftext") + 1) / _TYPICAL_LENGTH),
         "weekday": F.when(is_dated(), F.weekday(utc_day()).cast("string")),
         "daytime_sin": F.sin(time_of_day),
         "daytime_cos": F.cos(time_of_day),
@@ -55,7 +57,7 @@ def discussion_chances(training: DataFrame, candidates: DataFrame) -> DataFrame:
     hash_bits = min(n_rows.bit_length() + 2, _MOST_HASH_BITS)
     stages = [
         FeatureHasher(inputCols=list(features), outputCol="features", numFeatures=2**hash_bits),
-        LogisticRegression(regParam=1 / (_PRIOR_VARIANCE * n_rows), standardization=False, maxIter=50, tol=1e-4),
+        LogisticRegression(regParam=1 / (_PRIOR_VARIANCE * n_rows), standardization=False, maxIter=30, tol=1e-4),
     ]
     model = Pipeline(stages=stages).fit(training.withColumns(features | {"label": F.col("discussed").cast("double")}))
     _drop_training_summary(model.stages[-1], training.sparkSession)

@@ -9,7 +9,7 @@ from pyspark.sql import Column, DataFrame, Row, SparkSession
 from pyspark.sql import functions as F
 
 from threadmill.functions.forum import community, is_removed
-from threadmill.functions.text import words
+from threadmill.functions.text import terms
 from threadmill.models.holdout import is_held_out
 from threadmill.operators.skew import lookup, spread
 from threadmill.sources.dataset import Dataset
@@ -17,8 +17,10 @@ from threadmill.workspace import Scratch
 
 log = logging.getLogger(__name__)
 
-# A community is modelled as drawing this share of its terms from its own counts, and the rest from everyone's.
-OWN_SHARE = 0.3
+# A community favours a term if it uses it this many standard deviations more than everyone does.
+LEAST_EXCESS = 2.0
+# Added to the observed and to the expected count, which tempers the evidence of rare terms.
+PSEUDO_COUNT = 0.5
 
 
 def _log_points(ratio: Column) -> Column:
@@ -27,16 +29,16 @@ def _log_points(ratio: Column) -> Column:
 
 
 def _distinct_terms() -> Column:
-    return F.array_distinct(words(F.lower("body")))
+    return F.array_distinct(terms("body"))
 
 
 @dataclass(frozen=True)
 class NaiveBayes:
     """A model that is a table, so neither the vocabulary nor the number of communities has to fit one machine.
 
-    ``evidence`` gives for each ``term`` the communities that used it. With this smoothing, a term
-    that a community never used adds nothing to its score. So the best community either shares a
-    term with the text or is the ``commonest``, and only those are scored.
+    ``evidence`` gives for each ``term`` the communities that favour it. All others are taken to use
+    it at the overall rate, which adds nothing to their score. So the best community either favours
+    a term of the text or is the ``commonest``, and only those are scored.
     """
 
     evidence: DataFrame
@@ -56,14 +58,20 @@ class NaiveBayes:
 
         usage = lookup(counts.where(~is_text), classes, ["community"], spread_by=["term"]).groupBy("term").agg(
             (F.sum("count") / F.lit(overall["n_terms"])).alias("everywhere"),
-            F.collect_list(F.struct("community", "prior", F.expr("count / n_terms AS here"))).alias("users"),
+            F.collect_list(F.struct("community", "prior", "count", "n_terms")).alias("users"),
         )
 
+        def expected(user: Column) -> Column:
+            return user["n_terms"] * F.col("everywhere")
+
+        def favours(user: Column) -> Column:
+            return user["count"] > expected(user) + LEAST_EXCESS * F.sqrt(expected(user))
+
         def vote(user: Column) -> Column:
-            lift = 1 + OWN_SHARE / (1 - OWN_SHARE) * user["here"] / F.col("everywhere")
+            lift = (user["count"] + PSEUDO_COUNT) / (expected(user) + PSEUDO_COUNT)
             return _vote(user["community"], user["prior"], _log_points(lift))
 
-        evidence = scratch.save(usage.select("term", F.transform("users", vote).alias("votes")))
+        evidence = scratch.save(usage.select("term", F.transform(F.filter("users", favours), vote).alias("votes")))
         return cls(evidence, classes.orderBy(F.desc("prior"), "community").first())
 
     def predict(self, texts: DataFrame) -> DataFrame:

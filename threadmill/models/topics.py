@@ -4,7 +4,7 @@ from __future__ import annotations
 
 import numpy as np
 from pyspark.ml.clustering import LDA
-from pyspark.ml.feature import CountVectorizerModel
+from pyspark.ml.feature import CountVectorizer
 from pyspark.ml.functions import vector_to_array
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
@@ -23,7 +23,7 @@ VOCABULARY_SIZE = 20_000
 COMMONEST_SHARE = 0.1
 
 _LABEL_TERMS = 8
-_TEXTS_PER_STEP = 50_000
+_TEXTS_PER_CORE_AND_STEP = 256
 _RESULT_TYPES = {
     "community": "string",
     "created_month": "date",
@@ -43,31 +43,27 @@ def topic_shares(submissions: DataFrame, n_topics: int = 12, steps: int = 20, se
     placed = spread(submissions.where(is_dated() & F.col("subreddit").isNotNull()), "id")
     text = F.concat_ws(" ", "title", F.when(~is_removed("selftext"), F.col("selftext")))
     texts = placed.select(community(), utc_month().alias("created_month"), terms(text).alias("terms"))
-    with Scratch(submissions.sparkSession) as scratch:
+    spark = submissions.sparkSession
+    with Scratch(spark) as scratch:
         texts, counts = scratch.save_measured(texts, texts=F.count("*"))
-        vocabulary = _vocabulary(texts, counts["texts"])
-        if not vocabulary:
-            return empty_frame(submissions.sparkSession, _RESULT_TYPES)
-
-        counted = CountVectorizerModel.from_vocabulary(vocabulary, inputCol="terms", outputCol="features").transform(texts)
-        bags = counted.where(F.size(F.unwrap_udt("features")["values"]) > 0)
-        step_share = min(1.0, _TEXTS_PER_STEP / counts["texts"])
+        most_uses = max(COMMONEST_SHARE * counts["texts"], 2)
+        counter = CountVectorizer(inputCol="terms", outputCol="features", vocabSize=VOCABULARY_SIZE, minDF=2)
+        counter = counter.setMaxDF(most_uses).fit(texts)
+        if not (vocabulary := counter.vocabulary):
+            return empty_frame(spark, _RESULT_TYPES)
+
+        bags = counter.transform(texts).where(F.size(F.unwrap_udt("features")["values"]) > 0)
+        step_share = min(1.0, spark.sparkContext.defaultParallelism * _TEXTS_PER_CORE_AND_STEP / counts["texts"])
         model = LDA(k=n_topics, maxIter=steps, seed=seed, subsamplingRate=step_share, learningOffset=1.0).fit(bags)
 
-        mixtures = model.transform(bags).select(
-            "community", "created_month", F.posexplode(vector_to_array("topicDistribution")).alias("topic", "share")
-        )
-        labels = F.lit(_labels(model.topicsMatrix().toArray(), vocabulary))
-        shares = mixtures.groupBy("community", "created_month", "topic").agg(
-            labels[F.col("topic")].alias("top_terms"), F.count("*").alias("submissions"), F.avg("share").alias("share")
+        mixture = F.posexplode(vector_to_array("topicDistribution")).alias("topic", "share")
+        top_terms = F.lit(_labels(model.topicsMatrix().toArray(), vocabulary))[F.col("topic")]
+        return materialize(
+            model.transform(bags)
+            .select("community", "created_month", mixture)
+            .groupBy("community", "created_month", "topic")
+            .agg(top_terms.alias("top_terms"), F.count("*").alias("submissions"), F.avg("share").alias("share"))
         )
-        return materialize(shares)
-
-
-def _vocabulary(texts: DataFrame, n_texts: int) -> list[str]:
-    usage = texts.select(F.explode(F.array_distinct("terms")).alias("term")).groupBy("term").count()
-    telling = usage.where(F.col("count").between(2, max(COMMONEST_SHARE * n_texts, 2)))
-    return [row.term for row in telling.orderBy(F.desc("count"), "term").take(VOCABULARY_SIZE)]
 
 
 def _labels(weights: np.ndarray, vocabulary: list[str]) -> list[str]:

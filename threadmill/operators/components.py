@@ -4,19 +4,23 @@ from __future__ import annotations
 
 from functools import reduce
 
-from pyspark.sql import Column, DataFrame
+from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
+from threadmill.operators import graph_tasks
 from threadmill.operators.skew import lookup
 from threadmill.workspace import Scratch
 
+_ENDS = ("source", "target")
+
 
 def connected_components(edges: DataFrame, scratch: Scratch) -> DataFrame:
     """Each ``node`` of undirected edges (``source``, ``target``), with its ``component`` and ``component_size``.
 
-    A component is named after its least node. In every pass each node joins the neighbour, or
-    itself, with the least hash. That removes a constant share of the nodes on average, so even a
-    single long chain needs only a logarithmic number of ever smaller passes.
+    A component is named after its least node. In every pass the nodes draw lots, and each joins the
+    one with the least lot that any single task can connect it to, its neighbours among them. That
+    removes a constant share of the nodes at the least, and usually nearly all, so even one long
+    chain needs only a logarithmic number of ever smaller passes.
     """
     graph, contractions = scratch.save(_without_direction(edges)), []
     while True:
@@ -26,33 +30,30 @@ def connected_components(edges: DataFrame, scratch: Scratch) -> DataFrame:
         if not left["edges"]:
             break
 
-    members = scratch.save(reduce(_follow, reversed(contractions)))
+    members = reduce(lambda later, earlier: scratch.save(_follow(earlier, later)), reversed(contractions))
     named = members.groupBy("leader").agg(F.min("node").alias("component"), F.count("*").alias("component_size"))
     return lookup(members, named, ["leader"], spread_by=["node"]).drop("leader")
 
 
 def _without_direction(edges: DataFrame) -> DataFrame:
-    return edges.selectExpr("least(source, target) AS source", "greatest(source, target) AS target").distinct()
+    return edges.select(F.least(*_ENDS), F.greatest(*_ENDS)).toDF(*_ENDS).distinct()
 
 
 def _leaders(graph: DataFrame, seed: int) -> DataFrame:
-    def lot(end: str) -> Column:
-        return F.struct(F.xxhash64(F.lit(seed), end).alias("hash"), F.col(end).alias("node"))
-
-    ends = graph.select(F.explode(F.array("source", "target")).alias("node"), F.least(lot("source"), lot("target")).alias("lot"))
-    return ends.groupBy("node").agg(F.min("lot")["node"].alias("leader"))
+    node_type = dict(graph.dtypes)["source"]
+    drawn = graph.withColumns({f"{end}_lot": F.xxhash64(F.lit(seed), end) for end in _ENDS})
+    offers = drawn.mapInArrow(graph_tasks.lead_within_blocks, f"node {node_type}, leader {node_type}, lot bigint")
+    return offers.groupBy("node").agg(F.min_by("leader", "lot").alias("leader"))
 
 
 def _contract(graph: DataFrame, leaders: DataFrame) -> DataFrame:
-    contracted = graph
-    for end, other_end in (("source", "target"), ("target", "source")):
-        led = lookup(contracted, leaders.withColumnRenamed("node", end), [end], spread_by=[other_end], probe=graph)
-        contracted = led.withColumnRenamed("leader", f"{end}_leader")
-    between = contracted.selectExpr("source_leader AS source", "target_leader AS target").where("source != target")
-    return _without_direction(between)
+    led = graph
+    for end in _ENDS:
+        led = lookup(led, leaders.toDF(end, f"{end}_leader"), [end], spread_by=_ENDS, probe=graph)
+    return _without_direction(led.select("source_leader", "target_leader").toDF(*_ENDS).where("source != target"))
 
 
-def _follow(later: DataFrame, earlier: DataFrame) -> DataFrame:
+def _follow(earlier: DataFrame, later: DataFrame) -> DataFrame:
     """The final leader of each node of an earlier pass, given that of the nodes of the next."""
-    followed = lookup(earlier, later.selectExpr("node AS leader", "leader AS final"), ["leader"], spread_by=["node"])
+    followed = lookup(earlier, later.toDF("leader", "final"), ["leader"], spread_by=["node"])
     return followed.selectExpr("node", "coalesce(final, leader) AS leader")

@@ -82,15 +82,16 @@ def decode(
 
     Adds ``kind``, ``violations`` (an array of field and reason), ``valid``, and ``record``: a
     struct of the fields that the tables keep, or of ``all_fields``, which means something only
-    where the line is valid. This is one narrow stage, and it works on streams.
+    where the line is valid. This is one narrow stage, and it works on streams. A later filter on
+    the record, such as the allow-list, runs ahead of the validation and spares it those lines.
     """
-    routed = route(of_kind(lines, kind))
-    decoded = routed.select("*", _decoded_columns(kind, ignore_unknown_fields, all_fields))
-    return decoded.withColumn("valid", F.size("violations") == 0)
+    decoded = route(of_kind(lines, kind)).select("*", _record(kind, all_fields))
+    checked = decoded.select("*", computed_once(violations=violations_as("kind", ignore_unknown_fields)))
+    return checked.withColumn("valid", F.size("violations") == 0)
 
 
 @cache
-def _decoded_columns(kind: str | None, ignore_unknown_fields: bool, all_fields: bool) -> Column:
+def _record(kind: str | None, all_fields: bool) -> Column:
     wanted = {
         name: _SQL_TYPES.get(field_type, "variant")
         for each in ([kind] if kind else FORMATS)
@@ -98,8 +99,7 @@ def _decoded_columns(kind: str | None, ignore_unknown_fields: bool, all_fields:
         if all_fields or name in LAYOUT_OF_KIND[each].types
     }
     schema = ", ".join(f"{name} {sql_type}" for name, sql_type in wanted.items())
-    record = F.from_json(record_text(), schema, json.LONG_STRINGS)
-    return computed_once(violations=violations_as("kind", ignore_unknown_fields), record=record)
+    return computed_once(record=F.from_json(record_text(), schema, json.LONG_STRINGS))
 
 
 @cache

@@ -8,7 +8,7 @@ from functools import reduce
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-from threadmill.operators.skew import fits_broadcast
+from threadmill.operators.skew import fits_broadcast, narrowed_to
 
 
 def union_all(frames: Iterable[DataFrame]) -> DataFrame:
@@ -38,28 +38,31 @@ def _one_per_key(rows: DataFrame, key: Sequence[str], order: Sequence[Column | s
 
 
 def without_keys_of(rows: DataFrame, stored: DataFrame, key: Sequence[str]) -> DataFrame:
-    """The rows whose key is not in ``stored``. Reduce ``rows`` to one per key first.
-
-    A small delivery does not make a large table shuffle its keys: the delivered keys are sent to
-    the table's scan instead, and only those that it has come back.
-    """
-    key = list(key)
-    known = stored.select(*key)
-    if not fits_broadcast(known) and fits_broadcast(delivered := rows.select(*key)):
-        known = known.join(F.broadcast(delivered), key, "left_semi")
-    return rows.join(known, key, "left_anti")
+    """The rows whose key is not in ``stored``. Reduce ``rows`` to one per key first."""
+    return rows.join(narrowed_to(stored.select(*key), rows, key), list(key), "left_anti")
 
 
-def merge(stored: DataFrame, updates: DataFrame, key: Sequence[str], preserved: Sequence[str] = ()) -> DataFrame:
+def merge(
+    stored: DataFrame, updates: DataFrame, key: Sequence[str], preserved: Sequence[str], scratch: Scratch
+) -> DataFrame:
     """``stored`` after an upsert of ``updates``, which has the same columns and one row per key.
 
-    An update replaces the whole row, nulls included, apart from the ``preserved`` columns.
+    An update replaces the whole row, nulls included, apart from the ``preserved`` columns. If the
+    updated keys are few enough to broadcast, the other rows of a large table are not shuffled.
     """
     key = list(key)
-    values = [name for name in stored.columns if name not in key]
-    old = stored.select(*key, F.struct(*values).alias("old"))
-    new = updates.select(*key, F.struct(*values).alias("new"))
+    if not fits_broadcast(stored):
+        updates = scratch.save(updates.to(stored.schema))
+        if fits_broadcast(updated_keys := updates.select(*key)):
+            touched, untouched = (stored.join(F.broadcast(updated_keys), key, how) for how in ("semi", "anti"))
+            return untouched.unionByName(_overlay(touched, updates, key, preserved))
+    return _overlay(stored, updates, key, preserved)
+
+
+def _overlay(stored: DataFrame, updates: DataFrame, key: list[str], preserved: Sequence[str]) -> DataFrame:
+    values = F.struct(*(name for name in stored.columns if name not in key))
     row = F.coalesce("new", "old")
     for name in preserved:
         row = row.withField(name, F.coalesce("old", "new")[name])
-    return old.join(new, key, "full").select(*key, row.alias("_row")).select(*key, "_row.*")
+    both = stored.select(*key, values.alias("old")).join(updates.select(*key, values.alias("new")), key, "full")
+    return both.select(*key, row.alias("_row")).select(*key, "_row.*")

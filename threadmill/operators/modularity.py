@@ -12,7 +12,7 @@ from threadmill.workspace import Scratch
 def cluster_by_modularity(
     edges: DataFrame, scratch: Scratch, resolution: float = 1.0, settled_share: float = 0.02, most_passes: int = 20
 ) -> DataFrame:
-    """Each ``node`` with its ``cluster``. The number of clusters follows from the graph; a higher resolution gives more.
+    """Each ``node`` with its ``cluster``. The graph decides the number of clusters; a higher resolution gives more.
 
     ``edges`` (``node``, ``other``, ``weight``) is read many times. It lists every edge in both
     directions, and a loop of weight 0 for every node. A pass first merges each cluster into the
@@ -20,8 +20,7 @@ def cluster_by_modularity(
     sides. The search ends once a pass merges no more than ``settled_share`` of the weight.
     """
     degrees = edges.groupBy("node").agg(F.sum("weight").alias("degree"))
-    alone = degrees.selectExpr("node", "degree", "node AS cluster", "degree AS volume")
-    members, graph = scratch.save_measured(alone, weight=F.sum("degree"))
+    members, graph = scratch.save_measured(degrees.withColumn("cluster", F.col("node")), weight=F.sum("degree"))
     if graph["weight"]:
         chance = resolution / graph["weight"]
         for _ in range(most_passes):
@@ -32,39 +31,44 @@ def cluster_by_modularity(
     return members.select("node", "cluster")
 
 
-def _with_both_ends(edges: DataFrame, members: DataFrame) -> DataFrame:
+def _volumes(members: DataFrame) -> DataFrame:
+    return members.groupBy("cluster").agg(F.sum("degree").alias("volume"))
+
+
+def _ties(edges: DataFrame, members: DataFrame, mover: list[str]) -> DataFrame:
+    """The ``weight`` between each mover and each cluster that it could make its ``choice``, its own included."""
     near = lookup(edges, members, ["node"], spread_by=["other"])
-    far_ends = members.selectExpr("node AS other", "cluster AS choice", "volume AS choice_volume")
-    return lookup(near, far_ends, ["other"], spread_by=["node"], probe=edges)
+    far_ends = members.selectExpr("node AS other", "cluster AS choice")
+    both = lookup(near, far_ends, ["other"], spread_by=["node"], probe=edges)
+    ties = both.groupBy(*mover, "choice").agg(F.sum("weight").alias("weight"))
+    return lookup(ties, _volumes(members).toDF("choice", "choice_volume"), ["choice"], spread_by=mover, probe=far_ends)
 
 
-def _best_choices(ends: DataFrame, mover: list[str], size: str, chance: float) -> DataFrame:
+def _best_choices(ties: DataFrame, mover: list[str], size: str, chance: float) -> DataFrame:
     """For each mover, the cluster to which it has the most weight beyond what chance would give it."""
-    ties = ends.groupBy(*mover, "choice", "choice_volume").agg(F.sum("weight").alias("weight"))
-    stays = F.col("choice") == F.col("cluster")
-    others_volume = F.col("choice_volume") - F.when(stays, F.col(size)).otherwise(0)
-    gain = F.col("weight") - chance * F.col(size) * others_volume
-    best = F.max(F.struct(gain, stays, "choice_volume", "choice")).alias("best")
+    others_volume = f"choice_volume - IF(choice = cluster, {size}, 0)"
+    gain = f"weight - {chance:.17e} * {size} * ({others_volume})"
+    best = F.expr(f"max(struct({gain}, choice = cluster, choice_volume, choice)) AS best")
     return ties.groupBy(*mover).agg(best).select(*mover, "best.choice", "best.choice_volume")
 
 
 def _merge_clusters(edges: DataFrame, members: DataFrame, chance: float) -> DataFrame:
-    between = _with_both_ends(edges, members).withColumn("weight", F.expr("IF(choice = cluster, 0, weight)"))
-    choices = _best_choices(between, ["cluster", "volume"], "volume", chance)
+    ties = _ties(edges, members, ["cluster"]).withColumn("weight", F.expr("IF(choice = cluster, 0, weight)"))
+    sized = lookup(ties, _volumes(members), ["cluster"], spread_by=["choice"], probe=members)
+    choices = _best_choices(sized, ["cluster", "volume"], "volume", chance)
     # Only the smaller of two clusters moves, or they would trade places for ever.
     merges = choices.where("choice_volume > volume OR (choice_volume = volume AND choice > cluster)")
-    chosen = lookup(members, merges.select("cluster", "choice"), ["cluster"], spread_by=["node"])
+    chosen = lookup(members, merges.select("cluster", "choice"), ["cluster"], spread_by=["node"], bounded_by=members)
     return chosen.withColumn("choice", F.coalesce("choice", "cluster"))
 
 
 def _move_nodes(edges: DataFrame, members: DataFrame, chance: float) -> DataFrame:
-    return _best_choices(_with_both_ends(edges, members), ["node", "degree", "cluster"], "degree", chance)
+    mover = ["node", "degree", "cluster"]
+    return _best_choices(_ties(edges, members, mover), mover, "degree", chance)
 
 
 def _regroup(chosen: DataFrame, scratch: Scratch) -> tuple[DataFrame, int]:
     """Put each node in the cluster of its ``choice``. Returns the members, and the weight that moved."""
     moved = F.expr("sum(IF(choice = cluster, 0, degree))")
     saved, measured = scratch.save_measured(chosen.select("node", "degree", "cluster", "choice"), moved=moved)
-    members = saved.selectExpr("node", "degree", "choice AS cluster")
-    volumes = members.groupBy("cluster").agg(F.sum("degree").alias("volume"))
-    return scratch.save(lookup(members, volumes, ["cluster"], spread_by=["node"])), measured["moved"]
+    return saved.selectExpr("node", "degree", "choice AS cluster"), measured["moved"]

@@ -22,7 +22,7 @@ from pyspark.sql import functions as F
 from threadmill.operators.skew import HotKeys, fits_broadcast, lookup
 from threadmill.workspace import Scratch
 
-STEPS_PER_CYCLE = 6
+STEPS_PER_CYCLE = 8
 
 _RESIDUALS = [f"residual_{step}" for step in range(STEPS_PER_CYCLE + 1)]
 
@@ -31,11 +31,17 @@ def pagerank(edges: DataFrame, scratch: Scratch, damping: float = 0.85, toleranc
     """Each ``node`` of the edges (``source``, ``target``, ``weight``) with its ``rank``; the ranks sum to 1."""
     if not 0 < damping < 1 or tolerance <= 0:
         raise ValueError("damping must lie between 0 and 1, and tolerance must be positive")
-    links = scratch.save(_links(edges, damping))
+    ends = edges.selectExpr("stack(2, source, double(weight), target, 0D) AS (name, weight)")
+    totals = ends.groupBy("name").agg(F.sum("weight").alias("outgoing"))
+    nodes = scratch.save(totals.withColumn("node", F.monotonically_increasing_id()))
+    # Scaling the estimates to a sum of 1 can double their relative error.
+    ranks = _solve(scratch.save(_links(edges, nodes, damping)), tolerance / (2 + tolerance), scratch)
+    return nodes.join(ranks, "node").selectExpr("name AS node", "rank")
+
+
+def _solve(links: DataFrame, largest_residual: float, scratch: Scratch) -> DataFrame:
     along_links = _joiner(links)
     state = links.where("stays").selectExpr("node", "0D AS estimate", "1D AS residual_0")
-    # Scaling the estimates to a sum of 1 can double their relative error.
-    largest_residual = tolerance / (2 + tolerance)
     while True:
         for step in range(STEPS_PER_CYCLE):
             state = _step(along_links(state), step)
@@ -51,13 +57,13 @@ def pagerank(edges: DataFrame, scratch: Scratch, damping: float = 0.85, toleranc
         state = cycle.selectExpr("node", f"{estimate} AS estimate", f"{residual} AS residual_0")
 
 
-def _links(edges: DataFrame, damping: float) -> DataFrame:
-    """The ``share`` that each ``node`` passes to each ``target``, and one loop per node on which its state ``stays``."""
-    outgoing = edges.groupBy("source").agg(F.sum("weight").alias("outgoing"))
-    shares = lookup(edges, outgoing, ["source"], spread_by=["target"]).selectExpr(
-        "source AS node", "target", f"{damping}D * weight / outgoing AS share", "false AS stays"
+def _links(edges: DataFrame, nodes: DataFrame, damping: float) -> DataFrame:
+    """The ``share`` that each numbered ``node`` passes to each ``target``, and a loop on which its state ``stays``."""
+    leaving = lookup(edges, nodes.withColumnRenamed("name", "source"), ["source"], spread_by=["target"])
+    numbers = nodes.selectExpr("name AS target", "node AS number")
+    shares = lookup(leaving, numbers, ["target"], spread_by=["source"], probe=edges).selectExpr(
+        "node", "number AS target", f"{damping}D * weight / outgoing AS share", "false AS stays"
     )
-    nodes = edges.select(F.explode(F.array("source", "target")).alias("node")).distinct()
     return shares.unionByName(nodes.selectExpr("node", "node AS target", "0D AS share", "true AS stays"))
 
 

@@ -16,6 +16,8 @@ MOST_HOT_KEYS = 100
 _PROBE_SHARE = 0.01
 _LEAST_SALTS = 64
 
+MOST_BROADCAST_KEYS = 500_000
+
 # Spark gives a scan task at least this many bytes, however costly its rows are.
 _SMALLEST_SPLIT = 4 << 20
 _SMALLEST_WORTHWHILE_TASK = 128 << 10
@@ -46,6 +48,18 @@ def spread(frame: DataFrame, *row_key: str) -> DataFrame:
     return frame.repartition(tasks, *row_key) if tasks > 1 and size < cores * _SMALLEST_SPLIT else frame
 
 
+def narrowed_to(table: DataFrame, rows: DataFrame, on: Sequence[str]) -> DataFrame:
+    """Spare a large table its shuffle before a join with few rows, by sending their keys to its scan.
+
+    Repeated keys compress to almost nothing, so the rows are counted as well as sized.
+    """
+    if fits_broadcast(table) or not fits_broadcast(wanted := rows.select(*on)):
+        return table
+    if wanted.limit(MOST_BROADCAST_KEYS + 1).count() > MOST_BROADCAST_KEYS:
+        return table
+    return table.join(F.broadcast(wanted), list(on), "left_semi")
+
+
 class HotKeys:
     """The keys, null among them, that hold so many of these rows that a join has to split them.
 
@@ -78,15 +92,18 @@ def lookup(
     *,
     spread_by: Sequence[str],
     probe: DataFrame | None = None,
+    bounded_by: DataFrame | None = None,
 ) -> DataFrame:
     """Join rows, any number of which may share a key, to a table with one row per key.
 
     A table within the broadcast limit is broadcast; otherwise hot keys are salted by ``spread_by``.
-    They are sought in ``probe``, a cheaper frame with the same keys as ``rows``, if one is given.
+    If the inputs are themselves joins, name plainer frames to judge them by: ``probe`` has all the
+    keys of ``rows``, and ``bounded_by`` is at least as large as ``table``.
     """
-    if fits_broadcast(table):
+    if fits_broadcast(table if bounded_by is None else bounded_by):
         return rows.join(F.broadcast(table), list(on), how)
-    return HotKeys(rows if probe is None else probe, on).join(rows, table, how, spread_by)
+    probe = rows if probe is None else probe
+    return HotKeys(probe, on).join(rows, narrowed_to(table, probe, on), how, spread_by)
 
 
 def running_total(

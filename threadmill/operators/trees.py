@@ -11,19 +11,22 @@ from __future__ import annotations
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
+from threadmill.operators import graph_tasks
 from threadmill.operators.keys import union_all
 from threadmill.operators.skew import lookup
 from threadmill.workspace import Scratch
 
 
 def climb_to_tops(nodes: DataFrame, scratch: Scratch) -> DataFrame:
-    """Each ``id`` with its ``depth`` and, as the struct ``top``, the row at the end of its chain.
+    """Each ``id`` with its ``depth`` and with the ``top`` value of the row at the end of its chain.
 
-    Both are null where the chain never ends.
+    Both are null where the chain never ends. Chains that lie within one partition of ``nodes``
+    are settled there, before the first join.
     """
-    own_row = F.struct(*(name for name in nodes.columns if name != "parent"))
-    # A row knows the ancestor ``top`` that is ``depth`` steps up, and ``next``, that ancestor's parent.
-    state = nodes.select("id", own_row.alias("top"), F.lit(0).cast("bigint").alias("depth"), F.col("parent").alias("next"))
+    types = dict(nodes.dtypes)
+    schema = f"id {types['id']}, top {types['top']}, depth bigint, next {types['id']}"
+    # A row knows the ``top`` of the ancestor that is ``depth`` steps up, and ``next``, that ancestor's parent.
+    state = scratch.save(nodes.mapInArrow(graph_tasks.climb_within_blocks, schema))
     arrived, n_climbing = [], None
     while True:
         ahead = union_all([*arrived, state]).select(F.col("id").alias("next"), F.struct("top", "depth", "next").alias("up"))

@@ -3,6 +3,7 @@
 from __future__ import annotations
 
 import re
+from typing import NamedTuple
 
 from pyspark.sql import DataFrame, Row, SparkSession
 from pyspark.sql import functions as F
@@ -11,9 +12,9 @@ from threadmill.folders import Folder
 from threadmill.layouts import ORIGIN, Layout
 from threadmill.operators.audit import Difference, differences, empty_frame, parquet_stats
 from threadmill.operators.keys import merge, without_keys_of
-from threadmill.workspace import observed
+from threadmill.workspace import Scratch, observed
 
-_WRITE_NAME = re.compile(r"(\d{8})-(append|replace|clone)")
+_WRITE_NAME = re.compile(r"(\d{8})-(append|replace|clone)(?:-(\w+))?")
 _COMPLETE = "_SUCCESS"
 _SOURCE = "_SOURCE"
 
@@ -21,6 +22,19 @@ _SOURCE = "_SOURCE"
 _ORIGIN_TYPES = {"_path": "string", "_line_no": "bigint"}
 
 
+class _Write(NamedTuple):
+    number: int
+    action: str
+    label: str | None
+    folder: Folder
+
+    def is_complete(self) -> bool:
+        return (self.folder / _COMPLETE).exists()
+
+    def locations(self) -> list[str]:
+        return self.folder.read_text(_SOURCE).split("\n") if self.action == "clone" else [self.folder.uri]
+
+
 class Table:
     """A folder with one numbered sub-folder of Parquet files per write.
 
@@ -47,15 +61,15 @@ class Table:
 
     def version(self) -> int:
         """The number of the last write that was begun; 0 before the first."""
-        return max((number for number, _, _ in self._writes()), default=0)
+        return max((write.number for write in self._writes()), default=0)
 
     def locations(self, after_version: int = 0) -> list[str]:
         """The Parquet folders that make up the table, for any engine to read."""
         found = []
-        for number, action, write in reversed(self._writes()):
-            if number > after_version and (write / _COMPLETE).exists():
-                found[:0] = write.read_text(_SOURCE).split("\n") if action == "clone" else [write.uri]
-                if action != "append":
+        for write in reversed(self._writes()):
+            if write.number > after_version and write.is_complete():
+                found[:0] = write.locations()
+                if write.action != "append":
                     break
         return found
 
@@ -67,9 +81,13 @@ class Table:
         """The rows that were written after this version, with their origin."""
         return read_declared(self._spark, self.locations(version), self.layout, with_origin=True)
 
-    def append(self, rows: DataFrame) -> int:
-        """Add all rows and return their number."""
-        return self._write(rows, "append")
+    def append(self, rows: DataFrame, label: str | None = None) -> int:
+        """Add all rows and return their number. A ``label`` lets a restarted writer see that it has done so."""
+        return self._write(rows, f"append-{label}" if label else "append")
+
+    def last_label(self) -> str | None:
+        """The label of the last complete write."""
+        return next((write.label for write in reversed(self._writes()) if write.is_complete()), None)
 
     def replace(self, rows: DataFrame) -> int:
         """Make these rows the whole table and return their number."""
@@ -83,7 +101,8 @@ class Table:
         """Insert or overwrite rows, one per key, and return the number of rows that were written."""
         stored = self.read(with_origin=True)
         updates = rows.withColumns({name: F.lit(None) for name in ORIGIN if name not in rows.columns})
-        return self.replace(merge(stored, updates, self.layout.key, self.layout.preserved))
+        with Scratch(self._spark) as scratch:
+            return self.replace(merge(stored, updates, self.layout.key, self.layout.preserved, scratch))
 
     def compact(self) -> int:
         """Rewrite the many small appends of a long-running load as one folder of evenly sized files."""
@@ -102,9 +121,9 @@ class Table:
         """``row_count``, ``n_bytes`` and ``gib``."""
         return parquet_stats(self._spark, self.locations()).first()
 
-    def _writes(self) -> list[tuple[int, str, Folder]]:
+    def _writes(self) -> list[_Write]:
         named = filter(None, map(_WRITE_NAME.fullmatch, self.folder.names()))
-        return [(int(name[1]), name[2], self.folder / name[0]) for name in named]
+        return [_Write(int(name[1]), name[2], name[3], self.folder / name[0]) for name in named]
 
     def _next_write(self, action: str) -> Folder:
         return self.folder / f"{self.version() + 1:08d}-{action}"

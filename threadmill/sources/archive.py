@@ -2,13 +2,12 @@
 
 from __future__ import annotations
 
-from collections.abc import Callable
+from collections.abc import Callable, Sequence
 from dataclasses import dataclass
 from functools import partial
 
 import pyarrow as pa
 from pyarrow import fs
-from pyspark import cloudpickle
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
@@ -17,8 +16,6 @@ from threadmill.layouts import ORIGIN
 from threadmill.sources import file_tasks
 from threadmill.workspace import Scratch
 
-cloudpickle.register_pickle_by_value(file_tasks)
-
 # The work of one task: packed bytes to unpack, and unpacked bytes to decode.
 PACKED_TASK_BYTES = 64 << 20
 TEXT_TASK_BYTES = 128 << 20
@@ -90,19 +87,22 @@ class Archive:
         )
         return MeasuredFiles(measured, **totals)
 
-    def lines(self, measured: MeasuredFiles, spans: DataFrame | None = None) -> DataFrame:
+    def lines(self, measured: MeasuredFiles, spans: DataFrame | None = None, carry: Sequence[str] = ()) -> DataFrame:
         """``path``, ``line_no`` and ``line`` of the intact files. A line keeps its bytes even if they are not UTF-8.
 
-        ``spans`` are some of those files, to be read only after ``after_line_no`` up to ``last_line_no``.
+        ``spans`` are some of those files, to be read only after ``after_line_no`` up to
+        ``last_line_no``. ``carry`` names bigint columns of the files to repeat on their lines.
         The lines are shuffled only if one file is more than a task should decode.
         """
         if spans is None:
             spans = measured.intact.withColumns({"after_line_no": F.lit(0), "last_line_no": F.col("total_lines")})
         tasks = self._tasks(measured.text_bytes, TEXT_TASK_BYTES)
+        schema = ", ".join(["path string", *(f"{name} bigint" for name in carry), "line_no bigint, line binary"])
         lines = (
             _split_spans(spans)
+            .select("path", *carry, "after_line_no", "last_line_no")
             .repartition(tasks)
-            .mapInArrow(partial(file_tasks.read_spans, self._uri), "path string, line_no bigint, line binary")
+            .mapInArrow(partial(file_tasks.read_spans, self._uri), schema)
             .withColumn("line", F.col("line").cast("string"))
         )
         return lines.repartition(tasks, *ORIGIN) if measured.largest_text * tasks > measured.text_bytes else lines
@@ -138,6 +138,5 @@ def _split_spans(spans: DataFrame) -> DataFrame:
     pieces = F.least(F.floor(n_bytes / SPAN_BYTES) + 1, F.lit(MOST_SPANS_PER_FILE))
     stepped = spans.where(n_lines > 0).withColumn("step", F.ceil(n_lines / pieces))
     start = F.explode(F.sequence("after_line_no", F.col("last_line_no") - 1, "step"))
-    return stepped.withColumn("after_line_no", start).selectExpr(
-        "path", "after_line_no", "least(after_line_no + step, last_line_no) AS last_line_no"
-    )
+    end = F.least(F.col("after_line_no") + F.col("step"), "last_line_no")
+    return stepped.withColumn("after_line_no", start).withColumn("last_line_no", end)

@@ -8,6 +8,7 @@ module is sent to the executors by value and must not import the rest of the pac
 from __future__ import annotations
 
 import posixpath
+import sys
 import uuid
 from collections.abc import Iterable, Iterator
 from contextlib import contextmanager
@@ -19,6 +20,9 @@ import pyarrow as pa
 import pyarrow.compute as pc
 import zstandard
 from pyarrow import fs
+from pyspark import cloudpickle
+
+cloudpickle.register_pickle_by_value(sys.modules[__name__])
 
 LARGEST_WINDOW = 2**31
 BLOCK_BYTES = 8 << 20
@@ -62,18 +66,15 @@ def measure_files(root: str, files: Batches) -> Iterator[pa.RecordBatch]:
 
 
 def read_spans(root: str, spans: Batches) -> Iterator[pa.RecordBatch]:
-    """The lines after ``after_line_no`` up to ``last_line_no`` of each ``path``, as bytes."""
+    """The lines after ``after_line_no`` up to ``last_line_no`` of each ``path``, with its other columns."""
     file_system, base = open_root(root)
     for span in _rows(spans):
+        after, last = span.pop("after_line_no"), span.pop("last_line_no")
         with file_system.open_input_stream(f"{base}/{span['path']}", compression=None) as packed:
-            for first, lines in _lines_between(packed, span["after_line_no"], span["last_line_no"]):
-                yield pa.record_batch(
-                    {
-                        "path": pa.repeat(span["path"], len(lines)),
-                        "line_no": pa.array(range(first, first + len(lines)), pa.int64()),
-                        "line": pa.array(lines, pa.binary()),
-                    }
-                )
+            for first, lines in _lines_between(packed, after, last):
+                of_file = {name: pa.repeat(value, len(lines)) for name, value in span.items()}
+                numbers = pa.array(range(first, first + len(lines)), pa.int64())
+                yield pa.record_batch(of_file | {"line_no": numbers, "line": pa.array(lines, pa.binary())})
 
 
 def write_files(root: str, files: Batches) -> Iterator[pa.RecordBatch]:

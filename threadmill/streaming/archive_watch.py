@@ -37,7 +37,11 @@ class ArchiveWatch:
         options = {"recursiveFileLookup": True, "maxFileAge": "36500d"}
         if files_per_batch:
             options["maxFilesPerTrigger"] = files_per_batch
-        landed = self._archive.spark.readStream.load(self._archive.root.uri, "binaryFile", _FILE_SCHEMA, **options)
+        # A session of its own keeps the source from spending a task on each file that it looks at.
+        watcher = self._archive.spark.newSession()
+        watcher.conf.set("spark.sql.sources.parallelPartitionDiscovery.parallelism", watcher.sparkContext.defaultParallelism)
+        watcher.conf.set("spark.sql.files.maxPartitionNum", watcher.sparkContext.defaultParallelism)
+        landed = watcher.readStream.load(self._archive.root.uri, "binaryFile", _FILE_SCHEMA, **options)
         writer = landed.select("modificationTime").writeStream.foreachBatch(self._load_batch)
         return start(writer, self._loader.warehouse, "archive", interval)
 
@@ -48,16 +52,16 @@ class ArchiveWatch:
         it takes for hidden. Going by age instead makes the result independent of both. A damaged
         file is tried again only once it has changed, as it does when its upload finishes.
         """
-        is_due = F.col("modified_at") <= landed.agg(F.max("modificationTime")).scalar()
+        (newest,) = landed.agg(F.max(F.unix_millis("modificationTime"))).first()
+        is_due = F.col("modified_at") <= F.timestamp_millis(F.lit(newest))
         is_unannounced = F.col("path").rlike(r"(^|/)[._]|\._COPYING_$") | (F.col("n_bytes") == 0)
         failed = self._loader.warehouse.failed_files.read()
         files = self._archive.files().where(is_due | is_unannounced).join(failed, list(FAILED_FILES.key), "left_anti")
-        if self._arrivals is None:
-            files = files.withColumn("arrived_at", F.col("modified_at"))
-        else:
-            known = files.join(self._arrivals.select("path", "arrived_at"), "path", "left")
-            files = known.withColumn("arrived_at", F.coalesce("arrived_at", "modified_at"))
-        load_files(self._archive, files, self._loader)
+        arrived = F.col("modified_at")
+        if self._arrivals is not None:
+            files = files.join(self._arrivals.select("path", "arrived_at"), "path", "left")
+            arrived = F.coalesce("arrived_at", arrived)
+        load_files(self._archive, files.withColumn("arrived_us", F.unix_micros(arrived)), self._loader)
 
 
 def in_order_of_arrival(packed_files: DataFrame, waves: int) -> list[DataFrame]:

@@ -10,51 +10,63 @@ from pyspark.sql.streaming import StreamingQuery
 
 from threadmill.functions.forum import SUBMISSION_PREFIX, community, linked_id
 from threadmill.functions.times import HOUR, is_dated
+from threadmill.layouts import Layout
+from threadmill.operators.keys import union_all
+from threadmill.operators.skew import lookup
 from threadmill.sinks.warehouse import Warehouse
 from threadmill.sources.dataset import Dataset
+from threadmill.streaming.live_table import BatchLog
 from threadmill.streaming.runner import Feed, play, start
 from threadmill.workspace import concurrently
 
-_NAME = "early_comments"
+# A submission is a row without comment_id.
+_ARRIVALS = Layout(
+    "early_comment_arrivals", "submission_id string, community string, comment_id string, author string, created bigint"
+)
+_MATCHES = Layout(
+    "early_comments", "comment_id string, submission_id string, community string, author string, delay_seconds bigint"
+)
 
 
 class EarlyComments:
     """Writes each comment that was made within ``seconds`` of its submission, once, when both have arrived.
 
-    Either side may come any time after the other, so a short row of each waits in the join's state.
-    A thread's comments are spread over ``lanes`` keys, each with a copy of the submission.
+    Either side may come any time after the other, so nothing can ever be forgotten. Spark's own
+    join of two streams would hold all of that in its state store, with a whole thread under one
+    key. Here a short row of every arrival goes to a Parquet table instead, and each batch is
+    joined to that table with hot threads salted.
     """
 
-    def __init__(
-        self, submissions: DataFrame, comments: DataFrame, warehouse: Warehouse, seconds: int = HOUR, lanes: int = 8
-    ):
-        threads = submissions.where(is_dated()).select(
-            F.col("id").alias("submission_id"),
-            F.explode(F.sequence(F.lit(0), F.lit(lanes - 1))).alias("lane"),
-            community(),
-            F.unix_seconds("created_utc").alias("opened"),
-        )
+    def __init__(self, submissions: DataFrame, comments: DataFrame, warehouse: Warehouse, seconds: int = HOUR):
+        created = F.unix_seconds("created_utc").alias("created")
+        threads = submissions.where(is_dated()).select(F.col("id").alias("submission_id"), community(), created)
         answers = comments.where(is_dated()).select(
-            linked_id("link_id", SUBMISSION_PREFIX).alias("submission_id"),
-            F.pmod(F.hash("id"), F.lit(lanes)).alias("lane"),
-            F.col("id").alias("comment_id"),
-            "author",
-            F.unix_seconds("created_utc").alias("answered"),
-        )
-        matched = answers.join(threads, ["submission_id", "lane"]).selectExpr(
-            "comment_id", "submission_id", "community", "author", "answered - opened AS delay_seconds"
+            linked_id("link_id", SUBMISSION_PREFIX).alias("submission_id"), F.col("id").alias("comment_id"), "author", created
         )
-        self._matches = matched.where(F.col("delay_seconds").between(0, seconds))
-        self._warehouse = warehouse
-        self._output = (warehouse.root / _NAME).uri
+        self._both = union_all([threads, answers.where("submission_id IS NOT NULL")])
+        self._warehouse, self._seconds = warehouse, seconds
+        self._arrivals, self._matches = BatchLog(warehouse, _ARRIVALS), BatchLog(warehouse, _MATCHES)
 
     def start(self, interval: str | None = None) -> StreamingQuery:
-        writer = self._matches.writeStream.format("parquet").option("path", self._output)
-        return start(writer, self._warehouse, _NAME, interval)
+        return start(self._both.writeStream.foreachBatch(self._add), self._warehouse, _MATCHES.name, interval)
 
     def read(self) -> DataFrame:
         """The matches of all finished batches."""
-        return self._warehouse.spark.read.schema(self._matches.schema).parquet(self._output)
+        return self._matches.read().drop("batch_id")
+
+    def _add(self, posts: DataFrame, batch_id: int) -> None:
+        self._arrivals.append(posts, batch_id)
+        arrived, is_new = self._arrivals.read(), F.col("batch_id") == batch_id
+        new = self._arrivals.last_batch()
+        found = [self._match(new, threads=arrived), self._match(arrived.where(~is_new), threads=new)]
+        self._matches.append(union_all(found), batch_id)
+
+    def _match(self, answers: DataFrame, threads: DataFrame) -> DataFrame:
+        answers = answers.where("comment_id IS NOT NULL").drop("community")
+        threads = threads.where("comment_id IS NULL").selectExpr("submission_id", "community", "created AS opened")
+        paired = lookup(answers, threads, ["submission_id"], "inner", spread_by=["comment_id"])
+        delayed = paired.withColumn("delay_seconds", F.col("created") - F.col("opened"))
+        return delayed.where(F.col("delay_seconds").between(0, self._seconds))
 
 
 def stream_early_comments(spark: SparkSession, data_dir: str) -> DataFrame:

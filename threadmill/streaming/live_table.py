@@ -1,43 +1,64 @@
-"""A keyed table that a stream keeps current."""
+"""Tables that a stream keeps current, at a cost that follows each batch and not the table."""
 
 from __future__ import annotations
 
+from collections.abc import Callable
+
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 from pyspark.sql.streaming import StreamingQuery
 
 from threadmill.layouts import Layout
-from threadmill.operators.keys import last_per_key
 from threadmill.sinks.warehouse import Warehouse
 from threadmill.streaming.runner import start
 
 BATCHES_PER_COMPACTION = 32
 
 
-class LiveTable:
-    """Each batch inserts or updates rows by writing only those; for a key, the latest batch counts.
+class BatchLog:
+    """A table to which a stream appends rows with their ``batch_id``. A batch that runs again adds nothing."""
+
+    def __init__(self, warehouse: Warehouse, layout: Layout):
+        self._table = warehouse.table(Layout(layout.name, f"{layout.ddl}, batch_id bigint"))
+
+    def append(self, rows: DataFrame, batch_id: int, fold: Callable[[DataFrame], DataFrame] | None = None) -> None:
+        """Add a batch. Now and then the earlier ones are rewritten as one, reduced by ``fold`` if it is given."""
+        if self._table.last_label() == str(batch_id):
+            # Spark commits a batch's state only when all of its rows are read.
+            rows.write.save(format="noop", mode="append")
+            return
+        if batch_id and batch_id % BATCHES_PER_COMPACTION == 0:
+            self._table.replace(fold(self.read()) if fold else self.read())
+        self._table.append(rows.withColumn("batch_id", F.lit(batch_id)), label=str(batch_id))
+
+    def read(self) -> DataFrame:
+        return self._table.read()
+
+    def last_batch(self) -> DataFrame:
+        """The rows of the batch that was just appended, from its own files."""
+        return self._table.written_since(self._table.version() - 1)
 
-    So a batch costs what it changes, not what the table holds, and one that runs twice does no
-    harm. Now and then the outdated rows are folded away.
-    """
+
+class LiveTable:
+    """A keyed table in which each batch writes only the rows that it inserts or updates; the latest counts."""
 
     def __init__(self, warehouse: Warehouse, layout: Layout):
-        self._table = warehouse.table(Layout(layout.name, f"{layout.ddl}, batch_id bigint", layout.key))
+        self._log, self._layout = BatchLog(warehouse, layout), layout
 
     def upsert(self, changes: DataFrame, batch_id: int) -> None:
-        if batch_id and batch_id % BATCHES_PER_COMPACTION == 0:
-            self._table.replace(self.latest(self.versions(before_batch=batch_id)))
-        self._table.append(changes.withColumn("batch_id", F.lit(batch_id)))
+        self._log.append(changes, batch_id, fold=self.latest)
 
     def read(self) -> DataFrame:
-        return self.latest(self._table.read()).drop("batch_id")
+        return self.latest(self._log.read()).select(*self._layout.columns)
 
     def versions(self, before_batch: int) -> DataFrame:
         """Every version of every row that earlier batches wrote."""
-        return self._table.read().where(F.col("batch_id") < before_batch)
+        return self._log.read().where(F.col("batch_id") < before_batch)
 
     def latest(self, versions: DataFrame) -> DataFrame:
-        return last_per_key(versions, self._table.layout.key, ["batch_id"])
+        # A batch writes a key once, so the columns are picked from the same row.
+        values = (F.max_by(name, "batch_id").alias(name) for name in versions.columns if name not in self._layout.key)
+        return versions.groupBy(*self._layout.key).agg(*values)
 
 
 class LiveAggregate:
