@@ -17,14 +17,17 @@ SCHEMAS = {
     "stored_comments": COMMENTS,
     "stored_summary": SUMMARY,
     "legacy_comments": """id string, subreddit string, author string, body string, score string,
-        created_utc timestamp, edited timestamp, retrieved_on timestamp, link_id string, parent_id string, note string""",
+        created_utc timestamp, edited timestamp, retrieved_on timestamp, link_id string, parent_id string,
+        note string""",
 }
 
 _IDS = ["a", "A", "a ", "", "0", "00", "zzzzzzzzzzzz", "zzzzzzzzzzzzz", "1ekf", "1ekh", "é", "～", "😀", "o'k"]
 _IDS += [f"k{number}" for number in range(110)]
 _AUTHORS = ["ann", "Ann", "bo", "cy", "di", "", "[deleted]", "～", "😀", "e\0"]
 _SUBREDDITS = ["Science", "science", "SCIENCE ", "Öl", "öl", "unlisted", "", "007", "a/b+c %20", "_x"]
-_TEXTS = ["", "[deleted]", "[removed]", "Mitrelam, mitrelam2 MITRELAM", "ЗАЗО-birétil biretil", "a\0b", "x_y 42 ½", "a\nb"]
+_TEXTS = [
+    "", "[deleted]", "[removed]", "Mitrelam, mitrelam2 MITRELAM", "ЗАЗО-birétil biretil", "a\0b", "x_y 42 ½", "a\nb"
+]
 _STORED_TIMES = [JULY + step for step in (-1, 0, 0.5, 1, 1800, 1801, 3600, 3601, 5400, 86400, 40 * 86400, 400 * 86400)]
 _STORED_TIMES += [-0.5, 0, 0.5, 631151999, 631152000, 4102444799, 4102444800, -8334601228800, 8210266876799]
 _DUMP_TIMES = [JULY, str(JULY + 1), JULY + 0.9, JULY + 3600, JULY + 70_000, JULY + 200_000, JULY + 12 * 86400] * 3
@@ -42,7 +45,9 @@ def tables(seed: int = 1) -> dict[str, list]:
     dice = _Dice(seed)
     paths = ["s/RS_1", "s/RS_2", "USERS_/x", "c/RC_1", "c/rs_2", "c/é 3"]
     lines = [(path, number, dice.line(path)) for path in paths for number in sorted(dice.sample(range(1, 150), 90))]
-    lines += [("clean/RC", 1, comment(id="fresh")), ("clean/RC", 25, comment(id="fresh")), ("clean/RS_", 30, submission())]
+    lines += [
+        ("clean/RC", 1, comment(id="fresh")), ("clean/RC", 25, comment(id="fresh")), ("clean/RS_", 30, submission())
+    ]
     ledger = [("s/RS_1", 70, 1, False), ("c/RC_1", 40, 1, True), ("c/rs_2", 999, 1, False), ("gone", 1, 1, True)]
     ledger += [("clean/RC", 1, len(comment(id="fresh")), False), ("d/RS_begun", 9, 1, False), ("d/done", 1, 1, True)]
     scores = ["1", "+2", "-3", " 4", "5.0", "", "2147483648", "-2147483648", "x", None]
@@ -54,7 +59,9 @@ def tables(seed: int = 1) -> dict[str, list]:
         "stored_submissions": [dice.stored_submission(each) for each in ["a", *dice.sample(_IDS[1:], 70)]],
         "stored_comments": [dice.stored_comment(each) for each in ["a", *dice.sample(_IDS[1:], 100)]],
         "stored_summary": [dice.stored_submission(dice.nullable(_IDS)) for _ in range(120)] * 2,
-        "legacy_comments": [dice.stored_comment(each) | {"score": dice.choice(scores), "note": dice.nullable(["n"])} for each in _IDS],
+        "legacy_comments": [
+            dice.stored_comment(each) | {"score": dice.choice(scores), "note": dice.nullable(["n"])} for each in _IDS
+        ],
     }
 
 
@@ -87,17 +94,26 @@ class _Dice(random.Random):
 
     def line(self, path: str) -> str:
         fields = {name: self.choice(_DUMP_TIMES) for name in ("created_utc", "edited", "retrieved_on")}
-        fields |= {"id": self.skewed(_IDS), "author": self.skewed(_AUTHORS), "subreddit": self.skewed([*_SUBREDDITS, "New"])}
-        fields |= {"score": self.skewed([1, 1, 1, 2, -(2**31), 2**31, -(2**63)]), "subreddit_id": self.choice(["", "t5_1", "t5_2"])}
+        fields |= {
+            "id": self.skewed(_IDS), "author": self.skewed(_AUTHORS), "subreddit": self.skewed([*_SUBREDDITS, "New"])
+        }
+        fields |= {
+            "score": self.skewed([1, 1, 1, 2, -(2**31), 2**31, -(2**63)]),
+            "subreddit_id": self.choice(["", "t5_1", "t5_2"]),
+        }
         if ("RS_" in path) != (self.random() < 0.03):
             make = submission
             fields |= {"selftext": self.skewed(_TEXTS), "domain": self.choice([ABSENT, None, "", "x.org"])}
-            fields |= {"stickied": self.choice([ABSENT, None, False, True]), "media": self.choice([None, "null", [1.5, {}]])}
+            fields |= {
+                "stickied": self.choice([ABSENT, None, False, True]), "media": self.choice([None, "null", [1.5, {}]])
+            }
         else:
             make = comment
             fields |= {"body": self.skewed(_TEXTS), "parent_id": self.choice([ABSENT, None, "", "t1_a", "42", 42, -7])}
         line = make(**fields | (self.choice(_FAULTS) if self.random() < 0.15 else {}))
-        return self.choice([line] * 30 + ["\0\0" + line, f" {line}\r", line[:-9], line + line, line + "\0", f"[{line}]", ""])
+        return self.choice(
+            [line] * 30 + ["\0\0" + line, f" {line}\r", line[:-9], line + line, line + "\0", f"[{line}]", ""]
+        )
 
     def _stored(self, post_id: str | None) -> dict:
         times = {name: self.nullable(_STORED_TIMES) for name in ("created_utc", "edited", "retrieved_on")}
@@ -117,7 +133,9 @@ class _Dice(random.Random):
 
     def stored_comment(self, post_id: str) -> dict:
         thread = self.nullable([*(f"t3_{each}" for each in _IDS[:20]), "", "t1_a", "T3_a"])
-        parents = [f"t1_{self.skewed(_IDS)}", f"t1_{self.choice(_IDS)}", thread, thread, f"t1_{post_id}", "", "unknown-7"]
+        parents = [
+            f"t1_{self.skewed(_IDS)}", f"t1_{self.choice(_IDS)}", thread, thread, f"t1_{post_id}", "", "unknown-7"
+        ]
         return self._stored(post_id) | {
             "body": self.nullable(_TEXTS),
             "link_id": thread,

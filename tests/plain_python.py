@@ -129,7 +129,10 @@ class DumpFile:
 
 def dump_files(data_dir: str) -> list[DumpFile]:
     rows = sorted(table_rows(data_dir, "archive_files"), key=lambda row: row["path"])
-    return [DumpFile(row["path"], row["arrived_at"], _unpacked(row["content"])) for row in rows if row["path"].count("/") == 1]
+    return [
+        DumpFile(row["path"], row["arrived_at"], _unpacked(row["content"]))
+        for row in rows if row["path"].count("/") == 1
+    ]
 
 
 def split_lines(data: bytes) -> list[bytes]:

@@ -10,7 +10,16 @@ from hypothesis import given, settings
 from hypothesis import strategies as st
 
 from tests import plain_python
-from tests.helpers import assert_matches, assert_same_rows, comment, packed, rows_of, submission, table_rows, write_files
+from tests.helpers import (
+    assert_matches,
+    assert_same_rows,
+    comment,
+    packed,
+    rows_of,
+    submission,
+    table_rows,
+    write_files,
+)
 from threadmill import AllowList, Archive, LoadOptions, load_archive
 from threadmill.plans.archive_files import archive_scan, file_progress
 from threadmill.plans.archive_load import ingest_archive
@@ -59,7 +68,9 @@ def test_memory_does_not_grow_with_the_unpacked_size():
 
 def test_scan(spark, data_dir):
     lines = [line for file in plain_python.dump_files(data_dir) for line in file.lines]
-    assert_matches(archive_scan(spark, data_dir), [line | {"line": line["line"] and line["line"].lstrip("\0")} for line in lines])
+    assert_matches(
+        archive_scan(spark, data_dir), [line | {"line": line["line"] and line["line"].lstrip("\0")} for line in lines]
+    )
 
 
 def test_file_progress(spark, data_dir):
@@ -98,7 +109,9 @@ def test_a_huge_file_is_shared_between_tasks(spark, tmp_path, monkeypatch):
 
 def test_a_damaged_file_stays_pending_and_finished_files_stay_closed(spark, tmp_path, warehouse, caplog):
     whole = packed([comment(id=f"c{number}") for number in range(3000)])
-    root = write_files(tmp_path / "RS_root", {"s/RS_1": packed([submission(), "{"]), "c/1": whole[:-9], "c/none": packed([])})
+    root = write_files(
+        tmp_path / "RS_root", {"s/RS_1": packed([submission(), "{"]), "c/1": whole[:-9], "c/none": packed([])}
+    )
 
     def load():
         return load_archive(Archive(spark, root), AllowList(SCIENCE), warehouse)

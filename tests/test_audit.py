@@ -27,7 +27,10 @@ def content(table, *left_out: str) -> list[tuple]:
 
 
 def test_table_stats(spark, data_dir):
-    sizes = {name: os.path.getsize(f"{data_dir}/{name}.parquet") for name in ("stored_comments", "stored_submissions", "stored_summary")}
+    sizes = {
+        name: os.path.getsize(f"{data_dir}/{name}.parquet")
+        for name in ("stored_comments", "stored_submissions", "stored_summary")
+    }
     expected = [(name, len(table_rows(data_dir, name)), size, round(size / 2**30, 3)) for name, size in sizes.items()]
     assert rows_of(table_stats(spark, data_dir)) == expected
 
@@ -50,7 +53,9 @@ def test_schema_audit(spark, data_dir):
 def test_names_match_exactly_and_order_does_not_matter(spark):
     table = frame(spark, COMMENTS, [{"id": "a", "score": 1, "body": "x"}, {"id": "b", "score": 2}])
     assert audit_layout(table.select(*reversed(table.columns)), COMMENTS).count() == 0
-    drifted = table.withColumnsRenamed({"body": "Body"}).withColumns({"score": F.col("score") / 2, "a.b": F.lit(None).cast("int")})
+    drifted = table.withColumnsRenamed({"body": "Body"}).withColumns(
+        {"score": F.col("score") / 2, "a.b": F.lit(None).cast("int")}
+    )
     assert rows_of(audit_layout(drifted, COMMENTS), "column_name", "issue", "affected_rows") == [
         ("Body", "extra_column", 1),
         ("a.b", "extra_column", 0),
@@ -60,7 +65,9 @@ def test_names_match_exactly_and_order_does_not_matter(spark):
 
 
 def test_migrating_twice_equals_migrating_once(spark, warehouse):
-    old = frame(spark, "score string, id string, note string", [("+1", "a", "n"), (None, "b", None), (" 3", "c", "why")])
+    old = frame(
+        spark, "score string, id string, note string", [("+1", "a", "n"), (None, "b", None), (" 3", "c", "why")]
+    )
     assert [migrate(old, "comment", warehouse) for _ in range(2)] == [2, 0]
     assert rows_of(warehouse.comments.read(), "id", "score", "permalink") == [("a", 1, ""), ("b", None, "")]
     (kept,) = warehouse.quarantined_rows(COMMENTS).read().collect()

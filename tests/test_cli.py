@@ -11,8 +11,14 @@ from threadmill.config import PASSWORD_VARIABLE, LoadConfig
 
 
 def config_file(tmp_path, **changes) -> str:
-    files = {"s/RS_1.zst": packed([submission(), submission(id="s2", subreddit="other")]), "c/RC_1.zst": packed([comment()])}
-    settings = {"archive": write_files(tmp_path / "archive", files), "warehouse": str(tmp_path / "tables"), "subreddits": ["SCIENCE"]}
+    files = {
+        "s/RS_1.zst": packed([submission(), submission(id="s2", subreddit="other")]), "c/RC_1.zst": packed([comment()])
+    }
+    settings = {
+        "archive": write_files(tmp_path / "archive", files),
+        "warehouse": str(tmp_path / "tables"),
+        "subreddits": ["SCIENCE"],
+    }
     (tmp_path / "load.json").write_text(json.dumps(settings | changes))
     return str(tmp_path / "load.json")
 

@@ -62,14 +62,20 @@ def test_rows_that_a_retried_task_stages_twice_arrive_once(spark, database, monk
 def test_text_with_nul_is_quarantined_and_blocks_nothing(spark, database, tmp_path):
     warehouse = Warehouse(spark, str(tmp_path), database)
     move_to_database(frame(spark, SUBMISSIONS, [{"id": "a", "url": "\0"}]), SUBMISSIONS, warehouse)
-    lines = [submission(id="a", title="\0"), submission(id="a", title="fit"), submission(author="\0", subreddit="other")]
-    Loader(warehouse, AllowList(["science"]), LoadOptions(summary=True)).load(lines_frame(spark, {SUBMISSION_FILE: lines}))
+    lines = [
+        submission(id="a", title="\0"), submission(id="a", title="fit"), submission(author="\0", subreddit="other")
+    ]
+    Loader(warehouse, AllowList(["science"]), LoadOptions(summary=True)).load(
+        lines_frame(spark, {SUBMISSION_FILE: lines})
+    )
 
     assert rows_of(warehouse.submissions.read(), "id", "title") == [("a", "fit")]
     assert rows_of(warehouse.summary.read(), "id") == [("a",), ("a",)]
     assert rows_of(warehouse.quarantine.read(), "line_no", "field") == [(1, "title"), (3, "author")]
     assert rows_of(warehouse.quarantined_rows(SUBMISSIONS).read(), "id", "reason") == [("a", "nul_character")]
-    assert database.fetch("SELECT COUNT(*) FROM sys.systables WHERE tabletype = 'T' AND tablename LIKE 'staging%'") == [["0"]]
+    assert database.fetch(
+        "SELECT COUNT(*) FROM sys.systables WHERE tabletype = 'T' AND tablename LIKE 'staging%'"
+    ) == [["0"]]
 
 
 def test_a_drifted_table_is_reported(database):

@@ -28,7 +28,7 @@ from threadmill.operators import allow_list
 from threadmill.operators.decode import decode, record_text
 from threadmill.operators.normalize import valid_records
 from threadmill.operators.screen import loadable_records, quarantine_rows, quarantined_lines, screen
-from threadmill.plans.conversions import decode_comments, decode_submissions, unsigned_times, convert_whole_records
+from threadmill.plans.conversions import convert_whole_records, decode_comments, decode_submissions, unsigned_times
 from threadmill.quality.lines import count_fields, misrouted_files
 from threadmill.records import FORMATS
 
@@ -52,13 +52,16 @@ def test_formats_have_all_their_fields():
 def test_only_one_strict_object_is_well_formed(spark):
     good = submission()
     accepted = [good, "\0\0\0" + good, f" \t{good}\r", good.replace('"id"', '"\\u0069d"'), good.replace('":', '" :  ')]
-    accepted += [submission(media=Raw("[" * 900 + "]" * 900)), submission(title=Raw(r'"😀 \\ud83d"'))]
+    accepted += [submission(media=Raw("[" * 900 + "]" * 900)), submission(title=Raw(r'"\ud83d\ude00 \\ud83d"'))]
     refused = ["", " ", "null", "7", '"x"', f"[{good}]", good[:-1], good.replace('"', "'"), good[:-1] + ",}"]
     refused += [good + tail for tail in (" x", "\0", good, "," + good, "]", "}", ',{"0":0}]}', '],"x":[{}', "//")]
-    refused += [" \0" + good, "﻿" + good, good[:-1] + ',"id":"s1"}', good[:-1] + ',"\\u0069d":"s2"}']
-    not_json = ["NaN", "-Infinity", "01", "+1", "1.", ".5", "[1,]", "[1 2]", "tru", '"a\tb"', r'"\x"', r'"\u12"', "{1:2}"]
+    refused += [" \0" + good, "\ufeff" + good, good[:-1] + ',"id":"s1"}', good[:-1] + ',"\\u0069d":"s2"}']
+    not_json = [
+        "NaN", "-Infinity", "01", "+1", "1.", ".5", "[1,]", "[1 2]", "tru", '"a\tb"', r'"\x"', r'"\u12"', "{1:2}"
+    ]
     refused += [submission(media=Raw(text)) for text in [*not_json, r'"\ud800"', r'{"\udc00":1,"a":2}']]
-    assert violations_of(spark, SUBMISSION_FILE, accepted + refused) == [{}] * len(accepted) + [MALFORMED] * len(refused)
+    expected = [{}] * len(accepted) + [MALFORMED] * len(refused)
+    assert violations_of(spark, SUBMISSION_FILE, accepted + refused) == expected
 
 
 def test_every_offending_field_is_named(spark):
@@ -71,7 +74,13 @@ def test_every_offending_field_is_named(spark):
     ]
     wrong = [("author", None), ("id", 5), ("score", "7"), ("score", 7.0), ("score", Raw("1e2")), ("is_self", 1)]
     wrong += [("archived", "no"), ("edited", None), ("edited", []), ("thumbnail_width", Raw(f"{2**63}.0"))]
-    beyond = [("num_comments", 2**31), ("thumbnail_width", -1), ("thumbnail_width", 2**64), ("score", 2**63), ("score", -(10**50))]
+    beyond = [
+        ("num_comments", 2**31),
+        ("thumbnail_width", -1),
+        ("thumbnail_width", 2**64),
+        ("score", 2**63),
+        ("score", -(10**50)),
+    ]
     cases += [({name: value}, {name: "wrong_type"}) for name, value in wrong]
     cases += [({name: value}, {name: "out_of_range"}) for name, value in beyond]
     lines = [submission(**changes) for changes, _ in cases]
@@ -86,10 +95,29 @@ def test_ignoring_unknown_fields_keeps_the_other_rules(spark):
 @pytest.mark.parametrize(("path", "make"), [(SUBMISSION_FILE, submission), (COMMENT_FILE, comment)])
 def test_mutated_lines_are_judged_as_by_a_plain_json_parser(spark, path, make):
     dice, kind = random.Random(7), plain_python.kind_of(path)
-    values = [None, True, "", 'a"\\/\n é', 0, -1, 10**9, 10**18, 2**31, 2**63, 2**64, 1.5, 1e22, [], {}, [[1, "]"], {"k": None}]]
+    values = [
+        None,
+        True,
+        "",
+        'a"\\/\n é',
+        0,
+        -1,
+        10**9,
+        10**18,
+        2**31,
+        2**63,
+        2**64,
+        1.5,
+        1e22,
+        [],
+        {},
+        [[1, "]"], {"k": None}],
+    ]
 
     def mutated() -> str:
-        line = make(**{name: dice.choice(values) for name in dice.sample(list(FORMATS[kind].fields), dice.randrange(3))})
+        line = make(
+            **{name: dice.choice(values) for name in dice.sample(list(FORMATS[kind].fields), dice.randrange(3))}
+        )
         if dice.random() < 0.1:
             line = f'{line[:-1]},"{dice.choice(list(FORMATS[kind].fields))}":null}}'
         for _ in range(dice.randrange(3)):
@@ -118,7 +146,10 @@ def test_very_long_texts_survive_whole(spark):
 def test_times_in_all_their_spellings(spark):
     cases = [
         *((text, 1500000000, 1500000000) for text in ("1500000000", '"1500000000"', "1500000000.9", "1.5e9")),
-        *((text, 0, 0) for text in ('" 12"', r'"12\n"', '"1500000000.0"', '"abc"', '""', '"١٢"', "true", "false", "-0.5")),
+        *(
+            (text, 0, 0)
+            for text in ('" 12"', r'"12\n"', '"1500000000.0"', '"abc"', '""', '"١٢"', "true", "false", "-0.5")
+        ),
         ("1500000000.99999999999", 1500000001, 1500000001),
         ('"+12"', 12, 12),
         (f'"{"0" * 50}12"', 12, 12),
@@ -151,12 +182,22 @@ def test_parent_ids(spark):
 
 
 def test_values_too_large_for_a_table_only_reject_listed_lines(spark):
-    lines = [comment(score=2**31, edited=2**62), comment(score=2**31, subreddit="other"), comment(foo=1, subreddit="other")]
+    lines = [
+        comment(score=2**31, edited=2**62), comment(score=2**31, subreddit="other"), comment(foo=1, subreddit="other")
+    ]
     rejects = quarantine_rows(screen(lines_frame(spark, {COMMENT_FILE: lines}), AllowList(["science"])))
     expected = [(1, "edited", "out_of_range"), (1, "score", "out_of_range"), (3, "foo", "unknown_field")]
     assert rows_of(rejects, "line_no", "field", "reason") == expected
 
 
+def test_hostile_values_in_converted_fields_reject_only_their_line(spark):
+    hostile = [Raw(r'{"\udc00":1,"a":2}'), Raw("[" * 5000 + "]" * 5000), Raw("9" * 5000)]
+    lines = [comment(**{name: value}) for name in ("edited", "parent_id", "body") for value in hostile] + [comment()]
+    checked = screen(lines_frame(spark, {COMMENT_FILE: lines}), AllowList(["science"]))
+    verdicts = rows_of(checked, "line_no", "loadable", "parent_id", "edited")
+    assert [loadable for _, loadable, *_ in verdicts] == [False] * 9 + [True]
+
+
 def test_bytes_that_are_not_utf8_pass_through_the_quarantine_unchanged(spark):
     raw = comment().encode().replace(b"hi", b"\xff\xfe")
     lines = frame(spark, "path string, line_no bigint, line binary", [(COMMENT_FILE, 1, raw)])
@@ -211,14 +252,18 @@ def test_whole_records_equal_the_parsed_lines(spark, request, tables, kind, job)
     assert sorted((row.path, row.line_no) for row in rows) == sorted(records)
     for row in rows:
         record = records[row.path, row.line_no]
-        assert [actual(row[name], types[name]) for name in types] == [expected(record.get(name), types[name]) for name in types]
+        assert [actual(row[name], types[name]) for name in types] == [
+            expected(record.get(name), types[name]) for name in types
+        ]
 
 
 @pytest.mark.parametrize("tables", ["sample_dir", "awkward_dir"])
 def test_misrouted_files(spark, request, tables):
     data_dir = request.getfixturevalue(tables)
     lines = table_rows(data_dir, "dump_lines")
-    valid = Counter((line["path"], kind) for line in lines for kind in FORMATS if not plain_python.violations(line["line"], kind))
+    valid = Counter(
+        (line["path"], kind) for line in lines for kind in FORMATS if not plain_python.violations(line["line"], kind)
+    )
     expected = []
     for path, n_lines in Counter(line["path"] for line in lines).items():
         kind, counts = plain_python.kind_of(path), [valid[path, each] for each in FORMATS]

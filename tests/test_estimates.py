@@ -38,7 +38,9 @@ def test_distinct_authors(spark, data_dir, dated_rows):
         if plain_python.is_named(row["author"]):
             for month in ("all", f"{datetime.fromtimestamp(row['created_utc'], UTC):%Y-%m}"):
                 authors[row["subreddit"].lower(), month].add(row["author"])
-    found = {(community, month): n for community, month, n in estimates.approx_distinct_authors(spark, data_dir).collect()}
+    found = {
+        (community, month): n for community, month, n in estimates.approx_distinct_authors(spark, data_dir).collect()
+    }
     assert found == pytest.approx({group: len(names) for group, names in authors.items()}, rel=0.03)
 
 
@@ -48,7 +50,9 @@ def test_score_quantiles(spark, data_dir):
         if None not in (post["subreddit"], post["score"]):
             scores[post["kind"], post["subreddit"].lower()].append(post["score"])
     rows = estimates.approx_score_quantiles(spark, data_dir).collect()
-    assert {(row.kind, row.community): row.n_rows for row in rows} == {group: len(each) for group, each in scores.items()}
+    assert {(row.kind, row.community): row.n_rows for row in rows} == {
+        group: len(each) for group, each in scores.items()
+    }
     for row in rows:
         assert_quantiles(scores[row.kind, row.community], {0.5: row.p50, 0.9: row.p90, 0.99: row.p99}, 0.002)
 
@@ -56,7 +60,9 @@ def test_score_quantiles(spark, data_dir):
 def test_score_quantiles_of_a_group_far_larger_than_its_sketch(spark):
     table = spark.range(2_000_000).selectExpr(f"id + {2**62} AS score", "'s' AS subreddit")
     (row,) = estimates.estimate_score_quantiles(table, table.limit(0)).collect()
-    assert [row[name] - 2**62 for name in ("p50", "p90", "p99")] == pytest.approx([1_000_000, 1_800_000, 1_980_000], abs=4000)
+    assert [row[name] - 2**62 for name in ("p50", "p90", "p99")] == pytest.approx(
+        [1_000_000, 1_800_000, 1_980_000], abs=4000
+    )
 
 
 def test_retrieval_lag(spark, data_dir, dated_rows):
@@ -92,7 +98,9 @@ def test_frequent_authors_among_far_more_than_the_sketch_tracks(spark):
 
 
 def test_known_ids(spark, data_dir):
-    delivered = {(row["kind"], row["id"]) for row in plain_python.loadable_rows(data_dir, table_rows(data_dir, "dump_lines"))}
+    delivered = {
+        (row["kind"], row["id"]) for row in plain_python.loadable_rows(data_dir, table_rows(data_dir, "dump_lines"))
+    }
     stored = {(post["kind"], post["id"]) for post in plain_python.stored_posts(data_dir)}
     rows = estimates.approx_known_ids(spark, data_dir).collect()
     flagged = {(row.kind, row.id) for row in rows if row.maybe_stored}
@@ -106,7 +114,9 @@ def test_the_digest_is_small_and_seldom_wrong(spark, tmp_path, n_ids):
     ids = spark.range(n_ids + 20_000).selectExpr("conv(id, 10, 36) AS id", f"id < {n_ids} AS is_stored")
     digest = IdDigest(Folder(spark, str(tmp_path / "digest")))
     digest.write(ids.where("is_stored"))
-    verdicts = Counter({(row[0], row[1]): row[2] for row in digest.screen(ids).groupBy("is_stored", "maybe_stored").count().collect()})
+    verdicts = Counter(
+        {(row[0], row[1]): row[2] for row in digest.screen(ids).groupBy("is_stored", "maybe_stored").count().collect()}
+    )
     assert sum(file.stat().st_size for file in (tmp_path / "digest").iterdir()) <= 4 * n_ids + 1000
     assert verdicts[True, True] == n_ids
     assert verdicts[False, False] >= 0.99 * 20_000

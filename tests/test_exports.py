@@ -29,7 +29,9 @@ def test_an_extract_loads_like_the_dumps_that_it_came_from(spark, awkward_dir, t
 
 def test_exporting_a_month_again_replaces_only_that_folder(spark, tmp_path):
     def table(**created):
-        return {"comment": frame(spark, COMMENTS, [{"id": name, "created_utc": time} for name, time in created.items()])}
+        return {
+            "comment": frame(spark, COMMENTS, [{"id": name, "created_utc": time} for name, time in created.items()])
+        }
 
     target = Folder(spark, str(tmp_path))
     exports.export_months(table(june=JULY - 1, july=JULY, never=None), target)
@@ -53,7 +55,10 @@ def test_a_sample_is_a_fair_tenth_of_whole_threads(spark, request, tables):
     places = [(ids[community].index(name) + 0.5) / len(ids[community]) for name, community in drawn.items()]
     assert sum(places) / len(places) == pytest.approx(0.5, abs=1.5 / sqrt(len(places)))
     threads = {f"t3_{name}": (name, community) for name, community in drawn.items()}
-    comments = [(row["id"], *threads[row["link_id"]]) for row in table_rows(data_dir, "stored_comments") if row["link_id"] in threads]
+    comments = [
+        (row["id"], *threads[row["link_id"]])
+        for row in table_rows(data_dir, "stored_comments") if row["link_id"] in threads
+    ]
     assert sorted(row[1:] for row in rows if row.kind == "comment") == sorted(comments)
 
 

@@ -57,8 +57,13 @@ def test_a_long_chain_a_star_and_cycles_across_threads(spark, small_blocks):
     length = 1025
     links = {f"c{step}": f"t1_c{step - 1}" for step in range(1, length)} | {"c0": "t3_s"}
     links |= {f"leaf{number}": "t1_hub" for number in range(600)} | {"hub": "t1_gone", "alone": None}
-    links |= {f"ring{step}": f"t1_ring{(step + 1) % 37}" for step in range(37)} | {"self": "t1_self", "below": "t1_ring3"}
-    rows = [{"id": name, "parent_id": parent, "link_id": f"t3_{place // 3 % 100}", "score": 2**31 - 1} for place, (name, parent) in enumerate(links.items())]
+    links |= {f"ring{step}": f"t1_ring{(step + 1) % 37}" for step in range(37)} | {
+        "self": "t1_self", "below": "t1_ring3"
+    }
+    rows = [
+        {"id": name, "parent_id": parent, "link_id": f"t3_{place // 3 % 100}", "score": 2**31 - 1}
+        for place, (name, parent) in enumerate(links.items())
+    ]
     comments = frame(spark, COMMENTS, rows)
 
     depths = [(f"c{step}", "c0", step, "rooted") for step in range(length)]
@@ -79,7 +84,9 @@ def test_influence_is_within_a_thousandth_of_the_fixed_point(spark, request, tab
     rows = author_influence(spark, data_dir).collect()
     assert {row.author: row.influence for row in rows} == pytest.approx(exact_pagerank(replies), rel=0.001)
     assert sum(row.influence for row in rows) == pytest.approx(1, abs=1e-9)
-    assert Counter({row.author: row.replies_received for row in rows}) == Counter(target for _, target in replies.elements())
+    assert Counter({row.author: row.replies_received for row in rows}) == Counter(
+        target for _, target in replies.elements()
+    )
 
 
 def test_pagerank_on_shapes_that_converge_slowly(spark, as_if_large):

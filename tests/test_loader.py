@@ -62,7 +62,9 @@ def test_contradictory_options_are_refused(options):
 
 
 def test_failing_on_a_bad_line_writes_nothing(spark, warehouse):
-    lines = lines_frame(spark, {SUBMISSION_FILE: [submission()], COMMENT_FILE: [comment(), comment(subreddit="x", foo=1)]})
+    lines = lines_frame(
+        spark, {SUBMISSION_FILE: [submission()], COMMENT_FILE: [comment(), comment(subreddit="x", foo=1)]}
+    )
     with pytest.raises(RejectedLinesError, match="'line_no': 2, 'field': 'foo'"):
         loader(warehouse, on_error="fail").resume(lines)
     assert [table.locations() for table in (*warehouse.by_kind.values(), warehouse.ledger)] == [[], [], []]
@@ -79,7 +81,10 @@ def test_a_refused_file_loads_once_it_is_mended(spark, warehouse):
 def test_resuming_adds_to_the_saved_counts_and_keeps_other_entries(spark, warehouse):
     saved = [("begun", 3, 100, False), ("beyond", 9, 100, False), ("done", 1, 100, True), ("gone", 2, 100, False)]
     warehouse.ledger.replace(frame(spark, LEDGER, saved))
-    files = {path: [comment(id=f"{path[:3]}{number}") for number in range(1, 6)] for path in ("begun", "beyond", "done", "new")}
+    files = {
+        path: [comment(id=f"{path[:3]}{number}") for number in range(1, 6)]
+        for path in ("begun", "beyond", "done", "new")
+    }
     size = len(files["new"][0])
     assert loader(warehouse).resume(lines_frame(spark, files)).processed == 7
     assert loader(warehouse).resume(lines_frame(spark, files)).processed == 0
@@ -141,6 +146,8 @@ def test_a_replay_leaves_only_rejected_lines_in_the_quarantine(spark, warehouse)
 def test_recovering_twice_adds_nothing_and_keeps_the_ledger(spark, warehouse):
     warehouse.ledger.replace(frame(spark, LEDGER, [(COMMENT_FILE, 1, 5, True)]))
     lines = lines_frame(spark, {COMMENT_FILE: [comment(id="a"), comment(id="b")], "c/pending": [comment(id="c")]})
-    assert rows_of(recover(lines, AllowList(["science"]), warehouse), "id", "cause") == [("a", "not_stored"), ("b", "never_read")]
+    assert rows_of(recover(lines, AllowList(["science"]), warehouse), "id", "cause") == [
+        ("a", "not_stored"), ("b", "never_read")
+    ]
     assert recover(lines, AllowList(["science"]), warehouse).count() == 0
     assert warehouse.ledger.version() == 1

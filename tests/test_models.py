@@ -38,7 +38,9 @@ def test_text_tells_the_community(spark, request, caplog, tables, margin):
     learnt = Counter(row["subreddit"].lower() for row in usable if not is_held_out(row))
     rows = predict_subreddit(spark, data_dir).collect()
 
-    assert sorted(row[:2] for row in rows) == sorted((row["id"], row["subreddit"].lower()) for row in filter(is_held_out, usable))
+    assert sorted(row[:2] for row in rows) == sorted(
+        (row["id"], row["subreddit"].lower()) for row in filter(is_held_out, usable)
+    )
     assert {row.predicted for row in rows} <= set(learnt)
     baseline = np.mean([row.community == learnt.most_common(1)[0][0] for row in rows])
     assert np.mean([row.community == row.predicted for row in rows]) >= baseline + margin
@@ -67,16 +69,23 @@ def test_discussions_are_foreseen_better_than_by_chance(spark, large_dir, caplog
 def test_every_held_out_submission_gets_a_probability(spark, awkward_dir):
     labelled = [row for row in table_rows(awkward_dir, "stored_submissions") if row["num_comments"] is not None]
     rows = rows_of(predict_discussion(spark, awkward_dir))
-    assert [row[:2] for row in rows] == sorted((row["id"], row["num_comments"] >= 5) for row in filter(is_held_out, labelled))
+    assert [row[:2] for row in rows] == sorted(
+        (row["id"], row["num_comments"] >= 5) for row in filter(is_held_out, labelled)
+    )
     assert all(0 <= row[2] <= 1 for row in rows)
-    one_outcome = frame(spark, SUBMISSIONS, [{"id": name, "num_comments": n} for name, n in [("a", 0), ("b", 0), ("0", 9)]])
+    one_outcome = frame(
+        spark, SUBMISSIONS, [{"id": name, "num_comments": n} for name, n in [("a", 0), ("b", 0), ("0", 9)]]
+    )
     assert rows_of(predict_held_out(one_outcome)) == [("0", True, 0.25)]
 
 
 @pytest.mark.parametrize(("tables", "lead"), [("awkward_dir", 0), ("large_dir", 2.5)])
 def test_suggestions_beat_popularity(spark, request, caplog, tables, lead):
     data_dir = request.getfixturevalue(tables)
-    rows = [row for row in table_rows(data_dir, "stored_summary") if plain_python.is_dated(row) and row["subreddit"] is not None]
+    rows = [
+        row
+        for row in table_rows(data_dir, "stored_summary") if plain_python.is_dated(row) and row["subreddit"] is not None
+    ]
     joined = defaultdict(dict)
     for row in sorted(rows, key=lambda row: (row["created_utc"], row["subreddit"].lower())):
         if plain_python.is_named(row["author"]):
@@ -104,7 +113,9 @@ def test_planted_clusters_are_found_despite_an_account_that_posts_everywhere(spa
     rows = [{"author": "bot", "subreddit": name} for name in everywhere] + [{"author": "hermit", "subreddit": "apart"}]
     for author in range(600):
         names = dice.sample(sorted(dice.choice(groups)), 3) + dice.sample(everywhere, dice.random() < 0.3)
-        rows += [{"author": str(author), "subreddit": name, "created_utc": JULY + dice.randrange(999)} for name in names]
+        rows += [
+            {"author": str(author), "subreddit": name, "created_utc": JULY + dice.randrange(999)} for name in names
+        ]
     found = defaultdict(set)
     for row in cluster_communities(frame(spark, SUMMARY, rows)).collect():
         found[row.cluster, row.cluster_size].add(row.community)
@@ -123,7 +134,12 @@ def test_planted_topics_are_found(spark):
     dice = random.Random(4)
     themes = {theme: [f"{theme}{number}" for number in range(40)] for theme in ("cat", "ship", "bread")}
     rows = [
-        {"id": f"{theme}{number}", "subreddit": theme, "created_utc": JULY, "title": " ".join(["the", *dice.sample(words, 8)])}
+        {
+            "id": f"{theme}{number}",
+            "subreddit": theme,
+            "created_utc": JULY,
+            "title": " ".join(["the", *dice.sample(words, 8)]),
+        }
         for theme, words in themes.items()
         for number in range(200)
     ]
@@ -134,16 +150,26 @@ def test_planted_topics_are_found(spark):
 
 @pytest.mark.parametrize("tables", ["sample_dir", "awkward_dir"])
 def test_topic_shares_sum_to_one(spark, request, tables):
-    shares = submission_topics(spark, request.getfixturevalue(tables)).groupBy("community", "created_month").sum("share")
+    topics = submission_topics(spark, request.getfixturevalue(tables))
+    shares = topics.groupBy("community", "created_month").sum("share")
     assert {round(row[2], 6) for row in shares.collect()} == {1}
 
 
 def test_a_program_scores_above_a_busy_person(spark):
     dice = random.Random(6)
-    program = [("program", f"s{step % 30}", JULY + 1800 * step, f"Your reminder number {step} is set") for step in range(100)]
+    program = [
+        ("program", f"s{step % 30}", JULY + 1800 * step, f"Your reminder number {step} is set") for step in range(100)
+    ]
     evenings = [JULY + 86400 * dice.randrange(60) + dice.randrange(64_800, 79_200) for _ in range(300)]
-    person = [("person", dice.choice(["a", "b", "c"]), time, "".join(dice.sample("abcdefghij", 9))) for time in evenings]
-    others = [("newcomer", "a", JULY, "hi"), ("newcomer", "b", JULY + 9000, "hi"), ("blank", None, None, None), ("[deleted]", "a", JULY, "x")]
+    person = [
+        ("person", dice.choice(["a", "b", "c"]), time, "".join(dice.sample("abcdefghij", 9))) for time in evenings
+    ]
+    others = [
+        ("newcomer", "a", JULY, "hi"),
+        ("newcomer", "b", JULY + 9000, "hi"),
+        ("blank", None, None, None),
+        ("[deleted]", "a", JULY, "x"),
+    ]
     rows = [dict(zip(("author", "subreddit", "created_utc", "body"), post)) for post in program + person + others]
     scored = score_automation(frame(spark, SUBMISSIONS, []), frame(spark, COMMENTS, rows))
     expected = [("blank", 1, False), ("newcomer", 2, False), ("person", 300, False), ("program", 100, True)]

@@ -35,17 +35,26 @@ def test_a_key_with_a_third_of_the_rows_is_spread_over_the_tasks(spark, configur
     rows = spark.range(300_000).selectExpr("id", f"IF(id < 100000, {hot_key}, id) AS key")
     table = spark.range(250_000).selectExpr("id AS key", "id * 2 AS value")
     joined = lookup(rows, table, ["key"], spread_by=["id"])
-    per_task = joined.groupBy(F.spark_partition_id()).agg(F.count("*").alias("n"), F.sum("value").alias("total")).collect()
+    per_task = joined.groupBy(F.spark_partition_id()).agg(
+        F.count("*").alias("n"), F.sum("value").alias("total")
+    ).collect()
     assert sum(task.n for task in per_task) == 300_000
     assert sum(task.total for task in per_task) == rows.join(table, "key").agg(F.sum("value")).first()[0]
     assert max(task.n for task in per_task) < 20_000
 
 
 def test_only_small_sides_are_broadcast(spark):
-    small, large = spark.range(100), spark.range(10**9)
-    assert "Broadcast" in plan_of(lookup(large, small, ["id"], spread_by=["id"]))
-    assert "Broadcast" not in plan_of(lookup(small, large, ["id"], spread_by=["id"]))
-    assert re.search(r"BroadcastHashJoin .*LeftSemi", plan_of(without_keys_of(small, large, ["id"])))
+    small, large = spark.range(100), spark.range(10**7)
+
+    def broadcast_ranges(result) -> set[str]:
+        return set(re.findall(r"BroadcastExchange.*?Range \(0, (\d+)", plan_of(result), re.DOTALL))
+
+    assert broadcast_ranges(lookup(large, small, ["id"], spread_by=["id"])) == {"100"}
+    assert broadcast_ranges(lookup(small, large, ["id"], spread_by=["id"])) == {"100"}
+    assert broadcast_ranges(without_keys_of(small, large, ["id"])) == {"100"}
+    assert broadcast_ranges(lookup(large, large, ["id"], spread_by=["id"])) == set()
+    seems_small = small.selectExpr("explode(sequence(id, id + 10000)) AS id")
+    assert broadcast_ranges(lookup(seems_small, large, ["id"], spread_by=["id"])) == set()
     assert spread(large, "id") is large
 
 
@@ -64,8 +73,12 @@ def test_running_totals_carry_over_range_partitions(spark, configure):
 
 
 def test_gaps_across_the_borders_of_blocks(spark):
-    numbers = sorted({0, 36**12 - 1} | {2**bits + offset for bits in (16, 17, 21, 32, 42, 48, 60) for offset in (-3, -1, 0, 2)})
-    ids = frame(spark, "number bigint", [(each,) for each in numbers * 2]).selectExpr("'k' AS kind", "lower(conv(number, 10, 36)) AS id")
+    numbers = sorted(
+        {0, 36**12 - 1} | {2**bits + offset for bits in (16, 17, 21, 32, 42, 48, 60) for offset in (-3, -1, 0, 2)}
+    )
+    ids = frame(spark, "number bigint", [(each,) for each in numbers * 2]).selectExpr(
+        "'k' AS kind", "lower(conv(number, 10, 36)) AS id"
+    )
     expected = [("k", low + 1, high - 1, high - low - 1) for low, high in zip(numbers, numbers[1:]) if high > low + 1]
     assert rows_of(find_gaps(ids)) == expected
 
@@ -73,16 +86,22 @@ def test_gaps_across_the_borders_of_blocks(spark):
 def test_the_history_of_one_id_is_stitched_across_periods(spark):
     dice = random.Random(5)
     crawls = [(time, int(dice.random() < 0.15)) for time in sorted(dice.sample(range(-(2**22), 2**22), 400))]
-    lines = lines_frame(spark, {SUBMISSION_FILE: [submission(retrieved_on=time, score=score) for time, score in crawls]})
+    lines = lines_frame(
+        spark, {SUBMISSION_FILE: [submission(retrieved_on=time, score=score) for time, score in crawls]}
+    )
     starts = [next(run) for _, run in groupby(crawls, key=lambda crawl: crawl[1])]
     ends = [time for time, _ in starts[1:]] + [None]
     with Scratch(spark) as scratch:
-        history = versions(sound_records(lines), scratch).select("version_no", "valid_from", "score", "valid_to").collect()
+        history = versions(sound_records(lines), scratch).select(
+            "version_no", "valid_from", "score", "valid_to"
+        ).collect()
     assert_same_rows(history, [(number, *start, end) for number, (start, end) in enumerate(zip(starts, ends), 1)])
 
 
 def test_decoding_is_one_stage_in_the_jvm_that_validates_only_the_wanted_lines_once(spark, sample_dir):
-    plan = plan_of(loadable_records(Dataset(spark, sample_dir).dump_lines, AllowList(["a"]), "submission").where("score > 1"))
+    plan = plan_of(
+        loadable_records(Dataset(spark, sample_dir).dump_lines, AllowList(["a"]), "submission").where("score > 1")
+    )
     assert not re.search("Exchange|Python|Arrow", plan)
     assert "StringContains(path,RS_)" in plan
     validation, parsing = (step for step in plan.splitlines() if "from_json" in step)

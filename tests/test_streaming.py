@@ -90,7 +90,8 @@ def test_comments_wait_for_their_submission(spark, tmp_path, warehouse):
     early = EarlyComments(threads.stream, answers.stream, warehouse)
     query = early.start(interval="0 seconds")
     try:
-        answers.land(*({"id": str(delay), "link_id": "t3_s", "created_utc": JULY + delay} for delay in (-1, 0, 3600, 3601, 10**8)))
+        delays = (-1, 0, 3600, 3601, 10**8)
+        answers.land(*({"id": str(delay), "link_id": "t3_s", "created_utc": JULY + delay} for delay in delays))
         query.processAllAvailable()
         assert early.read().count() == 0
         threads.land({"id": "s", "created_utc": JULY})
@@ -102,18 +103,24 @@ def test_comments_wait_for_their_submission(spark, tmp_path, warehouse):
 
 def test_a_late_comment_joins_two_sessions(spark, warehouse):
     def batch(*comments):
-        return frame(spark, COMMENTS, [{"author": "ann", "created_utc": JULY + at, "link_id": thread} for at, thread in comments])
+        return frame(
+            spark, COMMENTS, [{"author": "ann", "created_utc": JULY + at, "link_id": thread} for at, thread in comments]
+        )
 
     sessions = AuthorSessions(batch(), warehouse)
     sessions.add(batch((10, "x"), (10, None), (3610, "x"), (5411, "y")), 0)
     assert sessions.read().count() == 3
     for _ in range(2):
         sessions.add(batch((1810, "z"), (-5, "x")), 1)
-        assert rows_of(sessions.read()) == [("ann", JULY - 5, JULY + 3610, 5, 2), ("ann", JULY + 5411, JULY + 5411, 1, 1)]
+        assert rows_of(sessions.read()) == [
+            ("ann", JULY - 5, JULY + 3610, 5, 2), ("ann", JULY + 5411, JULY + 5411, 1, 1)
+        ]
 
 
 @pytest.mark.parametrize("files_per_batch", [None, 1])
-def test_the_first_file_to_arrive_wins_across_batches_and_a_crash(spark, tmp_path, warehouse, monkeypatch, files_per_batch):
+def test_the_first_file_to_arrive_wins_across_batches_and_a_crash(
+    spark, tmp_path, warehouse, monkeypatch, files_per_batch
+):
     root = tmp_path / "archive"
 
     def land(path: str, arrived_at: int, content: bytes) -> None:

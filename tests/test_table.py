@@ -27,7 +27,9 @@ def test_a_new_table_is_empty_and_has_its_layout(warehouse):
 def test_a_write_that_stops_midway_leaves_the_earlier_table(spark, warehouse, write):
     table = warehouse.comments
     table.append(comments(spark, "a"))
-    failing = comments(spark, *"bcdefg").repartition(3).withColumn("body", F.when(F.col("id") == "g", F.raise_error("lost")))
+    failing = comments(spark, *"bcdefg").repartition(3).withColumn(
+        "body", F.when(F.col("id") == "g", F.raise_error("lost"))
+    )
     with pytest.raises(Exception, match="lost"):
         getattr(table, write)(failing)
     unfinished = comments(spark, "x").write.option("mapreduce.fileoutputcommitter.marksuccessfuljobs", "false")
@@ -61,7 +63,7 @@ def test_compacting_keeps_rows_and_their_origin(spark, warehouse):
 
 def test_a_drifted_table_is_reported_and_still_takes_rows(spark, warehouse, sample_dir, caplog):
     warehouse.comments.clone([f"{sample_dir}/legacy_comments.parquet"])
-    warehouse.log_condition([warehouse.comments])
+    warehouse.prepare()
     assert str(Difference("score", "wrong_type", "int", "string")) in caplog.text
     assert warehouse.comments.insert_new(comments(spark, "not stored")) == 1
 

@@ -57,10 +57,16 @@ def follow_cohorts(submissions: DataFrame, comments: DataFrame) -> DataFrame:
     placed = posts(submissions, comments).where(is_dated() & is_named() & F.col("subreddit").isNotNull())
     # The plausible years have 1,320 months, which bounds both the set and the window below.
     members = placed.groupBy("community", "author").agg(F.collect_set(utc_month()).alias("months"))
-    visits = members.select("community", F.array_min("months").alias("cohort_month"), F.explode("months").alias("month"))
-    months_since = F.expr("12 * (year(month) - year(cohort_month)) + month(month) - month(cohort_month) AS months_since")
+    visits = members.select(
+        "community", F.array_min("months").alias("cohort_month"), F.explode("months").alias("month")
+    )
+    months_since = F.expr(
+        "12 * (year(month) - year(cohort_month)) + month(month) - month(cohort_month) AS months_since"
+    )
     active = visits.groupBy("community", "cohort_month", months_since).agg(F.count("*").alias("active_authors"))
-    sized = active.withColumn("cohort_size", F.max("active_authors").over(Window.partitionBy("community", "cohort_month")))
+    sized = active.withColumn(
+        "cohort_size", F.max("active_authors").over(Window.partitionBy("community", "cohort_month"))
+    )
     return sized.selectExpr("*", "active_authors / cohort_size AS retention")
 
 

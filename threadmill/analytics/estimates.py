@@ -31,7 +31,9 @@ def estimate_audiences(records: DataFrame) -> DataFrame:
     monthly = records.where(is_dated() & is_named()).groupBy("community", month_label().alias("month"))
     sketches = monthly.agg(F.hll_sketch_agg("author", _REGISTER_BITS).alias("sketch"))
     periods = sketches.withColumn("created_month", F.explode(F.array("month", F.lit("all"))))
-    return periods.groupBy("community", "created_month").agg(F.hll_sketch_estimate(F.hll_union_agg("sketch")).alias("authors"))
+    return periods.groupBy("community", "created_month").agg(
+        F.hll_sketch_estimate(F.hll_union_agg("sketch")).alias("authors")
+    )
 
 
 def estimate_score_quantiles(submissions: DataFrame, comments: DataFrame) -> DataFrame:
@@ -40,7 +42,9 @@ def estimate_score_quantiles(submissions: DataFrame, comments: DataFrame) -> Dat
     sketched = scored.groupBy("kind", "community").agg(
         F.count("*").alias("n_rows"), F.kll_sketch_agg_bigint("score", _KLL_SIZE).alias("sketch")
     )
-    quantiles = (F.kll_sketch_get_quantile_bigint("sketch", F.lit(rank / 100)).alias(f"p{rank}") for rank in (50, 90, 99))
+    quantiles = (
+        F.kll_sketch_get_quantile_bigint("sketch", F.lit(rank / 100)).alias(f"p{rank}") for rank in (50, 90, 99)
+    )
     return sketched.select("kind", "community", "n_rows", *quantiles)
 
 
@@ -57,7 +61,9 @@ def estimate_frequent_authors(rows: DataFrame, least_share: float = 0.0015) -> D
     """The named authors with about ``least_share`` or more of the rows of a ``kind``, give or take 0.022%."""
     most_that_qualify = min(int(2 / least_share), _TRACKED_AUTHORS)
     sketched = rows.where(is_named()).groupBy("kind").agg(
-        F.count("*").alias("kind_lines"), F.expr(f"approx_top_k(author, {most_that_qualify}, {_TRACKED_AUTHORS}) AS top")
+        F.count("*").alias("kind_lines"), F.expr(
+            f"approx_top_k(author, {most_that_qualify}, {_TRACKED_AUTHORS}) AS top"
+        )
     )
     counted = sketched.selectExpr("kind", "inline(top) AS (author, n_lines)", "kind_lines")
     return counted.where(F.col("n_lines") >= least_share * F.col("kind_lines"))
@@ -81,7 +87,9 @@ def approx_retrieval_lag(spark: SparkSession, data_dir: str) -> DataFrame:
 
 def approx_frequent_authors(spark: SparkSession, data_dir: str) -> DataFrame:
     """Find the few accounts, such as bots, that write a noticeable share of the dumps."""
-    return estimate_frequent_authors(decode(Dataset(spark, data_dir).lines).where("valid").select("kind", field("author")))
+    return estimate_frequent_authors(
+        decode(Dataset(spark, data_dir).lines).where("valid").select("kind", field("author"))
+    )
 
 
 def approx_known_ids(spark: SparkSession, data_dir: str) -> DataFrame:

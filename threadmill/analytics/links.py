@@ -48,7 +48,9 @@ def trace_reposts(submissions: DataFrame) -> DataFrame:
     """Every dated link submission whose url was submitted before, with the first one and the delay since."""
     links = submissions.where(F.expr("NOT is_self AND url != ''") & is_dated())
     dated = links.select("id", "url", community(), F.unix_seconds("created_utc").alias("created"))
-    firsts = dated.groupBy("url").agg(F.min(F.struct("created", "id", "community")).alias("first"), F.count("*").alias("uses"))
+    firsts = dated.groupBy("url").agg(
+        F.min(F.struct("created", "id", "community")).alias("first"), F.count("*").alias("uses")
+    )
     traced = lookup(dated, firsts.where("uses > 1"), ["url"], "inner", spread_by=["id"])
     return traced.where("id != first.id").selectExpr(
         "id",

@@ -1,5 +1,6 @@
 WITH RECURSIVE placed AS (
-    SELECT id, id AS top_id, 0 AS depth, CASE WHEN left(parent_id, 3) = 't3_' THEN 'rooted' ELSE 'orphaned' END AS status
+    SELECT id, id AS top_id, 0 AS depth,
+        CASE WHEN left(parent_id, 3) = 't3_' THEN 'rooted' ELSE 'orphaned' END AS status
     FROM stored_comments
     WHERE parent_id IS NULL OR parent_id NOT IN (SELECT 't1_' || id FROM stored_comments)
     UNION ALL

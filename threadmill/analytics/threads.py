@@ -42,7 +42,9 @@ def put_in_context(submissions: DataFrame, comments: DataFrame) -> DataFrame:
     answering = with_parents(submissions, comments, *parent, "parent_created")
     titles = with_link_id(submissions).selectExpr("link_id", "title AS thread_title")
     return lookup(answering, titles, ["link_id"], spread_by=["id"], probe=comments).select(
-        "id", "author", "body", "thread_title", *parent, (dated_seconds() - F.col("parent_created")).alias("reply_seconds")
+        "id", "author", "body", "thread_title", *parent, (
+            dated_seconds() - F.col("parent_created")
+        ).alias("reply_seconds")
     )
 
 
@@ -84,15 +86,21 @@ def place_in_trees(comments: DataFrame) -> DataFrame:
     )
     status = "CASE WHEN top IS NULL THEN 'cyclic' WHEN top.is_rooted THEN 'rooted' ELSE 'orphaned' END AS status"
     with Scratch(comments.sparkSession) as scratch:
-        return materialize(climb_to_tops(nodes, scratch).selectExpr("id", "top.id AS top_id", "int(depth) AS depth", status))
+        return materialize(
+            climb_to_tops(nodes, scratch).selectExpr("id", "top.id AS top_id", "int(depth) AS depth", status)
+        )
 
 
 def measure_subtrees(comments: DataFrame) -> DataFrame:
     """The replies below each comment, over all levels; comments on or below a cycle are left out."""
-    nodes = comments.select("id", linked_id("parent_id", COMMENT_PREFIX).alias("parent"), F.zeroifnull("score").alias("value"))
+    nodes = comments.select(
+        "id", linked_id("parent_id", COMMENT_PREFIX).alias("parent"), F.zeroifnull("score").alias("value")
+    )
     with Scratch(comments.sparkSession) as scratch:
         summed = sum_subtrees(nodes, scratch)
-        return materialize(summed.selectExpr("id", "children", "descendants", "int(height) AS height", "total AS subtree_score"))
+        return materialize(
+            summed.selectExpr("id", "children", "descendants", "int(height) AS height", "total AS subtree_score")
+        )
 
 
 def thread_summary(spark: SparkSession, data_dir: str) -> DataFrame:

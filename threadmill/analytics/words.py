@@ -12,7 +12,7 @@ from threadmill.analytics.posts import posts
 from threadmill.functions.evaluation import let
 from threadmill.functions.forum import community, is_removed
 from threadmill.functions.text import terms, words
-from threadmill.operators.skew import spread
+from threadmill.operators.skew import lookup, spread
 from threadmill.sources.dataset import Dataset
 from threadmill.workspace import materialize
 
@@ -23,7 +23,7 @@ def find_mentions(submissions: DataFrame, comments: DataFrame, keywords: Sequenc
     """How often each post mentions each keyword as a whole word, in any case. Nothing is shuffled."""
     wanted = [keyword.lower() for keyword in keywords]
     text = F.concat_ws(" ", "title", "text")
-    # Only texts that contain a keyword at all are split. A sigma is no help, as its lower case depends on its neighbours.
+    # Only texts that contain a keyword at all are split. A sigma is no clue: its lower case varies by position.
     clues = [max(re.split("[σς]", keyword), key=len) for keyword in wanted]
     has_clue = let(F.lower(text), lambda lowered: F.exists(F.lit(clues), lambda clue: lowered.contains(clue)))
     candidates = posts(submissions, comments).where(has_clue)
@@ -42,14 +42,18 @@ def weigh_terms(comments: DataFrame, places: int = 20) -> DataFrame:
     """Each community's terms with the highest TF-IDF weight, where a community is one document."""
     written = spread(comments.where(F.col("subreddit").isNotNull() & ~is_removed("body")), "id")
     uses = written.select(community(), "body").select("community", F.explode(words("body")).alias("word"))
-    counts = materialize(uses.groupBy("community", F.lower("word").alias("term")).agg(F.count("*").alias("occurrences")))
+    counts = materialize(
+        uses.groupBy("community", F.lower("word").alias("term")).agg(F.count("*").alias("occurrences"))
+    )
 
     n_communities = counts.agg(F.count_distinct("community")).scalar()
-    n_with_term = F.count("*").over(Window.partitionBy("term"))
-    weighted = counts.withColumn("weight", F.col("occurrences") * F.ln(n_communities / n_with_term))
+    with_reach = lookup(counts, counts.groupBy("term").count(), ["term"], spread_by=["community"])
+    weighted = with_reach.withColumn("weight", F.col("occurrences") * F.ln(n_communities / F.col("count")))
     # Rounding keeps the last bits of a logarithm from ordering weights that are equal.
     heaviest_first = Window.partitionBy("community").orderBy(F.round("weight", 6).desc(), "term")
-    ranked = weighted.select("community", F.row_number().over(heaviest_first).alias("rank_no"), "term", "occurrences", "weight")
+    ranked = weighted.select(
+        "community", F.row_number().over(heaviest_first).alias("rank_no"), "term", "occurrences", "weight"
+    )
     return ranked.where(F.col("rank_no") <= places)
 
 

@@ -29,7 +29,9 @@ def ready_made_jobs() -> dict[str, Callable[..., DataFrame]]:
     for package in (plans, quality, analytics, streaming, models):
         for module in pkgutil.iter_modules(package.__path__, f"{package.__name__}."):
             for name, function in inspect.getmembers(importlib.import_module(module.name), inspect.isfunction):
-                needed = [each.name for each in inspect.signature(function).parameters.values() if each.default is each.empty]
+                needed = [
+                    each.name for each in inspect.signature(function).parameters.values() if each.default is each.empty
+                ]
                 if needed == ["spark", "data_dir"] and not name.startswith("_"):
                     jobs[name] = function
     return jobs

@@ -57,7 +57,9 @@ def cluster_communities(summary: DataFrame) -> DataFrame:
             F.min(F.struct(-F.col("authors"), "node"))["node"].alias("name"), F.count("*").alias("cluster_size")
         )
         named = lookup(described, names, ["cluster"], spread_by=["node"])
-        return materialize(named.selectExpr("node AS community", "name AS cluster", "cluster_size", "authors", "cohesion"))
+        return materialize(
+            named.selectExpr("node AS community", "name AS cluster", "cluster_size", "authors", "cohesion")
+        )
 
 
 def subreddit_clusters(spark: SparkSession, data_dir: str) -> DataFrame:

@@ -46,7 +46,9 @@ class Recommender:
         ranked = running_total_by_range(on_shelves, ["shelf"], ["obscurity", "community"], F.lit(1))
         volumes = on_shelves.groupBy("shelf").agg(F.sum("authors").alias("volume"))
         shelves = lookup(ranked, volumes, ["shelf"], spread_by=["community"], probe=on_shelves)
-        self._shelves = scratch.save(shelves.selectExpr("shelf", "running_total AS place", "community", "authors", "volume"))
+        self._shelves = scratch.save(
+            shelves.selectExpr("shelf", "running_total AS place", "community", "authors", "volume")
+        )
 
     def suggest(self, places: int = 10) -> DataFrame:
         """For each author, the communities of highest ``affinity`` that are not theirs, with ``rank_no``."""
@@ -63,7 +65,9 @@ class Recommender:
         fronts = visited.withColumn("place", F.explode(F.sequence(F.lit(1), F.col("count") + places)))
         offers = lookup(fronts, self._shelves, ["shelf", "place"], "inner", spread_by=["author"])
         entries = [offers.withColumn("affinity", affinity), self._members.withColumn("is_own", F.lit(True))]
-        merged = union_all(entries).groupBy("author", "community").agg(F.max("affinity").alias("affinity"), F.max("is_own").alias("is_own"))
+        merged = union_all(entries).groupBy("author", "community").agg(
+            F.max("affinity").alias("affinity"), F.max("is_own").alias("is_own")
+        )
         rank_no = F.row_number().over(Window.partitionBy("author").orderBy(F.desc("affinity"), "community"))
         ranked = merged.where("is_own IS NULL").select("author", rank_no.alias("rank_no"), "community", "affinity")
         return ranked.where(F.col("rank_no") <= places)
@@ -75,8 +79,12 @@ def _own_shelf_and_forum() -> Column:
 
 def hide_latest(members: DataFrame, least_communities: int = 3) -> DataFrame:
     """Add ``is_hidden``, which is true for the community that an author with enough of them joined last."""
-    latest = members.groupBy("author").agg(F.max(F.struct("joined", "community")).alias("last"), F.count("*").alias("count"))
-    hidden = latest.where(F.col("count") >= least_communities).selectExpr("author", "last.community", "true AS is_hidden")
+    latest = members.groupBy("author").agg(
+        F.max(F.struct("joined", "community")).alias("last"), F.count("*").alias("count")
+    )
+    hidden = latest.where(F.col("count") >= least_communities).selectExpr(
+        "author", "last.community", "true AS is_hidden"
+    )
     return members.join(hidden, ["author", "community"], "left").fillna({"is_hidden": False})
 
 
@@ -93,7 +101,12 @@ def suggest_and_evaluate(summary: DataFrame) -> DataFrame:
 
         steps = {"model": lambda: materialize(model.suggest()), "baseline": lambda: hit_rate(model.suggest_popular())}
         suggestions, baseline = concurrently(summary.sparkSession, steps).values()
-        log.info("hit rate on %d hidden pairs is %.3f, against %.3f by popularity", counts["hidden"], hit_rate(suggestions), baseline)
+        log.info(
+            "hit rate on %d hidden pairs is %.3f, against %.3f by popularity",
+            counts["hidden"],
+            hit_rate(suggestions),
+            baseline,
+        )
     return suggestions
 
 

@@ -17,7 +17,7 @@ from threadmill.workspace import Scratch
 
 log = logging.getLogger(__name__)
 
-# A community favours a term if it uses it this many standard deviations more than everyone does.
+# A community favours a term if nobody else uses it, or if it does so this many standard deviations more often.
 LEAST_EXCESS = 2.0
 # Added to the observed and to the expected count, which tempers the evidence of rare terms.
 PSEUDO_COUNT = 0.5
@@ -56,22 +56,16 @@ class NaiveBayes:
             _log_points(F.max(F.when(is_text, F.col("count")))).alias("prior"), n_terms.alias("n_terms")
         )
 
-        usage = lookup(counts.where(~is_text), classes, ["community"], spread_by=["term"]).groupBy("term").agg(
-            (F.sum("count") / F.lit(overall["n_terms"])).alias("everywhere"),
-            F.collect_list(F.struct("community", "prior", "count", "n_terms")).alias("users"),
-        )
-
-        def expected(user: Column) -> Column:
-            return user["n_terms"] * F.col("everywhere")
-
-        def favours(user: Column) -> Column:
-            return user["count"] > expected(user) + LEAST_EXCESS * F.sqrt(expected(user))
-
-        def vote(user: Column) -> Column:
-            lift = (user["count"] + PSEUDO_COUNT) / (expected(user) + PSEUDO_COUNT)
-            return _vote(user["community"], user["prior"], _log_points(lift))
+        usage = counts.where(~is_text)
+        totals = usage.groupBy("term").agg(F.sum("count").alias("total"))
+        sized = lookup(usage, classes, ["community"], spread_by=["term"])
+        compared = lookup(sized, totals, ["term"], spread_by=["community"], probe=usage)
 
-        evidence = scratch.save(usage.select("term", F.transform(F.filter("users", favours), vote).alias("votes")))
+        count, expected = F.col("count"), F.col("n_terms") * (F.col("total") / F.lit(overall["n_terms"]))
+        favoured = compared.where((count == F.col("total")) | (count > expected + LEAST_EXCESS * F.sqrt(expected)))
+        points = _log_points((count + PSEUDO_COUNT) / (expected + PSEUDO_COUNT))
+        votes = F.collect_list(_vote(F.col("community"), F.col("prior"), points)).alias("votes")
+        evidence = scratch.save(favoured.groupBy("term").agg(votes))
         return cls(evidence, classes.orderBy(F.desc("prior"), "community").first())
 
     def predict(self, texts: DataFrame) -> DataFrame:
@@ -87,7 +81,9 @@ class NaiveBayes:
 
 
 def _vote(candidate: Column, prior: Column, points: Column) -> Column:
-    return F.struct(candidate.alias("candidate"), prior.cast("bigint").alias("prior"), points.cast("bigint").alias("points"))
+    return F.struct(
+        candidate.alias("candidate"), prior.cast("bigint").alias("prior"), points.cast("bigint").alias("points")
+    )
 
 
 def classify_held_out(comments: DataFrame) -> DataFrame:

@@ -3,7 +3,7 @@
 from __future__ import annotations
 
 import numpy as np
-from pyspark.ml.clustering import LDA
+from pyspark.ml.clustering import LDA, LDAModel
 from pyspark.ml.feature import CountVectorizer
 from pyspark.ml.functions import vector_to_array
 from pyspark.sql import DataFrame, SparkSession
@@ -13,7 +13,7 @@ from threadmill.functions.forum import community, is_removed
 from threadmill.functions.text import terms
 from threadmill.functions.times import is_dated, utc_month
 from threadmill.operators.audit import empty_frame
-from threadmill.operators.skew import spread
+from threadmill.operators.skew import lookup, spread
 from threadmill.sources.dataset import Dataset
 from threadmill.workspace import Scratch, materialize
 
@@ -21,9 +21,12 @@ from threadmill.workspace import Scratch, materialize
 VOCABULARY_SIZE = 20_000
 # Terms in more than this share of the texts are the stop words of whatever language they are in.
 COMMONEST_SHARE = 0.1
+# One submission is too short to show which terms belong together, so the model learns from pools
+# of about this many of the same community (Mehrotra, Sanner, Buntine and Xie, 2013).
+TEXTS_PER_POOL = 25
 
+_POOLS_PER_CORE_AND_STEP = 64
 _LABEL_TERMS = 8
-_TEXTS_PER_CORE_AND_STEP = 256
 _RESULT_TYPES = {
     "community": "string",
     "created_month": "date",
@@ -42,20 +45,16 @@ def topic_shares(submissions: DataFrame, n_topics: int = 12, steps: int = 20, se
     """
     placed = spread(submissions.where(is_dated() & F.col("subreddit").isNotNull()), "id")
     text = F.concat_ws(" ", "title", F.when(~is_removed("selftext"), F.col("selftext")))
-    texts = placed.select(community(), utc_month().alias("created_month"), terms(text).alias("terms"))
-    spark = submissions.sparkSession
-    with Scratch(spark) as scratch:
+    texts = placed.select("id", community(), utc_month().alias("created_month"), terms(text).alias("terms"))
+    with Scratch(submissions.sparkSession) as scratch:
         texts, counts = scratch.save_measured(texts, texts=F.count("*"))
-        most_uses = max(COMMONEST_SHARE * counts["texts"], 2)
         counter = CountVectorizer(inputCol="terms", outputCol="features", vocabSize=VOCABULARY_SIZE, minDF=2)
-        counter = counter.setMaxDF(most_uses).fit(texts)
+        counter = counter.setMaxDF(max(COMMONEST_SHARE * counts["texts"], 2)).fit(texts)
         if not (vocabulary := counter.vocabulary):
-            return empty_frame(spark, _RESULT_TYPES)
+            return empty_frame(submissions.sparkSession, _RESULT_TYPES)
+        model = _learn(counter.transform(_pools(texts)), counts["texts"], LDA(k=n_topics, maxIter=steps, seed=seed))
 
         bags = counter.transform(texts).where(F.size(F.unwrap_udt("features")["values"]) > 0)
-        step_share = min(1.0, spark.sparkContext.defaultParallelism * _TEXTS_PER_CORE_AND_STEP / counts["texts"])
-        model = LDA(k=n_topics, maxIter=steps, seed=seed, subsamplingRate=step_share, learningOffset=1.0).fit(bags)
-
         mixture = F.posexplode(vector_to_array("topicDistribution")).alias("topic", "share")
         top_terms = F.lit(_labels(model.topicsMatrix().toArray(), vocabulary))[F.col("topic")]
         return materialize(
@@ -66,6 +65,19 @@ def topic_shares(submissions: DataFrame, n_topics: int = 12, steps: int = 20, se
         )
 
 
+def _pools(texts: DataFrame) -> DataFrame:
+    n_pools = texts.groupBy("community").agg(F.ceil(F.count("*") / TEXTS_PER_POOL).alias("n_pools"))
+    dealt = lookup(texts, n_pools, ["community"], spread_by=["id"])
+    pools = dealt.groupBy("community", F.pmod(F.xxhash64("id"), "n_pools").alias("pool"))
+    return pools.agg(F.flatten(F.collect_list("terms")).alias("terms"))
+
+
+def _learn(pools: DataFrame, n_texts: int, learner: LDA) -> LDAModel:
+    """Online variational Bayes, with steps that are just large enough to occupy the cluster."""
+    texts_per_step = pools.sparkSession.sparkContext.defaultParallelism * _POOLS_PER_CORE_AND_STEP * TEXTS_PER_POOL
+    return learner.setSubsamplingRate(min(1.0, texts_per_step / n_texts)).setLearningOffset(1.0).fit(pools)
+
+
 def _labels(weights: np.ndarray, vocabulary: list[str]) -> list[str]:
     """For each topic, the terms that are both frequent in it and rare in the others."""
     within = weights / weights.sum(axis=0)

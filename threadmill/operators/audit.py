@@ -60,7 +60,9 @@ def audit_layout(table: DataFrame, layout: Layout) -> DataFrame:
 
     findings = [finding(found) for found in differences(dict(table.dtypes), layout.types)]
     if not findings:
-        return empty_frame(table.sparkSession, dict.fromkeys(Difference._fields, "string") | {"affected_rows": "bigint"})
+        return empty_frame(
+            table.sparkSession, dict.fromkeys(Difference._fields, "string") | {"affected_rows": "bigint"}
+        )
     return table.agg(F.array(*findings).alias("findings")).select(F.inline("findings"))
 
 

@@ -32,9 +32,14 @@ def normalize(decoded: DataFrame, keep_subreddit_id: bool = False) -> DataFrame:
     return decoded.select("*", _epoch_seconds()).withColumns(_stored_form(decoded_fields, keep_subreddit_id))
 
 
+def _if_valid(name: str) -> Column:
+    # A broken line can leave a variant that is not even safe to ask for its type.
+    return F.when(F.col("valid"), field(name))
+
+
 @cache
 def _epoch_seconds() -> Column:
-    return computed_once(**{name: json.seconds(field(name)) for name in TIME_FIELDS})
+    return computed_once(**{name: json.seconds(_if_valid(name)) for name in TIME_FIELDS})
 
 
 @cache
@@ -42,7 +47,7 @@ def _stored_form(decoded_fields: tuple[str, ...], keep_subreddit_id: bool) -> di
     stored = {name: field(name) for name in decoded_fields}
     stored |= {name: storable_time(F.col(name)) for name in TIME_FIELDS}
     if "parent_id" in stored:
-        stored["parent_id"] = json.parent_link(field("parent_id"))
+        stored["parent_id"] = json.parent_link(_if_valid("parent_id"))
     stored |= {name: F.coalesce(stored[name], F.lit(default)) for name, default in DEFAULTS.items() if name in stored}
     if not keep_subreddit_id:
         stored["subreddit_id"] = F.lit(None).cast("string")

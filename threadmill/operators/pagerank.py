@@ -48,7 +48,10 @@ def _solve(links: DataFrame, largest_residual: float, scratch: Scratch) -> DataF
         cycle, products = scratch.save_measured(state, **_dot_products())
         candidates = [_mixed(weights) for weights in (_least_residual_weights(products), np.eye(len(_RESIDUALS))[-1])]
         scores = cycle.selectExpr(
-            *(f"struct(sum(abs({left})) AS mass, max(abs({left})) AS peak, sum({rank}) AS total)" for rank, left in candidates)
+            *(
+                f"struct(sum(abs({left})) AS mass, max(abs({left})) AS peak, sum({rank}) AS total)"
+                for rank, left in candidates
+            )
         ).first()
         # Taking the plain last step whenever it is the better one guarantees convergence.
         score, (estimate, residual) = min(zip(scores, candidates), key=lambda pair: pair[0].mass or 0)
@@ -81,12 +84,16 @@ def _step(linked: DataFrame, step: int) -> DataFrame:
 
 
 def _dot_products() -> dict:
-    return {left + right: F.expr(f"sum({left} * {right})") for left, right in combinations_with_replacement(_RESIDUALS, 2)}
+    return {
+        left + right: F.expr(f"sum({left} * {right})") for left, right in combinations_with_replacement(_RESIDUALS, 2)
+    }
 
 
 def _least_residual_weights(products: dict[str, float | None]) -> np.ndarray:
     """The weights, summing to 1, under which the mix of the cycle's residuals is shortest."""
-    gram = np.array([[products[min(left, right) + max(left, right)] or 0.0 for right in _RESIDUALS] for left in _RESIDUALS])
+    gram = np.array(
+        [[products[min(left, right) + max(left, right)] or 0.0 for right in _RESIDUALS] for left in _RESIDUALS]
+    )
     ridge = 1e-14 * np.trace(gram) + np.finfo(float).tiny ** 0.5
     weights = np.linalg.solve(gram + ridge * np.eye(len(gram)), np.ones(len(gram)))
     return weights / weights.sum()

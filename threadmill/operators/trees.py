@@ -29,7 +29,9 @@ def climb_to_tops(nodes: DataFrame, scratch: Scratch) -> DataFrame:
     state = scratch.save(nodes.mapInArrow(graph_tasks.climb_within_blocks, schema))
     arrived, n_climbing = [], None
     while True:
-        ahead = union_all([*arrived, state]).select(F.col("id").alias("next"), F.struct("top", "depth", "next").alias("up"))
+        ahead = union_all([*arrived, state]).select(
+            F.col("id").alias("next"), F.struct("top", "depth", "next").alias("up")
+        )
         arrived.append(state.where("next IS NULL"))
         jumped = lookup(state.where("next IS NOT NULL"), ahead, ["next"], spread_by=["id"]).selectExpr(
             "id", "coalesce(up.top, top) AS top", "coalesce(depth + 1 + up.depth, depth) AS depth", "up.next AS next"
@@ -65,5 +67,7 @@ def sum_subtrees(nodes: DataFrame, scratch: Scratch) -> DataFrame:
 
     parts.append(climbing.selectExpr("id", "true AS is_endless"))
     is_kept = (F.min("height") == 0) & (F.count("is_endless") == 0)
-    summed = union_all(parts).groupBy("id").agg(F.count("is_child").alias("children"), *totals, is_kept.alias("is_kept"))
+    summed = union_all(parts).groupBy("id").agg(
+        F.count("is_child").alias("children"), *totals, is_kept.alias("is_kept")
+    )
     return summed.where("is_kept").selectExpr("id", "children", "size - 1 AS descendants", "height", "total")

@@ -54,7 +54,9 @@ def rebuild_ledger(archive: Archive, warehouse: Warehouse) -> DataFrame:
     with Scratch(archive.spark) as scratch:
         measured = archive.measure(archive.files(), scratch)
         warehouse.record_failures(measured.damaged, measured.n_damaged)
-        warehouse.ledger.replace(measured.files.selectExpr("*", "error IS NULL AS is_done", "total_lines AS last_line_no"))
+        warehouse.ledger.replace(
+            measured.files.selectExpr("*", "error IS NULL AS is_done", "total_lines AS last_line_no")
+        )
     return warehouse.ledger.read().select("path", "total_lines", "total_read", gibibytes("total_read", 2), "is_done")
 
 

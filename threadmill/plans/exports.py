@@ -10,7 +10,14 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from threadmill.folders import Folder
-from threadmill.functions.forum import COMMENT_MARK, SUBMISSION_MARK, SUBMISSION_PREFIX, community, kind_of_path, linked_id
+from threadmill.functions.forum import (
+    COMMENT_MARK,
+    SUBMISSION_MARK,
+    SUBMISSION_PREFIX,
+    community,
+    kind_of_path,
+    linked_id,
+)
 from threadmill.functions.times import month_label
 from threadmill.layouts import LAYOUT_OF_KIND, ORIGIN
 from threadmill.operators.allow_list import AllowList
@@ -87,7 +94,9 @@ def read_months(target: Folder, kind: str) -> DataFrame:
 
 def draw_submissions(submissions: DataFrame, one_in: int = 10, seed: int = 0) -> DataFrame:
     """Exactly one in so many of each ``community``, rounded up. The draw depends only on the ids and the seed."""
-    lots = submissions.where("subreddit IS NOT NULL").select("id", community(), F.xxhash64("id", F.lit(seed)).alias("lot"))
+    lots = submissions.where("subreddit IS NOT NULL").select(
+        "id", community(), F.xxhash64("id", F.lit(seed)).alias("lot")
+    )
     ranked = running_total(lots, ["community"], ["lot", "id"], F.lit(1), F.shiftright("lot", 64 - _SAMPLE_BLOCK_BITS))
     drawn = ranked.where((F.col("running_total") - 1) * one_in < F.col("group_total"))
     return submissions.join(drawn.select("id", "community"), "id")

@@ -54,7 +54,7 @@ def _changes_within_periods(submissions: DataFrame) -> DataFrame:
 
 
 def _period_borders(changes: DataFrame) -> DataFrame:
-    """Per id and period: whether it ``continues`` the last state, the ``versions_before`` it, and the ``next_start``."""
+    """Per id and period: if it ``continues`` the last state, the ``versions_before`` and the ``next_start``."""
     periods = changes.groupBy("id", "period").agg(
         F.count("*").alias("n_changes"),
         F.min_by("state", "valid_from").alias("first_state"),

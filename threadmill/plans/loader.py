@@ -160,7 +160,10 @@ class Loader:
         started = time.monotonic()
         with Scratch(self.warehouse.spark, "staged") as scratch:
             staged, counts = scratch.save_measured(
-                self._screened(lines), processed=F.count("*"), kept=F.count_if("loadable"), rejected=F.count_if("rejected")
+                self._screened(lines),
+                processed=F.count("*"),
+                kept=F.count_if("loadable"),
+                rejected=F.count_if("rejected"),
             )
             refused_files = None
             if counts["rejected"] and self.options.on_error == "fail":

@@ -78,7 +78,7 @@ def community_ids(lines: DataFrame) -> DataFrame:
 
 
 def fill_subreddit_ids(lines: DataFrame, warehouse: Warehouse) -> DataFrame:
-    """Fill the null subreddit ids of submissions, and say for each row if it was ``kept``, ``filled`` or ``unknown``."""
+    """Fill the null subreddit ids of submissions, and mark each row ``kept``, ``filled`` or ``unknown``."""
     stored = warehouse.submissions.read(with_origin=True).withColumn("community", community())
     outcome = (
         F.when(F.col("subreddit_id").isNotNull(), "kept")

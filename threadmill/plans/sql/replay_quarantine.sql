@@ -11,7 +11,8 @@ SELECT path, line_no, kind, CASE WHEN NOT still_rejected THEN replayed.id END AS
     CASE
         WHEN still_rejected THEN 'still_rejected'
         WHEN NOT listed THEN 'filtered_out'
-        WHEN (kind, replayed.id) IN (SELECT (kind, id) FROM posts UNION SELECT (kind, id) FROM new_rows) THEN 'duplicate'
+        WHEN (kind, replayed.id) IN (SELECT (kind, id) FROM posts UNION SELECT (kind, id) FROM new_rows)
+            THEN 'duplicate'
         WHEN row_number() OVER (PARTITION BY kind, replayed.id, listed, still_rejected ORDER BY path, line_no) > 1
             THEN 'duplicate'
         ELSE 'inserted'

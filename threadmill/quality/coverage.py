@@ -64,7 +64,9 @@ def find_gaps(ids: DataFrame) -> DataFrame:
     for bits in _GAP_BLOCK_BITS:
         block = ["kind", F.shiftright("low", bits)]
         after_previous = F.lag("high").over(Window.partitionBy(*block).orderBy("low")) + 1
-        gaps.append(spans.select("kind", after_previous.alias("first_missing"), (F.col("low") - 1).alias("last_missing")))
+        gaps.append(
+            spans.select("kind", after_previous.alias("first_missing"), (F.col("low") - 1).alias("last_missing"))
+        )
         spans = spans.groupBy(*block).agg(F.min("low").alias("low"), F.max("high").alias("high"))
     return union_all(gaps).selectExpr("*", "last_missing - first_missing + 1 AS n_missing").where("n_missing > 0")
 

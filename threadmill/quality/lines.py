@@ -48,7 +48,9 @@ def account_for_lines(lines: DataFrame, allow_list: AllowList, stored: dict[str,
             F.expr("count(id) - count(is_stored) - count(is_first) AS repeated"),
             F.count("is_first").alias("inserted"),
         )
-        report, totals = Scratch(lines.sparkSession).save_measured(per_file, **{name: F.sum(name) for name in LINE_COUNTS})
+        report, totals = Scratch(lines.sparkSession).save_measured(
+            per_file, **{name: F.sum(name) for name in LINE_COUNTS}
+        )
     log.info("accounted for %s in %.1f s", totals, time.monotonic() - started)
     return report
 
@@ -75,8 +77,12 @@ def count_fallbacks(records: DataFrame) -> DataFrame:
         kinds = [kind for kind, layout in LAYOUT_OF_KIND.items() if name in layout.types]
         return F.when(F.col("kind").isin(kinds) & field(name).try_cast("string").isNull(), "defaulted")
 
-    fallbacks = {name: json.time_fallback(field(name)) for name in TIME_FIELDS} | {name: defaulted(name) for name in DEFAULTS}
-    fallbacks["parent_id"] = fallbacks["parent_id"].when(json.type_tag(field("parent_id")) == json.INT64, "numeric_parent")
+    fallbacks = {name: json.time_fallback(field(name)) for name in TIME_FIELDS} | {
+        name: defaulted(name) for name in DEFAULTS
+    }
+    fallbacks["parent_id"] = fallbacks["parent_id"].when(
+        json.type_tag(field("parent_id")) == json.INT64, "numeric_parent"
+    )
     per_field = records.select(*ORIGIN, *(fallback.alias(name) for name, fallback in fallbacks.items()))
     return (
         per_field.unpivot(list(ORIGIN), list(fallbacks), "field", "fallback")

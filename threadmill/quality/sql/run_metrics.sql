@@ -11,7 +11,8 @@ WITH fates AS (
     FROM checked_lines
 )
 SELECT path, kind, count(*) AS processed, count(*) FILTER (fate = 'rejected') AS rejected,
-    count(*) FILTER (fate = 'filtered_out') AS filtered_out, count(*) FILTER (fate = 'already_stored') AS already_stored,
+    count(*) FILTER (fate = 'filtered_out') AS filtered_out,
+    count(*) FILTER (fate = 'already_stored') AS already_stored,
     count(*) FILTER (fate = 'repeated') AS repeated, count(*) FILTER (fate = 'inserted') AS inserted
 FROM fates
 GROUP BY ALL

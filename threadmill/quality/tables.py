@@ -28,7 +28,8 @@ def profile_columns(table: DataFrame) -> DataFrame:
     values = F.array(*(_as_text(name, sql_type) for name, sql_type in table.dtypes))
     counted = table.select(F.posexplode(values).alias("place", "value")).groupBy("place", "value").count()
     # One entry without rows for each column keeps the columns of an empty table in the result.
-    no_rows = table.sparkSession.range(len(table.columns), numPartitions=1).selectExpr("int(id) AS place", "0L AS count")
+    places = table.sparkSession.range(len(table.columns), numPartitions=1)
+    no_rows = places.selectExpr("int(id) AS place", "0L AS count")
 
     def of_column(items: list) -> Column:
         return F.lit(items)[F.col("place")]
@@ -54,13 +55,13 @@ def _as_text(name: str, sql_type: str) -> Column:
 
 def reconcile(summary: DataFrame, submissions: DataFrame, allow_list_entries: DataFrame) -> DataFrame:
     """Per listed community, the ids in the summary and in the submission table, and those that the other lacks."""
-    summarised = summary.where("id IS NOT NULL").select("id", community()).distinct()
-    stored = submissions.select("id", community())
+    summarised = summary.where("id IS NOT NULL").select("id", community(), F.lit("summary").alias("side")).distinct()
+    stored = submissions.select("id", community(), F.lit("table").alias("side"))
     stored_ids = stored.selectExpr("id", "true AS in_both")
     summary_ids = summary.select("id").distinct().withColumn("in_both", F.lit(True))
     entries = [
-        lookup(summarised, stored_ids, ["id"], spread_by=["community"], probe=summary).withColumn("side", F.lit("summary")),
-        stored.join(summary_ids, "id", "left").withColumn("side", F.lit("table")),
+        lookup(summarised, stored_ids, ["id"], spread_by=["community"], probe=summary),
+        stored.join(summary_ids, "id", "left"),
     ]
     counts = union_all(entries).groupBy("community").agg(
         F.expr("count_if(side = 'summary') AS summary_ids"),

@@ -112,8 +112,8 @@ class Derby(Dialect):
         )
 
     def size_query(self, table: str) -> str:
-        pages = f"TABLE (SYSCS_DIAG.SPACE_TABLE('{table}')) pages"
-        return f"VALUES ((SELECT COUNT(*) FROM {quoted(table)}), (SELECT SUM(numallocatedpages * pagesize) FROM {pages}))"
+        n_bytes = f"SELECT SUM(numallocatedpages * pagesize) FROM TABLE (SYSCS_DIAG.SPACE_TABLE('{table}')) pages"
+        return f"VALUES ((SELECT COUNT(*) FROM {quoted(table)}), ({n_bytes}))"
 
     @staticmethod
     def _text_keys(layout: Layout) -> list[str]:

@@ -3,7 +3,6 @@
 from __future__ import annotations
 
 import logging
-from collections.abc import Iterable
 from dataclasses import replace
 from functools import partial
 
@@ -74,12 +73,17 @@ class Warehouse:
             self.failed_files.insert_new(damaged_files)
             log.warning("%d damaged files were left out; they are listed in %s", count, self.failed_files.folder.uri)
 
-    def log_condition(self, tables: Iterable[Table | DatabaseTable]) -> None:
-        """Log each table's size and how it departs from its layout. Differences never stop a load."""
-        concurrently(self.spark, {table.layout.name: partial(_log_condition, table) for table in tables})
+    def prepare(self) -> None:
+        """Create the missing target tables, and log each one's size and how it departs from its layout.
 
+        Differences never stop a load.
+        """
+        targets = (self.submissions, self.comments, self.summary)
+        concurrently(self.spark, {table.layout.name: partial(_prepare, table) for table in targets})
 
-def _log_condition(table: Table | DatabaseTable) -> None:
+
+def _prepare(table: Table | DatabaseTable) -> None:
+    table.create()
     for difference in table.differences():
         log.warning("%s departs from its layout: %s", table.layout.name, difference)
     size = table.stats()

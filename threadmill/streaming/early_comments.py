@@ -41,7 +41,10 @@ class EarlyComments:
         created = F.unix_seconds("created_utc").alias("created")
         threads = submissions.where(is_dated()).select(F.col("id").alias("submission_id"), community(), created)
         answers = comments.where(is_dated()).select(
-            linked_id("link_id", SUBMISSION_PREFIX).alias("submission_id"), F.col("id").alias("comment_id"), "author", created
+            linked_id("link_id", SUBMISSION_PREFIX).alias("submission_id"),
+            F.col("id").alias("comment_id"),
+            "author",
+            created,
         )
         self._both = union_all([threads, answers.where("submission_id IS NOT NULL")])
         self._warehouse, self._seconds = warehouse, seconds

@@ -27,10 +27,12 @@ def start(writer: DataStreamWriter, warehouse: Warehouse, name: str, interval: s
     """Start a stream, or restart it from the state that the warehouse keeps under this name.
 
     With an ``interval`` such as ``"1 minute"`` it runs until it is stopped. Without one it works
-    off what has arrived and ends.
+    off what has arrived and ends. Unless the session says otherwise, state is kept in RocksDB, in
+    one partition per core.
     """
     settings = warehouse.spark.conf
-    unset = {key: value for key, value in _STATE_SETTINGS.items() if settings.get(key, None) is None}
+    defaults = _STATE_SETTINGS | {"spark.sql.shuffle.partitions": warehouse.spark.sparkContext.defaultParallelism}
+    unset = {key: value for key, value in defaults.items() if settings.get(key, None) is None}
     trigger = {"processingTime": interval} if interval else {"availableNow": True}
     try:
         for key, value in unset.items():
@@ -50,7 +52,9 @@ class Feed:
         self._waiting, self._landed = folder / "waiting", (folder / "landed").make()
         dealt = table.withColumn("delivery", F.pmod(F.xxhash64(*row_key), F.lit(deliveries)))
         dealt.write.partitionBy("delivery").parquet(self._waiting.uri)
-        self.stream = table.sparkSession.readStream.schema(table.schema).parquet(self._landed.uri, recursiveFileLookup=True)
+        self.stream = table.sparkSession.readStream.schema(table.schema).parquet(
+            self._landed.uri, recursiveFileLookup=True
+        )
 
     def deliver(self, number: int) -> None:
         delivery = self._waiting / f"delivery={number}"

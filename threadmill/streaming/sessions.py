@@ -41,7 +41,9 @@ class AuthorSessions:
         self._table = LiveTable(warehouse, _SESSION_THREADS)
 
     def start(self, interval: str | None = None) -> StreamingQuery:
-        return start(self._comments.writeStream.foreachBatch(self.add), self._warehouse, _SESSION_THREADS.name, interval)
+        return start(
+            self._comments.writeStream.foreachBatch(self.add), self._warehouse, _SESSION_THREADS.name, interval
+        )
 
     def read(self) -> DataFrame:
         """The sessions so far, open ones included."""
@@ -69,10 +71,14 @@ class AuthorSessions:
         """The batch per author, slot and thread, together with the known sessions of its authors."""
         created = F.unix_seconds("created_utc")
         new = comments.groupBy("author", "link_id", F.floor(created / self._gap).alias("slot")).agg(
-            F.min(created).alias("session_start"), F.max(created).alias("last_comment"), F.count("*").alias("n_comments")
+            F.min(created).alias("session_start"),
+            F.max(created).alias("last_comment"),
+            F.count("*").alias("n_comments"),
         )
         authors = comments.select("author").distinct()
-        earlier = lookup(self._table.versions(batch_id), authors, ["author"], "left_semi", spread_by=_SESSION_THREADS.key)
+        earlier = lookup(
+            self._table.versions(batch_id), authors, ["author"], "left_semi", spread_by=_SESSION_THREADS.key
+        )
         known = self._table.latest(earlier).where("n_comments > 0")
         pieces = union_all([known.withColumn("slot", F.floor(F.col("session_start") / self._gap)), new])
         return pieces.withColumn("is_new", F.col("batch_id").isNull())
@@ -80,7 +86,9 @@ class AuthorSessions:
     def _touched_slots(self, pieces: DataFrame) -> DataFrame:
         """The ``merged_start`` of every slot that belongs to a session with new comments."""
         slots = pieces.groupBy("author", "slot").agg(
-            F.min("session_start").alias("first"), F.max("last_comment").alias("last"), F.bool_or("is_new").alias("is_new")
+            F.min("session_start").alias("first"),
+            F.max("last_comment").alias("last"),
+            F.bool_or("is_new").alias("is_new"),
         )
         in_time = Window.partitionBy("author").orderBy("slot")
         silence = F.col("first") - F.max("last").over(in_time.rowsBetween(Window.unboundedPreceding, -1))
