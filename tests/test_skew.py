@@ -105,7 +105,7 @@ def test_decoding_is_one_stage_in_the_jvm_that_validates_only_the_wanted_lines_o
     assert not re.search("Exchange|Python|Arrow", plan)
     assert "StringContains(path,RS_)" in plan
     validation, parsing = (step for step in plan.splitlines() if "from_json" in step)
-    assert "Generate" in validation and "Generate" in parsing
+    assert "Project" in validation and "Project" in parsing
     assert re.search(r"Filter .*lower\(record", plan[plan.index(validation) : plan.index(parsing)])
 
 

@@ -4,17 +4,19 @@ from __future__ import annotations
 
 from collections.abc import Callable
 
-from pyspark.sql import Column
+from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 
-def computed_once(**columns: Column) -> Column:
-    """A generator of one row with these columns, for use in ``select``.
+def add_once(frame: DataFrame, **columns: Column) -> DataFrame:
+    """Add columns that later filters must not compute again.
 
     The optimizer copies a projected expression into every filter that mentions it, but it cannot
-    move a filter below the generator that feeds it.
+    move a filter below the generator that feeds it. So the values pass through a generator of one
+    row. They are computed ahead of it, because only a projection compiles all that it can.
     """
-    return F.inline(F.array(F.struct(*(column.alias(name) for name, column in columns.items()))))
+    packed = frame.withColumn("_once", F.struct(*(column.alias(name) for name, column in columns.items())))
+    return packed.selectExpr("* EXCEPT (_once)", "inline(array(_once))")
 
 
 def let(value: Column, body: Callable[[Column], Column]) -> Column:

@@ -10,7 +10,7 @@ from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from threadmill.functions import json_values as json
-from threadmill.functions.evaluation import computed_once, let
+from threadmill.functions.evaluation import add_once, let
 from threadmill.functions.forum import kind_of_path, path_holds
 from threadmill.functions.record_pattern import plain_record_pattern
 from threadmill.functions.text import without_leading_nul
@@ -85,8 +85,8 @@ def decode(
     where the line is valid. This is one narrow stage, and it works on streams. A later filter on
     the record, such as the allow-list, runs ahead of the validation and spares it those lines.
     """
-    decoded = route(of_kind(lines, kind)).select("*", _record(kind, all_fields))
-    checked = decoded.select("*", computed_once(violations=violations_as("kind", ignore_unknown_fields)))
+    decoded = add_once(route(of_kind(lines, kind)), record=_record(kind, all_fields))
+    checked = add_once(decoded, violations=violations_as("kind", ignore_unknown_fields))
     return checked.withColumn("valid", F.size("violations") == 0)
 
 
@@ -99,7 +99,7 @@ def _record(kind: str | None, all_fields: bool) -> Column:
         if all_fields or name in LAYOUT_OF_KIND[each].types
     }
     schema = ", ".join(f"{name} {sql_type}" for name, sql_type in wanted.items())
-    return computed_once(record=F.from_json(record_text(), schema, json.LONG_STRINGS))
+    return F.from_json(record_text(), schema, json.LONG_STRINGS)
 
 
 @cache

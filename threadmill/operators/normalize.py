@@ -10,7 +10,7 @@ from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from threadmill.functions import json_values as json
-from threadmill.functions.evaluation import computed_once
+from threadmill.functions.evaluation import add_once
 from threadmill.functions.forum import community
 from threadmill.functions.times import is_storable, storable_time
 from threadmill.layouts import LAYOUT_OF_KIND, ORIGIN
@@ -29,7 +29,7 @@ def normalize(decoded: DataFrame, keep_subreddit_id: bool = False) -> DataFrame:
     it is asked for, because the column belongs to other writers.
     """
     decoded_fields = tuple(decoded.schema["record"].dataType.fieldNames())
-    return decoded.select("*", _epoch_seconds()).withColumns(_stored_form(decoded_fields, keep_subreddit_id))
+    return add_once(decoded, **_epoch_seconds()).withColumns(_stored_form(decoded_fields, keep_subreddit_id))
 
 
 def _if_valid(name: str) -> Column:
@@ -38,8 +38,8 @@ def _if_valid(name: str) -> Column:
 
 
 @cache
-def _epoch_seconds() -> Column:
-    return computed_once(**{name: json.seconds(_if_valid(name)) for name in TIME_FIELDS})
+def _epoch_seconds() -> dict[str, Column]:
+    return {name: json.seconds(_if_valid(name)) for name in TIME_FIELDS}
 
 
 @cache

@@ -9,7 +9,7 @@ from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from threadmill.functions import json_values as json
-from threadmill.functions.evaluation import computed_once
+from threadmill.functions.evaluation import add_once
 from threadmill.layouts import LAYOUT_OF_KIND, ORIGIN
 from threadmill.operators.allow_list import AllowList
 from threadmill.operators.decode import by_kind, field, record_text, route, violations_as
@@ -99,7 +99,7 @@ def check_routing(lines: DataFrame) -> DataFrame:
     # Each kind requires a field that the other forbids, so a line is valid as one of them at most.
     valid_as = F.coalesce(*(F.when(F.size(violations_as(name)) == 0, F.col(name)) for name in ("kind", "other_kind")))
     return (
-        routed.select("path", "kind", computed_once(valid_as=valid_as))
+        add_once(routed, valid_as=valid_as)
         .groupBy("path", "kind")
         .agg(
             F.count("*").alias("n_lines"),
