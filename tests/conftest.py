@@ -1,11 +1,12 @@
 import os
+from contextlib import ExitStack
 from pathlib import Path
 
 import pytest
 
 from tests import awkward
+from tests.helpers import large_input_paths, session_setting
 from threadmill import Warehouse, build_session
-from threadmill.operators import skew
 
 
 @pytest.fixture(scope="session")
@@ -54,20 +55,11 @@ def warehouse(spark, tmp_path) -> Warehouse:
 @pytest.fixture
 def configure(spark):
     """Change session settings until the test ends."""
-    before = {}
-
-    def set_option(key: str, value: str) -> None:
-        before.setdefault(key, spark.conf.get(key, None))
-        spark.conf.set(key, value)
-
-    yield set_option
-    for key, value in before.items():
-        spark.conf.unset(key) if value is None else spark.conf.set(key, value)
+    with ExitStack() as changes:
+        yield lambda key, value: changes.enter_context(session_setting(spark, key, value))
 
 
 @pytest.fixture
-def as_if_large(configure, monkeypatch):
-    """Take the code paths of huge, skewed inputs: nothing is broadcast, and three rows make a key hot."""
-    configure("spark.sql.autoBroadcastJoinThreshold", "-1")
-    monkeypatch.setattr(skew, "HOT_KEY_ROWS", 3)
-    monkeypatch.setattr(skew, "_PROBE_SHARE", 1.0)
+def as_if_large(spark):
+    with large_input_paths(spark):
+        yield

@@ -2,8 +2,10 @@
 
 import json
 import math
+from contextlib import contextmanager
 from datetime import UTC, datetime
 from pathlib import Path
+from unittest.mock import patch
 
 import duckdb
 import pyarrow as pa
@@ -11,6 +13,7 @@ import pyarrow.parquet as pq
 import zstandard
 
 from threadmill.layouts import Layout
+from threadmill.operators import skew
 
 SUBMISSION_FILE = "submissions/RS_a.zst"
 COMMENT_FILE = "comments/RC_a.zst"
@@ -106,6 +109,27 @@ def table_rows(data_dir: str, name: str) -> list[dict]:
     return [row | {name: row[name] // 10**6 for name in times if row[name] is not None} for row in rows]
 
 
+@contextmanager
+def session_setting(spark, key: str, value: str):
+    before = spark.conf.get(key, None)
+    spark.conf.set(key, value)
+    try:
+        yield
+    finally:
+        if before is None:
+            spark.conf.unset(key)
+        else:
+            spark.conf.set(key, before)
+
+
+@contextmanager
+def large_input_paths(spark):
+    """Take the code paths of huge, skewed inputs: nothing is broadcast, and three rows make a key hot."""
+    with session_setting(spark, "spark.sql.autoBroadcastJoinThreshold", "-1"):
+        with patch.multiple(skew, HOT_KEY_ROWS=3, _PROBE_SHARE=1.0):
+            yield
+
+
 def duckdb_over(data_dir: str):
     connection = duckdb.connect()
     for file in Path(data_dir).glob("*.parquet"):

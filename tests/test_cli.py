@@ -35,6 +35,18 @@ def test_watch_with_the_summary_on(spark, tmp_path):
     assert rows_of(Warehouse(spark, str(tmp_path / "tables")).summary.read(), "id") == [("s1",), ("s2",)]
 
 
+def test_progress_from_a_json_file_is_taken_over_once(spark, tmp_path, capsys):
+    entry = {"total_lines": 1, "total_read": 9, "is_done": False}
+    files = {"/old/s/RS_1.zst": entry, "/old/c/RC_1.zst": entry | {"is_done": True}, "moved/c/RC_1.zst": entry}
+    (tmp_path / "progress.json").write_text(json.dumps({"files": files}, indent=2))
+    adopt = ["adopt", config_file(tmp_path), str(tmp_path / "progress.json")]
+    main(adopt)
+    main(["load", config_file(tmp_path)])
+    assert json.loads(capsys.readouterr().out)["processed"] == 1
+    with pytest.raises(SystemExit, match="already has a ledger"):
+        main(adopt)
+
+
 def test_every_job_is_listed_with_its_purpose(capsys):
     main(["jobs"])
     listed = dict(line.split(maxsplit=1) for line in capsys.readouterr().out.splitlines())

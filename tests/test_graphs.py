@@ -95,7 +95,8 @@ def test_pagerank_on_shapes_that_converge_slowly(spark, as_if_large):
     weights |= {(fan, 100): fan for fan in range(200, 400)} | {(500, fan): fan for fan in range(300, 450)}
     edges = frame(spark, "source int, target int, weight bigint", [(*edge, weight) for edge, weight in weights.items()])
     with Scratch(spark) as scratch:
-        assert dict(rows_of(pagerank(edges, scratch))) == pytest.approx(exact_pagerank(weights), rel=0.001)
+        ranks = dict(rows_of(pagerank(edges, scratch), "node", "rank"))
+    assert ranks == pytest.approx(exact_pagerank(weights), rel=0.001)
 
 
 @pytest.mark.parametrize("tables", ["sample_dir", "awkward_dir"])

@@ -155,6 +155,12 @@ def test_topic_shares_sum_to_one(spark, request, tables):
     assert {round(row[2], 6) for row in shares.collect()} == {1}
 
 
+def test_topics_do_not_depend_on_the_order_of_the_rows(spark, sample_dir):
+    submissions = spark.read.parquet(f"{sample_dir}/stored_submissions.parquet")
+    first, second = (topic_shares(rows, attempts=1) for rows in (submissions, submissions.repartition(3, "title")))
+    assert rows_of(first, "community", "topic", "top_terms") == rows_of(second, "community", "topic", "top_terms")
+
+
 def test_a_program_scores_above_a_busy_person(spark):
     dice = random.Random(6)
     program = [

@@ -1,8 +1,13 @@
-"""Every job that has a definition in SQL returns exactly what DuckDB computes from it."""
+"""Every job that has a definition in SQL returns exactly what DuckDB computes from it.
+
+On tables this small a job mostly waits, so each set of jobs is run side by side.
+"""
+
+from concurrent.futures import Future, ThreadPoolExecutor
 
 import pytest
 
-from tests.helpers import assert_same_rows, duckdb_over
+from tests.helpers import assert_same_rows, duckdb_over, large_input_paths, session_setting
 from threadmill.cli import ready_made_jobs
 from threadmill.sql_definitions import sql_definition
 
@@ -10,27 +15,51 @@ JOBS = ready_made_jobs()
 DEFINED = [name for name, job in JOBS.items() if sql_definition(job)]
 
 
-def assert_follows_definition(spark, name: str, data_dir: str) -> list:
-    result = JOBS[name](spark, data_dir)
+def run_all(spark, names, data_dir: str) -> dict[str, Future]:
+    def run(name: str) -> tuple[list[str], list]:
+        result = JOBS[name](spark, data_dir)
+        return result.columns, result.collect()
+
+    with ThreadPoolExecutor(6) as pool:
+        return {name: pool.submit(run, name) for name in names}
+
+
+@pytest.fixture(scope="module")
+def on_sample(spark, sample_dir):
+    return run_all(spark, DEFINED, sample_dir)
+
+
+@pytest.fixture(scope="module")
+def on_awkward(spark, awkward_dir):
+    with large_input_paths(spark), session_setting(spark, "spark.sql.session.timeZone", "Asia/Kathmandu"):
+        return run_all(spark, DEFINED, awkward_dir)
+
+
+@pytest.fixture(scope="module")
+def on_empty(spark, empty_dir):
+    return run_all(spark, JOBS, empty_dir)
+
+
+def assert_follows_definition(outcome: Future, name: str, data_dir: str) -> None:
+    columns, rows = outcome.result()
     expected = duckdb_over(data_dir).sql(sql_definition(JOBS[name]))
-    assert result.columns == list(expected.columns)
-    rows = result.collect()
+    assert columns == list(expected.columns)
+    assert rows
     assert_same_rows(rows, expected.fetchall())
-    return rows
 
 
 @pytest.mark.parametrize("name", DEFINED)
-def test_on_sample_tables(spark, sample_dir, name):
-    assert assert_follows_definition(spark, name, sample_dir)
+def test_on_sample_tables(on_sample, sample_dir, name):
+    assert_follows_definition(on_sample[name], name, sample_dir)
 
 
 @pytest.mark.parametrize("name", DEFINED)
-def test_on_awkward_tables_with_salted_joins_in_another_time_zone(spark, awkward_dir, as_if_large, configure, name):
-    configure("spark.sql.session.timeZone", "Asia/Kathmandu")
-    assert assert_follows_definition(spark, name, awkward_dir)
+def test_on_awkward_tables_with_salted_joins_in_another_time_zone(on_awkward, awkward_dir, name):
+    assert_follows_definition(on_awkward[name], name, awkward_dir)
 
 
 @pytest.mark.parametrize("name", JOBS)
-def test_on_empty_tables(spark, empty_dir, name):
+def test_on_empty_tables(on_empty, name):
     rows_about_the_tables = {"table_stats": 3, "schema_audit": 3, "column_profile": 31}
-    assert JOBS[name](spark, empty_dir).count() == rows_about_the_tables.get(name, 0)
+    _, rows = on_empty[name].result()
+    assert len(rows) == rows_about_the_tables.get(name, 0)

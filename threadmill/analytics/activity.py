@@ -64,10 +64,8 @@ def follow_cohorts(submissions: DataFrame, comments: DataFrame) -> DataFrame:
         "12 * (year(month) - year(cohort_month)) + month(month) - month(cohort_month) AS months_since"
     )
     active = visits.groupBy("community", "cohort_month", months_since).agg(F.count("*").alias("active_authors"))
-    sized = active.withColumn(
-        "cohort_size", F.max("active_authors").over(Window.partitionBy("community", "cohort_month"))
-    )
-    return sized.selectExpr("*", "active_authors / cohort_size AS retention")
+    cohort_size = F.max("active_authors").over(Window.partitionBy("community", "cohort_month"))
+    return active.withColumn("cohort_size", cohort_size).selectExpr("*", "active_authors / cohort_size AS retention")
 
 
 def best_submissions(submissions: DataFrame, places: int = 10) -> DataFrame:

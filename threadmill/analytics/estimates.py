@@ -61,9 +61,8 @@ def estimate_frequent_authors(rows: DataFrame, least_share: float = 0.0015) -> D
     """The named authors with about ``least_share`` or more of the rows of a ``kind``, give or take 0.022%."""
     most_that_qualify = min(int(2 / least_share), _TRACKED_AUTHORS)
     sketched = rows.where(is_named()).groupBy("kind").agg(
-        F.count("*").alias("kind_lines"), F.expr(
-            f"approx_top_k(author, {most_that_qualify}, {_TRACKED_AUTHORS}) AS top"
-        )
+        F.count("*").alias("kind_lines"),
+        F.expr(f"approx_top_k(author, {most_that_qualify}, {_TRACKED_AUTHORS}) AS top"),
     )
     counted = sketched.selectExpr("kind", "inline(top) AS (author, n_lines)", "kind_lines")
     return counted.where(F.col("n_lines") >= least_share * F.col("kind_lines"))
@@ -87,9 +86,8 @@ def approx_retrieval_lag(spark: SparkSession, data_dir: str) -> DataFrame:
 
 def approx_frequent_authors(spark: SparkSession, data_dir: str) -> DataFrame:
     """Find the few accounts, such as bots, that write a noticeable share of the dumps."""
-    return estimate_frequent_authors(
-        decode(Dataset(spark, data_dir).lines).where("valid").select("kind", field("author"))
-    )
+    valid = decode(Dataset(spark, data_dir).lines).where("valid")
+    return estimate_frequent_authors(valid.select("kind", field("author")))
 
 
 def approx_known_ids(spark: SparkSession, data_dir: str) -> DataFrame:

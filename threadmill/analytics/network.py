@@ -26,9 +26,8 @@ def rank_authors(submissions: DataFrame, comments: DataFrame) -> DataFrame:
     """Each author's replies received, and their PageRank in the reply network as ``influence``."""
     with Scratch(comments.sparkSession) as scratch:
         edges = scratch.save(replies(submissions, comments).groupBy(*_PAIR).count().toDF("source", "target", "weight"))
-        received = edges.groupBy(F.col("target").alias("node")).agg(F.sum("weight").alias("replies_received"))
-        ranked = pagerank(edges, scratch).join(received, "node", "left").fillna(0, ["replies_received"])
-        return materialize(ranked.selectExpr("node AS author", "replies_received", "rank AS influence"))
+        ranked = pagerank(edges, scratch)
+        return materialize(ranked.selectExpr("node AS author", "incoming AS replies_received", "rank AS influence"))
 
 
 def group_authors(submissions: DataFrame, comments: DataFrame) -> DataFrame:

@@ -41,11 +41,9 @@ def put_in_context(submissions: DataFrame, comments: DataFrame) -> DataFrame:
     parent = ["parent_kind", "parent_author", "parent_text"]
     answering = with_parents(submissions, comments, *parent, "parent_created")
     titles = with_link_id(submissions).selectExpr("link_id", "title AS thread_title")
-    return lookup(answering, titles, ["link_id"], spread_by=["id"], probe=comments).select(
-        "id", "author", "body", "thread_title", *parent, (
-            dated_seconds() - F.col("parent_created")
-        ).alias("reply_seconds")
-    )
+    titled = lookup(answering, titles, ["link_id"], spread_by=["id"], probe=comments)
+    reply_seconds = (dated_seconds() - F.col("parent_created")).alias("reply_seconds")
+    return titled.select("id", "author", "body", "thread_title", *parent, reply_seconds)
 
 
 def check_links(submissions: DataFrame, comments: DataFrame) -> DataFrame:
@@ -86,9 +84,8 @@ def place_in_trees(comments: DataFrame) -> DataFrame:
     )
     status = "CASE WHEN top IS NULL THEN 'cyclic' WHEN top.is_rooted THEN 'rooted' ELSE 'orphaned' END AS status"
     with Scratch(comments.sparkSession) as scratch:
-        return materialize(
-            climb_to_tops(nodes, scratch).selectExpr("id", "top.id AS top_id", "int(depth) AS depth", status)
-        )
+        climbed = climb_to_tops(nodes, scratch)
+        return materialize(climbed.selectExpr("id", "top.id AS top_id", "int(depth) AS depth", status))
 
 
 def measure_subtrees(comments: DataFrame) -> DataFrame:

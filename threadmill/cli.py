@@ -20,23 +20,28 @@ from threadmill.plans.archive_load import load_archive
 from threadmill.plans.loader import Loader
 from threadmill.session import build_session
 from threadmill.sources.archive import Archive
+from threadmill.sources.progress_file import read_progress_file
 from threadmill.streaming.archive_watch import ArchiveWatch
 
+log = logging.getLogger(__name__)
+
 
 def ready_made_jobs() -> dict[str, Callable[..., DataFrame]]:
     """Every public function that needs only a session and a folder of tables, by name."""
     jobs = {}
     for package in (plans, quality, analytics, streaming, models):
         for module in pkgutil.iter_modules(package.__path__, f"{package.__name__}."):
-            for name, function in inspect.getmembers(importlib.import_module(module.name), inspect.isfunction):
-                needed = [
-                    each.name for each in inspect.signature(function).parameters.values() if each.default is each.empty
-                ]
-                if needed == ["spark", "data_dir"] and not name.startswith("_"):
-                    jobs[name] = function
+            jobs.update(inspect.getmembers(importlib.import_module(module.name), _is_job))
     return jobs
 
 
+def _is_job(member: object) -> bool:
+    if not inspect.isfunction(member) or member.__name__.startswith("_"):
+        return False
+    parameters = inspect.signature(member).parameters.values()
+    return [each.name for each in parameters if each.default is each.empty] == ["spark", "data_dir"]
+
+
 def _load(arguments: argparse.Namespace) -> None:
     config, spark = LoadConfig.read(arguments.config), build_session(arguments.master)
     archive, allow_list = Archive(spark, config.archive), AllowList(config.subreddits)
@@ -50,6 +55,15 @@ def _watch(arguments: argparse.Namespace) -> None:
     watch.start(arguments.interval, arguments.files_per_batch).awaitTermination()
 
 
+def _adopt(arguments: argparse.Namespace) -> None:
+    spark = build_session(arguments.master)
+    ledger = LoadConfig.read(arguments.config).open_warehouse(spark).ledger
+    if ledger.locations():
+        raise SystemExit("the warehouse already has a ledger")
+    n_files = ledger.replace(read_progress_file(spark, arguments.progress))
+    log.info("took over the progress of %d files", n_files)
+
+
 def _run(arguments: argparse.Namespace) -> None:
     result = ready_made_jobs()[arguments.job](build_session(arguments.master), arguments.data_dir)
     if arguments.output:
@@ -79,6 +93,11 @@ def _parser() -> argparse.ArgumentParser:
     watch.add_argument("--files-per-batch", type=int)
     watch.set_defaults(command=_watch)
 
+    adopt = commands.add_parser("adopt", help="start the ledger from another loader's JSON progress file")
+    adopt.add_argument("config", help="JSON file that describes the load")
+    adopt.add_argument("progress")
+    adopt.set_defaults(command=_adopt)
+
     run = commands.add_parser("run", help="run a ready-made job")
     run.add_argument("job", choices=ready_made_jobs(), metavar="job")
     run.add_argument("data_dir", help="a folder of Parquet tables, or a warehouse")

@@ -73,9 +73,8 @@ def _drop_training_summary(model: LogisticRegressionModel, spark: SparkSession)
 
 def predict_held_out(submissions: DataFrame) -> DataFrame:
     """Learn from most submissions and predict for the rest. The area under the ROC curve is logged."""
-    labelled = submissions.withColumn(
-        "discussed", F.col("num_comments") >= DISCUSSION_COMMENTS
-    ).where("discussed IS NOT NULL")
+    counted = submissions.where("num_comments IS NOT NULL")
+    labelled = counted.withColumn("discussed", F.col("num_comments") >= DISCUSSION_COMMENTS)
     chances = discussion_chances(labelled.where(~is_held_out()), labelled.where(is_held_out()))
     predictions, counts = Scratch(submissions.sparkSession).save_measured(
         chances.select("id", "discussed", "probability"), rows=F.count("*"), discussed=F.count_if("discussed")

@@ -2,9 +2,12 @@
 
 from __future__ import annotations
 
+from functools import partial
+from operator import itemgetter
+
 import numpy as np
 from pyspark.ml.clustering import LDA, LDAModel
-from pyspark.ml.feature import CountVectorizer
+from pyspark.ml.feature import CountVectorizerModel
 from pyspark.ml.functions import vector_to_array
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
@@ -15,7 +18,7 @@ from threadmill.functions.times import is_dated, utc_month
 from threadmill.operators.audit import empty_frame
 from threadmill.operators.skew import lookup, spread
 from threadmill.sources.dataset import Dataset
-from threadmill.workspace import Scratch, materialize
+from threadmill.workspace import Scratch, concurrently, materialize
 
 # The model is a matrix of topics by terms that every task holds, so its vocabulary is bounded.
 VOCABULARY_SIZE = 20_000
@@ -25,7 +28,7 @@ COMMONEST_SHARE = 0.1
 # of about this many of the same community (Mehrotra, Sanner, Buntine and Xie, 2013).
 TEXTS_PER_POOL = 25
 
-_POOLS_PER_CORE_AND_STEP = 64
+_POOLS_PER_CORE_AND_STEP = 16
 _LABEL_TERMS = 8
 _RESULT_TYPES = {
     "community": "string",
@@ -37,22 +40,23 @@ _RESULT_TYPES = {
 }
 
 
-def topic_shares(submissions: DataFrame, n_topics: int = 12, steps: int = 20, seed: int = 0) -> DataFrame:
+def topic_shares(submissions: DataFrame, n_topics: int = 12, steps: int = 15, attempts: int = 3) -> DataFrame:
     """Per community, month and topic: the terms that mark the topic, and its mean ``share`` in the submissions.
 
     The shares of a community and month sum to 1. A submission takes part if it is dated, has a
     subreddit, and uses a term of the vocabulary in its title or text.
     """
+    spark = submissions.sparkSession
     placed = spread(submissions.where(is_dated() & F.col("subreddit").isNotNull()), "id")
     text = F.concat_ws(" ", "title", F.when(~is_removed("selftext"), F.col("selftext")))
     texts = placed.select("id", community(), utc_month().alias("created_month"), terms(text).alias("terms"))
-    with Scratch(submissions.sparkSession) as scratch:
+    with Scratch(spark) as scratch:
         texts, counts = scratch.save_measured(texts, texts=F.count("*"))
-        counter = CountVectorizer(inputCol="terms", outputCol="features", vocabSize=VOCABULARY_SIZE, minDF=2)
-        counter = counter.setMaxDF(max(COMMONEST_SHARE * counts["texts"], 2)).fit(texts)
-        if not (vocabulary := counter.vocabulary):
-            return empty_frame(submissions.sparkSession, _RESULT_TYPES)
-        model = _learn(counter.transform(_pools(texts)), counts["texts"], LDA(k=n_topics, maxIter=steps, seed=seed))
+        if not (vocabulary := _vocabulary(texts, counts["texts"])):
+            return empty_frame(spark, _RESULT_TYPES)
+        counter = _term_counter(spark, vocabulary)
+        learners = [LDA(k=n_topics, maxIter=steps, seed=seed, learningOffset=1.0) for seed in range(attempts)]
+        model = _best_fit(learners, counter.transform(_pools(texts, scratch)), counts["texts"])
 
         bags = counter.transform(texts).where(F.size(F.unwrap_udt("features")["values"]) > 0)
         mixture = F.posexplode(vector_to_array("topicDistribution")).alias("topic", "share")
@@ -65,17 +69,44 @@ def topic_shares(submissions: DataFrame, n_topics: int = 12, steps: int = 20, se
         )
 
 
-def _pools(texts: DataFrame) -> DataFrame:
+def _vocabulary(texts: DataFrame, n_texts: int) -> list[str]:
+    """The most used terms, in a fixed order. MLlib's own choice orders ties at random, so reruns would differ."""
+    usage = texts.select(F.explode(F.array_distinct("terms")).alias("term")).groupBy("term").count()
+    telling = usage.where(F.col("count").between(2, max(COMMONEST_SHARE * n_texts, 2)))
+    return [row.term for row in telling.orderBy(F.desc("count"), "term").take(VOCABULARY_SIZE)]
+
+
+def _term_counter(spark: SparkSession, vocabulary: list[str]) -> CountVectorizerModel:
+    # from_vocabulary would hand the terms to the JVM one call at a time, which takes seconds.
+    jvm = spark.sparkContext._jvm
+    all_terms = jvm.java.util.regex.Pattern.compile(" ").split(" ".join(vocabulary))
+    counter = CountVectorizerModel(jvm.org.apache.spark.ml.feature.CountVectorizerModel(all_terms))
+    return counter.setInputCol("terms").setOutputCol("features")
+
+
+def _pools(texts: DataFrame, scratch: Scratch) -> DataFrame:
+    """The pooled ``terms``, in a fixed order because the learner draws its steps by position."""
     n_pools = texts.groupBy("community").agg(F.ceil(F.count("*") / TEXTS_PER_POOL).alias("n_pools"))
     dealt = lookup(texts, n_pools, ["community"], spread_by=["id"])
-    pools = dealt.groupBy("community", F.pmod(F.xxhash64("id"), "n_pools").alias("pool"))
-    return pools.agg(F.flatten(F.collect_list("terms")).alias("terms"))
+    pools = dealt.groupBy(F.xxhash64("community", F.pmod(F.xxhash64("id"), "n_pools")).alias("pool"))
+    pooled = scratch.save(pools.agg(F.flatten(F.collect_list("terms")).alias("terms")))
+    return pooled.repartition(texts.sparkSession.sparkContext.defaultParallelism, "pool").sortWithinPartitions("pool")
 
 
-def _learn(pools: DataFrame, n_texts: int, learner: LDA) -> LDAModel:
-    """Online variational Bayes, with steps that are just large enough to occupy the cluster."""
+def _best_fit(learners: list[LDA], pools: DataFrame, n_texts: int) -> LDAModel:
+    """The likeliest of several fits, since one can get stuck with two themes in a topic.
+
+    Each step of the online learner takes just enough pools to occupy the cluster.
+    """
     texts_per_step = pools.sparkSession.sparkContext.defaultParallelism * _POOLS_PER_CORE_AND_STEP * TEXTS_PER_POOL
-    return learner.setSubsamplingRate(min(1.0, texts_per_step / n_texts)).setLearningOffset(1.0).fit(pools)
+    step_share = min(1.0, texts_per_step / n_texts)
+
+    def fit(learner: LDA) -> tuple[float, LDAModel]:
+        model = learner.setSubsamplingRate(step_share).fit(pools)
+        return model.logLikelihood(pools), model
+
+    fits = concurrently(pools.sparkSession, {learner.uid: partial(fit, learner) for learner in learners})
+    return max(fits.values(), key=itemgetter(0))[1]
 
 
 def _labels(weights: np.ndarray, vocabulary: list[str]) -> list[str]:

@@ -5,18 +5,20 @@ Where nodes without out-edges share their rank evenly, PageRank is proportional
 residual of an estimate ``y``, then ``|x - y| <= max|r| * x`` holds for each node, which says exactly
 when to stop.
 
-Plain iteration shrinks the residual by little more than the damping factor per shuffle. So after
-every few steps the estimates are mixed with the weights that leave the least residual (reduced
-rank extrapolation). Only a small matrix of dot products is collected for that.
+A plain step adds the residual to the estimate and leaves ``A r`` as the next one. That gains little
+more than the damping factor per shuffle. So after each cycle of steps, their estimates are mixed with
+the weights that leave the least residual (reduced rank extrapolation), which saves more than half of
+the shuffles. Only a small matrix of dot products is collected for that.
 """
 
 from __future__ import annotations
 
 from collections.abc import Callable
 from itertools import combinations_with_replacement
+from typing import NamedTuple
 
 import numpy as np
-from pyspark.sql import DataFrame
+from pyspark.sql import DataFrame, Row
 from pyspark.sql import functions as F
 
 from threadmill.operators.skew import HotKeys, fits_broadcast, lookup
@@ -27,37 +29,35 @@ STEPS_PER_CYCLE = 8
 _RESIDUALS = [f"residual_{step}" for step in range(STEPS_PER_CYCLE + 1)]
 
 
+class _Mix(NamedTuple):
+    """A weighted mean of a cycle's estimates, and its residual, as SQL over the cycle's columns."""
+
+    estimate: str
+    residual: str
+
+    @classmethod
+    def of(cls, weights: np.ndarray) -> _Mix:
+        def weighted_sum(factors: np.ndarray) -> str:
+            return " + ".join(f"{factor:.17e} * {name}" for factor, name in zip(factors, _RESIDUALS))
+
+        weights_of_later_steps = 1 - weights.cumsum()[:-1]
+        return cls(f"estimate + {weighted_sum(weights_of_later_steps)}", weighted_sum(weights))
+
+
 def pagerank(edges: DataFrame, scratch: Scratch, damping: float = 0.85, tolerance: float = 0.001) -> DataFrame:
-    """Each ``node`` of the edges (``source``, ``target``, ``weight``) with its ``rank``; the ranks sum to 1."""
+    """Each ``node`` of the edges (``source``, ``target``, ``weight``) with its ``incoming`` weight and its ``rank``.
+
+    The ranks sum to 1, and each is within ``tolerance`` of its exact value.
+    """
     if not 0 < damping < 1 or tolerance <= 0:
         raise ValueError("damping must lie between 0 and 1, and tolerance must be positive")
-    ends = edges.selectExpr("stack(2, source, double(weight), target, 0D) AS (name, weight)")
-    totals = ends.groupBy("name").agg(F.sum("weight").alias("outgoing"))
+    leaving = edges.selectExpr("source AS name", "weight AS outgoing", "0 AS incoming")
+    ends = leaving.union(edges.selectExpr("target", "0", "weight"))
+    totals = ends.groupBy("name").agg(F.sum("outgoing").alias("outgoing"), F.sum("incoming").alias("incoming"))
     nodes = scratch.save(totals.withColumn("node", F.monotonically_increasing_id()))
     # Scaling the estimates to a sum of 1 can double their relative error.
     ranks = _solve(scratch.save(_links(edges, nodes, damping)), tolerance / (2 + tolerance), scratch)
-    return nodes.join(ranks, "node").selectExpr("name AS node", "rank")
-
-
-def _solve(links: DataFrame, largest_residual: float, scratch: Scratch) -> DataFrame:
-    along_links = _joiner(links)
-    state = links.where("stays").selectExpr("node", "0D AS estimate", "1D AS residual_0")
-    while True:
-        for step in range(STEPS_PER_CYCLE):
-            state = _step(along_links(state), step)
-        cycle, products = scratch.save_measured(state, **_dot_products())
-        candidates = [_mixed(weights) for weights in (_least_residual_weights(products), np.eye(len(_RESIDUALS))[-1])]
-        scores = cycle.selectExpr(
-            *(
-                f"struct(sum(abs({left})) AS mass, max(abs({left})) AS peak, sum({rank}) AS total)"
-                for rank, left in candidates
-            )
-        ).first()
-        # Taking the plain last step whenever it is the better one guarantees convergence.
-        score, (estimate, residual) = min(zip(scores, candidates), key=lambda pair: pair[0].mass or 0)
-        if (score.peak or 0) <= largest_residual:
-            return cycle.select("node", (F.expr(estimate) / F.lit(score.total)).alias("rank"))
-        state = cycle.selectExpr("node", f"{estimate} AS estimate", f"{residual} AS residual_0")
+    return nodes.join(ranks, "node").selectExpr("name AS node", "incoming", "rank")
 
 
 def _links(edges: DataFrame, nodes: DataFrame, damping: float) -> DataFrame:
@@ -70,7 +70,21 @@ def _links(edges: DataFrame, nodes: DataFrame, damping: float) -> DataFrame:
     return shares.unionByName(nodes.selectExpr("node", "node AS target", "0D AS share", "true AS stays"))
 
 
+def _solve(links: DataFrame, largest_residual: float, scratch: Scratch) -> DataFrame:
+    along_links = _joiner(links)
+    state = links.where("stays").selectExpr("node", "0D AS estimate", "1D AS residual_0")
+    while True:
+        for step in range(STEPS_PER_CYCLE):
+            state = _step(along_links(state), step)
+        cycle, dot_products = _save_cycle(state, scratch)
+        mix, score = _better_mix(cycle, dot_products)
+        if (score.peak or 0) <= largest_residual:
+            return cycle.select("node", (F.expr(mix.estimate) / F.lit(score.total)).alias("rank"))
+        state = cycle.selectExpr("node", f"{mix.estimate} AS estimate", f"{mix.residual} AS residual_0")
+
+
 def _joiner(links: DataFrame) -> Callable[[DataFrame], DataFrame]:
+    """Decide once how every step joins the nodes' state to their links."""
     if fits_broadcast(links):
         return lambda state: state.join(F.broadcast(links), "node")
     hot_sources = HotKeys(links, ["node"])
@@ -83,24 +97,23 @@ def _step(linked: DataFrame, step: int) -> DataFrame:
     return linked.groupBy(F.col("target").alias("node")).agg(*kept, passed_on)
 
 
-def _dot_products() -> dict:
-    return {
-        left + right: F.expr(f"sum({left} * {right})") for left, right in combinations_with_replacement(_RESIDUALS, 2)
-    }
-
-
-def _least_residual_weights(products: dict[str, float | None]) -> np.ndarray:
-    """The weights, summing to 1, under which the mix of the cycle's residuals is shortest."""
-    gram = np.array(
-        [[products[min(left, right) + max(left, right)] or 0.0 for right in _RESIDUALS] for left in _RESIDUALS]
-    )
-    ridge = 1e-14 * np.trace(gram) + np.finfo(float).tiny ** 0.5
-    weights = np.linalg.solve(gram + ridge * np.eye(len(gram)), np.ones(len(gram)))
-    return weights / weights.sum()
-
-
-def _mixed(weights: np.ndarray) -> tuple[str, str]:
-    """SQL for a mix of the cycle's estimates, and for its residual. Each step adds its residual to the estimate."""
-    later_weights = weights[::-1].cumsum()[::-1][1:]
-    estimate = " + ".join(["estimate", *(f"{weight:.17e} * {name}" for weight, name in zip(later_weights, _RESIDUALS))])
-    return f"({estimate})", " + ".join(f"{weight:.17e} * {name}" for weight, name in zip(weights, _RESIDUALS))
+def _save_cycle(state: DataFrame, scratch: Scratch) -> tuple[DataFrame, np.ndarray]:
+    """Write a cycle's state, and take the dot products of its residuals on the way."""
+    cells = {f"dot_{i}_{j}": (i, j) for i, j in combinations_with_replacement(range(len(_RESIDUALS)), 2)}
+    sums = {name: F.expr(f"sum({_RESIDUALS[i]} * {_RESIDUALS[j]})") for name, (i, j) in cells.items()}
+    cycle, measured = scratch.save_measured(state, **sums)
+    dot_products = np.zeros((len(_RESIDUALS), len(_RESIDUALS)))
+    for name, (i, j) in cells.items():
+        dot_products[i, j] = dot_products[j, i] = measured[name] or 0
+    return cycle, dot_products
+
+
+def _better_mix(cycle: DataFrame, dot_products: np.ndarray) -> tuple[_Mix, Row]:
+    """The least-squares mix, or the plain last step if that leaves less, which guarantees convergence."""
+    identity = np.eye(len(dot_products))
+    ridge = 1e-14 * (np.trace(dot_products) or 1)
+    weights = np.linalg.solve(dot_products + ridge * identity, np.ones(len(identity)))
+    mixes = [_Mix.of(weights / weights.sum()), _Mix.of(identity[-1])]
+    scoring = "struct(sum(abs({0.residual})) AS mass, max(abs({0.residual})) AS peak, sum({0.estimate}) AS total)"
+    scores = cycle.selectExpr(*map(scoring.format, mixes)).first()
+    return min(zip(mixes, scores), key=lambda scored: scored[1].mass or 0)

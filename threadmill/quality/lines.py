@@ -77,12 +77,10 @@ def count_fallbacks(records: DataFrame) -> DataFrame:
         kinds = [kind for kind, layout in LAYOUT_OF_KIND.items() if name in layout.types]
         return F.when(F.col("kind").isin(kinds) & field(name).try_cast("string").isNull(), "defaulted")
 
-    fallbacks = {name: json.time_fallback(field(name)) for name in TIME_FIELDS} | {
-        name: defaulted(name) for name in DEFAULTS
-    }
-    fallbacks["parent_id"] = fallbacks["parent_id"].when(
-        json.type_tag(field("parent_id")) == json.INT64, "numeric_parent"
-    )
+    fallbacks = {name: json.time_fallback(field(name)) for name in TIME_FIELDS}
+    fallbacks |= {name: defaulted(name) for name in DEFAULTS}
+    has_numeric_parent = json.type_tag(field("parent_id")) == json.INT64
+    fallbacks["parent_id"] = defaulted("parent_id").when(has_numeric_parent, "numeric_parent")
     per_field = records.select(*ORIGIN, *(fallback.alias(name) for name, fallback in fallbacks.items()))
     return (
         per_field.unpivot(list(ORIGIN), list(fallbacks), "field", "fallback")

@@ -115,9 +115,8 @@ class Table:
 
     def differences(self) -> list[Difference]:
         """How the table's oldest files depart from the layout; later ones were written from it."""
-        return differences(
-            dict(read_as_found(self._spark, self.locations()[:1], self.layout).dtypes), self.layout.types
-        )
+        oldest = read_as_found(self._spark, self.locations()[:1], self.layout)
+        return differences(dict(oldest.dtypes), self.layout.types)
 
     def stats(self) -> Row:
         """``row_count``, ``n_bytes`` and ``gib``."""

@@ -39,10 +39,8 @@ class ArchiveWatch:
             options["maxFilesPerTrigger"] = files_per_batch
         # A session of its own keeps the source from spending a task on each file that it looks at.
         watcher = self._archive.spark.newSession()
-        watcher.conf.set(
-            "spark.sql.sources.parallelPartitionDiscovery.parallelism", watcher.sparkContext.defaultParallelism
-        )
-        watcher.conf.set("spark.sql.files.maxPartitionNum", watcher.sparkContext.defaultParallelism)
+        for setting in ("sources.parallelPartitionDiscovery.parallelism", "files.maxPartitionNum"):
+            watcher.conf.set(f"spark.sql.{setting}", watcher.sparkContext.defaultParallelism)
         landed = watcher.readStream.load(self._archive.root.uri, "binaryFile", _FILE_SCHEMA, **options)
         writer = landed.select("modificationTime").writeStream.foreachBatch(self._load_batch)
         return start(writer, self._loader.warehouse, "archive", interval)

@@ -2,9 +2,11 @@
 
 from __future__ import annotations
 
-from collections.abc import Callable, Sequence
+import threading
+from collections.abc import Callable, Iterator, Sequence
+from contextlib import contextmanager
 
-from pyspark.sql import DataFrame
+from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql.streaming import DataStreamWriter, StreamingQuery
 
@@ -21,6 +23,7 @@ _STATE_SETTINGS = {
     "spark.sql.streaming.stateStore.rocksdb.changelogCheckpointing.enabled": "true",
     "spark.sql.streaming.stateStore.rocksdb.trackTotalNumberOfRows": "false",
 }
+_SETTINGS_LOCK = threading.Lock()
 
 
 def start(writer: DataStreamWriter, warehouse: Warehouse, name: str, interval: str | None = None) -> StreamingQuery:
@@ -30,17 +33,24 @@ def start(writer: DataStreamWriter, warehouse: Warehouse, name: str, interval: s
     off what has arrived and ends. Unless the session says otherwise, state is kept in RocksDB, in
     one partition per core.
     """
-    settings = warehouse.spark.conf
-    defaults = _STATE_SETTINGS | {"spark.sql.shuffle.partitions": warehouse.spark.sparkContext.defaultParallelism}
-    unset = {key: value for key, value in defaults.items() if settings.get(key, None) is None}
+    spark = warehouse.spark
     trigger = {"processingTime": interval} if interval else {"availableNow": True}
-    try:
-        for key, value in unset.items():
-            settings.set(key, value)
+    with _defaults(spark, _STATE_SETTINGS | {"spark.sql.shuffle.partitions": spark.sparkContext.defaultParallelism}):
         return writer.trigger(**trigger).start(checkpointLocation=(warehouse.root / "streams" / name).uri)
-    finally:
-        for key in unset:
-            settings.unset(key)
+
+
+@contextmanager
+def _defaults(spark: SparkSession, settings: dict) -> Iterator[None]:
+    """Fill in the settings that the session lacks, just long enough for a starting stream to copy them."""
+    with _SETTINGS_LOCK:
+        unset = [key for key in settings if spark.conf.get(key, None) is None]
+        try:
+            for key in unset:
+                spark.conf.set(key, settings[key])
+            yield
+        finally:
+            for key in unset:
+                spark.conf.unset(key)
 
 
 class Feed:
@@ -52,9 +62,8 @@ class Feed:
         self._waiting, self._landed = folder / "waiting", (folder / "landed").make()
         dealt = table.withColumn("delivery", F.pmod(F.xxhash64(*row_key), F.lit(deliveries)))
         dealt.write.partitionBy("delivery").parquet(self._waiting.uri)
-        self.stream = table.sparkSession.readStream.schema(table.schema).parquet(
-            self._landed.uri, recursiveFileLookup=True
-        )
+        reader = table.sparkSession.readStream.schema(table.schema)
+        self.stream = reader.parquet(self._landed.uri, recursiveFileLookup=True)
 
     def deliver(self, number: int) -> None:
         delivery = self._waiting / f"delivery={number}"
