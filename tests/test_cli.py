@@ -35,6 +35,13 @@ def test_watch_with_the_summary_on(spark, tmp_path):
     assert rows_of(Warehouse(spark, str(tmp_path / "tables")).summary.read(), "id") == [("s1",), ("s2",)]
 
 
+def test_replay_admits_lines_with_new_fields(spark, tmp_path, capsys):
+    write_files(tmp_path / "archive", {"c/RC_2.zst": packed([comment(id="c2", novel=1), "{"])})
+    for command in ("load", "replay"):
+        main([command, config_file(tmp_path)])
+    assert json.loads(capsys.readouterr().out.splitlines()[-1]) == {"inserted": 1, "still_rejected": 1}
+
+
 def test_progress_from_a_json_file_is_taken_over_once(spark, tmp_path, capsys):
     entry = {"total_lines": 1, "total_read": 9, "is_done": False}
     files = {"/old/s/RS_1.zst": entry, "/old/c/RC_1.zst": entry | {"is_done": True}, "moved/c/RC_1.zst": entry}

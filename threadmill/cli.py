@@ -18,7 +18,9 @@ from threadmill.config import LoadConfig
 from threadmill.operators.allow_list import AllowList
 from threadmill.plans.archive_load import load_archive
 from threadmill.plans.loader import Loader
+from threadmill.plans.repairs import replay
 from threadmill.session import build_session
+from threadmill.sinks.warehouse import Warehouse
 from threadmill.sources.archive import Archive
 from threadmill.sources.progress_file import read_progress_file
 from threadmill.streaming.archive_watch import ArchiveWatch
@@ -43,28 +45,39 @@ def _is_job(member: object) -> bool:
 
 
 def _load(arguments: argparse.Namespace) -> None:
-    config, spark = LoadConfig.read(arguments.config), build_session(arguments.master)
-    archive, allow_list = Archive(spark, config.archive), AllowList(config.subreddits)
-    print(json.dumps(asdict(load_archive(archive, allow_list, config.open_warehouse(spark), config.options))))
+    """Load what is new in the archive."""
+    config, warehouse = _configured(arguments)
+    archive, allow_list = Archive(warehouse.spark, config.archive), AllowList(config.subreddits)
+    print(json.dumps(asdict(load_archive(archive, allow_list, warehouse, config.options))))
 
 
 def _watch(arguments: argparse.Namespace) -> None:
-    config, spark = LoadConfig.read(arguments.config), build_session(arguments.master)
-    loader = Loader(config.open_warehouse(spark), AllowList(config.subreddits), config.options)
-    watch = ArchiveWatch(Archive(spark, config.archive), loader)
+    """Load files as a stream, in the order in which they arrive."""
+    config, warehouse = _configured(arguments)
+    warehouse.prepare()
+    loader = Loader(warehouse, AllowList(config.subreddits), config.options)
+    watch = ArchiveWatch(Archive(warehouse.spark, config.archive), loader)
     watch.start(arguments.interval, arguments.files_per_batch).awaitTermination()
 
 
+def _replay(arguments: argparse.Namespace) -> None:
+    """Admit the quarantined lines whose only fault is an unknown field."""
+    config, warehouse = _configured(arguments)
+    outcomes = replay(AllowList(config.subreddits), warehouse).groupBy("outcome").count()
+    print(json.dumps(dict(outcomes.collect())))
+
+
 def _adopt(arguments: argparse.Namespace) -> None:
-    spark = build_session(arguments.master)
-    ledger = LoadConfig.read(arguments.config).open_warehouse(spark).ledger
-    if ledger.locations():
+    """Start the ledger from another loader's JSON progress file."""
+    _, warehouse = _configured(arguments)
+    if warehouse.ledger.locations():
         raise SystemExit("the warehouse already has a ledger")
-    n_files = ledger.replace(read_progress_file(spark, arguments.progress))
+    n_files = warehouse.ledger.replace(read_progress_file(warehouse.spark, arguments.progress))
     log.info("took over the progress of %d files", n_files)
 
 
 def _run(arguments: argparse.Namespace) -> None:
+    """Run a ready-made job."""
     result = ready_made_jobs()[arguments.job](build_session(arguments.master), arguments.data_dir)
     if arguments.output:
         result.write.parquet(arguments.output)
@@ -72,39 +85,37 @@ def _run(arguments: argparse.Namespace) -> None:
         result.show(truncate=40)
 
 
-def _list(_arguments: argparse.Namespace) -> None:
+def _jobs(_arguments: argparse.Namespace) -> None:
+    """List the ready-made jobs."""
     for name, job in ready_made_jobs().items():
         print(f"{name:29}{inspect.getdoc(job).splitlines()[0]}")
 
 
+def _configured(arguments: argparse.Namespace) -> tuple[LoadConfig, Warehouse]:
+    config = LoadConfig.read(arguments.config)
+    return config, config.open_warehouse(build_session(arguments.master))
+
+
 def _parser() -> argparse.ArgumentParser:
     parser = argparse.ArgumentParser(prog="threadmill", description=__doc__)
     parser.add_argument("--master", help="Spark master; by default the one that spark-submit was given")
     parser.add_argument("--log-file", help="write reports here instead of to standard error")
     commands = parser.add_subparsers(required=True)
 
-    load = commands.add_parser("load", help="load what is new in an archive")
-    load.add_argument("config", help="JSON file that describes the load")
-    load.set_defaults(command=_load)
+    def add(command: Callable) -> argparse.ArgumentParser:
+        added = commands.add_parser(command.__name__.lstrip("_"), help=command.__doc__)
+        added.set_defaults(command=command)
+        return added
 
-    watch = commands.add_parser("watch", help="load files as a stream, in the order in which they arrive")
-    watch.add_argument("config", help="JSON file that describes the load")
+    load, watch, replay_quarantine, adopt, run, _ = map(add, (_load, _watch, _replay, _adopt, _run, _jobs))
+    for configured in (load, watch, replay_quarantine, adopt):
+        configured.add_argument("config", help="JSON file that describes the load")
     watch.add_argument("--interval", help='keep looking this often, such as "1 minute"; by default stop when idle')
     watch.add_argument("--files-per-batch", type=int)
-    watch.set_defaults(command=_watch)
-
-    adopt = commands.add_parser("adopt", help="start the ledger from another loader's JSON progress file")
-    adopt.add_argument("config", help="JSON file that describes the load")
-    adopt.add_argument("progress")
-    adopt.set_defaults(command=_adopt)
-
-    run = commands.add_parser("run", help="run a ready-made job")
+    adopt.add_argument("progress", help="the progress file")
     run.add_argument("job", choices=ready_made_jobs(), metavar="job")
     run.add_argument("data_dir", help="a folder of Parquet tables, or a warehouse")
     run.add_argument("--output", help="a new folder for the whole result; by default its first rows are shown")
-    run.set_defaults(command=_run)
-
-    commands.add_parser("jobs", help="list the ready-made jobs").set_defaults(command=_list)
     return parser
 
 

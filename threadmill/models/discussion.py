@@ -17,7 +17,7 @@ from threadmill.functions.forum import community
 from threadmill.functions.times import DAY, dated_seconds, is_dated, utc_day
 from threadmill.models.holdout import is_held_out
 from threadmill.sources.dataset import Dataset
-from threadmill.workspace import Scratch
+from threadmill.workspace import materialize_measured
 
 log = logging.getLogger(__name__)
 
@@ -76,7 +76,7 @@ def predict_held_out(submissions: DataFrame) -> DataFrame:
     counted = submissions.where("num_comments IS NOT NULL")
     labelled = counted.withColumn("discussed", F.col("num_comments") >= DISCUSSION_COMMENTS)
     chances = discussion_chances(labelled.where(~is_held_out()), labelled.where(is_held_out()))
-    predictions, counts = Scratch(submissions.sparkSession).save_measured(
+    predictions, counts = materialize_measured(
         chances.select("id", "discussed", "probability"), rows=F.count("*"), discussed=F.count_if("discussed")
     )
     if 0 < counts["discussed"] < counts["rows"]:

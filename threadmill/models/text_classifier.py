@@ -5,85 +5,93 @@ from __future__ import annotations
 import logging
 from dataclasses import dataclass
 
-from pyspark.sql import Column, DataFrame, Row, SparkSession
+from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from threadmill.functions.forum import community, is_removed
-from threadmill.functions.text import terms
+from threadmill.functions.text import words
 from threadmill.models.holdout import is_held_out
+from threadmill.operators.keys import first_per_key, union_all
 from threadmill.operators.skew import lookup, spread
 from threadmill.sources.dataset import Dataset
-from threadmill.workspace import Scratch
+from threadmill.workspace import Scratch, materialize_measured
 
 log = logging.getLogger(__name__)
 
-# A community favours a term if nobody else uses it, or if it does so this many standard deviations more often.
-LEAST_EXCESS = 2.0
+# A community favours a term if nobody else uses it, or if its use exceeds the overall rate both by
+# this factor and by this many standard deviations.
+LEAST_LIFT = 2.0
+LEAST_DEVIATIONS = 2.0
 # Added to the observed and to the expected count, which tempers the evidence of rare terms.
 PSEUDO_COUNT = 0.5
 
-
-def _log_points(ratio: Column) -> Column:
-    """A logarithm in whole millionths, so that sums, and with them ties, do not depend on their order."""
-    return F.floor(F.ln(ratio) * 1_000_000)
-
-
-def _distinct_terms() -> Column:
-    return F.array_distinct(terms("body"))
+# Every text is given this term. It counts the texts, and it leaves no text without a candidate.
+_ANY_TEXT = ""
 
 
 @dataclass(frozen=True)
 class NaiveBayes:
     """A model that is a table, so neither the vocabulary nor the number of communities has to fit one machine.
 
-    ``evidence`` gives for each ``term`` the communities that favour it. All others are taken to use
-    it at the overall rate, which adds nothing to their score. So the best community either favours
-    a term of the text or is the ``commonest``, and only those are scored.
+    ``evidence`` gives for each ``term`` the ``votes`` of the communities that favour it. All others
+    are taken to use it at the overall rate, which adds nothing to their score. So the best community
+    either favours a term of the text or is the ``commonest``, and only those are scored.
     """
 
     evidence: DataFrame
-    commonest: Row | None
+    commonest: str | None
 
     @classmethod
     def learn(cls, examples: DataFrame, scratch: Scratch) -> NaiveBayes:
         """Learn from rows of ``community`` and ``body``."""
-        # Every text also has the empty term, which thereby counts the texts.
-        uses = examples.select("community", F.explode(F.array_append(_distinct_terms(), "")).alias("term"))
-        is_text = F.col("term") == ""
-        n_terms = F.sum(F.when(~is_text, F.col("count")))
-        counts, overall = scratch.save_measured(uses.groupBy("community", "term").count(), n_terms=n_terms)
-        classes = counts.groupBy("community").agg(
-            _log_points(F.max(F.when(is_text, F.col("count")))).alias("prior"), n_terms.alias("n_terms")
+        count, is_text = F.col("count"), F.col("term") == _ANY_TEXT
+        n_terms = F.sum(F.when(~is_text, count))
+        counts, overall = scratch.save_measured(
+            _term_uses(examples).groupBy("community", "term").count(),
+            n_terms=n_terms,
+            commonest=F.min(F.when(is_text, F.struct(-count, "community")))["community"],
         )
+        prior = _log_points(F.max(F.when(is_text, count)))
+        classes = counts.groupBy("community").agg(prior.alias("prior"), n_terms.alias("n_terms"))
+
+        commonest = classes.where(F.col("community") == F.lit(overall["commonest"]))
+        votes = [
+            _favoured_terms(counts.where(~is_text), classes, overall["n_terms"]),
+            commonest.withColumns({"term": F.lit(_ANY_TEXT), "points": F.lit(0)}),
+        ]
+        vote = F.struct(F.col("community").alias("predicted"), "prior", "points")
+        evidence = union_all(votes).groupBy("term").agg(F.collect_list(vote).alias("votes"))
+        return cls(scratch.save(evidence), overall["commonest"])
+
+    def predict(self, texts: DataFrame) -> DataFrame:
+        """``id`` and ``predicted`` for rows of ``id`` and ``body``; no rows if nothing was learnt."""
+        matched = lookup(_term_uses(texts), self.evidence, ["term"], spread_by=["id"])
+        votes = matched.select("id", F.inline("votes"))
+        scored = votes.groupBy("id", "predicted").agg((F.max("prior") + F.sum("points")).alias("score"))
+        return first_per_key(scored, ["id"], [-F.col("score"), "predicted"]).drop("score")
 
-        usage = counts.where(~is_text)
-        totals = usage.groupBy("term").agg(F.sum("count").alias("total"))
-        sized = lookup(usage, classes, ["community"], spread_by=["term"])
-        compared = lookup(sized, totals, ["term"], spread_by=["community"], probe=usage)
 
-        count, expected = F.col("count"), F.col("n_terms") * (F.col("total") / F.lit(overall["n_terms"]))
-        favoured = compared.where((count == F.col("total")) | (count > expected + LEAST_EXCESS * F.sqrt(expected)))
-        points = _log_points((count + PSEUDO_COUNT) / (expected + PSEUDO_COUNT))
-        votes = F.collect_list(_vote(F.col("community"), F.col("prior"), points)).alias("votes")
-        evidence = scratch.save(favoured.groupBy("term").agg(votes))
-        return cls(evidence, classes.orderBy(F.desc("prior"), "community").first())
+def _term_uses(texts: DataFrame) -> DataFrame:
+    """One row for each distinct word of each text, lower-cased as ``term``."""
+    used = F.explode(F.array_append(F.array_distinct(words("body")), _ANY_TEXT))
+    return texts.withColumn("term", used).withColumn("term", F.lower("term"))
 
-    def predict(self, texts: DataFrame) -> DataFrame:
-        """``id`` and ``predicted`` for rows of ``id`` and ``body``; null if nothing was learnt."""
-        if self.commonest is None:
-            return texts.select("id", F.lit(None).cast("string").alias("predicted"))
-        uses = texts.select("id", F.explode_outer(_distinct_terms()).alias("term"))
-        default_vote = _vote(F.lit(self.commonest.community), F.lit(self.commonest.prior), F.lit(0))
-        votes = F.array_append(F.coalesce("votes", F.array()), default_vote)
-        cast = lookup(uses, self.evidence, ["term"], spread_by=["id"]).select("id", F.inline(votes))
-        scored = cast.groupBy("id", "candidate").agg((F.max("prior") + F.sum("points")).alias("score"))
-        return scored.groupBy("id").agg(F.min(F.struct(-F.col("score"), "candidate"))["candidate"].alias("predicted"))
+
+def _favoured_terms(usage: DataFrame, classes: DataFrame, n_terms_overall: int | None) -> DataFrame:
+    """The pairs of community and term in which the one favours the other, with the ``points`` that this is worth."""
+    totals = usage.groupBy("term").agg(F.sum("count").alias("total"))
+    sized = lookup(usage, classes, ["community"], spread_by=["term"])
+    compared = lookup(sized, totals, ["term"], spread_by=["community"], probe=usage)
+
+    count, expected = F.col("count"), F.col("n_terms") * (F.col("total") / F.lit(n_terms_overall))
+    stands_out = count > F.greatest(LEAST_LIFT * expected, expected + LEAST_DEVIATIONS * F.sqrt(expected))
+    favoured = compared.where(stands_out | (count == F.col("total")))
+    return favoured.withColumn("points", _log_points((count + PSEUDO_COUNT) / (expected + PSEUDO_COUNT)))
 
 
-def _vote(candidate: Column, prior: Column, points: Column) -> Column:
-    return F.struct(
-        candidate.alias("candidate"), prior.cast("bigint").alias("prior"), points.cast("bigint").alias("points")
-    )
+def _log_points(ratio: Column) -> Column:
+    """A logarithm in whole millionths, so that sums, and with them ties, do not depend on their order."""
+    return F.floor(F.ln(ratio) * 1_000_000)
 
 
 def classify_held_out(comments: DataFrame) -> DataFrame:
@@ -93,11 +101,10 @@ def classify_held_out(comments: DataFrame) -> DataFrame:
     held_out = examples.where(is_held_out())
     with Scratch(comments.sparkSession) as scratch:
         model = NaiveBayes.learn(examples.where(~is_held_out()), scratch)
-        commonest = model.commonest.community if model.commonest else None
-        predictions, shares = Scratch(comments.sparkSession).save_measured(
-            held_out.drop("body").join(model.predict(held_out), "id"),
+        predictions, shares = materialize_measured(
+            held_out.drop("body").join(model.predict(held_out), "id", "left"),
             accuracy=F.avg((F.col("community") == F.col("predicted")).cast("int")),
-            baseline=F.avg((F.col("community") == F.lit(commonest)).cast("int")),
+            baseline=F.avg((F.col("community") == F.lit(model.commonest)).cast("int")),
         )
     log.info("held-out accuracy is %(accuracy)s, against %(baseline)s for naming the commonest community", shares)
     return predictions

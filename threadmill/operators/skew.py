@@ -97,7 +97,7 @@ def lookup(
     """Join rows, any number of which may share a key, to a table with one row per key.
 
     A table within the broadcast limit is broadcast; otherwise hot keys are salted by ``spread_by``.
-    If the inputs are themselves joins, name plainer frames to judge them by: ``probe`` has all the
+    If the inputs are themselves joins, name plainer frames to size them by: ``probe`` has all the
     keys of ``rows``, and ``bounded_by`` is at least as large as ``table``.
     """
     if fits_broadcast(table if bounded_by is None else bounded_by):

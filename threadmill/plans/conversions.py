@@ -5,6 +5,7 @@ from __future__ import annotations
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
+from threadmill.functions.evaluation import let
 from threadmill.functions.json_values import unsigned_seconds
 from threadmill.functions.times import times_as_seconds
 from threadmill.layouts import ORIGIN, SUMMARY
@@ -36,7 +37,8 @@ def convert_whole_records(lines: DataFrame, kind: str, warehouse: Warehouse) ->
 
 def unsigned_times(lines: DataFrame) -> DataFrame:
     """The origin, id and three times of every valid line, as unsigned 64-bit seconds."""
-    times = (unsigned_seconds(field(name)).alias(name) for name in TIME_FIELDS)
+    # Without let, the three conversions would compile to a method too long for the JVM to optimise.
+    times = (let(field(name), unsigned_seconds).alias(name) for name in TIME_FIELDS)
     return decode(lines).where("valid").select(*ORIGIN, field("id"), *times)
 
 

@@ -1,4 +1,4 @@
-"""Mend the stored tables with what the dumps and the quarantine still hold."""
+"""Mend a warehouse's Parquet tables with what the dumps and the quarantine still hold."""
 
 from __future__ import annotations
 

@@ -1,4 +1,4 @@
-"""Keep the stored tables in shape as the allow-list, the layout and the number of replays change."""
+"""Keep a warehouse's Parquet tables in shape as the allow-list, the layout and the number of replays change."""
 
 from __future__ import annotations
 

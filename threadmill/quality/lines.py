@@ -20,7 +20,7 @@ from threadmill.operators.skew import lookup
 from threadmill.records import COMMENT, SUBMISSION, TIME_FIELDS
 from threadmill.sinks.warehouse import Warehouse
 from threadmill.sources.dataset import Dataset
-from threadmill.workspace import Scratch
+from threadmill.workspace import Scratch, materialize_measured
 
 log = logging.getLogger(__name__)
 
@@ -48,9 +48,7 @@ def account_for_lines(lines: DataFrame, allow_list: AllowList, stored: dict[str,
             F.expr("count(id) - count(is_stored) - count(is_first) AS repeated"),
             F.count("is_first").alias("inserted"),
         )
-        report, totals = Scratch(lines.sparkSession).save_measured(
-            per_file, **{name: F.sum(name) for name in LINE_COUNTS}
-        )
+        report, totals = materialize_measured(per_file, **{name: F.sum(name) for name in LINE_COUNTS})
     log.info("accounted for %s in %.1f s", totals, time.monotonic() - started)
     return report
 

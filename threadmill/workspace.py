@@ -66,9 +66,14 @@ class Scratch:
         file_system.delete(own_folder, True)
 
 
-def materialize(frame: DataFrame, label: str = "step") -> DataFrame:
+def materialize(frame: DataFrame) -> DataFrame:
     """Write a frame to the shared folder for good, so that a returned plan can read it."""
-    return Scratch(frame.sparkSession, label).save(frame)
+    return Scratch(frame.sparkSession, "result").save(frame)
+
+
+def materialize_measured(frame: DataFrame, **metrics: Column) -> tuple[DataFrame, dict[str, Any]]:
+    """Like ``materialize``, and also return aggregates that are computed during the write."""
+    return Scratch(frame.sparkSession, "result").save_measured(frame, **metrics)
 
 
 def observed(frame: DataFrame, **metrics: Column) -> tuple[DataFrame, Observation]:
