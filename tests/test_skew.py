@@ -12,7 +12,8 @@ from threadmill import AllowList
 from threadmill.analytics.activity import top_submissions
 from threadmill.analytics.threads import thread_summary
 from threadmill.analytics.words import keyword_search
-from threadmill.operators.keys import first_per_key, without_keys_of
+from threadmill.operators import skew
+from threadmill.operators.keys import first_per_key, merge, split_by_delivery, without_keys_of
 from threadmill.operators.normalize import sound_records
 from threadmill.operators.screen import loadable_records
 from threadmill.operators.skew import lookup, running_total_by_range, spread
@@ -43,21 +44,33 @@ def test_a_key_with_a_third_of_the_rows_is_spread_over_the_tasks(spark, configur
     assert max(task.n for task in per_task) < 20_000
 
 
-def test_only_small_sides_are_broadcast(spark):
+def test_only_sides_of_checked_size_are_broadcast(spark):
     small, large = spark.range(100), spark.range(10**7)
 
-    def broadcast_ranges(result) -> set[str]:
-        return set(re.findall(r"BroadcastExchange.*?Range \(0, (\d+)", plan_of(result), re.DOTALL))
+    def broadcast_sources(rows, table) -> list[str]:
+        plan = plan_of(lookup(rows, table, ["id"], spread_by=["id"]))
+        return re.findall(r"BroadcastExchange.*?(Range \(0, \d+|FileScan parquet \[_key)", plan, re.DOTALL)
 
-    assert broadcast_ranges(lookup(large, small, ["id"], spread_by=["id"])) == {"100"}
-    assert broadcast_ranges(lookup(small, large, ["id"], spread_by=["id"])) == {"100"}
-    assert broadcast_ranges(without_keys_of(small, large, ["id"])) == {"100"}
-    assert broadcast_ranges(lookup(large, large, ["id"], spread_by=["id"])) == set()
-    seems_small = small.selectExpr("explode(sequence(id, id + 10000)) AS id")
-    assert broadcast_ranges(lookup(seems_small, large, ["id"], spread_by=["id"])) == set()
+    assert broadcast_sources(large, small) == ["Range (0, 100"]
+    assert broadcast_sources(small, large) == ["FileScan parquet [_key"]
+    assert broadcast_sources(large, large) == []
+    seems_small = small.selectExpr("explode(sequence(id * 10000, id * 10000 + 9999)) AS id")
+    assert broadcast_sources(seems_small, large) == []
     assert spread(large, "id") is large
 
 
+@pytest.mark.parametrize(("most_values", "n_near"), [(100, 3 * 36**2), (2, 100_000)])
+def test_a_delivery_meets_only_the_stored_rows_near_its_ids(spark, as_if_large, monkeypatch, most_values, n_near):
+    monkeypatch.setattr(skew, "MOST_BROADCAST_VALUES", most_values)
+    stored = spark.range(100_000).selectExpr("conv(id, 10, 36) AS id", "0 AS version")
+    delivery = spark.range(50_000, 53_000).selectExpr("conv(id, 10, 36) AS id", "1 AS version")
+    delivery = delivery.union(spark.sql("SELECT 'brand new', 1"))
+
+    assert [part.count() for part in split_by_delivery(stored, delivery, ["id"])] == [n_near, 100_000 - n_near]
+    assert rows_of(without_keys_of(delivery, stored, ["id"]), "id") == [("brand new",)]
+    assert rows_of(merge(stored, delivery, ["id"]).groupBy("version").count()) == [(0, 97_000), (1, 3001)]
+
+
 def test_copies_of_a_key_are_reduced_before_the_shuffle(spark):
     copies = spark.range(100).selectExpr("id % 3 AS key", "id")
     assert re.search(r"Exchange.*partial_min_by", plan_of(first_per_key(copies, ["key"], ["id"])), re.DOTALL)

@@ -8,7 +8,7 @@ from functools import reduce
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-from threadmill.operators.skew import fits_broadcast, narrowed_to
+from threadmill.operators.skew import few_values, fits_broadcast
 
 
 def union_all(frames: Iterable[DataFrame]) -> DataFrame:
@@ -37,32 +37,36 @@ def _one_per_key(rows: DataFrame, key: Sequence[str], order: Sequence[Column | s
     return rows.groupBy(*key).agg(pick(values, F.struct(*order)).alias("_row")).select(*key, "_row.*")
 
 
+def split_by_delivery(stored: DataFrame, delivery: DataFrame, key: Sequence[str]) -> tuple[DataFrame, DataFrame]:
+    """Split a table, without a shuffle, into rows whose key the delivery may have and rows that it cannot touch.
+
+    Ids rise with time, so even a huge delivery falls into few blocks of keys that differ only in
+    their last two characters. If the blocks are few enough to broadcast, a load has to shuffle only
+    the stored rows in them, however large the table has grown. Otherwise all rows count as near.
+    """
+    if not fits_broadcast(stored):
+        block = F.expr(f"xxhash64(left({key[0]}, length({key[0]}) - 2))")
+        if (blocks := few_values(delivery.select(block.alias("_block")))) is not None:
+            near, far = (stored.join(blocks, block == F.col("_block"), how) for how in ("left_semi", "left_anti"))
+            return near, far
+    return stored, stored.limit(0)
+
+
 def without_keys_of(rows: DataFrame, stored: DataFrame, key: Sequence[str]) -> DataFrame:
     """The rows whose key is not in ``stored``. Reduce ``rows`` to one per key first."""
-    return rows.join(narrowed_to(stored.select(*key), rows, key), list(key), "left_anti")
+    near, _ = split_by_delivery(stored.select(*key), rows, key)
+    return rows.join(near, list(key), "left_anti")
 
 
-def merge(
-    stored: DataFrame, updates: DataFrame, key: Sequence[str], preserved: Sequence[str], scratch: Scratch
-) -> DataFrame:
+def merge(stored: DataFrame, updates: DataFrame, key: Sequence[str], preserved: Sequence[str] = ()) -> DataFrame:
     """``stored`` after an upsert of ``updates``, which has the same columns and one row per key.
 
-    An update replaces the whole row, nulls included, apart from the ``preserved`` columns. If the
-    updated keys are few enough to broadcast, the other rows of a large table are not shuffled.
+    An update replaces the whole row, nulls included, apart from the ``preserved`` columns.
     """
-    key = list(key)
-    if not fits_broadcast(stored):
-        updates = scratch.save(updates.to(stored.schema))
-        if fits_broadcast(updated_keys := updates.select(*key)):
-            touched, untouched = (stored.join(F.broadcast(updated_keys), key, how) for how in ("semi", "anti"))
-            return untouched.unionByName(_overlay(touched, updates, key, preserved))
-    return _overlay(stored, updates, key, preserved)
-
-
-def _overlay(stored: DataFrame, updates: DataFrame, key: list[str], preserved: Sequence[str]) -> DataFrame:
+    near, far = split_by_delivery(stored, updates, key)
     values = F.struct(*(name for name in stored.columns if name not in key))
     row = F.coalesce("new", "old")
     for name in preserved:
         row = row.withField(name, F.coalesce("old", "new")[name])
-    both = stored.select(*key, values.alias("old")).join(updates.select(*key, values.alias("new")), key, "full")
-    return both.select(*key, row.alias("_row")).select(*key, "_row.*")
+    both = near.select(*key, values.alias("old")).join(updates.select(*key, values.alias("new")), list(key), "full")
+    return both.select(*key, row.alias("_row")).select(*key, "_row.*").unionByName(far)

@@ -7,7 +7,7 @@ from collections.abc import Sequence
 from pyspark.sql import Column, DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
-from threadmill.workspace import materialize
+from threadmill.workspace import materialize, materialize_measured
 
 # A key is hot from about this many rows on. The hottest are salted; any others each hold less than
 # a hundredth of the rows, and adaptive execution splits their partitions.
@@ -16,7 +16,7 @@ MOST_HOT_KEYS = 100
 _PROBE_SHARE = 0.01
 _LEAST_SALTS = 64
 
-MOST_BROADCAST_KEYS = 500_000
+MOST_BROADCAST_VALUES = 500_000
 
 # Spark gives a scan task at least this many bytes, however costly its rows are.
 _SMALLEST_SPLIT = 4 << 20
@@ -48,16 +48,17 @@ def spread(frame: DataFrame, *row_key: str) -> DataFrame:
     return frame.repartition(tasks, *row_key) if tasks > 1 and size < cores * _SMALLEST_SPLIT else frame
 
 
-def narrowed_to(table: DataFrame, rows: DataFrame, on: Sequence[str]) -> DataFrame:
-    """Spare a large table its shuffle before a join with few rows, by sending their keys to its scan.
+def few_values(hashes: DataFrame) -> DataFrame | None:
+    """The distinct values of one bigint column, ready to be broadcast; None if there are too many for that."""
+    distinct, counted = materialize_measured(hashes.distinct(), values=F.count("*"))
+    return F.broadcast(distinct) if counted["values"] <= MOST_BROADCAST_VALUES else None
 
-    Repeated keys compress to almost nothing, so the rows are counted as well as sized.
-    """
-    if fits_broadcast(table) or not fits_broadcast(wanted := rows.select(*on)):
-        return table
-    if wanted.limit(MOST_BROADCAST_KEYS + 1).count() > MOST_BROADCAST_KEYS:
-        return table
-    return table.join(F.broadcast(wanted), list(on), "left_semi")
+
+def _narrowed_to(table: DataFrame, rows: DataFrame, on: Sequence[str]) -> DataFrame:
+    """Spare a large table its shuffle before a join with few rows, by sending their keys to its scan."""
+    key = F.xxhash64(*on)
+    wanted = few_values(rows.select(key.alias("_key"))) if fits_broadcast(rows) else None
+    return table if wanted is None else table.join(wanted, key == F.col("_key"), "left_semi")
 
 
 class HotKeys:
@@ -103,7 +104,7 @@ def lookup(
     if fits_broadcast(table if bounded_by is None else bounded_by):
         return rows.join(F.broadcast(table), list(on), how)
     probe = rows if probe is None else probe
-    return HotKeys(probe, on).join(rows, narrowed_to(table, probe, on), how, spread_by)
+    return HotKeys(probe, on).join(rows, _narrowed_to(table, probe, on), how, spread_by)
 
 
 def running_total(

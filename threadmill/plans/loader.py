@@ -21,7 +21,7 @@ from threadmill.layouts import LAYOUT_OF_KIND, ORIGIN, SUMMARY
 from threadmill.operators import progress
 from threadmill.operators.allow_list import AllowList
 from threadmill.operators.decode import of_kind
-from threadmill.operators.keys import first_per_key, last_per_key, without_keys_of
+from threadmill.operators.keys import first_per_key, last_per_key, split_by_delivery, without_keys_of
 from threadmill.operators.normalize import table_rows
 from threadmill.operators.screen import belongs_in_summary, evidence, quarantine_rows, screen
 from threadmill.operators.skew import lookup
@@ -186,9 +186,9 @@ class Loader:
         if batch.counts["rejected"]:
             writes["quarantine"] = partial(self.warehouse.quarantine_lines, batch.lines)
         written = concurrently(self.warehouse.spark, writes)
-        report = LoadReport(**batch.counts, written=written, elapsed_seconds=time.monotonic() - batch.started)
-        log.info("%s", report)
-        return report
+        elapsed = time.monotonic() - batch.started
+        log.info("lines %s gave rows %s in %.1f s", batch.counts, written, elapsed)
+        return LoadReport(**batch.counts, written=written, elapsed_seconds=elapsed)
 
     def save_progress(self, batch: Batch, spans: DataFrame) -> None:
         """Record in the ledger that these spans are written. Refused files stay as they were."""
@@ -254,5 +254,6 @@ def _newer_than_stored(rows: DataFrame, stored: DataFrame, order: Sequence[str])
     """The last retrieved copy of each id, unless the stored row is as recent. A null time is the oldest."""
     retrieved = F.unix_seconds("retrieved_on")
     newest = first_per_key(rows, ["id"], [-retrieved, *order])
-    compared = newest.join(stored.select("id", retrieved.alias("stored_at")), "id", "left")
+    near, _ = split_by_delivery(stored.select("id", retrieved.alias("stored_at")), rows, ["id"])
+    compared = newest.join(near, "id", "left")
     return compared.where(F.col("stored_at").isNull() | (retrieved > F.col("stored_at"))).drop("stored_at")

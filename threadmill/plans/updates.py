@@ -2,12 +2,14 @@
 
 from __future__ import annotations
 
+from functools import partial
+
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from threadmill.functions.times import times_as_seconds
 from threadmill.layouts import COMMENTS, LAYOUT_OF_KIND, ORIGIN, SUBMISSIONS, Layout
-from threadmill.operators.keys import last_per_key, union_by_kind
+from threadmill.operators.keys import last_per_key, split_by_delivery, union_by_kind
 from threadmill.operators.normalize import table_rows
 from threadmill.operators.screen import loadable_records
 from threadmill.plans.ingest import load_one_kind
@@ -15,6 +17,7 @@ from threadmill.plans.loader import Loader, LoadOptions
 from threadmill.plans.results import all_posts
 from threadmill.records import COMMENT, SUBMISSION
 from threadmill.sources.dataset import Dataset
+from threadmill.workspace import concurrently, materialize
 
 
 def compare_with_stored(updates: DataFrame, stored: DataFrame, layout: Layout) -> DataFrame:
@@ -23,13 +26,14 @@ def compare_with_stored(updates: DataFrame, stored: DataFrame, layout: Layout) -
     def packed(rows: DataFrame, name: str) -> DataFrame:
         return times_as_seconds(rows).select("id", F.struct(*layout.updatable).alias(name))
 
+    near, _ = split_by_delivery(stored, updates, layout.key)
     is_stored = F.col("old").isNotNull()
     differing = (F.expr(f"IF(old.{name} <=> new.{name}, NULL, '{name}')") for name in sorted(layout.updatable))
     changed = F.when(is_stored, F.concat_ws(",", *differing)).otherwise("")
     outcome = F.when(~is_stored, "insert").when(F.col("changed_columns") == "", "unchanged").otherwise("update")
     return (
         packed(updates, "new")
-        .join(packed(stored, "old"), "id", "left")
+        .join(packed(near, "old"), "id", "left")
         .withColumn("changed_columns", changed)
         .select(
             "id",
@@ -46,9 +50,10 @@ def upsert_preview(spark: SparkSession, data_dir: str) -> DataFrame:
 
     def preview(kind: str) -> DataFrame:
         rows = table_rows(loadable_records(data.lines, data.allow_list, kind), kind)
-        return compare_with_stored(last_per_key(rows, ["id"], ORIGIN), data.by_kind[kind], LAYOUT_OF_KIND[kind])
+        updates = materialize(last_per_key(rows, ["id"], ORIGIN))
+        return compare_with_stored(updates, data.by_kind[kind], LAYOUT_OF_KIND[kind])
 
-    return union_by_kind({kind: preview(kind) for kind in LAYOUT_OF_KIND})
+    return union_by_kind(concurrently(spark, {kind: partial(preview, kind) for kind in LAYOUT_OF_KIND}))
 
 
 def upsert_submissions(spark: SparkSession, data_dir: str) -> DataFrame:

@@ -72,7 +72,7 @@ class Archive:
     def measure(self, files: DataFrame, scratch: Scratch) -> MeasuredFiles:
         """Unpack listed files to their ends, to count their lines and find the damaged ones.
 
-        Unpacking costs about a hundredth of decoding, so doing it ahead is cheap. No line of a
+        Unpacking costs about a fiftieth of decoding, so doing it ahead is cheap. No line of a
         damaged file then enters a load, and the reading can be sized by the true amount of text.
         """
         listed, packed = scratch.save_measured(files, n_bytes=F.sum("n_bytes"))

@@ -16,6 +16,7 @@ from itertools import groupby, pairwise
 from operator import itemgetter
 from typing import BinaryIO
 
+import numpy as np
 import pyarrow as pa
 import pyarrow.compute as pc
 import zstandard
@@ -25,7 +26,7 @@ from pyspark import cloudpickle
 cloudpickle.register_pickle_by_value(sys.modules[__name__])
 
 LARGEST_WINDOW = 2**31
-BLOCK_BYTES = 8 << 20
+BLOCK_BYTES = 1 << 20
 
 _READ_BYTES = 4 << 20
 # zstd can expand its input 32,768-fold, so small pieces keep the output of one call bounded.
@@ -73,8 +74,8 @@ def read_spans(root: str, spans: Batches) -> Iterator[pa.RecordBatch]:
         with file_system.open_input_stream(f"{base}/{span['path']}", compression=None) as packed:
             for first, lines in _lines_between(packed, after, last):
                 of_file = {name: pa.repeat(value, len(lines)) for name, value in span.items()}
-                numbers = pa.array(range(first, first + len(lines)), pa.int64())
-                yield pa.record_batch(of_file | {"line_no": numbers, "line": pa.array(lines, pa.binary())})
+                numbers = np.arange(first, first + len(lines))
+                yield pa.record_batch(of_file | {"line_no": numbers, "line": lines})
 
 
 def write_files(root: str, files: Batches) -> Iterator[pa.RecordBatch]:
@@ -127,20 +128,24 @@ def _measure(file_system: fs.FileSystem, path: str) -> tuple[int, int, str | Non
     try:
         with file_system.open_input_stream(path, compression=None) as packed:
             for block in line_blocks(unpack(packed)):
-                n_lines += block.count(b"\n")
+                n_lines += len(_line_ends(block))
                 n_bytes += len(block)
     except (zstandard.ZstdError, FileNotFoundError) as error:
         return 0, 0, str(error)
     return n_lines, n_bytes - n_lines, None
 
 
-def _lines_between(packed: BinaryIO, after: int, last: int) -> Iterator[tuple[int, list[bytes]]]:
+def _lines_between(packed: BinaryIO, after: int, last: int) -> Iterator[tuple[int, pa.Array]]:
+    """Runs of the wanted lines, each with the number of its first."""
     passed = 0
     for block in line_blocks(unpack(packed)):
-        before, passed = passed, passed + block.count(b"\n")
+        ends = _line_ends(block)
+        before, passed = passed, passed + len(ends)
         if passed > after:
+            buffers = [None, pa.py_buffer(np.append(0, ends).astype(np.int32)), pa.py_buffer(block)]
+            lines = pc.binary_slice(pa.Array.from_buffers(pa.binary(), len(ends), buffers), 0, -1)
             skipped = max(after - before, 0)
-            yield before + skipped + 1, block.split(b"\n")[skipped : min(passed, last) - before]
+            yield before + skipped + 1, lines[skipped : last - before]
         if passed >= last:
             return
     raise OSError(f"a file ended at line {passed} instead of {last}; it changed while it was read")
@@ -164,12 +169,24 @@ def unpack(packed: BinaryIO) -> Iterator[bytes]:
 
 def line_blocks(pieces: Iterable[bytes], block_bytes: int = BLOCK_BYTES) -> Iterator[bytes]:
     """Regroup bytes into blocks of whole lines, in which every line ends with a single LF."""
-    pending = bytearray()
+    pending, n_bytes = [], 0
     for piece in pieces:
-        pending += piece
-        if len(pending) >= block_bytes and b"\n" in piece:
-            whole, _, pending = pending.rpartition(b"\n")
-            yield (bytes(whole) + b"\n").replace(b"\r\n", b"\n")
-    if pending:
-        rest = bytes(pending).replace(b"\r\n", b"\n")
+        n_bytes += len(piece)
+        if n_bytes >= block_bytes and (end := piece.rfind(b"\n") + 1):
+            yield _without_carriage_returns([*pending, piece[:end]])
+            pending, n_bytes = [piece[end:]], len(piece) - end
+        else:
+            pending.append(piece)
+    if rest := _without_carriage_returns(pending):
         yield rest if rest.endswith(b"\n") else rest + b"\n"
+
+
+def _without_carriage_returns(pieces: list[bytes]) -> bytes:
+    block = b"".join(pieces)
+    # Looking for one byte is many times quicker than looking for two.
+    return block.replace(b"\r\n", b"\n") if b"\r" in block else block
+
+
+def _line_ends(block: bytes) -> np.ndarray:
+    """The offset just past each LF."""
+    return np.flatnonzero(np.frombuffer(block, np.uint8) == ord("\n")) + 1

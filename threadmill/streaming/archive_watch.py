@@ -50,10 +50,10 @@ class ArchiveWatch:
 
         Spark cuts batches anywhere among files of the same age, and it never announces names that
         it takes for hidden. Going by age instead makes the result independent of both. A damaged
-        file is tried again only once it has changed, as it does when its upload finishes.
+        file is tried again in the first batch after it has changed, as it does when its upload finishes.
         """
-        (newest,) = landed.agg(F.max(F.unix_millis("modificationTime"))).first()
-        is_due = F.col("modified_at") <= F.timestamp_millis(F.lit(newest))
+        (newest,) = landed.agg(F.max(F.unix_seconds("modificationTime"))).first()
+        is_due = F.unix_seconds("modified_at") <= F.lit(newest)
         is_unannounced = F.col("path").rlike(r"(^|/)[._]|\._COPYING_$") | (F.col("n_bytes") == 0)
         failed = self._loader.warehouse.failed_files.read()
         files = self._archive.files().where(is_due | is_unannounced).join(failed, list(FAILED_FILES.key), "left_anti")
