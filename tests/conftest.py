@@ -19,7 +19,8 @@ def spark(tmp_path_factory):
         "spark.checkpoint.dir": str(tmp_path_factory.mktemp("shared")),
         "spark.sql.warehouse.dir": str(tmp_path_factory.mktemp("catalog")),
     }
-    return build_session("local[*]", settings)
+    # Tasks get a second attempt, as they do on a cluster.
+    return build_session("local[*, 2]", settings)
 
 
 @pytest.fixture(scope="session")

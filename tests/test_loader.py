@@ -1,6 +1,7 @@
 """What a load writes, and how it behaves when it is repeated, interrupted or given bad lines."""
 
 import pytest
+from pyspark import TaskContext
 
 from tests.helpers import COMMENT_FILE, JULY, SUBMISSION_FILE, comment, frame, lines_frame, rows_of, submission
 from threadmill import AllowList, Loader, LoadOptions, RejectedLinesError, Warehouse
@@ -103,6 +104,11 @@ def test_loading_one_kind_leaves_the_other_kind_pending(spark, warehouse):
     assert loader(warehouse).resume(lines).written == {"submissions": 1, "comments": 0}
 
 
+def test_an_update_does_not_rewrite_a_table_that_gets_no_rows(spark, warehouse):
+    loader(warehouse, on_conflict="update").load(lines_frame(spark, {SUBMISSION_FILE: [submission()]}))
+    assert (warehouse.submissions.version(), warehouse.comments.version()) == (1, 0)
+
+
 def test_stages_step_over_gaps_in_the_line_numbers(spark, warehouse):
     lines = frame(spark, LINES, [(SUBMISSION_FILE, number, submission()) for number in (2, 10, 21)])
     staged = loader(warehouse, summary=True, max_lines_per_file=10)
@@ -126,6 +132,18 @@ def test_a_run_that_fails_at_any_write_can_be_started_again(spark, any_warehouse
     assert {name: getattr(any_warehouse, name).read().count() for name in counts} == counts
 
 
+def test_tasks_that_are_lost_midway_change_neither_rows_nor_counts(spark, warehouse):
+    def lost_at_first(batches):
+        yield from batches
+        if TaskContext.get().attemptNumber() == 0:
+            raise OSError("lost")
+
+    lines = lines_frame(spark, {COMMENT_FILE: [comment(id=f"c{number % 50}") for number in range(100)] + ["{"]})
+    report = loader(warehouse).resume(lines.mapInArrow(lost_at_first, LINES))
+    assert (report.processed, report.rejected, report.written["comments"]) == (101, 1, 50)
+    assert (warehouse.comments.read().count(), rows_of(warehouse.ledger.read(), "total_lines")) == (50, [(101,)])
+
+
 def test_the_summary_takes_repeats_and_quarantines_what_it_cannot_date(spark, warehouse):
     lines = [submission(subreddit="any", edited=2**62), submission(created_utc=2**62), submission(title=None)]
     for _ in range(2):

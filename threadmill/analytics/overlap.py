@@ -25,7 +25,7 @@ def shared_audiences(summary: DataFrame, slice_size: int = SLICE_SIZE) -> DataFr
     members = materialize(named.select("author", community()).distinct())
     tiles = _tiles(materialize(_slices(members, slice_size)))
     # Tiles are small but costly, so their partitions must not be merged by size.
-    shared_out = tiles.repartition(shuffle_partitions(summary.sparkSession), "rows", "columns")
+    shared_out = tiles.repartition(shuffle_partitions(summary.sparkSession))
     cells = shared_out.selectExpr("*", "posexplode(rows) AS (place, row)").selectExpr(
         "count", "row", "explode(coalesce(columns, slice(rows, 1, place))) AS column"
     )

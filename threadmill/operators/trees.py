@@ -8,7 +8,7 @@ id ends a chain. The rows on or below a cycle are those left when a pass finishe
 
 from __future__ import annotations
 
-from pyspark.sql import DataFrame
+from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from threadmill.operators import graph_tasks
@@ -27,47 +27,59 @@ def climb_to_tops(nodes: DataFrame, scratch: Scratch) -> DataFrame:
     schema = f"id {types['id']}, top {types['top']}, depth bigint, next {types['id']}"
     # A row knows the ``top`` of the ancestor that is ``depth`` steps up, and ``next``, that ancestor's parent.
     state = scratch.save(nodes.mapInArrow(graph_tasks.climb_within_blocks, schema))
+    settled, climbing = state.where("next IS NULL"), state.where("next IS NOT NULL")
+    # No pass points anywhere new, so the other settled rows are never looked at again.
+    footholds = scratch.save(settled.join(climbing.selectExpr("next AS id").distinct(), "id", "left_semi"))
     arrived, n_climbing = [], None
     while True:
-        ahead = union_all([*arrived, state]).select(
-            F.col("id").alias("next"), F.struct("top", "depth", "next").alias("up")
-        )
-        arrived.append(state.where("next IS NULL"))
-        jumped = lookup(state.where("next IS NOT NULL"), ahead, ["next"], spread_by=["id"]).selectExpr(
-            "id", "coalesce(up.top, top) AS top", "coalesce(depth + 1 + up.depth, depth) AS depth", "up.next AS next"
-        )
+        jumped = _jump(climbing, union_all([footholds, *arrived, climbing]))
         state, counts = scratch.save_measured(jumped, climbing=F.count("next"))
+        arrived.append(state.where("next IS NULL"))
+        climbing = state.where("next IS NOT NULL")
         if counts["climbing"] in (0, n_climbing):
-            answers = (F.when(F.col("next").isNull(), F.col(name)).alias(name) for name in ("top", "depth"))
-            return union_all([*arrived, state]).select("id", *answers)
+            return union_all([settled, *arrived, climbing.select("id")]).drop("next")
         n_climbing = counts["climbing"]
 
 
+def _jump(climbing: DataFrame, known: DataFrame) -> DataFrame:
+    """Take one step to ``next``, and all the steps that it has taken. A row ends where ``next`` is no id."""
+    ahead = known.selectExpr("id AS next", "struct(top, depth, next) AS up")
+    return lookup(climbing, ahead, ["next"], spread_by=["id"]).selectExpr(
+        "id", "coalesce(up.top, top) AS top", "coalesce(depth + 1 + up.depth, depth) AS depth", "up.next AS next"
+    )
+
+
 def sum_subtrees(nodes: DataFrame, scratch: Scratch) -> DataFrame:
     """Each ``id`` with its ``children``, ``descendants``, ``height``, and ``total`` of ``value`` over its subtree.
 
     Rows whose chain never ends are left out. In pass k, a row holds the totals of the first 2^k
     levels of its subtree and hands them to its ancestor 2^k steps up, which so learns the next 2^k.
     """
-    # Only totals that circle in a cycle can overflow, and those are thrown away.
-    totals = [F.try_sum("size").alias("size"), F.max("height").alias("height"), F.try_sum("total").alias("total")]
-    climbing = nodes.selectExpr("id", "parent AS ancestor", "1L AS size", "0L AS height", "bigint(value) AS total")
-    parts = [climbing.drop("ancestor"), nodes.selectExpr("parent AS id", "true AS is_child")]
-    climbing, distance, n_climbing = climbing.where("ancestor IS NOT NULL"), 1, None
+    own = nodes.selectExpr("id", "parent AS ancestor", "1L AS size", "0L AS height", "bigint(value) AS total")
+    parts = [own.withColumn("is_node", F.lit(True)), nodes.selectExpr("parent AS id", "true AS is_child")]
+    climbing, distance, n_climbing = own.where("ancestor IS NOT NULL"), 1, None
     while True:
         handed_up = climbing.selectExpr("ancestor AS id", "size", f"height + {distance} AS height", "total")
         parts.append(handed_up)
-        ahead = climbing.selectExpr("id AS ancestor", "ancestor AS further")
-        jumped = lookup(climbing, ahead, ["ancestor"], "inner", spread_by=["id"]).drop("ancestor")
-        merged = union_all([jumped, handed_up]).groupBy("id").agg(F.max("further").alias("ancestor"), *totals)
-        climbing, counts = scratch.save_measured(merged.where("ancestor IS NOT NULL"), climbing=F.count("*"))
+        climbing, counts = scratch.save_measured(_double_reach(climbing, handed_up), climbing=F.count("*"))
         if counts["climbing"] in (0, n_climbing):
             break
         distance, n_climbing = 2 * distance, counts["climbing"]
 
     parts.append(climbing.selectExpr("id", "true AS is_endless"))
-    is_kept = (F.min("height") == 0) & (F.count("is_endless") == 0)
-    summed = union_all(parts).groupBy("id").agg(
-        F.count("is_child").alias("children"), *totals, is_kept.alias("is_kept")
-    )
-    return summed.where("is_kept").selectExpr("id", "children", "size - 1 AS descendants", "height", "total")
+    flags = (F.count(flag).alias(flag) for flag in ("is_node", "is_child", "is_endless"))
+    summed = union_all(parts).groupBy("id").agg(*flags, *_totals()).where("is_node > 0 AND is_endless = 0")
+    return summed.selectExpr("id", "is_child AS children", "size - 1 AS descendants", "height", "total")
+
+
+def _double_reach(climbing: DataFrame, handed_up: DataFrame) -> DataFrame:
+    """The rows that also have an ancestor twice as far up, with what they were handed added to their totals."""
+    ahead = climbing.selectExpr("id AS ancestor", "ancestor AS further")
+    jumped = lookup(climbing, ahead, ["ancestor"], "inner", spread_by=["id"])
+    merged = union_all([jumped, handed_up]).groupBy("id").agg(F.max("further").alias("ancestor"), *_totals())
+    return merged.where("ancestor IS NOT NULL")
+
+
+def _totals() -> list[Column]:
+    # Only totals that circle in a cycle can overflow, and those are thrown away.
+    return [F.try_sum("size").alias("size"), F.max("height").alias("height"), F.try_sum("total").alias("total")]

@@ -107,6 +107,7 @@ class Batch:
 
     lines: DataFrame
     counts: dict[str, int]
+    kinds_with_rows: list[str]
     refused_files: DataFrame | None
     started: float
 
@@ -164,14 +165,15 @@ class Loader:
                 processed=F.count("*"),
                 kept=F.count_if("loadable"),
                 rejected=F.count_if("rejected"),
+                kinds=F.collect_set(F.when(F.col("loadable"), F.col("kind"))),
             )
-            refused_files = None
+            kinds_with_rows, refused_files = counts.pop("kinds"), None
             if counts["rejected"] and self.options.on_error == "fail":
                 first = quarantine_rows(staged).select(*ORIGIN, "field", "reason").orderBy(*ORIGIN, "field").first()
                 raise RejectedLinesError(f"{counts['rejected']} lines are rejected; the first is {first.asDict()}")
             if counts["rejected"] and self.options.on_error == "refuse_file":
                 refused_files = scratch.save(staged.where("rejected").select("path").distinct())
-            yield Batch(staged, counts, refused_files, started)
+            yield Batch(staged, counts, kinds_with_rows, refused_files, started)
 
     def write(self, batch: Batch, resumed: bool = False, order: Sequence[str] = ORIGIN) -> LoadReport:
         """Write a batch to the targets and the quarantine; ``order`` ranks the copies of an id.
@@ -179,10 +181,9 @@ class Loader:
         The summary has no key. In a ``resumed`` run it skips the lines that it already has, since
         an earlier run may have stopped before it saved its progress.
         """
-        lines = batch.accepted_lines
-        writes = {LAYOUT_OF_KIND[kind].name: partial(self._write_kind, lines, kind, order) for kind in self._kinds}
+        writes = {LAYOUT_OF_KIND[kind].name: partial(self._write_kind, batch, kind, order) for kind in self._kinds}
         if self.options.summary:
-            writes[SUMMARY.name] = partial(self._write_summary, lines, resumed)
+            writes[SUMMARY.name] = partial(self._write_summary, batch, resumed)
         if batch.counts["rejected"]:
             writes["quarantine"] = partial(self.warehouse.quarantine_lines, batch.lines)
         written = concurrently(self.warehouse.spark, writes)
@@ -231,10 +232,12 @@ class Loader:
             }
         )
 
-    def _write_kind(self, lines: DataFrame, kind: str, order: Sequence[str]) -> int:
+    def _write_kind(self, batch: Batch, kind: str, order: Sequence[str]) -> int:
+        if kind not in batch.kinds_with_rows:
+            return 0
         table, on_conflict = self.warehouse.by_kind[kind], self.options.on_conflict
         key = table.layout.key
-        rows = table_rows(lines.where("loadable"), kind, extra=order)
+        rows = table_rows(batch.accepted_lines.where("loadable"), kind, extra=order)
         if on_conflict == "update":
             return table.upsert(last_per_key(rows, key, order))
         if on_conflict == "newest":
@@ -242,8 +245,8 @@ class Loader:
         firsts = first_per_key(rows, key, order)
         return table.insert_new(without_keys_of(firsts, table.read(), key) if self.options.skip_existing else firsts)
 
-    def _write_summary(self, lines: DataFrame, resumed: bool) -> int:
-        summary, rows = self.warehouse.summary, lines.where("in_summary")
+    def _write_summary(self, batch: Batch, resumed: bool) -> int:
+        summary, rows = self.warehouse.summary, batch.accepted_lines.where("in_summary")
         if resumed:
             marked = lookup(rows, summary.last_lines(), ["path"], spread_by=["line_no"])
             rows = marked.where("last_line_no IS NULL OR line_no > last_line_no")
