@@ -131,6 +131,30 @@ def test_mutated_lines_are_judged_as_by_a_plain_json_parser(spark, path, make):
     assert [case for case in zip(lines, violations_of(spark, path, lines), expected) if case[1] != case[2]] == []
 
 
+def test_mutated_nested_values_are_judged_as_by_a_plain_json_parser(spark):
+    dice = random.Random(8)
+    scalars = ["null", "true", "0", "-1.5", "2e3", '""', '"]},"', r'"\\"', r'"\""', r'"\u00e9\/"']
+
+    def tokens(depth: int) -> list[str]:
+        if depth == 0 or dice.random() < 0.3:
+            return [dice.choice(scalars)]
+        opening, closing = dice.choice(["[]", "{}"])
+        keys = [[f'"{dice.random()}"', ":"] if opening == "{" else [] for _ in range(dice.randrange(3))]
+        return [opening, *[token for key in keys for token in (",", *key, *tokens(depth - 1))][1:], closing]
+
+    def mutated() -> Raw:
+        value = tokens(depth=5)
+        place = dice.randrange(len(value) + 1)
+        value[place : place + dice.randrange(2)] = [dice.choice(["", " ", "  ", ", ", *",:[]{}", *scalars[:4]])]
+        return Raw("".join(value))
+
+    lines = [comment(**{dice.choice(["gildings", "awarders"]): mutated(), "ups": 1}) for _ in range(20_000)]
+    expected = [plain_python.violations(line, "comment") for line in lines]
+    assert 2000 < expected.count({}) < 18_000
+    found = violations_of(spark, COMMENT_FILE, lines)
+    assert [case for case in zip(lines, found, expected) if case[1] != case[2]] == []
+
+
 @pytest.mark.parametrize("kind", FORMATS)
 def test_the_quick_pattern_clears_nearly_all_valid_lines(spark, sample_dir, kind):
     valid = decode(spark.read.parquet(f"{sample_dir}/dump_lines.parquet"), kind).where("valid")

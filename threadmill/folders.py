@@ -15,28 +15,29 @@ class Folder:
     def __truediv__(self, name: str) -> Folder:
         return Folder(self.spark, f"{self.uri}/{name}")
 
-    def _resolve(self):
+    def on_jvm(self):
+        """Hadoop's ``FileSystem`` and ``Path`` for this location."""
         context = self.spark.sparkContext
         path = getattr(context._jvm, "org.apache.hadoop.fs.Path")(self.uri)
         return path.getFileSystem(context._jsc.hadoopConfiguration()), path
 
     def qualified(self) -> str:
         """The absolute, percent-encoded URI of this location."""
-        file_system, path = self._resolve()
+        file_system, path = self.on_jvm()
         return file_system.makeQualified(path).toUri().toASCIIString()
 
     def exists(self) -> bool:
-        file_system, path = self._resolve()
+        file_system, path = self.on_jvm()
         return file_system.exists(path)
 
     def make(self) -> Folder:
-        file_system, path = self._resolve()
+        file_system, path = self.on_jvm()
         file_system.mkdirs(path)
         return self
 
     def names(self) -> list[str]:
         """The sorted names of the entries directly inside; none if the folder does not exist."""
-        file_system, path = self._resolve()
+        file_system, path = self.on_jvm()
         if not file_system.exists(path):
             return []
         entries = file_system.listStatus(path)
@@ -44,15 +45,15 @@ class Folder:
 
     def move_to(self, target: Folder) -> None:
         """Rename this folder. The target must not exist yet."""
-        file_system, path = self._resolve()
-        _, destination = target._resolve()
+        file_system, path = self.on_jvm()
+        _, destination = target.on_jvm()
         file_system.mkdirs(destination.getParent())
         if file_system.exists(destination) or not file_system.rename(path, destination):
             raise OSError(f"cannot move {self.uri} to {target.uri}")
 
     def write_text(self, name: str, text: str) -> None:
         """Put a new small file in the folder."""
-        file_system, path = (self / name)._resolve()
+        file_system, path = (self / name).on_jvm()
         stream = file_system.create(path, False)
         try:
             stream.write(text.encode())
@@ -60,7 +61,7 @@ class Folder:
             stream.close()
 
     def read_text(self, name: str) -> str:
-        file_system, path = (self / name)._resolve()
+        file_system, path = (self / name).on_jvm()
         stream = file_system.open(path)
         try:
             return bytes(stream.readAllBytes()).decode()

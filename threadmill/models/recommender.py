@@ -13,7 +13,6 @@ from pyspark.sql import functions as F
 
 from threadmill.functions.times import is_dated
 from threadmill.models.clusters import audience_graph, memberships
-from threadmill.operators.keys import union_all
 from threadmill.operators.modularity import cluster_by_modularity
 from threadmill.operators.skew import lookup, running_total_by_range
 from threadmill.sources.dataset import Dataset
@@ -41,72 +40,69 @@ class Recommender:
         shelved = lookup(members.select("author", "community"), shelf_of, ["community"], spread_by=["author"])
         self._members, counts = scratch.save_measured(shelved, memberships=F.count("*"))
         self._forum_weight = CURIOSITY / max(counts["memberships"], 1)
-        audiences = self._members.groupBy("shelf", "community").agg(F.count("*").alias("authors"))
-        on_shelves = audiences.withColumn("shelf", _own_shelf_and_forum()).withColumn("obscurity", -F.col("authors"))
-        ranked = running_total_by_range(on_shelves, ["shelf"], ["obscurity", "community"], F.lit(1))
-        volumes = on_shelves.groupBy("shelf").agg(F.sum("authors").alias("volume"))
-        shelves = lookup(ranked, volumes, ["shelf"], spread_by=["community"], probe=on_shelves)
-        self._shelves = scratch.save(
-            shelves.selectExpr("shelf", "running_total AS place", "community", "authors", "volume")
-        )
+        self._shelves = scratch.save(_fill_shelves(self._members))
 
     def suggest(self, places: int = 10) -> DataFrame:
         """For each author, the communities of highest ``affinity`` that are not theirs, with ``rank_no``."""
-        taste = F.when(F.col("shelf") != _WHOLE_FORUM, F.col("count") / F.col("volume")).otherwise(0)
-        return self._best(_own_shelf_and_forum(), F.col("authors") * (taste + self._forum_weight), places)
+        taste = F.when(F.col("shelf") != _WHOLE_FORUM, F.col("n_own") / F.col("volume")).otherwise(0)
+        return self._best(_also_on_forum_shelf(self._members), taste + self._forum_weight, places)
 
-    def suggest_popular(self, places: int = 10) -> DataFrame:
-        """The baseline to beat: the most popular communities that are not the author's."""
-        return self._best(F.lit(_WHOLE_FORUM), F.col("authors") * self._forum_weight, places)
+    def suggest_popular(self, authors: DataFrame, places: int = 10) -> DataFrame:
+        """The baseline to beat: for these authors, the most popular communities that are not theirs."""
+        members = lookup(self._members, authors.select("author"), ["author"], "left_semi", spread_by=["community"])
+        return self._best(members.withColumn("shelf", F.lit(_WHOLE_FORUM)), F.lit(self._forum_weight), places)
 
-    def _best(self, shelves: Column, affinity: Column, places: int) -> DataFrame:
-        visited = self._members.withColumn("shelf", shelves).groupBy("author", "shelf").count()
+    def _best(self, members: DataFrame, shelf_weight: Column, places: int) -> DataFrame:
+        visited = members.groupBy("author", "shelf").agg(F.count("*").alias("n_own"))
         # An author's own communities take up no more places on a shelf than there are of them.
-        fronts = visited.withColumn("place", F.explode(F.sequence(F.lit(1), F.col("count") + places)))
+        fronts = visited.withColumn("place", F.explode(F.sequence(F.lit(1), F.col("n_own") + places)))
         offers = lookup(fronts, self._shelves, ["shelf", "place"], "inner", spread_by=["author"])
-        entries = [offers.withColumn("affinity", affinity), self._members.withColumn("is_own", F.lit(True))]
-        merged = union_all(entries).groupBy("author", "community").agg(
-            F.max("affinity").alias("affinity"), F.max("is_own").alias("is_own")
-        )
+        scored = offers.groupBy("author", "community").agg(F.max(F.col("authors") * shelf_weight).alias("affinity"))
         rank_no = F.row_number().over(Window.partitionBy("author").orderBy(F.desc("affinity"), "community"))
-        ranked = merged.where("is_own IS NULL").select("author", rank_no.alias("rank_no"), "community", "affinity")
-        return ranked.where(F.col("rank_no") <= places)
+        return (
+            scored.join(self._members, ["author", "community"], "left_anti")
+            .select("author", rank_no.alias("rank_no"), "community", "affinity")
+            .where(F.col("rank_no") <= places)
+        )
 
 
-def _own_shelf_and_forum() -> Column:
-    return F.explode(F.array("shelf", F.lit(_WHOLE_FORUM)))
+def _also_on_forum_shelf(rows: DataFrame) -> DataFrame:
+    return rows.withColumn("shelf", F.explode(F.array("shelf", F.lit(_WHOLE_FORUM))))
 
 
-def hide_latest(members: DataFrame, least_communities: int = 3) -> DataFrame:
-    """Add ``is_hidden``, which is true for the community that an author with enough of them joined last."""
-    latest = members.groupBy("author").agg(
-        F.max(F.struct("joined", "community")).alias("last"), F.count("*").alias("count")
-    )
-    hidden = latest.where(F.col("count") >= least_communities).selectExpr(
-        "author", "last.community", "true AS is_hidden"
-    )
-    return members.join(hidden, ["author", "community"], "left").fillna({"is_hidden": False})
+def _fill_shelves(members: DataFrame) -> DataFrame:
+    """Each community's ``place`` on its two shelves, with its ``authors`` and the shelf's ``volume`` of them."""
+    audiences = _also_on_forum_shelf(members.groupBy("shelf", "community").agg(F.count("*").alias("authors")))
+    most_popular_first = audiences.withColumn("order", -F.col("authors"))
+    ranked = running_total_by_range(most_popular_first, ["shelf"], ["order", "community"], F.lit(1))
+    volumes = audiences.groupBy("shelf").agg(F.sum("authors").alias("volume"))
+    shelves = lookup(ranked, volumes, ["shelf"], spread_by=["community"], probe=audiences)
+    return shelves.selectExpr("shelf", "running_total AS place", "community", "authors", "volume")
+
+
+def latest_memberships(members: DataFrame, least_communities: int = 3) -> DataFrame:
+    """For each author with enough communities, the one that they joined last."""
+    last = F.max(F.struct("joined", "community"))["community"].alias("community")
+    per_author = members.groupBy("author").agg(last, F.count("*").alias("communities"))
+    return per_author.where(F.col("communities") >= least_communities).drop("communities")
 
 
 def suggest_and_evaluate(summary: DataFrame) -> DataFrame:
     """Suggest from all memberships but each active author's latest, and log how often that one is suggested."""
     with Scratch(summary.sparkSession) as scratch:
-        split = hide_latest(memberships(summary.where(is_dated())))
-        members, counts = scratch.save_measured(split, hidden=F.count_if("is_hidden"))
-        model = Recommender(members.where("NOT is_hidden"), scratch)
+        members = scratch.save(memberships(summary.where(is_dated())))
+        hidden, counts = scratch.save_measured(latest_memberships(members), hidden=F.count("*"))
+        model = Recommender(members.join(hidden, hidden.columns, "left_anti"), scratch)
 
         def hit_rate(suggested: DataFrame) -> float:
-            hits = suggested.join(members.where("is_hidden"), ["author", "community"], "left_semi").count()
-            return hits / max(counts["hidden"], 1)
+            return suggested.join(hidden, hidden.columns, "left_semi").count() / max(counts["hidden"], 1)
 
-        steps = {"model": lambda: materialize(model.suggest()), "baseline": lambda: hit_rate(model.suggest_popular())}
+        steps = {
+            "model": lambda: materialize(model.suggest()),
+            "baseline": lambda: hit_rate(model.suggest_popular(hidden)),
+        }
         suggestions, baseline = concurrently(summary.sparkSession, steps).values()
-        log.info(
-            "hit rate on %d hidden pairs is %.3f, against %.3f by popularity",
-            counts["hidden"],
-            hit_rate(suggestions),
-            baseline,
-        )
+        log.info("the hit rate is %.3f, against %.3f by popularity", hit_rate(suggestions), baseline)
     return suggestions
 
 

@@ -41,7 +41,8 @@ class Table:
     The table is its last ``replace`` plus the ``append`` folders after it, and a folder counts
     only once Spark has marked it complete. So a job that stops in mid-write leaves the earlier
     table readable, and a table can be rewritten from itself. Nothing is ever deleted; folders
-    before the last ``replace`` are left to the owner's retention rules. One writer at a time.
+    before the last ``replace`` are left to the owner's retention rules. A rewrite carries over the
+    declared columns only. One writer at a time.
     """
 
     def __init__(self, folder: Folder, layout: Layout):

@@ -2,6 +2,7 @@
 
 from __future__ import annotations
 
+import logging
 from functools import cached_property
 
 from pyspark.sql import DataFrame, SparkSession
@@ -16,6 +17,8 @@ from threadmill.sinks.warehouse import Warehouse
 from threadmill.sources.archive import Archive
 from threadmill.workspace import new_folder
 
+log = logging.getLogger(__name__)
+
 # The names under which a data folder holds what earlier loads left behind.
 STORED_NAMES = {
     layouts.SUBMISSIONS: "stored_submissions",
@@ -44,7 +47,10 @@ class Dataset:
             return [self._location(STORED_NAMES[layout]).uri]
         if not self._folder.exists():
             raise FileNotFoundError(self._folder.uri)
-        return Table(self._folder / layout.name, layout).locations()
+        table = Table(self._folder / layout.name, layout)
+        if not table.folder.exists():
+            log.warning("%s has no table %s, which is taken to be empty", self._folder.uri, STORED_NAMES[layout])
+        return table.locations()
 
     def stored(self, layout: layouts.Layout) -> DataFrame:
         """A stored table in its declared layout; empty if it does not exist."""

@@ -62,7 +62,7 @@ class Scratch:
         return self
 
     def __exit__(self, *_error) -> None:
-        file_system, own_folder = self._folder._resolve()
+        file_system, own_folder = self._folder.on_jvm()
         file_system.delete(own_folder, True)
 
 
