@@ -11,7 +11,7 @@ from threadmill import AllowList, Archive, ArchiveWatch, Loader
 from threadmill.layouts import COMMENTS, SUBMISSIONS, Layout
 from threadmill.streaming import live_table
 from threadmill.streaming.early_comments import EarlyComments
-from threadmill.streaming.line_streams import hourly_activity, latest_submissions, load_monitor
+from threadmill.streaming.line_streams import HourlyActivity, latest_submissions, load_monitor
 from threadmill.streaming.sessions import AuthorSessions
 
 LINES = Layout("lines", "path string, line_no bigint, line string")
@@ -51,13 +51,17 @@ def test_an_older_crawl_that_arrives_later_does_not_win(spark, tmp_path, warehou
         assert rows_of(latest.read(), "score") == [(winner,)]
 
 
-def test_late_and_repeated_records_correct_the_written_counts(spark, tmp_path, warehouse):
+def test_late_and_repeated_records_correct_the_written_counts(spark, tmp_path, warehouse, monkeypatch):
     inbox, later = Inbox(spark, tmp_path, LINES), JULY + 200 * 86400
-    activity = hourly_activity(inbox.stream, AllowList(["science"]), warehouse)
+    activity = HourlyActivity(inbox.stream, AllowList(["science"]), warehouse)
     inbox.land(("c", 1, comment(id="a", created_utc=JULY)), ("c", 2, comment(id="z", created_utc=later)))
     activity.start().awaitTermination()
     assert rows_of(activity.read(), "hour_start", "comments") == [(JULY, 1), (later, 1)]
     inbox.land(("c", 3, comment(id="a", created_utc=JULY + 1)), ("c", 4, comment(id="b", created_utc=JULY + 3599)))
+    fail_once_after(monkeypatch, live_table.BatchLog, "append")
+    with pytest.raises(Exception, match="stopped"):
+        activity.start().awaitTermination()
+    inbox.land(("c", 5, comment(id="b", created_utc=JULY)))
     activity.start().awaitTermination()
     assert rows_of(activity.read(), "hour_start", "comments") == [(JULY, 2), (later, 1)]
 

@@ -2,8 +2,6 @@
 
 from __future__ import annotations
 
-from functools import partial
-
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql.streaming import StreamingQuery
@@ -17,7 +15,7 @@ from threadmill.sinks.warehouse import Warehouse
 from threadmill.sources.dataset import Dataset
 from threadmill.streaming.live_table import BatchLog
 from threadmill.streaming.runner import Feed, play, start
-from threadmill.workspace import concurrently
+from threadmill.workspace import Scratch
 
 # A submission is a row without comment_id.
 _ARRIVALS = Layout(
@@ -75,11 +73,9 @@ class EarlyComments:
 def stream_early_comments(spark: SparkSession, data_dir: str) -> DataFrame:
     """Stream both stored tables, with restarts, and match each thread to the comments of its first hour."""
     data = Dataset(spark, data_dir)
-    tables = {
-        "submissions": data.submissions.select("id", "subreddit", "created_utc"),
-        "comments": data.comments.select("id", "link_id", "author", "created_utc"),
-    }
-    feeds = concurrently(spark, {name: partial(Feed, table, ["id"]) for name, table in tables.items()})
-    early = EarlyComments(feeds["submissions"].stream, feeds["comments"].stream, Warehouse.in_workspace(spark))
-    play(list(feeds.values()), early.start)
+    with Scratch(spark) as scratch:
+        submissions = Feed(data.submissions.select("id", "subreddit", "created_utc"), ["id"], scratch)
+        comments = Feed(data.comments.select("id", "link_id", "author", "created_utc"), ["id"], scratch)
+        early = EarlyComments(submissions.stream, comments.stream, Warehouse.in_workspace(spark))
+        play([submissions, comments], early.start)
     return early.read()

@@ -6,9 +6,10 @@ from collections.abc import Callable
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
+from pyspark.sql.streaming import StreamingQuery
 
 from threadmill.functions.times import HOUR, is_dated, times_as_seconds
-from threadmill.layouts import ORIGIN
+from threadmill.layouts import ORIGIN, Layout
 from threadmill.operators.allow_list import AllowList
 from threadmill.operators.keys import last_per_key
 from threadmill.operators.normalize import table_rows
@@ -16,8 +17,9 @@ from threadmill.operators.screen import loadable_records, screen
 from threadmill.records import COMMENT, SUBMISSION
 from threadmill.sinks.warehouse import Warehouse
 from threadmill.sources.dataset import Dataset
-from threadmill.streaming.live_table import LiveAggregate
-from threadmill.streaming.runner import Feed, play
+from threadmill.streaming.live_table import BatchLog, LiveAggregate
+from threadmill.streaming.runner import Feed, play, start
+from threadmill.workspace import Scratch
 
 
 def latest_submissions(lines: DataFrame, allow_list: AllowList, warehouse: Warehouse) -> LiveAggregate:
@@ -40,24 +42,51 @@ def load_monitor(lines: DataFrame, allow_list: AllowList, warehouse: Warehouse)
     return LiveAggregate(counts, ("path",), warehouse, "load_monitor")
 
 
-def hourly_activity(lines: DataFrame, allow_list: AllowList, warehouse: Warehouse) -> LiveAggregate:
-    """The distinct submissions and comments per community and hour of creation."""
-    hour_start = (F.floor(F.unix_seconds("created_utc") / HOUR) * HOUR).alias("hour_start")
-    records = loadable_records(lines, allow_list).where(is_dated()).select("community", hour_start, "kind", "id")
-    counts = records.dropDuplicates().groupBy("community", "hour_start").agg(
-        *(F.count_if(F.col("kind") == kind).alias(f"{kind}s") for kind in (SUBMISSION, COMMENT))
-    )
-    return LiveAggregate(counts, ("community", "hour_start"), warehouse, "hourly_activity")
+class HourlyActivity:
+    """The distinct submissions and comments per community and hour of creation.
+
+    Repeats are recognised by an aggregation, which unlike ``dropDuplicates`` merges the copies of a
+    record before the shuffle. Each batch adds to the written counts the records that it saw first.
+    """
+
+    _LAYOUT = Layout("hourly_activity", "community string, hour_start bigint, submissions bigint, comments bigint")
+
+    def __init__(self, lines: DataFrame, allow_list: AllowList, warehouse: Warehouse):
+        hour_start = (F.floor(F.unix_seconds("created_utc") / HOUR) * HOUR).alias("hour_start")
+        # In a stream this is the time of the batch, which stays the same if the batch runs again.
+        batch_time = F.current_timestamp()
+        records = loadable_records(lines, allow_list).where(is_dated()).withColumn("seen", batch_time)
+        sightings = records.groupBy("community", hour_start, "kind", "id")
+        self._sightings = sightings.agg((F.min("seen") == F.max("seen")).alias("is_new"))
+        self._warehouse, self._increments = warehouse, BatchLog(warehouse, self._LAYOUT)
+
+    def start(self, interval: str | None = None) -> StreamingQuery:
+        writer = self._sightings.writeStream.outputMode("update").foreachBatch(self._add)
+        return start(writer, self._warehouse, self._LAYOUT.name, interval)
+
+    def read(self) -> DataFrame:
+        """The counts over all batches so far."""
+        return self._summed(self._increments.read()).drop("batch_id")
+
+    def _add(self, sightings: DataFrame, batch_id: int) -> None:
+        counts = (F.count_if(F.col("kind") == kind).alias(f"{kind}s") for kind in (SUBMISSION, COMMENT))
+        increments = sightings.where("is_new").groupBy("community", "hour_start").agg(*counts)
+        self._increments.append(increments, batch_id, fold=self._summed)
+
+    @staticmethod
+    def _summed(increments: DataFrame) -> DataFrame:
+        totals = (F.sum(name).alias(name) for name in ("submissions", "comments"))
+        return increments.groupBy("community", "hour_start").agg(*totals, F.max("batch_id").alias("batch_id"))
 
 
-def _play_dump_lines(
-    spark: SparkSession, data_dir: str, define: Callable[[DataFrame, AllowList, Warehouse], LiveAggregate]
-) -> DataFrame:
+def _play_dump_lines(spark: SparkSession, data_dir: str, define: Callable) -> DataFrame:
+    """Play all dump lines through the stream that ``define`` makes of lines, an allow-list and a warehouse."""
     data = Dataset(spark, data_dir)
-    feed = Feed(data.lines, ORIGIN)
-    aggregate = define(feed.stream, data.allow_list, Warehouse.in_workspace(spark))
-    play([feed], aggregate.start)
-    return aggregate.read()
+    with Scratch(spark) as scratch:
+        feed = Feed(data.lines, ORIGIN, scratch)
+        stream = define(feed.stream, data.allow_list, Warehouse.in_workspace(spark))
+        play([feed], stream.start)
+    return stream.read()
 
 
 def stream_latest_submissions(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -72,4 +101,4 @@ def stream_load_monitor(spark: SparkSession, data_dir: str) -> DataFrame:
 
 def stream_hourly_activity(spark: SparkSession, data_dir: str) -> DataFrame:
     """Stream the dump lines, with restarts, into hourly counts per subreddit that late records still correct."""
-    return _play_dump_lines(spark, data_dir, hourly_activity)
+    return _play_dump_lines(spark, data_dir, HourlyActivity)

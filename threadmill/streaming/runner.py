@@ -11,7 +11,7 @@ from pyspark.sql import functions as F
 from pyspark.sql.streaming import DataStreamWriter, StreamingQuery
 
 from threadmill.sinks.warehouse import Warehouse
-from threadmill.workspace import new_folder
+from threadmill.workspace import Scratch
 
 DELIVERIES = 3
 
@@ -56,8 +56,8 @@ def _defaults(spark: SparkSession, settings: dict) -> Iterator[None]:
 class Feed:
     """A whole table, dealt out by a hash of its key into deliveries that land in a watched folder."""
 
-    def __init__(self, table: DataFrame, row_key: Sequence[str], deliveries: int = DELIVERIES):
-        folder = new_folder(table.sparkSession, "feed")
+    def __init__(self, table: DataFrame, row_key: Sequence[str], scratch: Scratch, deliveries: int = DELIVERIES):
+        folder = scratch.subfolder()
         self.deliveries = deliveries
         self._waiting, self._landed = folder / "waiting", (folder / "landed").make()
         dealt = table.withColumn("delivery", F.pmod(F.xxhash64(*row_key), F.lit(deliveries)))

@@ -103,7 +103,9 @@ class AuthorSessions:
 
 def stream_author_sessions(spark: SparkSession, data_dir: str) -> DataFrame:
     """Stream the stored comments, with restarts, into each author's sessions of activity."""
-    feed = Feed(Dataset(spark, data_dir).comments.select("id", "author", "link_id", "created_utc"), ["id"])
-    sessions = AuthorSessions(feed.stream, Warehouse.in_workspace(spark))
-    play([feed], sessions.start)
+    comments = Dataset(spark, data_dir).comments.select("id", "author", "link_id", "created_utc")
+    with Scratch(spark) as scratch:
+        feed = Feed(comments, ["id"], scratch)
+        sessions = AuthorSessions(feed.stream, Warehouse.in_workspace(spark))
+        play([feed], sessions.start)
     return sessions.read()

@@ -47,9 +47,13 @@ class Scratch:
     def __init__(self, spark: SparkSession, label: str = "scratch"):
         self._folder = new_folder(spark, label)
 
+    def subfolder(self) -> Folder:
+        """An unused location in the folder."""
+        return self._folder / uuid.uuid4().hex
+
     def save(self, frame: DataFrame) -> DataFrame:
         """Write the frame and return a reader of what was written."""
-        uri = (self._folder / uuid.uuid4().hex).uri
+        uri = self.subfolder().uri
         frame.write.option("mapreduce.fileoutputcommitter.marksuccessfuljobs", "false").parquet(uri)
         return frame.sparkSession.read.schema(frame.schema).parquet(uri)
 
