@@ -74,7 +74,9 @@ def _archive(dice: "_Dice") -> list[tuple]:
     spanning = text("d/frames")
     files |= {
         "d/frames": packed(spanning[:1000]) + packed(b"") + packed(spanning[1000:-1], window_log=31),
-        "d/bytes": packed(b"\xef\xbb\xbf" + text("") + b'\n\r\n{"a":"\xff"}\na\rb\r\r\n' + text("") + b"rest\r"),
+        "d/bytes": packed(
+            b"\xef\xbb\xbf" + text("") + b'\n\r\n{"a":"\xff"}\na\rb\r\r\n\0\xf0\n\xed\xa0\x80\n' + text("") + b"rest\r"
+        ),
         "d/no lines": packed(b""),
         "d/cut": packed(text(""))[:-3],
         "d/trailing": packed(text("")) + b"x",

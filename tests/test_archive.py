@@ -3,7 +3,9 @@
 import io
 import logging
 import tracemalloc
+from unittest.mock import patch
 
+import pyarrow as pa
 import pytest
 import zstandard
 from hypothesis import given, settings
@@ -24,6 +26,7 @@ from threadmill import AllowList, Archive, LoadOptions, load_archive
 from threadmill.plans.archive_files import archive_scan, file_progress
 from threadmill.plans.archive_load import ingest_archive
 from threadmill.sources import archive as archive_module
+from threadmill.sources import file_tasks
 from threadmill.sources.file_tasks import line_blocks, unpack
 from threadmill.streaming.archive_watch import ingest_stream
 from threadmill.workspace import Scratch
@@ -66,6 +69,13 @@ def test_memory_does_not_grow_with_the_unpacked_size():
     assert peak < 2**28
 
 
+def test_a_lack_of_memory_is_not_taken_for_damage(tmp_path):
+    write_files(tmp_path, {"d/long": packed(["x"], window_log=31)})
+    refusal = zstandard.ZstdError("zstd decompressor error: Allocation error : not enough memory")
+    with patch.object(file_tasks, "unpack", side_effect=refusal), pytest.raises(MemoryError):
+        list(file_tasks.measure_files(tmp_path.as_uri(), [pa.record_batch({"path": ["d/long"]})]))
+
+
 def test_scan(spark, data_dir):
     lines = [line for file in plain_python.dump_files(data_dir) for line in file.lines]
     assert_matches(

@@ -4,6 +4,7 @@ import json
 import random
 from collections import Counter
 from decimal import Decimal
+from itertools import cycle
 
 import pytest
 from pyspark.sql import functions as F
@@ -246,6 +247,18 @@ def test_census_tells_integers_of_any_size_from_floats(spark):
     assert found == [("", "null"), ("a", "integer"), ("b", "float"), ("c", "float"), ("d", "float"), ("e", "integer")]
 
 
+def test_numbers_of_extreme_precision_break_nothing(spark, warehouse):
+    numbers = ["0.001", f"0.{'0' * 37}1", f"0.{'0' * 60}1", "9" * 38, f"1{'0' * 37}", "-0.0", "0e0", "1E-400"]
+    values = [*numbers, f"[{','.join(numbers)}]", f'[{{"a":0.00001}},{{"a":{"9" * 38}}},{{"a":[]}},null]']
+    lines = [" " + submission(media=Raw(value), edited=Raw(time)) for value, time in zip(values, cycle(numbers))]
+    lines = lines_frame(spark, {SUBMISSION_FILE: lines})
+    converted = column_of(convert_whole_records(lines, "submission", warehouse), "media")
+    assert list(map(json.loads, converted)) == list(map(json.loads, values))
+    assert column_of(unsigned_times(lines), "edited")[:8] == [0, 0, 0, 2**64 - 1, 2**64 - 1, 0, 0, 0]
+    census = count_fields(lines).where("field = 'media'")
+    assert rows_of(census, "json_type", "n_lines") == [("array", 2), ("float", 6), ("integer", 2)]
+
+
 def test_nested_values_keep_their_meaning(spark, warehouse):
     values = [{"big": 10**45 + 1, "list": [1.25, None, "é\0"]}, "1E10", "null", 0, False, 1e300]
     lines = lines_frame(spark, {SUBMISSION_FILE: [submission(media=value) for value in values] + ["{"]})

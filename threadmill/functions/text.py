@@ -8,9 +8,9 @@ from pyspark.sql import functions as F
 NUL = "\0"
 
 
-def without_leading_nul(line: Column | str) -> Column:
-    """The line without the run of U+0000 that some dumps put before a record."""
-    return F.ltrim(line, F.lit(NUL))
+def without_leading_nul(line: str) -> Column:
+    """The named column without the run of U+0000 that some dumps put before a record."""
+    return F.expr(f"trim(LEADING chr(0) FROM {line})")
 
 
 def strict_integer(text: Column, sql_type: str) -> Column:

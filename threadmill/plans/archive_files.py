@@ -44,7 +44,7 @@ def unpack_archive(archive: Archive, warehouse: Warehouse) -> DataFrame:
         lines = archive.lines(measured).select(
             *ORIGIN,
             F.octet_length("line").cast("bigint").alias("n_bytes"),
-            without_leading_nul(F.try_validate_utf8("line")).alias("line"),
+            F.try_validate_utf8(without_leading_nul("line")).alias("line"),
         )
         return warehouse.publish("lines", lines)
 

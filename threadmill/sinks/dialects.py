@@ -95,7 +95,7 @@ class Derby(Dialect):
         return rows.withColumns(keys | {name: F.unix_micros(name) for name in layout.of_type("timestamp")})
 
     def from_database(self, rows: DataFrame, layout: Layout) -> DataFrame:
-        keys = {name: F.rtrim(name, F.lit(NUL)) for name in self._text_keys(layout)}
+        keys = {name: F.replace(name, F.lit(NUL)) for name in self._text_keys(layout)}
         return rows.withColumns(keys | {name: F.timestamp_micros(name) for name in layout.of_type("timestamp")})
 
     def insert_new(self, layout: Layout, staging: str) -> str:

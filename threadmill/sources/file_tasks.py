@@ -131,6 +131,8 @@ def _measure(file_system: fs.FileSystem, path: str) -> tuple[int, int, str | Non
                 n_lines += len(_line_ends(block))
                 n_bytes += len(block)
     except (zstandard.ZstdError, FileNotFoundError) as error:
+        if "not enough memory" in str(error):
+            raise MemoryError(f"no room for the zstd window of {path}") from error
         return 0, 0, str(error)
     return n_lines, n_bytes - n_lines, None
 
