@@ -8,6 +8,7 @@ import inspect
 import json
 import logging
 import pkgutil
+import sys
 from collections.abc import Callable, Sequence
 from dataclasses import asdict
 
@@ -87,8 +88,8 @@ def _run(arguments: argparse.Namespace) -> None:
 
 def _jobs(_arguments: argparse.Namespace) -> None:
     """List the ready-made jobs."""
-    for name, job in ready_made_jobs().items():
-        print(f"{name:29}{inspect.getdoc(job).splitlines()[0]}")
+    purposes = {name: inspect.getdoc(job).splitlines()[0] for name, job in ready_made_jobs().items()}
+    sys.stdout.write("".join(f"{name:29}{purpose}\n" for name, purpose in purposes.items()))
 
 
 def _configured(arguments: argparse.Namespace) -> tuple[LoadConfig, Warehouse]:
