@@ -5,11 +5,16 @@ from __future__ import annotations
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
+from threadmill.llm.decontamination import flag_contaminated
 from threadmill.llm.frames import keep
+from threadmill.llm.katz import KatzModel
 from threadmill.llm.language import fit_language_model, identify_languages
+from threadmill.llm.minhash import Similarity
 from threadmill.llm.mixing import cycled_weights, plan_mix
+from threadmill.llm.near_duplicates import near_duplicate_groups
 from threadmill.llm.quality_model import describe, fit_quality_model, score_quality
 from threadmill.llm.quality_rules import judge_quality
+from threadmill.llm.repeated_windows import remove_repeated_windows
 from threadmill.llm.secret_scan import BASE_RULES, BlobLedger
 from threadmill.llm.sentence_spans import remove_repeated_spans
 from threadmill.operators.skew import spread
@@ -51,6 +56,21 @@ def secret_findings(spark: SparkSession, data_dir: str) -> DataFrame:
     )
 
 
+def language_model_scores(spark: SparkSession, data_dir: str) -> DataFrame:
+    """The log10 probability of each document under Katz trigrams that have not seen the held-out seventh."""
+    documents, held_out = read_documents(spark, data_dir), _in_fold(2, 7)
+    model = KatzModel.fit(documents.where(~held_out), order=3)
+    return model.score(documents).select(
+        "doc_id",
+        held_out.alias("held_out"),
+        "n_tokens",
+        "n_known",
+        F.lit(model.smoothing.n_tokens).cast("long").alias("train_tokens"),
+        F.col("unigram_score").alias("base_score"),
+        "score",
+    )
+
+
 def source_mix(spark: SparkSession, data_dir: str) -> DataFrame:
     """The words that a mix of 150% of the corpus takes from each document, with no source seen over twice."""
     documents = read_documents(spark, data_dir)
@@ -58,6 +78,22 @@ def source_mix(spark: SparkSession, data_dir: str) -> DataFrame:
     return plan.select("doc_id", "size", "source_size", "target", "taken", "copies")
 
 
+def near_duplicates(spark: SparkSession, data_dir: str) -> DataFrame:
+    """The group of each document among those that share 80% of their word pairs, and whether it is the one to keep."""
+    return near_duplicate_groups(read_documents(spark, data_dir), Similarity(shingle_words=2, percent=80))
+
+
+def repeated_bytes(spark: SparkSession, data_dir: str) -> DataFrame:
+    """How much of each document lies in 200 bytes that occur elsewhere too, with a digest of the rest."""
+    return remove_repeated_windows(read_documents(spark, data_dir), window=200).select(
+        "doc_id",
+        "n_bytes",
+        (F.col("n_bytes") - F.length("kept")).alias("n_removed"),
+        F.size("spans").cast("long").alias("n_spans"),
+        F.sha2("kept", 256).alias("kept_sha256"),
+    )
+
+
 def document_languages(spark: SparkSession, data_dir: str) -> DataFrame:
     """The language of each document, by a model that has not seen the held-out fifth."""
     documents, held_out = read_documents(spark, data_dir), _in_fold(0, 5)
@@ -71,6 +107,11 @@ def repeated_sentences(spark: SparkSession, data_dir: str) -> DataFrame:
     return remove_repeated_spans(read_documents(spark, data_dir))
 
 
+def benchmark_leaks(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Whether each document holds a copy or a paraphrase of an item of the ``benchmark`` table, and of which."""
+    return flag_contaminated(read_documents(spark, data_dir), read_table(spark, data_dir, "benchmark"))
+
+
 def quality_scores(spark: SparkSession, data_dir: str) -> DataFrame:
     """How likely each document is of good quality, by trees that have not seen the held-out fifth's labels."""
     described, held_out = keep(describe(read_documents(spark, data_dir))), _in_fold(0, 5)

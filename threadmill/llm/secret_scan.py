@@ -140,18 +140,28 @@ class BlobLedger:
         return found.withColumn("spans", F.coalesce("spans", F.array().cast(_SPANS)))
 
 
-def redact(documents: DataFrame, ledger: BlobLedger, rules: Sequence[Rule] = RULES, mask: str = "<SECRET>") -> DataFrame:
-    """The documents with ``mask`` in place of each secret; overlapping secrets share one mask.
-
-    Every row stays, and so do all other columns and all texts without a secret, null among them.
+def redact(
+    documents: DataFrame,
+    ledger: BlobLedger,
+    rules: Sequence[Rule] = RULES,
+    mask: str = "<SECRET>",
+    length_column: str | None = None,
+) -> DataFrame:
+    """The documents with ``mask`` in place of each secret; secrets that touch or overlap share one mask.
+
+    Every row stays, and one without a secret, null texts among them, stays as it is. In the others,
+    ``length_column`` is set to the new number of characters if the documents have it.
     """
-    findings = ledger.scan(documents.select(F.xxhash64("doc_id").alias("place"), "text"), ["place"], rules).findings
+    place = F.xxhash64("doc_id").alias("place")
+    findings = ledger.scan(documents.select(place, "text"), ["place"], rules).findings
     tainted = keep(findings.where(F.size("spans") > 0).distinct())
-    rows = documents.select(F.struct("*").alias("row"), F.xxhash64("doc_id").alias("place"), whole_text())
-    rows = rows.select("row", "place", F.sha2("text", 256).alias("blob")).join(tainted, ["place", "blob"], "left")
-    text = F.col("row.text").cast("string")
-    masked = F.when(F.col("spans").isNull(), text).otherwise(_masked(F.make_valid_utf8(text), F.col("spans"), mask))
-    return rows.select(F.col("row").withField("text", masked).alias("row")).select("row.*")
+    rows = documents.select(F.struct("*").alias("row"), place, F.sha2(whole_text(), 256).alias("blob"))
+    masked = _masked(F.make_valid_utf8("row.text"), F.col("spans"), mask)
+    changed = F.col("row").withField("text", masked)
+    if length_column in documents.columns:
+        changed = changed.withField(length_column, F.length(masked).cast(documents.schema[length_column].dataType))
+    row = F.when(F.col("spans").isNull(), F.col("row")).otherwise(changed)
+    return rows.join(tainted, ["place", "blob"], "left").select(row.alias("row")).select("row.*")
 
 
 def _blob() -> Column:
