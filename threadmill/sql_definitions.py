@@ -14,7 +14,7 @@ _USES = "-- uses:"
 
 def sql_definition(job: Callable) -> str | None:
     """One self-contained statement for the job's result; None if SQL cannot state it."""
-    file = resources.files(job.__module__.rpartition(".")[0]) / "sql" / f"{job.__name__}.sql"
+    file = resources.files(job.__module__) / "sql" / f"{job.__name__}.sql"
     if not file.is_file():
         return None
     query = file.read_text(encoding="utf-8")
