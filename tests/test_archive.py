@@ -3,6 +3,8 @@
 import io
 import logging
 import tracemalloc
+import uuid
+from collections import Counter
 from unittest.mock import patch
 
 import pyarrow as pa
@@ -10,6 +12,7 @@ import pytest
 import zstandard
 from hypothesis import given, settings
 from hypothesis import strategies as st
+from pyarrow import fs
 
 from tests import plain_python
 from tests.helpers import (
@@ -22,11 +25,12 @@ from tests.helpers import (
     table_rows,
     write_files,
 )
-from threadmill import AllowList, Archive, LoadOptions, load_archive
+from threadmill import AllowList, Archive, Loader, LoadOptions, Warehouse, load_archive
+from threadmill.operators.screen import screen
 from threadmill.plans.archive_files import archive_scan, file_progress
-from threadmill.plans.archive_load import ingest_archive
-from threadmill.sources import archive as archive_module
+from threadmill.plans.archive_load import file_outcomes, ingest_archive
 from threadmill.sources import file_tasks
+from threadmill.sources.archive import SavedFiles
 from threadmill.sources.file_tasks import line_blocks, unpack
 from threadmill.streaming.archive_watch import ingest_stream
 from threadmill.workspace import Scratch
@@ -39,6 +43,30 @@ def data_dir(request) -> str:
     return request.getfixturevalue(request.param)
 
 
+def watched_archive(spark, root: str, log_folder, locked: tuple[str, ...] = ()) -> Archive:
+    """An archive whose tasks note each file that they open, and are refused the ``locked`` paths."""
+
+    def check(path: str) -> None:
+        if path.endswith(locked):
+            raise PermissionError(path)
+
+    class Watched:
+        def get_file_info(self, selector):
+            check(selector.base_dir)
+            return fs.LocalFileSystem().get_file_info(selector)
+
+        def open_input_stream(self, path, compression):
+            check(path)
+            (log_folder / f"{uuid.uuid4().hex}.opened").write_text(path.removeprefix(f"{root}/"))
+            return fs.LocalFileSystem().open_input_stream(path, compression)
+
+    return Archive(spark, root, Watched())
+
+
+def times_opened(log_folder) -> Counter:
+    return Counter(note.read_text() for note in log_folder.glob("*.opened"))
+
+
 @settings(database=None, deadline=None)
 @given(st.lists(st.lists(st.sampled_from(b"a\r\n\0\xff")).map(bytes), min_size=1), st.integers(1, 9))
 def test_lines_do_not_depend_on_frames_or_blocks(frames, block_bytes):
@@ -73,7 +101,8 @@ def test_a_lack_of_memory_is_not_taken_for_damage(tmp_path):
     write_files(tmp_path, {"d/long": packed(["x"], window_log=31)})
     refusal = zstandard.ZstdError("zstd decompressor error: Allocation error : not enough memory")
     with patch.object(file_tasks, "unpack", side_effect=refusal), pytest.raises(MemoryError):
-        list(file_tasks.measure_files(tmp_path.as_uri(), [pa.record_batch({"path": ["d/long"]})]))
+        file = pa.record_batch({"path": ["d/long"], "after_line_no": [0], "last_line_no": [9], "error": [None]})
+        list(file_tasks.unpack_files(file_tasks.Root(fs.LocalFileSystem(), str(tmp_path)), [file]))
 
 
 def test_scan(spark, data_dir):
@@ -107,14 +136,53 @@ def test_stream_goes_by_arrival(spark, data_dir):
     assert_matches(ingest_stream(spark, data_dir), expected)
 
 
-def test_a_huge_file_is_shared_between_tasks(spark, tmp_path, monkeypatch):
-    monkeypatch.setattr(archive_module, "SPAN_BYTES", 100_000)
+def test_a_huge_file_is_unpacked_once_and_decoded_by_many_tasks_without_a_shuffle(spark, tmp_path, configure):
+    configure("parquet.block.size", "100000")
+    configure("spark.sql.files.maxPartitionBytes", "100000")
     texts = [f"line {number}" * 10 for number in range(1, 30_002)]
-    archive = Archive(spark, write_files(tmp_path / "a root (1)", {"d/big": packed(texts, window_log=31)}))
+    files = {"d/big": packed(texts, window_log=31), "d/cut off": packed(texts)[:-9]}
+    archive = watched_archive(spark, write_files(tmp_path / "a root (1)", files), tmp_path)
     with Scratch(spark) as scratch:
-        lines = archive.lines(archive.measure(archive.files(), scratch))
+        lines = archive.unpack(SavedFiles.of(archive.listing(), scratch), scratch).lines
         assert rows_of(lines, "line_no", "line") == list(enumerate(texts, 1))
         assert lines.selectExpr("spark_partition_id()").distinct().count() > 1
+        kept = screen(lines.select("path", "line_no", "line"), AllowList(SCIENCE)).where("loadable")
+        assert "Exchange" not in kept._jdf.queryExecution().executedPlan().toString().replace("BroadcastExchange", "")
+    assert times_opened(tmp_path) == {"d/big": 1, "d/cut off": 1}
+
+
+def test_a_load_that_stops_in_its_third_stage_goes_on_from_there(spark, tmp_path, warehouse, monkeypatch):
+    files = {f"s/RS_{n}": packed([submission(id=f"s{n}"), submission(score=n), "{"]) for n in range(4, 7)}
+    root, options = write_files(tmp_path / "root", files), LoadOptions(summary=True, stage_bytes=1)
+    archive, save_progress = watched_archive(spark, root, tmp_path), Loader.save_progress
+
+    def stop_in_third_stage(*arguments):
+        if warehouse.ledger.version() == 2:
+            raise OSError("stopped")
+        save_progress(*arguments)
+
+    with monkeypatch.context() as patched, pytest.raises(OSError, match="stopped"):
+        patched.setattr(Loader, "save_progress", stop_in_third_stage)
+        load_archive(archive, AllowList(SCIENCE), warehouse, options)
+    assert load_archive(archive, AllowList(SCIENCE), warehouse, options).processed == 3
+    assert times_opened(tmp_path) == {"s/RS_4": 1, "s/RS_5": 1, "s/RS_6": 2}
+
+    at_once = Warehouse(spark, str(tmp_path / "at once"))
+    load_archive(Archive(spark, root), AllowList(SCIENCE), at_once, LoadOptions(summary=True))
+    for table in ("submissions", "summary", "quarantine", "ledger"):
+        assert rows_of(getattr(warehouse, table).read()) == rows_of(getattr(at_once, table).read())
+
+
+def test_what_cannot_be_read_is_reported_and_stays_pending(spark, tmp_path, warehouse):
+    files = {path: packed([comment(id=path)]) for path in ("open/1", "open/private", "shut/1")} | {"shut/2": b"junk"}
+    root = write_files(tmp_path / "root", files)
+    locked = watched_archive(spark, root, tmp_path, locked=("shut", "private"))
+    assert load_archive(locked, AllowList(SCIENCE), warehouse).written["comments"] == 1
+    assert rows_of(warehouse.failed_files.read(), "path") == [("open/private",), ("shut/",)]
+    load_archive(Archive(spark, root), AllowList(SCIENCE), warehouse)
+    assert rows_of(file_outcomes(warehouse), "path", "status", "inserted") == [
+        ("open/1", "loaded", 1), ("open/private", "loaded", 1), ("shut/1", "deferred", 1), ("shut/2", "damaged", 0)
+    ]
 
 
 def test_a_damaged_file_stays_pending_and_finished_files_stay_closed(spark, tmp_path, warehouse, caplog):

@@ -43,6 +43,32 @@ def test_extreme_values_make_the_round_trip(spark, database):
     assert rows_of(times_as_seconds(table.read())) == rows_of(times_as_seconds(given))
 
 
+def test_ids_may_be_as_long_as_the_index_allows(spark, database, tmp_path):
+    longest = database.dialect.longest_key_bytes
+    stored, delivered = ["a" * 5_000, "😀" * (longest // 6)], ["é" * 2_500, "b" * (longest - 1) + " "]
+    warehouse = Warehouse(spark, str(tmp_path), database)
+    move_to_database(frame(spark, SUBMISSIONS, [{"id": each} for each in stored]), SUBMISSIONS, warehouse)
+    lines = [submission(id=each) for each in (*stored, *delivered, "😀" * (longest // 4))]
+    for on_conflict in ("ignore", "update"):
+        Loader(warehouse, AllowList(["science"]), LoadOptions(on_conflict=on_conflict)).load(
+            lines_frame(spark, {SUBMISSION_FILE: lines})
+        )
+    assert rows_of(warehouse.submissions.read(), "id", "score") == [(each, 7) for each in sorted(stored + delivered)]
+    assert rows_of(warehouse.quarantine.read(), "line_no", "reason") == [(5, "key_too_long")]
+
+
+def test_an_existing_table_is_used_under_its_own_name(spark, database, tmp_path):
+    columns = '"id" VARCHAR(10), "author" CLOB, "created_utc" BIGINT NOT NULL, "subreddit" CLOB'
+    database.execute(f'CREATE TABLE "older_summary" ({columns})')
+    renamed = Database(spark, DatabaseSettings(database.settings.url, table_names={"summary": "older_summary"}))
+    warehouse = Warehouse(spark, str(tmp_path), renamed)
+    assert warehouse.summary.differences() == [("id", "wrong_type", "CLOB", "VARCHAR(10)")]
+    Loader(warehouse, AllowList([]), LoadOptions(summary=True)).resume(lines_frame(spark, {"s/RS_": [submission()]}))
+    assert (database.fetch('SELECT "id" FROM "older_summary"'), database.has_table("summary")) == ([["s1"]], False)
+    with pytest.raises(ValueError, match="sumary"):
+        DatabaseSettings(database.settings.url, table_names={"sumary": "x"})
+
+
 @pytest.mark.parametrize("layout", [COMMENTS, SUMMARY], ids=["keyed", "keyless"])
 def test_large_tables_move_over_several_connections(spark, database, monkeypatch, layout):
     monkeypatch.setattr(database_module, "_ROWS_PER_CONNECTION", 10)

@@ -8,6 +8,7 @@ from threadmill import AllowList, Loader, LoadOptions, RejectedLinesError, Wareh
 from threadmill.layouts import LEDGER, SUBMISSIONS
 from threadmill.plans.ingest import load_summary
 from threadmill.plans.repairs import recover, replay
+from threadmill.plans.upkeep import compact_summary
 from threadmill.sinks.database import session_database
 
 LINES = "path string, line_no bigint, line string"
@@ -152,7 +153,8 @@ def test_the_summary_takes_repeats_and_quarantines_what_it_cannot_date(spark, wa
     assert rows_of(warehouse.quarantine.read(), "line_no", "reason") == [(2, "out_of_range"), (3, "wrong_type")]
 
 
-def test_a_replay_leaves_only_rejected_lines_in_the_quarantine(spark, warehouse):
+def test_a_replay_leaves_only_rejected_lines_in_the_quarantine(spark, any_warehouse):
+    warehouse = any_warehouse
     lines = [comment(id="a"), comment(id="a", new=1, score=9), comment(id="b", new=1), comment(new=1, body=None)]
     loader(warehouse).load(lines_frame(spark, {COMMENT_FILE: lines}))
     outcomes = replay(AllowList(["science"]), warehouse)
@@ -161,6 +163,29 @@ def test_a_replay_leaves_only_rejected_lines_in_the_quarantine(spark, warehouse)
     assert rows_of(warehouse.comments.read(), "id", "score") == [("a", -3), ("b", -3)]
 
 
+def test_a_replay_follows_the_options_of_the_load_and_can_be_repeated(spark, any_warehouse, monkeypatch):
+    lines = [submission(id="a", new=1, subreddit_id="t5_a"), submission(id="unsound", edited=2**62), submission(id="z")]
+    first = loader(any_warehouse, summary=True, keep_subreddit_id=True)
+    first.resume(lines_frame(spark, {SUBMISSION_FILE: lines}))
+    with monkeypatch.context() as patch:
+        patch.setattr(any_warehouse.quarantine, "replace", lambda _rows: 0)
+        replay(first.allow_list, any_warehouse, first.options)
+    replay(first.allow_list, any_warehouse, first.options)
+    assert rows_of(any_warehouse.submissions.read(), "id", "subreddit_id") == [("a", "t5_a"), ("z", None)]
+    assert rows_of(any_warehouse.summary.read(), "id") == [("a",), ("unsound",), ("z",)]
+
+
+def test_compacting_the_summary_between_a_stop_and_the_restart_repeats_nothing(spark, warehouse):
+    lines = lines_frame(spark, {SUBMISSION_FILE: [submission(), submission(id="s2")]})
+    stopped = loader(warehouse, summary=True)
+    with stopped.stage(lines) as batch:
+        stopped.write(batch, resumed=True)
+    for _ in range(2):
+        compact_summary(warehouse)
+    loader(warehouse, summary=True).resume(lines)
+    assert rows_of(warehouse.summary.read(), "id") == [("s1",), ("s2",)]
+
+
 def test_recovering_twice_adds_nothing_and_keeps_the_ledger(spark, warehouse):
     warehouse.ledger.replace(frame(spark, LEDGER, [(COMMENT_FILE, 1, 5, True)]))
     lines = lines_frame(spark, {COMMENT_FILE: [comment(id="a"), comment(id="b")], "c/pending": [comment(id="c")]})

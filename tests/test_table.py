@@ -51,6 +51,28 @@ def test_a_clone_never_changes_its_source(spark, warehouse, tmp_path):
     assert rows_of(spark.read.parquet(source), "id", "score") == [("a", None), ("b", None)]
 
 
+def test_an_update_touches_one_partition_and_keeps_undeclared_columns(spark, warehouse, tmp_path):
+    source, table = str(tmp_path / "source"), warehouse.comments
+    comments(spark, "a00001", "a00002", "b00001", "c00001").withColumn("my note", F.col("id")).write.parquet(source)
+    table.clone([source])
+    assert table.upsert(frame(spark, COMMENTS, [{"id": "c00001", "score": 1}])) == 4
+    table.insert_new(comments(spark, "a00003", "d00001"))
+
+    change = frame(spark, COMMENTS, [{"id": "a00001", "score": 2}])
+    assert rows_of(table.read_near(change), "id") == [("a00001",), ("a00002",), ("a00003",)]
+    with pytest.raises(Exception, match="lost"):
+        table.upsert(change.withColumn("body", F.raise_error("lost").cast("string")))
+    assert table.read().where("score IS NULL").count() == 5
+    assert table.upsert(change) == 3
+
+    expected = [("a00001", 2, "a00001"), ("a00002", None, "a00002"), ("a00003", None, None)]
+    expected += [("b00001", None, "b00001"), ("c00001", 1, "c00001"), ("d00001", None, None)]
+    for _ in range(2):
+        as_others_read_it = spark.read.parquet(*table.locations(), mergeSchema=True, recursiveFileLookup=True)
+        assert rows_of(as_others_read_it, "id", "score", "my note") == expected
+        table.compact()
+
+
 def test_compacting_keeps_rows_and_their_origin(spark, warehouse):
     table = warehouse.comments
     for line_no, name in enumerate("ab"):
@@ -78,6 +100,14 @@ def test_scratch_lies_in_the_shared_folder_and_removes_only_itself(spark):
     assert (set(shared.iterdir()), kept.count()) == (before, 3)
 
 
+def test_temporary_results_go_and_earlier_ones_stay(spark):
+    shared, kept = Path(spark.conf.get("spark.checkpoint.dir")), workspace.materialize(spark.range(3))
+    before = set(shared.iterdir())
+    with workspace.temporary_results():
+        assert workspace.materialize(spark.range(5)).count() == 5
+    assert (set(shared.iterdir()), kept.count()) == (before, 3)
+
+
 def test_a_cluster_without_a_shared_folder_is_an_error(spark, monkeypatch):
     monkeypatch.setattr(workspace, "SHARED_FOLDER_SETTING", "spark.never.set")
     monkeypatch.setattr(spark.sparkContext, "getCheckpointDir", lambda: None)

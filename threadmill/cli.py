@@ -17,7 +17,6 @@ from pyspark.sql import DataFrame
 from threadmill import analytics, models, plans, quality, streaming
 from threadmill.config import LoadConfig
 from threadmill.operators.allow_list import AllowList
-from threadmill.plans.archive_load import load_archive
 from threadmill.plans.loader import Loader
 from threadmill.plans.repairs import replay
 from threadmill.session import build_session
@@ -25,6 +24,7 @@ from threadmill.sinks.warehouse import Warehouse
 from threadmill.sources.archive import Archive
 from threadmill.sources.progress_file import read_progress_file
 from threadmill.streaming.archive_watch import ArchiveWatch
+from threadmill.workspace import temporary_results
 
 log = logging.getLogger(__name__)
 
@@ -47,9 +47,7 @@ def _is_job(member: object) -> bool:
 
 def _load(arguments: argparse.Namespace) -> None:
     """Load what is new in the archive."""
-    config, warehouse = _configured(arguments)
-    archive, allow_list = Archive(warehouse.spark, config.archive), AllowList(config.subreddits)
-    print(json.dumps(asdict(load_archive(archive, allow_list, warehouse, config.options))))
+    print(json.dumps(asdict(LoadConfig.read(arguments.config).load(build_session(arguments.master)))))
 
 
 def _watch(arguments: argparse.Namespace) -> None:
@@ -64,7 +62,7 @@ def _watch(arguments: argparse.Namespace) -> None:
 def _replay(arguments: argparse.Namespace) -> None:
     """Admit the quarantined lines whose only fault is an unknown field."""
     config, warehouse = _configured(arguments)
-    outcomes = replay(AllowList(config.subreddits), warehouse).groupBy("outcome").count()
+    outcomes = replay(AllowList(config.subreddits), warehouse, config.options).groupBy("outcome").count()
     print(json.dumps(dict(outcomes.collect())))
 
 
@@ -79,11 +77,12 @@ def _adopt(arguments: argparse.Namespace) -> None:
 
 def _run(arguments: argparse.Namespace) -> None:
     """Run a ready-made job."""
-    result = ready_made_jobs()[arguments.job](build_session(arguments.master), arguments.data_dir)
-    if arguments.output:
-        result.write.parquet(arguments.output)
-    else:
-        result.show(truncate=40)
+    with temporary_results():
+        result = ready_made_jobs()[arguments.job](build_session(arguments.master), arguments.data_dir)
+        if arguments.output:
+            result.write.parquet(arguments.output)
+        else:
+            result.show(truncate=40)
 
 
 def _jobs(_arguments: argparse.Namespace) -> None:

@@ -17,7 +17,8 @@ class Layout:
     """A table's name, columns and key.
 
     ``preserved`` columns keep their stored value when a row is updated. The rows of a ``traced``
-    table remember the dump line that they came from.
+    table remember the dump line that they came from. ``partition`` is an SQL expression for the
+    number of a row's folder. It must have a bounded range and, in a keyed table, depend on the key alone.
     """
 
     name: str
@@ -25,6 +26,7 @@ class Layout:
     key: tuple[str, ...] = ()
     preserved: tuple[str, ...] = ()
     traced: bool = False
+    partition: str | None = None
 
     @classmethod
     def of(cls, name: str, dtypes: Iterable[tuple[str, str]], key: tuple[str, ...] = ()) -> Layout:
@@ -49,6 +51,9 @@ class Layout:
         return [name for name, declared in self.types.items() if declared == sql_type]
 
 
+# Ids rise with time, so a delivery falls into few runs of ids that differ only in their last five characters.
+_ID_RANGE = "pmod(xxhash64(left(id, length(id) - 5)), 4096)"
+
 SUBMISSIONS = Layout(
     "submissions",
     """id string, author string, created_utc timestamp, domain string, edited timestamp, is_self boolean,
@@ -57,6 +62,7 @@ SUBMISSIONS = Layout(
     key=("id",),
     preserved=("subreddit_id",),
     traced=True,
+    partition=_ID_RANGE,
 )
 COMMENTS = Layout(
     "comments",
@@ -64,6 +70,7 @@ COMMENTS = Layout(
     parent_id string, permalink string, retrieved_on timestamp, score int, subreddit string""",
     key=("id",),
     traced=True,
+    partition=_ID_RANGE,
 )
 SUMMARY = Layout("summary", "id string, author string, created_utc timestamp, subreddit string", traced=True)
 
@@ -75,6 +82,8 @@ LEDGER = Layout(
     "path string, total_lines bigint, total_read bigint, is_done boolean, last_line_no bigint",
     key=("path",),
 )
+# How far into each file a keyless table has got, so that a resumed load does not repeat its rows.
+LINE_MARKS = Layout("last_lines", "path string, last_line_no bigint", key=("path",))
 # A line that is not UTF-8 is kept in raw_bytes instead of line.
 QUARANTINE = Layout(
     "quarantine",

@@ -127,8 +127,8 @@ def parquet_stats(spark: SparkSession, locations: Sequence[str]) -> DataFrame:
     """One row with the exact ``row_count``, ``n_bytes`` and ``gib`` of Parquet data, from listings and footers."""
     sizes = empty_frame(spark, {"row_count": "bigint", "n_bytes": "bigint"})
     if locations:
-        rows = spark.read.schema("unread int").parquet(*locations).selectExpr("1L", "0L")
-        files = spark.read.format("binaryFile").load(list(locations)).selectExpr("0L", "length")
+        rows = spark.read.schema("unread int").parquet(*locations, recursiveFileLookup=True).selectExpr("1L", "0L")
+        files = spark.read.load(list(locations), "binaryFile", recursiveFileLookup=True).selectExpr("0L", "length")
         sizes = sizes.union(rows).union(files)
     totals = sizes.agg(*(F.coalesce(F.sum(name), F.lit(0)).alias(name) for name in sizes.columns))
     return totals.select("*", gibibytes("n_bytes", 3))

@@ -43,6 +43,12 @@ def unfinished_files(files: DataFrame, ledger: DataFrame) -> DataFrame:
     return files.join(ledger.where("is_done"), "path", "left_anti")
 
 
+def unread_spans(files: DataFrame, ledger: DataFrame, max_lines_per_file: int | None = None) -> DataFrame:
+    """``next_spans`` for files whose length is not known yet."""
+    spans = next_spans(files.withColumn("end_line_no", F.lit(2**63 - 1)), ledger, max_lines_per_file)
+    return spans.select(*files.columns, "after_line_no", "last_line_no")
+
+
 def file_ends(lines: DataFrame) -> DataFrame:
     """Per ``path``, the ``end_line_no`` of its lines."""
     return lines.groupBy("path").agg(F.max("line_no").alias("end_line_no"))

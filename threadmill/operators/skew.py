@@ -7,7 +7,7 @@ from collections.abc import Sequence
 from pyspark.sql import Column, DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
-from threadmill.workspace import materialize, materialize_measured
+from threadmill.workspace import materialize
 
 # A key is hot from about this many rows on. The hottest are salted; any others each hold less than
 # a hundredth of the rows, and adaptive execution splits their partitions.
@@ -50,8 +50,10 @@ def spread(frame: DataFrame, *row_key: str) -> DataFrame:
 
 def few_values(hashes: DataFrame) -> DataFrame | None:
     """The distinct values of one bigint column, ready to be broadcast; None if there are too many for that."""
-    distinct, counted = materialize_measured(hashes.distinct(), values=F.count("*"))
-    return F.broadcast(distinct) if counted["values"] <= MOST_BROADCAST_VALUES else None
+    values = hashes.distinct().limit(MOST_BROADCAST_VALUES + 1).toArrow()
+    if len(values) > MOST_BROADCAST_VALUES:
+        return None
+    return F.broadcast(hashes.sparkSession.createDataFrame(values, hashes.schema))
 
 
 def _narrowed_to(table: DataFrame, rows: DataFrame, on: Sequence[str]) -> DataFrame:
@@ -95,7 +97,7 @@ def lookup(
     probe: DataFrame | None = None,
     bounded_by: DataFrame | None = None,
 ) -> DataFrame:
-    """Join rows, any number of which may share a key, to a table with one row per key.
+    """Join rows, any number of which may share a key, to a table with one or few rows per key.
 
     A table within the broadcast limit is broadcast; otherwise hot keys are salted by ``spread_by``.
     If the inputs are themselves joins, name plainer frames to size them by: ``probe`` has all the

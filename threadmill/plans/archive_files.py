@@ -12,7 +12,7 @@ from threadmill.operators.decode import route
 from threadmill.operators.progress import unfinished_files
 from threadmill.operators.skew import running_total_by_range
 from threadmill.sinks.warehouse import Warehouse
-from threadmill.sources.archive import Archive
+from threadmill.sources.archive import Archive, SavedFiles
 from threadmill.sources.dataset import Dataset
 from threadmill.workspace import Scratch
 
@@ -39,9 +39,9 @@ def unpack_archive(archive: Archive, warehouse: Warehouse) -> DataFrame:
     ``line`` has lost its leading NULs, which ``n_bytes`` still counts, and is null if it is not UTF-8.
     """
     with Scratch(archive.spark) as scratch:
-        measured = archive.measure(archive.files(), scratch)
-        warehouse.record_failures(measured.damaged, measured.n_damaged)
-        lines = archive.lines(measured).select(
+        unpacked = archive.unpack(SavedFiles.of(archive.listing(), scratch), scratch)
+        warehouse.record_failures(unpacked.damaged, unpacked.n_damaged)
+        lines = unpacked.lines.select(
             *ORIGIN,
             F.octet_length("line").cast("bigint").alias("n_bytes"),
             F.try_validate_utf8(without_leading_nul("line")).alias("line"),
@@ -52,11 +52,11 @@ def unpack_archive(archive: Archive, warehouse: Warehouse) -> DataFrame:
 def rebuild_ledger(archive: Archive, warehouse: Warehouse) -> DataFrame:
     """Read every file to its end and save that as the ledger, in which only damaged files are not done."""
     with Scratch(archive.spark) as scratch:
-        measured = archive.measure(archive.files(), scratch)
+        without_lines = archive.listing().withColumn("last_line_no", F.lit(0))
+        measured = archive.unpack(SavedFiles.of(without_lines, scratch), scratch)
         warehouse.record_failures(measured.damaged, measured.n_damaged)
-        warehouse.ledger.replace(
-            measured.files.selectExpr("*", "error IS NULL AS is_done", "total_lines AS last_line_no")
-        )
+        files = measured.files.where(~F.col("path").endswith("/"))
+        warehouse.ledger.replace(files.selectExpr("*", "error IS NULL AS is_done", "total_lines AS last_line_no"))
     return warehouse.ledger.read().select("path", "total_lines", "total_read", gibibytes("total_read", 2), "is_done")
 
 

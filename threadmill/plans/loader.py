@@ -35,7 +35,7 @@ log = logging.getLogger(__name__)
 
 
 class RejectedLinesError(Exception):
-    """A load that was told to fail on any bad line has met one. Nothing was written."""
+    """A load that was told to fail on any bad line has met one. Nothing of its stage was written."""
 
 
 @dataclass(frozen=True)
@@ -52,9 +52,11 @@ class LoadOptions:
         of a delivery is known. It cannot be combined with updating.
     on_error
         ``quarantine`` sets bad lines aside, ``refuse_file`` leaves their whole files pending, and
-        ``fail`` raises before anything is written.
+        ``fail`` raises before anything of the stage is written.
     summary
         Also append every submission, of any subreddit, to the summary table.
+    stage_bytes
+        An archive is loaded, and its progress saved, in stages of about this many packed bytes.
     max_lines_per_file
         Commit a huge file in stages: a resumed run advances by at most this many line numbers.
     ignore_unknown_fields
@@ -71,6 +73,7 @@ class LoadOptions:
     max_lines_per_file: int | None = None
     ignore_unknown_fields: bool = False
     keep_subreddit_id: bool = False
+    stage_bytes: int = 1 << 40
 
     def __post_init__(self) -> None:
         choices = {
@@ -83,8 +86,8 @@ class LoadOptions:
                 raise ValueError(f"{name} must be one of {allowed}, not {getattr(self, name)!r}")
         if self.skip_existing and self.on_conflict != "ignore":
             raise ValueError("a load cannot both update existing ids and skip them")
-        if self.max_lines_per_file is not None and self.max_lines_per_file < 1:
-            raise ValueError("max_lines_per_file must be positive")
+        if self.stage_bytes < 1 or (self.max_lines_per_file is not None and self.max_lines_per_file < 1):
+            raise ValueError("stage_bytes and max_lines_per_file must be positive")
         if self.max_lines_per_file and self.on_error == "refuse_file":
             raise ValueError("a file that is loaded all or nothing cannot be committed in stages")
 
@@ -183,7 +186,7 @@ class Loader:
         """
         writes = {LAYOUT_OF_KIND[kind].name: partial(self._write_kind, batch, kind, order) for kind in self._kinds}
         if self.options.summary:
-            writes[SUMMARY.name] = partial(self._write_summary, batch, resumed)
+            writes[SUMMARY.name] = partial(self.write_summary, batch.accepted_lines, resumed)
         if batch.counts["rejected"]:
             writes["quarantine"] = partial(self.warehouse.quarantine_lines, batch.lines)
         written = concurrently(self.warehouse.spark, writes)
@@ -191,6 +194,14 @@ class Loader:
         log.info("lines %s gave rows %s in %.1f s", batch.counts, written, elapsed)
         return LoadReport(**batch.counts, written=written, elapsed_seconds=elapsed)
 
+    def write_summary(self, staged: DataFrame, resumed: bool) -> int:
+        """Append the staged lines that belong in the summary; if ``resumed``, only those beyond what it has."""
+        summary, rows = self.warehouse.summary, staged.where("in_summary")
+        if resumed:
+            marked = lookup(rows, summary.last_lines(), ["path"], spread_by=["line_no"])
+            rows = marked.where("last_line_no IS NULL OR line_no > last_line_no")
+        return summary.append(rows)
+
     def save_progress(self, batch: Batch, spans: DataFrame) -> None:
         """Record in the ledger that these spans are written. Refused files stay as they were."""
         if batch.refused_files is not None:
@@ -241,16 +252,11 @@ class Loader:
         if on_conflict == "update":
             return table.upsert(last_per_key(rows, key, order))
         if on_conflict == "newest":
-            return table.upsert(_newer_than_stored(rows, table.read(), order))
+            return table.upsert(_newer_than_stored(rows, table.read_near(rows), order))
         firsts = first_per_key(rows, key, order)
-        return table.insert_new(without_keys_of(firsts, table.read(), key) if self.options.skip_existing else firsts)
-
-    def _write_summary(self, batch: Batch, resumed: bool) -> int:
-        summary, rows = self.warehouse.summary, batch.accepted_lines.where("in_summary")
-        if resumed:
-            marked = lookup(rows, summary.last_lines(), ["path"], spread_by=["line_no"])
-            rows = marked.where("last_line_no IS NULL OR line_no > last_line_no")
-        return summary.append(rows)
+        if self.options.skip_existing:
+            firsts = without_keys_of(firsts, table.read_near(rows), key)
+        return table.insert_new(firsts)
 
 
 def _newer_than_stored(rows: DataFrame, stored: DataFrame, order: Sequence[str]) -> DataFrame:

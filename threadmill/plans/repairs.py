@@ -1,4 +1,4 @@
-"""Mend a warehouse's Parquet tables with what the dumps and the quarantine still hold."""
+"""Mend a warehouse's tables with what the dumps and the quarantine still hold."""
 
 from __future__ import annotations
 
@@ -9,8 +9,8 @@ from threadmill.functions.forum import community
 from threadmill.functions.times import is_dated, is_too_early, times_as_seconds
 from threadmill.layouts import COMMENTS, LEDGER, ORIGIN, SUBMISSIONS
 from threadmill.operators.allow_list import AllowList
-from threadmill.operators.decode import decode, field
-from threadmill.operators.keys import first_per_key, last_per_key
+from threadmill.operators.decode import UNKNOWN_FIELD, decode, field
+from threadmill.operators.keys import first_per_key, last_per_key, union_all, without_keys_of
 from threadmill.operators.normalize import sound_records, table_rows
 from threadmill.operators.progress import is_pending, with_progress
 from threadmill.operators.screen import quarantine_rows, quarantined_lines
@@ -22,6 +22,9 @@ from threadmill.sinks.warehouse import Warehouse
 from threadmill.sources.dataset import Dataset
 from threadmill.workspace import materialize
 
+# What follows the path in the origin of a summary row that a replay added.
+REPLAYED = "#replayed"
+
 
 def recover(lines: DataFrame, allow_list: AllowList, warehouse: Warehouse) -> DataFrame:
     """Load the lines that a restart would skip but whose ids are not stored. The ledger stays as it is.
@@ -37,25 +40,43 @@ def recover(lines: DataFrame, allow_list: AllowList, warehouse: Warehouse) -> Da
     )
 
 
-def replay(allow_list: AllowList, warehouse: Warehouse) -> DataFrame:
+def replay(allow_list: AllowList, warehouse: Warehouse, options: LoadOptions = LoadOptions()) -> DataFrame:
     """Load the quarantine again with unknown fields ignored, and leave only what is still rejected in it.
 
+    The load's ``options`` say whether the summary is fed and subreddit ids are kept; no stored row is changed.
     Returns the ``outcome`` of each line: ``still_rejected``, ``filtered_out``, ``duplicate`` or ``inserted``.
     """
-    loader, additions = Loader(warehouse, allow_list, LoadOptions(ignore_unknown_fields=True)), Additions(warehouse)
+    relaxed = LoadOptions(
+        summary=options.summary, keep_subreddit_id=options.keep_subreddit_id, ignore_unknown_fields=True
+    )
+    loader, quarantine = Loader(warehouse, allow_list, relaxed), warehouse.quarantine.read()
+    with loader.stage(quarantined_lines(quarantine)) as batch:
+        outcomes = warehouse.publish("last_replay", _foreseen_outcomes(batch.lines, warehouse))
+        Loader(warehouse, allow_list).write(batch)
+        if options.summary:
+            # Lines that were valid all along are in the summary already. The others lie behind their file's
+            # mark, so they get a mark of their own, which keeps a replay that is run again from repeating them.
+            was_invalid = quarantine.where(F.col("reason") == UNKNOWN_FIELD)
+            admitted = batch.lines.join(was_invalid, list(ORIGIN), "left_semi")
+            loader.write_summary(admitted.withColumn("path", F.concat("path", F.lit(REPLAYED))), resumed=True)
+        warehouse.quarantine.replace(quarantine_rows(batch.lines))
+    return outcomes
+
+
+def _foreseen_outcomes(staged: DataFrame, warehouse: Warehouse) -> DataFrame:
+    def new_lines(kind: str) -> DataFrame:
+        copies = staged.where(F.col("loadable") & (F.col("kind") == kind)).select("id", *ORIGIN)
+        return without_keys_of(first_per_key(copies, ["id"], ORIGIN), warehouse.by_kind[kind].read_near(copies), ["id"])
+
+    added = union_all(map(new_lines, warehouse.by_kind)).selectExpr(*ORIGIN, "true AS is_added")
     outcome = (
         F.when(F.col("rejected"), "still_rejected")
         .when(~F.col("loadable"), "filtered_out")
-        .when(F.col("was_added"), "inserted")
+        .when(F.col("is_added"), "inserted")
         .otherwise("duplicate")
     )
-    with loader.stage(quarantined_lines(warehouse.quarantine.read())) as batch:
-        loader.write(batch)
-        traced = batch.lines.join(additions.rows().selectExpr(*ORIGIN, "true AS was_added"), list(ORIGIN), "left")
-        known_id = F.when(~F.col("rejected"), F.col("id")).alias("id")
-        outcomes = warehouse.publish("last_replay", traced.select(*ORIGIN, "kind", known_id, outcome.alias("outcome")))
-        warehouse.quarantine.replace(quarantine_rows(batch.lines))
-    return outcomes
+    known_id = F.when(~F.col("rejected"), F.col("id")).alias("id")
+    return staged.join(added, list(ORIGIN), "left").select(*ORIGIN, "kind", known_id, outcome.alias("outcome"))
 
 
 def repair_dates(lines: DataFrame, warehouse: Warehouse) -> DataFrame:
@@ -79,7 +100,7 @@ def community_ids(lines: DataFrame) -> DataFrame:
 
 def fill_subreddit_ids(lines: DataFrame, warehouse: Warehouse) -> DataFrame:
     """Fill the null subreddit ids of submissions, and mark each row ``kept``, ``filled`` or ``unknown``."""
-    stored = warehouse.submissions.read(with_origin=True).withColumn("community", community())
+    stored = warehouse.submissions.read_for_rewrite().withColumn("community", community())
     outcome = (
         F.when(F.col("subreddit_id").isNotNull(), "kept")
         .when(F.col("known_id").isNotNull(), "filled")

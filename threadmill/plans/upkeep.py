@@ -52,7 +52,7 @@ def align_with_allow_list(lines: DataFrame, entries: DataFrame, warehouse: Wareh
 
 
 def _delete_unlisted(table: Table, allow_list: AllowList) -> None:
-    rows = allow_list.mark(table.read(with_origin=True).withColumn("community", community()), row_key=["id"])
+    rows = allow_list.mark(table.read_for_rewrite().withColumn("community", community()), row_key=["id"])
     table.replace(rows.where("listed OR community IS NULL"))
 
 
@@ -65,6 +65,7 @@ def compact_summary(warehouse: Warehouse) -> DataFrame:
     whole_seconds = F.timestamp_seconds(F.unix_seconds("created_utc"))
     rows = warehouse.summary.read().withColumn("created_utc", whole_seconds)
     distinct = materialize(rows.groupBy(*SUMMARY.columns).agg(F.count("*").alias("copies")))
+    warehouse.summary.keep_last_lines()
     warehouse.summary.replace(distinct)
     disputed = distinct.groupBy("id").count().where("count > 1").selectExpr("id", "true AS conflicting")
     return lookup(distinct, disputed, ["id"], spread_by=SUMMARY.columns).fillna({"conflicting": False})

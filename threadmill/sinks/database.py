@@ -17,10 +17,10 @@ from pyspark.sql import Column, DataFrame, Row, SparkSession
 from pyspark.sql import functions as F
 
 from threadmill.functions.text import NUL
-from threadmill.layouts import ORIGIN, Layout
-from threadmill.operators.audit import GIB, Difference, differences, empty_frame
+from threadmill.layouts import COMMENTS, LINE_MARKS, ORIGIN, SUBMISSIONS, SUMMARY, Layout
+from threadmill.operators.audit import GIB, Difference, differences
 from threadmill.operators.decode import OUT_OF_RANGE, violations_where
-from threadmill.sinks.dialects import column_list, dialect_of, insert_all, quoted
+from threadmill.sinks.dialects import column_list, dialect_of, insert_all, literal, quoted
 from threadmill.workspace import Scratch
 
 NUL_CHARACTER = "nul_character"
@@ -28,18 +28,25 @@ KEY_TOO_LONG = "key_too_long"
 
 SETTINGS_PREFIX = "spark.threadmill.database."
 
-_LONGEST_KEY_BYTES = 2000
 _ROWS_PER_CONNECTION = 5000
 
 
 @dataclass(frozen=True)
 class DatabaseSettings:
-    """Where the database is, and how many connections one table's read or write may hold."""
+    """Where the database is, and how many connections one table's read or write may hold.
+
+    ``table_names`` says what ``submissions``, ``comments`` or ``summary`` are called there, if not that.
+    """
 
     url: str = field(repr=False)
     user: str | None = None
     password: str | None = field(default=None, repr=False)
     max_connections: int = 8
+    table_names: dict[str, str] = field(default_factory=dict)
+
+    def __post_init__(self) -> None:
+        if unknown := self.table_names.keys() - {SUBMISSIONS.name, COMMENTS.name, SUMMARY.name}:
+            raise ValueError(f"there is no table {min(unknown)!r} to rename")
 
     @classmethod
     def from_session(cls, spark: SparkSession) -> DatabaseSettings | None:
@@ -61,13 +68,13 @@ class Database:
         self.properties = {name: value for name, value in login.items() if value is not None}
 
     def table(self, layout: Layout) -> DatabaseTable:
-        return DatabaseTable(self, layout)
+        return DatabaseTable(self, replace(layout, name=self.settings.table_names.get(layout.name, layout.name)))
 
     def unfit_values(self, layout: Layout) -> Column:
         """Violations for those values in a row of this layout that the database would refuse."""
         has_nul = {name: F.col(name).contains(NUL) for name in layout.of_type("string")}
-        too_long = {name: ~has_nul[name] & (F.octet_length(name) > _LONGEST_KEY_BYTES) for name in layout.key}
-        earliest = self.dialect.earliest_seconds
+        longest, earliest = self.dialect.longest_key_bytes, self.dialect.earliest_seconds
+        too_long = {name: ~has_nul[name] & (self.dialect.key_bytes(name) > longest) for name in layout.key}
         too_early = {name: F.unix_seconds(name) < earliest for name in layout.of_type("timestamp") if earliest}
         return F.concat(
             violations_where(has_nul, NUL_CHARACTER),
@@ -148,6 +155,10 @@ class DatabaseTable:
         """The rows in the declared layout, over several connections if there are many."""
         return self._dialect.from_database(self._scan(self._ranges()), self.layout).select(*self.layout.columns)
 
+    def read_near(self, _rows: DataFrame) -> DataFrame:
+        """At least the stored rows that may share a key with these; a database table has no partitions to skip."""
+        return self.read()
+
     def append(self, rows: DataFrame) -> int:
         """Add all rows. If they have an origin, ``last_lines`` moves on in the same transaction."""
         with self._staged(rows) as staging:
@@ -173,9 +184,10 @@ class DatabaseTable:
         return self._line_marks().read()
 
     def differences(self) -> list[Difference]:
-        """How the table departs from the layout, in the types that this database should use."""
-        expected = self._dialect.to_database(empty_frame(self._database.spark, self.layout.types), self.layout)
-        return differences(dict(self._scan(["1 = 0"]).dtypes), dict(expected.dtypes))
+        """How the table departs from the layout, by the database's own names for types."""
+        columns = self._database.fetch(self._dialect.columns_query(self.layout.name))
+        expected = {name: self._dialect.column_type(self.layout, name) for name in self.layout.columns}
+        return differences({name: self._dialect.type_name(reported) for name, reported in columns}, expected)
 
     def stats(self) -> Row:
         """``row_count``, ``n_bytes`` and ``gib``; the count is an estimate where the database keeps one."""
@@ -187,8 +199,7 @@ class DatabaseTable:
         self._database.execute(f"CREATE TABLE {quoted(self.layout.name)} ({', '.join(columns + further_parts)})")
 
     def _line_marks(self) -> DatabaseTable:
-        layout = Layout(f"{self.layout.name}_last_lines", "path string, last_line_no bigint", key=("path",))
-        marks = self._database.table(layout)
+        marks = self._database.table(replace(LINE_MARKS, name=f"{self.layout.name}_{LINE_MARKS.name}"))
         marks.create()
         return marks
 
@@ -215,7 +226,7 @@ class DatabaseTable:
             f" WHERE MOD(place, {n_rows // self._connections(n_rows) + 1}) = 0 ORDER BY {column}"
         )
         is_number = self._dialect.column_type(self.layout, name).upper() == "BIGINT"
-        bounds = [value if is_number else "'" + value.replace("'", "''") + "'" for (value,) in cuts]
+        bounds = [value if is_number else literal(value) for (value,) in cuts]
         between = [f"{column} >= {low} AND {column} < {high}" for low, high in pairwise(bounds)]
         return [f"({column} < {bounds[0]} OR {column} IS NULL)", *between, f"{column} >= {bounds[-1]}"]
 

@@ -5,7 +5,7 @@ from __future__ import annotations
 from abc import ABC, abstractmethod
 from collections.abc import Iterable
 
-from pyspark.sql import DataFrame
+from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from threadmill.functions.text import NUL
@@ -16,6 +16,10 @@ def quoted(name: str) -> str:
     return '"' + name.replace('"', '""') + '"'
 
 
+def literal(text: str) -> str:
+    return "'" + text.replace("'", "''") + "'"
+
+
 def column_list(names: Iterable[str], alias: str = "") -> str:
     return ", ".join(f"{alias}.{quoted(name)}" if alias else quoted(name) for name in names)
 
@@ -26,12 +30,21 @@ class Dialect(ABC):
     jdbc_class: str
     column_types: dict[str, str]
     key_text_type: str
+    longest_key_bytes: int
     earliest_seconds: int | None = None
 
     def column_type(self, layout: Layout, name: str) -> str:
         sql_type = layout.types[name]
         return self.key_text_type if name in layout.key and sql_type == "string" else self.column_types[sql_type]
 
+    def key_bytes(self, name: str) -> Column:
+        """The room that a text takes in the index of a primary key, where ``longest_key_bytes`` is the limit."""
+        return F.octet_length(name)
+
+    def type_name(self, reported: str) -> str:
+        """A type from ``columns_query``, spelled as in a table definition."""
+        return reported
+
     def to_database(self, rows: DataFrame, layout: Layout) -> DataFrame:
         """Rows of this layout as the database holds them."""
         return rows
@@ -52,6 +65,10 @@ class Dialect(ABC):
     def size_query(self, table: str) -> str:
         """The query for one row with the table's rows and bytes."""
 
+    @abstractmethod
+    def columns_query(self, table: str) -> str:
+        """The query for the name and the database's own type of each column."""
+
 
 class PostgreSQL(Dialect):
     jdbc_class = "org.postgresql.Driver"
@@ -63,6 +80,8 @@ class PostgreSQL(Dialect):
         "timestamp": "timestamp with time zone",
     }
     key_text_type = "text"
+    # A third of an index page of 8 KB, less the headers.
+    longest_key_bytes = 2_692
     # 4713 BC, where its timestamps begin.
     earliest_seconds = -210863520000
 
@@ -74,9 +93,15 @@ class PostgreSQL(Dialect):
         return f"{insert_all(layout, staging)} ON CONFLICT ({column_list(layout.key)}) DO UPDATE SET {changes}"
 
     def size_query(self, table: str) -> str:
-        relation = f"'{quoted(table)}'::regclass"
+        relation = f"{literal(quoted(table))}::regclass"
         return f"SELECT pg_stat_get_live_tuples({relation}), pg_total_relation_size({relation})"
 
+    def columns_query(self, table: str) -> str:
+        return (
+            "SELECT attname, format_type(atttypid, atttypmod) FROM pg_attribute"
+            f" WHERE attrelid = {literal(quoted(table))}::regclass AND attnum > 0 AND NOT attisdropped"
+        )
+
 
 class Derby(Dialect):
     """The database that ships with Spark.
@@ -89,6 +114,22 @@ class Derby(Dialect):
     jdbc_class = "org.apache.derby.iapi.jdbc.AutoloadedDriver"
     column_types = {"string": "CLOB", "boolean": "BOOLEAN", "int": "INTEGER", "bigint": "BIGINT", "timestamp": "BIGINT"}
     key_text_type = "VARCHAR(32672)"
+    # Half an index page of 32 KB, less the headers.
+    longest_key_bytes = 16_000
+
+    def key_bytes(self, name: str) -> Column:
+        """Derby stores a character beyond U+FFFF in six bytes."""
+        return F.octet_length(name) + 2 * F.regexp_count(name, F.lit(r"[\x{10000}-\x{10FFFF}]"))
+
+    def type_name(self, reported: str) -> str:
+        return reported.removesuffix(" NOT NULL").replace("CLOB(2147483647)", "CLOB")
+
+    def columns_query(self, table: str) -> str:
+        return (
+            "SELECT c.columnname, c.columndatatype FROM sys.syscolumns c, sys.systables t, sys.sysschemas s"
+            " WHERE c.referenceid = t.tableid AND t.schemaid = s.schemaid"
+            f" AND s.schemaname = CURRENT SCHEMA AND t.tablename = {literal(table)}"
+        )
 
     def to_database(self, rows: DataFrame, layout: Layout) -> DataFrame:
         keys = {name: F.regexp_replace(name, r" \z", f" {NUL}") for name in self._text_keys(layout)}
@@ -112,7 +153,7 @@ class Derby(Dialect):
         )
 
     def size_query(self, table: str) -> str:
-        n_bytes = f"SELECT SUM(numallocatedpages * pagesize) FROM TABLE (SYSCS_DIAG.SPACE_TABLE('{table}')) pages"
+        n_bytes = f"SELECT SUM(numallocatedpages * pagesize) FROM TABLE (SYSCS_DIAG.SPACE_TABLE({literal(table)})) p"
         return f"VALUES ((SELECT COUNT(*) FROM {quoted(table)}), ({n_bytes}))"
 
     @staticmethod

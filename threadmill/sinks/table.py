@@ -3,20 +3,23 @@
 from __future__ import annotations
 
 import re
+from collections.abc import Callable, Collection
 from typing import NamedTuple
 
 from pyspark.sql import DataFrame, Row, SparkSession
 from pyspark.sql import functions as F
 
 from threadmill.folders import Folder
-from threadmill.layouts import ORIGIN, Layout
+from threadmill.layouts import LINE_MARKS, ORIGIN, Layout
 from threadmill.operators.audit import Difference, differences, empty_frame, parquet_stats
-from threadmill.operators.keys import merge, without_keys_of
+from threadmill.operators.keys import merge, union_all, without_keys_of
 from threadmill.workspace import observed
 
-_WRITE_NAME = re.compile(r"(\d{8})-(append|replace|clone)(?:-(\w+))?")
+_WRITE_NAME = re.compile(r"(\d{8})-(append|update|compact|replace|clone)(?:-(\w+))?")
 _COMPLETE = "_SUCCESS"
 _SOURCE = "_SOURCE"
+_PARTITION = "part"
+_EXTRAS = "_extras"
 
 # How a traced table keeps the origin of its rows, apart from the declared columns.
 _ORIGIN_TYPES = {"_path": "string", "_line_no": "bigint"}
@@ -34,15 +37,24 @@ class _Write(NamedTuple):
     def locations(self) -> list[str]:
         return self.folder.read_text(_SOURCE).split("\n") if self.action == "clone" else [self.folder.uri]
 
+    def partitions(self) -> dict[int, str] | None:
+        """The folder of each partition; None if the write has rows outside partitions."""
+        names = self.folder.names()
+        if _SOURCE in names or any(name.endswith(".parquet") for name in names):
+            return None
+        return {
+            int(name.split("=")[1]): (self.folder / name).uri for name in names if name.startswith(f"{_PARTITION}=")
+        }
+
 
 class Table:
     """A folder with one numbered sub-folder of Parquet files per write.
 
-    The table is its last ``replace`` plus the ``append`` folders after it, and a folder counts
-    only once Spark has marked it complete. So a job that stops in mid-write leaves the earlier
-    table readable, and a table can be rewritten from itself. Nothing is ever deleted; folders
-    before the last ``replace`` are left to the owner's retention rules. A rewrite carries over the
-    declared columns only. One writer at a time.
+    The table is its last ``replace`` plus the folders after it, of which an ``append`` adds rows and an
+    ``update`` stands in for the partitions that it holds. A folder counts only once Spark has marked it
+    complete. So a job that stops in mid-write leaves the earlier table readable, and a table can be
+    rewritten from itself. Nothing is ever deleted; outdated folders are left to the owner's retention
+    rules. One writer at a time.
     """
 
     def __init__(self, folder: Folder, layout: Layout):
@@ -64,19 +76,30 @@ class Table:
         """The number of the last write that was begun; 0 before the first."""
         return max((write.number for write in self._writes()), default=0)
 
-    def locations(self, after_version: int = 0) -> list[str]:
-        """The Parquet folders that make up the table, for any engine to read."""
-        found = []
-        for write in reversed(self._writes()):
-            if write.number > after_version and write.is_complete():
-                found[:0] = write.locations()
-                if write.action != "append":
-                    break
+    def locations(self, after_version: int = 0, partitions: Collection[int] | None = None) -> list[str]:
+        """The Parquet folders that make up the table, or that may hold these partitions, for any engine to read."""
+        found, outdated = [], set()
+        for write in self._current_writes(after_version):
+            own = write.partitions() if self.layout.partition else None
+            wanted = [each for each in own or () if each not in outdated and (partitions is None or each in partitions)]
+            found[:0] = write.locations() if own is None or 0 < len(wanted) == len(own) else map(own.get, wanted)
+            if write.action != "append":
+                outdated.update(own or ())
         return found
 
-    def read(self, with_origin: bool = False) -> DataFrame:
+    def read(self, with_origin: bool = False, partitions: Collection[int] | None = None) -> DataFrame:
         """The rows in the declared layout, and if asked the ``path`` and ``line_no`` that they came from."""
-        return read_declared(self._spark, self.locations(), self.layout, with_origin)
+        return read_declared(self._spark, self.locations(partitions=partitions), self.layout, with_origin)
+
+    def read_near(self, rows: DataFrame) -> DataFrame:
+        """At least the stored rows of the partitions into which these rows fall."""
+        is_partitioned = self.layout.partition and any(write.partitions() for write in self._current_writes())
+        return self.read(partitions=self._partitions_of(rows) if is_partitioned else None)
+
+    def read_for_rewrite(self, partitions: Collection[int] | None = None) -> DataFrame:
+        """The rows with their origin and, packed into one column that a write unpacks, any undeclared columns."""
+        extras = {name: kind for name, kind in self._found_types().items() if name not in self.layout.types}
+        return read_declared(self._spark, self.locations(partitions=partitions), self.layout, True, extras)
 
     def written_since(self, version: int) -> DataFrame:
         """The rows that were written after this version, with their origin."""
@@ -96,27 +119,48 @@ class Table:
 
     def insert_new(self, rows: DataFrame) -> int:
         """Add those rows, one per key, whose key is not stored yet, and return their number."""
-        return self.append(without_keys_of(rows, self.read(), self.layout.key))
+        return self.append(without_keys_of(rows, self.read_near(rows), self.layout.key))
 
     def upsert(self, rows: DataFrame) -> int:
-        """Insert or overwrite rows, one per key, and return the number of rows that were written."""
-        stored = self.read(with_origin=True)
-        updates = rows.withColumns({name: F.lit(None) for name in ORIGIN if name not in rows.columns})
-        return self.replace(merge(stored, updates, self.layout.key, self.layout.preserved))
+        """Insert or overwrite rows, one per key, and return the number of rows that were written.
+
+        Only their partitions are read and written. A table that came without partitions gets them now.
+        """
+
+        def merged(stored: DataFrame) -> DataFrame:
+            lacking = {
+                each.name: F.lit(None).cast(each.dataType) for each in stored.schema if each.name not in rows.columns
+            }
+            preserved = [name for name in stored.columns if name in (*self.layout.preserved, _EXTRAS)]
+            return merge(stored, rows.withColumns(lacking), self.layout.key, preserved)
+
+        return self.rewrite_near(rows, merged)
+
+    def rewrite_near(self, rows: DataFrame, change: Callable[[DataFrame], DataFrame]) -> int:
+        """Pass the partitions into which these rows fall through ``change``, which must keep every row and column."""
+        touched = self._partitions_of(rows) if self._is_all_partitioned() else None
+        return self._write(change(self.read_for_rewrite(touched)), "replace" if touched is None else "update")
 
-    def compact(self) -> int:
-        """Rewrite the many small appends of a long-running load as one folder of evenly sized files."""
-        return self.replace(self.read(with_origin=True).hint("rebalance"))
+    def compact(self, fold: Callable[[DataFrame], DataFrame] = lambda rows: rows) -> int:
+        """Rewrite the partitions that have had appends as evenly sized files, with the rows that ``fold`` leaves."""
+        if not self._is_all_partitioned():
+            return self.replace(fold(self.read_for_rewrite()).hint("rebalance"))
+        touched = {each for write in self._current_writes() if write.action == "append" for each in write.partitions()}
+        return self._write(fold(self.read_for_rewrite(touched)), "compact")
 
     def last_lines(self) -> DataFrame:
-        """Per ``path``, the ``last_line_no`` from which the table holds a row."""
-        traced = self.read(with_origin=True).where(F.col("path").isNotNull())
-        return traced.groupBy("path").agg(F.max("line_no").alias("last_line_no"))
+        """Per ``path``, the ``last_line_no`` from which the table has got a row."""
+        traced = self.read(with_origin=True).where("path IS NOT NULL").selectExpr("path", "line_no AS last_line_no")
+        marks = union_all([traced, self._kept_marks().read()])
+        return marks.groupBy("path").agg(F.max("last_line_no").alias("last_line_no"))
+
+    def keep_last_lines(self) -> None:
+        """Save ``last_lines`` apart from the rows, ahead of a rewrite that loses their origin."""
+        self._kept_marks().replace(self.last_lines())
 
     def differences(self) -> list[Difference]:
         """How the table's oldest files depart from the layout; later ones were written from it."""
-        oldest = read_as_found(self._spark, self.locations()[:1], self.layout)
-        return differences(dict(oldest.dtypes), self.layout.types)
+        return differences(self._found_types(), self.layout.types)
 
     def stats(self) -> Row:
         """``row_count``, ``n_bytes`` and ``gib``."""
@@ -126,6 +170,32 @@ class Table:
         named = filter(None, map(_WRITE_NAME.fullmatch, self.folder.names()))
         return [_Write(int(name[1]), name[2], name[3], self.folder / name[0]) for name in named]
 
+    def _current_writes(self, after_version: int = 0) -> list[_Write]:
+        """The complete writes that may still hold rows, newest first. A compaction outdates every append before it."""
+        current, is_compacted = [], False
+        for write in reversed(self._writes()):
+            if write.number > after_version and not (is_compacted and write.action == "append") and write.is_complete():
+                current.append(write)
+                is_compacted |= write.action == "compact"
+                if write.action in ("replace", "clone"):
+                    break
+        return current
+
+    def _is_all_partitioned(self) -> bool:
+        return bool(self.layout.partition) and all(write.partitions() is not None for write in self._current_writes())
+
+    def _partitions_of(self, rows: DataFrame) -> set[int]:
+        return {number for (number,) in rows.selectExpr(self.layout.partition).distinct().collect()}
+
+    def _found_types(self) -> dict[str, str]:
+        """Undeclared columns and types can only come from the files that the table was cloned or replaced from."""
+        bases = [write for write in self._current_writes() if write.action in ("replace", "clone")]
+        locations = [location for write in bases if write.partitions() != {} for location in write.locations()]
+        return dict(read_as_found(self._spark, locations, self.layout).dtypes)
+
+    def _kept_marks(self) -> Table:
+        return Table(self.folder / LINE_MARKS.name, LINE_MARKS)
+
     def _next_write(self, action: str) -> Folder:
         return self.folder / f"{self.version() + 1:08d}-{action}"
 
@@ -133,21 +203,34 @@ class Table:
         columns = [f"CAST({name} AS {sql_type}) AS {name}" for name, sql_type in self.layout.types.items()]
         if self.layout.traced and "line_no" in rows.columns:
             columns += [f"{name} AS {hidden}" for name, hidden in zip(ORIGIN, _ORIGIN_TYPES)]
-        counted, observation = observed(rows.selectExpr(*columns), rows=F.count("*"))
+        if _EXTRAS in rows.columns:
+            columns.append(f"{_EXTRAS}.*")
+        rows, folders = rows.selectExpr(*columns), []
+        if self.layout.partition:
+            rows = rows.withColumn(_PARTITION, F.expr(self.layout.partition)).hint("rebalance", _PARTITION)
+            folders = [_PARTITION]
+        counted, observation = observed(rows, rows=F.count("*"))
         writer = counted.write.option("mapreduce.fileoutputcommitter.marksuccessfuljobs", "true")
-        writer.parquet(self._next_write(action).uri)
+        writer.parquet(self._next_write(action).uri, partitionBy=folders)
         return observation.get["rows"]
 
 
-def read_declared(spark: SparkSession, locations: list[str], layout: Layout, with_origin: bool = False) -> DataFrame:
+def read_declared(
+    spark: SparkSession, locations: list[str], layout: Layout, with_origin: bool = False, extras: dict | None = None
+) -> DataFrame:
     """Parquet data in a declared layout, without looking at any file to plan the read."""
     traced = with_origin and layout.traced
-    types = layout.types | (_ORIGIN_TYPES if traced else {})
-    schema = ", ".join(map(" ".join, types.items()))
-    rows = spark.read.schema(schema).parquet(*locations) if locations else empty_frame(spark, types)
+    quoted = {"`" + name.replace("`", "``") + "`": kind for name, kind in (extras or {}).items()}
+    declared = layout.types | (_ORIGIN_TYPES if traced else {})
+    reader = spark.read.schema(", ".join(map(" ".join, (declared | quoted).items())))
+    rows = reader.parquet(*locations, recursiveFileLookup=True) if locations else empty_frame(spark, declared | quoted)
+    if quoted:
+        rows = rows.select(*declared, F.struct(*quoted).alias(_EXTRAS))
     return rows.withColumnsRenamed(dict(zip(_ORIGIN_TYPES, ORIGIN))) if traced else rows
 
 
 def read_as_found(spark: SparkSession, locations: list[str], layout: Layout) -> DataFrame:
     """Parquet data with the columns and types that its files have; the layout stands in if there are none."""
-    return spark.read.parquet(*locations).drop(*_ORIGIN_TYPES) if locations else empty_frame(spark, layout.types)
+    if not locations:
+        return empty_frame(spark, layout.types)
+    return spark.read.parquet(*locations, recursiveFileLookup=True).drop(*_ORIGIN_TYPES)

@@ -68,10 +68,10 @@ class Warehouse:
         return self.quarantined_rows(target).insert_new(checked.select("id", F.inline("violations"), "row_json"))
 
     def record_failures(self, damaged_files: DataFrame, count: int) -> None:
-        """Report damaged files, and list each state of each of them once."""
+        """Report damaged files and what could not be read, and list each state of each of them once."""
         if count:
             self.failed_files.insert_new(damaged_files)
-            log.warning("%d damaged files were left out; they are listed in %s", count, self.failed_files.folder.uri)
+            log.warning("%d damaged or unreadable entries were left out; see %s", count, self.failed_files.folder.uri)
 
     def prepare(self) -> None:
         """Create the missing target tables, and log each one's size and how it departs from its layout.

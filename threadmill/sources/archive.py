@@ -2,9 +2,10 @@
 
 from __future__ import annotations
 
-from collections.abc import Callable, Sequence
+from collections.abc import Callable
 from dataclasses import dataclass
 from functools import partial
+from urllib.parse import unquote, urlsplit
 
 import pyarrow as pa
 from pyarrow import fs
@@ -13,29 +14,49 @@ from pyspark.sql import functions as F
 
 from threadmill.folders import Folder
 from threadmill.layouts import ORIGIN
+from threadmill.operators.skew import lookup
 from threadmill.sources import file_tasks
 from threadmill.workspace import Scratch
 
-# The work of one task: packed bytes to unpack, and unpacked bytes to decode.
+# The packed bytes that one task unpacks, unless a single file is larger.
 PACKED_TASK_BYTES = 64 << 20
-TEXT_TASK_BYTES = 128 << 20
-_SMALLEST_TASK_BYTES = 256 << 10
+_SMALLEST_TASK_BYTES = 64 << 10
 
-# A zstd frame can only be read from its start. Several tasks can still share a huge file, because
-# passing over lines is far quicker than handing them on; each takes one span of line numbers.
-SPAN_BYTES = 4 << 30
-MOST_SPANS_PER_FILE = 32
+# Hadoop's S3 settings, by the names that Arrow has for them.
+_S3_SETTINGS = {
+    "access_key": "fs.s3a.access.key",
+    "secret_key": "fs.s3a.secret.key",
+    "session_token": "fs.s3a.session.token",
+    "endpoint_override": "fs.s3a.endpoint",
+    "region": "fs.s3a.endpoint.region",
+}
 
 
 @dataclass(frozen=True)
-class MeasuredFiles:
-    """Files with ``total_lines``, ``total_read`` (bytes without terminators) and ``error``, and totals over them."""
+class SavedFiles:
+    """A saved listing with its totals, by which the work on it is divided."""
 
     files: DataFrame
+    n_files: int
+    n_bytes: int
+
+    @classmethod
+    def of(cls, files: DataFrame, scratch: Scratch) -> SavedFiles:
+        saved, totals = scratch.save_measured(files, n_files=F.count("*"), n_bytes=F.sum("n_bytes"))
+        return cls(saved, totals["n_files"], totals["n_bytes"] or 0)
+
+
+@dataclass(frozen=True)
+class UnpackedFiles:
+    """Files with ``total_lines``, ``total_read`` (bytes without terminators) and ``error``, and the intact ones' lines.
+
+    ``lines`` has the columns of the listing, ``line_no``, and a ``line`` whose bytes need not be UTF-8.
+    """
+
+    files: DataFrame
+    lines: DataFrame
     n_intact: int
     n_damaged: int
-    text_bytes: int
-    largest_text: int
 
     @property
     def intact(self) -> DataFrame:
@@ -47,65 +68,61 @@ class MeasuredFiles:
 
 
 class Archive:
-    """The files exactly one folder below ``root``, whatever their names, known by their relative paths."""
+    """The files exactly one folder below ``root``, whatever their names, known by their relative paths.
+
+    Tasks reach them through Arrow, which gets the session's S3 keys and endpoint. Any other store that
+    needs more than its URI takes a ready ``file_system``.
+    """
 
-    def __init__(self, spark: SparkSession, root: str):
+    def __init__(self, spark: SparkSession, root: str, file_system: fs.FileSystem | None = None):
         self.spark = spark
         self.root = Folder(spark, root)
-        self._uri = self.root.qualified()
+        self._root = _reach(self.root, file_system)
 
-    def files(self) -> DataFrame:
-        """``path``, ``n_bytes`` and ``modified_at`` of each file, without opening any.
+    def listing(self) -> DataFrame:
+        """``path``, ``n_bytes`` and ``modified_at`` of each file, and an ``error`` row for each unreadable folder.
 
-        Tasks list the sub-folders. Spark's own listing would leave out empty files and names that
-        start with a dot or an underscore.
+        Tasks list the sub-folders and open no file. Spark's own listing would leave out empty files and
+        names that start with a dot or an underscore.
         """
-        file_system, base = file_tasks.open_root(self._uri)
-        entries = file_system.get_file_info(fs.FileSelector(base))
+        entries = self._root.file_system.get_file_info(fs.FileSelector(self._root.base))
         names = pa.array([entry.base_name for entry in entries if entry.type == fs.FileType.Directory], pa.string())
         folders = self.spark.createDataFrame(pa.table({"folder": names}))
         listed = folders.mapInArrow(
-            partial(file_tasks.list_files, self._uri), "path string, n_bytes bigint, modified_ms bigint"
+            partial(file_tasks.list_files, self._root), "path string, n_bytes bigint, modified_ms bigint, error string"
         )
-        return listed.selectExpr("path", "n_bytes", "timestamp_millis(modified_ms) AS modified_at")
+        return listed.selectExpr("path", "n_bytes", "timestamp_millis(modified_ms) AS modified_at", "error")
 
-    def measure(self, files: DataFrame, scratch: Scratch) -> MeasuredFiles:
-        """Unpack listed files to their ends, to count their lines and find the damaged ones.
+    def files(self) -> DataFrame:
+        """The ``listing`` for reports, which fail on an unreadable folder rather than leave its files out."""
+        return self.listing().where("IF(error IS NULL, true, raise_error(error))").drop("error")
 
-        Unpacking costs about a fiftieth of decoding, so doing it ahead is cheap. No line of a
-        damaged file then enters a load, and the reading can be sized by the true amount of text.
+    def unpack(self, listed: SavedFiles, scratch: Scratch) -> UnpackedFiles:
+        """Unpack each file of a listing once, into Parquet that any number of tasks can then decode without a shuffle.
+
+        A zstd frame can only be read from its start, so one file is one task's work. If the listing has
+        ``after_line_no`` and ``last_line_no``, only the lines between are kept, but all are counted.
         """
-        listed, packed = scratch.save_measured(files, n_bytes=F.sum("n_bytes"))
-        schema = f"{files.schema.toDDL()}, total_lines bigint, total_read bigint, error string"
-        shared_out = listed.repartition(self._tasks(packed["n_bytes"] or 0, PACKED_TASK_BYTES))
-        measured, totals = scratch.save_measured(
-            shared_out.mapInArrow(partial(file_tasks.measure_files, self._uri), schema),
+        span = {"after_line_no": F.lit(0), "last_line_no": F.lit(2**63 - 1)}
+        files = listed.files.withColumns(
+            {name: value for name, value in span.items() if name not in listed.files.columns}
+        )
+        carried = files.drop(*span, "error").schema.toDDL()
+        schema = f"{carried}, line_no bigint, line binary, total_lines bigint, total_read bigint, error string"
+        busy_cores = min(self.spark.sparkContext.defaultParallelism, listed.n_bytes // _SMALLEST_TASK_BYTES)
+        tasks = min(max(busy_cores, listed.n_bytes // PACKED_TASK_BYTES), listed.n_files) or 1
+        rows = scratch.save(files.repartition(tasks).mapInArrow(partial(file_tasks.unpack_files, self._root), schema))
+
+        statuses, counts = scratch.save_measured(
+            rows.where("total_lines IS NOT NULL").drop("line_no", "line"),
             n_intact=F.count_if(F.col("error").isNull()),
             n_damaged=F.count("error"),
-            text_bytes=F.coalesce(F.sum("total_read"), F.lit(0)),
-            largest_text=F.coalesce(F.max("total_read"), F.lit(0)),
         )
-        return MeasuredFiles(measured, **totals)
-
-    def lines(self, measured: MeasuredFiles, spans: DataFrame | None = None, carry: Sequence[str] = ()) -> DataFrame:
-        """``path``, ``line_no`` and ``line`` of the intact files. A line keeps its bytes even if they are not UTF-8.
-
-        ``spans`` are some of those files, to be read only after ``after_line_no`` up to
-        ``last_line_no``. ``carry`` names bigint columns of the files to repeat on their lines.
-        The lines are shuffled only if one file is more than a task should decode.
-        """
-        if spans is None:
-            spans = measured.intact.withColumns({"after_line_no": F.lit(0), "last_line_no": F.col("total_lines")})
-        tasks = self._tasks(measured.text_bytes, TEXT_TASK_BYTES)
-        schema = ", ".join(["path string", *(f"{name} bigint" for name in carry), "line_no bigint, line binary"])
-        lines = (
-            _split_spans(spans)
-            .select("path", *carry, "after_line_no", "last_line_no")
-            .repartition(tasks)
-            .mapInArrow(partial(file_tasks.read_spans, self._uri), schema)
-            .withColumn("line", F.col("line").cast("string"))
-        )
-        return lines.repartition(tasks, *ORIGIN) if measured.largest_text * tasks > measured.text_bytes else lines
+        lines = rows.where("line_no IS NOT NULL").drop("total_lines", "total_read", "error")
+        if counts["n_damaged"]:
+            damaged = statuses.where("error IS NOT NULL").select("path")
+            lines = lookup(lines, damaged, ["path"], "left_anti", spread_by=["line_no"])
+        return UnpackedFiles(statuses, lines.withColumn("line", F.col("line").cast("string")), **counts)
 
     def restore(self, packed_files: DataFrame) -> None:
         """Write a table of ``path`` and ``content`` into the folder, one file per row."""
@@ -125,18 +142,17 @@ class Archive:
 
     def _write(self, rows: DataFrame, task: Callable) -> None:
         self.root.make()
-        rows.mapInArrow(partial(task, self._uri), "path string").write.save(format="noop", mode="append")
-
-    def _tasks(self, n_bytes: int, bytes_per_task: int) -> int:
-        busy_cores = min(self.spark.sparkContext.defaultParallelism, n_bytes // _SMALLEST_TASK_BYTES)
-        return max(busy_cores, n_bytes // bytes_per_task + 1)
-
-
-def _split_spans(spans: DataFrame) -> DataFrame:
-    n_lines = F.col("last_line_no") - F.col("after_line_no")
-    n_bytes = F.col("total_read") * (n_lines / F.col("total_lines"))
-    pieces = F.least(F.floor(n_bytes / SPAN_BYTES) + 1, F.lit(MOST_SPANS_PER_FILE))
-    stepped = spans.where(n_lines > 0).withColumn("step", F.ceil(n_lines / pieces))
-    start = F.explode(F.sequence("after_line_no", F.col("last_line_no") - 1, "step"))
-    end = F.least(F.col("after_line_no") + F.col("step"), "last_line_no")
-    return stepped.withColumn("after_line_no", start).withColumn("last_line_no", end)
+        rows.mapInArrow(partial(task, self._root), "path string").write.save(format="noop", mode="append")
+
+
+def _reach(root: Folder, file_system: fs.FileSystem | None) -> file_tasks.Root:
+    uri = urlsplit(root.qualified())
+    if file_system is None and uri.scheme in ("s3", "s3a"):
+        hadoop = root.spark.sparkContext._jsc.hadoopConfiguration()
+        file_system = fs.S3FileSystem(**{name: hadoop.get(key) or None for name, key in _S3_SETTINGS.items()})
+    if file_system is not None:
+        return file_tasks.Root(file_system, unquote(uri.path if uri.scheme == "hdfs" else uri.netloc + uri.path))
+    try:
+        return file_tasks.Root(*fs.FileSystem.from_uri(root.qualified()))
+    except (pa.ArrowException, OSError) as error:
+        raise ValueError(f"Arrow cannot open {root.uri} by its URI alone; give the archive a file_system") from error

@@ -14,7 +14,7 @@ from collections.abc import Iterable, Iterator
 from contextlib import contextmanager
 from itertools import groupby, pairwise
 from operator import itemgetter
-from typing import BinaryIO
+from typing import BinaryIO, NamedTuple
 
 import numpy as np
 import pyarrow as pa
@@ -32,67 +32,66 @@ _READ_BYTES = 4 << 20
 # zstd can expand its input 32,768-fold, so small pieces keep the output of one call bounded.
 _PIECE_BYTES = 4 << 10
 
+# How an error begins that says nothing about a file's content, so that trying again may help.
+UNREADABLE = "unreadable: "
+
+_LISTING = pa.schema({"path": pa.string(), "n_bytes": pa.int64(), "modified_ms": pa.int64(), "error": pa.string()})
+_STATUS = pa.schema({"total_lines": pa.int64(), "total_read": pa.int64(), "error": pa.string()})
+_LINE = pa.schema({"line_no": pa.int64(), "line": pa.binary()})
+
 Batches = Iterable[pa.RecordBatch]
 
 
-def open_root(uri: str) -> tuple[fs.FileSystem, str]:
-    """The file system and path of an archive root that is given as a Hadoop URI."""
-    return fs.FileSystem.from_uri("s3" + uri.removeprefix("s3a") if uri.startswith("s3a:") else uri)
+class Root(NamedTuple):
+    """The file system of an archive, and the path of its root there."""
+
+    file_system: fs.FileSystem
+    base: str
 
 
-def list_files(root: str, folders: Batches) -> Iterator[pa.RecordBatch]:
-    """The files directly inside each ``folder``, from metadata alone."""
-    file_system, base = open_root(root)
+def list_files(root: Root, folders: Batches) -> Iterator[pa.RecordBatch]:
+    """The files directly inside each ``folder``, from metadata alone, or one row with the folder's ``error``."""
     for row in _rows(folders):
-        entries = file_system.get_file_info(fs.FileSelector(f"{base}/{row['folder']}"))
-        files = [entry for entry in entries if entry.is_file]
-        yield pa.record_batch(
-            {
-                "path": pa.array([f"{row['folder']}/{file.base_name}" for file in files], pa.string()),
-                "n_bytes": pa.array([file.size for file in files], pa.int64()),
-                "modified_ms": pa.array([file.mtime_ns // 10**6 for file in files], pa.int64()),
-            }
-        )
-
-
-def measure_files(root: str, files: Batches) -> Iterator[pa.RecordBatch]:
-    """Add ``total_lines``, ``total_read`` and ``error`` to each file; a damaged one counts nothing."""
-    file_system, base = open_root(root)
-    types = {"total_lines": pa.int64(), "total_read": pa.int64(), "error": pa.string()}
-    for batch in files:
-        measured = [_measure(file_system, f"{base}/{path}") for path in batch.column("path").to_pylist()]
-        for place, (name, arrow_type) in enumerate(types.items()):
-            batch = batch.append_column(name, pa.array([values[place] for values in measured], arrow_type))
-        yield batch
+        try:
+            entries = root.file_system.get_file_info(fs.FileSelector(f"{root.base}/{row['folder']}"))
+        except OSError as error:
+            found = [("", 0, 0, f"{UNREADABLE}{error}")]
+        else:
+            found = [(entry.base_name, entry.size, entry.mtime_ns // 10**6, None) for entry in entries if entry.is_file]
+        rows = [dict(zip(_LISTING.names, (f"{row['folder']}/{name}", *rest))) for name, *rest in found]
+        yield pa.RecordBatch.from_pylist(rows, _LISTING)
 
 
-def read_spans(root: str, spans: Batches) -> Iterator[pa.RecordBatch]:
-    """The lines after ``after_line_no`` up to ``last_line_no`` of each ``path``, with its other columns."""
-    file_system, base = open_root(root)
-    for span in _rows(spans):
-        after, last = span.pop("after_line_no"), span.pop("last_line_no")
-        with file_system.open_input_stream(f"{base}/{span['path']}", compression=None) as packed:
-            for first, lines in _lines_between(packed, after, last):
-                of_file = {name: pa.repeat(value, len(lines)) for name, value in span.items()}
-                numbers = np.arange(first, first + len(lines))
-                yield pa.record_batch(of_file | {"line_no": numbers, "line": lines})
+def unpack_files(root: Root, files: Batches) -> Iterator[pa.RecordBatch]:
+    """Read each ``path`` once: its lines after ``after_line_no`` up to ``last_line_no``, then one row with its status.
 
+    The status has ``total_lines``, ``total_read`` and ``error``. Damage shows only at a file's end, so
+    its lines count only if the status has no error. The file's other columns are repeated on every row.
+    """
+    for batch in files:
+        carried = batch.drop_columns(["after_line_no", "last_line_no", "error"])
+        for place, file in enumerate(batch.to_pylist()):
+            for part in _read_file(root, file):
+                rows = carried.take(np.full(len(part), place))
+                for field in (*_LINE, *_STATUS):
+                    values = part[field.name] if field.name in part.column_names else pa.nulls(len(part), field.type)
+                    rows = rows.append_column(field, values)
+                yield rows
 
-def write_files(root: str, files: Batches) -> Iterator[pa.RecordBatch]:
+
+def write_files(root: Root, files: Batches) -> Iterator[pa.RecordBatch]:
     """Put each ``content`` at its ``path``."""
-    file_system, base = open_root(root)
     for batch in files:
         for path, content in zip(batch.column("path").to_pylist(), batch.column("content")):
-            with _landing(file_system, base, path) as stream:
+            with _landing(*root, path) as stream:
                 stream.write(content.as_buffer())
         yield batch.select(["path"])
 
 
-def pack_lines(root: str, lines: Batches) -> Iterator[pa.RecordBatch]:
+def pack_lines(root: Root, lines: Batches) -> Iterator[pa.RecordBatch]:
     """Compress terminated ``line`` bytes, which are sorted by ``path``, into one file per path."""
-    file_system, base = open_root(root)
     for path, runs in groupby(_runs_of_equal_path(lines), key=itemgetter(0)):
-        with _landing(file_system, base, path) as stream:
+        with _landing(*root, path) as stream:
             frame = zstandard.ZstdCompressor(write_checksum=True).compressobj()
             for _, run in runs:
                 stream.write(frame.compress(b"".join(run.to_pylist())))
@@ -123,34 +122,33 @@ def _rows(batches: Batches) -> Iterator[dict]:
     return (row for batch in batches for row in batch.to_pylist())
 
 
-def _measure(file_system: fs.FileSystem, path: str) -> tuple[int, int, str | None]:
-    n_lines = n_bytes = 0
+def _read_file(root: Root, file: dict) -> Iterator[pa.RecordBatch]:
+    n_lines, n_bytes, problem = 0, 0, file["error"]
     try:
-        with file_system.open_input_stream(path, compression=None) as packed:
-            for block in line_blocks(unpack(packed)):
-                n_lines += len(_line_ends(block))
-                n_bytes += len(block)
-    except (zstandard.ZstdError, FileNotFoundError) as error:
+        for block in () if problem else _blocks_of(root, file["path"]):
+            ends = _line_ends(block)
+            first, last = max(file["after_line_no"], n_lines) + 1, min(file["last_line_no"], n_lines + len(ends))
+            if first <= last:
+                lines = _lines_of(block, ends)[first - n_lines - 1 : last - n_lines]
+                yield pa.record_batch([np.arange(first, last + 1), lines], schema=_LINE)
+            n_lines, n_bytes = n_lines + len(ends), n_bytes + len(block) - len(ends)
+    except zstandard.ZstdError as error:
         if "not enough memory" in str(error):
-            raise MemoryError(f"no room for the zstd window of {path}") from error
-        return 0, 0, str(error)
-    return n_lines, n_bytes - n_lines, None
-
-
-def _lines_between(packed: BinaryIO, after: int, last: int) -> Iterator[tuple[int, pa.Array]]:
-    """Runs of the wanted lines, each with the number of its first."""
-    passed = 0
-    for block in line_blocks(unpack(packed)):
-        ends = _line_ends(block)
-        before, passed = passed, passed + len(ends)
-        if passed > after:
-            buffers = [None, pa.py_buffer(np.append(0, ends).astype(np.int32)), pa.py_buffer(block)]
-            lines = pc.binary_slice(pa.Array.from_buffers(pa.binary(), len(ends), buffers), 0, -1)
-            skipped = max(after - before, 0)
-            yield before + skipped + 1, lines[skipped : last - before]
-        if passed >= last:
-            return
-    raise OSError(f"a file ended at line {passed} instead of {last}; it changed while it was read")
+            raise MemoryError(f"no room for the zstd window of {file['path']}") from error
+        problem = str(error)
+    except OSError as error:
+        problem = f"{UNREADABLE}{error}"
+    yield pa.record_batch([[0], [0], [problem]] if problem else [[n_lines], [n_bytes], [None]], schema=_STATUS)
+
+
+def _blocks_of(root: Root, path: str) -> Iterator[bytes]:
+    with root.file_system.open_input_stream(f"{root.base}/{path}", compression=None) as packed:
+        yield from line_blocks(unpack(packed))
+
+
+def _lines_of(block: bytes, ends: np.ndarray) -> pa.Array:
+    buffers = [None, pa.py_buffer(np.append(0, ends).astype(np.int32)), pa.py_buffer(block)]
+    return pc.binary_slice(pa.Array.from_buffers(pa.binary(), len(ends), buffers), 0, -1)
 
 
 def unpack(packed: BinaryIO) -> Iterator[bytes]:

@@ -6,8 +6,9 @@ import atexit
 import shutil
 import tempfile
 import uuid
-from collections.abc import Callable
+from collections.abc import Callable, Iterator
 from concurrent.futures import ThreadPoolExecutor
+from contextlib import ExitStack, contextmanager
 from typing import Any
 
 from pyspark import inheritable_thread_target
@@ -17,6 +18,8 @@ from threadmill.folders import Folder
 
 SHARED_FOLDER_SETTING = "spark.checkpoint.dir"
 
+_result_scopes: list[ExitStack] = []
+
 
 def shared_folder(spark: SparkSession) -> Folder:
     """The folder named by ``spark.checkpoint.dir``; a local session without one gets a temporary folder."""
@@ -47,6 +50,12 @@ class Scratch:
     def __init__(self, spark: SparkSession, label: str = "scratch"):
         self._folder = new_folder(spark, label)
 
+    @classmethod
+    def for_result(cls, spark: SparkSession) -> Scratch:
+        """A folder that a returned plan may read. It stays, unless it is made within ``temporary_results``."""
+        scratch = cls(spark, "result")
+        return _result_scopes[-1].enter_context(scratch) if _result_scopes else scratch
+
     def subfolder(self) -> Folder:
         """An unused location in the folder."""
         return self._folder / uuid.uuid4().hex
@@ -70,14 +79,23 @@ class Scratch:
         file_system.delete(own_folder, True)
 
 
+@contextmanager
+def temporary_results() -> Iterator[None]:
+    """At the end of the block, remove the folders that this process has made meanwhile for the results of jobs."""
+    with ExitStack() as scope:
+        _result_scopes.append(scope)
+        scope.callback(_result_scopes.remove, scope)
+        yield
+
+
 def materialize(frame: DataFrame) -> DataFrame:
-    """Write a frame to the shared folder for good, so that a returned plan can read it."""
-    return Scratch(frame.sparkSession, "result").save(frame)
+    """Write a frame to the shared folder, so that a returned plan can read it."""
+    return Scratch.for_result(frame.sparkSession).save(frame)
 
 
 def materialize_measured(frame: DataFrame, **metrics: Column) -> tuple[DataFrame, dict[str, Any]]:
     """Like ``materialize``, and also return aggregates that are computed during the write."""
-    return Scratch(frame.sparkSession, "result").save_measured(frame, **metrics)
+    return Scratch.for_result(frame.sparkSession).save_measured(frame, **metrics)
 
 
 def observed(frame: DataFrame, **metrics: Column) -> tuple[DataFrame, Observation]:
