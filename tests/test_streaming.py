@@ -7,8 +7,9 @@ import pyarrow.parquet as pq
 import pytest
 
 from tests.helpers import JULY, SUBMISSION_FILE, arrow_table, comment, frame, packed, rows_of, submission, write_files
-from threadmill import AllowList, Archive, ArchiveWatch, Loader
+from threadmill import AllowList, Archive, ArchiveWatch, Loader, LoadOptions
 from threadmill.layouts import COMMENTS, SUBMISSIONS, Layout
+from threadmill.sinks import table as table_module
 from threadmill.streaming import live_table
 from threadmill.streaming.early_comments import EarlyComments
 from threadmill.streaming.line_streams import HourlyActivity, latest_submissions, load_monitor
@@ -42,6 +43,20 @@ def fail_once_after(monkeypatch, owner, method: str) -> None:
     monkeypatch.setattr(owner, method, failing)
 
 
+@pytest.fixture
+def days_read(monkeypatch) -> set[int]:
+    """The days, counted from July, of the partitions that tables are read from."""
+    days, read_declared = set(), table_module.read_declared
+
+    def noting(*arguments, **keywords):
+        rows = read_declared(*arguments, **keywords)
+        days.update(int(Path(file).parent.name.removeprefix("part=")) - JULY // 86400 for file in rows.inputFiles())
+        return rows
+
+    monkeypatch.setattr(table_module, "read_declared", noting)
+    return days
+
+
 def test_an_older_crawl_that_arrives_later_does_not_win(spark, tmp_path, warehouse):
     inbox = Inbox(spark, tmp_path, LINES)
     latest = latest_submissions(inbox.stream, AllowList(["science"]), warehouse)
@@ -121,6 +136,53 @@ def test_a_late_comment_joins_two_sessions(spark, warehouse):
         ]
 
 
+def test_a_batch_reads_its_own_days_and_sessions_still_span_midnight(spark, warehouse, days_read, monkeypatch):
+    def batch(*times):
+        return frame(spark, COMMENTS, [{"author": "ann", "created_utc": JULY + at, "link_id": "x"} for at in times])
+
+    monkeypatch.setattr(live_table, "BATCHES_PER_COMPACTION", 2)
+    sessions = AuthorSessions(batch(), warehouse)
+    sessions.add(batch(-900, 2000, 40 * 86400), 0)
+    sessions.add(batch(900), 1)
+    assert days_read == {0}
+    sessions.add(batch(-2700), 2)
+    assert [row[1:] for row in rows_of(sessions.read())] == [
+        (JULY - 2700, JULY + 2000, 4, 1), (JULY + 40 * 86400, JULY + 40 * 86400, 1, 1)
+    ]
+
+
+def test_a_batch_of_posts_reads_only_the_days_within_its_reach(spark, tmp_path, warehouse, days_read):
+    threads, answers = Inbox(spark, tmp_path, SUBMISSIONS), Inbox(spark, tmp_path, COMMENTS)
+    early = EarlyComments(threads.stream, answers.stream, warehouse)
+    threads.land(*({"id": str(day), "created_utc": JULY + day * 86400 - 60} for day in (-5, 0, 2)))
+    early.start().awaitTermination()
+    days_read.clear()
+    answers.land({"id": "c", "link_id": "t3_0", "created_utc": JULY + 60})
+    early.start().awaitTermination()
+    assert days_read == {-1, 0}
+    assert rows_of(early.read(), "delay_seconds") == [(120,)]
+
+
+@pytest.mark.parametrize("files_per_batch", [None, 1])
+def test_hidden_names_wait_their_turn_and_uploads_their_final_name(spark, tmp_path, warehouse, files_per_batch):
+    root = tmp_path / "archive"
+    loader = Loader(warehouse, AllowList(["science"]), LoadOptions(summary=True))
+
+    def land_and_run(files: dict[str, int]) -> None:
+        for path, delay in files.items():
+            write_files(root, {path: packed([submission(id=str(delay)), submission(id=f"pair {delay // 2}"), "{"])})
+            os.utime(root / path, (JULY + delay, JULY + delay))
+        ArchiveWatch(Archive(spark, str(root)), loader).start(files_per_batch=files_per_batch).awaitTermination()
+
+    land_and_run({"a/RS_1": 1, "a/RS_2": 2, "a/_RS_3": 3, "a/RS_4._COPYING_": 4})
+    (root / "a/RS_4._COPYING_").rename(root / "a/.RS_4")
+    land_and_run({"a/_RS_5": 5})
+
+    winners = rows_of(warehouse.submissions.read(with_origin=True).where("id > 'p'"), "path")
+    assert winners == [("a/.RS_4",), ("a/RS_1",), ("a/RS_2",)]
+    assert (warehouse.summary.read().count(), warehouse.quarantine.read().count()) == (10, 5)
+
+
 @pytest.mark.parametrize("files_per_batch", [None, 1])
 def test_the_first_file_to_arrive_wins_across_batches_and_a_crash(
     spark, tmp_path, warehouse, monkeypatch, files_per_batch

@@ -9,16 +9,21 @@ from pyspark.sql import functions as F
 from pyspark.sql.streaming import StreamingQuery
 
 from threadmill.layouts import COMMENTS, FAILED_FILES, SUBMISSIONS
+from threadmill.operators.progress import unfinished_files
 from threadmill.plans.archive_load import load_files
 from threadmill.plans.loader import Loader
 from threadmill.plans.results import Additions
 from threadmill.sources.archive import Archive
 from threadmill.sources.dataset import Dataset
+from threadmill.sources.file_tasks import UNREADABLE
 from threadmill.streaming.runner import start
 from threadmill.workspace import new_folder
 
 _FILE_SCHEMA = "path string, modificationTime timestamp, length bigint, content binary"
 
+# What Hadoop's tools append to the name of a file until its upload is finished.
+_UPLOAD_SUFFIX = "._COPYING_"
+
 
 class ArchiveWatch:
     """Loads each file of an archive once, across restarts. Among copies of an id, the first to arrive wins.
@@ -42,26 +47,37 @@ class ArchiveWatch:
         for setting in ("sources.parallelPartitionDiscovery.parallelism", "files.maxPartitionNum"):
             watcher.conf.set(f"spark.sql.{setting}", watcher.sparkContext.defaultParallelism)
         landed = watcher.readStream.load(self._archive.root.uri, "binaryFile", _FILE_SCHEMA, **options)
-        writer = landed.select("modificationTime").writeStream.foreachBatch(self._load_batch)
+        # Spark does not announce every file, so a tick starts a batch on each trigger even if it announces none.
+        ticks = watcher.readStream.load(format="rate-micro-batch", rowsPerBatch=1, numPartitions=1)
+        events = landed.select("modificationTime").union(ticks.selectExpr("CAST(NULL AS timestamp)"))
+        writer = events.writeStream.foreachBatch(lambda batch, _: self._load_due(batch if files_per_batch else None))
         return start(writer, self._loader.warehouse, "archive", interval)
 
-    def _load_batch(self, landed: DataFrame, _batch_id: int) -> None:
-        """Load every unfinished file that is no newer than the batch.
+    def _load_due(self, landed: DataFrame | None) -> None:
+        """Load the unfinished files in order of arrival: all, or as far as the next one that a later batch announces.
 
-        Spark cuts batches anywhere among files of the same age, and it never announces names that
-        it takes for hidden. Going by age instead makes the result independent of both. A damaged
-        file is tried again in the first batch after it has changed, as it does when its upload finishes.
+        Spark cuts batches anywhere among files of the same age. It never announces empty files, names
+        that it takes for hidden, or a damaged file that has been mended. Going by arrival instead makes
+        the result independent of all that. A damaged file is tried again once it has changed.
         """
-        (newest,) = landed.agg(F.max(F.unix_seconds("modificationTime"))).first()
-        is_due = F.unix_seconds("modified_at") <= F.lit(newest)
-        is_unannounced = F.col("path").rlike(r"(^|/)[._]|\._COPYING_$") | (F.col("n_bytes") == 0)
-        failed = self._loader.warehouse.failed_files.read()
-        files = self._archive.files().where(is_due | is_unannounced).join(failed, list(FAILED_FILES.key), "left_anti")
+        warehouse = self._loader.warehouse
+        failed = warehouse.failed_files.read()
+        files = self._archive.listing().where(~F.col("path").endswith(_UPLOAD_SUFFIX))
+        files = files.join(failed.where(~F.col("error").startswith(UNREADABLE)), list(FAILED_FILES.key), "left_anti")
         arrived = F.col("modified_at")
         if self._arrivals is not None:
             files = files.join(self._arrivals.select("path", "arrived_at"), "path", "left")
             arrived = F.coalesce("arrived_at", arrived)
-        load_files(self._archive, files.withColumn("arrived_us", F.unix_micros(arrived)), self._loader)
+        files = files.withColumn("arrived_us", F.unix_micros(arrived))
+
+        if landed is not None:
+            (newest,) = landed.agg(F.max(F.unix_seconds("modificationTime"))).first()
+            is_announced = ~F.col("path").rlike(r"(^|/)[._]") & (F.col("n_bytes") > 0)
+            later = files.where(is_announced & (F.unix_seconds("modified_at") > F.lit(newest)))
+            awaited = unfinished_files(later, warehouse.ledger.read()).join(failed, "path", "left_anti")
+            (next_arrival,) = awaited.agg(F.min("arrived_us")).first()
+            files = files if next_arrival is None else files.where(F.col("arrived_us") < next_arrival)
+        load_files(self._archive, files, self._loader)
 
 
 def in_order_of_arrival(packed_files: DataFrame, waves: int) -> list[DataFrame]:

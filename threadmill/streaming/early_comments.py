@@ -7,22 +7,26 @@ from pyspark.sql import functions as F
 from pyspark.sql.streaming import StreamingQuery
 
 from threadmill.functions.forum import SUBMISSION_PREFIX, community, linked_id
-from threadmill.functions.times import HOUR, is_dated
+from threadmill.functions.times import DAY, HOUR, is_dated
 from threadmill.layouts import Layout
 from threadmill.operators.keys import union_all
 from threadmill.operators.skew import lookup
 from threadmill.sinks.warehouse import Warehouse
 from threadmill.sources.dataset import Dataset
-from threadmill.streaming.live_table import BatchLog
+from threadmill.streaming.live_table import BATCHES_PER_COMPACTION, BatchLog
 from threadmill.streaming.runner import Feed, play, start
 from threadmill.workspace import Scratch
 
 # A submission is a row without comment_id.
 _ARRIVALS = Layout(
-    "early_comment_arrivals", "submission_id string, community string, comment_id string, author string, created bigint"
+    "early_comment_arrivals",
+    "submission_id string, community string, comment_id string, author string, created bigint",
+    partition=f"created div {DAY}",
 )
 _MATCHES = Layout(
-    "early_comments", "comment_id string, submission_id string, community string, author string, delay_seconds bigint"
+    "early_comments",
+    "comment_id string, submission_id string, community string, author string, delay_seconds bigint",
+    partition=f"batch_id div {BATCHES_PER_COMPACTION}",
 )
 
 
@@ -31,8 +35,8 @@ class EarlyComments:
 
     Either side may come any time after the other, so nothing can ever be forgotten. Spark's own
     join of two streams would hold all of that in its state store, with a whole thread under one
-    key. Here a short row of every arrival goes to a Parquet table instead, and each batch is
-    joined to that table with hot threads salted.
+    key. Here a short row of every arrival goes to a Parquet table instead, partitioned by day of
+    creation. Each batch is joined to the days that it can touch, with hot threads salted.
     """
 
     def __init__(self, submissions: DataFrame, comments: DataFrame, warehouse: Warehouse, seconds: int = HOUR):
@@ -57,8 +61,10 @@ class EarlyComments:
 
     def _add(self, posts: DataFrame, batch_id: int) -> None:
         self._arrivals.append(posts, batch_id)
-        arrived, is_new = self._arrivals.read(), F.col("batch_id") == batch_id
-        new = self._arrivals.last_batch()
+        new, is_new = self._arrivals.last_batch(), F.col("batch_id") == batch_id
+        reach = F.col("created") + F.when(F.col("comment_id").isNull(), self._seconds).otherwise(-self._seconds)
+        days = new.select(F.explode(F.sequence(F.floor(F.col("created") / DAY), F.floor(reach / DAY)))).distinct()
+        arrived = self._arrivals.read({day for (day,) in days.collect()})
         found = [self._match(new, threads=arrived), self._match(arrived.where(~is_new), threads=new)]
         self._matches.append(union_all(found), batch_id)
 

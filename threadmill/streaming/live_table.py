@@ -2,7 +2,8 @@
 
 from __future__ import annotations
 
-from collections.abc import Callable
+from collections.abc import Callable, Collection
+from dataclasses import replace
 
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
@@ -19,20 +20,22 @@ class BatchLog:
     """A table to which a stream appends rows with their ``batch_id``. A batch that runs again adds nothing."""
 
     def __init__(self, warehouse: Warehouse, layout: Layout):
-        self._table = warehouse.table(Layout(layout.name, f"{layout.ddl}, batch_id bigint"))
+        self._table = warehouse.table(replace(layout, ddl=f"{layout.ddl}, batch_id bigint", key=()))
 
-    def append(self, rows: DataFrame, batch_id: int, fold: Callable[[DataFrame], DataFrame] | None = None) -> None:
-        """Add a batch. Now and then the earlier ones are rewritten as one, reduced by ``fold`` if it is given."""
+    def append(
+        self, rows: DataFrame, batch_id: int, fold: Callable[[DataFrame], DataFrame] = lambda rows: rows
+    ) -> None:
+        """Add a batch. Now and then the partitions that have grown are compacted, and reduced by ``fold``."""
         if self._table.last_label() == str(batch_id):
             # Spark commits a batch's state only when all of its rows are read.
             rows.write.save(format="noop", mode="append")
             return
         if batch_id and batch_id % BATCHES_PER_COMPACTION == 0:
-            self._table.replace(fold(self.read()) if fold else self.read())
+            self._table.compact(fold)
         self._table.append(rows.withColumn("batch_id", F.lit(batch_id)), label=str(batch_id))
 
-    def read(self) -> DataFrame:
-        return self._table.read()
+    def read(self, partitions: Collection[int] | None = None) -> DataFrame:
+        return self._table.read(partitions=partitions)
 
     def last_batch(self) -> DataFrame:
         """The rows of the batch that was just appended, from its own files."""
@@ -51,9 +54,9 @@ class LiveTable:
     def read(self) -> DataFrame:
         return self.latest(self._log.read()).select(*self._layout.columns)
 
-    def versions(self, before_batch: int) -> DataFrame:
-        """Every version of every row that earlier batches wrote."""
-        return self._log.read().where(F.col("batch_id") < before_batch)
+    def versions(self, before_batch: int, partitions: Collection[int] | None = None) -> DataFrame:
+        """Every version of every row that earlier batches wrote, in all partitions or in these."""
+        return self._log.read(partitions).where(F.col("batch_id") < before_batch)
 
     def latest(self, versions: DataFrame) -> DataFrame:
         # A batch writes a key once, so the columns are picked from the same row.

@@ -30,12 +30,15 @@ def start(writer: DataStreamWriter, warehouse: Warehouse, name: str, interval: s
     """Start a stream, or restart it from the state that the warehouse keeps under this name.
 
     With an ``interval`` such as ``"1 minute"`` it runs until it is stopped. Without one it works
-    off what has arrived and ends. Unless the session says otherwise, state is kept in RocksDB, in
-    one partition per core.
+    off what has arrived and ends. Unless the session says otherwise, state is kept in RocksDB. Its
+    number of partitions is fixed at the first start: ``spark.sql.shuffle.partitions`` on a cluster,
+    which may grow, and one per core on a single machine that leaves that unset.
     """
     spark = warehouse.spark
     trigger = {"processingTime": interval} if interval else {"availableNow": True}
-    with _defaults(spark, _STATE_SETTINGS | {"spark.sql.shuffle.partitions": spark.sparkContext.defaultParallelism}):
+    context = spark.sparkContext
+    per_core = {"spark.sql.shuffle.partitions": context.defaultParallelism}
+    with _defaults(spark, _STATE_SETTINGS | (per_core if context.master.startswith("local") else {})):
         return writer.trigger(**trigger).start(checkpointLocation=(warehouse.root / "streams" / name).uri)
 
 

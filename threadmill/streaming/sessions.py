@@ -2,12 +2,12 @@
 
 from __future__ import annotations
 
-from pyspark.sql import DataFrame, SparkSession, Window
+from pyspark.sql import DataFrame, SparkSession, Window, WindowSpec
 from pyspark.sql import functions as F
 from pyspark.sql.streaming import StreamingQuery
 
 from threadmill.functions.forum import is_named
-from threadmill.functions.times import is_dated
+from threadmill.functions.times import DAY, is_dated
 from threadmill.layouts import Layout
 from threadmill.operators.keys import union_all
 from threadmill.operators.skew import lookup
@@ -17,12 +17,14 @@ from threadmill.streaming.live_table import LiveTable
 from threadmill.streaming.runner import Feed, play, start
 from threadmill.workspace import Scratch
 
-# One row per session and thread. A row without comments stands for one that moved to another session.
+# One row per session, day and thread. A row without comments stands for one that moved to another session.
 _SESSION_THREADS = Layout(
     "author_sessions",
     "author string, session_start bigint, link_id string, last_comment bigint, n_comments bigint",
     key=("author", "session_start", "link_id"),
+    partition=f"session_start div {DAY}",
 )
+_SLOT = ["author", "day", "slot"]
 
 
 class AuthorSessions:
@@ -32,6 +34,8 @@ class AuthorSessions:
     an author to one task. Here each batch is merged into a table instead, and rewrites only the
     sessions that it touches. Comments are first reduced to time slots as long as the gap, which
     cannot span two sessions, so even an account that never pauses has few rows to put in order.
+
+    The table cuts sessions at midnight, so a batch reads only its own days. ``read`` joins them again.
     """
 
     def __init__(self, comments: DataFrame, warehouse: Warehouse, gap_seconds: int = 1800):
@@ -47,17 +51,22 @@ class AuthorSessions:
 
     def read(self) -> DataFrame:
         """The sessions so far, open ones included."""
-        return self._table.read().where("n_comments > 0").groupBy("author", "session_start").agg(
+        pieces = self._table.read().where("n_comments > 0").withColumnRenamed("session_start", "first")
+        spans = pieces.groupBy("author", "first").agg(F.max("last_comment").alias("last"))
+        starts = self._with_merged_start(spans, Window.partitionBy("author").orderBy("first"))
+        overnight = starts.where("merged_start < first").select("author", "first", "merged_start")
+        joined = lookup(pieces, overnight, ["author", "first"], spread_by=["link_id"])
+        return joined.groupBy("author", F.coalesce("merged_start", "first").alias("session_start")).agg(
             F.max("last_comment").alias("session_end"),
             F.sum("n_comments").alias("n_comments"),
-            F.count("link_id").alias("n_threads"),
+            F.count_distinct("link_id").alias("n_threads"),
         )
 
     def add(self, comments: DataFrame, batch_id: int) -> None:
         """Merge one batch into the sessions of the batches before it; doing so twice changes nothing."""
         with Scratch(self._warehouse.spark) as scratch:
             pieces = scratch.save(self._pieces(comments, batch_id))
-            placed = lookup(pieces, self._touched_slots(pieces), ["author", "slot"], "inner", spread_by=["link_id"])
+            placed = lookup(pieces, self._touched_slots(pieces), _SLOT, "inner", spread_by=["link_id"])
             new_and_old_place = """inline(array(
                 (merged_start AS session_start, n_comments),
                 (IF(is_new, merged_start, session_start) AS session_start, 0L AS n_comments)))"""
@@ -68,38 +77,42 @@ class AuthorSessions:
             self._table.upsert(changes, batch_id)
 
     def _pieces(self, comments: DataFrame, batch_id: int) -> DataFrame:
-        """The batch per author, slot and thread, together with the known sessions of its authors."""
+        """The batch per author, slot and thread, together with the known sessions of its authors on its days."""
         created = F.unix_seconds("created_utc")
-        new = comments.groupBy("author", "link_id", F.floor(created / self._gap).alias("slot")).agg(
+        comments = comments.withColumns({"day": F.floor(created / DAY), "slot": F.floor(created / self._gap)})
+        new = comments.groupBy(*_SLOT, "link_id").agg(
             F.min(created).alias("session_start"),
             F.max(created).alias("last_comment"),
             F.count("*").alias("n_comments"),
         )
-        authors = comments.select("author").distinct()
-        earlier = lookup(
-            self._table.versions(batch_id), authors, ["author"], "left_semi", spread_by=_SESSION_THREADS.key
-        )
+        days = {day for (day,) in comments.select("day").distinct().collect()}
+        versions = self._table.versions(batch_id, days).withColumn("day", F.expr(_SESSION_THREADS.partition))
+        active = comments.select("author", "day").distinct()
+        earlier = lookup(versions, active, active.columns, "left_semi", spread_by=_SESSION_THREADS.key)
         known = self._table.latest(earlier).where("n_comments > 0")
         pieces = union_all([known.withColumn("slot", F.floor(F.col("session_start") / self._gap)), new])
         return pieces.withColumn("is_new", F.col("batch_id").isNull())
 
     def _touched_slots(self, pieces: DataFrame) -> DataFrame:
         """The ``merged_start`` of every slot that belongs to a session with new comments."""
-        slots = pieces.groupBy("author", "slot").agg(
+        slots = pieces.groupBy(*_SLOT).agg(
             F.min("session_start").alias("first"),
             F.max("last_comment").alias("last"),
             F.bool_or("is_new").alias("is_new"),
         )
-        in_time = Window.partitionBy("author").orderBy("slot")
-        silence = F.col("first") - F.max("last").over(in_time.rowsBetween(Window.unboundedPreceding, -1))
         return (
-            slots.withColumn("opening", F.when(silence <= self._gap, None).otherwise(F.col("first")))
-            .withColumn("merged_start", F.max("opening").over(in_time))
-            .withColumn("is_touched", F.bool_or("is_new").over(Window.partitionBy("author", "merged_start")))
+            self._with_merged_start(slots, Window.partitionBy("author", "day").orderBy("slot"))
+            .withColumn("is_touched", F.bool_or("is_new").over(Window.partitionBy("author", "day", "merged_start")))
             .where("is_touched")
-            .select("author", "slot", "merged_start")
+            .select(*_SLOT, "merged_start")
         )
 
+    def _with_merged_start(self, spans: DataFrame, in_time: WindowSpec) -> DataFrame:
+        """Give spans of activity, from ``first`` to ``last``, the start of the session that they are part of."""
+        silence = F.col("first") - F.max("last").over(in_time.rowsBetween(Window.unboundedPreceding, -1))
+        opened = spans.withColumn("opening", F.when(silence <= self._gap, None).otherwise(F.col("first")))
+        return opened.withColumn("merged_start", F.max("opening").over(in_time))
+
 
 def stream_author_sessions(spark: SparkSession, data_dir: str) -> DataFrame:
     """Stream the stored comments, with restarts, into each author's sessions of activity."""
