@@ -27,7 +27,7 @@ def is_held_out(row: dict) -> bool:
     return row["id"].endswith(tuple("0123456"))
 
 
-@pytest.mark.parametrize(("tables", "margin"), [("awkward_dir", -1), ("sample_dir", 0.1), ("large_dir", 0.25)])
+@pytest.mark.parametrize(("tables", "margin"), [("awkward_dir", None), ("sample_dir", 0.1), ("large_dir", 0.25)])
 def test_text_tells_the_community(spark, request, caplog, tables, margin):
     data_dir = request.getfixturevalue(tables)
     usable = [
@@ -43,7 +43,8 @@ def test_text_tells_the_community(spark, request, caplog, tables, margin):
     )
     assert {row.predicted for row in rows} <= set(learnt)
     baseline = np.mean([row.community == learnt.most_common(1)[0][0] for row in rows])
-    assert np.mean([row.community == row.predicted for row in rows]) >= baseline + margin
+    # The awkward tables are random, so nothing can be learnt from them.
+    assert margin is None or np.mean([row.community == row.predicted for row in rows]) >= baseline + margin
     assert "held-out accuracy" in caplog.text
 
 
@@ -117,7 +118,10 @@ def test_planted_clusters_are_found_despite_an_account_that_posts_everywhere(spa
             {"author": str(author), "subreddit": name, "created_utc": JULY + dice.randrange(999)} for name in names
         ]
     found = defaultdict(set)
-    for row in cluster_communities(frame(spark, SUMMARY, rows)).collect():
+    clustered = cluster_communities(frame(spark, SUMMARY, rows))
+    at_other_times = frame(spark, SUMMARY, [row | {"created_utc": JULY + dice.randrange(9)} for row in reversed(rows)])
+    assert rows_of(cluster_communities(at_other_times)) == rows_of(clustered)
+    for row in clustered.collect():
         found[row.cluster, row.cluster_size].add(row.community)
     assert sorted(found.values(), key=min) == sorted([*groups, {"apart"}], key=min)
     assert all(name in members and size == len(members) for (name, size), members in found.items())
@@ -149,15 +153,20 @@ def test_planted_topics_are_found(spark):
 
 
 @pytest.mark.parametrize("tables", ["sample_dir", "awkward_dir"])
-def test_topic_shares_sum_to_one(spark, request, tables):
+def test_topic_shares_sum_to_one_and_cover_every_submission(spark, request, tables):
+    stored = table_rows(request.getfixturevalue(tables), "stored_submissions")
     topics = submission_topics(spark, request.getfixturevalue(tables))
+    n_placed = sum(plain_python.is_dated(row) and row["subreddit"] is not None for row in stored)
+    assert topics.where("topic = 0").groupBy().sum("submissions").first()[0] == n_placed
     shares = topics.groupBy("community", "created_month").sum("share")
     assert {round(row[2], 6) for row in shares.collect()} == {1}
 
 
-def test_topics_do_not_depend_on_the_order_of_the_rows(spark, sample_dir):
+def test_topics_depend_neither_on_the_order_of_the_rows_nor_on_the_cores(spark, sample_dir, monkeypatch):
     submissions = spark.read.parquet(f"{sample_dir}/stored_submissions.parquet")
-    first, second = (topic_shares(rows, attempts=1) for rows in (submissions, submissions.repartition(3, "title")))
+    first = topic_shares(submissions, attempts=1)
+    monkeypatch.setattr(type(spark.sparkContext), "defaultParallelism", 2)
+    second = topic_shares(submissions.repartition(3, "title"), attempts=1)
     assert rows_of(first, "community", "topic", "top_terms") == rows_of(second, "community", "topic", "top_terms")
 
 
@@ -182,6 +191,14 @@ def test_a_program_scores_above_a_busy_person(spark):
     assert rows_of(scored, "author", "n_posts", "likely_automated") == expected
 
 
+def test_slow_schedules_are_regular_and_scattered_pairs_are_not(spark):
+    fortnightly = [("fortnightly", JULY + 14 * 86400 * step) for step in range(12)]
+    pairs = [("pairs", JULY + 86400 * day + second) for day in (0, 20, 95, 130, 260, 281) for second in (0, 60)]
+    rows = [{"author": author, "created_utc": time} for author, time in fortnightly + pairs]
+    scored = score_automation(frame(spark, SUBMISSIONS, []), frame(spark, COMMENTS, rows))
+    assert rows_of(scored, "author", "regularity") == [("fortnightly", 1.0), ("pairs", 0.0)]
+
+
 @pytest.mark.parametrize("tables", ["sample_dir", "large_dir"])
 def test_the_account_that_repeats_itself_most_is_flagged(spark, request, tables):
     data_dir = request.getfixturevalue(tables)

@@ -19,7 +19,7 @@ AUTOMATED_FROM = 0.45
 
 # The spread signal is full for an even spread over this many communities.
 _WIDEST_SPREAD = 50
-# Pauses are measured within periods of 2^20 seconds, about 12 days, which bounds each window.
+# Pauses are measured within periods of 2^20 seconds, about 12 days, and then between those, which bounds each window.
 _PERIOD_BITS = 20
 _LEAST_PAUSES = 5
 
@@ -73,10 +73,16 @@ def _variety(written: DataFrame) -> DataFrame:
 
 def _regularity(written: DataFrame) -> DataFrame:
     moments = written.select("author", "second").dropna().distinct()
-    period = Window.partitionBy("author", F.shiftright("second", _PERIOD_BITS)).orderBy("second")
-    pauses = moments.withColumn("pause", F.col("second") - F.lag("second").over(period))
+    moments = moments.withColumn("period", F.shiftright("second", _PERIOD_BITS))
+    in_period = Window.partitionBy("author", "period").orderBy("second")
+    within = moments.select("author", (F.col("second") - F.lag("second").over(in_period)).alias("pause"))
+    periods = moments.groupBy("author", "period").agg(F.min("second").alias("first"), F.max("second").alias("last"))
+    between = periods.select(
+        "author", F.col("first") - F.lag("last").over(Window.partitionBy("author").orderBy("period"))
+    )
     steadiness = F.greatest(1 - F.stddev("pause") / F.avg("pause"), F.lit(0.0))
-    return pauses.groupBy("author").agg(F.when(F.count("pause") >= _LEAST_PAUSES, steadiness).alias("regularity"))
+    regularity = F.when(F.count("pause") >= _LEAST_PAUSES, steadiness).alias("regularity")
+    return within.union(between).groupBy("author").agg(regularity)
 
 
 def automated_accounts(spark: SparkSession, data_dir: str) -> DataFrame:

@@ -1,8 +1,8 @@
-"""Find groups of communities between which the same authors move."""
+"""Find groups of communities that share their authors."""
 
 from __future__ import annotations
 
-from pyspark.sql import DataFrame, SparkSession, Window
+from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from threadmill.functions.forum import community, is_named
@@ -11,9 +11,6 @@ from threadmill.operators.skew import lookup
 from threadmill.sources.dataset import Dataset
 from threadmill.workspace import Scratch, materialize
 
-# An author with more communities than this walks them as several trails, which bounds each window.
-TRAIL_LENGTH = 1000
-
 
 def memberships(summary: DataFrame) -> DataFrame:
     """One row per named ``author`` and ``community``, with the time at which they ``joined`` it."""
@@ -21,45 +18,34 @@ def memberships(summary: DataFrame) -> DataFrame:
     return named.groupBy("author", community()).agg(F.min("created_utc").alias("joined"))
 
 
-def audience_graph(members: DataFrame) -> DataFrame:
-    """Link each of an author's communities to the one that they joined next; ``weight`` counts the authors.
-
-    Every membership takes part, and in two links at most. So the graph grows only as the
-    memberships do, and an account that posts everywhere cannot tie everything to everything.
-    """
-    n_trails = F.ceil(F.col("count") / TRAIL_LENGTH).alias("n_trails")
-    far_travellers = members.groupBy("author").count().select("author", n_trails).where("n_trails > 1")
-    trail = Window.partitionBy("author", F.pmod(F.xxhash64("community"), "n_trails")).orderBy("joined", "community")
-    walked = lookup(members, far_travellers, ["author"], spread_by=["community"])
-    links = walked.withColumn("next", F.lead("community").over(trail)).selectExpr(
-        "stack(3, community, next, 1, next, community, 1, community, community, 0) AS (node, other, weight)"
-    )
-    return links.dropna().groupBy("node", "other").agg(F.sum("weight").alias("weight"))
+def audience_clusters(members: DataFrame, scratch: Scratch) -> DataFrame:
+    """Each ``community`` of the memberships with its ``cluster``. Only who posts where matters, not when."""
+    pairs = members.selectExpr("author AS member", "community AS node")
+    return cluster_by_modularity(pairs, scratch).withColumnRenamed("node", "community")
 
 
 def cluster_communities(summary: DataFrame) -> DataFrame:
     """Each community with its ``cluster``, which is named after its member with the most authors.
 
-    ``cohesion`` is the share of a community's links that stay within its cluster; null without links.
+    ``cohesion`` is the share of its authors' other communities that lie in its cluster, as a mean over
+    those authors who have others; null if none has.
     """
     with Scratch(summary.sparkSession) as scratch:
-        members = scratch.save(memberships(summary))
-        graph = scratch.save(audience_graph(members))
-        clusters = cluster_by_modularity(graph, scratch)
-
-        near = lookup(graph, clusters, ["node"], spread_by=["other"])
-        both = lookup(near, clusters.toDF("other", "other_cluster"), ["other"], spread_by=["node"], probe=graph)
-        cohesion = F.expr("try_divide(sum(IF(cluster = other_cluster, weight, 0)), sum(weight)) AS cohesion")
-        audiences = members.groupBy(F.col("community").alias("node")).agg(F.count("*").alias("authors"))
-        described = scratch.save(both.groupBy("node", "cluster").agg(cohesion).join(audiences, "node"))
+        members = scratch.save(memberships(summary).drop("joined"))
+        placed = scratch.save(lookup(members, audience_clusters(members, scratch), ["community"], spread_by=["author"]))
+        within = placed.groupBy("author", "cluster").agg(F.count("*").alias("n_within"))
+        overall = placed.groupBy("author").agg(F.count("*").alias("n_overall"))
+        counted = lookup(placed, within, ["author", "cluster"], spread_by=["community"])
+        counted = lookup(counted, overall, ["author"], spread_by=["community"], probe=placed)
+        cohesion = F.expr("round(avg(try_divide(n_within - 1, n_overall - 1)), 9) AS cohesion")
+        described = scratch.save(counted.groupBy("community", "cluster").agg(F.count("*").alias("authors"), cohesion))
 
         names = described.groupBy("cluster").agg(
-            F.min(F.struct(-F.col("authors"), "node"))["node"].alias("name"), F.count("*").alias("cluster_size")
-        )
-        named = lookup(described, names, ["cluster"], spread_by=["node"])
-        return materialize(
-            named.selectExpr("node AS community", "name AS cluster", "cluster_size", "authors", "cohesion")
+            F.min(F.struct(-F.col("authors"), "community"))["community"].alias("name"),
+            F.count("*").alias("cluster_size"),
         )
+        named = lookup(described, names, ["cluster"], spread_by=["community"])
+        return materialize(named.selectExpr("community", "name AS cluster", "cluster_size", "authors", "cohesion"))
 
 
 def subreddit_clusters(spark: SparkSession, data_dir: str) -> DataFrame:

@@ -5,13 +5,13 @@ from __future__ import annotations
 import logging
 import math
 
-from pyspark.ml import Pipeline
 from pyspark.ml.classification import LogisticRegression, LogisticRegressionModel
 from pyspark.ml.evaluation import BinaryClassificationEvaluator
-from pyspark.ml.feature import FeatureHasher
 from pyspark.ml.functions import vector_to_array
+from pyspark.ml.linalg import VectorUDT
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
+from pyspark.sql.types import StructType
 
 from threadmill.functions.forum import community
 from threadmill.functions.times import DAY, dated_seconds, is_dated, utc_day
@@ -25,26 +25,46 @@ DISCUSSION_COMMENTS = 5
 
 # The variance of the Gaussian prior on each coefficient, which keeps rare authors and domains near 0.
 _PRIOR_VARIANCE = 0.2
-_MOST_HASH_BITS = 16
+# Each kind of name is hashed into a range of features of its own, whatever the size of the table.
+HASH_RANGES = {"community": 1 << 18, "poster": 1 << 19, "site": 1 << 18}
 # Lengths are measured against this one, since features near 0 make the fit converge sooner.
 _TYPICAL_LENGTH = 40
 
 
-def _features() -> dict[str, Column]:
-    """What is known when a submission is posted. The hasher skips nulls and accepts unseen values."""
+def _names() -> dict[str, Column]:
+    """Where a submission is posted, by whom and what it links to."""
+    return {"community": community(), "poster": F.col("author"), "site": F.lower("domain")}
+
+
+def _measures() -> dict[str, Column]:
+    """What else is known when it is posted, as numbers that each have a feature to themselves; 0 if unknown."""
     time_of_day = dated_seconds() * (2 * math.pi / DAY)
-    return {
-        "community": community(),
-        "poster": F.col("author"),
-        "site": F.lower("domain"),
+    measures = {
         "is_text_post": F.col("is_self"),
         "asks_question": F.col("title").contains("?"),
         "title_length": F.log10((F.length("title") + 1) / _TYPICAL_LENGTH),
         "text_length": F.log10((F.length("selftext") + 1) / _TYPICAL_LENGTH),
-        "weekday": F.when(is_dated(), F.weekday(utc_day()).cast("string")),
         "daytime_sin": F.sin(time_of_day),
         "daytime_cos": F.cos(time_of_day),
+        **{f"weekday_{day}": F.when(is_dated(), F.weekday(utc_day()) == day) for day in range(7)},
     }
+    return {name: F.coalesce(value.cast("double"), F.lit(0.0)) for name, value in measures.items()}
+
+
+def _feature_vector() -> Column:
+    """The measures, followed by a 1 in the range of each name that is known.
+
+    MLlib's assembler would describe each of the million features in the schema, so the sparse vector is spelled out.
+    """
+    values = list(_measures().values())
+    indices, size = [F.lit(place) for place in range(len(values))], len(values)
+    for kind, name in _names().items():
+        indices.append(size + F.pmod(F.hash(name), F.lit(HASH_RANGES[kind])))
+        values.append(name.isNotNull().cast("double"))
+        size += HASH_RANGES[kind]
+    fields = {"type": F.lit(0), "size": F.lit(size), "indices": F.array(*indices), "values": F.array(*values)}
+    sparse = F.struct(*(value.alias(name) for name, value in fields.items())).alias("vector")
+    return F.from_json(F.to_json(F.struct(sparse)), StructType().add("vector", VectorUDT()))["vector"]
 
 
 def discussion_chances(training: DataFrame, candidates: DataFrame) -> DataFrame:
@@ -53,14 +73,10 @@ def discussion_chances(training: DataFrame, candidates: DataFrame) -> DataFrame:
     if n_discussed in (0, n_rows):
         return candidates.withColumn("probability", F.lit((n_discussed + 1) / (n_rows + 2)))
 
-    features = _features()
-    hash_bits = min(n_rows.bit_length() + 2, _MOST_HASH_BITS)
-    stages = [
-        FeatureHasher(inputCols=list(features), outputCol="features", numFeatures=2**hash_bits),
-        LogisticRegression(regParam=1 / (_PRIOR_VARIANCE * n_rows), standardization=False, maxIter=30, tol=1e-4),
-    ]
-    model = Pipeline(stages=stages).fit(training.withColumns(features | {"label": F.col("discussed").cast("double")}))
-    _drop_training_summary(model.stages[-1], training.sparkSession)
+    features = {"features": _feature_vector()}
+    learner = LogisticRegression(regParam=1 / (_PRIOR_VARIANCE * n_rows), standardization=False, maxIter=30, tol=1e-4)
+    model = learner.fit(training.withColumns(features | {"label": F.col("discussed").cast("double")}))
+    _drop_training_summary(model, training.sparkSession)
     # Rounding hides the last bits, which depend on the order in which gradients were summed.
     probability = F.round(vector_to_array("probability")[1], 6).alias("probability")
     return model.transform(candidates.withColumns(features)).select(*candidates.columns, probability)

@@ -12,8 +12,7 @@ from pyspark.sql import Column, DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
 from threadmill.functions.times import is_dated
-from threadmill.models.clusters import audience_graph, memberships
-from threadmill.operators.modularity import cluster_by_modularity
+from threadmill.models.clusters import audience_clusters, memberships
 from threadmill.operators.skew import lookup, running_total_by_range
 from threadmill.sources.dataset import Dataset
 from threadmill.workspace import Scratch, concurrently, materialize
@@ -35,8 +34,7 @@ class Recommender:
     """
 
     def __init__(self, members: DataFrame, scratch: Scratch):
-        clusters = cluster_by_modularity(scratch.save(audience_graph(members)), scratch)
-        shelf_of = clusters.selectExpr("node AS community", "concat('cluster ', cluster) AS shelf")
+        shelf_of = audience_clusters(members, scratch).selectExpr("community", "concat('cluster ', cluster) AS shelf")
         shelved = lookup(members.select("author", "community"), shelf_of, ["community"], spread_by=["author"])
         self._members, counts = scratch.save_measured(shelved, memberships=F.count("*"))
         self._forum_weight = CURIOSITY / max(counts["memberships"], 1)
@@ -92,7 +90,7 @@ def suggest_and_evaluate(summary: DataFrame) -> DataFrame:
     with Scratch(summary.sparkSession) as scratch:
         members = scratch.save(memberships(summary.where(is_dated())))
         hidden, counts = scratch.save_measured(latest_memberships(members), hidden=F.count("*"))
-        model = Recommender(members.join(hidden, hidden.columns, "left_anti"), scratch)
+        model = Recommender(scratch.save(members.join(hidden, hidden.columns, "left_anti")), scratch)
 
         def hit_rate(suggested: DataFrame) -> float:
             return suggested.join(hidden, hidden.columns, "left_semi").count() / max(counts["hidden"], 1)

@@ -33,7 +33,7 @@ _ANY_TEXT = ""
 class NaiveBayes:
     """A model that is a table, so neither the vocabulary nor the number of communities has to fit one machine.
 
-    ``evidence`` gives for each ``term`` the ``votes`` of the communities that favour it. All others
+    ``evidence`` has a row for each ``term`` and each community that favours it. All others
     are taken to use it at the overall rate, which adds nothing to their score. So the best community
     either favours a term of the text or is the ``commonest``, and only those are scored.
     """
@@ -59,16 +59,20 @@ class NaiveBayes:
             _favoured_terms(counts.where(~is_text), classes, overall["n_terms"]),
             commonest.withColumns({"term": F.lit(_ANY_TEXT), "points": F.lit(0)}),
         ]
-        vote = F.struct(F.col("community").alias("predicted"), "prior", "points")
-        evidence = union_all(votes).groupBy("term").agg(F.collect_list(vote).alias("votes"))
+        evidence = union_all(votes).selectExpr("term", "community AS predicted", "prior", "points")
         return cls(scratch.save(evidence), overall["commonest"])
 
-    def predict(self, texts: DataFrame) -> DataFrame:
-        """``id`` and ``predicted`` for rows of ``id`` and ``body``; no rows if nothing was learnt."""
-        matched = lookup(_term_uses(texts), self.evidence, ["term"], spread_by=["id"])
-        votes = matched.select("id", F.inline("votes"))
-        scored = votes.groupBy("id", "predicted").agg((F.max("prior") + F.sum("points")).alias("score"))
-        return first_per_key(scored, ["id"], [-F.col("score"), "predicted"]).drop("score")
+    def predict(self, texts: DataFrame, scratch: Scratch) -> DataFrame:
+        """Rows of ``id`` and ``body`` with ``predicted`` in place of the body; null if nothing was learnt.
+
+        Each distinct body is scored once. Its votes are shuffled by text, so one stage sums them and picks the winner.
+        """
+        keyed = texts.withColumn("text_key", F.unhex(F.md5("body")))
+        uses = _term_uses(keyed.select("text_key", "body").distinct()).drop("body")
+        votes = lookup(uses, self.evidence, ["term"], "inner", spread_by=["text_key"]).repartition("text_key")
+        scored = votes.groupBy("text_key", "predicted").agg((F.max("prior") + F.sum("points")).alias("score"))
+        winners = scratch.save(first_per_key(scored, ["text_key"], [-F.col("score"), "predicted"]).drop("score"))
+        return lookup(keyed.drop("body"), winners, ["text_key"], spread_by=["id"]).drop("text_key")
 
 
 def _term_uses(texts: DataFrame) -> DataFrame:
@@ -102,7 +106,7 @@ def classify_held_out(comments: DataFrame) -> DataFrame:
     with Scratch(comments.sparkSession) as scratch:
         model = NaiveBayes.learn(examples.where(~is_held_out()), scratch)
         predictions, shares = materialize_measured(
-            held_out.drop("body").join(model.predict(held_out), "id", "left"),
+            model.predict(held_out, scratch),
             accuracy=F.avg((F.col("community") == F.col("predicted")).cast("int")),
             baseline=F.avg((F.col("community") == F.lit(model.commonest)).cast("int")),
         )

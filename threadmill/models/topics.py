@@ -2,12 +2,13 @@
 
 from __future__ import annotations
 
+import math
 from functools import partial
 from operator import itemgetter
 
 import numpy as np
 from pyspark.ml.clustering import LDA, LDAModel
-from pyspark.ml.feature import CountVectorizerModel
+from pyspark.ml.feature import HashingTF
 from pyspark.ml.functions import vector_to_array
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
@@ -16,19 +17,23 @@ from threadmill.functions.forum import community, is_removed
 from threadmill.functions.text import terms
 from threadmill.functions.times import is_dated, utc_month
 from threadmill.operators.audit import empty_frame
+from threadmill.operators.keys import first_per_key
 from threadmill.operators.skew import lookup, spread
 from threadmill.sources.dataset import Dataset
 from threadmill.workspace import Scratch, concurrently, materialize
 
-# The model is a matrix of topics by terms that every task holds, so its vocabulary is bounded.
-VOCABULARY_SIZE = 20_000
+# The model is a matrix of topics by features that every task holds, so all terms are hashed into this many.
+N_FEATURES = 1 << 16
 # Terms in more than this share of the texts are the stop words of whatever language they are in.
 COMMONEST_SHARE = 0.1
 # One submission is too short to show which terms belong together, so the model learns from pools
 # of about this many of the same community (Mehrotra, Sanner, Buntine and Xie, 2013).
 TEXTS_PER_POOL = 25
 
-_POOLS_PER_CORE_AND_STEP = 16
+_TEXTS_PER_TASK = 100_000
+# Every step takes all pools. The first also replaces the random start entirely, and the prior is small, because
+# otherwise the features that no term uses would outweigh the texts.
+_LEARNER_SETTINGS = {"subsamplingRate": 1.0, "learningOffset": 1e-6, "topicConcentration": 1e-3}
 _LABEL_TERMS = 8
 _RESULT_TYPES = {
     "community": "string",
@@ -43,8 +48,9 @@ _RESULT_TYPES = {
 def topic_shares(submissions: DataFrame, n_topics: int = 12, steps: int = 15, attempts: int = 3) -> DataFrame:
     """Per community, month and topic: the terms that mark the topic, and its mean ``share`` in the submissions.
 
-    The shares of a community and month sum to 1. A submission takes part if it is dated, has a
-    subreddit, and uses a term of the vocabulary in its title or text.
+    Every dated submission with a subreddit counts; one with nothing but stop words has the same share of
+    each topic. The shares of a community and month sum to 1. Every step of the learner covers all
+    texts, in a partitioning that depends on their number alone, so any cluster finds the same topics.
     """
     spark = submissions.sparkSession
     placed = spread(submissions.where(is_dated() & F.col("subreddit").isNotNull()), "id")
@@ -52,69 +58,66 @@ def topic_shares(submissions: DataFrame, n_topics: int = 12, steps: int = 15, at
     texts = placed.select("id", community(), utc_month().alias("created_month"), terms(text).alias("terms"))
     with Scratch(spark) as scratch:
         texts, counts = scratch.save_measured(texts, texts=F.count("*"))
-        if not (vocabulary := _vocabulary(texts, counts["texts"])):
+        if not counts["texts"]:
             return empty_frame(spark, _RESULT_TYPES)
-        counter = _term_counter(spark, vocabulary)
-        learners = [LDA(k=n_topics, maxIter=steps, seed=seed, learningOffset=1.0) for seed in range(attempts)]
-        model = _best_fit(learners, counter.transform(_pools(texts, scratch)), counts["texts"])
-
-        bags = counter.transform(texts).where(F.size(F.unwrap_udt("features")["values"]) > 0)
-        mixture = F.posexplode(vector_to_array("topicDistribution")).alias("topic", "share")
-        top_terms = F.lit(_labels(model.topicsMatrix().toArray(), vocabulary))[F.col("topic")]
+        texts = _without_stop_words(texts, counts["texts"])
+        counter = HashingTF(inputCol="terms", outputCol="features", numFeatures=N_FEATURES)
+        learners = [LDA(k=n_topics, maxIter=steps, seed=seed, **_LEARNER_SETTINGS) for seed in range(attempts)]
+        model = _best_fit(learners, counter.transform(_pools(texts, counts["texts"], scratch)))
+
+        mixture = F.when(F.size("terms") > 0, vector_to_array("topicDistribution"))
+        shares = F.posexplode(mixture.otherwise(F.lit([1 / n_topics] * n_topics))).alias("topic", "share")
+        top_terms = F.lit(_labels(model.topicsMatrix().toArray(), _feature_names(texts, counter)))[F.col("topic")]
         return materialize(
-            model.transform(bags)
-            .select("community", "created_month", mixture)
+            model.transform(counter.transform(texts))
+            .select("community", "created_month", shares)
             .groupBy("community", "created_month", "topic")
             .agg(top_terms.alias("top_terms"), F.count("*").alias("submissions"), F.avg("share").alias("share"))
         )
 
 
-def _vocabulary(texts: DataFrame, n_texts: int) -> list[str]:
-    """The most used terms, in a fixed order. MLlib's own choice orders ties at random, so reruns would differ."""
+def _without_stop_words(texts: DataFrame, n_texts: int) -> DataFrame:
+    """There can be no more stop words than the distinct terms of an average text, divided by ``COMMONEST_SHARE``."""
     usage = texts.select(F.explode(F.array_distinct("terms")).alias("term")).groupBy("term").count()
-    telling = usage.where(F.col("count").between(2, max(COMMONEST_SHARE * n_texts, 2)))
-    return [row.term for row in telling.orderBy(F.desc("count"), "term").take(VOCABULARY_SIZE)]
+    stop_words = [row.term for row in usage.where(F.col("count") > max(COMMONEST_SHARE * n_texts, 2)).collect()]
+    return texts.withColumn("terms", F.filter("terms", lambda term: ~term.isin(stop_words)))
 
 
-def _term_counter(spark: SparkSession, vocabulary: list[str]) -> CountVectorizerModel:
-    # from_vocabulary would hand the terms to the JVM one call at a time, which takes seconds.
-    jvm = spark.sparkContext._jvm
-    all_terms = jvm.java.util.regex.Pattern.compile(" ").split(" ".join(vocabulary))
-    counter = CountVectorizerModel(jvm.org.apache.spark.ml.feature.CountVectorizerModel(all_terms))
-    return counter.setInputCol("terms").setOutputCol("features")
+def _feature_names(texts: DataFrame, counter: HashingTF) -> dict[int, str]:
+    """The most used term of each feature that has one."""
+    usage = texts.select(F.explode("terms").alias("term")).groupBy("term").count()
+    hashed = counter.transform(usage.withColumn("terms", F.array("term")))
+    placed = hashed.select(F.unwrap_udt("features")["indices"][0].alias("feature"), "term", "count")
+    return dict(first_per_key(placed, ["feature"], [-F.col("count"), "term"]).drop("count").collect())
 
 
-def _pools(texts: DataFrame, scratch: Scratch) -> DataFrame:
-    """The pooled ``terms``, in a fixed order because the learner draws its steps by position."""
+def _pools(texts: DataFrame, n_texts: int, scratch: Scratch) -> DataFrame:
+    """The pooled ``terms``, in a fixed order because the learner draws its starting values by position."""
     n_pools = texts.groupBy("community").agg(F.ceil(F.count("*") / TEXTS_PER_POOL).alias("n_pools"))
     dealt = lookup(texts, n_pools, ["community"], spread_by=["id"])
     pools = dealt.groupBy(F.xxhash64("community", F.pmod(F.xxhash64("id"), "n_pools")).alias("pool"))
     pooled = scratch.save(pools.agg(F.flatten(F.collect_list("terms")).alias("terms")))
-    return pooled.repartition(texts.sparkSession.sparkContext.defaultParallelism, "pool").sortWithinPartitions("pool")
-
+    return pooled.repartition(math.ceil(n_texts / _TEXTS_PER_TASK), "pool").sortWithinPartitions("pool")
 
-def _best_fit(learners: list[LDA], pools: DataFrame, n_texts: int) -> LDAModel:
-    """The likeliest of several fits, since one can get stuck with two themes in a topic.
 
-    Each step of the online learner takes just enough pools to occupy the cluster.
-    """
-    texts_per_step = pools.sparkSession.sparkContext.defaultParallelism * _POOLS_PER_CORE_AND_STEP * TEXTS_PER_POOL
-    step_share = min(1.0, texts_per_step / n_texts)
+def _best_fit(learners: list[LDA], pools: DataFrame) -> LDAModel:
+    """The likeliest of several fits, since one can get stuck with two themes in a topic."""
 
     def fit(learner: LDA) -> tuple[float, LDAModel]:
-        model = learner.setSubsamplingRate(step_share).fit(pools)
+        model = learner.fit(pools)
         return model.logLikelihood(pools), model
 
     fits = concurrently(pools.sparkSession, {learner.uid: partial(fit, learner) for learner in learners})
     return max(fits.values(), key=itemgetter(0))[1]
 
 
-def _labels(weights: np.ndarray, vocabulary: list[str]) -> list[str]:
+def _labels(weights: np.ndarray, names: dict[int, str]) -> list[str]:
     """For each topic, the terms that are both frequent in it and rare in the others."""
-    within = weights / weights.sum(axis=0)
-    overall = weights.sum(axis=1, keepdims=True) / weights.sum()
-    marking = np.argsort(-within * np.log(within / overall), axis=0)[:_LABEL_TERMS]
-    return [" ".join(vocabulary[term] for term in topic) for topic in marking.T]
+    features = sorted(names)
+    within = weights[features] / weights.sum(axis=0)
+    overall = weights[features].sum(axis=1, keepdims=True) / weights.sum()
+    marking = np.argsort(-np.round(within * np.log(within / overall), 12), axis=0, kind="stable")[:_LABEL_TERMS]
+    return [" ".join(names[features[place]] for place in topic) for topic in marking.T]
 
 
 def submission_topics(spark: SparkSession, data_dir: str) -> DataFrame:

@@ -1,74 +1,109 @@
-"""Cluster a weighted graph by greedily raising its modularity, with all nodes moving at once."""
+"""Cluster the groups of a membership table by greedily raising its bipartite modularity (Barber, 2007).
+
+Members and groups both get a cluster. No pair of groups is ever formed, so every pass is linear in the
+memberships, and a member who belongs everywhere counts for no more than those.
+"""
 
 from __future__ import annotations
 
+from typing import NamedTuple
+
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from threadmill.operators.skew import lookup
 from threadmill.workspace import Scratch
 
+_SIDES = ("member", "node")
+
+# A rise below this is rounding.
+_LEAST_RISE = 1e-9
+
+
+class _Clustering(NamedTuple):
+    """Each side has its key, ``degree`` and ``cluster``."""
+
+    members: DataFrame
+    nodes: DataFrame
+    modularity: float
+
 
-def cluster_by_modularity(
-    edges: DataFrame, scratch: Scratch, resolution: float = 1.0, settled_share: float = 0.02, most_passes: int = 20
-) -> DataFrame:
-    """Each ``node`` with its ``cluster``. The graph decides the number of clusters; a higher resolution gives more.
+def cluster_by_modularity(memberships: DataFrame, scratch: Scratch, resolution: float = 1.0) -> DataFrame:
+    """Each ``node`` of distinct (``member``, ``node``) rows with its ``cluster``; a higher resolution gives more.
 
-    ``edges`` (``node``, ``other``, ``weight``) is read many times. It lists every edge in both
-    directions, and a loop of weight 0 for every node. A pass first merges each cluster into the
-    neighbour that suits it best, if that is the larger one, and then lets single nodes change
-    sides. The search ends once a pass merges no more than ``settled_share`` of the weight.
+    A pass merges clusters, lets the nodes follow their members, and the members their nodes. The search
+    ends when a pass no longer raises the modularity, not even with only those merges that are sure to.
     """
-    degrees = edges.groupBy("node").agg(F.sum("weight").alias("degree"))
-    members, graph = scratch.save_measured(degrees.withColumn("cluster", F.col("node")), weight=F.sum("degree"))
-    if graph["weight"]:
-        chance = resolution / graph["weight"]
-        for _ in range(most_passes):
-            members, merged_weight = _regroup(_merge_clusters(edges, members, chance), scratch)
-            if merged_weight <= settled_share * graph["weight"]:
-                break
-            members, _ = _regroup(_move_nodes(edges, members, chance), scratch)
-    return members.select("node", "cluster")
-
-
-def _volumes(members: DataFrame) -> DataFrame:
-    return members.groupBy("cluster").agg(F.sum("degree").alias("volume"))
-
-
-def _ties(edges: DataFrame, members: DataFrame, mover: list[str]) -> DataFrame:
-    """The ``weight`` between each mover and each cluster that it could make its ``choice``, its own included."""
-    near = lookup(edges, members, ["node"], spread_by=["other"])
-    far_ends = members.selectExpr("node AS other", "cluster AS choice")
-    both = lookup(near, far_ends, ["other"], spread_by=["node"], probe=edges)
-    ties = both.groupBy(*mover, "choice").agg(F.sum("weight").alias("weight"))
-    return lookup(ties, _volumes(members).toDF("choice", "choice_volume"), ["choice"], spread_by=mover, probe=far_ends)
-
-
-def _best_choices(ties: DataFrame, mover: list[str], size: str, chance: float) -> DataFrame:
-    """For each mover, the cluster to which it has the most weight beyond what chance would give it."""
-    others_volume = f"choice_volume - IF(choice = cluster, {size}, 0)"
-    gain = f"weight - {chance:.17e} * {size} * ({others_volume})"
-    best = F.expr(f"max(struct({gain}, choice = cluster, choice_volume, choice)) AS best")
-    return ties.groupBy(*mover).agg(best).select(*mover, "best.choice", "best.choice_volume")
-
-
-def _merge_clusters(edges: DataFrame, members: DataFrame, chance: float) -> DataFrame:
-    ties = _ties(edges, members, ["cluster"]).withColumn("weight", F.expr("IF(choice = cluster, 0, weight)"))
-    sized = lookup(ties, _volumes(members), ["cluster"], spread_by=["choice"], probe=members)
-    choices = _best_choices(sized, ["cluster", "volume"], "volume", chance)
-    # Only the smaller of two clusters moves, or they would trade places for ever.
-    merges = choices.where("choice_volume > volume OR (choice_volume = volume AND choice > cluster)")
-    chosen = lookup(members, merges.select("cluster", "choice"), ["cluster"], spread_by=["node"], bounded_by=members)
-    return chosen.withColumn("choice", F.coalesce("choice", "cluster"))
-
-
-def _move_nodes(edges: DataFrame, members: DataFrame, chance: float) -> DataFrame:
-    mover = ["node", "degree", "cluster"]
-    return _best_choices(_ties(edges, members, mover), mover, "degree", chance)
-
-
-def _regroup(chosen: DataFrame, scratch: Scratch) -> tuple[DataFrame, int]:
-    """Put each node in the cluster of its ``choice``. Returns the members, and the weight that moved."""
-    moved = F.expr("sum(IF(choice = cluster, 0, degree))")
-    saved, measured = scratch.save_measured(chosen.select("node", "degree", "cluster", "choice"), moved=moved)
-    return saved.selectExpr("node", "degree", "choice AS cluster"), measured["moved"]
+    graph = _Graph(memberships, scratch, resolution)
+    best = graph.start()
+    while graph.n_edges and (better := graph.improve(best)):
+        best = better
+    nodes = memberships.select("node").distinct().join(best.nodes, "node", "left")
+    return scratch.save(nodes.select("node", F.coalesce("cluster", "node").alias("cluster")))
+
+
+class _Graph:
+    """The memberships of those members who connect two nodes or more, with the degree of either end."""
+
+    def __init__(self, memberships: DataFrame, scratch: Scratch, resolution: float):
+        degrees = memberships.groupBy("member").agg(F.count("*").alias("member_degree")).where("member_degree > 1")
+        edges = scratch.save(lookup(memberships, degrees, ["member"], "inner", spread_by=["node"]))
+        degrees = edges.groupBy("node").agg(F.count("*").alias("node_degree"))
+        self._edges, size = scratch.save_measured(
+            lookup(edges, degrees, ["node"], spread_by=["member"]), n=F.count("*")
+        )
+        self._scratch, self.n_edges, self._chance = scratch, size["n"], resolution / max(size["n"], 1)
+
+    def start(self) -> _Clustering:
+        alone = self._edges.selectExpr("node", "node_degree AS degree", "node AS cluster").distinct()
+        return self._around(self._scratch.save(alone))
+
+    def improve(self, current: _Clustering) -> _Clustering | None:
+        """Several clusters may join one that stays put. If that does not help, only those that choose each other do."""
+        choices, counted = self._scratch.save_measured(self._merge_choices(current), n=F.count("*"))
+        chosen = choices.toDF("choice", "its_choice", "it_moves")
+        movers = lookup(choices.where("moves"), chosen, ["choice"], spread_by=["cluster"])
+        for merges in ("NOT it_moves", "its_choice = cluster") if counted["n"] else ("false",):
+            merged = lookup(
+                current.members, movers.where(merges), ["cluster"], spread_by=["member"], bounded_by=choices
+            )
+            members = merged.select("member", "degree", F.coalesce("choice", "cluster").alias("cluster"))
+            candidate = self._around(self._follow("node", self._scratch.save(members))[0])
+            if candidate.modularity > current.modularity + _LEAST_RISE:
+                return candidate
+        return None
+
+    def _around(self, nodes: DataFrame) -> _Clustering:
+        members, modularity = self._follow("member", nodes)
+        return _Clustering(members, nodes, modularity)
+
+    def _follow(self, side: str, others: DataFrame) -> tuple[DataFrame, float]:
+        """Put each of one side in the cluster to which it has most edges beyond chance; also give the modularity."""
+        other, degree = others.columns[0], F.col(f"{side}_degree").alias("degree")
+        ties = lookup(self._edges, others, [other], spread_by=[side]).groupBy(side, degree, "cluster").count()
+        volumes = others.groupBy("cluster").agg(F.sum("degree").alias("volume"))
+        gain = (F.col("count") - self._chance * F.col("degree") * F.col("volume")).alias("gain")
+        rated = lookup(ties, volumes, ["cluster"], spread_by=[side], probe=others)
+        best = rated.groupBy(side, "degree").agg(F.max(F.struct(gain, "cluster")).alias("best"))
+        placed, total = self._scratch.save_measured(best.select(side, "degree", "best.*"), gain=F.sum("gain"))
+        return placed.drop("gain"), (total["gain"] or 0) / max(self.n_edges, 1)
+
+    def _merge_choices(self, current: _Clustering) -> DataFrame:
+        """Each ``cluster`` that gains by a merge, its best ``choice``, and whether it ``moves`` as the smaller one."""
+        ends = self._edges
+        for side, placed in zip(_SIDES, current):
+            clusters = placed.select(side, F.col("cluster").alias(f"{side}_cluster"))
+            ends = lookup(ends, clusters, [side], spread_by=_SIDES, probe=self._edges)
+        both_ways = "stack(2, member_cluster, node_cluster, node_cluster, member_cluster) AS (cluster, choice)"
+        ties = ends.where("member_cluster != node_cluster").selectExpr(both_ways).groupBy("cluster", "choice").count()
+
+        degrees = current.members.selectExpr("cluster", "degree AS m", "0 AS n")
+        degrees = degrees.union(current.nodes.selectExpr("cluster", "0", "degree"))
+        volumes = degrees.groupBy("cluster").agg(F.sum("m"), F.sum("n"))
+        ties = lookup(ties, volumes.toDF("cluster", "m", "n"), ["cluster"], spread_by=["choice"], probe=degrees)
+        far_volumes = volumes.toDF("choice", "far_m", "far_n")
+        ties = lookup(ties, far_volumes, ["choice"], spread_by=["cluster"], probe=degrees.toDF(*far_volumes.columns))
+        gain = F.col("count") - self._chance * F.expr("double(m) * far_n + double(far_m) * n")
+        moves = F.expr("(m + n AS size, cluster AS name) < (far_m + far_n AS size, choice AS name) AS moves")
+        best = ties.where(gain > 0).groupBy("cluster").agg(F.max(F.struct(gain, "choice", moves)).alias("best"))
+        return best.select("cluster", "best.choice", "best.moves")
