@@ -159,7 +159,7 @@ class Table:
         self._kept_marks().replace(self.last_lines())
 
     def differences(self) -> list[Difference]:
-        """How the table's oldest files depart from the layout; later ones were written from it."""
+        """How the table's files depart from the layout."""
         return differences(self._found_types(), self.layout.types)
 
     def stats(self) -> Row:
@@ -188,10 +188,10 @@ class Table:
         return {number for (number,) in rows.selectExpr(self.layout.partition).distinct().collect()}
 
     def _found_types(self) -> dict[str, str]:
-        """Undeclared columns and types can only come from the files that the table was cloned or replaced from."""
-        bases = [write for write in self._current_writes() if write.action in ("replace", "clone")]
-        locations = [location for write in bases if write.partitions() != {} for location in write.locations()]
-        return dict(read_as_found(self._spark, locations, self.layout).dtypes)
+        """The columns of the last clone or rewrite, which has all undeclared ones. Appends have none."""
+        bases = (write for write in self._current_writes() if write.action != "append" and write.partitions() != {})
+        base = next(bases, None)
+        return dict(read_as_found(self._spark, base.locations() if base else [], self.layout).dtypes)
 
     def _kept_marks(self) -> Table:
         return Table(self.folder / LINE_MARKS.name, LINE_MARKS)

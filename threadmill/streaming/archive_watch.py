@@ -51,7 +51,7 @@ class ArchiveWatch:
         ticks = watcher.readStream.load(format="rate-micro-batch", rowsPerBatch=1, numPartitions=1)
         events = landed.select("modificationTime").union(ticks.selectExpr("CAST(NULL AS timestamp)"))
         writer = events.writeStream.foreachBatch(lambda batch, _: self._load_due(batch if files_per_batch else None))
-        return start(writer, self._loader.warehouse, "archive", interval)
+        return start(writer, self._loader.warehouse, "archive_watch", interval)
 
     def _load_due(self, landed: DataFrame | None) -> None:
         """Load the unfinished files in order of arrival: all, or as far as the next one that a later batch announces.
