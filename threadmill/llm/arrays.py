@@ -11,28 +11,34 @@ import pyarrow as pa
 GOLDEN = np.uint64(0x9E3779B97F4A7C15)
 _MULTIPLIERS = np.uint64(0xBF58476D1CE4E5B9), np.uint64(0x94D049BB133111EB)
 
+_CACHED_VALUES = 1 << 14
 _LOW_BYTES = np.array([(1 << 8 * n) - 1 for n in range(9)], np.uint64)
 
 
 def mix(values: np.ndarray) -> np.ndarray:
     """Scramble 64-bit integers one to one, so that every bit depends on all others."""
-    values = values.view(np.uint64)
-    mixed = values ^ (values >> 30)
-    mixed *= _MULTIPLIERS[0]
-    mixed ^= mixed >> 27
-    mixed *= _MULTIPLIERS[1]
-    mixed ^= mixed >> 31
-    return mixed
+    return _mix_in_place(values.view(np.uint64).copy())
 
 
 def hash_columns(columns: Iterable[np.ndarray]) -> np.ndarray:
     """One hash for each row of equally long columns of 64-bit integers."""
     hashes = GOLDEN
     for column in columns:
-        hashes = mix(hashes + column.view(np.uint64))
+        hashes = _mix_in_place(np.add(hashes, column.view(np.uint64), order="C"))
     return hashes
 
 
+def _mix_in_place(values: np.ndarray) -> np.ndarray:
+    for start in range(0, values.size, _CACHED_VALUES):
+        chunk = values.reshape(-1)[start : start + _CACHED_VALUES]
+        chunk ^= chunk >> 30
+        chunk *= _MULTIPLIERS[0]
+        chunk ^= chunk >> 27
+        chunk *= _MULTIPLIERS[1]
+        chunk ^= chunk >> 31
+    return values
+
+
 def eight_bytes_at(data: bytes, dtype: str = "<u8") -> np.ndarray:
     """A view whose element i is the number that the bytes from i on spell, with zeros past the end."""
     return np.ndarray(len(data) + 1, dtype, data + bytes(8), strides=(1,))
@@ -83,16 +89,46 @@ def sums(values: np.ndarray, bounds: np.ndarray) -> np.ndarray:
 
 def starts_run(*columns: np.ndarray) -> np.ndarray:
     """Whether each row differs from the row before it; the first one does."""
-    differs = np.ones(len(columns[0]), bool)
-    differs[1:] = np.logical_or.reduce([column[1:] != column[:-1] for column in columns])
+    differs = np.zeros(len(columns[0]), bool)
+    differs[:1] = True
+    for column in columns:
+        differs[1:] |= column[1:] != column[:-1]
     return differs
 
 
+def rough_order(keys: np.ndarray) -> np.ndarray:
+    """The stable order of unsigned keys by all but as many low bits as it takes to number them.
+
+    Sorting plain integers is many times quicker than a hash table or ``argsort``, so each key carries its place there.
+    """
+    place_bits = np.uint64((1 << len(keys).bit_length()) - 1)
+    keys = keys & ~place_bits
+    keys |= np.arange(len(keys), dtype=np.uint64)
+    keys.sort()
+    keys &= place_bits
+    return keys.view(np.int64)
+
+
+def sort_hashes(hashes: np.ndarray) -> tuple[np.ndarray, np.ndarray]:
+    """The stable order of the hashes, and the hashes in that order."""
+    hashes = hashes.view(np.uint64)
+    order = rough_order(hashes)
+    in_order = hashes.take(order)
+    if (in_order[1:] < in_order[:-1]).any():
+        order = order[np.argsort(in_order, kind="stable")]
+        in_order = hashes.take(order)
+    return order, in_order
+
+
 def factorize(hashes: np.ndarray) -> tuple[np.ndarray, np.ndarray]:
-    """Number the distinct values in order of appearance: each element's number, and each number's first element."""
-    encoded = pa.array(hashes).dictionary_encode()
-    numbers = encoded.indices.to_numpy().astype(np.int64)
-    return numbers, np.flatnonzero(starts_run(np.maximum.accumulate(numbers)))
+    """Number the distinct hashes in order of appearance: each element's number, and each number's first element."""
+    order, in_order = sort_hashes(hashes)
+    openings = np.flatnonzero(starts_run(in_order))
+    leaders = order[openings]
+    firsts, numbers = np.sort(leaders), np.empty(len(order), np.int32)
+    numbers[firsts] = np.arange(len(firsts))
+    numbers[order] = np.repeat(numbers[leaders], np.diff(openings, append=len(order)))
+    return numbers.astype(np.int64), firsts
 
 
 def covered(starts: np.ndarray, ends: np.ndarray, size: int) -> np.ndarray:

@@ -21,6 +21,10 @@ _SLIVER = UNIT // 16
 UNKNOWN, START, END = range(3)
 FIRST_WORD = 3
 
+# What a block has fetched of one order: the row of the n-gram that ends at each token, and the rows' columns. These
+# are the count and, as a history, the mass that its continuations keep and the mass that they shadow one order below.
+Fetched = tuple[np.ndarray, list[np.ndarray]]
+
 
 def good_turing_discounts(spectrum: Sequence[int]) -> tuple[int, ...]:
     """The mass that an n-gram gives up, for each count from 0 to ``MAX_DISCOUNTED`` + 1.
@@ -46,6 +50,11 @@ def grams(tokens: np.ndarray, order: int) -> list[np.ndarray]:
     return columns
 
 
+def counts_at(fetched: Fetched, places: np.ndarray) -> np.ndarray:
+    rows, columns = fetched
+    return columns[0].take(rows[places])
+
+
 @dataclass(frozen=True)
 class Smoothing:
     """The training tokens, the distinct ones among them, and the ``discounts`` of each order from 1 up."""
@@ -58,26 +67,23 @@ class Smoothing:
     def kept_mass(self, counts: np.ndarray, order: int) -> np.ndarray:
         return UNIT * counts - np.take(self.discounts[order - 1], counts, mode="clip")
 
-    def log_probabilities(self, found: list[list[np.ndarray]], places: np.ndarray, order: int) -> np.ndarray:
-        """The log10 probability of the tokens at these places, given the ``order`` - 1 before each.
-
-        ``found[k - 1]`` has, for the k-gram that ends at each token, its count and, as a history, the
-        mass that its continuations have ``kept`` and the mass that they have ``shadowed`` one order below.
-        """
-        counts = found[order - 1][0][places]
+    def log_probabilities(self, found: list[Fetched], places: np.ndarray, order: int) -> np.ndarray:
+        """The log10 probability of the tokens at these places, given the ``order`` - 1 before each."""
+        counts = counts_at(found[order - 1], places)
         seen = counts > 0
         if order == 1:
             mass = np.where(seen, self.kept_mass(counts, 1), self.unknown_mass)
             return np.log10(mass / (UNIT * self.n_tokens)) if self.n_tokens else np.zeros(len(places))
 
-        totals, kept, shadowed = found[order - 2]
         result = np.empty(len(places))
-        result[seen] = np.log10(self.kept_mass(counts[seen], order) / (UNIT * totals[places[seen] - 1]))
-
-        history = places[~seen] - 1
-        shorter_totals = found[order - 3][0][history] if order > 2 else self.n_tokens
-        weight = _share_left(kept[history], totals[history]) / _share_left(shadowed[history], shorter_totals)
-        result[~seen] = np.log10(weight) + self.log_probabilities(found, history + 1, order - 1)
+        totals = counts_at(found[order - 2], places[seen] - 1)
+        result[seen] = np.log10(self.kept_mass(counts[seen], order) / (UNIT * totals))
+
+        missed, (rows, columns) = places[~seen], found[order - 2]
+        totals, kept, shadowed = (column.take(rows[missed - 1]) for column in columns)
+        shorter_totals = counts_at(found[order - 3], missed - 1) if order > 2 else self.n_tokens
+        weights = _share_left(kept, totals) / _share_left(shadowed, shorter_totals)
+        result[~seen] = np.log10(weights) + self.log_probabilities(found, missed, order - 1)
         return result
 
 

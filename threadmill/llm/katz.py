@@ -21,7 +21,16 @@ from pyspark.sql import functions as F
 from threadmill.folders import Folder
 from threadmill.llm import shards
 from threadmill.llm.arrays import bounds_of, factorize, ranges, sums
-from threadmill.llm.backoff import END, FIRST_WORD, MAX_DISCOUNTED, START, Smoothing, good_turing_discounts, grams
+from threadmill.llm.backoff import (
+    END,
+    FIRST_WORD,
+    MAX_DISCOUNTED,
+    START,
+    Smoothing,
+    counts_at,
+    good_turing_discounts,
+    grams,
+)
 from threadmill.llm.frames import Steps, id_and_text, keep, map_batches, write_table
 from threadmill.llm.shards import PART, Columns, Routes, ShardedTable
 from threadmill.llm.texts import Texts
@@ -139,9 +148,8 @@ def _words_used(block: Columns) -> Columns:
 
 def _number_words(shard: int, keys: Columns, counts: np.ndarray, n_shards: int) -> pa.Table:
     """Frequent words get small numbers, which compress well, and no two shards hand out the same one."""
-    by_frequency = np.lexsort((keys[0], -counts))
-    numbers = FIRST_WORD + np.arange(len(counts)) * n_shards + shard
-    return pa.table({"part": [shard], "packed": [shards.pack([keys[0][by_frequency], numbers])]})
+    ranks = np.argsort(np.argsort(-counts, kind="stable"))
+    return pa.table({"part": [shard], "packed": [shards.pack([*keys, FIRST_WORD + ranks * n_shards + shard])]})
 
 
 def _encode(spelled: DataFrame, vocabulary: ShardedTable, n_blocks: int, steps: Steps) -> DataFrame:
@@ -150,7 +158,8 @@ def _encode(spelled: DataFrame, vocabulary: ShardedTable, n_blocks: int, steps:
 
     def translate(part: int, block: Columns, replies: pa.Table) -> pa.Table:
         tokens, *ids, words = block
-        numbers = np.concatenate([np.arange(FIRST_WORD), *Routes([words], n_shards).answers(replies)])
+        rows, (numbers,) = Routes([words], n_shards).answers(replies)
+        numbers = np.concatenate([np.arange(FIRST_WORD), numbers[rows]])
         return pa.table({"part": [part], "packed": [shards.pack([numbers[tokens], *ids])]})
 
     replies = vocabulary.ask(spelled, lambda block: block[-1:], n_blocks)
@@ -175,7 +184,7 @@ def _count(blocks: DataFrame, order: int, n_shards: int, uri: str) -> DataFrame:
         return pa.table({"part": [shard], "packed": [packed], "spectrum": [spectrum]})
 
     def occurrences(block: Columns) -> Columns:
-        return [*grams(block[0], order), np.ones_like(block[0])]
+        return [*grams(block[0], order), None]
 
     return write_table(shards.count_keys(blocks, occurrences, n_shards, finish, _COUNTED), uri)
 
@@ -195,15 +204,14 @@ def _with_backoff(table: DataFrame, longer: DataFrame, order: int, n_shards: int
 
     def to_histories(_shard: int, columns: Columns, replies: pa.Table) -> pa.Table:
         *keys, counts = columns
-        (suffix_counts,) = Routes(keys[1:], n_shards).answers(replies) or [counts]
-        is_event = keys[-1] != START
-        masses = smoothing.kept_mass(counts * is_event, order + 1), smoothing.kept_mass(suffix_counts * is_event, order)
-        return Routes(keys[:-1], n_shards).messages(*masses)
+        rows, (suffix_counts,) = Routes(keys[1:], n_shards).answers(replies)
+        masses = smoothing.kept_mass(counts, order + 1), smoothing.kept_mass(suffix_counts, order)[rows]
+        return Routes(keys[:-1], n_shards).messages(*(mass * (keys[-1] != START) for mass in masses))
 
     def add_masses(shard: int, columns: Columns, messages: pa.Table) -> pa.Table:
         received = shards.unpack_all(messages) or [columns[0][:0]] * (order + 2)
-        rows = shards.places_in(received[:order], columns[:order])
-        masses = [shards.sum_by(rows, mass, len(columns[0])) for mass in received[order:]]
+        found, rows = shards.matches(received[:order], columns[:order])
+        masses = [shards.sum_by(rows, mass[found], len(columns[0])) for mass in received[order:]]
         return pa.table({"part": [shard], "packed": [shards.pack(columns + masses)]})
 
     replies = ShardedTable(table, n_shards, 1).ask(longer, lambda columns: columns[1:-1], n_shards)
@@ -219,7 +227,7 @@ def _score_block(
     ]
     places = np.flatnonzero(tokens != START)
     bounds = np.searchsorted(places, np.append(np.flatnonzero(tokens == START), len(tokens)))
-    counts = found[0][0][places]
+    counts = counts_at(found[0], places)
     return pa.table(
         {
             "doc_id": pa.array(ids, mask=is_null > 0),

@@ -7,7 +7,7 @@ from dataclasses import dataclass
 
 import numpy as np
 
-from threadmill.llm.arrays import bounds_of, factorize, hash_columns, mix, owners, ranges, sums
+from threadmill.llm.arrays import GOLDEN, bounds_of, factorize, hash_columns, mix, owners, ranges, sums
 from threadmill.llm.texts import Texts
 
 _BLOCK_VALUES = 1 << 17
@@ -53,7 +53,7 @@ class ShingleSets:
         padded[ranges(padded_bounds[:-1], words.per_text)] = words.hashes
         shingles = hash_columns(padded[step:][: len(padded) - width] for step in range(width))
         shingles = shingles[ranges(padded_bounds[:-1], per_text)]
-        _, firsts = factorize(shingles + owners(per_text).view(np.uint64))
+        _, firsts = factorize(shingles + GOLDEN * owners(per_text).view(np.uint64))
         self.hashes, self.bounds = shingles[firsts], np.searchsorted(firsts, bounds_of(per_text))
         self.sizes = np.diff(self.bounds)
 

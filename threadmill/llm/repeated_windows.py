@@ -157,7 +157,7 @@ def _cut_pieces(stretches: pa.RecordBatch, window: int, gram: int) -> pa.RecordB
     runs = signature_runs(data, bounds, window, gram)
     ends = runs.start + runs.n_windows + window - 1
     pieces = pa.array([data[start:end] for start, end in zip(runs.start.tolist(), ends.tolist())], pa.binary())
-    numbers, firsts = factorize(pieces)
+    _, firsts, numbers = np.unique(pieces.dictionary_encode().indices, return_index=True, return_inverse=True)
     described = {
         "copies": np.bincount(numbers, stretches["copies"].to_numpy()[runs.row]).astype(np.int64),
         "signature": runs.signature[firsts],

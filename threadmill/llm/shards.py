@@ -8,17 +8,17 @@ Shards are chosen by a hash of the whole key, so however frequent a key is, it a
 
 from __future__ import annotations
 
-from collections.abc import Callable, Iterable, Iterator
+from collections.abc import Callable, Iterable, Iterator, Sequence
 from dataclasses import dataclass
+from itertools import pairwise
 
 import numpy as np
 import pyarrow as pa
-import pyarrow.compute as pc
 import zstandard
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from threadmill.llm.arrays import bounds_of, factorize, hash_columns, starts_run
+from threadmill.llm.arrays import bounds_of, hash_columns, owners, ranges, rough_order, sort_hashes, starts_run
 
 Columns = list[np.ndarray]
 
@@ -26,34 +26,55 @@ PART = "part bigint, packed binary"
 _REQUEST = "part bigint, packed binary, sender bigint"
 _REPLY = "part bigint, shard bigint, packed binary"
 
+# The columns have few repeats worth searching for; what they gain comes from the entropy coder.
+_COMPRESSION = {"strategy": zstandard.STRATEGY_FAST, "hash_log": 6, "min_match": 7}
 
-def pack(columns: Columns) -> bytes:
-    """Compress 64-bit columns, each byte position apart, leaving out those that are zero throughout."""
+
+def pack_slices(columns: Columns, bounds: Sequence[int | None]) -> list[bytes]:
+    """Compress consecutive slices of 64-bit columns, each byte position apart, without those that are all zero."""
+    packer = zstandard.ZstdCompressor(compression_params=zstandard.ZstdCompressionParameters(**_COMPRESSION))
     widths = [(int(column.view(np.uint64).max(initial=0)).bit_length() + 7) // 8 for column in columns]
-    header = np.array([len(columns), *widths, *map(len, columns)], np.uint32).tobytes()
-    packer = zstandard.ZstdCompressor(level=1).compressobj(sum(map(lambda w, c: w * len(c), widths, columns)))
-    blocks = [header]
-    for column, width in zip(columns, widths):
-        for plane in np.ascontiguousarray(column).view(np.uint8).reshape(-1, 8).T[:width]:
-            blocks += [packer.compress(plane.copy()), packer.flush(zstandard.COMPRESSOBJ_FLUSH_BLOCK)]
-    return b"".join([*blocks, packer.flush()])
-
-
-def unpack(packed: bytes) -> Columns:
-    n_columns = int.from_bytes(packed[:4], "little")
-    widths, lengths = np.frombuffer(packed, np.uint32, 2 * n_columns, 4).reshape(2, -1).tolist()
-    planes, columns, done = zstandard.decompress(packed[4 + 8 * n_columns :]), [], 0
-    for width, length in zip(widths, lengths):
-        column = np.zeros((length, 8), np.uint8)
-        for position in range(width):
-            column[:, position], done = np.frombuffer(planes, np.uint8, length, done), done + length
-        columns.append(column.view(np.int64).ravel())
+    planes = [_bytes_of(column)[:, byte].copy() for column, width in zip(columns, widths) for byte in range(width)]
+    slices = []
+    for start, end in pairwise(bounds):
+        lengths = [len(column[start:end]) for column in columns]
+        stream = packer.compressobj(sum(width * length for width, length in zip(widths, lengths)))
+        blocks = [np.array([len(columns), *widths, *lengths], np.uint32).tobytes()]
+        for plane in planes:
+            blocks += [stream.compress(plane[start:end]), stream.flush(zstandard.COMPRESSOBJ_FLUSH_BLOCK)]
+        slices.append(b"".join([*blocks, stream.flush()]))
+    return slices
+
+
+def pack(columns: Columns) -> bytes:
+    return pack_slices(columns, [0, None])[0]
+
+
+def shape_of(packed: bytes) -> list[list[int]]:
+    """The width in bytes and the length of each column."""
+    return np.frombuffer(packed, np.uint32, 2 * int.from_bytes(packed[:4], "little"), 4).reshape(2, -1).T.tolist()
+
+
+def unpack(*slices: bytes) -> Columns:
+    """The columns of these slices, end to end; none without slices."""
+    unpacker, shapes = zstandard.ZstdDecompressor(), list(map(shape_of, slices))
+    bounds = [bounds_of([length for _, length in pieces]).tolist() for pieces in zip(*shapes)]
+    columns = [np.zeros(each[-1], np.int64) for each in bounds]
+    for number, (packed, shape) in enumerate(zip(slices, shapes)):
+        planes = np.frombuffer(unpacker.decompress(memoryview(packed)[4 + 8 * len(shape) :]), np.uint8)
+        for column, starts, (width, length) in zip(columns, bounds, shape):
+            cells = _bytes_of(column)[starts[number] : starts[number + 1]]
+            for byte in range(width):
+                cells[:, byte], planes = planes[:length], planes[length:]
     return columns
 
 
 def unpack_all(rows: pa.Table) -> Columns:
-    """The columns of several rows, end to end."""
-    return [np.concatenate(pieces) for pieces in zip(*map(unpack, rows["packed"].to_pylist()))]
+    return unpack(*rows["packed"].to_pylist())
+
+
+def _bytes_of(column: np.ndarray) -> np.ndarray:
+    return np.ascontiguousarray(column).view(np.uint8).reshape(-1, 8)
 
 
 def sum_by(numbers: np.ndarray, values: np.ndarray, size: int) -> np.ndarray:
@@ -62,42 +83,47 @@ def sum_by(numbers: np.ndarray, values: np.ndarray, size: int) -> np.ndarray:
     return totals
 
 
-def places_in(keys: Columns, table_keys: Columns) -> np.ndarray:
-    """The row of each key among the table's; -1 if it is not there."""
-    return pc.index_in(hash_columns(keys), pa.array(hash_columns(table_keys))).fill_null(-1).to_numpy()
+def matches(keys: Columns, table_keys: Columns) -> tuple[np.ndarray, np.ndarray]:
+    """Which of the keys a shard has, and in which of its rows. A shard's rows are in the order of their hashes."""
+    order, wanted = sort_hashes(hash_columns(keys))
+    stored = hash_columns(table_keys)
+    first, beyond = np.searchsorted(wanted, stored), np.searchsorted(wanted, stored, "right")
+    return order[ranges(first, beyond - first)], owners(beyond - first)
 
 
 class Routes:
-    """The distinct keys of one part, by shard. The order depends on nothing but the keys, so it can be made again."""
+    """The keys of one part by shard, with repeats merged, in an order that any task can derive again."""
 
     def __init__(self, keys: Columns, n_shards: int):
-        hashes = hash_columns(keys)
-        self._keys, (self._numbers, self._firsts) = keys, factorize(hashes)
-        shards = hashes[self._firsts] % np.uint64(n_shards)
-
-        # One sort by shard, then by as much of the first column as fits, because sorted columns compress well.
-        row_bits = len(shards).bit_length()
-        key_bits = 64 - row_bits - n_shards.bit_length()
-        leading = np.minimum(keys[0][self._firsts].view(np.uint64), (1 << key_bits) - 1)
-        ranked = np.sort((shards << key_bits | leading) << row_bits | np.arange(len(shards), dtype=np.uint64))
-        self._order = (ranked & ((1 << row_bits) - 1)).view(np.int64)
-        self._shards = (ranked >> (row_bits + key_bits)).view(np.int64)
-
-    def messages(self, *summed: np.ndarray) -> pa.Table:
-        """For each shard, as a ``PART``, its keys and the sums of the given columns by key."""
-        rows = self._firsts[self._order]
-        columns = [key[rows] for key in self._keys]
-        columns += [sum_by(self._numbers, values, len(rows))[self._order] for values in summed]
-        cuts = np.flatnonzero(starts_run(self._shards))
-        packed = [pack([column[start:end] for column in columns]) for start, end in zip(cuts, [*cuts[1:], None])]
-        return pa.table({"part": self._shards[cuts], "packed": pa.array(packed, pa.binary())})
-
-    def answers(self, replies: pa.Table) -> Columns:
-        """The values that the shards sent back, with one row for each of the original keys."""
-        places = np.empty(len(self._order), np.int64)
-        places[self._order] = np.arange(len(places))
-        rows = places[self._numbers]
-        return [column[rows] for column in unpack_all(replies.sort_by("shard"))]
+        hashes, shard_bits = hash_columns(keys), n_shards.bit_length()
+        shards = (hashes & 0xFFFFFFFF) * np.uint64(n_shards) >> 32
+
+        # Sort by shard, by the first column as far as it fits, since sorted columns compress well, and by hash.
+        ranks = np.minimum(keys[0].view(np.uint64), 0xFFFF) << 48 | hashes >> 16
+        self._order = rough_order(shards << (64 - shard_bits) | ranks >> shard_bits)
+        self._keys = [key.take(self._order) for key in keys]
+        self._firsts = np.flatnonzero(starts_run(*self._keys))
+        self._shards = shards.view(np.int64)
+
+    def messages(self, *summed: np.ndarray | None) -> pa.Table:
+        """For each shard, as a ``PART``, its keys and the sums of the given columns by key; None counts the rows."""
+        shards, sizes = np.unique(self._shards, return_counts=True)
+        columns = [key.take(self._firsts) for key in self._keys]
+        columns += [
+            self._repeats() if values is None else np.add.reduceat(values.take(self._order), self._firsts)
+            for values in summed
+        ]
+        packed = pack_slices(columns, np.searchsorted(self._firsts, bounds_of(sizes)).tolist())
+        return pa.table({"part": shards, "packed": pa.array(packed, pa.binary())})
+
+    def answers(self, replies: pa.Table) -> tuple[np.ndarray, Columns]:
+        """The row of each original key among the values that the shards sent back, and those values."""
+        rows = np.empty(len(self._order), np.int32)
+        rows[self._order] = np.repeat(np.arange(len(self._firsts), dtype=np.int32), self._repeats())
+        return rows, unpack_all(replies.sort_by("shard")) or [np.zeros(0, np.int64)]
+
+    def _repeats(self) -> np.ndarray:
+        return np.diff(self._firsts, append=len(self._order))
 
 
 def each_part(parts: DataFrame, work: Callable[[int, Columns], pa.Table], schema: str) -> DataFrame:
@@ -135,8 +161,11 @@ def count_keys(
 
     def receive(messages: pa.Table) -> pa.Table:
         *keys, counts = unpack_all(messages)
-        numbers, firsts = factorize(hash_columns(keys))
-        return finish(messages["part"][0].as_py(), [key[firsts] for key in keys], sum_by(numbers, counts, len(firsts)))
+        order, hashes = sort_hashes(hash_columns(keys))
+        firsts = np.flatnonzero(starts_run(hashes))
+        totals = np.diff(bounds_of(counts.take(order))[np.append(firsts, len(order))])
+        rows = order.take(firsts)
+        return finish(messages["part"][0].as_py(), [key.take(rows) for key in keys], totals)
 
     return each_part(parts, send, PART).groupBy("part").applyInArrow(receive, schema)
 
@@ -161,15 +190,17 @@ class ShardedTable:
             return messages.append_column("sender", pa.array(np.full(len(messages), part)))
 
         def answer(requests: pa.Table, shard: pa.Table) -> pa.Table:
-            asked, replies = list(map(unpack, requests["packed"].to_pylist())), []
-            if asked:
-                keys = [np.concatenate(pieces) for pieces in zip(*asked)]
+            replies = []
+            if keys := unpack_all(requests):
                 stored = unpack_all(shard) or [np.zeros(0, np.int64)] * (len(keys) + n_values)
-                rows = places_in(keys, stored[: len(keys)])
-                values = [np.append(column, 0)[rows] for column in stored[len(keys) :]]
-                bounds = bounds_of([len(request[0]) for request in asked])
-                replies = [pack([column[start:end] for column in values]) for start, end in zip(bounds, bounds[1:])]
-            return pa.table({"part": requests["sender"], "shard": requests["part"], "packed": pa.array(replies, pa.binary())})
+                found, rows = matches(keys, stored[: len(keys)])
+                values = np.zeros((len(keys[0]), n_values), np.int64)
+                values[found] = np.column_stack(stored[len(keys) :]).take(rows, axis=0)
+                sizes = [shape_of(packed)[0][1] for packed in requests["packed"].to_pylist()]
+                replies = pack_slices(list(values.T.copy()), bounds_of(sizes).tolist())
+            return pa.table(
+                {"part": requests["sender"], "shard": requests["part"], "packed": pa.array(replies, pa.binary())}
+            )
 
         requests = each_part(parts, send, _REQUEST).withColumn("lane", F.pmod(F.hash("sender"), F.lit(n_lanes)))
         lanes = self.shards.select("part", "packed", F.explode(F.sequence(F.lit(0), F.lit(n_lanes - 1))).alias("lane"))
