@@ -39,8 +39,12 @@ from threadmill.workspace import new_folder
 # A task holds one block of this much text, or one shard with about as many n-grams as a block has tokens.
 BLOCK_BYTES = 4 << 20
 
+# While replies go back to their blocks, both are on disk twice. So the blocks take turns.
+_WAVES = 2
+
 _DESCRIPTION = "model.json"
 _COUNTED = f"{PART}, spectrum array<bigint>"
+_SCORED = "doc_id bigint, n_tokens bigint, n_known bigint, unigram_score double, score double"
 
 
 @dataclass(frozen=True)
@@ -69,9 +73,9 @@ class KatzModel:
             with Steps(spark) as text_steps:
                 spelled, size = _spell(documents, text_steps)
                 n_shards = max(math.ceil((size["n_bytes"] or 0) / BLOCK_BYTES), 1)
-                number = partial(_number_words, n_shards=n_shards)
-                words = write_table(shards.count_keys(spelled, _words_used, n_shards, number, PART), (folder / "words").uri)
-                blocks = _encode(spelled, ShardedTable(words, n_shards, 1), size["n_blocks"], text_steps)
+                numbered = shards.count_keys(spelled, _words_used, n_shards, partial(_number_words, n_shards), PART)
+                words = write_table(numbered, (folder / "words").uri)
+                blocks = text_steps.save(_encode(spelled, ShardedTable(words, n_shards, 1), n_shards, text_steps))
                 counted = [
                     _count(blocks, k, n_shards, (folder / f"order-{k}" if k == order else steps.subfolder()).uri)
                     for k in range(1, order + 1)
@@ -109,15 +113,21 @@ class KatzModel:
         with Steps(spark) as steps:
             with Steps(spark) as text_steps:
                 spelled, size = _spell(documents, text_steps)
-                n_full_blocks = math.ceil((size["n_bytes"] or 0) / BLOCK_BYTES)
-                blocks = _encode(spelled, self.vocabulary, n_full_blocks, steps)
-            replies = [
-                steps.save(table.ask(blocks, partial(_grams_of_block, order=k), n_full_blocks)).withColumn("k", F.lit(k))
-                for k, table in reversed(list(enumerate(self.tables, 1)))
+                n_blocks = math.ceil((size["n_bytes"] or 0) / BLOCK_BYTES)
+                blocks = steps.save(_encode(spelled, self.vocabulary, n_blocks, text_steps))
+            by_order = [
+                steps.save(
+                    self.tables[k - 1].ask(blocks, partial(_grams_of_block, k), n_blocks)
+                ).withColumn("k", F.lit(k))
+                for k in range(order, 0, -1)
             ]
+            replies = reduce(DataFrame.union, by_order)
             score = partial(_score_block, order=order, n_shards=self.vocabulary.n_shards, smoothing=self.smoothing)
-            schema = "doc_id bigint, n_tokens bigint, n_known bigint, unigram_score double, score double"
-            return keep(shards.each_part_with(blocks, reduce(DataFrame.union, replies), score, schema))
+            waves = (F.pmod(F.xxhash64("part"), F.lit(_WAVES)) == wave for wave in range(_WAVES))
+            scored = [
+                keep(shards.each_part_with(blocks.where(due), replies.where(due), score, _SCORED)) for due in waves
+            ]
+        return reduce(DataFrame.union, scored)
 
 
 def _spell(documents: DataFrame, steps: Steps) -> tuple[DataFrame, dict]:
@@ -126,7 +136,7 @@ def _spell(documents: DataFrame, steps: Steps) -> tuple[DataFrame, dict]:
     blocks = map_batches(id_and_text(documents), _spell_block, schema, batch_bytes=BLOCK_BYTES)
     # Saving fixes the numbers, so a task that is run again later sees the same ones.
     numbered = blocks.withColumn("part", F.monotonically_increasing_id())
-    return steps.save_measured(numbered, n_tokens=F.sum("n_tokens"), n_bytes=F.sum("n_bytes"), n_blocks=F.count("*"))
+    return steps.save_measured(numbered, n_tokens=F.sum("n_tokens"), n_bytes=F.sum("n_bytes"))
 
 
 def _spell_block(batch: pa.RecordBatch) -> pa.RecordBatch:
@@ -146,7 +156,7 @@ def _words_used(block: Columns) -> Columns:
     return [block[-1], np.bincount(block[0])[FIRST_WORD:]]
 
 
-def _number_words(shard: int, keys: Columns, counts: np.ndarray, n_shards: int) -> pa.Table:
+def _number_words(n_shards: int, shard: int, keys: Columns, counts: np.ndarray) -> pa.Table:
     """Frequent words get small numbers, which compress well, and no two shards hand out the same one."""
     ranks = np.argsort(np.argsort(-counts, kind="stable"))
     return pa.table({"part": [shard], "packed": [shards.pack([*keys, FIRST_WORD + ranks * n_shards + shard])]})
@@ -162,11 +172,11 @@ def _encode(spelled: DataFrame, vocabulary: ShardedTable, n_blocks: int, steps:
         numbers = np.concatenate([np.arange(FIRST_WORD), numbers[rows]])
         return pa.table({"part": [part], "packed": [shards.pack([numbers[tokens], *ids])]})
 
-    replies = vocabulary.ask(spelled, lambda block: block[-1:], n_blocks)
-    return steps.save(shards.each_part_with(spelled, replies, translate, PART))
+    replies = steps.save(vocabulary.ask(spelled, lambda block: block[-1:], n_blocks))
+    return shards.each_part_with(spelled, replies, translate, PART)
 
 
-def _grams_of_block(block: Columns, order: int) -> Columns:
+def _grams_of_block(order: int, block: Columns) -> Columns:
     return grams(block[0], order)
 
 
