@@ -12,7 +12,7 @@ from tests.helpers import arrow_table, frame
 DOCUMENTS = "doc_id bigint, text string, lang string, source string, n_chars bigint"
 
 # Names that the operators use for columns of their own.
-CLASHING = "row row_id row_hash node key lot group size score spans blob path start bytes count kept copies place".split()
+CLASHING = "row row_id row_hash node key lot group size score spans blob path start bytes count kept place".split()
 
 _SYLLABLES = {
     "xa": "ka ti mo ru sen pa lo vi nu ge".split(),

@@ -74,7 +74,9 @@ def test_scores_equal_those_of_a_normalised_plain_model(spark, tmp_path, monkeyp
     KatzModel.fit(documents(spark, [(1, text) for text in training]), order, str(tmp_path / "model"))
     model = KatzModel.load(spark, str(tmp_path / "model"))
     found = rows_of(model.score(documents(spark, scored)), "doc_id", "score")
-    expected = sorted(((doc_id, plain.score(text)) for doc_id, text in scored), key=lambda row: (row[0] is not None, row))
+    expected = sorted(
+        ((doc_id, plain.score(text)) for doc_id, text in scored), key=lambda row: (row[0] is not None, row)
+    )
     assert model.vocabulary.n_shards > 2
     assert [row[0] for row in found] == [row[0] for row in expected]
     assert [row[1] for row in found] == pytest.approx([row[1] for row in expected], rel=1e-9)
@@ -95,4 +97,6 @@ def test_the_query_counts_exactly_and_beats_unigrams_on_held_out_texts(spark, sa
         own = [counts.get(token, 0) for token in tokens[row.doc_id]]
         assert row[1:5] == (fold(row.doc_id, 7) == 2, len(own), sum(map(bool, own)), n_tokens)
         assert row.base_score == pytest.approx(sum(math.log10((n + 1) / (n_tokens + len(counts) + 1)) for n in own))
-    assert 0 > sum(row.score for row in rows if row.held_out) > 0.9 * sum(row.base_score for row in rows if row.held_out)
+    assert 0 > sum(row.score for row in rows if row.held_out) > 0.9 * sum(
+        row.base_score for row in rows if row.held_out
+    )

@@ -37,9 +37,13 @@ def test_viterbi_finds_the_best_of_all_labellings():
 def test_spans_of_mixed_text(spark, model):
     dice = random.Random(2)
     first, second, third = f"😀 {prose(dice, 30)} schürtz {prose(dice, 30)}", prose(dice, 12, "xb"), prose(dice, 1, "xc")
-    ((_, lang, score, spans),) = rows_of(identify_languages(documents(spark, [(1, f"{first} {second} {third}")]), model))
+    ((_, lang, score, spans),) = rows_of(
+        identify_languages(documents(spark, [(1, f"{first} {second} {third}")]), model)
+    )
     ends = np.cumsum([len(first) + 1, len(second) + 1, len(third) + 1]).tolist()
-    assert list(map(tuple, spans)) == [(2, ends[0] - 2, "xa"), (ends[0], ends[1] - 2, "xb"), (ends[1], ends[2] - 2, "xc")]
+    assert list(map(tuple, spans)) == [
+        (2, ends[0] - 2, "xa"), (ends[0], ends[1] - 2, "xb"), (ends[1], ends[2] - 2, "xc")
+    ]
     assert lang == "xa" and 0.6 < score < 0.9
 
 

@@ -22,9 +22,13 @@ def test_targets_are_capped_reshared_and_met(spark, tmp_path):
     targets = {"B": 200, "a": 1050, "z": 0, "é": 400, None: 1050}
 
     mixed = source_mix(spark, write_folder(tmp_path, rows))
-    assert not any(name in mixed._jdf.queryExecution().executedPlan().toString() for name in ("Python", "Arrow", "Pandas"))
+    assert not any(
+        name in mixed._jdf.queryExecution().executedPlan().toString() for name in ("Python", "Arrow", "Pandas")
+    )
     taken = Counter()
-    for (_, size, source_size, target, words_taken, copies), (source, own_size) in zip(rows_of(mixed), sizes, strict=True):
+    for (
+        _, size, source_size, target, words_taken, copies
+    ), (source, own_size) in zip(rows_of(mixed), sizes, strict=True):
         assert (size, source_size, target) == (own_size, sum(layout[source]), pytest.approx(targets[source]))
         assert words_taken == size * copies <= 2 * size
         taken[source] += words_taken
@@ -49,7 +53,9 @@ def test_a_deep_tree_keeps_probabilities_and_ignores_partitioning(spark, monkeyp
 def test_the_mix_repeats_whole_odd_rows(spark):
     rows = odd_rows() + [(1, "has no weight", None, "other")]
     corpus = documents(spark, rows)
-    mixed = mix(corpus.withColumn("copy", corpus.text), frame(spark, WEIGHTS, [(None, 1.0)]), total_share=9, max_epochs=2)
+    mixed = mix(
+        corpus.withColumn("copy", corpus.text), frame(spark, WEIGHTS, [(None, 1.0)]), total_share=9, max_epochs=2
+    )
     assert mixed.columns == [*corpus.columns, "copy"]
     expected = [(*row, copy) for row in corpus.collect() if words(row.text) and not row.source for copy in (1, 2)]
     assert Counter(map(tuple, mixed.collect())) == Counter(expected)

@@ -60,7 +60,9 @@ def test_one_whole_row_of_each_group_stays(spark):
 
 def test_halves_agree_as_often_as_the_theory_says():
     similarity = Similarity(shingle_words=1)
-    pairs = [" ".join(f"{pair}-{word}" for word in range(first, first + 90)) for pair in range(500) for first in (0, 10)]
+    pairs = [
+        " ".join(f"{pair}-{word}" for word in range(first, first + 90)) for pair in range(500) for first in (0, 10)
+    ]
     halves = ShingleSets(Texts(pa.array(pairs)), 1).halves(similarity)
     n_agreeing = (halves[::2] == halves[1::2]).sum(axis=1)
     assert similarity.n_halves == 20

@@ -87,7 +87,9 @@ def test_flat_trees_learn_an_interaction_and_walk_like_nested_ones():
     def leaf(tree: int, node: int, row: np.ndarray) -> float:
         if node >= 15:
             return forest.leaves[tree, node - 15]
-        return leaf(tree, 2 * node + (2 if row[forest.features[tree, node]] > forest.thresholds[tree, node] else 1), row)
+        return leaf(
+            tree, 2 * node + (2 if row[forest.features[tree, node]] > forest.thresholds[tree, node] else 1), row
+        )
 
     margins = np.array([forest.prior + sum(leaf(tree, 0, row) for tree in range(30)) for row in values[2500:]])
     assert probabilities == pytest.approx(1 / (1 + np.exp(-margins)))
@@ -98,7 +100,9 @@ def test_the_classifier_is_accurate_on_held_out_documents(spark, sample_dir):
     rows = quality_scores(spark, sample_dir).collect()
     assert sorted(row[:2] for row in rows) == [(doc_id, fold(doc_id, 5) == 0) for doc_id in range(len(rows))]
     assert all(row.predicted == (row.score >= 0.3) for row in rows)
-    assert np.mean([row.predicted == quality[row.doc_id] for row in rows if row.held_out and row.doc_id in quality]) > 0.97
+    assert np.mean(
+        [row.predicted == quality[row.doc_id] for row in rows if row.held_out and row.doc_id in quality]
+    ) > 0.97
 
 
 def test_the_classifier_scores_odd_rows_whatever_the_labels(spark):

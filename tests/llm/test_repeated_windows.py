@@ -43,9 +43,10 @@ def test_the_passes_leave_exactly_the_equal_windows_tied(text, depth):
 
 def test_the_query_equals_counting(spark, data_root):
     data_dir = str(data_root / "sf0.001")
+    rows = [(row["doc_id"], row["text"]) for row in read_rows(data_dir)]
     expected = [
         (doc_id, n_bytes, n_bytes - len(kept), len(spans), hashlib.sha256(kept).hexdigest())
-        for doc_id, n_bytes, spans, kept in by_counting([(row["doc_id"], row["text"]) for row in read_rows(data_dir)], 200)
+        for doc_id, n_bytes, spans, kept in by_counting(rows, 200)
     ]
     assert_same_rows(repeated_bytes(spark, data_dir).collect(), expected)
 
@@ -60,4 +61,6 @@ def test_crowded_buckets_periods_borders_and_odd_rows(spark, monkeypatch, window
     texts += [split, split[:20], split[20:], f"<{split[:39]}>"]
     rows = [*enumerate(texts), (0, "the same id with another text"), *(odd_rows() if window > 1 else [])]
     found = remove_repeated_windows(documents(spark, rows), window).collect()
-    assert_same_rows([(*row[:2], list(map(tuple, row.spans)), bytes(row.kept)) for row in found], by_counting(rows, window))
+    assert_same_rows(
+        [(*row[:2], list(map(tuple, row.spans)), bytes(row.kept)) for row in found], by_counting(rows, window)
+    )

@@ -79,7 +79,12 @@ def _bin_edges(column: np.ndarray, n_bins: int) -> np.ndarray:
 
 
 def _best_splits(
-    bins: np.ndarray, nodes: np.ndarray, width: int, gradients: np.ndarray, hessians: np.ndarray, options: BoostingOptions
+    bins: np.ndarray,
+    nodes: np.ndarray,
+    width: int,
+    gradients: np.ndarray,
+    hessians: np.ndarray,
+    options: BoostingOptions,
 ) -> tuple[np.ndarray, np.ndarray]:
     """For each node of a level, the feature and the bin with the greatest gain; the last bin if nothing gains."""
     n_bins = options.n_bins

@@ -76,4 +76,4 @@ class Steps(Scratch):
 
 def keep(frame: DataFrame) -> DataFrame:
     """Save the last step of an operator, so that the plan which it returns outlives the other steps."""
-    return Steps(frame.sparkSession, "result").save(frame)
+    return Steps.for_result(frame.sparkSession).save(frame)

@@ -26,7 +26,7 @@ _OVERSAMPLING = 16
 _FEATURE_BLOCK = 1 << 10
 _SEPARATORS = bytes(set(range(0x80)) - set((string.ascii_letters + string.digits).encode()))
 
-# First bytes in UTF-8, with the length of their characters, of U+0080 to U+00BF and U+2000 to U+2FFF: signs and symbols.
+# The first byte and the length in UTF-8 of the signs and symbols U+0080 to U+00BF and U+2000 to U+2FFF.
 _WIDE_SEPARATORS = {0xC2: 2, 0xE2: 3}
 
 

@@ -90,7 +90,9 @@ def _plan(documents: DataFrame, weights: DataFrame, total_share: float, max_epoc
 
     decided = rated.join(winners.withColumn("extra", F.lit(1)), ["group", "lot"], "left")
     copies = F.floor("rate") + F.coalesce("extra", F.lit(0))
-    planned = decided.select("doc_id", "source", "size", "source_size", "target", copies.alias("copies"), "group", "lot")
+    planned = decided.select(
+        "doc_id", "source", "size", "source_size", "target", copies.alias("copies"), "group", "lot"
+    )
     return planned.withColumn("taken", F.col("size") * F.col("copies"))
 
 
@@ -118,7 +120,9 @@ def _round_fractions(rated: DataFrame, most_rows: int, steps: Steps) -> DataFram
         rated.where(F.col("rate") % 1 > 0)
         .groupBy("group", leaf.alias("node"), "lot", "rate")
         .agg(F.sum("size").cast("double").alias("size"))
-        .select("group", "node", F.struct("size", "lot", (F.col("rate") % 1 * F.col("size")).alias("mass")).alias("open"))
+        .select(
+            "group", "node", F.struct("size", "lot", (F.col("rate") % 1 * F.col("size")).alias("mass")).alias("open")
+        )
     )
     winners, n_nodes = [], most_rows
     while not winners or n_nodes > 1:

@@ -27,7 +27,8 @@ from threadmill.llm.texts import Texts
 from threadmill.operators.components import connected_components
 from threadmill.operators.skew import lookup
 
-# A tile has one or two parts of about this weight. A node weighs its shingles plus a constant, which bounds their number.
+# A tile has one or two parts of about this weight. A node weighs its shingles plus a constant, so a part has
+# boundedly many of both.
 PART_WEIGHT = 250_000
 _NODE_WEIGHT = 200
 
@@ -79,7 +80,7 @@ def _components(sketches: DataFrame, texts: DataFrame, similarity: Similarity, s
     homes = steps.save(_home_tiles(members))
     texts = steps.save(texts.join(homes, "node", "left_semi").distinct())
     visits = homes.select("node", "tile").union(homes.select("hub", "tile")).distinct()
-    links = _verify(visits.withColumns({"component": F.col("node"), "half": F.lit(None).cast("long")}), texts, similarity)
+    links = _verify(visits.selectExpr("*", "node AS component", "CAST(NULL AS bigint) AS half"), texts, similarity)
     components = steps.save(connected_components(links.union(copy_links), steps).select("node", "component"))
 
     unsettled, counted = steps.save_measured(_unsettled(members, homes, components, steps), n=F.count("*"))
@@ -128,7 +129,7 @@ def _home_tiles(members: DataFrame) -> DataFrame:
 
 def _unsettled(members: DataFrame, homes: DataFrame, components: DataFrame, steps: Steps) -> DataFrame:
     """The members of unsettled buckets, gathered by the bucket's lesser ``half``, each with its ``component``."""
-    state = homes.join(components, "node", "left").select("node", "tile", F.coalesce("component", "node").alias("component"))
+    state = homes.join(components, "node", "left").withColumn("component", F.coalesce("component", "node")).drop("hub")
     members = members.join(state, "node")
     is_open = (F.min("tile") < F.max("tile")) & (F.min("component") < F.max("component"))
     buckets = steps.save(members.groupBy("bucket").agg(is_open.alias("is_open")).where("is_open").select("bucket"))

@@ -103,7 +103,9 @@ def plan_cascade(documents: DataFrame, rules: Sequence[Rule] = RULES, sample_row
     sample the order stays as given.
     """
     sample = id_and_text(documents).sample(min(1.0, sample_rows / max(documents.count(), 1)), seed=0)
-    trials = sample.mapInArrow(partial(_try_rules, rules=tuple(rules)), "verdicts array<boolean>, seconds array<double>")
+    trials = sample.mapInArrow(
+        partial(_try_rules, rules=tuple(rules)), "verdicts array<boolean>, seconds array<double>"
+    )
     seconds = F.array(*(F.sum(F.col("seconds")[place]) for place in range(len(rules))))
     outcomes = trials.groupBy("verdicts").agg(F.count("*").alias("n"), seconds.alias("seconds")).collect()
 

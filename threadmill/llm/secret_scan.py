@@ -49,8 +49,10 @@ class Rule:
         return [(start, end) for start, end in spans if end - start >= self.min_length]
 
 
+_ASSIGNMENT = r"""(?i:(password|passwd|secret|token|api_?key))["']?\x20*[:=]\x20*["']?([A-Za-z0-9+/_.=-]+)"""
+
 BASE_RULES = (
-    Rule("assign", r"""(?i:(password|passwd|secret|token|api_?key))["']?\x20*[:=]\x20*["']?([A-Za-z0-9+/_.=-]+)""", 6, 2),
+    Rule("assign", _ASSIGNMENT, min_length=6, group=2),
     Rule("access", r"AKIA[A-Z0-9]{16,}"),
     Rule("hex", r"[0-9a-f]{24,}"),
 )
@@ -106,7 +108,7 @@ class BlobLedger:
         addressed = versions.select(F.struct(*path).alias("path"), whole_text()).withColumn("blob", _blob())
         paths = keep(addressed.drop("text"))
         n_scanned_pairs = self._catch_up(addressed, paths, rules)
-        found = self._with_spans(paths, rules, spread_by="path")
+        found = self._with_spans(paths, rules)
         return Scan(found.select("path.*", F.lower(F.hex("blob")).alias("blob"), "spans"), n_scanned_pairs)
 
     def _catch_up(self, addressed: DataFrame, paths: DataFrame, rules: Sequence[Rule]) -> int:
@@ -129,14 +131,14 @@ class BlobLedger:
                 write_table(scanned, (self._folder / f"scan-{uuid.uuid4().hex}").uri)
         return counted["pairs"] or 0
 
-    def _with_spans(self, rows: DataFrame, rules: Sequence[Rule], spread_by: str) -> DataFrame:
+    def _with_spans(self, rows: DataFrame, rules: Sequence[Rule]) -> DataFrame:
         rank = F.array_position(F.lit([rule.version for rule in rules]).cast("array<string>"), F.col("rule"))
         kinds = F.lit([rule.kind for rule in rules]).cast("array<string>")
         ranked = self.entries().select("blob", F.inline("findings")).withColumn("rank", rank.cast("int"))
         ordered = F.sort_array(F.collect_set(F.struct("start", "rank", "end")))
         spans = F.transform(ordered, lambda span: F.struct(F.element_at(kinds, span.rank), span.start, span.end))
         by_blob = keep(ranked.where("rank > 0").groupBy("blob").agg(spans.cast(_SPANS).alias("spans")))
-        found = lookup(rows, by_blob, ["blob"], spread_by=[spread_by])
+        found = lookup(rows, by_blob, ["blob"], spread_by=["path"])
         return found.withColumn("spans", F.coalesce("spans", F.array().cast(_SPANS)))
 
 
@@ -174,7 +176,9 @@ def _masked(text: Column, spans: Column, mask: str) -> Column:
     clear_to = F.array_append(spans.start, F.length(text).cast("long"))
     gaps = F.zip_with(clear_from, clear_to, lambda start, end: F.struct(start.alias("at"), (end - start).alias("size")))
     gaps = F.filter(gaps, lambda gap, place: (gap.size > 0) | (place == 0) | (place == F.size(spans)))
-    return F.array_join(F.transform(gaps, lambda gap: text.substr((gap.at + 1).cast("int"), gap.size.cast("int"))), mask)
+    return F.array_join(
+        F.transform(gaps, lambda gap: text.substr((gap.at + 1).cast("int"), gap.size.cast("int"))), mask
+    )
 
 
 def _scan_batch(batch: pa.RecordBatch, rules: Sequence[Rule]) -> pa.RecordBatch:

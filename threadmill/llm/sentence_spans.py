@@ -55,7 +55,9 @@ def remove_repeated_spans(documents: DataFrame, shape: SpanShape = SpanShape())
         spans = steps.save(map_batches(rows.select(*ROW_KEY, "text"), partial(_hash_spans, shape=shape), schema))
         repeats = keep(_later_occurrences(spans, steps))
     marked = rows.join(repeats, ROW_KEY, "left").drop(*ROW_KEY)
-    return map_batches(marked, _cut, "doc_id bigint, n_sentences bigint, n_removed bigint, n_removed_words bigint, text string")
+    return map_batches(
+        marked, _cut, "doc_id bigint, n_sentences bigint, n_removed bigint, n_removed_words bigint, text string"
+    )
 
 
 def _later_occurrences(spans: DataFrame, steps: Steps) -> DataFrame:
@@ -103,7 +105,9 @@ def _hash_spans(batch: pa.RecordBatch, shape: SpanShape) -> pa.RecordBatch:
     text, starts, sizes = text[fits], starts[fits], (ends - starts)[fits]
     spans = _hash_sequences(_hash_sequences(texts.words.hashes, sentences.n_words)[ranges(starts, sizes)], sizes)
     first = starts - sentences.bounds[text]
-    placed = {"first": first.astype(np.int32), "last": (first + sizes - 1).astype(np.int32), "span": spans.view(np.int64)}
+    placed = {
+        "first": first.astype(np.int32), "last": (first + sizes - 1).astype(np.int32), "span": spans.view(np.int64)
+    }
     return pa.record_batch({name: batch[name].take(text) for name in ROW_KEY} | placed)
 
 
