@@ -9,7 +9,7 @@ import pytest
 
 from tests.helpers import rows_of
 from tests.llm.corpora import documents, fold, lower_words, odd_rows, read_rows
-from threadmill.llm import katz
+from threadmill.llm import katz, shards
 from threadmill.llm.backoff import UNIT, good_turing_discounts
 from threadmill.llm.katz import KatzModel
 from threadmill.llm.queries import language_model_scores
@@ -62,9 +62,10 @@ def test_discounts_follow_good_turing():
     assert all(0 < given_up < UNIT for given_up in good_turing_discounts([0, 0, 3, 0, 9, 0, 1, 0])[1:])
 
 
-@pytest.mark.parametrize("order", [1, 4])
-def test_scores_equal_those_of_a_normalised_plain_model(spark, tmp_path, monkeypatch, order):
-    monkeypatch.setattr(katz, "BLOCK_BYTES", 4_000)
+@pytest.mark.parametrize(("order", "fan_out"), [(1, 2), (3, 4), (4, 1024)])
+def test_scores_equal_those_of_a_normalised_plain_model(spark, tmp_path, monkeypatch, order, fan_out):
+    monkeypatch.setattr(shards, "FAN_OUT", fan_out)
+    monkeypatch.setattr(katz, "BLOCK_BYTES", 2_500)
     training = zipf_texts(1, 150) + ["always the same"] * 9 + [None, ""]
     scored = [*enumerate(training[:20] + zipf_texts(2, 400) + ["always the other", None, ""]), (None, "w1"), (0, "w2")]
     plain = PlainKatz(training, order)
@@ -77,7 +78,7 @@ def test_scores_equal_those_of_a_normalised_plain_model(spark, tmp_path, monkeyp
     expected = sorted(
         ((doc_id, plain.score(text)) for doc_id, text in scored), key=lambda row: (row[0] is not None, row)
     )
-    assert model.vocabulary.n_shards > 2
+    assert model.vocabulary.n_shards > 4
     assert [row[0] for row in found] == [row[0] for row in expected]
     assert [row[1] for row in found] == pytest.approx([row[1] for row in expected], rel=1e-9)
 

@@ -3,6 +3,7 @@
 from __future__ import annotations
 
 from collections.abc import Callable, Iterable, Iterator
+from contextlib import ExitStack
 
 import pyarrow as pa
 from pyspark.sql import Column, DataFrame
@@ -58,12 +59,11 @@ def map_batches(
 def write_table(frame: DataFrame, uri: str) -> DataFrame:
     """Write a new Parquet table, have Spark free the shuffle files that led to it, and return its reader."""
     spark = frame.sparkSession
-    before = spark.conf.get(_FREE_SHUFFLE_FILES)
-    spark.conf.set(_FREE_SHUFFLE_FILES, "true")
-    try:
+    with ExitStack() as changes:
+        if spark.conf.get(_FREE_SHUFFLE_FILES) == "false":
+            spark.conf.set(_FREE_SHUFFLE_FILES, "true")
+            changes.callback(spark.conf.set, _FREE_SHUFFLE_FILES, "false")
         frame.write.options(**_PARQUET_OPTIONS).parquet(uri)
-    finally:
-        spark.conf.set(_FREE_SHUFFLE_FILES, before)
     return spark.read.schema(frame.schema).parquet(uri)
 
 

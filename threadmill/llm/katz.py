@@ -32,7 +32,7 @@ from threadmill.llm.backoff import (
     grams,
 )
 from threadmill.llm.frames import Steps, id_and_text, keep, map_batches, write_table
-from threadmill.llm.shards import PART, Columns, Routes, ShardedTable
+from threadmill.llm.shards import MESSAGE, PART, Columns, Routes, ShardedTable
 from threadmill.llm.texts import Texts
 from threadmill.workspace import new_folder
 
@@ -115,13 +115,10 @@ class KatzModel:
                 spelled, size = _spell(documents, text_steps)
                 n_blocks = math.ceil((size["n_bytes"] or 0) / BLOCK_BYTES)
                 blocks = steps.save(_encode(spelled, self.vocabulary, n_blocks, text_steps))
-            by_order = [
-                steps.save(
-                    self.tables[k - 1].ask(blocks, partial(_grams_of_block, k), n_blocks)
-                ).withColumn("k", F.lit(k))
-                for k in range(order, 0, -1)
-            ]
-            replies = reduce(DataFrame.union, by_order)
+            asked = {
+                k: self.tables[k - 1].ask(blocks, partial(_grams_of_block, k), n_blocks) for k in range(order, 0, -1)
+            }
+            replies = reduce(DataFrame.union, (steps.save(each).withColumn("k", F.lit(k)) for k, each in asked.items()))
             score = partial(_score_block, order=order, n_shards=self.vocabulary.n_shards, smoothing=self.smoothing)
             waves = (F.pmod(F.xxhash64("part"), F.lit(_WAVES)) == wave for wave in range(_WAVES))
             scored = [
@@ -212,11 +209,11 @@ def _smoothing(counted: list[DataFrame], n_tokens: int) -> Smoothing:
 def _with_backoff(table: DataFrame, longer: DataFrame, order: int, n_shards: int, smoothing: Smoothing) -> DataFrame:
     """Add to each n-gram of ``table`` the masses that its continuations in ``longer`` keep and shadow."""
 
-    def to_histories(_shard: int, columns: Columns, replies: pa.Table) -> pa.Table:
+    def to_histories(shard: int, columns: Columns, replies: pa.Table) -> pa.Table:
         *keys, counts = columns
         rows, (suffix_counts,) = Routes(keys[1:], n_shards).answers(replies)
         masses = smoothing.kept_mass(counts, order + 1), smoothing.kept_mass(suffix_counts, order)[rows]
-        return Routes(keys[:-1], n_shards).messages(*(mass * (keys[-1] != START) for mass in masses))
+        return Routes(keys[:-1], n_shards).messages(shard, *(mass * (keys[-1] != START) for mass in masses))
 
     def add_masses(shard: int, columns: Columns, messages: pa.Table) -> pa.Table:
         received = shards.unpack_all(messages) or [columns[0][:0]] * (order + 2)
@@ -225,7 +222,8 @@ def _with_backoff(table: DataFrame, longer: DataFrame, order: int, n_shards: int
         return pa.table({"part": [shard], "packed": [shards.pack(columns + masses)]})
 
     replies = ShardedTable(table, n_shards, 1).ask(longer, lambda columns: columns[1:-1], n_shards)
-    return shards.each_part_with(table, shards.each_part_with(longer, replies, to_histories, PART), add_masses, PART)
+    by_history = shards.deliver(shards.each_part_with(longer, replies, to_histories, MESSAGE), n_shards, n_summed=2)
+    return shards.each_part_with(table, by_history, add_masses, PART)
 
 
 def _score_block(

@@ -4,27 +4,33 @@ One Spark row per n-gram would make the shuffles several times larger than the c
 a *part*: a number and some compressed integer columns, a block of text or a shard of a table. A task
 reduces a part's keys to the distinct ones and sends each shard one message, and Spark does the shuffle.
 Shards are chosen by a hash of the whole key, so however frequent a key is, it arrives once per part.
+
+With more shards than ``FAN_OUT``, messages would shrink to a few keys each. They then go to a *span* of
+shards at a time, and relays merge and divide them again, so they keep their size however large the corpus is.
 """
 
 from __future__ import annotations
 
 from collections.abc import Callable, Iterable, Iterator, Sequence
 from dataclasses import dataclass
+from functools import partial
 from itertools import pairwise
 
 import numpy as np
 import pyarrow as pa
 import zstandard
-from pyspark.sql import DataFrame
+from pyspark.sql import DataFrame, GroupedData
 from pyspark.sql import functions as F
 
 from threadmill.llm.arrays import bounds_of, hash_columns, owners, ranges, rough_order, sort_hashes, starts_run
 
 Columns = list[np.ndarray]
 
+# A power of two.
+FAN_OUT = 1 << 10
+
 PART = "part bigint, packed binary"
-_REQUEST = "part bigint, packed binary, sender bigint"
-_REPLY = "part bigint, shard bigint, packed binary"
+MESSAGE = "part bigint, packed binary, sender bigint"
 
 # The columns have few repeats worth searching for; what they gain comes from the entropy coder.
 _COMPRESSION = {"strategy": zstandard.STRATEGY_FAST, "hash_log": 6, "min_match": 7}
@@ -94,38 +100,50 @@ def matches(keys: Columns, table_keys: Columns) -> tuple[np.ndarray, np.ndarray]
 class Routes:
     """The keys of one part by shard, with repeats merged, in an order that any task can derive again."""
 
-    def __init__(self, keys: Columns, n_shards: int):
-        hashes, shard_bits = hash_columns(keys), n_shards.bit_length()
-        shards = (hashes & 0xFFFFFFFF) * np.uint64(n_shards) >> 32
+    def __init__(self, keys: Columns, n_shards: int, span: int | None = None):
+        hashes, bits = hash_columns(keys), min(n_shards, FAN_OUT - 1).bit_length()
+        targets = ((hashes & 0xFFFFFFFF) * np.uint64(n_shards) >> 32) // (span or _widest_span(n_shards))
 
-        # Sort by shard, by the first column as far as it fits, since sorted columns compress well, and by hash.
+        # Sort by target, by the first column as far as it fits, since sorted columns compress well, and by hash.
         ranks = np.minimum(keys[0].view(np.uint64), 0xFFFF) << 48 | hashes >> 16
-        self._order = rough_order(shards << (64 - shard_bits) | ranks >> shard_bits)
+        self._order = rough_order(targets << (64 - bits) | ranks >> bits)
         self._keys = [key.take(self._order) for key in keys]
         self._firsts = np.flatnonzero(starts_run(*self._keys))
-        self._shards = shards.view(np.int64)
+        self._targets = targets.view(np.int64)
 
-    def messages(self, *summed: np.ndarray | None) -> pa.Table:
-        """For each shard, as a ``PART``, its keys and the sums of the given columns by key; None counts the rows."""
-        shards, sizes = np.unique(self._shards, return_counts=True)
+    def messages(self, sender: int, *summed: np.ndarray | None) -> pa.Table:
+        """A ``MESSAGE`` for each target, with its keys and the sums of the given columns; None counts the rows."""
+        targets, sizes = np.unique(self._targets, return_counts=True)
         columns = [key.take(self._firsts) for key in self._keys]
         columns += [
             self._repeats() if values is None else np.add.reduceat(values.take(self._order), self._firsts)
             for values in summed
         ]
         packed = pack_slices(columns, np.searchsorted(self._firsts, bounds_of(sizes)).tolist())
-        return pa.table({"part": shards, "packed": pa.array(packed, pa.binary())})
+        return _messages(targets, packed, np.full(len(targets), sender))
 
     def answers(self, replies: pa.Table) -> tuple[np.ndarray, Columns]:
         """The row of each original key among the values that the shards sent back, and those values."""
         rows = np.empty(len(self._order), np.int32)
         rows[self._order] = np.repeat(np.arange(len(self._firsts), dtype=np.int32), self._repeats())
-        return rows, unpack_all(replies.sort_by("shard")) or [np.zeros(0, np.int64)]
+        return rows, unpack_all(replies.sort_by("sender")) or [np.zeros(0, np.int64)]
 
     def _repeats(self) -> np.ndarray:
         return np.diff(self._firsts, append=len(self._order))
 
 
+def _widest_span(n_shards: int) -> int:
+    return 1 if n_shards <= FAN_OUT else FAN_OUT * _widest_span(-(-n_shards // FAN_OUT))
+
+
+def _messages(targets: Sequence[int], packed: list[bytes], senders: Sequence[int]) -> pa.Table:
+    return pa.table({"part": targets, "packed": pa.array(packed, pa.binary()), "sender": senders})
+
+
+def _n_keys(messages: pa.Table) -> np.ndarray:
+    return np.array([shape_of(packed)[0][1] for packed in messages["packed"].to_pylist()], np.int64)
+
+
 def each_part(parts: DataFrame, work: Callable[[int, Columns], pa.Table], schema: str) -> DataFrame:
     def apply(batches: Iterable[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         for batch in batches:
@@ -146,6 +164,34 @@ def each_part_with(
     return parts.select("part", "packed").groupBy("part").cogroup(messages.groupBy("part")).applyInArrow(apply, schema)
 
 
+def _in_lanes(messages: DataFrame, n_lanes: int) -> GroupedData:
+    return messages.withColumn("lane", F.pmod(F.hash("sender"), F.lit(n_lanes))).groupBy("part", "lane")
+
+
+def _relays(messages: DataFrame, n_lanes: int) -> DataFrame:
+    """Merge the messages for each span into this many parts, which end with each message's sender, target and size."""
+
+    def merge(received: pa.Table) -> pa.Table:
+        received = received.sort_by("sender")
+        addresses = [received["sender"].to_numpy(), received["part"].to_numpy(), _n_keys(received)]
+        relay = received["part"][0].as_py() * n_lanes + received["lane"][0].as_py()
+        return pa.table({"part": [relay], "packed": [pack(unpack_all(received) + addresses)]})
+
+    return _in_lanes(messages, n_lanes).applyInArrow(merge, PART)
+
+
+def deliver(messages: DataFrame, n_shards: int, n_summed: int) -> DataFrame:
+    """Take the ``Routes.messages`` of about ``n_shards`` parts through any relays, which sum them further."""
+
+    def forward(span: int, relay: int, columns: Columns) -> pa.Table:
+        return Routes(columns[: -3 - n_summed], n_shards, span).messages(relay, *columns[-3 - n_summed : -3])
+
+    span = _widest_span(n_shards)
+    while span > 1:
+        messages, span = each_part(_relays(messages, span), partial(forward, span // FAN_OUT), MESSAGE), span // FAN_OUT
+    return messages
+
+
 def count_keys(
     parts: DataFrame,
     counted: Callable[[Columns], Columns],
@@ -155,9 +201,9 @@ def count_keys(
 ) -> DataFrame:
     """Sum the last of the ``counted`` columns by the others, and let ``finish`` make each shard from keys and sums."""
 
-    def send(_part: int, columns: Columns) -> pa.Table:
+    def send(part: int, columns: Columns) -> pa.Table:
         *keys, counts = counted(columns)
-        return Routes(keys, n_shards).messages(counts)
+        return Routes(keys, n_shards).messages(part, counts)
 
     def receive(messages: pa.Table) -> pa.Table:
         *keys, counts = unpack_all(messages)
@@ -167,7 +213,7 @@ def count_keys(
         rows = order.take(firsts)
         return finish(messages["part"][0].as_py(), [key.take(rows) for key in keys], totals)
 
-    return each_part(parts, send, PART).groupBy("part").applyInArrow(receive, schema)
+    return deliver(each_part(parts, send, MESSAGE), n_shards, 1).groupBy("part").applyInArrow(receive, schema)
 
 
 @dataclass(frozen=True)
@@ -178,30 +224,40 @@ class ShardedTable:
     n_shards: int
     n_values: int
 
-    def ask(self, parts: DataFrame, wanted: Callable[[Columns], Columns], n_parts: int) -> DataFrame:
+    def ask(
+        self, parts: DataFrame, wanted: Callable[[Columns], Columns], n_parts: int, span: int | None = None
+    ) -> DataFrame:
         """The replies to each part's ``wanted`` keys, for ``Routes.answers``; an absent key has zeros.
 
         If there are many more parts than shards, each shard is copied to several lanes that share its requests.
         """
-        n_shards, n_values, n_lanes = self.n_shards, self.n_values, max(round(n_parts / self.n_shards), 1)
+        n_shards, span = self.n_shards, span or _widest_span(self.n_shards)
+        n_lanes = max(round(n_parts * span / n_shards), 1)
 
         def send(part: int, columns: Columns) -> pa.Table:
-            messages = Routes(wanted(columns), n_shards).messages()
-            return messages.append_column("sender", pa.array(np.full(len(messages), part)))
-
-        def answer(requests: pa.Table, shard: pa.Table) -> pa.Table:
-            replies = []
-            if keys := unpack_all(requests):
-                stored = unpack_all(shard) or [np.zeros(0, np.int64)] * (len(keys) + n_values)
-                found, rows = matches(keys, stored[: len(keys)])
-                values = np.zeros((len(keys[0]), n_values), np.int64)
-                values[found] = np.column_stack(stored[len(keys) :]).take(rows, axis=0)
-                sizes = [shape_of(packed)[0][1] for packed in requests["packed"].to_pylist()]
-                replies = pack_slices(list(values.T.copy()), bounds_of(sizes).tolist())
-            return pa.table(
-                {"part": requests["sender"], "shard": requests["part"], "packed": pa.array(replies, pa.binary())}
-            )
-
-        requests = each_part(parts, send, _REQUEST).withColumn("lane", F.pmod(F.hash("sender"), F.lit(n_lanes)))
-        lanes = self.shards.select("part", "packed", F.explode(F.sequence(F.lit(0), F.lit(n_lanes - 1))).alias("lane"))
-        return requests.groupBy("part", "lane").cogroup(lanes.groupBy("part", "lane")).applyInArrow(answer, _REPLY)
+            return Routes(wanted(columns), n_shards, span).messages(part)
+
+        def hand_back(_relay: int, columns: Columns, replies: pa.Table) -> pa.Table:
+            *keys, senders, targets, sizes = columns
+            rows, values = Routes(keys, n_shards, span // FAN_OUT).answers(replies)
+            return _messages(senders, pack_slices([column.take(rows) for column in values], bounds_of(sizes)), targets)
+
+        requests = each_part(parts, send, MESSAGE)
+        if span > 1:
+            relays = _relays(requests, n_lanes)
+            replies = self.ask(relays, lambda columns: columns[:-3], n_parts, span // FAN_OUT)
+            return each_part_with(relays, replies, hand_back, MESSAGE)
+        copies = self.shards.select("part", "packed", F.explode(F.sequence(F.lit(0), F.lit(n_lanes - 1))).alias("lane"))
+        meetings, n_values = _in_lanes(requests, n_lanes).cogroup(copies.groupBy("part", "lane")), self.n_values
+        return meetings.applyInArrow(lambda asked, shard: _answer(asked, shard, n_values), MESSAGE)
+
+
+def _answer(requests: pa.Table, shard: pa.Table, n_values: int) -> pa.Table:
+    replies = []
+    if keys := unpack_all(requests):
+        stored = unpack_all(shard) or [np.zeros(0, np.int64)] * (len(keys) + n_values)
+        found, rows = matches(keys, stored[: len(keys)])
+        values = np.zeros((len(keys[0]), n_values), np.int64)
+        values[found] = np.column_stack(stored[len(keys) :]).take(rows, axis=0)
+        replies = pack_slices(list(values.T.copy()), bounds_of(_n_keys(requests)).tolist())
+    return _messages(requests["sender"], replies, requests["part"])
