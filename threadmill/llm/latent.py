@@ -16,7 +16,7 @@ from threadmill.llm.arrays import bounds_of, lists_as_rows, owners, places, rang
 from threadmill.llm.frames import BATCH_BYTES, Steps, map_batches
 from threadmill.llm.texts import Spans, Texts, byte_bounded
 
-# Terms are hashed to this many features, of which 0 stands for no term. It bounds every matrix that the driver holds.
+# Terms are hashed to this many features, of which 0 stands for no term. It bounds every matrix that is collected.
 N_FEATURES = 1 << 14
 
 STRIDE = 16
@@ -104,7 +104,7 @@ def right_singular_vectors(passages: DataFrame, idf: np.ndarray, rank: int, n_pa
     """The leading ``rank`` directions of the matrix that has a row of TF-IDF, of length ``weight``, for each passage.
 
     Each pass multiplies a thin basis by the matrix and its transpose where the rows are, and sums the
-    products by blocks of features. The driver sees only that sum, whose size is fixed.
+    products by blocks of features. Only that sum, whose size is fixed, is collected.
     """
     basis, width = None, min(rank + _OVERSAMPLING, N_FEATURES)
     product = _gram_product(passages, idf, basis, width)

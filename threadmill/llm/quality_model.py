@@ -59,7 +59,7 @@ def fit_quality_model(
 ) -> Forest:
     """Learn ``labels`` (``doc_id``, ``label`` 0 or 1) from the features of those documents.
 
-    At most ``max_rows`` labelled rows, chosen by a hash of their id, come to the driver. Null ids and
+    At most ``max_rows`` labelled rows, chosen by a hash of their id, are collected. Null ids and
     other labels are ignored, and an id with both labels counts as 0. With one class the forest answers
     about that class everywhere, and with no rows 0.5.
     """
