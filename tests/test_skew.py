@@ -49,10 +49,10 @@ def test_only_sides_of_checked_size_are_broadcast(spark):
 
     def broadcast_sources(rows, table) -> list[str]:
         plan = plan_of(lookup(rows, table, ["id"], spread_by=["id"]))
-        return re.findall(r"BroadcastExchange.*?(Range \(0, \d+|FileScan parquet \[_key)", plan, re.DOTALL)
+        return re.findall(r"BroadcastExchange.*?(Range \(0, \d+|LocalTableScan \[_key)", plan, re.DOTALL)
 
     assert broadcast_sources(large, small) == ["Range (0, 100"]
-    assert broadcast_sources(small, large) == ["FileScan parquet [_key"]
+    assert broadcast_sources(small, large) == ["LocalTableScan [_key"]
     assert broadcast_sources(large, large) == []
     seems_small = small.selectExpr("explode(sequence(id * 10000, id * 10000 + 9999)) AS id")
     assert broadcast_sources(seems_small, large) == []
