@@ -11,10 +11,15 @@ import pyarrow as pa
 GOLDEN = np.uint64(0x9E3779B97F4A7C15)
 _MULTIPLIERS = np.uint64(0xBF58476D1CE4E5B9), np.uint64(0x94D049BB133111EB)
 
-_CACHED_VALUES = 1 << 14
+_CACHED_VALUES = 1 << 13
 _LOW_BYTES = np.array([(1 << 8 * n) - 1 for n in range(9)], np.uint64)
 
 
+def cached_slices(size: int) -> list[slice]:
+    """Slices short enough that a chain of array operations on each stays in a core's cache."""
+    return [slice(start, start + _CACHED_VALUES) for start in range(0, size, _CACHED_VALUES)]
+
+
 def mix(values: np.ndarray) -> np.ndarray:
     """Scramble 64-bit integers one to one, so that every bit depends on all others."""
     return _mix_in_place(values.view(np.uint64).copy())
@@ -29,8 +34,8 @@ def hash_columns(columns: Iterable[np.ndarray]) -> np.ndarray:
 
 
 def _mix_in_place(values: np.ndarray) -> np.ndarray:
-    for start in range(0, values.size, _CACHED_VALUES):
-        chunk = values.reshape(-1)[start : start + _CACHED_VALUES]
+    for rows in cached_slices(values.size):
+        chunk = values.reshape(-1)[rows]
         chunk ^= chunk >> 30
         chunk *= _MULTIPLIERS[0]
         chunk ^= chunk >> 27

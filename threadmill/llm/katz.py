@@ -11,11 +11,12 @@ import json
 import math
 from dataclasses import asdict, dataclass
 from functools import partial, reduce
+from typing import NamedTuple
 
 import numpy as np
 import pyarrow as pa
 import pyarrow.compute as pc
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from threadmill.folders import Folder
@@ -31,7 +32,7 @@ from threadmill.llm.backoff import (
     good_turing_discounts,
     grams,
 )
-from threadmill.llm.frames import Steps, id_and_text, keep, map_batches, write_table
+from threadmill.llm.frames import Steps, keep, map_batches, whole_text, write_table
 from threadmill.llm.shards import MESSAGE, PART, Columns, Routes, ShardedTable
 from threadmill.llm.texts import Texts
 from threadmill.workspace import new_folder
@@ -39,7 +40,7 @@ from threadmill.workspace import new_folder
 # A task holds one block of this much text, or one shard with about as many n-grams as a block has tokens.
 BLOCK_BYTES = 4 << 20
 
-# While replies go back to their blocks, both are on disk twice. So the blocks take turns.
+# The requests and replies of all blocks would take several times their room on disk, so the blocks take turns.
 _WAVES = 2
 
 _DESCRIPTION = "model.json"
@@ -67,25 +68,8 @@ class KatzModel:
         that. Repeated rows count repeatedly. As in Katz's paper, an n-gram of three or more words
         that occurs once is discounted entirely, so its mass goes to the backoff and it needs no row.
         """
-        spark = documents.sparkSession
-        folder = Folder(spark, uri) if uri else new_folder(spark, "katz-model")
-        with Steps(spark) as steps:
-            with Steps(spark) as text_steps:
-                spelled, size = _spell(documents, text_steps)
-                n_shards = max(math.ceil((size["n_bytes"] or 0) / BLOCK_BYTES), 1)
-                numbered = shards.count_keys(spelled, _words_used, n_shards, partial(_number_words, n_shards), PART)
-                words = write_table(numbered, (folder / "words").uri)
-                blocks = text_steps.save(_encode(spelled, ShardedTable(words, n_shards, 1), n_shards, text_steps))
-                counted = [
-                    _count(blocks, k, n_shards, (folder / f"order-{k}" if k == order else steps.subfolder()).uri)
-                    for k in range(1, order + 1)
-                ]
-            smoothing = _smoothing(counted, size["n_tokens"] or 0)
-            for k in range(1, order):
-                weighted = _with_backoff(counted[k - 1], counted[k], k, n_shards, smoothing)
-                write_table(weighted, (folder / f"order-{k}").uri)
-        folder.write_text(_DESCRIPTION, json.dumps({"n_shards": n_shards, "smoothing": asdict(smoothing)}))
-        return cls.load(spark, folder.uri)
+        with Steps(documents.sparkSession) as steps:
+            return _fit(documents, F.lit(True), order, uri, steps)[0]
 
     @classmethod
     def load(cls, spark: SparkSession, uri: str) -> KatzModel:
@@ -109,48 +93,107 @@ class KatzModel:
         the mass that the unigrams give up. A null or empty text has only its end. A model that has
         seen nothing scores 0.
         """
-        spark, order = documents.sparkSession, len(self.tables)
-        with Steps(spark) as steps:
-            with Steps(spark) as text_steps:
-                spelled, size = _spell(documents, text_steps)
-                n_blocks = math.ceil((size["n_bytes"] or 0) / BLOCK_BYTES)
-                blocks = steps.save(_encode(spelled, self.vocabulary, n_blocks, text_steps))
-            asked = {
-                k: self.tables[k - 1].ask(blocks, partial(_grams_of_block, k), n_blocks) for k in range(order, 0, -1)
-            }
-            replies = reduce(DataFrame.union, (steps.save(each).withColumn("k", F.lit(k)) for k, each in asked.items()))
-            score = partial(_score_block, order=order, n_shards=self.vocabulary.n_shards, smoothing=self.smoothing)
-            waves = (F.pmod(F.xxhash64("part"), F.lit(_WAVES)) == wave for wave in range(_WAVES))
-            scored = [
-                keep(shards.each_part_with(blocks.where(due), replies.where(due), score, _SCORED)) for due in waves
-            ]
+        with Steps(documents.sparkSession) as steps:
+            with Steps(documents.sparkSession) as text_steps:
+                spelled, size = _spell(documents, F.lit(False), text_steps)
+                blocks = steps.save(_encode(spelled, self.vocabulary, size.n_blocks, text_steps))
+            return self._score_blocks(blocks, size.n_blocks)
+
+    @classmethod
+    def fit_and_score(
+        cls, documents: DataFrame, is_training: Column, order: int = 3, uri: str | None = None
+    ) -> tuple[KatzModel, DataFrame]:
+        """``fit`` on the rows where ``is_training`` holds and ``score`` all rows, reading the texts only once."""
+        with Steps(documents.sparkSession) as steps:
+            model, blocks, n_blocks = _fit(documents, is_training, order, uri, steps)
+            return model, model._score_blocks(blocks, n_blocks)
+
+    def _score_blocks(self, blocks: DataFrame, n_blocks: int) -> DataFrame:
+        order, scored = len(self.tables), []
+        score = partial(_score_block, order=order, n_shards=self.vocabulary.n_shards, smoothing=self.smoothing)
+        for wave in range(_WAVES):
+            due, replies = blocks.where(F.pmod(F.xxhash64("part"), F.lit(_WAVES)) == wave), []
+            with Steps(blocks.sparkSession) as steps:
+                for k in range(order, 0, -1):
+                    fetched = self.tables[k - 1].ask(due, partial(_grams_of_block, k), n_blocks // _WAVES)
+                    replies.append(steps.save(fetched).withColumn("k", F.lit(k)))
+                scored.append(keep(shards.each_part_with(due, reduce(DataFrame.union, replies), score, _SCORED)))
         return reduce(DataFrame.union, scored)
 
 
-def _spell(documents: DataFrame, steps: Steps) -> tuple[DataFrame, dict]:
-    """Blocks of four columns: tokens as numbers of the block's own, ids, whether those are null, and word hashes."""
-    schema = "packed binary, n_tokens bigint, n_bytes bigint"
-    blocks = map_batches(id_and_text(documents), _spell_block, schema, batch_bytes=BLOCK_BYTES)
+class _Size(NamedTuple):
+    """How many full blocks all texts and the training texts would make, and the training tokens."""
+
+    n_blocks: int
+    n_training_blocks: int
+    n_tokens: int
+
+
+def _fit(
+    documents: DataFrame, is_training: Column, order: int, uri: str | None, block_steps: Steps
+) -> tuple[KatzModel, DataFrame, int]:
+    """The model, and the encoded blocks of all texts with their number."""
+    spark = documents.sparkSession
+    folder = Folder(spark, uri) if uri else new_folder(spark, "katz-model")
+    with Steps(spark) as steps:
+        spelled, size = _spell(documents, is_training, steps)
+        n_shards = max(size.n_training_blocks, 1)
+        numbered = shards.count_keys(spelled, _words_used, n_shards, partial(_number_words, n_shards), PART)
+        vocabulary = ShardedTable(write_table(numbered, (folder / "words").uri), n_shards, 1)
+        blocks = block_steps.save(_encode(spelled, vocabulary, size.n_blocks, steps))
+    with Steps(spark) as steps:
+        places = [*(steps.subfolder() for _ in range(1, order)), folder / f"order-{order}"]
+        counted = [_count(blocks, k, n_shards, place.uri) for k, place in enumerate(places, 1)]
+        smoothing = _smoothing(counted, size.n_tokens)
+        for k in range(1, order):
+            write_table(_with_backoff(counted[k - 1], counted[k], k, n_shards, smoothing), (folder / f"order-{k}").uri)
+    folder.write_text(_DESCRIPTION, json.dumps({"n_shards": n_shards, "smoothing": asdict(smoothing)}))
+    return KatzModel.load(spark, folder.uri), blocks, size.n_blocks
+
+
+def _spell(documents: DataFrame, is_training: Column, steps: Steps) -> tuple[DataFrame, _Size]:
+    """Cut the texts into blocks, each with a vocabulary of its own.
+
+    A block's columns are its tokens; for each text the id, whether that is null and whether the text
+    trains; and last the hashes of its words.
+    """
+    trains = F.coalesce(is_training, F.lit(False)).cast("long").alias("trains")
+    rows = documents.select(F.col("doc_id").cast("long"), whole_text(), trains)
+    schema = "packed binary, n_blocks double, n_training_blocks double, n_tokens bigint"
+    blocks = map_batches(rows, _spell_block, schema, batch_bytes=BLOCK_BYTES)
     # Saving fixes the numbers, so a task that is run again later sees the same ones.
     numbered = blocks.withColumn("part", F.monotonically_increasing_id())
-    return steps.save_measured(numbered, n_tokens=F.sum("n_tokens"), n_bytes=F.sum("n_bytes"))
+    saved, totals = steps.save_measured(numbered, **{name: F.sum(name) for name in _Size._fields})
+    return saved, _Size(*(math.ceil(totals[name] or 0) for name in _Size._fields))
 
 
 def _spell_block(batch: pa.RecordBatch) -> pa.RecordBatch:
     texts = Texts(batch["text"]).ascii_lower()
-    words, ids = texts.words, batch["doc_id"]
+    words, ids, trains = texts.words, batch["doc_id"], batch["trains"].to_numpy()
     numbers, firsts = factorize(words.hashes)
     bounds = bounds_of(words.per_text + 2)
     tokens = np.full(bounds[-1], END)
     tokens[bounds[:-1]] = START
     tokens[ranges(bounds[:-1] + 1, words.per_text)] = FIRST_WORD + numbers
-    columns = [tokens, ids.fill_null(0).to_numpy(), ids.is_null().cast(pa.int64()).to_numpy(), words.hashes[firsts]]
-    sizes = {"n_tokens": [len(words) + len(batch)], "n_bytes": [len(texts.data)]}
-    return pa.record_batch({"packed": [shards.pack(columns)]} | sizes)
+    of_texts = [ids.fill_null(0).to_numpy(), ids.is_null().cast(pa.int64()).to_numpy(), trains]
+    return pa.record_batch(
+        {
+            "packed": [shards.pack([tokens, *of_texts, words.hashes[firsts]])],
+            "n_blocks": [len(texts.data) / BLOCK_BYTES],
+            "n_training_blocks": [trains @ np.diff(texts.bounds) / BLOCK_BYTES],
+            "n_tokens": [trains @ (words.per_text + 1)],
+        }
+    )
+
+
+def _training_tokens(block: Columns) -> np.ndarray:
+    tokens, _, _, trains, *_ = block
+    return tokens[np.repeat(trains > 0, np.diff(np.flatnonzero(tokens == START), append=len(tokens)))]
 
 
 def _words_used(block: Columns) -> Columns:
-    return [block[-1], np.bincount(block[0])[FIRST_WORD:]]
+    counts = np.bincount(_training_tokens(block))[FIRST_WORD:]
+    return [block[-1][np.flatnonzero(counts)], counts[counts > 0]]
 
 
 def _number_words(n_shards: int, shard: int, keys: Columns, counts: np.ndarray) -> pa.Table:
@@ -164,10 +207,10 @@ def _encode(spelled: DataFrame, vocabulary: ShardedTable, n_blocks: int, steps:
     n_shards = vocabulary.n_shards
 
     def translate(part: int, block: Columns, replies: pa.Table) -> pa.Table:
-        tokens, *ids, words = block
+        tokens, *of_texts, words = block
         rows, (numbers,) = Routes([words], n_shards).answers(replies)
         numbers = np.concatenate([np.arange(FIRST_WORD), numbers[rows]])
-        return pa.table({"part": [part], "packed": [shards.pack([numbers[tokens], *ids])]})
+        return pa.table({"part": [part], "packed": [shards.pack([numbers.take(tokens), *of_texts])]})
 
     replies = steps.save(vocabulary.ask(spelled, lambda block: block[-1:], n_blocks))
     return shards.each_part_with(spelled, replies, translate, PART)
@@ -191,7 +234,7 @@ def _count(blocks: DataFrame, order: int, n_shards: int, uri: str) -> DataFrame:
         return pa.table({"part": [shard], "packed": [packed], "spectrum": [spectrum]})
 
     def occurrences(block: Columns) -> Columns:
-        return [*grams(block[0], order), None]
+        return [*grams(_training_tokens(block), order), None]
 
     return write_table(shards.count_keys(blocks, occurrences, n_shards, finish, _COUNTED), uri)
 
@@ -229,7 +272,7 @@ def _with_backoff(table: DataFrame, longer: DataFrame, order: int, n_shards: int
 def _score_block(
     _part: int, block: Columns, replies: pa.Table, order: int, n_shards: int, smoothing: Smoothing
 ) -> pa.Table:
-    tokens, ids, is_null = block
+    tokens, ids, is_null, _ = block
     found = [
         Routes(grams(tokens, k), n_shards).answers(replies.filter(pc.field("k") == k)) for k in range(1, order + 1)
     ]

@@ -59,8 +59,8 @@ def secret_findings(spark: SparkSession, data_dir: str) -> DataFrame:
 def language_model_scores(spark: SparkSession, data_dir: str) -> DataFrame:
     """The log10 probability of each document under Katz trigrams that have not seen the held-out seventh."""
     documents, held_out = read_documents(spark, data_dir), _in_fold(2, 7)
-    model = KatzModel.fit(documents.where(~held_out), order=3)
-    return model.score(documents).select(
+    model, scores = KatzModel.fit_and_score(documents, is_training=~held_out, order=3)
+    return scores.select(
         "doc_id",
         held_out.alias("held_out"),
         "n_tokens",

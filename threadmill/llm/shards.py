@@ -22,7 +22,7 @@ import zstandard
 from pyspark.sql import DataFrame, GroupedData
 from pyspark.sql import functions as F
 
-from threadmill.llm.arrays import bounds_of, hash_columns, owners, ranges, rough_order, sort_hashes, starts_run
+from threadmill.llm.arrays import bounds_of, cached_slices, hash_columns, rough_order, sort_hashes, starts_run
 
 Columns = list[np.ndarray]
 
@@ -93,23 +93,27 @@ def matches(keys: Columns, table_keys: Columns) -> tuple[np.ndarray, np.ndarray]
     """Which of the keys a shard has, and in which of its rows. A shard's rows are in the order of their hashes."""
     order, wanted = sort_hashes(hash_columns(keys))
     stored = hash_columns(table_keys)
-    first, beyond = np.searchsorted(wanted, stored), np.searchsorted(wanted, stored, "right")
-    return order[ranges(first, beyond - first)], owners(beyond - first)
+    rows = np.searchsorted(stored, wanted)
+    found = np.flatnonzero((np.append(stored, np.uint64(0)).take(rows) == wanted) & (rows < len(stored)))
+    return order.take(found), rows.take(found)
 
 
 class Routes:
     """The keys of one part by shard, with repeats merged, in an order that any task can derive again."""
 
     def __init__(self, keys: Columns, n_shards: int, span: int | None = None):
-        hashes, bits = hash_columns(keys), min(n_shards, FAN_OUT - 1).bit_length()
-        targets = ((hashes & 0xFFFFFFFF) * np.uint64(n_shards) >> 32) // (span or _widest_span(n_shards))
-
-        # Sort by target, by the first column as far as it fits, since sorted columns compress well, and by hash.
-        ranks = np.minimum(keys[0].view(np.uint64), 0xFFFF) << 48 | hashes >> 16
-        self._order = rough_order(targets << (64 - bits) | ranks >> bits)
+        span, bits = span or _widest_span(n_shards), min(n_shards, FAN_OUT - 1).bit_length()
+        targets, ranks = np.empty(len(keys[0]), np.uint32), np.empty(len(keys[0]), np.uint64)
+        for rows in cached_slices(len(ranks)):
+            hashes = hash_columns(key[rows] for key in keys)
+            targets[rows] = own = ((hashes & 0xFFFFFFFF) * np.uint64(n_shards) >> 32) // span
+            # Sort by target, by the first column as far as it fits, since sorted columns compress well, and by hash.
+            leading = np.minimum(keys[0][rows].view(np.uint64), 0xFFFF)
+            ranks[rows] = own << (64 - bits) | (leading << 48 | hashes >> 16) >> bits
+        self._order = rough_order(ranks)
         self._keys = [key.take(self._order) for key in keys]
         self._firsts = np.flatnonzero(starts_run(*self._keys))
-        self._targets = targets.view(np.int64)
+        self._targets = targets
 
     def messages(self, sender: int, *summed: np.ndarray | None) -> pa.Table:
         """A ``MESSAGE`` for each target, with its keys and the sums of the given columns; None counts the rows."""
@@ -120,7 +124,7 @@ class Routes:
             for values in summed
         ]
         packed = pack_slices(columns, np.searchsorted(self._firsts, bounds_of(sizes)).tolist())
-        return _messages(targets, packed, np.full(len(targets), sender))
+        return _messages(targets.astype(np.int64), packed, np.full(len(targets), sender))
 
     def answers(self, replies: pa.Table) -> tuple[np.ndarray, Columns]:
         """The row of each original key among the values that the shards sent back, and those values."""
