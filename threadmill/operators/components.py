@@ -13,6 +13,9 @@ from threadmill.workspace import Scratch
 
 _ENDS = ("source", "target")
 
+# The more edges a task sees together, the more it can settle, so a graph in many small files is read in fewer tasks.
+_LEAST_EDGES_PER_TASK = 100_000
+
 
 def connected_components(edges: DataFrame, scratch: Scratch) -> DataFrame:
     """Each ``node`` of undirected edges (``source``, ``target``), with its ``component`` and ``component_size``.
@@ -22,9 +25,10 @@ def connected_components(edges: DataFrame, scratch: Scratch) -> DataFrame:
     removes a constant share of the nodes at the least, and usually nearly all, so even one long
     chain needs only a logarithmic number of ever smaller passes.
     """
-    graph, contractions = scratch.save(_without_direction(edges)), []
+    (graph, left), contractions = scratch.save_measured(_without_direction(edges), edges=F.count("*")), []
     while True:
-        leaders = scratch.save(_leaders(graph, seed=len(contractions)))
+        gathered = graph.coalesce(left["edges"] // _LEAST_EDGES_PER_TASK + 1)
+        leaders = scratch.save(_leaders(gathered, seed=len(contractions)))
         contractions.append(leaders)
         graph, left = scratch.save_measured(_contract(graph, leaders), edges=F.count("*"))
         if not left["edges"]:
