@@ -109,12 +109,20 @@ def right_singular_vectors(passages: DataFrame, idf: np.ndarray, rank: int, n_pa
     basis, width = None, min(rank + _OVERSAMPLING, N_FEATURES)
     product = _gram_product(passages, idf, basis, width)
     for _ in range(max(n_passes - 1, 1)):
-        basis = np.linalg.qr(product).Q.astype(np.float16)
+        basis = _orthonormal(product).astype(np.float16)
         product = _gram_product(passages, idf, basis, width)
     basis = basis.astype(np.float32)
     return basis @ np.linalg.eigh(basis.T @ product).eigenvectors[:, ::-1][:, :rank].copy()
 
 
+def _orthonormal(columns: np.ndarray) -> np.ndarray:
+    """A basis of their span, padded with zeros. Going through their inner products takes far less memory than QR."""
+    blocks = (block.astype(np.float64) for block in np.split(columns, N_FEATURES // _FEATURE_BLOCK))
+    values, vectors = np.linalg.eigh(sum(block.T @ block for block in blocks))
+    lengths = np.sqrt(np.where(values > 1e-9 * values[-1], values, np.inf))
+    return columns @ (vectors / lengths).astype(np.float32)
+
+
 def _gram_product(passages: DataFrame, idf: np.ndarray, basis: np.ndarray | None, width: int) -> np.ndarray:
     def add_up(shares: pa.Table) -> pa.Table:
         total = sum(np.frombuffer(share.as_buffer(), np.float32) for share in shares["share"])
