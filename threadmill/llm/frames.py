@@ -16,7 +16,12 @@ from threadmill.workspace import Scratch
 BATCH_BYTES = 1 << 20
 ROW_KEY = ["row_id", "row_hash"]
 
-_FREE_SHUFFLE_FILES = "spark.sql.classic.shuffleDependency.fileCleanup.enabled"
+# Unless the session says otherwise, a step frees its shuffle files, and hands rows to Python in small batches,
+# since each batch is held several times outside the heap.
+_STEP_SETTINGS = {
+    "spark.sql.classic.shuffleDependency.fileCleanup.enabled": "true",
+    "spark.sql.execution.arrow.maxBytesPerBatch": "4m",
+}
 
 # Rows may hold megabytes each, so the writer has to watch its sizes from the first one on.
 _PARQUET_OPTIONS = {"compression": "zstd", "parquet.block.size": 32 << 20, "parquet.page.size.row.check.min": 1}
@@ -60,9 +65,10 @@ def write_table(frame: DataFrame, uri: str) -> DataFrame:
     """Write a new Parquet table, have Spark free the shuffle files that led to it, and return its reader."""
     spark = frame.sparkSession
     with ExitStack() as changes:
-        if spark.conf.get(_FREE_SHUFFLE_FILES) == "false":
-            spark.conf.set(_FREE_SHUFFLE_FILES, "true")
-            changes.callback(spark.conf.set, _FREE_SHUFFLE_FILES, "false")
+        for key, value in _STEP_SETTINGS.items():
+            if spark.conf.get(key, None) is None:
+                spark.conf.set(key, value)
+                changes.callback(spark.conf.unset, key)
         frame.write.options(**_PARQUET_OPTIONS).parquet(uri)
     return spark.read.schema(frame.schema).parquet(uri)
 

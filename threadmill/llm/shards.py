@@ -76,6 +76,8 @@ def unpack(*slices: bytes) -> Columns:
 
 
 def unpack_all(rows: pa.Table) -> Columns:
+    # Arrow would keep the memory of earlier groups for itself, although numpy is about to need it.
+    pa.default_memory_pool().release_unused()
     return unpack(*rows["packed"].to_pylist())
 
 
