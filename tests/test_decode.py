@@ -50,6 +50,17 @@ def test_formats_have_all_their_fields():
     assert sizes == {"submission": (46, 16), "comment": (80, 11)}
 
 
+def test_numbers_may_have_any_number_of_digits(spark):
+    fraction, integer = Raw("1700000000." + "1" * 5_000), Raw("9" * 5_000)
+    lines = [submission(created_utc=fraction), submission(media=fraction), submission(score=integer)]
+    assert violations_of(spark, SUBMISSION_FILE, lines) == [{}, {}, {"score": "out_of_range"}]
+
+
+def test_nesting_that_would_overflow_the_stack_is_set_aside(spark):
+    lines = [submission(media=Raw('{"a":' * depth + "1" + "}" * depth)) for depth in (990, 50_000)]
+    assert violations_of(spark, SUBMISSION_FILE, lines) == [{}, MALFORMED]
+
+
 def test_only_one_strict_object_is_well_formed(spark):
     good = submission()
     accepted = [good, "\0\0\0" + good, f" \t{good}\r", good.replace('"id"', '"\\u0069d"'), good.replace('":', '" :  ')]

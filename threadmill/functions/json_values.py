@@ -20,9 +20,11 @@ NUMBERS = (INT64, DECIMAL, DOUBLE)
 
 UNSIGNED = "decimal(20,0)"
 
-LONG_STRINGS = {"maxStringLen": str(2**31 - 1)}
+# Strings and numbers may have any length. Nesting keeps the parser's limit of 1,000 levels, since Spark walks a
+# variant recursively and a stack overflow would end the executor.
+LONG_VALUES = dict.fromkeys(("maxStringLen", "maxNumLen"), str(2**31 - 1))
 _STRICT_JSON = {
-    **LONG_STRINGS,
+    **LONG_VALUES,
     "allowSingleQuotes": "false",
     "allowNonNumericNumbers": "false",
     "columnNameOfCorruptRecord": "unreadable",
@@ -64,7 +66,7 @@ def type_tag(value: Column) -> Column:
 
 def _as_written(text: Column, name: Column) -> Column:
     """A field's JSON text, with integers of any length exact. This parses the record again."""
-    return F.try_element_at(F.from_json(text, "map<string, string>", LONG_STRINGS), name)
+    return F.try_element_at(F.from_json(text, "map<string, string>", LONG_VALUES), name)
 
 
 def is_integer(value: Column, name: Column, text: Column) -> Column:

@@ -99,7 +99,7 @@ def _record(kind: str | None, all_fields: bool) -> Column:
         if all_fields or name in LAYOUT_OF_KIND[each].types
     }
     schema = ", ".join(f"{name} {sql_type}" for name, sql_type in wanted.items())
-    return F.from_json(record_text(), schema, json.LONG_STRINGS)
+    return F.from_json(record_text(), schema, json.LONG_VALUES)
 
 
 @cache
