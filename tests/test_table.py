@@ -7,8 +7,9 @@ from pyspark.sql import functions as F
 
 from tests.helpers import frame, rows_of
 from threadmill import workspace
-from threadmill.layouts import COMMENTS
+from threadmill.layouts import COMMENTS, Layout
 from threadmill.operators.audit import Difference
+from threadmill.session import fallback_settings
 
 
 def comments(spark, *ids: str):
@@ -73,6 +74,21 @@ def test_an_update_touches_one_partition_and_keeps_undeclared_columns(spark, war
         table.compact()
 
 
+def test_few_rows_in_many_partitions_are_written_by_several_tasks(spark, warehouse):
+    table = warehouse.table(Layout("days", "day bigint, note string", partition="day"))
+    assert table.append(spark.range(4_000).selectExpr("id % 40 AS day", "sha1(string(id)) AS note")) == 4_000
+    tasks = [Path(file).name.split("-")[1] for file in table.read().inputFiles()]
+    assert len(tasks) == 40 and len(set(tasks)) > 2
+
+
+def test_fallback_settings_yield_to_the_session_and_end_with_the_block(spark, configure):
+    configure("example.chosen", "own")
+    with pytest.raises(KeyError), fallback_settings(spark, {"example.chosen": "filled", "example.open": "filled"}):
+        assert (spark.conf.get("example.chosen"), spark.conf.get("example.open")) == ("own", "filled")
+        raise KeyError
+    assert (spark.conf.get("example.chosen"), spark.conf.get("example.open", None)) == ("own", None)
+
+
 def test_compacting_keeps_rows_and_their_origin(spark, warehouse):
     table = warehouse.comments
     for line_no, name in enumerate("ab"):

@@ -2,6 +2,9 @@
 
 from __future__ import annotations
 
+from collections.abc import Iterator
+from contextlib import ExitStack, contextmanager
+
 from pyspark.sql import SparkSession
 
 # No result depends on these. They make written times portable, and spare repeated plans their set-up costs.
@@ -24,3 +27,14 @@ def build_session(master: str | None = None, settings: dict[str, str] | None = N
     """Create the session, or return the running one. Without ``master``, spark-submit decides."""
     builder = SparkSession.builder.appName("threadmill").config(map={**DEFAULT_SETTINGS, **(settings or {})})
     return (builder.master(master) if master else builder).getOrCreate()
+
+
+@contextmanager
+def fallback_settings(spark: SparkSession, settings: dict) -> Iterator[None]:
+    """Within the block, fill in those of these settings that the session leaves unset."""
+    with ExitStack() as changes:
+        for key, value in settings.items():
+            if spark.conf.get(key, None) is None:
+                spark.conf.set(key, value)
+                changes.callback(spark.conf.unset, key)
+        yield

@@ -13,6 +13,7 @@ from threadmill.folders import Folder
 from threadmill.layouts import LINE_MARKS, ORIGIN, Layout
 from threadmill.operators.audit import Difference, differences, empty_frame, parquet_stats
 from threadmill.operators.keys import merge, union_all, without_keys_of
+from threadmill.session import fallback_settings
 from threadmill.workspace import observed
 
 _WRITE_NAME = re.compile(r"(\d{8})-(append|update|compact|replace|clone)(?:-(\w+))?")
@@ -24,6 +25,9 @@ _EXTRAS = "_extras"
 # How a traced table keeps the origin of its rows, apart from the declared columns.
 _ORIGIN_TYPES = {"_path": "string", "_line_no": "bigint"}
 
+# Few rows may fall into hundreds of folders, which one task would have to create one after the other.
+_SMALL_TASKS = {"spark.sql.adaptive.coalescePartitions.minPartitionSize": "16k"}
+
 
 class _Write(NamedTuple):
     number: int
@@ -211,7 +215,8 @@ class Table:
             folders = [_PARTITION]
         counted, observation = observed(rows, rows=F.count("*"))
         writer = counted.write.option("mapreduce.fileoutputcommitter.marksuccessfuljobs", "true")
-        writer.parquet(self._next_write(action).uri, partitionBy=folders)
+        with fallback_settings(rows.sparkSession, _SMALL_TASKS if folders else {}):
+            writer.parquet(self._next_write(action).uri, partitionBy=folders)
         return observation.get["rows"]
 
 
@@ -222,13 +227,19 @@ def read_declared(
     traced = with_origin and layout.traced
     quoted = {"`" + name.replace("`", "``") + "`": kind for name, kind in (extras or {}).items()}
     declared = layout.types | (_ORIGIN_TYPES if traced else {})
-    reader = spark.read.schema(", ".join(map(" ".join, (declared | quoted).items())))
-    rows = reader.parquet(*locations, recursiveFileLookup=True) if locations else empty_frame(spark, declared | quoted)
+    rows = _scan(spark, locations, declared | quoted) if locations else empty_frame(spark, declared | quoted)
     if quoted:
         rows = rows.select(*declared, F.struct(*quoted).alias(_EXTRAS))
     return rows.withColumnsRenamed(dict(zip(_ORIGIN_TYPES, ORIGIN))) if traced else rows
 
 
+def _scan(spark: SparkSession, locations: list[str], types: dict[str, str]) -> DataFrame:
+    """Left to itself, Spark would spend a task on listing each folder."""
+    one_per_core = {"spark.sql.sources.parallelPartitionDiscovery.parallelism": spark.sparkContext.defaultParallelism}
+    with fallback_settings(spark, one_per_core):
+        return spark.read.schema(", ".join(map(" ".join, types.items()))).parquet(*locations, recursiveFileLookup=True)
+
+
 def read_as_found(spark: SparkSession, locations: list[str], layout: Layout) -> DataFrame:
     """Parquet data with the columns and types that its files have; the layout stands in if there are none."""
     if not locations:

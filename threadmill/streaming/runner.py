@@ -3,13 +3,13 @@
 from __future__ import annotations
 
 import threading
-from collections.abc import Callable, Iterator, Sequence
-from contextlib import contextmanager
+from collections.abc import Callable, Sequence
 
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 from pyspark.sql.streaming import DataStreamWriter, StreamingQuery
 
+from threadmill.session import fallback_settings
 from threadmill.sinks.warehouse import Warehouse
 from threadmill.workspace import Scratch
 
@@ -38,24 +38,11 @@ def start(writer: DataStreamWriter, warehouse: Warehouse, name: str, interval: s
     trigger = {"processingTime": interval} if interval else {"availableNow": True}
     context = spark.sparkContext
     per_core = {"spark.sql.shuffle.partitions": context.defaultParallelism}
-    with _defaults(spark, _STATE_SETTINGS | (per_core if context.master.startswith("local") else {})):
+    settings = _STATE_SETTINGS | (per_core if context.master.startswith("local") else {})
+    with _SETTINGS_LOCK, fallback_settings(spark, settings):
         return writer.trigger(**trigger).start(checkpointLocation=(warehouse.root / "streams" / name).uri)
 
 
-@contextmanager
-def _defaults(spark: SparkSession, settings: dict) -> Iterator[None]:
-    """Fill in the settings that the session lacks, just long enough for a starting stream to copy them."""
-    with _SETTINGS_LOCK:
-        unset = [key for key in settings if spark.conf.get(key, None) is None]
-        try:
-            for key in unset:
-                spark.conf.set(key, settings[key])
-            yield
-        finally:
-            for key in unset:
-                spark.conf.unset(key)
-
-
 class Feed:
     """A whole table, dealt out by a hash of its key into deliveries that land in a watched folder."""
 
