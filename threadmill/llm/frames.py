@@ -3,7 +3,6 @@
 from __future__ import annotations
 
 from collections.abc import Callable, Iterable, Iterator
-from contextlib import ExitStack
 
 import pyarrow as pa
 from pyspark.sql import Column, DataFrame
@@ -11,6 +10,7 @@ from pyspark.sql import functions as F
 from pyspark.sql.types import StructType
 
 from threadmill.llm.texts import byte_bounded
+from threadmill.session import fallback_settings
 from threadmill.workspace import Scratch
 
 BATCH_BYTES = 1 << 20
@@ -64,11 +64,7 @@ def map_batches(
 def write_table(frame: DataFrame, uri: str) -> DataFrame:
     """Write a new Parquet table, have Spark free the shuffle files that led to it, and return its reader."""
     spark = frame.sparkSession
-    with ExitStack() as changes:
-        for key, value in _STEP_SETTINGS.items():
-            if spark.conf.get(key, None) is None:
-                spark.conf.set(key, value)
-                changes.callback(spark.conf.unset, key)
+    with fallback_settings(spark, _STEP_SETTINGS):
         frame.write.options(**_PARQUET_OPTIONS).parquet(uri)
     return spark.read.schema(frame.schema).parquet(uri)
 
