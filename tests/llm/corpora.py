@@ -4,6 +4,7 @@ import random
 import re
 import zlib
 
+import pyarrow as pa
 import pyarrow.parquet as pq
 from pyspark.sql import functions as F
 
@@ -69,4 +70,6 @@ def write_folder(folder, rows: list[tuple], items: list[tuple] = (), labels: lis
     pq.write_table(arrow_table(DOCUMENTS, rows), folder / "documents.parquet")
     pq.write_table(arrow_table("item_id bigint, text string", items), folder / "benchmark.parquet")
     pq.write_table(arrow_table("doc_id bigint, quality int, toxic int", labels), folder / "labels.parquet")
+    vectors = pa.schema({"vec_id": pa.int64(), "embedding": pa.list_(pa.float32())})
+    pq.write_table(vectors.empty_table(), folder / "embeddings.parquet")
     return str(folder)

@@ -1,10 +1,14 @@
-"""Each operator applied, with its production parameters, to the whole ``documents`` table of a data folder."""
+"""Each operator applied, with its production parameters, to the whole tables of a data folder."""
 
 from __future__ import annotations
 
+import os
+from pathlib import Path
+
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
+from threadmill.llm.alignment import TokenAlignment
 from threadmill.llm.decontamination import flag_contaminated
 from threadmill.llm.frames import keep
 from threadmill.llm.katz import KatzModel
@@ -17,6 +21,8 @@ from threadmill.llm.quality_rules import judge_quality
 from threadmill.llm.repeated_windows import remove_repeated_windows
 from threadmill.llm.secret_scan import BASE_RULES, BlobLedger
 from threadmill.llm.sentence_spans import remove_repeated_spans
+from threadmill.llm.token_spans import TokenizerPair
+from threadmill.llm.vector_search import VectorFile, fixed_point
 from threadmill.operators.skew import spread
 
 SOURCE_WEIGHTS = (3, 1, 2)
@@ -124,3 +130,20 @@ def quality_scores(spark: SparkSession, data_dir: str) -> DataFrame:
 def quality_verdicts(spark: SparkSession, data_dir: str) -> DataFrame:
     """Each document's base counts, and whether it passes the cascade of quality rules."""
     return judge_quality(read_documents(spark, data_dir)).drop("rejected_by")
+
+
+def token_links(spark: SparkSession, data_dir: str, tokenizer_dir: str | None = None) -> DataFrame:
+    """How each document's byte-level BPE tokens line up with its SentencePiece tokens, with a digest of the groups.
+
+    The tokenizers' folder is by default the one that the environment variable ``TOKENIZER_DIR`` names.
+    """
+    folder = Path(tokenizer_dir or os.environ["TOKENIZER_DIR"])
+    tokenizers = TokenizerPair.read(folder / "byte_bpe_50k.json", folder / "piece_bpe_32k.model")
+    digest = F.when(F.col("n_groups") > 0, F.sha2("notation", 256)).otherwise("").alias("groups_sha256")
+    return TokenAlignment.of(read_documents(spark, data_dir), tokenizers).link_statistics(digest)
+
+
+def best_matches(spark: SparkSession, data_dir: str) -> DataFrame:
+    """For every fiftieth of the ``embeddings``, the five others with the highest inner product in fixed point."""
+    vectors = fixed_point(read_table(spark, data_dir, "embeddings"), scale=256)
+    return VectorFile.build(vectors).search(vectors.where(F.col("vec_id") % 50 == 0), k=5)

@@ -34,6 +34,12 @@ def buffer_of(values: pa.Array) -> tuple[bytes, np.ndarray]:
     return data[bounds[0] : bounds[-1]].to_pybytes(), bounds - bounds[0]
 
 
+def binary_column(data: bytes | np.ndarray, bounds: np.ndarray) -> pa.Array:
+    """The inverse of ``buffer_of``."""
+    buffers = [None, pa.py_buffer(bounds.astype(np.int32)), pa.py_buffer(data)]
+    return pa.Array.from_buffers(pa.binary(), len(bounds) - 1, buffers)
+
+
 @dataclass(frozen=True)
 class Spans:
     """Byte ranges of a buffer, in order. Those of text i are the ones from ``bounds[i]`` to ``bounds[i + 1]``."""
