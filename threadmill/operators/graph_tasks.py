@@ -20,18 +20,19 @@ BLOCK_ROWS = 1_000_000
 
 
 def climb_within_blocks(nodes: Iterable[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-    """For rows of ``id``, ``parent`` and ``top``, follow each chain as far as the block holds it.
+    """For rows of ``id``, ``parent``, ``top`` and ``step``, follow each chain as far as the block holds it.
 
-    Gives each ``id`` the ``top`` of the ancestor reached, its ``depth``, and its parent as ``next``.
+    Gives each ``id`` the ``top`` of the ancestor reached, its ``depth``, the ``distance`` that the steps up to
+    it and its own add up to, and its parent as ``next``.
     """
     for block in _blocks(nodes):
-        parent = pc.index_in(block["parent"], block["id"]).fill_null(-1).to_numpy()
+        parent, steps = pc.index_in(block["parent"], block["id"]).fill_null(-1).to_numpy(), block["step"].to_numpy()
         depth = (parent >= 0).astype(np.int64)
-        reached = np.where(parent >= 0, parent, np.arange(len(block)))
+        below, reached = depth * steps, np.where(parent >= 0, parent, np.arange(len(block)))
         for _ in range(len(block).bit_length()):
-            depth, reached = depth + depth[reached], reached[reached]
-        climbed = [block["id"], block["top"].take(reached), depth, block["parent"].take(reached)]
-        yield from pa.table(climbed, ["id", "top", "depth", "next"]).to_batches()
+            depth, below, reached = depth + depth[reached], below + below[reached], reached[reached]
+        climbed = [block["id"], block["top"].take(reached), depth, below + steps[reached], block["parent"].take(reached)]
+        yield from pa.table(climbed, ["id", "top", "depth", "distance", "next"]).to_batches()
 
 
 def lead_within_blocks(edges: Iterable[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:

@@ -20,11 +20,12 @@ from threadmill.workspace import Scratch
 def climb_to_tops(nodes: DataFrame, scratch: Scratch) -> DataFrame:
     """Each ``id`` with its ``depth`` and with the ``top`` value of the row at the end of its chain.
 
-    Both are null where the chain never ends. Chains that lie within one partition of ``nodes``
-    are settled there, before the first join.
+    Its ``distance`` is the sum of ``step``, if the nodes have that, over the row and its ancestors. All are null
+    where the chain never ends. Chains that lie within one partition are settled there, before the first join.
     """
     types = dict(nodes.dtypes)
-    schema = f"id {types['id']}, top {types['top']}, depth bigint, next {types['id']}"
+    nodes = nodes if "step" in types else nodes.withColumn("step", F.lit(0))
+    schema = f"id {types['id']}, top {types['top']}, depth bigint, distance bigint, next {types['id']}"
     # A row knows the ``top`` of the ancestor that is ``depth`` steps up, and ``next``, that ancestor's parent.
     state = scratch.save(nodes.mapInArrow(graph_tasks.climb_within_blocks, schema))
     settled, climbing = state.where("next IS NULL"), state.where("next IS NOT NULL")
@@ -43,9 +44,13 @@ def climb_to_tops(nodes: DataFrame, scratch: Scratch) -> DataFrame:
 
 def _jump(climbing: DataFrame, known: DataFrame) -> DataFrame:
     """Take one step to ``next``, and all the steps that it has taken. A row ends where ``next`` is no id."""
-    ahead = known.selectExpr("id AS next", "struct(top, depth, next) AS up")
+    ahead = known.selectExpr("id AS next", "struct(top, depth, distance, next) AS up")
     return lookup(climbing, ahead, ["next"], spread_by=["id"]).selectExpr(
-        "id", "coalesce(up.top, top) AS top", "coalesce(depth + 1 + up.depth, depth) AS depth", "up.next AS next"
+        "id",
+        "coalesce(up.top, top) AS top",
+        "coalesce(depth + 1 + up.depth, depth) AS depth",
+        "distance + zeroifnull(up.distance) AS distance",
+        "up.next AS next",
     )
 
 
