@@ -91,6 +91,15 @@ def loadable_rows(data_dir: str, lines: list[dict]) -> list[dict]:
     return [row for row in sound_rows(lines) if row["subreddit"].lower() in listed]
 
 
+def rejected_lines(data_dir: str, lines: list[dict]) -> list[dict]:
+    listed = {row["subreddit"].lower() for row in table_rows(data_dir, "allow_list")}
+
+    def is_rejected(line: str | None, kind: str) -> bool:
+        return bool(violations(line, kind)) or parse(line)["subreddit"].lower() in listed and not stored_form(line, kind)
+
+    return [line for line in lines if is_rejected(line["line"], kind_of(line["path"]))]
+
+
 def stored_posts(data_dir: str) -> list[dict]:
     return [row | {"kind": kind} for kind in FORMATS for row in table_rows(data_dir, f"stored_{kind}s")]
 

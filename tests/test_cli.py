@@ -54,6 +54,16 @@ def test_progress_from_a_json_file_is_taken_over_once(spark, tmp_path, capsys):
         main(adopt)
 
 
+def test_superseded_folders_of_earlier_runs_are_listed_and_left(spark, tmp_path, capsys):
+    settings = config_file(tmp_path, options={"on_conflict": "update"}, keep_versions=0)
+    main(["load", settings])
+    write_files(tmp_path / "archive", {"c/RC_2.zst": packed([comment(score=1)])})
+    main(["load", settings])
+    main(["superseded", settings])
+    first_update = tmp_path / "tables/comments/00000001-update"
+    assert capsys.readouterr().out.splitlines()[2:] == [str(first_update)] and first_update.exists()
+
+
 def test_every_job_is_listed_with_its_purpose(capsys):
     main(["jobs"])
     listed = dict(line.split(maxsplit=1) for line in capsys.readouterr().out.splitlines())

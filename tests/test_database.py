@@ -1,14 +1,18 @@
 """Tables in a database, run against the one that ships with Spark."""
 
+from datetime import UTC, datetime
+
 import pytest
 from py4j.protocol import Py4JJavaError
 from pyspark.sql import DataFrameWriter
 
-from tests.helpers import JULY, SUBMISSION_FILE, frame, lines_frame, rows_of, submission
+from tests import plain_python
+from tests.helpers import JULY, SUBMISSION_FILE, assert_matches, frame, lines_frame, rows_of, submission
 from threadmill import AllowList, Database, DatabaseSettings, Loader, LoadOptions, Warehouse
 from threadmill.functions.times import times_as_seconds
-from threadmill.layouts import COMMENTS, SUBMISSIONS, SUMMARY, Layout
-from threadmill.plans.database_loads import database_upsert_submissions, move_to_database
+from threadmill.layouts import COMMENTS, LAYOUT_OF_KIND, SUBMISSIONS, SUMMARY, Layout
+from threadmill.plans.database_loads import database_top_up, database_upsert_submissions, move_to_database
+from threadmill.plans.deletions import erase_deleted
 from threadmill.sinks import database as database_module
 from threadmill.sinks.dialects import dialect_of
 
@@ -79,6 +83,65 @@ def test_large_tables_move_over_several_connections(spark, database, monkeypatch
     assert rows_of(table.read(), "id") == sorted((row["id"],) for row in rows)
 
 
+def test_a_lookup_touches_only_the_delivered_rows(spark, database, monkeypatch):
+    """Another transaction locks a row, at which any scan of the table would have to wait."""
+    monkeypatch.setattr(database_module, "_ROWS_PER_CONNECTION", 10)
+    database.execute("CALL SYSCS_UTIL.SYSCS_SET_DATABASE_PROPERTY('derby.locks.waitTimeout', '1')")
+    table = created(database, COMMENTS)
+    table.append(frame(spark, COMMENTS, [{"id": f"{number} ", "retrieved_on": number} for number in range(2_000)]))
+    delivery = frame(spark, COMMENTS, [{"id": f"{number} "} for number in [*range(1_975, 2_025), 7, 7]] + [{"id": "8"}])
+    with database._transaction() as other:
+        other.createStatement().executeUpdate("""DELETE FROM "comments" WHERE "id" > '500' AND "id" < '501'""")
+        found = table.read_near(delivery, ["id", "retrieved_on"])
+    assert rows_of(times_as_seconds(found)) == sorted((f"{number} ", number) for number in [7, *range(1_975, 2_000)])
+
+
+@pytest.mark.parametrize("folder", ["sample_dir", "awkward_dir"])
+def test_monthly_deliveries_never_read_a_stored_table(spark, request, monkeypatch, folder):
+    def fits(row: dict) -> bool:
+        return not any("\0" in (row[name] or "") for name in LAYOUT_OF_KIND[row["kind"]].of_type("string"))
+
+    data_dir, verdicts = request.getfixturevalue(folder), {}
+    lines = [
+        line | {"delivery_month": datetime.fromtimestamp(file.arrived_at, UTC).date().replace(day=1)}
+        for file in plain_python.dump_files(data_dir)
+        for line in file.lines
+    ]
+    stored = {(row["kind"], row["id"]): row for row in filter(fits, plain_python.stored_posts(data_dir))}
+    delivered = filter(fits, plain_python.loadable_rows(data_dir, lines))
+    for row in sorted(delivered, key=lambda row: row["delivery_month"]):
+        held, month = stored.setdefault((row["kind"], row["id"]), row), row["delivery_month"]
+        verdicts.setdefault((month, row["kind"], row["id"]), held | {"delivery_month": month, "inserted": held is row})
+    monkeypatch.delattr(database_module.DatabaseTable, "read")
+    assert_matches(database_top_up(spark, data_dir), list(verdicts.values()))
+
+
+def test_a_commit_that_is_repeated_keeps_its_receipts(spark, database, tmp_path):
+    warehouse = Warehouse(spark, str(tmp_path), database)
+    move_to_database(frame(spark, SUBMISSIONS, [{"id": "old"}]), SUBMISSIONS, warehouse)
+    loader = Loader(warehouse, AllowList(["science"]), LoadOptions(receipts=True))
+    lines = lines_frame(spark, {SUBMISSION_FILE: [submission(id=each) for each in ("new", "old", "new")]})
+    assert [loader.load(lines).written["submissions"] for _ in range(2)] == [1, 0]
+    assert rows_of(warehouse.receipts["submission"].read(), "id", "inserted") == [("new", True), ("old", False)]
+
+
+def test_deletions_reach_the_database(spark, database, tmp_path):
+    warehouse = Warehouse(spark, str(tmp_path), database)
+    rows = [{"id": each, "author": "ann", "selftext": "text"} for each in ("a", "a ", "b")]
+    move_to_database(frame(spark, SUBMISSIONS, rows), SUBMISSIONS, warehouse)
+    move_to_database(frame(spark, SUMMARY, [*rows, rows[0], {"id": "a", "author": ""}]), SUMMARY, warehouse)
+    warehouse.comments.create()
+    lines = [submission(id="a", author="[deleted]"), submission(id="b", selftext="[removed]")]
+    changes = erase_deleted(lines_frame(spark, {SUBMISSION_FILE: lines}), warehouse)
+    assert rows_of(changes[SUMMARY]) == [("a", 2, True, None)]
+    assert rows_of(warehouse.submissions.read(), "id", "author", "selftext") == [
+        ("a", "[deleted]", "text"), ("a ", "ann", "text"), ("b", "ann", "[removed]")
+    ]
+    assert rows_of(warehouse.summary.read(), "id", "author") == [
+        ("a", ""), ("a", "[deleted]"), ("a", "[deleted]"), ("a ", "ann"), ("b", "ann")
+    ]
+
+
 def test_rows_that_a_retried_task_stages_twice_arrive_once(spark, database, monkeypatch):
     write = DataFrameWriter.jdbc
     monkeypatch.setattr(DataFrameWriter, "jdbc", lambda *arguments: [write(*arguments) for _ in range(2)])

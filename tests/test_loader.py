@@ -117,7 +117,7 @@ def test_stages_step_over_gaps_in_the_line_numbers(spark, warehouse):
     assert rows_of(warehouse.ledger.read(), "total_lines", "is_done") == [(3, True)]
 
 
-@pytest.mark.parametrize(("table", "write"), [("comments", "insert_new"), ("summary", "append"), ("ledger", "replace")])
+@pytest.mark.parametrize(("table", "write"), [("comments", "insert_new"), ("summary", "append"), ("ledger", "append")])
 def test_a_run_that_fails_at_any_write_can_be_started_again(spark, any_warehouse, monkeypatch, table, write):
     files = {SUBMISSION_FILE: [submission(), submission(), "{"], COMMENT_FILE: [comment()]}
 

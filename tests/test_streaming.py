@@ -9,7 +9,6 @@ import pytest
 from tests.helpers import JULY, SUBMISSION_FILE, arrow_table, comment, frame, packed, rows_of, submission, write_files
 from threadmill import AllowList, Archive, ArchiveWatch, Loader, LoadOptions
 from threadmill.layouts import COMMENTS, SUBMISSIONS, Layout
-from threadmill.sinks import table as table_module
 from threadmill.streaming import live_table
 from threadmill.streaming.early_comments import EarlyComments
 from threadmill.streaming.line_streams import HourlyActivity, latest_submissions, load_monitor
@@ -45,16 +44,21 @@ def fail_once_after(monkeypatch, owner, method: str) -> None:
 
 @pytest.fixture
 def days_read(monkeypatch) -> set[int]:
-    """The days, counted from July, of the partitions that tables are read from."""
-    days, read_declared = set(), table_module.read_declared
-
-    def noting(*arguments, **keywords):
-        rows = read_declared(*arguments, **keywords)
-        days.update(int(Path(file).parent.name.removeprefix("part=")) - JULY // 86400 for file in rows.inputFiles())
+    """The days, counted from July, of the rows that batches read back, each time by a filter that reaches the scan."""
+    seen, read = set(), live_table.BatchLog.read
+
+    def noting(log, days=None):
+        rows = read(log, days)
+        if days is not None and rows.inputFiles():
+            time, folders = log._table.layout.order, {Path(file).parent.name for file in rows.inputFiles()}
+            assert folders <= {f"part={day // live_table.DAYS_PER_FOLDER}" for day in days}
+            scan = rows._jdf.queryExecution().executedPlan().collectLeaves().head()
+            assert f"GreaterThanOrEqual({time}," in scan.metadata().apply("PushedFilters")
+            seen.update((row[time] - JULY) // 86400 for row in rows.collect())
         return rows
 
-    monkeypatch.setattr(table_module, "read_declared", noting)
-    return days
+    monkeypatch.setattr(live_table.BatchLog, "read", noting)
+    return seen
 
 
 def test_an_older_crawl_that_arrives_later_does_not_win(spark, tmp_path, warehouse):

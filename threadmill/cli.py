@@ -75,6 +75,13 @@ def _adopt(arguments: argparse.Namespace) -> None:
     log.info("took over the progress of %d files", n_files)
 
 
+def _superseded(arguments: argparse.Namespace) -> None:
+    """List the warehouse's folders that no table needs any more, for their owner to delete."""
+    config, warehouse = _configured(arguments)
+    for table in warehouse.loaded_tables():
+        sys.stdout.writelines(f"{uri}\n" for uri in table.superseded(config.keep_versions or 0))
+
+
 def _run(arguments: argparse.Namespace) -> None:
     """Run a ready-made job."""
     with temporary_results():
@@ -108,7 +115,7 @@ def _parser() -> argparse.ArgumentParser:
         return added
 
     load, watch, replay_quarantine, adopt, run, _ = map(add, (_load, _watch, _replay, _adopt, _run, _jobs))
-    for configured in (load, watch, replay_quarantine, adopt):
+    for configured in (load, watch, replay_quarantine, adopt, add(_superseded)):
         configured.add_argument("config", help="JSON file that describes the load")
     watch.add_argument("--interval", help='keep looking this often, such as "1 minute"; by default stop when idle')
     watch.add_argument("--files-per-batch", type=int)

@@ -17,9 +17,8 @@ class Folder:
 
     def on_jvm(self):
         """Hadoop's ``FileSystem`` and ``Path`` for this location."""
-        context = self.spark.sparkContext
-        path = getattr(context._jvm, "org.apache.hadoop.fs.Path")(self.uri)
-        return path.getFileSystem(context._jsc.hadoopConfiguration()), path
+        path = self._class("org.apache.hadoop.fs.Path")(self.uri)
+        return path.getFileSystem(self.spark.sparkContext._jsc.hadoopConfiguration()), path
 
     def qualified(self) -> str:
         """The absolute, percent-encoded URI of this location."""
@@ -40,8 +39,15 @@ class Folder:
         file_system, path = self.on_jvm()
         if not file_system.exists(path):
             return []
-        entries = file_system.listStatus(path)
-        return sorted(entries[place].getPath().getName() for place in range(len(entries)))
+        # The names cross from the JVM as one text, not with several calls for each.
+        paths = self._class("org.apache.hadoop.fs.FileUtil").stat2Paths(file_system.listStatus(path))
+        joined = self._class("scala.Predef").genericWrapArray(paths).mkString("\0")
+        return sorted(each.rpartition("/")[2] for each in joined.split("\0") if each)
+
+    def n_bytes(self) -> int:
+        """The size of all files below this folder."""
+        file_system, path = self.on_jvm()
+        return file_system.getContentSummary(path).getLength()
 
     def move_to(self, target: Folder) -> None:
         """Rename this folder. The target must not exist yet."""
@@ -67,3 +73,6 @@ class Folder:
             return bytes(stream.readAllBytes()).decode()
         finally:
             stream.close()
+
+    def _class(self, name: str):
+        return getattr(self.spark.sparkContext._jvm, name)

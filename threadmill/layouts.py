@@ -4,7 +4,7 @@ from __future__ import annotations
 
 import re
 from collections.abc import Iterable
-from dataclasses import dataclass
+from dataclasses import dataclass, replace
 
 from threadmill.records import COMMENT, SUBMISSION
 
@@ -19,6 +19,7 @@ class Layout:
     ``preserved`` columns keep their stored value when a row is updated. The rows of a ``traced``
     table remember the dump line that they came from. ``partition`` is an SQL expression for the
     number of a row's folder. It must have a bounded range and, in a keyed table, depend on the key alone.
+    Files are sorted by the column ``order``, or else by the first of the key.
     """
 
     name: str
@@ -27,6 +28,7 @@ class Layout:
     preserved: tuple[str, ...] = ()
     traced: bool = False
     partition: str | None = None
+    order: str | None = None
 
     @classmethod
     def of(cls, name: str, dtypes: Iterable[tuple[str, str]], key: tuple[str, ...] = ()) -> Layout:
@@ -47,6 +49,14 @@ class Layout:
         """The columns that an updating load overwrites."""
         return [name for name in self.types if name not in self.key + self.preserved]
 
+    @property
+    def sorted_by(self) -> str | None:
+        return self.order or next(iter(self.key), None)
+
+    def only(self, columns: Iterable[str]) -> Layout:
+        """The layout without its other columns. The key has to be among these."""
+        return replace(self, ddl=", ".join(f"{name} {self.types[name]}" for name in columns))
+
     def of_type(self, sql_type: str) -> list[str]:
         return [name for name, declared in self.types.items() if declared == sql_type]
 
@@ -82,6 +92,11 @@ LEDGER = Layout(
     "path string, total_lines bigint, total_read bigint, is_done boolean, last_line_no bigint",
     key=("path",),
 )
+# The ledger as it is stored. A reader can enter a file at the packed byte frame_offset, after frame_line_no lines, as
+# long as its size and time give the same file_stamp.
+MARKS = Layout(LEDGER.name, f"{LEDGER.ddl}, frame_offset bigint, frame_line_no bigint, file_stamp bigint")
+# The first line of a commit that delivered an id, and whether the id was new.
+RECEIPTS = Layout("receipts", "path string, line_no bigint, id string, inserted boolean", key=ORIGIN)
 # How far into each file a keyless table has got, so that a resumed load does not repeat its rows.
 LINE_MARKS = Layout("last_lines", "path string, last_line_no bigint", key=("path",))
 # A line that is not UTF-8 is kept in raw_bytes instead of line.

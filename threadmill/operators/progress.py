@@ -18,6 +18,7 @@ def _positions(ledger: DataFrame) -> DataFrame:
 
 
 _NOT_BEGUN = {"after_line_no": 0, "was_done": False}
+_ENTRY = ("frame_offset", "frame_line_no")
 
 
 def with_progress(lines: DataFrame, ledger: DataFrame) -> DataFrame:
@@ -43,10 +44,23 @@ def unfinished_files(files: DataFrame, ledger: DataFrame) -> DataFrame:
     return files.join(ledger.where("is_done"), "path", "left_anti")
 
 
-def unread_spans(files: DataFrame, ledger: DataFrame, max_lines_per_file: int | None = None) -> DataFrame:
-    """``next_spans`` for files whose length is not known yet."""
-    spans = next_spans(files.withColumn("end_line_no", F.lit(2**63 - 1)), ledger, max_lines_per_file)
-    return spans.select(*files.columns, "after_line_no", "last_line_no")
+def file_stamp() -> Column:
+    """A number that changes when a listed file does."""
+    return F.xxhash64("n_bytes", "modified_at").alias("file_stamp")
+
+
+def unread_spans(files: DataFrame, positions: DataFrame, max_lines_per_file: int | None = None) -> DataFrame:
+    """The unfinished files of a listing, with the columns of the ``Span`` that a reader is to take from each.
+
+    A saved frame counts only while the file is the one in which it was found.
+    """
+    after = F.coalesce("last_line_no", "total_lines", F.lit(0))
+    entry = (F.when(F.col("file_stamp") == file_stamp(), F.col(name)).alias(name) for name in _ENTRY)
+    unfinished = files.join(positions, "path", "left").where("is_done IS NOT TRUE")
+    last = F.try_add(after, F.lit(max_lines_per_file).cast("bigint"))
+    return unfinished.select(
+        *files.columns, after.alias("after_line_no"), last.alias("last_line_no"), "total_lines", "total_read", *entry
+    )
 
 
 def file_ends(lines: DataFrame) -> DataFrame:
@@ -66,20 +80,14 @@ def next_spans(files: DataFrame, ledger: DataFrame, max_lines_per_file: int | No
     return unfinished.withColumns({"last_line_no": F.col("after_line_no") + taken, "is_done": taken == left})
 
 
-def advanced_ledger(ledger: DataFrame, spans: DataFrame, lines_read: DataFrame) -> DataFrame:
-    """The ledger after these spans, with the lines read (``path``, ``n_bytes``) added to its counts."""
+def marks_after(ledger: DataFrame, spans: DataFrame, lines_read: DataFrame) -> DataFrame:
+    """The mark at the end of each span: the ledger's counts plus those of the lines read (``path``, ``n_bytes``)."""
     entries = [
-        ledger,
+        ledger.where("NOT is_done").select("path", "total_lines", "total_read"),
         spans.selectExpr("path", "0L AS total_lines", "0L AS total_read", "is_done", "last_line_no"),
         lines_read.selectExpr("path", "1L AS total_lines", "n_bytes AS total_read"),
     ]
-    return (
-        union_all(entries)
-        .groupBy("path")
-        .agg(
-            F.sum("total_lines").alias("total_lines"),
-            F.sum("total_read").alias("total_read"),
-            F.bool_or("is_done").alias("is_done"),
-            F.max("last_line_no").alias("last_line_no"),
-        )
-    )
+    totals = (F.sum(name).alias(name) for name in ("total_lines", "total_read"))
+    ends = (F.max(name).alias(name) for name in ("is_done", "last_line_no"))
+    marks = union_all(entries).groupBy("path").agg(*totals, *ends).where("is_done IS NOT NULL")
+    return marks.withColumns(dict.fromkeys([*_ENTRY, "file_stamp"], F.lit(None)))

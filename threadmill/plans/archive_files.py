@@ -14,6 +14,7 @@ from threadmill.operators.skew import running_total_by_range
 from threadmill.sinks.warehouse import Warehouse
 from threadmill.sources.archive import Archive, SavedFiles
 from threadmill.sources.dataset import Dataset
+from threadmill.sources.file_tasks import Reading
 from threadmill.workspace import Scratch
 
 
@@ -52,11 +53,9 @@ def unpack_archive(archive: Archive, warehouse: Warehouse) -> DataFrame:
 def rebuild_ledger(archive: Archive, warehouse: Warehouse) -> DataFrame:
     """Read every file to its end and save that as the ledger, in which only damaged files are not done."""
     with Scratch(archive.spark) as scratch:
-        without_lines = archive.listing().withColumn("last_line_no", F.lit(0))
-        measured = archive.unpack(SavedFiles.of(without_lines, scratch), scratch)
+        measured = archive.unpack(SavedFiles.of(archive.listing(), scratch), scratch, Reading(keep_lines=False))
         warehouse.record_failures(measured.damaged, measured.n_damaged)
-        files = measured.files.where(~F.col("path").endswith("/"))
-        warehouse.ledger.replace(files.selectExpr("*", "error IS NULL AS is_done", "total_lines AS last_line_no"))
+        warehouse.ledger.replace(measured.files.where(~F.col("path").endswith("/")))
     return warehouse.ledger.read().select("path", "total_lines", "total_read", gibibytes("total_read", 2), "is_done")
 
 
@@ -77,6 +76,12 @@ def skip_done_files(spark: SparkSession, data_dir: str) -> DataFrame:
     return unfinished_files(data.archive().files(), data.ledger).select("path", "n_bytes")
 
 
+def unpack_plan(spark: SparkSession, data_dir: str, cores: int = 8) -> DataFrame:
+    """Show which task would unpack each of the packed dumps on so many cores, opening none of them."""
+    listed = SavedFiles.of(Dataset(spark, data_dir).archive().files(), Scratch.for_result(spark))
+    return listed.placed(cores).select("path", "n_bytes", "task")
+
+
 def archive_scan(spark: SparkSession, data_dir: str) -> DataFrame:
     """Unpack the packed dumps into a table of numbered lines."""
     return unpack_archive(Dataset(spark, data_dir).archive(), Warehouse.in_workspace(spark))

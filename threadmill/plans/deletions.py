@@ -13,6 +13,7 @@ from threadmill.operators.decode import decode, field
 from threadmill.operators.keys import union_all
 from threadmill.operators.skew import lookup
 from threadmill.records import COMMENT, SUBMISSION
+from threadmill.sinks.database import DatabaseTable
 from threadmill.sinks.table import Table
 from threadmill.sinks.warehouse import Warehouse
 from threadmill.sources.dataset import STORED_NAMES, Dataset
@@ -39,22 +40,22 @@ def deletion_notices(lines: DataFrame) -> DataFrame:
 
 
 def erase_deleted(lines: DataFrame, warehouse: Warehouse) -> dict[Layout, DataFrame]:
-    """Apply the lines' deletion notices to the three Parquet tables, rewriting only the partitions that change.
+    """Apply the lines' deletion notices to the three tables, rewriting only the partitions or rows that change.
 
     No row is added or dropped and nothing is restored, so a second run changes nothing. Returns, per
     table and changed ``id``: its changed ``n_rows``, ``author_erased`` and the ``text_marker`` that was
-    written. The superseded folders still hold the old values until their owner clears them.
+    written. Superseded Parquet folders still hold the old values until their owner clears them.
     """
-    if warehouse.database:
-        raise ValueError("deletions can only be applied to Parquet tables")
+    table_of = (warehouse.database or warehouse).table
     with Scratch(warehouse.spark) as scratch:
         notices = scratch.save(deletion_notices(lines))
-        steps = {layout.name: partial(_erase, warehouse.table(layout), notices) for layout in _CONTENT}
+        steps = {each.name: partial(_erase, table_of(each), notices, scratch, *_CONTENT[each]) for each in _CONTENT}
         return dict(zip(_CONTENT, concurrently(warehouse.spark, steps).values()))
 
 
-def _erase(table: Table, notices: DataFrame) -> DataFrame:
-    kind, text = _CONTENT[table.layout]
+def _erase(
+    table: Table | DatabaseTable, notices: DataFrame, scratch: Scratch, kind: str, text: str | None
+) -> DataFrame:
     notices = notices.where(F.col("kind") == kind)
     has_text = ~F.col(text).isin("", DELETED, REMOVED) if text else F.lit(False)
 
@@ -67,13 +68,17 @@ def _erase(table: Table, notices: DataFrame) -> DataFrame:
         rows = marked(rows).withColumn("author", F.when(F.col("author_erased"), DELETED).otherwise(F.col("author")))
         return rows.withColumn(text, F.coalesce("text_marker", text)) if text else rows
 
-    affected = marked(table.read_near(notices)).where("author_erased OR text_marker IS NOT NULL")
+    affected = marked(table.read_near(notices, scratch=scratch)).where("author_erased OR text_marker IS NOT NULL")
     outcomes = (F.max(name).alias(name) for name in ("author_erased", "text_marker"))
     changes, counted = materialize_measured(
         affected.groupBy("id").agg(F.count("*").alias("n_rows"), *outcomes), ids=F.count("*")
     )
-    if counted["ids"]:
+    if counted["ids"] and isinstance(table, Table):
         table.rewrite_near(changes, erased)
+    elif counted["ids"]:
+        table.overwrite("author", DELETED, changes.where("author_erased"))
+        for marker in (DELETED, REMOVED) if text else ():
+            table.overwrite(text, marker, changes.where(F.col("text_marker") == marker))
     return changes
 
 

@@ -35,7 +35,7 @@ log = logging.getLogger(__name__)
 
 
 class RejectedLinesError(Exception):
-    """A load that was told to fail on any bad line has met one. Nothing of its stage was written."""
+    """A load that was told to fail on any bad line has met one. Nothing of its commit was written."""
 
 
 @dataclass(frozen=True)
@@ -52,13 +52,22 @@ class LoadOptions:
         of a delivery is known. It cannot be combined with updating.
     on_error
         ``quarantine`` sets bad lines aside, ``refuse_file`` leaves their whole files pending, and
-        ``fail`` raises before anything of the stage is written.
+        ``fail`` raises before anything of the commit is written.
     summary
         Also append every submission, of any subreddit, to the summary table.
+    receipts
+        Record for each id of a commit whether it was new, before it is written. Implies ``skip_existing``.
     stage_bytes
-        An archive is loaded, and its progress saved, in stages of about this many packed bytes.
+        An archive is unpacked in stages of about this many packed bytes, each while the one before is loaded.
+    lines_per_mark
+        A file has a mark, at which its progress is logged and can be saved, after every so many lines.
+    marks_per_commit
+        A stage is committed after every so many marks inside files, by default two per core, and at its end.
+        Files that may be refused are committed whole.
+    report_seconds
+        How often the lines are logged that the tasks have unpacked so far.
     max_lines_per_file
-        Commit a huge file in stages: a resumed run advances by at most this many line numbers.
+        Give a run a quota: it advances each file by at most this many line numbers.
     ignore_unknown_fields
         Accept records with fields that the format does not have.
     keep_subreddit_id
@@ -74,6 +83,10 @@ class LoadOptions:
     ignore_unknown_fields: bool = False
     keep_subreddit_id: bool = False
     stage_bytes: int = 1 << 40
+    lines_per_mark: int = 1_000_000
+    marks_per_commit: int | None = None
+    report_seconds: float = 30.0
+    receipts: bool = False
 
     def __post_init__(self) -> None:
         choices = {
@@ -84,17 +97,21 @@ class LoadOptions:
         for name, allowed in choices.items():
             if getattr(self, name) not in allowed:
                 raise ValueError(f"{name} must be one of {allowed}, not {getattr(self, name)!r}")
-        if self.skip_existing and self.on_conflict != "ignore":
+        if (self.skip_existing or self.receipts) and self.on_conflict != "ignore":
             raise ValueError("a load cannot both update existing ids and skip them")
-        if self.stage_bytes < 1 or (self.max_lines_per_file is not None and self.max_lines_per_file < 1):
-            raise ValueError("stage_bytes and max_lines_per_file must be positive")
+        for name in ("stage_bytes", "lines_per_mark", "marks_per_commit", "report_seconds", "max_lines_per_file"):
+            if getattr(self, name) is not None and getattr(self, name) <= 0:
+                raise ValueError(f"{name} must be positive")
         if self.max_lines_per_file and self.on_error == "refuse_file":
             raise ValueError("a file that is loaded all or nothing cannot be committed in stages")
 
 
 @dataclass(frozen=True)
 class LoadReport:
-    """What a run did. ``written`` counts rows per table; ``kept`` counts lines, repeated ids included."""
+    """What a run or one commit did. ``written`` counts rows per table; ``kept`` counts lines, repeated ids included.
+
+    ``open_file`` is the path of the file inside which a commit has ended.
+    """
 
     processed: int
     kept: int
@@ -102,6 +119,7 @@ class LoadReport:
     written: dict[str, int]
     elapsed_seconds: float
     failed_files: int = 0
+    open_file: str | None = None
 
 
 @dataclass(frozen=True)
@@ -113,6 +131,7 @@ class Batch:
     kinds_with_rows: list[str]
     refused_files: DataFrame | None
     started: float
+    scratch: Scratch
 
     @property
     def accepted_lines(self) -> DataFrame:
@@ -146,18 +165,16 @@ class Loader:
         """Load the lines that the ledger does not cover yet, and then save the progress."""
         with self.stage(self.pending(lines)) as batch:
             report = self.write(batch, resumed=True)
-            self.save_progress(batch, self.next_spans(progress.file_ends(lines)))
-            return report
+            ledger, files = self.warehouse.ledger.read(), of_kind(progress.file_ends(lines), self.options.kind)
+            spans = progress.next_spans(files, ledger, self.options.max_lines_per_file)
+            self.save_progress(batch, progress.marks_after(ledger, spans, batch.lines))
+        self.warehouse.merge_small_writes()
+        return report
 
     def pending(self, lines: DataFrame) -> DataFrame:
         """The lines that a resumed run reads."""
         return progress.pending_lines(lines, self.warehouse.ledger.read(), self.options.max_lines_per_file)
 
-    def next_spans(self, files: DataFrame) -> DataFrame:
-        """The spans of lines that a resumed run reads of these files, given their ``end_line_no``."""
-        own_files = of_kind(files, self.options.kind)
-        return progress.next_spans(own_files, self.warehouse.ledger.read(), self.options.max_lines_per_file)
-
     @contextmanager
     def stage(self, lines: DataFrame) -> Iterator[Batch]:
         """Validate and convert the lines. The batch can be read until the ``with`` block ends."""
@@ -176,7 +193,7 @@ class Loader:
                 raise RejectedLinesError(f"{counts['rejected']} lines are rejected; the first is {first.asDict()}")
             if counts["rejected"] and self.options.on_error == "refuse_file":
                 refused_files = scratch.save(staged.where("rejected").select("path").distinct())
-            yield Batch(staged, counts, kinds_with_rows, refused_files, started)
+            yield Batch(staged, counts, kinds_with_rows, refused_files, started, scratch)
 
     def write(self, batch: Batch, resumed: bool = False, order: Sequence[str] = ORIGIN) -> LoadReport:
         """Write a batch to the targets and the quarantine; ``order`` ranks the copies of an id.
@@ -198,16 +215,15 @@ class Loader:
         """Append the staged lines that belong in the summary; if ``resumed``, only those beyond what it has."""
         summary, rows = self.warehouse.summary, staged.where("in_summary")
         if resumed:
-            marked = lookup(rows, summary.last_lines(), ["path"], spread_by=["line_no"])
+            marked = lookup(rows, summary.last_lines(rows), ["path"], spread_by=["line_no"])
             rows = marked.where("last_line_no IS NULL OR line_no > last_line_no")
         return summary.append(rows)
 
-    def save_progress(self, batch: Batch, spans: DataFrame) -> None:
-        """Record in the ledger that these spans are written. Refused files stay as they were."""
+    def save_progress(self, batch: Batch, marks: DataFrame) -> None:
+        """Record in the ledger that all up to these marks is written. Refused files stay as they were."""
         if batch.refused_files is not None:
-            spans = spans.join(batch.refused_files, "path", "left_anti")
-        ledger = self.warehouse.ledger
-        ledger.replace(progress.advanced_ledger(ledger.read(), spans, batch.accepted_lines))
+            marks = marks.join(batch.refused_files, "path", "left_anti")
+        self.warehouse.ledger.append(marks)
 
     def _screened(self, lines: DataFrame) -> DataFrame:
         """One row per line, with its verdict, its id, and only those values that some table will get."""
@@ -252,10 +268,17 @@ class Loader:
         if on_conflict == "update":
             return table.upsert(last_per_key(rows, key, order))
         if on_conflict == "newest":
-            return table.upsert(_newer_than_stored(rows, table.read_near(rows), order))
+            stored = table.read_near(rows, [*key, "retrieved_on"], batch.scratch)
+            return table.upsert(_newer_than_stored(rows, stored, order))
         firsts = first_per_key(rows, key, order)
-        if self.options.skip_existing:
-            firsts = without_keys_of(firsts, table.read_near(rows), key)
+        if self.options.receipts:
+            known = table.read_near(rows, key, batch.scratch).withColumn("inserted", F.lit(False))
+            firsts = batch.scratch.save(firsts.join(known, list(key), "left").fillna({"inserted": True}))
+            # A commit that is repeated finds its own rows stored, so the receipts of its first attempt count.
+            self.warehouse.receipts[kind].insert_new(firsts)
+            firsts = firsts.where("inserted")
+        elif self.options.skip_existing:
+            firsts = without_keys_of(firsts, table.read_near(rows, key, batch.scratch), key)
         return table.insert_new(firsts)
 
 

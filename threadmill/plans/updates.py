@@ -44,6 +44,14 @@ def compare_with_stored(updates: DataFrame, stored: DataFrame, layout: Layout) -
     )
 
 
+def in_file_order(lines: DataFrame, n_deliveries: int) -> list[DataFrame]:
+    """All the lines, cut between files into at most this many consecutive parts of similar size."""
+    ranged = lines.select("path").repartitionByRange(n_deliveries, "path")
+    firsts = sorted(first for _, first in ranged.groupBy(F.spark_partition_id()).agg(F.min("path")).collect())
+    parts = [lines.where(F.col("path") >= first) for first in firsts]
+    return [part.where(F.col("path") < following) for part, following in zip(parts, firsts[1:])] + parts[-1:]
+
+
 def upsert_preview(spark: SparkSession, data_dir: str) -> DataFrame:
     """Show which rows an updating load would insert or change, and in which columns. Nothing is written."""
     data = Dataset(spark, data_dir)
@@ -77,3 +85,13 @@ def load_upsert(spark: SparkSession, data_dir: str) -> DataFrame:
     warehouse = data.working_copy(SUBMISSIONS, COMMENTS)
     Loader(warehouse, data.allow_list, LoadOptions(on_conflict="update", keep_subreddit_id=True)).load(data.lines)
     return all_posts(warehouse)
+
+
+def upsert_with_expiry(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Update both tables delivery by delivery, each time removing the folders that this has superseded; return them."""
+    data = Dataset(spark, data_dir)
+    warehouse = data.working_copy(SUBMISSIONS, COMMENTS, keep_versions=0)
+    loader = Loader(warehouse, data.allow_list, LoadOptions(on_conflict="update"))
+    for delivery in in_file_order(data.lines, n_deliveries=3):
+        loader.load(delivery)
+    return all_posts(warehouse)

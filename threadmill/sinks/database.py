@@ -7,7 +7,7 @@ it in a transaction, so a retried task or a stopped job never leaves half a deli
 from __future__ import annotations
 
 import uuid
-from collections.abc import Iterator
+from collections.abc import Iterator, Sequence
 from contextlib import contextmanager, suppress
 from dataclasses import dataclass, field, replace
 from itertools import pairwise
@@ -29,6 +29,7 @@ KEY_TOO_LONG = "key_too_long"
 SETTINGS_PREFIX = "spark.threadmill.database."
 
 _ROWS_PER_CONNECTION = 5000
+_SAMPLES_PER_CONNECTION = 32
 
 
 @dataclass(frozen=True)
@@ -94,6 +95,9 @@ class Database:
             places = range(1, result.getMetaData().getColumnCount() + 1)
             return [[result.getString(place) for place in places] for _ in iter(result.next, False)]
 
+    def count(self, table: str) -> int:
+        return int(self.fetch(f"SELECT COUNT(*) FROM {quoted(table)}")[0][0])
+
     def has_table(self, name: str) -> bool:
         with self._transaction() as connection:
             return connection.getMetaData().getTables(None, connection.getSchema(), name, None).next()
@@ -153,11 +157,24 @@ class DatabaseTable:
 
     def read(self) -> DataFrame:
         """The rows in the declared layout, over several connections if there are many."""
-        return self._dialect.from_database(self._scan(self._ranges()), self.layout).select(*self.layout.columns)
-
-    def read_near(self, _rows: DataFrame) -> DataFrame:
-        """At least the stored rows that may share a key with these; a database table has no partitions to skip."""
-        return self.read()
+        return self._scan(quoted(self.layout.name), self.layout, self._ranges())
+
+    def read_near(self, rows: DataFrame, columns: Sequence[str] = (), scratch: Scratch | None = None) -> DataFrame:
+        """These ``columns``, the key among them, or all, of the stored rows that share a key with ``rows``.
+
+        The keys are staged, and the database looks each one up in its index, so the cost follows the
+        delivery and not the table. Unlike ranges of keys, that is right under every collation. The result
+        is saved in ``scratch``, or else with the results of jobs. A table without key is read whole.
+        """
+        if not self.layout.key:
+            return self.read().select(*columns or "*")
+        wanted = self.layout.only(columns or self.layout.columns)
+        keys = DatabaseTable(self._database, self.layout.only(self.layout.key))
+        with keys._staged(rows.select(*self.layout.key).distinct()) as staging:
+            n = self._connections(self._database.count(staging))
+            shares = [f'MOD("copy_no", {n}) = {share}' for share in range(n)]
+            found = self._scan(f"({self._dialect.look_up(wanted, staging)}) looked_up", wanted, shares)
+            return (scratch or Scratch.for_result(self._database.spark)).save(found)
 
     def append(self, rows: DataFrame) -> int:
         """Add all rows. If they have an origin, ``last_lines`` moves on in the same transaction."""
@@ -179,7 +196,19 @@ class DatabaseTable:
         with self._staged(rows) as staging:
             return self._database.execute(self._dialect.upsert(self.layout, staging))
 
-    def last_lines(self) -> DataFrame:
+    def overwrite(self, column: str, text: str, rows: DataFrame) -> int:
+        """Put this text in place of the column's value, unless that is null or empty, wherever the ``id`` is in ``rows``."""
+        ids = DatabaseTable(self._database, self.layout.only(["id"]))
+        stored, staged = (f'{alias}."id"' for alias in "ts")
+        if not self.layout.key:
+            stored, staged = map(self._dialect.comparable, (stored, staged))
+        with ids._staged(rows) as staging:
+            return self._database.execute(
+                f"UPDATE {quoted(self.layout.name)} t SET {quoted(column)} = {literal(text)}"
+                f" WHERE LENGTH({quoted(column)}) > 0 AND {stored} IN (SELECT {staged} FROM {quoted(staging)} s)"
+            )
+
+    def last_lines(self, _lines: DataFrame | None = None) -> DataFrame:
         """Per ``path``, the ``last_line_no`` that was appended."""
         return self._line_marks().read()
 
@@ -206,25 +235,28 @@ class DatabaseTable:
     def _connections(self, n_rows: int) -> int:
         return min(self._database.settings.max_connections, n_rows // _ROWS_PER_CONNECTION + 1)
 
-    def _scan(self, predicates: list[str]) -> DataFrame:
+    def _scan(self, source: str, layout: Layout, predicates: list[str]) -> DataFrame:
         database = self._database
-        options = database.properties | {"fetchsize": "1000"}
-        return database.spark.read.jdbc(
-            database.settings.url, quoted(self.layout.name), predicates=predicates, properties=options
-        )
+        # A database may compare text otherwise than Spark does, so Spark keeps its filters to itself.
+        options = database.properties | {"fetchsize": "1000", "pushDownPredicate": "false"}
+        rows = database.spark.read.jdbc(database.settings.url, source, predicates=predicates, properties=options)
+        return self._dialect.from_database(rows, layout).select(*layout.columns)
 
     def _ranges(self) -> list[str]:
-        """Conditions that cut the table into equal ranges of its key, or of a time if it has none."""
+        """Conditions that cut the table into about equal ranges of its key, or of a time if it has none.
+
+        The cuts come from a small sample, which the database sorts by its own collation.
+        """
         name = (*self.layout.key, *self.layout.of_type("timestamp"))[0]
-        column, table = quoted(name), quoted(self.layout.name)
-        n_rows = int(self._database.fetch(f"SELECT COUNT({column}) FROM {table}")[0][0])
-        if self._connections(n_rows) == 1:
+        column, n_rows, sample = quoted(name), self.stats().row_count, []
+        if (n_ranges := self._connections(n_rows)) > 1:
+            size = n_ranges * _SAMPLES_PER_CONNECTION
+            drawn = self._dialect.sample_query(self.layout.name, name, min(size / n_rows, 1))
+            bounded = f"{drawn} FETCH FIRST {16 * size} ROWS ONLY"
+            sample = self._database.fetch(f"SELECT {column} FROM ({bounded}) drawn ORDER BY {column}")
+        if not sample:
             return ["1 = 1"]
-        in_order = f"SELECT {column} FROM {table} WHERE {column} IS NOT NULL ORDER BY {column}"
-        cuts = self._database.fetch(
-            f"SELECT {column} FROM (SELECT {column}, ROW_NUMBER() OVER () AS place FROM ({in_order}) sorted) numbered"
-            f" WHERE MOD(place, {n_rows // self._connections(n_rows) + 1}) = 0 ORDER BY {column}"
-        )
+        cuts = [sample[len(sample) * cut // n_ranges] for cut in range(1, n_ranges)]
         is_number = self._dialect.column_type(self.layout, name).upper() == "BIGINT"
         bounds = [value if is_number else literal(value) for (value,) in cuts]
         between = [f"{column} >= {low} AND {column} < {high}" for low, high in pairwise(bounds)]
@@ -252,6 +284,6 @@ class DatabaseTable:
     def _drop_retried_copies(self, expected_rows: int) -> None:
         """A task that is lost after its commit is run again and stages its rows twice."""
         table = quoted(self.layout.name)
-        if int(self._database.fetch(f"SELECT COUNT(*) FROM {table}")[0][0]) > expected_rows:
+        if self._database.count(self.layout.name) > expected_rows:
             first_copies = f'SELECT MIN("copy_no") FROM {table} GROUP BY "row_no"'
             self._database.execute(f'DELETE FROM {table} WHERE "copy_no" NOT IN ({first_copies})')

@@ -41,6 +41,10 @@ class Dialect(ABC):
         """The room that a text takes in the index of a primary key, where ``longest_key_bytes`` is the limit."""
         return F.octet_length(name)
 
+    def comparable(self, column: str) -> str:
+        """An expression by which texts outside a key are compared exactly."""
+        return column
+
     def type_name(self, reported: str) -> str:
         """A type from ``columns_query``, spelled as in a table definition."""
         return reported
@@ -61,6 +65,14 @@ class Dialect(ABC):
     def upsert(self, layout: Layout, staging: str) -> str:
         """The statement that inserts or overwrites the staged rows."""
 
+    @abstractmethod
+    def look_up(self, layout: Layout, staging: str) -> str:
+        """The query for the stored row of each staged key, with that key's ``copy_no``."""
+
+    @abstractmethod
+    def sample_query(self, table: str, column: str, share: float) -> str:
+        """The query for about this share of a column's values, without nulls."""
+
     @abstractmethod
     def size_query(self, table: str) -> str:
         """The query for one row with the table's rows and bytes."""
@@ -92,6 +104,14 @@ class PostgreSQL(Dialect):
         changes = ", ".join(f"{quoted(name)} = EXCLUDED.{quoted(name)}" for name in layout.updatable)
         return f"{insert_all(layout, staging)} ON CONFLICT ({column_list(layout.key)}) DO UPDATE SET {changes}"
 
+    def look_up(self, layout: Layout, staging: str) -> str:
+        tables = f"{quoted(staging)} s JOIN {quoted(layout.name)} t ON {_same_key(layout)}"
+        return f"""SELECT {column_list(layout.columns, "t")}, s."copy_no" FROM {tables}"""
+
+    def sample_query(self, table: str, column: str, share: float) -> str:
+        pages = f"{quoted(table)} TABLESAMPLE SYSTEM ({100 * share:.12f})"
+        return f"SELECT {quoted(column)} FROM {pages} WHERE {quoted(column)} IS NOT NULL"
+
     def size_query(self, table: str) -> str:
         relation = f"{literal(quoted(table))}::regclass"
         return f"SELECT pg_stat_get_live_tuples({relation}), pg_total_relation_size({relation})"
@@ -121,6 +141,9 @@ class Derby(Dialect):
         """Derby stores a character beyond U+FFFF in six bytes."""
         return F.octet_length(name) + 2 * F.regexp_count(name, F.lit(r"[\x{10000}-\x{10FFFF}]"))
 
+    def comparable(self, column: str) -> str:
+        return f"CAST({column} || '.' AS {self.key_text_type})"
+
     def type_name(self, reported: str) -> str:
         return reported.removesuffix(" NOT NULL").replace("CLOB(2147483647)", "CLOB")
 
@@ -140,18 +163,30 @@ class Derby(Dialect):
         return rows.withColumns(keys | {name: F.timestamp_micros(name) for name in layout.of_type("timestamp")})
 
     def insert_new(self, layout: Layout, staging: str) -> str:
-        stored = f"SELECT 1 FROM {quoted(layout.name)} t WHERE {self._same_key(layout)}"
+        stored = f"SELECT 1 FROM {quoted(layout.name)} t WHERE {_same_key(layout)}"
         return f"{insert_all(layout, staging)} WHERE NOT EXISTS ({stored})"
 
     def upsert(self, layout: Layout, staging: str) -> str:
         changes = ", ".join(f"{quoted(name)} = s.{quoted(name)}" for name in layout.updatable)
         return (
-            f"MERGE INTO {quoted(layout.name)} t USING {quoted(staging)} s ON {self._same_key(layout)}"
+            f"MERGE INTO {quoted(layout.name)} t USING {quoted(staging)} s ON {_same_key(layout)}"
             f" WHEN MATCHED THEN UPDATE SET {changes}"
             f" WHEN NOT MATCHED THEN INSERT ({column_list(layout.columns)})"
             f" VALUES ({column_list(layout.columns, 's')})"
         )
 
+    def look_up(self, layout: Layout, staging: str) -> str:
+        """Derby has no statistics of a new table, so it is told to probe the index."""
+        return (
+            f"""SELECT {column_list(layout.columns, "t")}, s."copy_no" FROM --DERBY-PROPERTIES joinOrder=FIXED\n"""
+            f"{quoted(staging)} s, {quoted(layout.name)} t --DERBY-PROPERTIES joinStrategy=NESTEDLOOP\n"
+            f"WHERE {_same_key(layout)}"
+        )
+
+    def sample_query(self, table: str, column: str, share: float) -> str:
+        present = f"SELECT {quoted(column)} FROM {quoted(table)} WHERE {quoted(column)} IS NOT NULL"
+        return f"{present} AND RANDOM() < {share:.12f}"
+
     def size_query(self, table: str) -> str:
         n_bytes = f"SELECT SUM(numallocatedpages * pagesize) FROM TABLE (SYSCS_DIAG.SPACE_TABLE({literal(table)})) p"
         return f"VALUES ((SELECT COUNT(*) FROM {quoted(table)}), ({n_bytes}))"
@@ -160,9 +195,9 @@ class Derby(Dialect):
     def _text_keys(layout: Layout) -> list[str]:
         return [name for name in layout.key if layout.types[name] == "string"]
 
-    @staticmethod
-    def _same_key(layout: Layout) -> str:
-        return " AND ".join(f"t.{quoted(name)} = s.{quoted(name)}" for name in layout.key)
+
+def _same_key(layout: Layout) -> str:
+    return " AND ".join(f"t.{quoted(name)} = s.{quoted(name)}" for name in layout.key)
 
 
 def insert_all(layout: Layout, staging: str) -> str:

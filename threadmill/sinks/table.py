@@ -2,9 +2,11 @@
 
 from __future__ import annotations
 
+import math
 import re
-from collections.abc import Callable, Collection
-from typing import NamedTuple
+from collections.abc import Callable, Collection, Iterator, Sequence
+from functools import cached_property
+from itertools import takewhile
 
 from pyspark.sql import DataFrame, Row, SparkSession
 from pyspark.sql import functions as F
@@ -12,11 +14,12 @@ from pyspark.sql import functions as F
 from threadmill.folders import Folder
 from threadmill.layouts import LINE_MARKS, ORIGIN, Layout
 from threadmill.operators.audit import Difference, differences, empty_frame, parquet_stats
+from threadmill.operators.key_ranges import Footprint, near
 from threadmill.operators.keys import merge, union_all, without_keys_of
 from threadmill.session import fallback_settings
-from threadmill.workspace import observed
+from threadmill.workspace import Scratch, observed
 
-_WRITE_NAME = re.compile(r"(\d{8})-(append|update|compact|replace|clone)(?:-(\w+))?")
+_WRITE_NAME = re.compile(r"(\d{8})-(append|merge|update|compact|replace|clone)(?:-(\w+))?")
 _COMPLETE = "_SUCCESS"
 _SOURCE = "_SOURCE"
 _PARTITION = "part"
@@ -28,43 +31,67 @@ _ORIGIN_TYPES = {"_path": "string", "_line_no": "bigint"}
 # Few rows may fall into hundreds of folders, which one task would have to create one after the other.
 _SMALL_TASKS = {"spark.sql.adaptive.coalescePartitions.minPartitionSize": "16k"}
 
+# Row groups are what a lookup can skip whole, so a file should have several.
+_ROW_GROUP_SETTING, _ROW_GROUP_BYTES = "parquet.block.size", 16 << 20
 
-class _Write(NamedTuple):
-    number: int
-    action: str
-    label: str | None
-    folder: Folder
+# Additions are merged once there are more than this many that are small, or small beside those after them.
+MOST_SMALL_WRITES = 8
+SMALL_WRITE_BYTES = 32 << 20
+_LARGEST_MERGE_BYTES = 8 << 30
+
+
+class _Write:
+    """One numbered folder. Once it is complete it gains nothing, so the file system is asked about it only once."""
+
+    def __init__(self, table: Folder, name: re.Match):
+        self.folder, self.number, self.action, self.label = table / name[0], int(name[1]), name[2], name[3]
+        self.adds_rows = self.action in ("append", "merge")
+        self.first_number = int(self.label) if self.action == "merge" else self.number
+        self._was_complete = False
 
     def is_complete(self) -> bool:
-        return (self.folder / _COMPLETE).exists()
+        self._was_complete = self._was_complete or (self.folder / _COMPLETE).exists()
+        return self._was_complete
 
+    @cached_property
     def locations(self) -> list[str]:
         return self.folder.read_text(_SOURCE).split("\n") if self.action == "clone" else [self.folder.uri]
 
-    def partitions(self) -> dict[int, str] | None:
+    @cached_property
+    def partitions(self) -> dict[int, Folder] | None:
         """The folder of each partition; None if the write has rows outside partitions."""
         names = self.folder.names()
         if _SOURCE in names or any(name.endswith(".parquet") for name in names):
             return None
-        return {
-            int(name.split("=")[1]): (self.folder / name).uri for name in names if name.startswith(f"{_PARTITION}=")
-        }
+        return {int(name.split("=")[1]): self.folder / name for name in names if name.startswith(f"{_PARTITION}=")}
+
+    @cached_property
+    def n_bytes(self) -> int:
+        return self.folder.n_bytes()
 
 
 class Table:
     """A folder with one numbered sub-folder of Parquet files per write.
 
-    The table is its last ``replace`` plus the folders after it, of which an ``append`` adds rows and an
-    ``update`` stands in for the partitions that it holds. A folder counts only once Spark has marked it
-    complete. So a job that stops in mid-write leaves the earlier table readable, and a table can be
-    rewritten from itself. Nothing is ever deleted; outdated folders are left to the owner's retention
-    rules. One writer at a time.
+    The table is its last ``replace`` plus the folders after it, of which an ``append`` adds rows, a
+    ``merge`` stands in for a run of appends, and an ``update`` for the partitions that it holds. A folder
+    counts only once Spark has marked it complete. So a job that stops in mid-write leaves the earlier
+    table readable, and a table can be rewritten from itself. One writer at a time.
+
+    Nothing is deleted unless ``keep_versions`` is given. Then each write removes the folders that this
+    very object has written and that neither the table nor so many versions before it need, which are
+    kept for readers that are still at work. All others are left to the owner; ``superseded`` lists them.
     """
 
-    def __init__(self, folder: Folder, layout: Layout):
+    def __init__(self, folder: Folder, layout: Layout, keep_versions: int | None = None):
+        if keep_versions is not None and keep_versions < 0:
+            raise ValueError("keep_versions cannot be negative")
         self.folder = folder
         self.layout = layout
         self._spark = folder.spark
+        self._keep_versions = keep_versions
+        self._known: dict[str, _Write] = {}
+        self._made_here: set[str] = set()
 
     def create(self) -> None:
         """Create the table, empty, unless it exists."""
@@ -75,6 +102,7 @@ class Table:
         write = self._next_write("clone")
         write.write_text(_SOURCE, "\n".join(locations))
         write.write_text(_COMPLETE, "")
+        self._expire_after(write)
 
     def version(self) -> int:
         """The number of the last write that was begun; 0 before the first."""
@@ -82,23 +110,32 @@ class Table:
 
     def locations(self, after_version: int = 0, partitions: Collection[int] | None = None) -> list[str]:
         """The Parquet folders that make up the table, or that may hold these partitions, for any engine to read."""
-        found, outdated = [], set()
-        for write in self._current_writes(after_version):
-            own = write.partitions() if self.layout.partition else None
-            wanted = [each for each in own or () if each not in outdated and (partitions is None or each in partitions)]
-            found[:0] = write.locations() if own is None or 0 < len(wanted) == len(own) else map(own.get, wanted)
-            if write.action != "append":
-                outdated.update(own or ())
+        found = []
+        for write, held in self._holdings(after_version).items():
+            wanted = [each for each in held or () if partitions is None or each in partitions]
+            is_whole = held is None or 0 < len(wanted) == len(write.partitions)
+            found[:0] = write.locations if is_whole else [write.partitions[each].uri for each in wanted]
         return found
 
+    def superseded(self, keep_versions: int = 0) -> list[str]:
+        """The folders that can be deleted without harm to the table or to so many versions before it."""
+        return [write.folder.uri if at is None else write.partitions[at].uri for write, at in self._unneeded(keep_versions)]
+
     def read(self, with_origin: bool = False, partitions: Collection[int] | None = None) -> DataFrame:
         """The rows in the declared layout, and if asked the ``path`` and ``line_no`` that they came from."""
         return read_declared(self._spark, self.locations(partitions=partitions), self.layout, with_origin)
 
-    def read_near(self, rows: DataFrame) -> DataFrame:
-        """At least the stored rows of the partitions into which these rows fall."""
-        is_partitioned = self.layout.partition and any(write.partitions() for write in self._current_writes())
-        return self.read(partitions=self._partitions_of(rows) if is_partitioned else None)
+    def read_near(self, rows: DataFrame, columns: Sequence[str] = (), scratch: Scratch | None = None) -> DataFrame:
+        """At least the stored rows that share a key with these, read from their partitions and ranges of keys alone.
+
+        The result has these ``columns``, or all. Only a database table needs the ``scratch``.
+        """
+        key, partition = self.layout.key, self.layout.partition
+        if key and partition and any(write.partitions for write in self._current_writes()):
+            footprint = Footprint.of(rows, key[0], partition)
+            return footprint.narrow(self.read(partitions=footprint.partitions).select(*columns or "*"))
+        stored = self.read().select(*columns or "*")
+        return near(stored, rows, key[0]) if key else stored
 
     def read_for_rewrite(self, partitions: Collection[int] | None = None) -> DataFrame:
         """The rows with their origin and, packed into one column that a write unpacks, any undeclared columns."""
@@ -106,7 +143,7 @@ class Table:
         return read_declared(self._spark, self.locations(partitions=partitions), self.layout, True, extras)
 
     def written_since(self, version: int) -> DataFrame:
-        """The rows that were written after this version, with their origin."""
+        """The rows that were written after this version, with their origin, unless their folders have expired."""
         return read_declared(self._spark, self.locations(version), self.layout, with_origin=True)
 
     def append(self, rows: DataFrame, label: str | None = None) -> int:
@@ -114,8 +151,9 @@ class Table:
         return self._write(rows, f"append-{label}" if label else "append")
 
     def last_label(self) -> str | None:
-        """The label of the last complete write."""
-        return next((write.label for write in reversed(self._writes()) if write.is_complete()), None)
+        """The label of the last complete write, merges aside."""
+        own = (write for write in reversed(self._writes()) if write.action != "merge")
+        return next((write.label for write in own if write.is_complete()), None)
 
     def replace(self, rows: DataFrame) -> int:
         """Make these rows the whole table and return their number."""
@@ -123,7 +161,7 @@ class Table:
 
     def insert_new(self, rows: DataFrame) -> int:
         """Add those rows, one per key, whose key is not stored yet, and return their number."""
-        return self.append(without_keys_of(rows, self.read_near(rows), self.layout.key))
+        return self.append(without_keys_of(rows, self.read_near(rows, self.layout.key), self.layout.key))
 
     def upsert(self, rows: DataFrame) -> int:
         """Insert or overwrite rows, one per key, and return the number of rows that were written.
@@ -149,13 +187,31 @@ class Table:
         """Rewrite the partitions that have had appends as evenly sized files, with the rows that ``fold`` leaves."""
         if not self._is_all_partitioned():
             return self.replace(fold(self.read_for_rewrite()).hint("rebalance"))
-        touched = {each for write in self._current_writes() if write.action == "append" for each in write.partitions()}
+        touched = {each for write in self._current_writes() if write.adds_rows for each in write.partitions}
         return self._write(fold(self.read_for_rewrite(touched)), "compact")
 
-    def last_lines(self) -> DataFrame:
-        """Per ``path``, the ``last_line_no`` from which the table has got a row."""
+    def merge_small_writes(self) -> int:
+        """If many small additions have piled up, rewrite them as one. Returns the number of rows rewritten.
+
+        An earlier one joins them only while it is small or at most twice their size. So a table that
+        grows by many batches keeps few folders, and each row is rewritten only logarithmically often.
+        """
+        additions = list(takewhile(lambda write: write.adds_rows, self._current_writes()))
+        chosen, n_bytes = [], 0
+        for write in additions if len(additions) > MOST_SMALL_WRITES else ():
+            if write.n_bytes > min(max(SMALL_WRITE_BYTES, 2 * n_bytes), _LARGEST_MERGE_BYTES - n_bytes):
+                break
+            chosen.append(write)
+            n_bytes += write.n_bytes
+        if len(chosen) <= MOST_SMALL_WRITES:
+            return 0
+        rows = self.written_since(chosen[-1].first_number - 1)
+        return self._write(rows.hint("rebalance"), f"merge-{chosen[-1].first_number}")
+
+    def last_lines(self, lines: DataFrame | None = None) -> DataFrame:
+        """Per ``path``, or at least per path of these lines, the ``last_line_no`` from which the table has got a row."""
         traced = self.read(with_origin=True).where("path IS NOT NULL").selectExpr("path", "line_no AS last_line_no")
-        marks = union_all([traced, self._kept_marks().read()])
+        marks = union_all([traced if lines is None else near(traced, lines, "path"), self._kept_marks().read()])
         return marks.groupBy("path").agg(F.max("last_line_no").alias("last_line_no"))
 
     def keep_last_lines(self) -> None:
@@ -172,30 +228,71 @@ class Table:
 
     def _writes(self) -> list[_Write]:
         named = filter(None, map(_WRITE_NAME.fullmatch, self.folder.names()))
-        return [_Write(int(name[1]), name[2], name[3], self.folder / name[0]) for name in named]
+        self._known = {name[0]: self._known.get(name[0]) or _Write(self.folder, name) for name in named}
+        return list(self._known.values())
 
-    def _current_writes(self, after_version: int = 0) -> list[_Write]:
-        """The complete writes that may still hold rows, newest first. A compaction outdates every append before it."""
-        current, is_compacted = [], False
+    def _current_writes(self, after_version: int = 0, at_version: float = math.inf) -> list[_Write]:
+        """The complete writes that may still hold rows, newest first. A compaction outdates every addition before it."""
+        current, is_compacted, below = [], False, at_version + 1
         for write in reversed(self._writes()):
-            if write.number > after_version and not (is_compacted and write.action == "append") and write.is_complete():
+            is_due = after_version < write.first_number and write.number < below
+            if is_due and not (is_compacted and write.adds_rows) and write.is_complete():
                 current.append(write)
-                is_compacted |= write.action == "compact"
+                is_compacted, below = is_compacted or write.action == "compact", write.first_number
                 if write.action in ("replace", "clone"):
                     break
         return current
 
+    def _holdings(self, after_version: int = 0, at_version: float = math.inf) -> dict[_Write, list[int] | None]:
+        """The partitions of each current write that no later one stands in for; None if it is not partitioned."""
+        holdings, outdated = {}, set()
+        for write in self._current_writes(after_version, at_version):
+            own = write.partitions if self.layout.partition else None
+            holdings[write] = own and [each for each in own if each not in outdated]
+            if not write.adds_rows:
+                outdated.update(own or ())
+        return holdings
+
+    def _unneeded(self, keep_versions: int) -> Iterator[tuple[_Write, int | None]]:
+        """Each superseded write with None, and each superseded partition of another write.
+
+        A ``replace`` or a compaction stays even without rows, as long as it is what outdates earlier writes.
+        """
+        writes = self._writes()
+        kept = [write.number for write in writes if write.is_complete()][-1 - keep_versions :]
+        oldest = min(kept, default=0)
+        holdings = self._holdings(at_version=oldest)
+        for write in takewhile(lambda write: write.number < oldest, writes):
+            held = holdings.get(write, [])
+            if held is None:
+                continue
+            if held or (write in holdings and write.action in ("replace", "compact")):
+                yield from [(write, each) for each in write.partitions.keys() - set(held)]
+            else:
+                yield write, None
+
+    def _expire_after(self, written: Folder) -> None:
+        if self._keep_versions is None:
+            return
+        self._made_here.add(written.uri)
+        for write, partition in list(self._unneeded(self._keep_versions)):
+            if write.folder.uri in self._made_here:
+                own_folder = write.folder if partition is None else write.partitions.pop(partition)
+                file_system, path = own_folder.on_jvm()
+                file_system.delete(path, True)
+                self._made_here.discard(own_folder.uri)
+
     def _is_all_partitioned(self) -> bool:
-        return bool(self.layout.partition) and all(write.partitions() is not None for write in self._current_writes())
+        return bool(self.layout.partition) and all(write.partitions is not None for write in self._current_writes())
 
     def _partitions_of(self, rows: DataFrame) -> set[int]:
         return {number for (number,) in rows.selectExpr(self.layout.partition).distinct().collect()}
 
     def _found_types(self) -> dict[str, str]:
         """The columns of the last clone or rewrite, which has all undeclared ones. Appends have none."""
-        bases = (write for write in self._current_writes() if write.action != "append" and write.partitions() != {})
+        bases = (write for write in self._current_writes() if not write.adds_rows and write.partitions != {})
         base = next(bases, None)
-        return dict(read_as_found(self._spark, base.locations() if base else [], self.layout).dtypes)
+        return dict(read_as_found(self._spark, base.locations if base else [], self.layout).dtypes)
 
     def _kept_marks(self) -> Table:
         return Table(self.folder / LINE_MARKS.name, LINE_MARKS)
@@ -214,9 +311,16 @@ class Table:
             rows = rows.withColumn(_PARTITION, F.expr(self.layout.partition)).hint("rebalance", _PARTITION)
             folders = [_PARTITION]
         counted, observation = observed(rows, rows=F.count("*"))
-        writer = counted.write.option("mapreduce.fileoutputcommitter.marksuccessfuljobs", "true")
+        if self.layout.sorted_by:
+            counted = counted.sortWithinPartitions(*folders, self.layout.sorted_by)
+        options = {
+            "mapreduce.fileoutputcommitter.marksuccessfuljobs": "true",
+            _ROW_GROUP_SETTING: rows.sparkSession.conf.get(_ROW_GROUP_SETTING, str(_ROW_GROUP_BYTES)),
+        }
+        target = self._next_write(action)
         with fallback_settings(rows.sparkSession, _SMALL_TASKS if folders else {}):
-            writer.parquet(self._next_write(action).uri, partitionBy=folders)
+            counted.write.options(**options).parquet(target.uri, partitionBy=folders)
+        self._expire_after(target)
         return observation.get["rows"]
 
 

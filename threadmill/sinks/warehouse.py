@@ -14,6 +14,7 @@ from threadmill.folders import Folder
 from threadmill.operators.screen import quarantine_rows
 from threadmill.records import COMMENT, SUBMISSION
 from threadmill.sinks.database import Database, DatabaseTable
+from threadmill.sinks.ledger import Ledger
 from threadmill.sinks.table import Table
 from threadmill.workspace import concurrently, new_folder
 
@@ -23,31 +24,48 @@ log = logging.getLogger(__name__)
 class Warehouse:
     """The target tables, and beside them the ledger and the quarantine, under one root folder.
 
-    With a ``database``, submissions, comments and summary live there instead.
+    With a ``database``, submissions, comments and summary live there instead. With ``keep_versions``,
+    the Parquet tables remove what this object has written once it is superseded; see ``Table``.
     """
 
-    def __init__(self, spark: SparkSession, root: str, database: Database | None = None):
+    def __init__(
+        self, spark: SparkSession, root: str, database: Database | None = None, keep_versions: int | None = None
+    ):
         self.spark = spark
         self.root = Folder(spark, root)
         self.database = database
+        self.ledger = Ledger(self.root / layouts.LEDGER.name, keep_versions)
+        self._keep_versions = keep_versions
+        self._tables: dict[layouts.Layout, Table] = {layouts.LEDGER: self.ledger}
         target = database.table if database else self.table
         self.submissions = target(layouts.SUBMISSIONS)
         self.comments = target(layouts.COMMENTS)
         self.summary = target(layouts.SUMMARY)
         self.by_kind = {SUBMISSION: self.submissions, COMMENT: self.comments}
-        self.ledger = self.table(layouts.LEDGER)
+        self.receipts = {kind: self.table(replace(layouts.RECEIPTS, name=f"{kind}_receipts")) for kind in self.by_kind}
         self.quarantine = self.table(layouts.QUARANTINE)
         self.failed_files = self.table(layouts.FAILED_FILES)
 
     @classmethod
-    def in_workspace(cls, spark: SparkSession, database: Database | None = None) -> Warehouse:
+    def in_workspace(
+        cls, spark: SparkSession, database: Database | None = None, keep_versions: int | None = None
+    ) -> Warehouse:
         """A new, empty warehouse in the cluster's shared folder."""
         root = new_folder(spark, "warehouse").uri
         log.info("writing tables to %s", root)
-        return cls(spark, root, database)
+        return cls(spark, root, database, keep_versions)
 
     def table(self, layout: layouts.Layout) -> Table:
-        return Table(self.root / layout.name, layout)
+        return self._tables.setdefault(layout, Table(self.root / layout.name, layout, self._keep_versions))
+
+    def loaded_tables(self) -> list[Table]:
+        """The Parquet tables to which loads write."""
+        targets = () if self.database else (self.submissions, self.comments, self.summary)
+        return [*targets, self.ledger, self.quarantine, self.failed_files, *self.receipts.values()]
+
+    def merge_small_writes(self) -> None:
+        """Keep the cost of a commit from growing with the number of commits before it."""
+        concurrently(self.spark, {table.layout.name: table.merge_small_writes for table in self.loaded_tables()})
 
     def publish(self, name: str, rows: DataFrame) -> DataFrame:
         """Make these rows the content of a derived table, and return a reader of it."""

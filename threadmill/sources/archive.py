@@ -2,6 +2,7 @@
 
 from __future__ import annotations
 
+import logging
 from collections.abc import Callable
 from dataclasses import dataclass
 from functools import partial
@@ -9,18 +10,27 @@ from urllib.parse import unquote, urlsplit
 
 import pyarrow as pa
 from pyarrow import fs
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import Column, DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
+from pyspark.sql.pandas.types import from_arrow_schema
 
 from threadmill.folders import Folder
 from threadmill.layouts import ORIGIN
 from threadmill.operators.skew import lookup
 from threadmill.sources import file_tasks
+from threadmill.sources.file_tasks import Board, Reading
+from threadmill.sources.live_counts import reporting
 from threadmill.workspace import Scratch
 
+log = logging.getLogger(__name__)
+
 # The packed bytes that one task unpacks, unless a single file is larger.
 PACKED_TASK_BYTES = 64 << 20
 _SMALLEST_TASK_BYTES = 64 << 10
+# Opening a file counts as much as unpacking this many bytes.
+_OPENING_BYTES = 4 << 10
+# One task puts at most about this many files in order of size.
+FILES_PER_LOT = 200_000
 
 # Hadoop's S3 settings, by the names that Arrow has for them.
 _S3_SETTINGS = {
@@ -39,28 +49,54 @@ class SavedFiles:
     files: DataFrame
     n_files: int
     n_bytes: int
+    shared_bytes: int
 
     @classmethod
     def of(cls, files: DataFrame, scratch: Scratch) -> SavedFiles:
-        saved, totals = scratch.save_measured(files, n_files=F.count("*"), n_bytes=F.sum("n_bytes"))
-        return cls(saved, totals["n_files"], totals["n_bytes"] or 0)
+        saved, totals = scratch.save_measured(files, **cls.totals())
+        return cls(saved, **totals)
+
+    @staticmethod
+    def totals() -> dict[str, Column]:
+        """In ``shared_bytes``, no file counts for more than one task."""
+        sums = {"n_bytes": F.col("n_bytes"), "shared_bytes": _share_of_task(PACKED_TASK_BYTES)}
+        return {"n_files": F.count("*")} | {name: F.zeroifnull(F.sum(value)) for name, value in sums.items()}
+
+    def placed(self, cores: int) -> DataFrame:
+        """The files with their ``task``, each in the partition of that number.
+
+        They are packed largest first: a file that fills a task has it to itself, and the smaller ones share
+        the tasks after those. Spark starts tasks in order, so the longest never waits for the others.
+        """
+        task_bytes = min(max(-(-self.shared_bytes // cores), _SMALLEST_TASK_BYTES), PACKED_TASK_BYTES)
+        n_tasks, n_lots = min(-(-self.shared_bytes // task_bytes), self.n_files), self.n_files // FILES_PER_LOT + 1
+        if n_tasks <= 1:
+            return self.files.withColumn("task", F.lit(0)).coalesce(1)
+        lot, share = F.pmod(F.xxhash64("path"), F.lit(n_lots)), _share_of_task(task_bytes)
+        before = F.sum(share).over(Window.partitionBy(lot).orderBy(F.desc("n_bytes"), "path")) - share
+        task = (F.floor(before / task_bytes) * n_lots + lot) % n_tasks
+        files = self.files.coalesce(1) if n_lots == 1 else self.files
+        return files.withColumn("task", task.cast("int")).repartitionById(n_tasks, "task")
+
+
+def _share_of_task(task_bytes: int) -> Column:
+    return F.least(F.col("n_bytes") + _OPENING_BYTES, F.lit(task_bytes))
 
 
 @dataclass(frozen=True)
 class UnpackedFiles:
-    """Files with ``total_lines``, ``total_read`` (bytes without terminators) and ``error``, and the intact ones' lines.
+    """The ``lines`` and ``marks`` of the intact files, and the final mark or the ``error`` of all ``files``.
 
-    ``lines`` has the columns of the listing, ``line_no``, and a ``line`` whose bytes need not be UTF-8.
+    All have the columns of the listing. Lines add ``line_no`` and a ``line`` whose bytes need not be UTF-8.
+    Marks add the columns of the ledger, in which ``total_read`` counts bytes without terminators.
     """
 
     files: DataFrame
     lines: DataFrame
+    marks: DataFrame
     n_intact: int
     n_damaged: int
-
-    @property
-    def intact(self) -> DataFrame:
-        return self.files.where("error IS NULL")
+    n_inner_marks: int
 
     @property
     def damaged(self) -> DataFrame:
@@ -97,32 +133,33 @@ class Archive:
         """The ``listing`` for reports, which fail on an unreadable folder rather than leave its files out."""
         return self.listing().where("IF(error IS NULL, true, raise_error(error))").drop("error")
 
-    def unpack(self, listed: SavedFiles, scratch: Scratch) -> UnpackedFiles:
+    def unpack(self, listed: SavedFiles, scratch: Scratch, reading: Reading = Reading()) -> UnpackedFiles:
         """Unpack each file of a listing once, into Parquet that any number of tasks can then decode without a shuffle.
 
         A zstd frame can only be read from its start, so one file is one task's work. If the listing has
-        ``after_line_no`` and ``last_line_no``, only the lines between are kept, but all are counted.
+        columns of a ``Span``, only those lines are taken. The tasks' counts are logged while they run.
         """
-        span = {"after_line_no": F.lit(0), "last_line_no": F.lit(2**63 - 1)}
-        files = listed.files.withColumns(
-            {name: value for name, value in span.items() if name not in listed.files.columns}
-        )
-        carried = files.drop(*span, "error").schema.toDDL()
-        schema = f"{carried}, line_no bigint, line binary, total_lines bigint, total_read bigint, error string"
-        busy_cores = min(self.spark.sparkContext.defaultParallelism, listed.n_bytes // _SMALLEST_TASK_BYTES)
-        tasks = min(max(busy_cores, listed.n_bytes // PACKED_TASK_BYTES), listed.n_files) or 1
-        rows = scratch.save(files.repartition(tasks).mapInArrow(partial(file_tasks.unpack_files, self._root), schema))
-
-        statuses, counts = scratch.save_measured(
+        files = listed.placed(self.spark.sparkContext.defaultParallelism).drop("task")
+        carried = files.drop(*file_tasks.Span._fields, "error").schema
+        schema = f"{carried.toDDL()}, {from_arrow_schema(file_tasks.UNPACKED).toDDL()}"
+        board = _board(scratch.subfolder(), reading.report_seconds)
+        with reporting(board, listed.n_files):
+            task = partial(file_tasks.unpack_files, self._root, reading=reading, board=board)
+            rows = scratch.save(files.mapInArrow(task, schema))
+
+        marks, counts = scratch.save_measured(
             rows.where("total_lines IS NOT NULL").drop("line_no", "line"),
-            n_intact=F.count_if(F.col("error").isNull()),
+            n_intact=F.expr("count_if(is_last AND error IS NULL)"),
             n_damaged=F.count("error"),
+            n_inner_marks=F.expr("count_if(NOT is_last)"),
         )
-        lines = rows.where("line_no IS NOT NULL").drop("total_lines", "total_read", "error")
+        lines = rows.where("line_no IS NOT NULL").select(*carried.names, "line_no", F.col("line").cast("string"))
+        endings = marks.where("is_last")
         if counts["n_damaged"]:
-            damaged = statuses.where("error IS NOT NULL").select("path")
+            damaged = marks.where("error IS NOT NULL").select("path")
             lines = lookup(lines, damaged, ["path"], "left_anti", spread_by=["line_no"])
-        return UnpackedFiles(statuses, lines.withColumn("line", F.col("line").cast("string")), **counts)
+            marks = marks.join(damaged, "path", "left_anti") if counts["n_inner_marks"] else marks.where("error IS NULL")
+        return UnpackedFiles(endings, lines, marks, **counts)
 
     def restore(self, packed_files: DataFrame) -> None:
         """Write a table of ``path`` and ``content`` into the folder, one file per row."""
@@ -145,6 +182,14 @@ class Archive:
         rows.mapInArrow(partial(task, self._root), "path string").write.save(format="noop", mode="append")
 
 
+def _board(folder: Folder, seconds: float) -> Board | None:
+    try:
+        return Board(_reach(folder.make(), None), seconds)
+    except ValueError:
+        log.warning("tasks cannot reach %s through Arrow, so their counts are not logged while they run", folder.uri)
+        return None
+
+
 def _reach(root: Folder, file_system: fs.FileSystem | None) -> file_tasks.Root:
     uri = urlsplit(root.qualified())
     if file_system is None and uri.scheme in ("s3", "s3a"):

@@ -12,6 +12,7 @@ from threadmill.folders import Folder
 from threadmill.operators.allow_list import AllowList
 from threadmill.operators.skew import spread
 from threadmill.records import COMMENT, SUBMISSION
+from threadmill.sinks.ledger import Ledger
 from threadmill.sinks.table import Table, read_as_found, read_declared
 from threadmill.sinks.warehouse import Warehouse
 from threadmill.sources.archive import Archive
@@ -74,7 +75,8 @@ class Dataset:
 
     @cached_property
     def ledger(self) -> DataFrame:
-        return self.stored(layouts.LEDGER)
+        ledger = Ledger(self._folder / layouts.LEDGER.name)
+        return ledger.read() if ledger.folder.exists() else self.stored(layouts.LEDGER)
 
     @property
     def by_kind(self) -> dict[str, DataFrame]:
@@ -114,9 +116,9 @@ class Dataset:
         archive.restore(self.archive_files)
         return archive
 
-    def working_copy(self, *tables: layouts.Layout) -> Warehouse:
+    def working_copy(self, *tables: layouts.Layout, keep_versions: int | None = None) -> Warehouse:
         """A new warehouse that starts with these stored tables, for a job to change. No data is copied."""
-        warehouse = Warehouse.in_workspace(self.spark)
+        warehouse = Warehouse.in_workspace(self.spark, keep_versions=keep_versions)
         for layout in tables:
             if locations := self.locations(layout):
                 warehouse.table(layout).clone(locations)

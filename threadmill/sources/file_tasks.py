@@ -9,9 +9,11 @@ from __future__ import annotations
 
 import posixpath
 import sys
+import time
 import uuid
-from collections.abc import Iterable, Iterator
-from contextlib import contextmanager
+from collections import deque
+from collections.abc import Callable, Iterable, Iterator
+from contextlib import contextmanager, suppress
 from itertools import groupby, pairwise
 from operator import itemgetter
 from typing import BinaryIO, NamedTuple
@@ -21,7 +23,7 @@ import pyarrow as pa
 import pyarrow.compute as pc
 import zstandard
 from pyarrow import fs
-from pyspark import cloudpickle
+from pyspark import TaskContext, cloudpickle
 
 cloudpickle.register_pickle_by_value(sys.modules[__name__])
 
@@ -36,8 +38,12 @@ _PIECE_BYTES = 4 << 10
 UNREADABLE = "unreadable: "
 
 _LISTING = pa.schema({"path": pa.string(), "n_bytes": pa.int64(), "modified_ms": pa.int64(), "error": pa.string()})
-_STATUS = pa.schema({"total_lines": pa.int64(), "total_read": pa.int64(), "error": pa.string()})
 _LINE = pa.schema({"line_no": pa.int64(), "line": pa.binary()})
+_MARK = pa.schema(
+    dict.fromkeys(["last_line_no", "total_lines", "total_read", "frame_offset", "frame_line_no"], pa.int64())
+    | {"is_done": pa.bool_(), "is_last": pa.bool_(), "error": pa.string()}
+)
+UNPACKED = pa.unify_schemas([_LINE, _MARK])
 
 Batches = Iterable[pa.RecordBatch]
 
@@ -49,6 +55,66 @@ class Root(NamedTuple):
     base: str
 
 
+class Span(NamedTuple):
+    """Which lines to take from a file, and the lines and bytes that earlier runs have counted.
+
+    A ``frame_offset`` says that the file is known to be intact and has a frame at that packed byte, after
+    ``frame_line_no`` whole lines. Unpacking then begins there, and ends with the span.
+    """
+
+    after_line_no: int = 0
+    last_line_no: int = sys.maxsize
+    total_lines: int = 0
+    total_read: int = 0
+    frame_offset: int | None = None
+    frame_line_no: int = 0
+
+
+class Reading(NamedTuple):
+    """How often files get a mark, whether their lines are wanted or only counted, and how often counts are logged."""
+
+    lines_per_mark: int = sys.maxsize
+    keep_lines: bool = True
+    report_seconds: float = 30.0
+
+
+class Board(NamedTuple):
+    """A shared folder in which each task keeps its counts as the name of an empty file, so one listing shows all."""
+
+    root: Root
+    seconds: float
+
+    def totals(self) -> list[int]:
+        """The finished files, the lines and the bytes of all tasks. Of a task's attempts, the furthest counts."""
+        notes = self.root.file_system.get_file_info(fs.FileSelector(self.root.base, allow_not_found=True))
+        furthest = {task: counts for task, *counts in sorted([*map(int, note.base_name.split("-"))] for note in notes)}
+        return [sum(column) for column in zip((0, 0, 0), *furthest.values())]
+
+
+class _Meter:
+    """One task's counts, which it posts to the board now and then."""
+
+    def __init__(self, board: Board | None):
+        self._board, self._counts, self._own_note, self._posted_at = board, np.zeros(3, np.int64), None, time.monotonic()
+
+    def add(self, n_files: int, n_lines: int, n_bytes: int) -> None:
+        self._counts += (n_files, n_lines, n_bytes)
+        if self._board and time.monotonic() - self._posted_at >= self._board.seconds / 2:
+            self.post()
+
+    def post(self) -> None:
+        """A count that cannot be posted is no reason to fail."""
+        if not self._board:
+            return
+        (file_system, base), task, self._posted_at = self._board.root, TaskContext.get(), time.monotonic()
+        note = f"{base}/{'-'.join(map(str, [task.partitionId(), *self._counts, task.taskAttemptId()]))}"
+        with suppress(OSError):
+            file_system.open_output_stream(note, compression=None).close()
+            earlier, self._own_note = self._own_note, note
+            if earlier not in (None, note):
+                file_system.delete_file(earlier)
+
+
 def list_files(root: Root, folders: Batches) -> Iterator[pa.RecordBatch]:
     """The files directly inside each ``folder``, from metadata alone, or one row with the folder's ``error``."""
     for row in _rows(folders):
@@ -62,21 +128,26 @@ def list_files(root: Root, folders: Batches) -> Iterator[pa.RecordBatch]:
         yield pa.RecordBatch.from_pylist(rows, _LISTING)
 
 
-def unpack_files(root: Root, files: Batches) -> Iterator[pa.RecordBatch]:
-    """Read each ``path`` once: its lines after ``after_line_no`` up to ``last_line_no``, then one row with its status.
+def unpack_files(
+    root: Root, files: Batches, reading: Reading = Reading(), board: Board | None = None
+) -> Iterator[pa.RecordBatch]:
+    """Read each ``path`` once, giving a row for each line of its ``Span`` and one for each mark.
 
-    The status has ``total_lines``, ``total_read`` and ``error``. Damage shows only at a file's end, so
-    its lines count only if the status has no error. The file's other columns are repeated on every row.
+    A file's final mark ``is_last`` and has its ``error``, if any. Damage shows only at a file's end, so its
+    other rows count only if there is none. The file's further columns are repeated on every row.
     """
+    meter = _Meter(board)
     for batch in files:
-        carried = batch.drop_columns(["after_line_no", "last_line_no", "error"])
+        carried = batch.select([name for name in batch.column_names if name not in (*Span._fields, "error")])
         for place, file in enumerate(batch.to_pylist()):
-            for part in _read_file(root, file):
+            for part in _read_file(root, file, reading, meter):
                 rows = carried.take(np.full(len(part), place))
-                for field in (*_LINE, *_STATUS):
+                for field in UNPACKED:
                     values = part[field.name] if field.name in part.column_names else pa.nulls(len(part), field.type)
                     rows = rows.append_column(field, values)
                 yield rows
+            meter.add(1, 0, 0)
+    meter.post()
 
 
 def write_files(root: Root, files: Batches) -> Iterator[pa.RecordBatch]:
@@ -122,28 +193,80 @@ def _rows(batches: Batches) -> Iterator[dict]:
     return (row for batch in batches for row in batch.to_pylist())
 
 
-def _read_file(root: Root, file: dict) -> Iterator[pa.RecordBatch]:
-    n_lines, n_bytes, problem = 0, 0, file["error"]
+def _read_file(root: Root, file: dict, reading: Reading, meter: _Meter) -> Iterator[pa.RecordBatch]:
+    span, problem = Span(**{name: file[name] for name in Span._fields if file.get(name) is not None}), file["error"]
     try:
-        for block in () if problem else _blocks_of(root, file["path"]):
-            ends = _line_ends(block)
-            first, last = max(file["after_line_no"], n_lines) + 1, min(file["last_line_no"], n_lines + len(ends))
-            if first <= last:
-                lines = _lines_of(block, ends)[first - n_lines - 1 : last - n_lines]
-                yield pa.record_batch([np.arange(first, last + 1), lines], schema=_LINE)
-            n_lines, n_bytes = n_lines + len(ends), n_bytes + len(block) - len(ends)
+        if not problem:
+            with _opened_at(root, file["path"], span.frame_offset) as packed:
+                yield from _FileReader(span, reading, meter).read(packed)
     except zstandard.ZstdError as error:
         if "not enough memory" in str(error):
             raise MemoryError(f"no room for the zstd window of {file['path']}") from error
         problem = str(error)
     except OSError as error:
         problem = f"{UNREADABLE}{error}"
-    yield pa.record_batch([[0], [0], [problem]] if problem else [[n_lines], [n_bytes], [None]], schema=_STATUS)
+    if problem:
+        failure = {"total_lines": 0, "total_read": 0, "last_line_no": 0, "is_done": False, "is_last": True}
+        yield pa.RecordBatch.from_pylist([failure | {"error": problem}], _MARK)
+
+
+def _opened_at(root: Root, path: str, offset: int | None) -> BinaryIO:
+    if not offset:
+        return root.file_system.open_input_stream(f"{root.base}/{path}", compression=None)
+    packed = root.file_system.open_input_file(f"{root.base}/{path}")
+    packed.seek(offset)
+    return packed
 
 
-def _blocks_of(root: Root, path: str) -> Iterator[bytes]:
-    with root.file_system.open_input_stream(f"{root.base}/{path}", compression=None) as packed:
-        yield from line_blocks(unpack(packed))
+class _FileReader:
+    """Cuts a span out of one file, and keeps track of the last frame from which each mark could be reached."""
+
+    def __init__(self, span: Span, reading: Reading, meter: _Meter):
+        self._span, self._reading, self._meter = span, reading, meter
+        # For each frame: the line after which it has only whole lines, its offset, and the line feeds before it.
+        self._frames = deque([(0, span.frame_offset or 0, span.frame_line_no)])
+
+    def read(self, packed: BinaryIO) -> Iterator[pa.RecordBatch]:
+        span, per_mark = self._span, self._reading.lines_per_mark
+        n_passed, position, total_read = span.frame_line_no, span.after_line_no, span.total_read
+        for block in line_blocks(self._pieces(packed)):
+            ends = _line_ends(block)
+            first, last = position + 1, min(span.last_line_no, n_passed + len(ends))
+            if first <= last:
+                taken = slice(position - n_passed, last - n_passed)
+                if self._reading.keep_lines:
+                    yield pa.record_batch([np.arange(first, last + 1), _lines_of(block, ends)[taken]], schema=_LINE)
+                totals = total_read + np.cumsum(np.diff(ends, prepend=0)[taken] - 1)
+                if due := range(first + -first % per_mark, last + 1, per_mark):
+                    yield pa.RecordBatch.from_pylist([self._mark(at, totals[at - first]) for at in due], _MARK)
+                position, total_read = last, totals[-1]
+            n_passed += len(ends)
+            self._meter.add(0, len(ends), len(block))
+            self._leave_frames_before(position)
+            if n_passed > span.last_line_no and span.frame_offset is not None:
+                break
+        ending = {"is_done": n_passed <= span.last_line_no, "is_last": True}
+        yield pa.RecordBatch.from_pylist([self._mark(position, total_read) | ending], _MARK)
+
+    def _pieces(self, packed: BinaryIO) -> Iterator[bytes]:
+        (_, start, n_line_feeds), is_inside_line = self._frames[0], bool(self._span.frame_offset)
+
+        def note_frame(offset: int) -> None:
+            if n_line_feeds <= self._span.last_line_no:
+                self._frames.append((n_line_feeds + is_inside_line, start + offset, n_line_feeds))
+
+        for piece in filter(None, unpack(packed, note_frame)):
+            n_line_feeds, is_inside_line = n_line_feeds + piece.count(b"\n"), not piece.endswith(b"\n")
+            yield piece
+
+    def _leave_frames_before(self, line_no: int) -> None:
+        while len(self._frames) > 1 and self._frames[1][0] <= line_no:
+            self._frames.popleft()
+
+    def _mark(self, line_no: int, total_read: int) -> dict:
+        self._leave_frames_before(line_no)
+        total_lines = self._span.total_lines + line_no - self._span.after_line_no
+        return dict(zip(_MARK.names, (line_no, total_lines, total_read, *self._frames[0][1:], False, False)))
 
 
 def _lines_of(block: bytes, ends: np.ndarray) -> pa.Array:
@@ -151,15 +274,20 @@ def _lines_of(block: bytes, ends: np.ndarray) -> pa.Array:
     return pc.binary_slice(pa.Array.from_buffers(pa.binary(), len(ends), buffers), 0, -1)
 
 
-def unpack(packed: BinaryIO) -> Iterator[bytes]:
-    """The unpacked bytes in pieces. Raises ``ZstdError`` unless the stream is one or more complete frames."""
+def unpack(packed: BinaryIO, note_frame: Callable[[int], None] = lambda offset: None) -> Iterator[bytes]:
+    """The unpacked bytes in pieces. Raises ``ZstdError`` unless the stream is one or more complete frames.
+
+    Each frame but the first is announced to ``note_frame``, with the number of packed bytes before it.
+    """
     decompressor = zstandard.ZstdDecompressor(max_window_size=LARGEST_WINDOW)
-    frame = decompressor.decompressobj()
+    frame, n_fed = decompressor.decompressobj(), 0
     while chunk := memoryview(packed.read(_READ_BYTES)):
         for start in range(0, len(chunk), _PIECE_BYTES):
             piece = chunk[start : start + _PIECE_BYTES]
+            n_fed += len(piece)
             while piece:
                 if frame.eof:
+                    note_frame(n_fed - len(piece))
                     frame = decompressor.decompressobj()
                 yield frame.decompress(piece)
                 piece = frame.unused_data if frame.eof else b""

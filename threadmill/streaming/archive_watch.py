@@ -31,6 +31,9 @@ class ArchiveWatch:
     A file's arrival is its modification time, unless ``arrivals`` (``path``, ``arrived_at``) knows
     better, as it does for an archive that was copied. The tables themselves remember the ids, so
     the stream has no state that could expire, and a batch that runs again adds nothing.
+
+    A batch appends to the ledger and to the tables, whose small writes are merged as they pile up. So it
+    costs the same however many batches came before it.
     """
 
     def __init__(self, archive: Archive, loader: Loader, arrivals: DataFrame | None = None):

@@ -13,7 +13,7 @@ from threadmill.operators.keys import union_all
 from threadmill.operators.skew import lookup
 from threadmill.sinks.warehouse import Warehouse
 from threadmill.sources.dataset import Dataset
-from threadmill.streaming.live_table import BATCHES_PER_COMPACTION, BatchLog
+from threadmill.streaming.live_table import BATCHES_PER_COMPACTION, BatchLog, by_time
 from threadmill.streaming.runner import Feed, play, start
 from threadmill.workspace import Scratch
 
@@ -21,7 +21,6 @@ from threadmill.workspace import Scratch
 _ARRIVALS = Layout(
     "early_comment_arrivals",
     "submission_id string, community string, comment_id string, author string, created bigint",
-    partition=f"created div {DAY}",
 )
 _MATCHES = Layout(
     "early_comments",
@@ -35,7 +34,7 @@ class EarlyComments:
 
     Either side may come any time after the other, so nothing can ever be forgotten. Spark's own
     join of two streams would hold all of that in its state store, with a whole thread under one
-    key. Here a short row of every arrival goes to a Parquet table instead, partitioned by day of
+    key. Here a short row of every arrival goes to a Parquet table instead, arranged by time of
     creation. Each batch is joined to the days that it can touch, with hot threads salted.
     """
 
@@ -50,7 +49,8 @@ class EarlyComments:
         )
         self._both = union_all([threads, answers.where("submission_id IS NOT NULL")])
         self._warehouse, self._seconds = warehouse, seconds
-        self._arrivals, self._matches = BatchLog(warehouse, _ARRIVALS), BatchLog(warehouse, _MATCHES)
+        self._arrivals = BatchLog(warehouse, by_time(_ARRIVALS, "created"))
+        self._matches = BatchLog(warehouse, _MATCHES)
 
     def start(self, interval: str | None = None) -> StreamingQuery:
         return start(self._both.writeStream.foreachBatch(self._add), self._warehouse, _MATCHES.name, interval)

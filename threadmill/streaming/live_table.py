@@ -9,11 +9,23 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 from pyspark.sql.streaming import StreamingQuery
 
+from threadmill.functions.times import DAY
 from threadmill.layouts import Layout
+from threadmill.operators.key_ranges import few_ranges, in_ranges
 from threadmill.sinks.warehouse import Warehouse
 from threadmill.streaming.runner import start
 
 BATCHES_PER_COMPACTION = 32
+DAYS_PER_FOLDER = 32
+
+
+def by_time(layout: Layout, seconds: str) -> Layout:
+    """Arrange a table by a column of epoch seconds from 1970 on, so that it can be read by days.
+
+    A batch of late records touches hundreds of days, so a folder holds many. Its files are sorted by
+    time, which lets a scan skip the days that it does not want.
+    """
+    return replace(layout, partition=f"{seconds} div {DAYS_PER_FOLDER * DAY}", order=seconds)
 
 
 class BatchLog:
@@ -34,8 +46,13 @@ class BatchLog:
             self._table.compact(fold)
         self._table.append(rows.withColumn("batch_id", F.lit(batch_id)), label=str(batch_id))
 
-    def read(self, partitions: Collection[int] | None = None) -> DataFrame:
-        return self._table.read(partitions=partitions)
+    def read(self, days: Collection[int] | None = None) -> DataFrame:
+        """All rows or, if the table is arranged ``by_time``, at least those of these days since 1970."""
+        if days is None:
+            return self._table.read()
+        rows = self._table.read(partitions={day // DAYS_PER_FOLDER for day in days})
+        spans = few_ranges((day * DAY, (day + 1) * DAY - 1) for day in days)
+        return rows.where(in_ranges(self._table.layout.order, spans))
 
     def last_batch(self) -> DataFrame:
         """The rows of the batch that was just appended, from its own files."""
@@ -54,9 +71,9 @@ class LiveTable:
     def read(self) -> DataFrame:
         return self.latest(self._log.read()).select(*self._layout.columns)
 
-    def versions(self, before_batch: int, partitions: Collection[int] | None = None) -> DataFrame:
-        """Every version of every row that earlier batches wrote, in all partitions or in these."""
-        return self._log.read(partitions).where(F.col("batch_id") < before_batch)
+    def versions(self, before_batch: int, days: Collection[int] | None = None) -> DataFrame:
+        """Every version of every row that earlier batches wrote, or at least those of these days."""
+        return self._log.read(days).where(F.col("batch_id") < before_batch)
 
     def latest(self, versions: DataFrame) -> DataFrame:
         # A batch writes a key once, so the columns are picked from the same row.

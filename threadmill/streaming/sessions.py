@@ -13,7 +13,7 @@ from threadmill.operators.keys import union_all
 from threadmill.operators.skew import lookup
 from threadmill.sinks.warehouse import Warehouse
 from threadmill.sources.dataset import Dataset
-from threadmill.streaming.live_table import LiveTable
+from threadmill.streaming.live_table import LiveTable, by_time
 from threadmill.streaming.runner import Feed, play, start
 from threadmill.workspace import Scratch
 
@@ -22,7 +22,6 @@ _SESSION_THREADS = Layout(
     "author_sessions",
     "author string, session_start bigint, link_id string, last_comment bigint, n_comments bigint",
     key=("author", "session_start", "link_id"),
-    partition=f"session_start div {DAY}",
 )
 _SLOT = ["author", "day", "slot"]
 
@@ -42,7 +41,7 @@ class AuthorSessions:
         self._comments = comments.where(is_dated() & is_named())
         self._warehouse = warehouse
         self._gap = gap_seconds
-        self._table = LiveTable(warehouse, _SESSION_THREADS)
+        self._table = LiveTable(warehouse, by_time(_SESSION_THREADS, "session_start"))
 
     def start(self, interval: str | None = None) -> StreamingQuery:
         return start(
@@ -86,7 +85,7 @@ class AuthorSessions:
             F.count("*").alias("n_comments"),
         )
         days = {day for (day,) in comments.select("day").distinct().collect()}
-        versions = self._table.versions(batch_id, days).withColumn("day", F.expr(_SESSION_THREADS.partition))
+        versions = self._table.versions(batch_id, days).withColumn("day", F.floor(F.col("session_start") / DAY))
         active = comments.select("author", "day").distinct()
         earlier = lookup(versions, active, active.columns, "left_semi", spread_by=_SESSION_THREADS.key)
         known = self._table.latest(earlier).where("n_comments > 0")

@@ -6,9 +6,11 @@ import atexit
 import shutil
 import tempfile
 import uuid
-from collections.abc import Callable, Iterator
-from concurrent.futures import ThreadPoolExecutor
+from collections import deque
+from collections.abc import Callable, Iterable, Iterator
+from concurrent.futures import ThreadPoolExecutor, wait
 from contextlib import ExitStack, contextmanager
+from itertools import islice
 from typing import Any
 
 from pyspark import inheritable_thread_target
@@ -111,3 +113,35 @@ def concurrently(spark: SparkSession, actions: dict[str, Callable[[], Any]]) ->
             name: pool.submit(inheritable_thread_target(spark)(action)) for name, action in actions.items()
         }
     return {name: future.result() for name, future in running.items()}
+
+
+def one_ahead(spark: SparkSession, steps: Iterable[Callable[[Scratch], Any]]) -> Iterator[Any]:
+    """The result of each step in turn, while the step after it is already running.
+
+    A step's scratch folder lasts until the next result is asked for, so two exist at most. Closing the
+    iterator cancels the step that has run ahead, and a step's failure is raised only in its turn.
+    """
+    context, tag = spark.sparkContext, f"ahead-{uuid.uuid4().hex}"
+
+    @inheritable_thread_target(spark)
+    def run(step: Callable[[Scratch], Any], scratch: Scratch) -> Any:
+        context.addJobTag(tag)
+        return step(scratch)
+
+    waiting, begun = ((step, Scratch(spark)) for step in steps), deque()
+    with ThreadPoolExecutor(1) as pool:
+        try:
+            while True:
+                for step, scratch in islice(waiting, 2 - len(begun)):
+                    begun.append((pool.submit(run, step, scratch), scratch))
+                if not begun:
+                    return
+                result = begun[0][0].result()
+                with begun.popleft()[1]:
+                    yield result
+        finally:
+            for future, scratch in reversed(begun):
+                with scratch:
+                    while not (future.cancel() or future.done()):
+                        context.cancelJobsWithTag(tag)
+                        wait([future], timeout=0.1)
