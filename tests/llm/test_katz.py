@@ -6,6 +6,7 @@ from collections import Counter, defaultdict
 from functools import cache
 
 import pytest
+from pyspark.sql import functions as F
 
 from tests.helpers import rows_of
 from tests.llm.corpora import documents, fold, lower_words, odd_rows, read_rows
@@ -36,8 +37,8 @@ class PlainKatz:
 
     def _distribution(self, history) -> tuple[dict, float]:
         counts, discounts = self.after[history], self.discounts[len(history)]
-        total, least = counts.total(), 2 if len(history) > 1 else 1
-        seen = {token: (n - discounts[min(n, 6)] / UNIT) / total for token, n in counts.items() if n >= least}
+        total = counts.total()
+        seen = {token: (n - discounts[min(n, 6)] / UNIT) / total for token, n in counts.items()}
         below = sum(self.probability(history[1:], token) for token in seen) if history else 0
         return seen, (1 - sum(seen.values())) / (1 - below)
 
@@ -101,3 +102,13 @@ def test_the_query_counts_exactly_and_beats_unigrams_on_held_out_texts(spark, sa
     assert 0 > sum(row.score for row in rows if row.held_out) > 0.9 * sum(
         row.base_score for row in rows if row.held_out
     )
+    held_out = [row for row in rows if row.held_out]
+    assert 10 ** (-sum(row.score for row in held_out) / sum(row.n_tokens for row in held_out)) < 350
+
+
+def test_odd_rows_and_a_text_longer_than_a_block_train_and_are_scored(spark, monkeypatch):
+    monkeypatch.setattr(katz, "BLOCK_BYTES", 50_000)
+    rows = [(doc_id, text and text[:120_000]) for doc_id, text in odd_rows()]
+    plain = PlainKatz([text for _, text in rows], 3)
+    _, scores = KatzModel.fit_and_score(documents(spark, rows), F.lit(True))
+    assert [score for (score,) in rows_of(scores, "score")] == pytest.approx(sorted(plain.score(text) for _, text in rows))

@@ -40,7 +40,7 @@ from threadmill.workspace import new_folder
 # A task holds one block of this much text, or one shard with about as many n-grams as a block has tokens.
 BLOCK_BYTES = 4 << 20
 
-# The requests and replies of all blocks would take several times their room on disk, so the blocks take turns.
+# The messages of all parts would take several times their room on disk, so the parts take turns.
 _WAVES = 2
 
 _DESCRIPTION = "model.json"
@@ -65,8 +65,7 @@ class KatzModel:
         """Train on every ``text`` and write the model to a new folder, by default in the shared one.
 
         Tokens are the words with A to Z in lower case, and one end for each row; a null text has only
-        that. Repeated rows count repeatedly. As in Katz's paper, an n-gram of three or more words
-        that occurs once is discounted entirely, so its mass goes to the backoff and it needs no row.
+        that. Repeated rows count repeatedly. Every n-gram is kept, however rare, and texts may have any length.
         """
         with Steps(documents.sparkSession) as steps:
             return _fit(documents, F.lit(True), order, uri, steps)[0]
@@ -79,7 +78,8 @@ class KatzModel:
         order = len(smoothing.discounts)
 
         def table(name: str, n_values: int) -> ShardedTable:
-            return ShardedTable(spark.read.schema(PART).parquet((folder / name).uri), description["n_shards"], n_values)
+            parts = spark.read.schema(PART).parquet((folder / name).uri, recursiveFileLookup=True)
+            return ShardedTable(parts, description["n_shards"], n_values)
 
         tables = [table(f"order-{k}", 1 if k == order else 3) for k in range(1, order + 1)]
         return cls(table("words", 1), tables, smoothing)
@@ -112,7 +112,7 @@ class KatzModel:
         order, scored = len(self.tables), []
         score = partial(_score_block, order=order, n_shards=self.vocabulary.n_shards, smoothing=self.smoothing)
         for wave in range(_WAVES):
-            due, replies = blocks.where(F.pmod(F.xxhash64("part"), F.lit(_WAVES)) == wave), []
+            due, replies = _in_wave(blocks, wave), []
             with Steps(blocks.sparkSession) as steps:
                 for k in range(order, 0, -1):
                     fetched = self.tables[k - 1].ask(due, partial(_grams_of_block, k), n_blocks // _WAVES)
@@ -146,7 +146,7 @@ def _fit(
         counted = [_count(blocks, k, n_shards, place.uri) for k, place in enumerate(places, 1)]
         smoothing = _smoothing(counted, size.n_tokens)
         for k in range(1, order):
-            write_table(_with_backoff(counted[k - 1], counted[k], k, n_shards, smoothing), (folder / f"order-{k}").uri)
+            _write_with_backoff(counted[k - 1], counted[k], k, n_shards, smoothing, folder / f"order-{k}")
     folder.write_text(_DESCRIPTION, json.dumps({"n_shards": n_shards, "smoothing": asdict(smoothing)}))
     return KatzModel.load(spark, folder.uri), blocks, size.n_blocks
 
@@ -203,21 +203,22 @@ def _number_words(n_shards: int, shard: int, keys: Columns, counts: np.ndarray)
 
 
 def _encode(spelled: DataFrame, vocabulary: ShardedTable, n_blocks: int, steps: Steps) -> DataFrame:
-    """The blocks with the vocabulary's numbers for their tokens, and without word hashes."""
+    """The blocks with the vocabulary's number for each of their own in place of the word hashes."""
     n_shards = vocabulary.n_shards
 
     def translate(part: int, block: Columns, replies: pa.Table) -> pa.Table:
         tokens, *of_texts, words = block
         rows, (numbers,) = Routes([words], n_shards).answers(replies)
         numbers = np.concatenate([np.arange(FIRST_WORD), numbers[rows]])
-        return pa.table({"part": [part], "packed": [shards.pack([numbers.take(tokens), *of_texts])]})
+        return pa.table({"part": [part], "packed": [shards.pack([tokens, *of_texts, numbers])]})
 
     replies = steps.save(vocabulary.ask(spelled, lambda block: block[-1:], n_blocks))
     return shards.each_part_with(spelled, replies, translate, PART)
 
 
 def _grams_of_block(order: int, block: Columns) -> Columns:
-    return grams(block[0], order)
+    """The n-gram at each token, or for the first order just each of the block's words."""
+    return grams(block[-1].take(block[0]), order) if order > 1 else block[-1:]
 
 
 def _count(blocks: DataFrame, order: int, n_shards: int, uri: str) -> DataFrame:
@@ -229,12 +230,14 @@ def _count(blocks: DataFrame, order: int, n_shards: int, uri: str) -> DataFrame:
     def finish(shard: int, keys: Columns, counts: np.ndarray) -> pa.Table:
         events = counts[keys[-1] != START]
         spectrum = np.bincount(np.minimum(events, MAX_DISCOUNTED + 2), minlength=MAX_DISCOUNTED + 3)
-        stays = counts > (order > 2)
-        packed = shards.pack([column[stays] for column in (*keys, counts)])
-        return pa.table({"part": [shard], "packed": [packed], "spectrum": [spectrum]})
+        return pa.table({"part": [shard], "packed": [shards.pack([*keys, counts])], "spectrum": [spectrum]})
 
     def occurrences(block: Columns) -> Columns:
-        return [*grams(_training_tokens(block), order), None]
+        tokens, numbers = _training_tokens(block), block[-1]
+        if order > 1:
+            return [*grams(numbers.take(tokens), order), None]
+        counts = np.bincount(tokens)
+        return [numbers[np.flatnonzero(counts)], counts[counts > 0]]
 
     return write_table(shards.count_keys(blocks, occurrences, n_shards, finish, _COUNTED), uri)
 
@@ -249,7 +252,9 @@ def _smoothing(counted: list[DataFrame], n_tokens: int) -> Smoothing:
     return Smoothing(n_tokens, int(spectra[0].sum()), int(unknown_mass), discounts)
 
 
-def _with_backoff(table: DataFrame, longer: DataFrame, order: int, n_shards: int, smoothing: Smoothing) -> DataFrame:
+def _write_with_backoff(
+    table: DataFrame, longer: DataFrame, order: int, n_shards: int, smoothing: Smoothing, folder: Folder
+) -> None:
     """Add to each n-gram of ``table`` the masses that its continuations in ``longer`` keep and shadow."""
 
     def to_histories(shard: int, columns: Columns, replies: pa.Table) -> pa.Table:
@@ -264,18 +269,28 @@ def _with_backoff(table: DataFrame, longer: DataFrame, order: int, n_shards: int
         masses = [shards.sum_by(rows, mass[found], len(columns[0])) for mass in received[order:]]
         return pa.table({"part": [shard], "packed": [shards.pack(columns + masses)]})
 
-    replies = ShardedTable(table, n_shards, 1).ask(longer, lambda columns: columns[1:-1], n_shards)
-    by_history = shards.deliver(shards.each_part_with(longer, replies, to_histories, MESSAGE), n_shards, n_summed=2)
-    return shards.each_part_with(table, by_history, add_masses, PART)
+    with Steps(table.sparkSession) as steps:
+        replies = steps.save(ShardedTable(table, n_shards, 1).ask(longer, lambda columns: columns[1:-1], n_shards))
+        masses = shards.each_part_with(longer, replies, to_histories, MESSAGE)
+        by_history = steps.save(shards.deliver(masses, n_shards, n_summed=2))
+        for wave in range(_WAVES):
+            weighted = shards.each_part_with(_in_wave(table, wave), _in_wave(by_history, wave), add_masses, PART)
+            write_table(weighted, (folder / f"wave-{wave}").uri)
+
+
+def _in_wave(parts: DataFrame, wave: int) -> DataFrame:
+    return parts.where(F.pmod(F.xxhash64("part"), F.lit(_WAVES)) == wave)
 
 
 def _score_block(
     _part: int, block: Columns, replies: pa.Table, order: int, n_shards: int, smoothing: Smoothing
 ) -> pa.Table:
-    tokens, ids, is_null, _ = block
-    found = [
-        Routes(grams(tokens, k), n_shards).answers(replies.filter(pc.field("k") == k)) for k in range(1, order + 1)
-    ]
+    tokens, ids, is_null, *_ = block
+    (word_rows, of_words), *longer = (
+        Routes(_grams_of_block(k, block), n_shards).answers(replies.filter(pc.field("k") == k))
+        for k in range(1, order + 1)
+    )
+    found = [(word_rows.take(tokens), of_words), *longer]
     places = np.flatnonzero(tokens != START)
     bounds = np.searchsorted(places, np.append(np.flatnonzero(tokens == START), len(tokens)))
     counts = counts_at(found[0], places)

@@ -92,12 +92,12 @@ def sum_by(numbers: np.ndarray, values: np.ndarray, size: int) -> np.ndarray:
 
 
 def matches(keys: Columns, table_keys: Columns) -> tuple[np.ndarray, np.ndarray]:
-    """Which of the keys a shard has, and in which of its rows. A shard's rows are in the order of their hashes."""
+    """Which of the keys a shard has, and in which of its rows."""
     order, wanted = sort_hashes(hash_columns(keys))
-    stored = hash_columns(table_keys)
+    table_order, stored = sort_hashes(hash_columns(table_keys))
     rows = np.searchsorted(stored, wanted)
     found = np.flatnonzero((np.append(stored, np.uint64(0)).take(rows) == wanted) & (rows < len(stored)))
-    return order.take(found), rows.take(found)
+    return order.take(found), table_order.take(rows.take(found))
 
 
 class Routes:
@@ -217,7 +217,10 @@ def count_keys(
         firsts = np.flatnonzero(starts_run(hashes))
         totals = np.diff(bounds_of(counts.take(order))[np.append(firsts, len(order))])
         rows = order.take(firsts)
-        return finish(messages["part"][0].as_py(), [key.take(rows) for key in keys], totals)
+        # A sorted column takes almost no room.
+        by_first = rough_order(keys[0].take(rows).view(np.uint64) << 32)
+        rows = rows.take(by_first)
+        return finish(messages["part"][0].as_py(), [key.take(rows) for key in keys], totals.take(by_first))
 
     return deliver(each_part(parts, send, MESSAGE), n_shards, 1).groupBy("part").applyInArrow(receive, schema)
 
