@@ -2,11 +2,15 @@
 
 import hashlib
 import re
+import time
+from contextlib import nullcontext
 
-from tests.helpers import assert_same_rows, frame, rows_of
+import pytest
+
+from tests.helpers import assert_same_rows, frame, large_input_paths, rows_of
 from tests.llm.corpora import documents, odd_rows, read_rows, write_folder
 from threadmill.llm.queries import secret_findings
-from threadmill.llm.secret_scan import BASE_RULES, RULES, BlobLedger, Rule, redact
+from threadmill.llm.secret_scan import BASE_RULES, LEDGER_SETTING, RULES, BlobLedger, Rule, redact
 
 # Every credential in this file is made up for the test.
 HEX, ACCESS = "0123456789abcdef" * 2, "AKIA" + "EXAMPLE0" * 2
@@ -69,10 +73,27 @@ def test_further_formats_are_known():
     }
 
 
-def test_masking_changes_nothing_but_the_secrets(spark, tmp_path):
+@pytest.mark.parametrize("paths", [nullcontext, large_input_paths])
+def test_masking_changes_nothing_but_the_secrets(spark, paths):
     clean = [(*row, "xa", None, 7) for row in odd_rows()]
     tainted = [(1, TRICKY[0]), (1, TRICKY[0]), (None, HEX + ACCESS), (2, f"secret=x{HEX}-{ACCESS}-y z")]
     masked = ['😀é TOKEN = "#" and #, api_key:#'] * 2 + ["#", "secret=# z"]
     expected = clean + [(row[0], text, None, None, len(text)) for row, text in zip(tainted, masked)]
-    redacted = redact(documents(spark, clean + tainted), BlobLedger(spark), mask="#", length_column="n_chars")
-    assert_same_rows(redacted.collect(), documents(spark, expected).collect())
+    with paths(spark):
+        redacted = redact(documents(spark, clean + tainted), BlobLedger(spark), mask="#", length_column="n_chars")
+        assert_same_rows(redacted.collect(), documents(spark, expected).collect())
+
+
+def test_megabytes_of_secrets_and_of_false_starts_take_seconds(spark):
+    n_lines, false_starts = 130_000, "eyJ-" * 1_250_000
+    rows = [(1, f"{HEX}  fïle\n" * n_lines), (2, f"{false_starts} eyJ{'x' * 9}.eyJ{'y' * 9}.{'z' * 20}")]
+    started = time.monotonic()
+    masked = rows_of(redact(documents(spark, rows), BlobLedger(spark), mask="#"), "doc_id", "text")
+    assert time.monotonic() - started < 60
+    assert masked == [(1, "#  fïle\n" * n_lines), (2, f"{false_starts} #")]
+
+
+def test_the_session_can_name_a_ledger_that_outlives_a_run(spark, tmp_path, configure):
+    configure(LEDGER_SETTING, str(tmp_path))
+    corpus = documents(spark, [(1, HEX), (2, "clean")])
+    assert [BlobLedger(spark).scan(corpus).n_scanned_pairs for _ in range(2)] == [2 * len(RULES), 0]

@@ -11,7 +11,7 @@ from __future__ import annotations
 import hashlib
 import re
 import uuid
-from collections.abc import Sequence
+from collections.abc import Iterator, Sequence
 from dataclasses import astuple, dataclass
 from functools import partial
 
@@ -23,15 +23,18 @@ from pyspark.sql import functions as F
 
 from threadmill.folders import Folder
 from threadmill.llm.frames import Steps, keep, map_batches, whole_text, write_table
-from threadmill.operators.skew import lookup
+from threadmill.operators.skew import fits_broadcast, lookup
 from threadmill.workspace import new_folder
 
+LEDGER_SETTING = "spark.threadmill.secret_ledger"
+
 
 @dataclass(frozen=True)
 class Rule:
     """A kind of secret: ``group`` of the leftmost non-overlapping matches of ``pattern``, if it is long enough.
 
-    The pattern has to mean the same to RE2 and to Python's ``re`` with ``re.ASCII``.
+    The pattern has to mean the same to RE2 and to Python's ``re`` with ``re.ASCII``. The latter
+    backtracks, so a long part that may fail must not be able to begin again inside itself.
     """
 
     kind: str
@@ -60,7 +63,7 @@ BASE_RULES = (
 # Published formats of credentials that carry no telling name beside them.
 FORMAT_RULES = (
     Rule("private_key", r"-----BEGIN [A-Z ]{0,20}PRIVATE KEY-----[A-Za-z0-9+/=\r\n ]*(?:-----END [A-Z ]{0,31}-----)?"),
-    Rule("web_token", r"\beyJ[A-Za-z0-9_-]{8,}\.eyJ[A-Za-z0-9_-]{8,}\.[A-Za-z0-9_-]{16,}"),
+    Rule("web_token", r"(?:^|[^\w-])(eyJ[\w-]{8,}\.eyJ[\w-]{8,}\.[\w-]{16,})", group=1),
     Rule("service_token", r"\b(?:gh[pousr]_|glpat-|xox[abprs]-|sk_live_|AIza)[A-Za-z0-9_-]{20,}"),
     Rule("url_password", r"://[^\s:/@]+:([^\s/@]+)@", 4, 1),
 )
@@ -84,11 +87,12 @@ class BlobLedger:
     """A folder that remembers which rule versions have seen which blobs, and what they found.
 
     It holds positions but no text. Each scan adds one table, which counts only once it is complete.
-    Without ``uri`` the ledger starts empty in the cluster's shared folder.
+    Without ``uri`` it is the folder that the session's ``spark.threadmill.secret_ledger`` names, and
+    without that it starts empty in the cluster's shared folder.
     """
 
     def __init__(self, spark: SparkSession, uri: str | None = None):
-        self._spark = spark
+        self._spark, uri = spark, uri or spark.conf.get(LEDGER_SETTING, None)
         self._folder = Folder(spark, uri) if uri else new_folder(spark, "blob-ledger")
 
     def entries(self) -> DataFrame:
@@ -103,7 +107,7 @@ class BlobLedger:
         The findings have one row per input row, repeated rows and null paths included: the path
         columns, the ``blob`` in hex, and ``spans`` of ``kind``, ``start`` and exclusive ``end`` in
         code points. Spans are ordered by start, then as the rules are. A null text counts as empty
-        and has none; a long text is scanned whole.
+        and has none; a long text is scanned whole, in linear time. No rows give no findings.
         """
         addressed = versions.select(F.struct(*path).alias("path"), whole_text()).withColumn("blob", _blob())
         paths = keep(addressed.drop("text"))
@@ -112,7 +116,10 @@ class BlobLedger:
         return Scan(found.select("path.*", F.lower(F.hex("blob")).alias("blob"), "spans"), n_scanned_pairs)
 
     def _catch_up(self, addressed: DataFrame, paths: DataFrame, rules: Sequence[Rule]) -> int:
-        """Scan the unseen pairs. One path of each blob supplies the text, so copies never meet in a task."""
+        """Scan the unseen pairs. One path of each blob supplies the text, so copies never meet in a task.
+
+        If the unseen blobs are too many to broadcast, only texts that some rule matches go to meet them.
+        """
         versions = F.lit([rule.version for rule in rules]).cast("array<string>")
         seen = self.entries().groupBy("blob").agg(F.flatten(F.collect_list("rules")).alias("seen"))
         unseen = (
@@ -126,6 +133,10 @@ class BlobLedger:
             unseen, counted = steps.save_measured(unseen, pairs=F.sum(F.size("rules")))
             if counted["pairs"]:
                 due = addressed.select("blob", F.xxhash64("path").alias("supplier"), "text")
+                if fits_broadcast(unseen):
+                    unseen = F.broadcast(unseen)
+                else:
+                    due = due.withColumn("text", F.when(_is_suspect(F.col("text"), rules), F.col("text")).otherwise(""))
                 due = due.join(unseen, ["blob", "supplier"]).select("blob", "rules", "text")
                 scanned = map_batches(due, partial(_scan_batch, rules=tuple(rules)), _ENTRY)
                 write_table(scanned, (self._folder / f"scan-{uuid.uuid4().hex}").uri)
@@ -152,33 +163,54 @@ def redact(
     """The documents with ``mask`` in place of each secret; secrets that touch or overlap share one mask.
 
     Every row stays, and one without a secret, null texts among them, stays as it is. In the others,
-    ``length_column`` is set to the new number of characters if the documents have it.
+    ``length_column`` is set to the new number of characters if the documents have it. A text of any
+    length is masked in one pass, and clean texts are never shuffled.
     """
     place = F.xxhash64("doc_id").alias("place")
     findings = ledger.scan(documents.select(place, "text"), ["place"], rules).findings
     tainted = keep(findings.where(F.size("spans") > 0).distinct())
     rows = documents.select(F.struct("*").alias("row"), place, F.sha2(whole_text(), 256).alias("blob"))
-    masked = _masked(F.make_valid_utf8("row.text"), F.col("spans"), mask)
+    if fits_broadcast(tainted):
+        marked = rows.join(F.broadcast(tainted), ["place", "blob"], "left")
+    else:
+        is_suspect = _is_suspect(whole_text("row.text"), rules)
+        suspects = rows.where(is_suspect).join(tainted, ["place", "blob"], "left")
+        marked = suspects.unionByName(rows.where(~is_suspect), allowMissingColumns=True)
+    spans, masked = F.col("spans"), F.col("masked")
+    marked = marked.withColumn("masked", _masked(F.when(spans.isNotNull(), whole_text("row.text")), spans, mask))
     changed = F.col("row").withField("text", masked)
     if length_column in documents.columns:
         changed = changed.withField(length_column, F.length(masked).cast(documents.schema[length_column].dataType))
-    row = F.when(F.col("spans").isNull(), F.col("row")).otherwise(changed)
-    return rows.join(tainted, ["place", "blob"], "left").select(row.alias("row")).select("row.*")
+    return marked.select(F.when(spans.isNull(), F.col("row")).otherwise(changed).alias("row")).select("row.*")
 
 
 def _blob() -> Column:
     return F.unhex(F.sha2("text", 256))
 
 
+def _is_suspect(text: Column, rules: Sequence[Rule]) -> Column:
+    """Whether any rule's pattern occurs in the text, which one pass of RE2 tells."""
+    any_rule = "|".join(f"(?:{rule.pattern})" for rule in rules)
+    return F.arrow_udf(lambda texts: pc.match_substring_regex(texts, any_rule), "boolean")(text)
+
+
 def _masked(text: Column, spans: Column, mask: str) -> Column:
-    """With starts and ends sorted apart, clear text lies wherever the i-th end comes before the next start."""
-    clear_from = F.array_prepend(F.sort_array(spans.end), F.lit(0).cast("long"))
-    clear_to = F.array_append(spans.start, F.length(text).cast("long"))
-    gaps = F.zip_with(clear_from, clear_to, lambda start, end: F.struct(start.alias("at"), (end - start).alias("size")))
-    gaps = F.filter(gaps, lambda gap, place: (gap.size > 0) | (place == 0) | (place == F.size(spans)))
-    return F.array_join(
-        F.transform(gaps, lambda gap: text.substr((gap.at + 1).cast("int"), gap.size.cast("int"))), mask
-    )
+    def mask_each(texts: pa.Array, span_lists: pa.Array) -> pa.Array:
+        pairs = zip(texts.to_pylist(), span_lists.to_pylist())
+        return pa.array([own and mask.join(_clear_parts(each, own)) for each, own in pairs], pa.string())
+
+    return F.arrow_udf(mask_each, "string")(text, spans)
+
+
+def _clear_parts(text: str, spans: list[dict]) -> Iterator[str]:
+    """What lies before, between and after the spans, which are in order of their starts."""
+    yield text[: spans[0]["start"]]
+    reached = spans[0]["end"]
+    for span in spans:
+        if span["start"] > reached:
+            yield text[reached : span["start"]]
+        reached = max(reached, span["end"])
+    yield text[reached:]
 
 
 def _scan_batch(batch: pa.RecordBatch, rules: Sequence[Rule]) -> pa.RecordBatch:
