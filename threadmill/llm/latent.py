@@ -14,6 +14,7 @@ from pyspark.sql import functions as F
 
 from threadmill.llm.arrays import bounds_of, lists_as_rows, owners, places, ranges, rows_as_lists
 from threadmill.llm.frames import BATCH_BYTES, Steps, map_batches
+from threadmill.llm.scripts import UNSPACED, WideCharacters, interleaved
 from threadmill.llm.texts import Spans, Texts, byte_bounded
 
 # Terms are hashed to this many features, of which 0 stands for no term. It bounds every matrix that is collected.
@@ -26,17 +27,25 @@ _OVERSAMPLING = 16
 _FEATURE_BLOCK = 1 << 10
 _SEPARATORS = bytes(set(range(0x80)) - set((string.ascii_letters + string.digits).encode()))
 
-# The first byte and the length in UTF-8 of the signs and symbols U+0080 to U+00BF and U+2000 to U+2FFF.
-_WIDE_SEPARATORS = {0xC2: 2, 0xE2: 3}
+# Signs and symbols: those up to U+00BF share their first byte in UTF-8, and the others lie in these ranges.
+_LATIN_SIGNS = 0xC2
+_WIDE_SIGNS = [(0x2000, 0x3004), (0x3008, 0x303F), (0xFF00, 0xFF0F), (0xFF1A, 0xFF20), (0xFF3B, 0xFF40), (0xFF5B, 0xFF65)]
 
 
 def terms_of(strings: pa.Array | pa.ChunkedArray) -> Spans:
-    """The runs of letters and digits in lower case, so that case, punctuation and layout hide no copy."""
+    """The runs of letters and digits in lower case, so that case, punctuation and layout hide no copy.
+
+    In scripts without spaces, each two neighbouring characters are a term, and so is one that stands alone.
+    """
     texts = Texts(pc.utf8_lower(strings))
-    separates, data = texts.is_among(_SEPARATORS).copy(), np.frombuffer(texts.data, np.uint8)
-    for first_byte, length in _WIDE_SEPARATORS.items():
-        separates[np.flatnonzero(data == first_byte)[:, None] + np.arange(length)] = True
-    return texts.split(separates)
+    separates, wide = texts.is_among(_SEPARATORS).copy(), WideCharacters(texts)
+    separates[np.flatnonzero(np.frombuffer(texts.data, np.uint8) == _LATIN_SIGNS)[:, None] + np.arange(2)] = True
+    unspaced = wide.are_in(UNSPACED)
+    separates[wide.bytes_of(unspaced | wide.are_in(_WIDE_SIGNS))] = True
+    closes_pair = unspaced & wide.follow(unspaced)
+    opens_pair = np.roll(closes_pair, -1)
+    alone = unspaced & ~opens_pair & ~closes_pair
+    return interleaved(texts, texts.split(separates), wide.starts[opens_pair | alone], wide.ends[closes_pair | alone])
 
 
 class Passages:

@@ -1,29 +1,41 @@
-"""What a task needs to search its documents for one block of benchmark items: retrieval, then verification."""
+"""What a task needs to search its documents for benchmark items: retrieval, then verification."""
 
 from __future__ import annotations
 
+import math
 from collections import defaultdict
 from collections.abc import Iterator, Sequence
 from dataclasses import dataclass
+from typing import NamedTuple
 
 import numpy as np
 import pyarrow as pa
 
+from threadmill.llm.arrays import bounds_of
 from threadmill.llm.latent import N_FEATURES, PASSAGE_TERMS, STRIDE, Passages, terms_of
-from threadmill.llm.texts import Spans
 
 # A long item is compared in excerpts of this many terms, so that a part of it counts as a leak.
 EXCERPT_TERMS = 64
 
-_STRIDES_AT_ONCE = 256
+# The items' passages are clustered about this many at a time, and each is listed in its nearest few clusters.
+CLUSTER_SIZE = 128
+_LISTINGS = 3
+_TRAINING_PER_CLUSTER = 32
+_CLUSTERING_PASSES = 4
+
+# A passage that is close in the latent space still has to hold this share of the other's weight in terms.
+_LEAST_SHARED_WEIGHT = 0.2
+
+_FOLDED_AT_ONCE = 256
+_COMPARED_AT_ONCE = 2_048
 
 
 @dataclass(frozen=True)
 class LeakOptions:
     """How candidates are retrieved and judged.
 
-    ``rank`` is the size of the latent space, which is fitted on a block's passages and at most
-    ``sample_passages`` of the corpus. A passage is a candidate from ``min_cosine`` on. Its *overlap* is
+    ``rank`` is the size of the latent space, which is fitted on the benchmark's passages and at most
+    ``sample_passages`` of the corpus. A passage is a candidate from ``min_cosine`` there on. Its *overlap* is
     the longest common subsequence of terms as a share of the item. From ``copy_overlap`` on it is a
     leak, and from ``paraphrase_overlap`` on if ``answer_share`` of the answer, by IDF, is there too.
     An item with fewer than ``min_terms`` terms could occur by chance, so it counts as that long unless
@@ -32,7 +44,7 @@ class LeakOptions:
 
     rank: int = 256
     sample_passages: int = 8_192
-    min_cosine: float = 0.35
+    min_cosine: float = 0.45
     copy_overlap: float = 0.8
     paraphrase_overlap: float = 0.5
     answer_share: float = 0.5
@@ -51,56 +63,119 @@ def common_subsequence_length(left: Sequence[int], right: Sequence[int]) -> int:
     return len(left) - unmatched.bit_count()
 
 
-def _of_text(terms: Spans, text: int) -> np.ndarray:
-    return terms.hashes[terms.bounds[text] : terms.bounds[text + 1]]
-
-
-class ItemBlock:
-    """Benchmark items (``item_id``, ``text``, ``answer``) with their passages folded into a latent space."""
+class _Terms(NamedTuple):
+    hashes: np.ndarray
+    bounds: np.ndarray
+
+    def of_text(self, text: int) -> np.ndarray:
+        return self.hashes[self.bounds[text] : self.bounds[text + 1]]
+
+
+def _unit_length(vectors: np.ndarray) -> np.ndarray:
+    return vectors / np.maximum(np.sqrt(np.einsum("ij,ij->i", vectors, vectors)), 1e-12)[:, None]
+
+
+def _folded(passages: Passages, term_vectors: np.ndarray) -> Iterator[np.ndarray]:
+    """The passages' directions in the latent space, a few at a time. Two neighbours share the sum of a stride."""
+    for start in range(0, len(passages.first), _FOLDED_AT_ONCE):
+        firsts = passages.first[start : start + _FOLDED_AT_ONCE]
+        cells = passages.strides[firsts[0] : firsts[-1] + 2].T
+        strides = term_vectors[cells[0]]
+        for features in cells[1:]:
+            strides += term_vectors[features]
+        yield _unit_length((strides[:-1] + strides[1:])[firsts - firsts[0]])
+
+
+class Clusters:
+    """Directions, as bytes, grouped by spherical k-means so that a search need only look at the nearest groups."""
+
+    def __init__(self, directions: np.ndarray):
+        self._directions = directions
+        n_clusters = len(directions) // CLUSTER_SIZE
+        self._n_searched = math.ceil(2 * math.sqrt(n_clusters))
+        self._centres = None
+        if _LISTINGS * self._n_searched < n_clusters:
+            self._centres = _k_means(directions[:: CLUSTER_SIZE // _TRAINING_PER_CLUSTER], n_clusters)
+            self._members = self._by_cluster(directions, _LISTINGS)
+
+    def close_to(self, vectors: np.ndarray, least: np.ndarray) -> Iterator[tuple[np.ndarray, np.ndarray]]:
+        """Rows of these unit vectors, and of the directions with which their cosine reaches that direction's ``least``."""
+        if self._centres is None:
+            meetings = [(np.arange(len(vectors)), np.arange(len(self._directions)))]
+        else:
+            meetings = zip(self._by_cluster(vectors, self._n_searched), self._members)
+        for visitors, members in meetings:
+            scaled = (self._directions[members] / (127 * least[members, None])).T
+            for start in range(0, len(visitors) if len(members) else 0, _COMPARED_AT_ONCE):
+                some = visitors[start : start + _COMPARED_AT_ONCE]
+                rows, columns = np.divmod(np.flatnonzero(vectors[some] @ scaled >= 1), len(members))
+                yield some[rows], members[columns]
+
+    def _by_cluster(self, vectors: np.ndarray, n_nearest: int) -> list[np.ndarray]:
+        """For each cluster, the vectors that have it among their nearest."""
+        parts = np.array_split(vectors, len(vectors) // _COMPARED_AT_ONCE + 1)
+        nearest = [np.argpartition(part @ self._centres.T, -n_nearest)[:, -n_nearest:].ravel() for part in parts]
+        clusters = np.concatenate(nearest)
+        bounds = bounds_of(np.bincount(clusters, minlength=len(self._centres)))
+        return np.split(np.argsort(clusters, kind="stable") // n_nearest, bounds[1:-1])
+
+
+def _k_means(sample: np.ndarray, n_clusters: int) -> np.ndarray:
+    """What all vectors share tells no cluster from another, so the centres are found without their mean."""
+    sample = _unit_length(sample - sample.mean(axis=0, dtype=np.float32))
+    centres = sample[np.linspace(0, len(sample) - 1, n_clusters, dtype=int)]
+    for _ in range(_CLUSTERING_PASSES):
+        parts = np.array_split(sample, len(sample) // _COMPARED_AT_ONCE + 1)
+        np.add.at(centres, np.concatenate([(part @ centres.T).argmax(axis=1) for part in parts]), sample)
+        centres = _unit_length(centres)
+    return centres
+
+
+class ItemIndex:
+    """Benchmark items (``item_id``, ``text``, ``answer``) whose passages, the *probes*, lie clustered in a latent space."""
 
     def __init__(self, items: pa.Table, idf: np.ndarray, directions: np.ndarray, options: LeakOptions):
         self.item_ids, self._idf, self._options = items["item_id"].combine_chunks(), idf, options
-        self._terms, self._answers = terms_of(items["text"]), terms_of(items["answer"])
-        self._passages = passages = Passages(self._terms)
+        terms, answers = terms_of(items["text"]), terms_of(items["answer"])
+        self._terms, self._answers = _Terms(terms.hashes, terms.bounds), _Terms(answers.hashes, answers.bounds)
+        probes = Passages(terms)
+        self._items, self._offsets, self._features = probes.text, probes.offset, probes.features.astype(np.int16)
         self._term_vectors = (idf[:, None] * directions).astype(np.float16)
 
-        # A probe is scaled so that the passage itself scores 1, however much of it the space holds. An item that
-        # fills only part of a passage cannot reach that among other words, and is scaled up accordingly.
-        vectors = sum(self._term_vectors[cells].astype(np.float32) for cells in passages.features.T)
-        vectors /= passages.norms(idf)[:, None]
-        filled = np.sqrt(np.minimum(self._terms.per_text[passages.text] / PASSAGE_TERMS, 1))
-        self._probes = (vectors.T / np.maximum(np.square(vectors).sum(axis=1) * filled, 1e-6)).astype(np.float32)
+        as_bytes = [np.rint(127 * some).astype(np.int8) for some in _folded(probes, self._term_vectors.astype(np.float32))]
+        self._clusters = Clusters(np.concatenate([np.zeros((0, directions.shape[1]), np.int8), *as_bytes]))
+        # An item that fills only part of a passage cannot come as close to one that has other words too.
+        filled = np.minimum(terms.per_text[probes.text] / PASSAGE_TERMS, 1)
+        self._least_cosines = (options.min_cosine * np.sqrt(filled)).astype(np.float32)
 
     def candidates(self, passages: Passages) -> Iterator[tuple[int, int]]:
-        """Each of these passages with each passage of an item that is close enough in the latent space."""
-        self._term_vectors = term_vectors = self._term_vectors.astype(np.float32, copy=False)
-        least = np.full(len(passages.strides), np.inf, np.float32)
-        least[passages.first] = self._options.min_cosine * passages.norms(self._idf)
-        for start in range(0, len(least) - 1, _STRIDES_AT_ONCE):
-            cells = passages.strides[start : start + _STRIDES_AT_ONCE + 1].T
-            strides = term_vectors[cells[0]]
-            for features in cells[1:]:
-                strides += term_vectors[features]
-            scores = (strides[:-1] + strides[1:]) @ self._probes
-            rows, probes = np.divmod(np.flatnonzero(scores >= least[start:][: len(scores), None]), scores.shape[1])
-            yield from zip(np.searchsorted(passages.first, start + rows).tolist(), probes.tolist())
+        """Each of these passages with each probe that is close enough in the latent space, and not just by chance."""
+        self._term_vectors = self._term_vectors.astype(np.float32, copy=False)
+        vectors = np.concatenate([self._term_vectors[:0], *_folded(passages, self._term_vectors)])
+        for rows, probes in self._clusters.close_to(vectors, self._least_cosines):
+            features = self._features[probes]
+            held = passages.strides[passages.first[rows, None] + np.arange(2)].astype(np.int16)
+            is_shared = (features[:, :, None] == held.reshape(-1, 1, PASSAGE_TERMS)).any(axis=2)
+            weights = np.square(self._idf[features])
+            is_real = weights.sum(axis=1, where=is_shared) >= _LEAST_SHARED_WEIGHT * weights.sum(axis=1)
+            yield from zip(rows[is_real].tolist(), probes[is_real].tolist())
 
     def leaks(self, strings: pa.Array) -> dict[tuple[int, int], float]:
         """The greatest overlap of each text and item, by their places, that count as a leak."""
-        terms, found = terms_of(strings), {}
-        passages = Passages(terms)
-        for passage, probe in self.candidates(passages):
-            pair = int(passages.text[passage]), int(self._passages.text[probe])
+        spans, found = terms_of(strings), {}
+        passages, terms = Passages(spans), _Terms(spans.hashes, spans.bounds)
+        for passage, probe in set(self.candidates(passages)):
+            pair = int(passages.text[passage]), int(self._items[probe])
             if found.get(pair, 0) < 1:
-                overlap = self._verify(_of_text(terms, pair[0]), passages.offset[passage], probe)
+                overlap = self._verify(terms.of_text(pair[0]), passages.offset[passage], probe)
                 if overlap > found.get(pair, 0):
                     found[pair] = overlap
         return found
 
     def _verify(self, document: np.ndarray, offset: int, probe: int) -> float:
         """The overlap of the item with the region around a candidate passage; 0 if that is no leak."""
-        options, item, item_offset = self._options, self._passages.text[probe], self._passages.offset[probe]
-        terms = _of_text(self._terms, item)
+        options, item, item_offset = self._options, self._items[probe], self._offsets[probe]
+        terms, answer = self._terms.of_text(item), self._answers.of_text(item)
         first = max(min(item_offset - STRIDE, len(terms) - EXCERPT_TERMS), 0)
         excerpt, aligned = terms[first : first + EXCERPT_TERMS], offset - (item_offset - first)
         start, end = max(aligned - STRIDE, 0), max(aligned + len(excerpt), offset + PASSAGE_TERMS) + STRIDE
@@ -110,7 +185,7 @@ class ItemBlock:
             return overlap
         if overlap < options.paraphrase_overlap or n_common < options.min_terms:
             return 0.0
-        answer = _of_text(self._answers, item) if self._answers.per_text[item] else excerpt[-len(excerpt) // 4 :]
+        answer = answer if len(answer) else excerpt[-len(excerpt) // 4 :]
         weights = self._idf[np.maximum(answer & (N_FEATURES - 1), 1)]
         is_given = np.isin(answer, document[start : end + len(answer)])
         return overlap if weights[is_given].sum() >= options.answer_share * weights.sum() else 0.0

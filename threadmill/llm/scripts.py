@@ -9,7 +9,7 @@ import numpy as np
 import pyarrow.compute as pc
 
 from threadmill.llm.arrays import GOLDEN, bounds_of, factorize, hash_spans, mix, ranges, starts_run
-from threadmill.llm.texts import Texts
+from threadmill.llm.texts import Spans, Texts
 
 # The Unicode blocks of the major scripts, first and last code point. Letters elsewhere form one more script.
 SCRIPT_RANGES = {
@@ -41,6 +41,10 @@ SCRIPT_RANGES = {
     "Han": [(0x3005, 0x3007), (0x3400, 0x9FFF), (0xF900, 0xFAFF), (0x20000, 0x323AF)],
 }
 
+# These put no spaces between their words.
+UNSPACED_SCRIPTS = ("Thai", "Lao", "Tibetan", "Myanmar", "Khmer", "Kana", "Han")
+UNSPACED = [block for script in UNSPACED_SCRIPTS for block in SCRIPT_RANGES[script]]
+
 _NO_LETTER, _OTHER_SCRIPT = 0, len(SCRIPT_RANGES) + 1
 N_SCRIPTS = _OTHER_SCRIPT + 1
 
@@ -64,6 +68,34 @@ class Alphabet:
                 self.scripts[first : last + 1][np.isin(categories[first : last + 1], ["L", "M"])] = script
 
 
+class WideCharacters:
+    """The ``codes`` of a batch's characters from U+0800 on, and the bytes at which they start and end."""
+
+    def __init__(self, texts: Texts):
+        data = np.frombuffer(texts.data, np.uint8)
+        self.starts = np.flatnonzero(data >= 0xE0)
+        self.ends = self.starts + 3 + (data[self.starts] >= 0xF0)
+        spelled = data[ranges(self.starts, self.ends - self.starts)].tobytes().decode()
+        self.codes = np.frombuffer(spelled.encode("utf-32-le"), np.uint32)
+
+    def are_in(self, blocks: list[tuple[int, int]]) -> np.ndarray:
+        return np.any([(first <= self.codes) & (self.codes <= last) for first, last in blocks], axis=0)
+
+    def follow(self, chosen: np.ndarray) -> np.ndarray:
+        """Whether each comes directly after one of the chosen."""
+        return np.roll(chosen, 1) & (np.roll(self.ends, 1) == self.starts)
+
+    def bytes_of(self, chosen: np.ndarray) -> np.ndarray:
+        return ranges(self.starts[chosen], (self.ends - self.starts)[chosen])
+
+
+def interleaved(texts: Texts, spans: Spans, starts: np.ndarray, ends: np.ndarray) -> Spans:
+    """The spans together with further ones, none of which lies inside another."""
+    if not len(starts):
+        return spans
+    return texts.spans(np.sort(np.append(spans.starts, starts)), np.sort(np.append(spans.ends, ends)))
+
+
 class Words:
     """The maximal runs of letters of one script in a batch of texts.
 
