@@ -51,6 +51,27 @@ def test_crowds_chains_ties_and_odd_rows(spark, monkeypatch):
     assert_same_rows(groups.collect(), by_all_pairs(rows, 2))
 
 
+def test_the_pages_of_one_template_are_not_all_sent_to_each_other(spark, monkeypatch):
+    def counting(name: str):
+        def count_visits(visits, *arguments):
+            n_visits[name] = visits.count()
+            return original(visits, *arguments)
+
+        original = getattr(module, name)
+        monkeypatch.setattr(module, name, count_visits)
+
+    monkeypatch.setattr(module, "PART_WEIGHT", 12_000)
+    dice, n_visits = random.Random(6), {}
+    counting("_promising")
+    counting("_verify")
+    shared, fields = prose(dice, 150), [[prose(dice, 12) for _ in range(20)] for _ in range(6)]
+    rows = [(doc_id, " ".join([shared, *map(dice.choice, fields)])) for doc_id in range(700)]
+    rows += [(700 + doc_id, f"{text} {prose(dice, 54)}") for doc_id, text in rows[:20]]
+    groups = near_duplicate_groups(documents(spark, rows), Similarity(shingle_words=2))
+    assert_same_rows(groups.collect(), by_all_pairs(rows, 2))
+    assert n_visits["_promising"] < 20 * len(rows) and n_visits["_verify"] < len(rows)
+
+
 def test_one_whole_row_of_each_group_stays(spark):
     text = prose(random.Random(1), 200)
     rows = [(3, text), (2, text + " more"), (4, text), (5, "two words"), (6, "Two  words"), *odd_rows()]

@@ -61,6 +61,12 @@ class ShingleSets:
         """Two 64-bit sums for each set, which equal sets share."""
         return np.column_stack([sums(self.hashes, self.bounds), sums(mix(self.hashes), self.bounds)]).view(np.int64)
 
+    def bitmaps(self, n_numbers: int) -> np.ndarray:
+        """A row of 64-bit numbers for each set, in which every shingle has flipped one bit."""
+        bitmaps = np.zeros((len(self.sizes), n_numbers), np.uint64)
+        np.bitwise_xor.at(bitmaps, (owners(self.sizes), (self.hashes >> 6) % n_numbers), 1 << (self.hashes & 63))
+        return bitmaps.view(np.int64)
+
     def halves(self, similarity: Similarity) -> np.ndarray:
         """A row of halves for each set. Each half also hashes its number, so those of different numbers differ."""
         n_halves, filled = similarity.n_halves, np.flatnonzero(self.sizes)

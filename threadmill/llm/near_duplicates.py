@@ -9,6 +9,9 @@ and returns only the links that it takes to connect them.
    everything, in work that is linear even in a huge group of near copies.
 3. A bucket that neither one tile nor one component covers is unsettled. Its members outside the
    largest component meet all others, tile by tile, so no bucket is capped and no link is lost.
+4. Two lossless filters keep that step small. A crowd, such as the pages of one template, is regrouped by
+   its members' rarest shingles. And tiles first compare small bitmaps, so that a text is sent only to
+   the tiles in which it may still find a link.
 """
 
 from __future__ import annotations
@@ -25,6 +28,7 @@ from threadmill.llm.frames import Steps, id_and_text, keep, map_batches
 from threadmill.llm.minhash import ShingleSets, Similarity, spanning_links
 from threadmill.llm.texts import Texts
 from threadmill.operators.components import connected_components
+from threadmill.operators.keys import union_all
 from threadmill.operators.skew import lookup
 
 # A tile has one or two parts of about this weight. A node weighs its shingles plus a constant, so a part has
@@ -33,6 +37,7 @@ PART_WEIGHT = 250_000
 _NODE_WEIGHT = 200
 
 _SET = ["sum", "mixed_sum"]
+_BITMAP = [f"bits_{number}" for number in range(16)]
 
 
 def near_duplicate_groups(documents: DataFrame, similarity: Similarity = Similarity()) -> DataFrame:
@@ -42,6 +47,7 @@ def near_duplicate_groups(documents: DataFrame, similarity: Similarity = Similar
     ``component_id``, and ``kept``, true for that id. A text that is null or has no word has no
     shingles and is linked with nothing. Rows that share an id share a group, which the links of
     all their texts extend. A row without id joins no group: its ``component_id`` is null and it is kept.
+    A very long text is compared whole, and no documents give no rows.
     """
     texts = id_and_text(documents).toDF("node", "text")
     schema = "node bigint, n_shingles bigint, sum bigint, mixed_sum bigint, halves array<bigint>"
@@ -86,8 +92,9 @@ def _components(sketches: DataFrame, texts: DataFrame, similarity: Similarity, s
     unsettled, counted = steps.save_measured(_unsettled(members, homes, components, steps), n=F.count("*"))
     if not counted["n"]:
         return components
-    links = _verify(_meetings(_without_hopeless(unsettled, texts, similarity, steps), steps), texts, similarity)
-    links, counted = steps.save_measured(links, n=F.count("*"))
+    visits = _meetings(_regrouped(_in_parts(unsettled, steps), texts, similarity, steps))
+    visits = _promising(visits, texts.join(unsettled.select("node").distinct(), "node"), similarity, steps)
+    links, counted = steps.save_measured(_verify(visits, texts, similarity), n=F.count("*"))
     if not counted["n"]:
         return components
     merged = steps.save(connected_components(links, steps).select("node", "component"))
@@ -128,57 +135,102 @@ def _home_tiles(members: DataFrame) -> DataFrame:
 
 
 def _unsettled(members: DataFrame, homes: DataFrame, components: DataFrame, steps: Steps) -> DataFrame:
-    """The members of unsettled buckets, gathered by the bucket's lesser ``half``, each with its ``component``."""
+    """The members of unsettled buckets, in one ``group`` for each lesser ``half``, and with their ``component``."""
     state = homes.join(components, "node", "left").withColumn("component", F.coalesce("component", "node")).drop("hub")
     members = members.join(state, "node")
     is_open = (F.min("tile") < F.max("tile")) & (F.min("component") < F.max("component"))
     buckets = steps.save(members.groupBy("bucket").agg(is_open.alias("is_open")).where("is_open").select("bucket"))
     waiting = lookup(members, buckets, ["bucket"], "inner", spread_by=["node"])
-    return waiting.groupBy("half", "node", "component").agg(F.max("weight").alias("weight"))
+    gathered = waiting.groupBy("half", "node", "component").agg(F.max("weight").alias("weight"))
+    return gathered.withColumn("group", F.col("half"))
 
 
-def _without_hopeless(unsettled: DataFrame, texts: DataFrame, similarity: Similarity, steps: Steps) -> DataFrame:
-    """Thin out crowded halves, such as those of common boilerplate, without losing a link.
+def _in_parts(members: DataFrame, steps: Steps) -> DataFrame:
+    """Deal the nodes of each ``group`` to parts, and say with how many parts, ``n_partners``, each has to meet.
 
-    A set that has too many shingles which no other set of the crowd has can reach the threshold with none.
+    Nodes outside the heaviest component fill the first parts and meet all. The others meet only those.
     """
-    crowded = unsettled.groupBy("half").agg(_n_parts("weight").alias("n_parts")).where("n_parts > 2")
-    crowded, counted = steps.save_measured(crowded, n=F.count("*"))
-    if not counted["n"]:
-        return unsettled
-    marked = lookup(unsettled, crowded, ["half"], spread_by=["node"])
-    crowd = texts.join(marked.where("n_parts > 0"), "node", "left_semi").withColumn("version", F.xxhash64("text"))
-    schema = "node bigint, version bigint, size bigint, shingle bigint"
-    shingles = map_batches(crowd, partial(_list_shingles, similarity=similarity), schema)
-    owner = ["node", "version", "size"]
-    private = shingles.groupBy("shingle").agg(F.count("*").alias("n"), *(F.max(name).alias(name) for name in owner))
-    n_private = private.where("n = 1").groupBy(*owner).count()
-    hopeless = n_private.where(100 * (F.col("size") - F.col("count")) < similarity.percent * F.col("size"))
-    hopeful = crowd.join(hopeless, ["node", "version"], "left_anti").select("node", F.lit(True).alias("hopeful"))
-    stays = marked.join(hopeful.distinct(), "node", "left").where("n_parts IS NULL OR hopeful")
-    return steps.save(stays.select(*unsettled.columns))
-
-
-def _meetings(unsettled: DataFrame, steps: Steps) -> DataFrame:
-    """Tiles in which, within each half, every node outside its heaviest component meets every other node.
-
-    Those outside fill the first ``n_minor`` parts, and a tile joins one of these with any later part.
-    """
-    shares = unsettled.groupBy("half", "component").agg(F.sum("weight").alias("weight"))
-    halves = shares.groupBy("half").agg(
+    shares = members.groupBy("group", "component").agg(F.sum("weight").alias("weight"))
+    groups = shares.groupBy("group").agg(
         F.max(F.struct("weight", "component")).component.alias("heaviest"),
         F.ceil((F.sum("weight") - F.max("weight")) / PART_WEIGHT).alias("n_minor"),
         F.ceil(F.max("weight") / PART_WEIGHT).alias("n_major"),
     )
-    placed = lookup(unsettled, steps.save(halves.where("n_minor > 0")), ["half"], "inner", spread_by=["node"])
+    placed = lookup(members, steps.save(groups.where("n_minor > 0")), ["group"], "inner", spread_by=["node"])
     is_minor, lot, n_minor = F.col("component") != F.col("heaviest"), F.xxhash64("node"), F.col("n_minor")
-    part = F.when(is_minor, F.pmod(lot, n_minor)).otherwise(n_minor + F.pmod(lot, F.col("n_major")))
-    last_partner = F.when(is_minor, n_minor + F.col("n_major")).otherwise(n_minor) - 1
-    paired = placed.withColumn("part", part).withColumn("partner", F.explode(F.sequence(F.lit(0), last_partner)))
-    tile = F.xxhash64(F.least("part", "partner"), F.greatest("part", "partner"))
+    n_parts = n_minor + F.col("n_major")
+    return placed.select(
+        *("group", "half", "node", "component", "weight"),
+        F.when(is_minor, F.pmod(lot, n_minor)).otherwise(n_minor + F.pmod(lot, F.col("n_major"))).alias("part"),
+        F.when(is_minor, n_parts).otherwise(n_minor).alias("n_partners"),
+        (n_minor > 1).alias("is_crowded"),
+    )
+
+
+def _regrouped(placed: DataFrame, texts: DataFrame, similarity: Similarity, steps: Steps) -> DataFrame:
+    """Replace each crowded group by the groups of its members' rare shingles, where those make for fewer meetings.
+
+    A node that shares no rare shingle with another component leaves its crowds in any case.
+    """
+    crowded = placed.where("is_crowded")
+    described = [F.min("component").alias("component"), F.max("weight").alias("weight")]
+    crowd, counted = steps.save_measured(
+        crowded.groupBy("node").agg(*described, F.sum("n_partners").alias("cost")), n=F.count("*")
+    )
+    if not counted["n"]:
+        return placed
+    by_shingle = steps.save(_in_parts(_rare_shingle_groups(crowd, texts, similarity, steps), steps))
+    costs = by_shingle.groupBy("node").agg(F.sum("n_partners").alias("new_cost")).join(crowd, "node")
+    hopeful = steps.save(crowded.join(costs.selectExpr("node", "double(weight) * (cost - new_cost) AS gain"), "node"))
+    verdicts = hopeful.groupBy("group").agg(F.sum("gain").alias("gain")).where("gain < 0").select("group")
+    stays = lookup(hopeful.drop("gain"), verdicts, ["group"], "inner", spread_by=["node"], bounded_by=hopeful)
+    moved = lookup(hopeful, verdicts, ["group"], "left_anti", spread_by=["node"], bounded_by=hopeful)
+    moved = by_shingle.join(moved.select("node").distinct(), "node")
+    return steps.save(union_all([placed.where("NOT is_crowded"), stays, moved]))
+
+
+def _rare_shingle_groups(crowd: DataFrame, texts: DataFrame, similarity: Similarity, steps: Steps) -> DataFrame:
+    """Groups such that any two nodes of the crowd that are linked share one (Chaudhuri, Ganti and Kaushik, 2006).
+
+    A set must share so many shingles with a partner that they cannot all be among its most common ones.
+    So it joins the groups of its rarest shingles. Shingles that always occur together make one group.
+    """
+    versions = texts.join(crowd, "node", "left_semi").withColumn("version", F.xxhash64("text"))
+    schema = "node bigint, version bigint, size bigint, shingle bigint"
+    with Steps(crowd.sparkSession) as own_steps:
+        shingles = own_steps.save(map_batches(versions, partial(_list_shingles, similarity=similarity), schema))
+        holders = [F.count("*").alias("n"), F.bit_xor(F.xxhash64("node", "version")).alias("group")]
+        counts = own_steps.save(shingles.groupBy("shingle").agg(*holders).where("n > 1"))
+        by_set = lookup(shingles, counts, ["shingle"], "inner", spread_by=["node"]).groupBy("node", "version", "size")
+        ranked = by_set.agg(F.sort_array(F.collect_list(F.struct("n", "group"))).group.alias("shared"))
+        n_rare = f"greatest(size(shared) - int(({similarity.percent} * size + 99) div 100) + 1, 0)"
+        rare = ranked.selectExpr("node", f"explode(array_distinct(slice(shared, 1, {n_rare}))) AS group")
+        return steps.save(rare.join(crowd, "node").withColumn("half", F.lit(None).cast("long")))
+
+
+def _meetings(placed: DataFrame) -> DataFrame:
+    """Each node in every ``tile`` that joins its part with another one that it has to meet."""
+    paired = placed.withColumn("partner", F.explode(F.sequence(F.lit(0), F.col("n_partners") - 1)))
+    tile = F.xxhash64("group", F.least("part", "partner"), F.greatest("part", "partner"))
     return paired.where("part != partner").select("node", "component", "half", tile.alias("tile"))
 
 
+def _promising(visits: DataFrame, texts: DataFrame, similarity: Similarity, steps: Steps) -> DataFrame:
+    """The visits whose tile has a node of another component that their bitmaps do not rule out.
+
+    Each bit in which two bitmaps differ stands for a shingle that only one of the sets has (Sandes et al., 2020).
+    """
+    schema = ", ".join(f"{name} bigint" for name in ["node", "size", *_BITMAP])
+    bitmaps = steps.save(map_batches(texts, partial(_bitmaps, similarity=similarity), schema))
+    own = visits.join(bitmaps, "node").repartition("tile")
+    other = own.toDF(*(f"other_{name}" for name in own.columns))
+    n_differing = " + ".join(f"bit_count({name} ^ other_{name})" for name in _BITMAP)
+    least_difference, percent = f"greatest({n_differing}, abs(size - other_size))", similarity.percent
+    may_link = f"{100 + percent} * {least_difference} <= {100 - percent} * (size + other_size)"
+    kept = own.join(other, F.expr(f"tile = other_tile AND component != other_component AND {may_link}"), "left_semi")
+    return steps.save(kept.select(*visits.columns).distinct())
+
+
 def _verify(visits: DataFrame, texts: DataFrame, similarity: Similarity) -> DataFrame:
     """Links from ``source`` to ``target`` between the components of the nodes that visit a tile together."""
 
@@ -196,6 +248,11 @@ def _sketch(batch: pa.RecordBatch, similarity: Similarity) -> pa.RecordBatch:
     return pa.record_batch(described | {"halves": rows_as_lists(sets.halves(similarity))})
 
 
+def _bitmaps(batch: pa.RecordBatch, similarity: Similarity) -> pa.RecordBatch:
+    sets = ShingleSets(Texts(batch["text"]), similarity.shingle_words)
+    return pa.record_batch({"node": batch["node"], "size": sets.sizes} | dict(zip(_BITMAP, sets.bitmaps(len(_BITMAP)).T)))
+
+
 def _list_shingles(batch: pa.RecordBatch, similarity: Similarity) -> pa.RecordBatch:
     sets = ShingleSets(Texts(batch["text"]), similarity.shingle_words)
     sized = batch.select(["node", "version"]).append_column("size", pa.array(sets.sizes))
