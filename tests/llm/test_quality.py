@@ -6,11 +6,12 @@ from collections import Counter
 
 import numpy as np
 import pytest
+import zstandard
 
 from tests.helpers import assert_same_rows, frame, rows_of
-from tests.llm.corpora import documents, fold, odd_rows, prose, read_rows, some_words, words, write_folder
+from tests.llm.corpora import documents, fold, lower_words, odd_rows, prose, read_rows, some_words, words, write_folder
 from threadmill.llm.boosting import BoostingOptions, fit_forest
-from threadmill.llm.quality_model import describe, fit_quality_model, score_quality
+from threadmill.llm.quality_model import FEATURES, describe, fit_quality_model, score_quality, shortlist
 from threadmill.llm.quality_rules import RULES, Rule, apply_cascade, plan_cascade
 from threadmill.llm.queries import quality_scores, quality_verdicts
 
@@ -24,12 +25,46 @@ def base_counts(text: str | None) -> tuple:
     return *measures, len(repeated), len(own) < 50 or 100 * len(repeated) > 50 * len(own)
 
 
+LETTER = r"[A-Za-z\x80-\U0010FFFF]"
+
+
+def plain_features(text: str | None) -> list[float]:
+    def count(pattern: str) -> int:
+        return len(re.findall(pattern, text or ""))
+
+    own, lines = words(text), [line for line in (text or "").split("\n") if words(line)]
+    n_words, n_chars, n_symbols, n_dup_lines, n_repeated, _ = base_counts(text)
+    quotients = [(n_words, 1), (n_chars, n_words), (n_words, len(lines)), (n_symbols, n_words), (count("[!?]"), n_words)]
+    quotients += [(count(LETTER), n_chars), (count("[0-9]"), n_chars), (count("[A-Z]"), count(LETTER))]
+    lettered, punctuated = sum(bool(re.search(LETTER, word)) for word in own), sum(word[-1] in ".,;:" for word in own)
+    quotients += [(n, n_words) for n in (len(set(own)), n_repeated, lettered, punctuated)]
+    quotients += [(n, len(lines)) for n in (n_dup_lines, sum(line[-1] in '.!?"' for line in lines))]
+    return [part / max(whole, 1) for part, whole in quotients]
+
+
+def passes_every_rule(text: str | None) -> bool:
+    if base_counts(text)[-1]:
+        return False
+    shares, data = dict(zip(FEATURES, plain_features(text))), f"{text}\n".encode()
+    lines = [line for line in text.split("\n") if words(line)]
+    return bool(
+        3 <= shares["chars_per_word"] <= 12
+        and shares["symbols_per_word"] <= 0.1
+        and max(shares["repeated_line_share"], shares["upper_case_share"]) <= 0.5
+        and shares["lettered_word_share"] >= 0.8
+        and max(Counter(lower_words(text)).values()) / shares["words"] <= 0.3
+        and np.mean([bool(re.match(r"[ \t]*[-*•‣◦][ \t]", line)) for line in lines]) <= 0.9
+        and np.mean([line.rstrip(" \t\r").endswith(("...", "…")) for line in lines]) <= 0.3
+        and len(zstandard.compress(data, 1)) / len(data) >= 0.12
+    )
+
+
 def test_the_verdicts_count_exactly_and_agree_with_the_labels(spark, sample_dir, tmp_path):
     edges = ["a a a a", "a b c", "x\nx\r\n\n \n \nx", " ".join(map(str, range(49))), " ".join(map(str, range(50)))]
     edges += [" ".join(["same"] * n + list(map(str, range(30)))) for n in (30, 31)]
     rows = [(row["doc_id"], row["text"]) for row in read_rows(sample_dir)] + odd_rows(2000) + [*enumerate(edges, 3000)]
     verdicts = quality_verdicts(spark, write_folder(tmp_path, rows)).collect()
-    assert_same_rows([row[:-1] for row in verdicts], [(doc_id, *base_counts(text)) for doc_id, text in rows])
+    assert_same_rows(verdicts, [(doc_id, *base_counts(text), passes_every_rule(text)) for doc_id, text in rows])
     quality = {row["doc_id"]: row["quality"] for row in read_rows(sample_dir, "labels")}
     assert not any(row.kept for row in verdicts if row.base_failed)
     assert all(row.kept == quality[row.doc_id] for row in verdicts if row.doc_id in quality and not row.base_failed)
@@ -95,6 +130,41 @@ def test_flat_trees_learn_an_interaction_and_walk_like_nested_ones():
     assert probabilities == pytest.approx(1 / (1 + np.exp(-margins)))
 
 
+def test_the_features_equal_plain_counts(spark, sample_dir):
+    rows = [*enumerate(row["text"] for row in read_rows(sample_dir)[:300]), *odd_rows()[:6]]
+    found = [features for _, features in rows_of(describe(documents(spark, rows)))]
+    np.testing.assert_allclose(found, [plain_features(text) for _, text in rows], rtol=1e-6)
+
+
+def test_the_trees_equal_those_from_trying_every_split():
+    def steps(rows: np.ndarray, depth: int) -> np.ndarray:
+        def fit(chosen: np.ndarray) -> float:
+            return slopes[chosen].sum() ** 2 / (weights[chosen].sum() + 1)
+
+        lefts = [rows & (column <= cut) for column in values.T for cut in range(7)] if depth else []
+        lefts = [left for left in lefts if min(weights[left].sum(), weights[rows & ~left].sum()) >= 0.1]
+        left = max([rows, *lefts], key=lambda left: fit(left) + fit(rows & ~left))
+        if left is rows:
+            return rows * -slopes[rows].sum() / (weights[rows].sum() + 1)
+        return steps(left, depth - 1) + steps(rows & ~left, depth - 1)
+
+    dice = np.random.default_rng(1)
+    values = dice.integers(0, 8, (400, 3)).astype(float)
+    labels = (values @ [1, -1, 0.5] + dice.normal(0, 2, 400) > 2).astype(int)
+    margins = np.full(400, np.log((labels.sum() + 0.5) / (400.5 - labels.sum())))
+    for _ in range(5):
+        predicted = 1 / (1 + np.exp(-margins))
+        slopes, weights = predicted - labels, predicted * (1 - predicted)
+        margins += 0.2 * steps(np.ones(400, bool), depth=3)
+    forest = fit_forest(values, labels, BoostingOptions(n_trees=5, depth=3))
+    assert forest.probabilities(values) == pytest.approx(1 / (1 + np.exp(-margins)))
+
+
+def test_the_sample_is_drawn_from_a_shortlist_of_fixed_size(spark):
+    labelled = spark.range(0, 500_000, 1, 50).selectExpr("id AS doc_id", "array(float(1)) AS features", "1 AS label")
+    assert 1_000 < shortlist(labelled, 500_000, max_rows=1_000).count() < 1_600
+
+
 def test_the_classifier_is_accurate_on_held_out_documents(spark, sample_dir):
     quality = {row["doc_id"]: row["quality"] for row in read_rows(sample_dir, "labels")}
     rows = quality_scores(spark, sample_dir).collect()

@@ -16,7 +16,7 @@ from pyspark.sql import functions as F
 from threadmill.llm import text_statistics as statistics
 from threadmill.llm.arrays import lists_as_rows, rows_as_lists
 from threadmill.llm.boosting import BoostingOptions, Forest, fit_forest
-from threadmill.llm.frames import id_and_text, map_batches
+from threadmill.llm.frames import Steps, id_and_text, map_batches
 from threadmill.llm.text_statistics import share
 from threadmill.llm.texts import Texts
 
@@ -59,16 +59,25 @@ def fit_quality_model(
 ) -> Forest:
     """Learn ``labels`` (``doc_id``, ``label`` 0 or 1) from the features of those documents.
 
-    At most ``max_rows`` labelled rows, chosen by a hash of their id, are collected. Null ids and
-    other labels are ignored, and an id with both labels counts as 0. With one class the forest answers
-    about that class everywhere, and with no rows 0.5.
+    At most ``max_rows`` labelled rows, chosen by a hash of id and features, are collected. Null ids and
+    other labels are ignored, repeated rows count once, and an id with both labels counts as 0. With one
+    class the forest answers about that class everywhere, and with no rows 0.5.
     """
     known = labels.select(F.col("doc_id").cast("long"), F.col("label").cast("int")).where("label IN (0, 1)")
     labelled = described.join(known.groupBy("doc_id").agg(F.min("label").alias("label")), "doc_id")
-    sample = labelled.orderBy(F.xxhash64("doc_id"), "features").limit(max_rows).select("features", "label").toArrow()
+    with Steps(described.sparkSession) as steps:
+        labelled, counted = steps.save_measured(labelled.distinct(), n=F.count("*"))
+        sample = shortlist(labelled, counted["n"], max_rows).orderBy("lot").limit(max_rows).toArrow()
     return fit_forest(lists_as_rows(sample["features"], len(FEATURES)), sample["label"].to_numpy(), options)
 
 
+def shortlist(labelled: DataFrame, n_rows: int, max_rows: int) -> DataFrame:
+    """The rows with the least ``lot``: safely more than ``max_rows``, yet few enough for one task to sort."""
+    lot = F.pmod(F.xxhash64("doc_id", "features"), F.lit(2**62)).alias("lot")
+    limit = 2**62 * (1.25 * max_rows + 100) / max(n_rows, 1)
+    return labelled.select("features", "label", lot).where(F.col("lot") < limit)
+
+
 def score_quality(described: DataFrame, forest: Forest) -> DataFrame:
     """One row per input row, repeats and null ids included: ``doc_id``, and as ``score`` the probability of label 1."""
     return described.mapInArrow(partial(map, partial(_score_batch, forest=forest)), "doc_id bigint, score double")
