@@ -1,13 +1,16 @@
 """Languages and their spans are found, and the Viterbi pass is optimal."""
 
 import itertools
+import math
 import random
+import time
+from collections import Counter
 
 import numpy as np
 import pytest
 
 from tests.helpers import rows_of
-from tests.llm.corpora import documents, fold, odd_rows, prose, read_rows
+from tests.llm.corpora import documents, fold, odd_rows, prose, read_rows, some_words
 from threadmill.llm import language
 from threadmill.llm.language import fit_language_model, identify_languages, keep_identified, viterbi
 from threadmill.llm.queries import document_languages
@@ -20,10 +23,12 @@ def model(spark):
     return fit_language_model(documents(spark, [*rows, (2, None, "no text"), (3, "123", "no letter"), (4, "no lang")]))
 
 
-def test_viterbi_finds_the_best_of_all_labellings():
+@pytest.mark.parametrize("chunk_words", [1, 2, 256])
+def test_viterbi_finds_the_best_of_all_labellings(monkeypatch, chunk_words):
     def worth(scores, labels):
         return scores[np.arange(len(labels)), list(labels)].sum() - 1.5 * np.count_nonzero(np.diff(labels))
 
+    monkeypatch.setattr(language, "CHUNK_WORDS", chunk_words)
     dice = np.random.default_rng(0)
     bounds = np.cumsum([0, *dice.integers(0, 7, 60)])
     scores = dice.normal(0, 2, (bounds[-1], 3))
@@ -34,6 +39,43 @@ def test_viterbi_finds_the_best_of_all_labellings():
         assert worth(scores[start:end], labels[start:end]) == pytest.approx(best)
 
 
+def test_a_million_words_of_one_text_take_no_step_each():
+    truth = np.arange(1_000_000) // 7_000 % 3
+    scores = np.random.default_rng(1).normal(0, 1, (len(truth), 3)) + 9 * np.eye(3)[truth]
+    started = time.process_time()
+    assert (viterbi(scores, np.array([0, len(truth)]), 12.0) == truth).all()
+    assert time.process_time() - started < 5
+
+
+def test_labels_and_scores_equal_plain_naive_bayes_over_all_labellings(spark):
+    def grams(word: str) -> list[str]:
+        return [f" {word} "[at : at + n] for n in (1, 2, 3, 4) for at in range(len(word) + 3 - n)]
+
+    def odds(word: str) -> dict[str, float]:
+        floor = 0.5 / min(each.total() for each in counts.values())
+        logs = {lang: sum(math.log(n[gram] / n.total() + floor) for gram in grams(word)) / 4 for lang, n in counts.items()}
+        return {lang: each - max(logs.values()) for lang, each in logs.items()}
+
+    def identified(text: list[str]) -> tuple[str, float]:
+        def worth(labels: tuple) -> float:
+            n_switches = sum(left != right for left, right in itertools.pairwise(labels))
+            return sum(max(each[label], -6) for each, label in zip(evidence, labels)) - 8 * n_switches
+
+        evidence = list(map(odds, text))
+        labels = max(itertools.product(counts, repeat=len(text)), key=worth)
+        main = max(counts, key=lambda lang: sum(len(word) for word, label in zip(text, labels) if label == lang))
+        shares = [math.exp(each[main]) / sum(map(math.exp, each.values())) for each in evidence]
+        return main, pytest.approx(np.average(shares, weights=list(map(len, text))), abs=1e-3)
+
+    dice = random.Random(3)
+    training = {lang: some_words(dice, 300, lang) for lang in ("xa", "xb")}
+    counts = {lang: Counter(gram for word in own for gram in grams(word)) for lang, own in training.items()}
+    texts = [some_words(dice, dice.randint(1, 4), "xa") + some_words(dice, dice.randint(0, 4), "xb") for _ in range(30)]
+    fitted = fit_language_model(documents(spark, [(1, " ".join(own), lang) for lang, own in training.items()]))
+    found = identify_languages(documents(spark, [*enumerate(map(" ".join, texts))]), fitted, switch_penalty=8)
+    assert [row[1:3] for row in rows_of(found)] == list(map(identified, texts))
+
+
 def test_spans_of_mixed_text(spark, model):
     dice = random.Random(2)
     first, second, third = f"😀 {prose(dice, 30)} schürtz {prose(dice, 30)}", prose(dice, 12, "xb"), prose(dice, 1, "xc")
@@ -63,10 +105,9 @@ def test_an_empty_model_determines_nothing(spark):
     assert rows_of(identify_languages(documents(spark, [(1, "word")]), empty)) == [(1, "und", 0, [])]
 
 
-def test_the_number_of_languages_is_bounded(spark, monkeypatch):
-    monkeypatch.setattr(language, "MAX_LANGUAGES", 1)
+def test_the_number_of_languages_is_bounded(spark):
     with pytest.raises(ValueError, match="more than 1 languages"):
-        fit_language_model(documents(spark, [(1, "a", "xa"), (2, "b", "xb")]))
+        fit_language_model(documents(spark, [(1, "a", "xa"), (2, "b", "xb")]), max_languages=1)
 
 
 def test_the_query_is_accurate_on_held_out_documents(spark, sample_dir):

@@ -8,7 +8,7 @@ in which every change of language costs a penalty. No text is shuffled, in train
 from __future__ import annotations
 
 from collections import defaultdict
-from collections.abc import Iterable, Iterator
+from collections.abc import Callable, Iterable, Iterator
 from dataclasses import dataclass
 from functools import partial
 
@@ -19,15 +19,15 @@ from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 from pyspark.sql.types import StructType
 
-from threadmill.llm.arrays import lists, owners, starts_run, sums
+from threadmill.llm.arrays import lists, owners, places, starts_run, sums
 from threadmill.llm.frames import map_batches, whole_text
 from threadmill.llm.scripts import GRAM_BITS, GRAM_LENGTHS, N_SCRIPTS, Alphabet, Words
 from threadmill.llm.texts import Texts, byte_bounded
 
 UNDETERMINED = "und"
 
-# The model takes 512 KB per language, so this bounds what is collected and broadcast.
-MAX_LANGUAGES = 256
+# The Viterbi pass takes a text in chunks of this many words.
+CHUNK_WORDS = 256
 
 # A language is written in a script that has this share of its letters.
 _MIN_SCRIPT_SHARE = 0.05
@@ -52,19 +52,23 @@ class LanguageModel:
     alphabet: Alphabet
 
 
-def fit_language_model(labelled: DataFrame) -> LanguageModel:
-    """Count the n-grams and scripts of every ``text`` by its ``lang``. Rows without either teach nothing."""
+def fit_language_model(labelled: DataFrame, max_languages: int = 256) -> LanguageModel:
+    """Count the n-grams and scripts of every ``text`` by its ``lang``. Rows without either teach nothing.
+
+    The model takes 512 KB per language and is sent to the tasks, so more than ``max_languages`` are an error.
+    """
     alphabet = Alphabet()
     rows = labelled.where(F.col("lang").isNotNull()).select(F.col("lang").cast("string"), whole_text())
-    if len(rows.select("lang").distinct().take(MAX_LANGUAGES + 1)) > MAX_LANGUAGES:
-        raise ValueError(f"there are more than {MAX_LANGUAGES} languages")
+    if len(rows.select("lang").distinct().take(max_languages + 1)) > max_languages:
+        raise ValueError(f"there are more than {max_languages} languages")
     partial_counts = rows.mapInArrow(partial(_count, alphabet=alphabet), "lang string, cell bigint, n double")
-    counted = partial_counts.groupBy("lang", "cell").agg(F.sum("n").alias("n")).toArrow()
+    summed = partial_counts.groupBy("lang", "cell").agg(F.sum("n").alias("n"))
+    counted = summed.groupBy("lang").agg(F.collect_list(F.struct("cell", "n")).alias("cells")).toArrow().sort_by("lang")
 
-    languages = sorted(counted["lang"].unique().to_pylist())
+    languages = counted["lang"].to_pylist()
     counts = np.zeros((_N_GRAMS + N_SCRIPTS, len(languages)))
-    columns = pc.index_in(counted["lang"], pa.array(languages, counted["lang"].type)).to_numpy()
-    counts[counted["cell"].to_numpy(), columns] = counted["n"].to_numpy()
+    for column, cells in enumerate(counted["cells"]):
+        counts[cells.values.field("cell").to_numpy(), column] = cells.values.field("n").to_numpy()
     grams, letters = counts[:_N_GRAMS], counts[_N_GRAMS:]
     totals = grams.sum(axis=0)
     # One floor for all languages, so that an n-gram that none has shown favours none.
@@ -80,7 +84,8 @@ def identify_languages(documents: DataFrame, model: LanguageModel, switch_penalt
     exclusive ``end`` (in code points) and ``lang``; the ``lang`` that covers most letters, the first
     by code point in a tie; and as ``score`` the mean probability of that language over all letters.
     Letters of a script that no language is written in count with 0. A text that is null or has no
-    letter, like any text if the model is empty, is ``und`` with score 0 and no spans.
+    letter, like any text if the model is empty, is ``und`` with score 0 and no spans. A text may have
+    any length, and no documents give no rows.
     """
     return _identified(documents, F.col("doc_id").cast("long"), model, switch_penalty)
 
@@ -116,28 +121,41 @@ def _count(batches: Iterable[pa.RecordBatch], alphabet: Alphabet) -> Iterator[pa
 def viterbi(scores: np.ndarray, bounds: np.ndarray, penalty: float) -> np.ndarray:
     """The label of each word that maximises, per text, the sum of the scores less ``penalty`` for each change.
 
-    ``scores`` has a row per word and a column per label, and ``bounds`` groups the rows by text. All
-    texts advance together, one word at a time.
+    ``scores`` has a row per word and a column per label, and ``bounds`` groups the rows by text.
+    """
+
+    def forward(before: np.ndarray, words: np.ndarray) -> np.ndarray:
+        state = np.maximum(before, -penalty) + scores[words]
+        return state - state.max(axis=1, keepdims=True)
+
+    def backward(following: np.ndarray, words: np.ndarray) -> np.ndarray:
+        return np.where(holds[words, following], following, best[words])
+
+    behind = _carry_along(scores - scores.max(axis=1, keepdims=True), bounds, forward)[::-1]
+    best, holds = behind.argmax(axis=1), behind >= -penalty
+    return _carry_along(best.copy(), len(scores) - bounds[::-1], backward)[::-1]
+
+
+def _carry_along(values: np.ndarray, bounds: np.ndarray, advance: Callable) -> np.ndarray:
+    """Replace the value of each word but a text's first by ``advance`` of the value before it.
+
+    All chunks of all texts advance together, each from a guess of the value before it. A chunk is done
+    again if that guess turns out wrong. States soon forget their past, so this is exact after a few passes.
     """
-    lengths = np.diff(bounds)
-    longest_first = np.argsort(-lengths, kind="stable")
-    firsts = bounds[longest_first]
-    n_active = np.searchsorted(-lengths[longest_first], -np.arange(lengths.max(initial=0))).tolist()
-
-    behind, state = np.empty_like(scores), np.zeros((len(lengths), scores.shape[1]), scores.dtype)
-    for step, n in enumerate(n_active):
-        words = firsts[:n] + step
-        state = np.maximum(state[:n], -penalty) + scores[words]
-        state -= state.max(axis=1, keepdims=True)
-        behind[words] = state
-
-    labels, holds = behind.argmax(axis=1), behind >= -penalty
-    for step in range(len(n_active) - 1, 0, -1):
-        words = firsts[: n_active[step]] + (step - 1)
-        following = labels[words + 1]
-        stays = holds[words, following]
-        labels[words[stays]] = following[stays]
-    return labels
+    n_chunks = -(-np.maximum(np.diff(bounds) - 1, 0) // CHUNK_WORDS)
+    starts = np.repeat(bounds[:-1] + 1, n_chunks) + places(n_chunks) * CHUNK_WORDS
+    left = np.repeat(bounds[1:], n_chunks) - starts
+    lengths, due = np.minimum(left, CHUNK_WORDS), np.arange(len(starts))
+    while len(due):
+        due = due[np.argsort(-lengths[due], kind="stable")]
+        firsts, lasts = starts[due], starts[due] + lengths[due] - 1
+        guesses, state = values[lasts], values[firsts - 1]
+        for step, n in enumerate(np.searchsorted(-lengths[due], -np.arange(lengths[due[0]])).tolist()):
+            words = firsts[:n] + step
+            values[words] = state = advance(state[:n], words)
+        was_wrong = (values[lasts] != guesses).reshape(len(due), -1).any(axis=1)
+        due = due[was_wrong & (left[due] > CHUNK_WORDS)] + 1
+    return values
 
 
 def _form_scores(words: Words, model: LanguageModel) -> tuple[np.ndarray, np.ndarray]:
