@@ -43,6 +43,13 @@ def test_the_first_occurrence_stays(spark):
     assert_same_rows(cleaned.collect(), expected)
 
 
+def test_scripts_without_spaces(spark):
+    passage = "今天天气很好。他问：「你要去哪里？」我们一起去公园散步吧！"
+    rows = [(1, passage), (2, f"新的开头。{passage}结尾 end"), (3, "今天天气很好。")]
+    expected = [(1, 3, 0, 0, passage), (2, 5, 3, 28, "新的开头。结尾 end"), (3, 1, 0, 0, rows[2][1])]
+    assert_same_rows(remove_repeated_spans(documents(spark, rows)).collect(), expected)
+
+
 def test_a_hot_passage_and_odd_rows(spark, as_if_large):
     dice = random.Random(4)
     passage = prose(dice, 55)

@@ -17,11 +17,14 @@ from pyspark.sql import functions as F
 
 from threadmill.llm.arrays import bounds_of, covered, hash_columns, owners, places, ranges, sums
 from threadmill.llm.frames import ROW_KEY, Steps, keep, map_batches, row_key, whole_text
-from threadmill.llm.texts import Texts
+from threadmill.llm.scripts import UNSPACED, WideCharacters, interleaved
+from threadmill.llm.texts import WHITE_SPACE, Texts
 from threadmill.operators.skew import lookup
 
 _FULL_STOPS = list(b".!?")
 _CLOSERS = list(b"\"')]")
+_WIDE_FULL_STOPS = list(map(ord, "。！？"))
+_WIDE_CLOSERS = list(map(ord, "」』）”’"))
 
 
 @dataclass(frozen=True)
@@ -41,13 +44,15 @@ def remove_repeated_spans(documents: DataFrame, shape: SpanShape = SpanShape())
     """Cut out every sentence that lies in a span which occurred before, in this or an earlier document.
 
     A sentence ends with a line, or with a word that ends in ``.``, ``!`` or ``?`` and at most one
-    closing quote or bracket. Spans are equal if their words are, apart from the case of A to Z, as
-    judged by a 64-bit hash. Earlier means by ``doc_id`` and then by position. A null id comes last, a
-    tie between different texts is broken by their hash, and rows equal in id and text count as one.
+    closing quote or bracket. ``。``, ``！`` and ``？`` end one without a space after them, and in scripts
+    without spaces each character is a word. Spans are equal if their words are, apart from the case of
+    A to Z, as judged by a 64-bit hash. Earlier means by ``doc_id`` and then by position. A null id
+    comes last, a tie between different texts is broken by their hash, and rows equal in id and text count as one.
 
     Returns one row per input row: ``doc_id``, ``n_sentences``, ``n_removed`` (sentences),
     ``n_removed_words``, and the ``text`` without those sentences and the white space after each.
     A text that loses nothing stays as it is, also if it is null, empty or too short for a span.
+    Texts may have any length, and no documents give no rows.
     """
     rows = documents.select(F.col("doc_id").cast("long"), *row_key(), F.isnull("text").alias("absent"), whole_text())
     schema = "row_id bigint, row_hash int, first int, last int, span bigint"
@@ -75,12 +80,19 @@ def _later_occurrences(spans: DataFrame, steps: Steps) -> DataFrame:
 
 
 class _Sentences:
-    """``word_bounds`` groups the words of a batch by sentence, and ``bounds`` groups the sentences by text."""
+    """``word_bounds`` groups the ``words`` of a batch by sentence, and ``bounds`` groups the sentences by text."""
 
     def __init__(self, texts: Texts):
-        words, data = texts.words, np.frombuffer(texts.data, np.uint8)
-        last = data[words.ends - 1]
+        wide, words, data = WideCharacters(texts), texts.words, np.frombuffer(texts.data, np.uint8)
+        stops = np.isin(wide.codes, _WIDE_FULL_STOPS)
+        closers = np.isin(wide.codes, _WIDE_CLOSERS) & wide.follow(stops)
+        if (alone := wide.are_in(UNSPACED) | stops | closers).any():
+            separates = texts.is_among(WHITE_SPACE).copy()
+            separates[wide.bytes_of(alone)] = True
+            words = interleaved(texts, texts.split(separates), wide.starts[alone], wide.ends[alone])
+        self.words, last = words, data[words.ends - 1]
         is_last = np.isin(np.where(np.isin(last, _CLOSERS), data[words.ends - 2], last), _FULL_STOPS)
+        is_last[np.searchsorted(words.starts, wide.starts[stops & ~np.roll(closers, -1) | closers])] = True
         is_last[np.searchsorted(words.starts, texts.lines.ends) - 1] = True
         self.word_bounds = np.concatenate([[0], np.flatnonzero(is_last) + 1])
         self.bounds = np.searchsorted(self.word_bounds, words.bounds)
@@ -103,7 +115,7 @@ def _hash_spans(batch: pa.RecordBatch, shape: SpanShape) -> pa.RecordBatch:
     ends = np.minimum(np.maximum(starts + shape.sentences, holding(shape.min_words)), holding(shape.enough_words))
     fits = ends <= sentences.bounds[text + 1]
     text, starts, sizes = text[fits], starts[fits], (ends - starts)[fits]
-    spans = _hash_sequences(_hash_sequences(texts.words.hashes, sentences.n_words)[ranges(starts, sizes)], sizes)
+    spans = _hash_sequences(_hash_sequences(sentences.words.hashes, sentences.n_words)[ranges(starts, sizes)], sizes)
     first = starts - sentences.bounds[text]
     placed = {
         "first": first.astype(np.int32), "last": (first + sizes - 1).astype(np.int32), "span": spans.view(np.int64)
@@ -118,7 +130,7 @@ def _cut(batch: pa.RecordBatch) -> pa.RecordBatch:
     first, last = (offsets + repeats.field(name).to_numpy() for name in ("first", "last"))
     removed = covered(first, last + 1, len(sentences.n_words))
 
-    starts = texts.words.starts[sentences.word_bounds[:-1]]
+    starts = sentences.words.starts[sentences.word_bounds[:-1]]
     text_ends = np.repeat(texts.bounds[1:] - 1, np.diff(sentences.bounds))
     lost_bytes = removed * (np.minimum(np.append(starts, len(texts.data))[1:], text_ends) - starts)
     lost = np.concatenate([ranges(starts, lost_bytes), texts.bounds[1:] - 1])
