@@ -1,9 +1,11 @@
 """Every source ends within one document of its target, and every document is drawn with its own probability."""
 
+import math
 import random
 from collections import Counter, defaultdict
 
 import pytest
+import xxhash
 
 from tests.helpers import frame, rows_of
 from tests.llm.corpora import documents, odd_rows, words, write_folder
@@ -50,6 +52,42 @@ def test_a_deep_tree_keeps_probabilities_and_ignores_partitioning(spark, monkeyp
     assert rows_of(again, "doc_id", "size", "copies", "target") == plan
 
 
+def uniform(*lots: int) -> float:
+    state = 42
+    for lot in lots:
+        state = xxhash.xxh64_intdigest(lot.to_bytes(8, "little", signed=True), seed=state)
+    return (state >> 11) / 2**53
+
+
+def plain_pivotal_winners(sizes: dict[int, int], fraction: float, fan_in: int) -> set[int]:
+    """The lots that win a copy when the documents trade mass, two at a time, up a tree."""
+    n_nodes, won = math.ceil(len(sizes) / fan_in), set()
+    still_open = [(lot % n_nodes, (size, lot, fraction * size)) for lot, size in sizes.items()]
+    while len(still_open) > 1:
+        nodes = {node: sorted((each for own, each in still_open if own == node), reverse=True) for node, _ in still_open}
+        still_open = []
+        for node, (held, *others) in nodes.items():
+            for other in others:
+                mass = held[2] + other[2]
+                least, most = max(mass - other[0], 0), min(held[0], mass)
+                held_takes = uniform(held[1], other[1]) * (most - least) < held[2] - least
+                taker, giver = (held, other) if held_takes else (other, held)
+                won |= {taker[1]} if mass >= taker[0] else set()
+                held = (*giver[:2], mass - taker[0]) if mass >= taker[0] else (*taker[:2], mass)
+            still_open.append((node // fan_in, held))
+    return won | {lot for _, (size, lot, mass) in still_open if uniform(lot) * size < mass}
+
+
+def test_the_copies_equal_those_of_plain_pivotal_rounding(spark, monkeypatch):
+    monkeypatch.setattr(mixing, "FAN_IN", 8)
+    dice = random.Random(5)
+    corpus = documents(spark, [(doc_id, "w " * dice.randint(1, 30), None, "s") for doc_id in range(300)])
+    rows = rows_of(corpus.select("doc_id", "text", mixing._lot(seed=0)))
+    winners = plain_pivotal_winners({lot: len(words(text)) for _, text, lot in rows}, 0.375, fan_in=8)
+    plan = plan_mix(corpus, frame(spark, WEIGHTS, [("s", 1.0)]), total_share=1.375)
+    assert rows_of(plan, "doc_id", "copies") == [(doc_id, 1 + (lot in winners)) for doc_id, _, lot in rows]
+
+
 def test_the_mix_repeats_whole_odd_rows(spark):
     rows = odd_rows() + [(1, "has no weight", None, "other")]
     corpus = documents(spark, rows)

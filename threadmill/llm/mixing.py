@@ -45,7 +45,8 @@ def plan_mix(
 
     Null is a source like any other, and a source without weight gets nothing. A null or empty text
     has size 0 and no copies. Rows that are equal in id, source and text each count and are decided
-    together. Null ids are allowed, and ties are broken by a hash of those three and ``seed``.
+    together. Null ids are allowed, and ties are broken by a hash of those three and ``seed``. A very
+    long text is counted and taken whole, and no documents give no rows.
     """
     return _plan(documents, weights, total_share, max_epochs, seed).drop("group", "lot")
 

@@ -50,7 +50,8 @@ def remove_repeated_windows(documents: DataFrame, window: int = 200) -> DataFram
     Returns one row per input row: ``doc_id``, ``n_bytes``, the maximal removed ``spans`` (``start`` and
     exclusive ``end`` in UTF-8 bytes), and the bytes that are ``kept``, which may break a character.
     A null text counts as empty, and a text shorter than the window stays whole. Every row is an
-    occurrence, whatever its id, so repeated rows remove each other.
+    occurrence, whatever its id, so repeated rows remove each other. A very long text is searched whole,
+    in pieces of bounded size, and no documents give no rows.
     """
     content = F.coalesce(F.col("text").cast("string"), F.lit("")).cast("binary").alias("bytes")
     rows = documents.select(F.col("doc_id").cast("long"), *row_key(), content)
