@@ -24,12 +24,12 @@ from threadmill.llm.queries import token_links
 from threadmill.llm.token_spans import Aligner, TokenizerPair, Tokens
 
 TRICKY = [
-    "漢字 and 😀🦩, naïve  façade   x　 y ",
+    "漢字 and 😀🦩, naïve  façade\u00a0 \u00a0x\u3000 y ",
     "<|endoftext|> <s> </s> <unk> <0x41> don't",
     " ",
     "  lead\n\n trail \t ",
     "no tokens ▁ here",
-    "\0�\x85 ꙮ",
+    "\0\ufffd\x85 ꙮ",
     "x" + "=" * 1_001,
 ]
 
@@ -93,7 +93,7 @@ def aligner(request) -> Aligner:
 
 
 @settings(database=None, deadline=None, max_examples=300)
-@given(st.lists(st.text("   \n\tsa'.1é漢🦩\0\x1c\x85\xa0 ▁　", max_size=30) | st.text(), min_size=1))
+@given(st.lists(st.text("   \n\tsa'.1é漢🦩\0\x1c\x85\xa0\u2003▁\u3000", max_size=30) | st.text(), min_size=1))
 def test_words_are_aligned_as_in_their_whole_texts(aligner, texts):
     for side, tokens in enumerate(aligner.align(pa.array(texts)), 2):
         expected = [

@@ -111,4 +111,5 @@ def test_odd_rows_and_a_text_longer_than_a_block_train_and_are_scored(spark, mon
     rows = [(doc_id, text and text[:120_000]) for doc_id, text in odd_rows()]
     plain = PlainKatz([text for _, text in rows], 3)
     _, scores = KatzModel.fit_and_score(documents(spark, rows), F.lit(True))
-    assert [score for (score,) in rows_of(scores, "score")] == pytest.approx(sorted(plain.score(text) for _, text in rows))
+    expected = sorted(plain.score(text) for _, text in rows)
+    assert [score for (score,) in rows_of(scores, "score")] == pytest.approx(expected)

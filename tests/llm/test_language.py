@@ -53,8 +53,8 @@ def test_labels_and_scores_equal_plain_naive_bayes_over_all_labellings(spark):
 
     def odds(word: str) -> dict[str, float]:
         floor = 0.5 / min(each.total() for each in counts.values())
-        logs = {lang: sum(math.log(n[gram] / n.total() + floor) for gram in grams(word)) / 4 for lang, n in counts.items()}
-        return {lang: each - max(logs.values()) for lang, each in logs.items()}
+        logs = [sum(math.log(n[gram] / n.total() + floor) for gram in grams(word)) / 4 for n in counts.values()]
+        return {lang: each - max(logs) for lang, each in zip(counts, logs)}
 
     def identified(text: list[str]) -> tuple[str, float]:
         def worth(labels: tuple) -> float:

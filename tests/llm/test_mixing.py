@@ -64,7 +64,9 @@ def plain_pivotal_winners(sizes: dict[int, int], fraction: float, fan_in: int) -
     n_nodes, won = math.ceil(len(sizes) / fan_in), set()
     still_open = [(lot % n_nodes, (size, lot, fraction * size)) for lot, size in sizes.items()]
     while len(still_open) > 1:
-        nodes = {node: sorted((each for own, each in still_open if own == node), reverse=True) for node, _ in still_open}
+        nodes = defaultdict(list)
+        for node, each in sorted(still_open, reverse=True):
+            nodes[node].append(each)
         still_open = []
         for node, (held, *others) in nodes.items():
             for other in others:

@@ -34,8 +34,9 @@ def plain_features(text: str | None) -> list[float]:
 
     own, lines = words(text), [line for line in (text or "").split("\n") if words(line)]
     n_words, n_chars, n_symbols, n_dup_lines, n_repeated, _ = base_counts(text)
-    quotients = [(n_words, 1), (n_chars, n_words), (n_words, len(lines)), (n_symbols, n_words), (count("[!?]"), n_words)]
-    quotients += [(count(LETTER), n_chars), (count("[0-9]"), n_chars), (count("[A-Z]"), count(LETTER))]
+    quotients = [(n_words, 1), (n_chars, n_words), (n_words, len(lines)), (n_symbols, n_words)]
+    quotients += [(count("[!?]"), n_words), (count(LETTER), n_chars), (count("[0-9]"), n_chars)]
+    quotients += [(count("[A-Z]"), count(LETTER))]
     lettered, punctuated = sum(bool(re.search(LETTER, word)) for word in own), sum(word[-1] in ".,;:" for word in own)
     quotients += [(n, n_words) for n in (len(set(own)), n_repeated, lettered, punctuated)]
     quotients += [(n, len(lines)) for n in (n_dup_lines, sum(line[-1] in '.!?"' for line in lines))]

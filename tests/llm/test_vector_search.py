@@ -26,7 +26,8 @@ def by_scoring_all(vectors: dict, queries: dict, k: int, skip_own: bool = True)
 
 
 def table(spark, rows: list[tuple], column: str = "vector", component: pa.DataType = pa.int64()):
-    ids, vectors = pa.array([row[0] for row in rows], pa.int64()), pa.array([row[1] for row in rows], pa.list_(component))
+    ids = pa.array([row[0] for row in rows], pa.int64())
+    vectors = pa.array([row[1] for row in rows], pa.list_(component))
     clashing = dict.fromkeys(["shard", "block", "score", "rank", "query_id"], F.lit("clash"))
     return spark.createDataFrame(pa.table({"vec_id": ids, column: vectors})).withColumns(clashing)
 

@@ -59,13 +59,13 @@ class TokenAlignment:
         return cls(keep(encoded.withColumn("row", F.monotonically_increasing_id())), tokenizers)
 
     def groups(self) -> DataFrame:
-        """``doc_id`` and ``groups``: ``a_ids``, ``b_ids``, and their bytes from ``start`` to ``end``, the space first."""
+        """``doc_id`` and ``groups``: ``a_ids``, ``b_ids``, ``start`` and ``end`` in the bytes of space and text."""
         spell_out = partial(_spell_out, a_sizes=pc.binary_length(self.tokenizers.a_bytes).to_numpy())
         return map_batches(self.rows, spell_out, f"doc_id bigint, groups {_GROUPS}", sized_by="a")
 
     @cached_property
     def link_counts(self) -> DataFrame:
-        """Per ``a_id`` and ``b_id`` the ``n_documents`` that link them; a pair ``is_best`` if no other B id has more."""
+        """Per ``a_id`` and ``b_id`` the ``n_documents`` that link them; it ``is_best`` if no B id has more."""
         with Steps(self.rows.sparkSession) as steps:
             partial_counts = map_batches(self.rows, _count_pairs, "pair bigint, n bigint", sized_by="a")
             summed = partial_counts.groupBy("pair").agg(F.sum("n").alias("n_documents"))
@@ -88,7 +88,8 @@ class TokenAlignment:
         common = self.rows.sparkSession.sparkContext.broadcast(counts.where(F.col("n_documents") >= least).toArrow())
         schema = ", ".join(f"{name} bigint" for name in ["row", "doc_id", *_COUNTS])
         schema += ", rare array<struct<pair: bigint, n: bigint>>, notation string"
-        scored = keep(self.rows.mapInArrow(partial(_score, common=common), schema).select("*", *further).drop("notation"))
+        scored = self.rows.mapInArrow(partial(_score, common=common), schema)
+        scored = keep(scored.select("*", *further).drop("notation"))
         if least > 1:
             scored = _with_rare_links(scored, counts.where(F.col("n_documents") < least))
         return scored.drop("row", "rare")
@@ -108,7 +109,7 @@ def _least_broadcast_count(counts: DataFrame) -> float:
 def _with_rare_links(scored: DataFrame, counts: DataFrame) -> DataFrame:
     found = lookup(scored.select("row", F.inline("rare")), counts, ["pair"], "inner", spread_by=["row"])
     added = found.groupBy("row").agg(F.expr("sum(n * is_best) AS best"), F.expr("sum(n * n_documents) AS summed"))
-    totals = {"n_best": F.col("n_best") + F.zeroifnull("best"), "count_sum": F.col("count_sum") + F.zeroifnull("summed")}
+    totals = {"n_best": F.expr("n_best + zeroifnull(best)"), "count_sum": F.expr("count_sum + zeroifnull(summed)")}
     return scored.drop("rare").join(added, "row", "left").withColumns(totals).drop("best", "summed")
 
 

@@ -29,7 +29,9 @@ _SEPARATORS = bytes(set(range(0x80)) - set((string.ascii_letters + string.digits
 
 # Signs and symbols: those up to U+00BF share their first byte in UTF-8, and the others lie in these ranges.
 _LATIN_SIGNS = 0xC2
-_WIDE_SIGNS = [(0x2000, 0x3004), (0x3008, 0x303F), (0xFF00, 0xFF0F), (0xFF1A, 0xFF20), (0xFF3B, 0xFF40), (0xFF5B, 0xFF65)]
+_WIDE_SIGNS = [
+    (0x2000, 0x3004), (0x3008, 0x303F), (0xFF00, 0xFF0F), (0xFF1A, 0xFF20), (0xFF3B, 0xFF40), (0xFF5B, 0xFF65)
+]
 
 
 def terms_of(strings: pa.Array | pa.ChunkedArray) -> Spans:

@@ -6,12 +6,13 @@ import math
 from collections import defaultdict
 from collections.abc import Iterator, Sequence
 from dataclasses import dataclass
+from itertools import batched
 from typing import NamedTuple
 
 import numpy as np
 import pyarrow as pa
 
-from threadmill.llm.arrays import bounds_of
+from threadmill.llm.arrays import bounds_of, cached_slices
 from threadmill.llm.latent import N_FEATURES, PASSAGE_TERMS, STRIDE, Passages, terms_of
 
 # A long item is compared in excerpts of this many terms, so that a part of it counts as a leak.
@@ -26,7 +27,9 @@ _CLUSTERING_PASSES = 4
 # A passage that is close in the latent space still has to hold this share of the other's weight in terms.
 _LEAST_SHARED_WEIGHT = 0.2
 
+_BYTE_SCALE = 127
 _FOLDED_AT_ONCE = 256
+_SEARCHED_AT_ONCE = 64 * _FOLDED_AT_ONCE
 _COMPARED_AT_ONCE = 2_048
 
 
@@ -99,13 +102,13 @@ class Clusters:
             self._members = self._by_cluster(directions, _LISTINGS)
 
     def close_to(self, vectors: np.ndarray, least: np.ndarray) -> Iterator[tuple[np.ndarray, np.ndarray]]:
-        """Rows of these unit vectors, and of the directions with which their cosine reaches that direction's ``least``."""
+        """Rows of these unit vectors, and of the directions whose ``least`` cosine they reach."""
         if self._centres is None:
             meetings = [(np.arange(len(vectors)), np.arange(len(self._directions)))]
         else:
             meetings = zip(self._by_cluster(vectors, self._n_searched), self._members)
         for visitors, members in meetings:
-            scaled = (self._directions[members] / (127 * least[members, None])).T
+            scaled = (self._directions[members] / (_BYTE_SCALE * least[members, None])).T
             for start in range(0, len(visitors) if len(members) else 0, _COMPARED_AT_ONCE):
                 some = visitors[start : start + _COMPARED_AT_ONCE]
                 rows, columns = np.divmod(np.flatnonzero(vectors[some] @ scaled >= 1), len(members))
@@ -132,7 +135,7 @@ def _k_means(sample: np.ndarray, n_clusters: int) -> np.ndarray:
 
 
 class ItemIndex:
-    """Benchmark items (``item_id``, ``text``, ``answer``) whose passages, the *probes*, lie clustered in a latent space."""
+    """Benchmark items (``item_id``, ``text``, ``answer``) with their passages, the *probes*, in latent clusters."""
 
     def __init__(self, items: pa.Table, idf: np.ndarray, directions: np.ndarray, options: LeakOptions):
         self.item_ids, self._idf, self._options = items["item_id"].combine_chunks(), idf, options
@@ -142,7 +145,8 @@ class ItemIndex:
         self._items, self._offsets, self._features = probes.text, probes.offset, probes.features.astype(np.int16)
         self._term_vectors = (idf[:, None] * directions).astype(np.float16)
 
-        as_bytes = [np.rint(127 * some).astype(np.int8) for some in _folded(probes, self._term_vectors.astype(np.float32))]
+        folded = _folded(probes, self._term_vectors.astype(np.float32))
+        as_bytes = [np.rint(_BYTE_SCALE * some).astype(np.int8) for some in folded]
         self._clusters = Clusters(np.concatenate([np.zeros((0, directions.shape[1]), np.int8), *as_bytes]))
         # An item that fills only part of a passage cannot come as close to one that has other words too.
         filled = np.minimum(terms.per_text[probes.text] / PASSAGE_TERMS, 1)
@@ -151,14 +155,19 @@ class ItemIndex:
     def candidates(self, passages: Passages) -> Iterator[tuple[int, int]]:
         """Each of these passages with each probe that is close enough in the latent space, and not just by chance."""
         self._term_vectors = self._term_vectors.astype(np.float32, copy=False)
-        vectors = np.concatenate([self._term_vectors[:0], *_folded(passages, self._term_vectors)])
-        for rows, probes in self._clusters.close_to(vectors, self._least_cosines):
-            features = self._features[probes]
-            held = passages.strides[passages.first[rows, None] + np.arange(2)].astype(np.int16)
-            is_shared = (features[:, :, None] == held.reshape(-1, 1, PASSAGE_TERMS)).any(axis=2)
-            weights = np.square(self._idf[features])
-            is_real = weights.sum(axis=1, where=is_shared) >= _LEAST_SHARED_WEIGHT * weights.sum(axis=1)
-            yield from zip(rows[is_real].tolist(), probes[is_real].tolist())
+        runs = batched(_folded(passages, self._term_vectors), _SEARCHED_AT_ONCE // _FOLDED_AT_ONCE)
+        for number, vectors in enumerate(map(np.concatenate, runs)):
+            for rows, probes in self._clusters.close_to(vectors, self._least_cosines):
+                for some in cached_slices(len(rows)):
+                    yield from self._sharing_terms(passages, number * _SEARCHED_AT_ONCE + rows[some], probes[some])
+
+    def _sharing_terms(self, passages: Passages, rows: np.ndarray, probes: np.ndarray) -> Iterator[tuple[int, int]]:
+        features = self._features[probes]
+        held = passages.strides[passages.first[rows, None] + np.arange(2)].astype(np.int16)
+        is_shared = (features[:, :, None] == held.reshape(-1, 1, PASSAGE_TERMS)).any(axis=2)
+        weights = np.square(self._idf[features])
+        is_real = weights.sum(axis=1, where=is_shared) >= _LEAST_SHARED_WEIGHT * weights.sum(axis=1)
+        return zip(rows[is_real].tolist(), probes[is_real].tolist())
 
     def leaks(self, strings: pa.Array) -> dict[tuple[int, int], float]:
         """The greatest overlap of each text and item, by their places, that count as a leak."""

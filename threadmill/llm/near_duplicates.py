@@ -250,7 +250,7 @@ def _sketch(batch: pa.RecordBatch, similarity: Similarity) -> pa.RecordBatch:
 
 def _bitmaps(batch: pa.RecordBatch, similarity: Similarity) -> pa.RecordBatch:
     sets = ShingleSets(Texts(batch["text"]), similarity.shingle_words)
-    return pa.record_batch({"node": batch["node"], "size": sets.sizes} | dict(zip(_BITMAP, sets.bitmaps(len(_BITMAP)).T)))
+    return pa.record_batch([batch["node"], sets.sizes, *sets.bitmaps(len(_BITMAP)).T], ["node", "size", *_BITMAP])
 
 
 def _list_shingles(batch: pa.RecordBatch, similarity: Similarity) -> pa.RecordBatch:

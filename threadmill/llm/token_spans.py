@@ -24,7 +24,7 @@ from threadmill.llm.texts import binary_column, buffer_of
 PIECE_SPACE = "▁"
 
 # Unicode's white space beyond ASCII, and the sign that SentencePiece takes for a space.
-_WIDE_SPACES = [*map(chr, range(0x2000, 0x200B)), *"\x85\xa0 ᠎    　", PIECE_SPACE]
+_WIDE_SPACES = [*map(chr, range(0x2000, 0x200B)), *"\x85\xa0\u1680\u180e\u2028\u2029\u202f\u205f\u3000", PIECE_SPACE]
 
 # A byte-level vocabulary spells these bytes as themselves, and the others, in order, as U+0100 and on.
 _PRINTABLE_BYTES = [*range(0x21, 0x7F), *range(0xA1, 0xAD), *range(0xAE, 0x100)]
@@ -70,7 +70,7 @@ def _piece_bytes(model: bytes) -> list[bytes]:
 
 @dataclass(frozen=True)
 class Tokens:
-    """One tokenizer's tokens, grouped into texts by ``bounds``. A code is twice the id, plus 1 if a group ends there."""
+    """One side's tokens, grouped into texts by ``bounds``. A code is twice the id, plus 1 if a group ends there."""
 
     codes: np.ndarray
     bounds: np.ndarray

@@ -13,7 +13,6 @@ from __future__ import annotations
 import math
 from collections.abc import Iterator
 from dataclasses import dataclass
-from functools import partial
 
 import numpy as np
 import pyarrow as pa
@@ -32,6 +31,7 @@ _BOUNDS_AT_ONCE = 1 << 21
 
 _VECTORS = "ids binary, exact binary, number_type string"
 _SHARD = f"shard int, {_VECTORS}, cells binary, lows binary, highs binary"
+_FOUND = "query_id bigint, vec_id bigint, score bigint"
 
 
 def fixed_point(vectors: DataFrame, scale: int = 256, column: str = "embedding") -> DataFrame:
@@ -90,8 +90,7 @@ class VectorFile:
                 .groupBy("shard", "block")
                 .cogroup(blocks.withColumn("shard", _each_up_to(last_shard or 0)).groupBy("shard", "block"))
             )
-            search = partial(_search_tile, k=k, skip_own=skip_own)
-            found = tiles.applyInArrow(lambda shard, block: search(shard, block), "query_id long, vec_id long, score long")
+            found = tiles.applyInArrow(lambda shard, block: _search_tile(shard, block, k, skip_own), _FOUND)
             rank = F.row_number().over(Window.partitionBy("query_id").orderBy(F.desc("score"), "vec_id"))
             return keep(found.select("query_id", rank.alias("rank"), "vec_id", "score").where(F.col("rank") <= k))
 
