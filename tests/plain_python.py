@@ -95,7 +95,9 @@ def rejected_lines(data_dir: str, lines: list[dict]) -> list[dict]:
     listed = {row["subreddit"].lower() for row in table_rows(data_dir, "allow_list")}
 
     def is_rejected(line: str | None, kind: str) -> bool:
-        return bool(violations(line, kind)) or parse(line)["subreddit"].lower() in listed and not stored_form(line, kind)
+        if violations(line, kind):
+            return True
+        return parse(line)["subreddit"].lower() in listed and not stored_form(line, kind)
 
     return [line for line in lines if is_rejected(line["line"], kind_of(line["path"]))]
 

@@ -11,6 +11,7 @@ import threading
 import time
 from collections import Counter
 from contextlib import closing
+from dataclasses import replace
 from pathlib import Path
 
 import pyarrow as pa
@@ -47,7 +48,8 @@ def test_every_mark_counts_what_was_written_up_to_it(spark, request, folder, lin
     expected = []
     for file in (file for file in files if file.raw_lines is not None):
         n_lines = len(file.raw_lines)
-        for end, is_done in [*((n, False) for n in range(lines_per_mark, n_lines + 1, lines_per_mark)), (n_lines, True)]:
+        inner = [(end, False) for end in range(lines_per_mark, n_lines + 1, lines_per_mark)]
+        for end, is_done in [*inner, (n_lines, True)]:
             origins = {(file.path, line_no) for line_no in range(end + 1)}
             n_bytes = sum(map(len, file.raw_lines[:end]))
             expected.append((file.path, end, is_done, n_bytes, len(origins & added), len(origins & rejected)))
@@ -60,7 +62,8 @@ def test_one_unpack_serves_several_commits_and_a_stop_repeats_nothing(spark, tmp
     lines = [submission(id=f"s{number % 5}", score=number) for number in range(7)] + ["{"]
     many = [submission(id=f"lost {number}") for number in range(8_000)]
     root = write_files(tmp_path / "root", {"s/RS_cut": packed(many)[:-2], "s/RS_long": packed(lines)})
-    archive, options = watched_archive(spark, root, tmp_path), LoadOptions(summary=True, lines_per_mark=2, marks_per_commit=1)
+    archive = watched_archive(spark, root, tmp_path)
+    options = LoadOptions(summary=True, lines_per_mark=2, marks_per_commit=1)
 
     def stop(*_arguments):
         raise OSError("stopped")
@@ -75,7 +78,7 @@ def test_one_unpack_serves_several_commits_and_a_stop_repeats_nothing(spark, tmp
         next(commits)
     assert times_opened(tmp_path) == {"s/RS_cut": 1, "s/RS_long": 1}
 
-    assert load_archive(archive, AllowList(SCIENCE), warehouse, LoadOptions(summary=True, lines_per_mark=2)).processed == 4
+    assert load_archive(archive, AllowList(SCIENCE), warehouse, replace(options, marks_per_commit=9)).processed == 4
     assert rows_of(warehouse.submissions.read(), "score") == [(number,) for number in range(5)]
     assert warehouse.summary.read().count() == 7
     assert rows_of(written_per_mark(warehouse, 2), "total_lines", "is_done", "inserted", "quarantined") == [
@@ -104,7 +107,7 @@ def read_span(content: bytes, **span) -> tuple[list[bytes], dict]:
 
 
 @settings(database=None, deadline=None)
-@given(st.lists(st.lists(st.sampled_from(b"a\r\n\n"), max_size=9).map(bytes), min_size=1, max_size=7), st.integers(1, 4))
+@given(st.lists(st.lists(st.sampled_from(b"a\r\n\n"), max_size=9).map(bytes), min_size=1), st.integers(1, 4))
 def test_entering_at_saved_frames_gives_the_lines_of_one_reading(frames, quota):
     content, lines, mark = b"".join(map(packed, frames)), [], {"last_line_no": 0, "is_done": False}
     while not mark["is_done"]:
@@ -222,7 +225,7 @@ def test_a_running_task_reports_its_lines(spark, tmp_path, caplog):
     frame_of_2_mib = packed(["x" * 1023] * 2048)
     archive = Archive(spark, write_files(tmp_path, {"d/huge": frame_of_2_mib * 8}), Slow())
     with Scratch(spark) as scratch, caplog.at_level(logging.INFO, "threadmill"):
-        archive.unpack(SavedFiles.of(archive.listing(), scratch), scratch, Reading(keep_lines=False, report_seconds=0.1))
+        archive.unpack(SavedFiles.of(archive.listing(), scratch), scratch, Reading(report_seconds=0.1))
     pattern = r"unpacked (\d+) lines .* finished 0 of 1 files in [\d.]+ s, \d+ lines a second"
     assert len({n for n in map(int, re.findall(pattern, caplog.text)) if 0 < n < 8 * 2048}) >= 3
 

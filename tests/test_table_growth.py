@@ -45,14 +45,18 @@ def test_few_ranges_cover_every_key(keys):
 
 def test_the_widest_gaps_stay_open(monkeypatch):
     monkeypatch.setattr(key_ranges, "MOST_RANGES", 3)
-    assert few_ranges([(900, 901), (0, 50), (10, 20), (51, 55), (60, 61), (300, 310)]) == [(0, 61), (300, 310), (900, 901)]
+    ranges = [(900, 901), (0, 50), (10, 20), (51, 55), (60, 61), (300, 310)]
+    assert few_ranges(ranges) == [(0, 61), (300, 310), (900, 901)]
 
 
 def test_scattered_and_very_long_keys_widen_the_ranges(spark, monkeypatch):
+    def ranges(*ids: str) -> list[tuple] | None:
+        return Footprint.of(comments(spark, *ids), "id").ranges
+
     monkeypatch.setattr(key_ranges, "MOST_BLOCKS", 2)
-    assert Footprint.of(comments(spark, "a0100", "a0200", "k0300"), "id").ranges == [("a0100", "a0200"), ("k0300", "k0300")]
-    assert Footprint.of(comments(spark, "a0100", "e0200", "k0300"), "id").ranges == [("a0100", "k0300")]
-    assert Footprint.of(comments(spark, "a", "b" * 999), "id").ranges is None
+    assert ranges("a0100", "a0200", "k0300") == [("a0100", "a0200"), ("k0300", "k0300")]
+    assert ranges("a0100", "e0200", "k0300") == [("a0100", "k0300")]
+    assert ranges("a", "b" * 999) is None
 
 
 def test_a_small_delivery_skips_most_row_groups_of_its_partition(spark, warehouse, configure, as_if_large):
@@ -86,7 +90,9 @@ def test_small_writes_are_merged_and_large_ones_left_alone(spark, warehouse, mon
 
     table.upsert(frame(spark, COMMENTS, [{"id": "000002", "score": 1}]))
     reopened = Warehouse(spark, warehouse.root.uri).comments.read().where("id < 'x'")
-    assert rows_of(reopened, "id", "score") == [("000000", None), ("000002", 1), ("000004", None), ("100001", None), ("100003", None)]
+    assert rows_of(reopened, "id", "score") == [
+        ("000000", None), ("000002", 1), ("000004", None), ("100001", None), ("100003", None)
+    ]
 
 
 def test_a_late_batch_of_a_watch_costs_as_much_as_an_early_one(spark, tmp_path, warehouse, monkeypatch):

@@ -53,7 +53,7 @@ def _within_threads(comments: DataFrame) -> DataFrame:
 
 
 def transcripts(submissions: DataFrame, comments: DataFrame) -> DataFrame:
-    """One row per post, sorted by thread and position. A submission has position and depth 0, and a thread may lack one."""
+    """One row per post, sorted by thread and position. A thread's submission, if any, has position and depth 0."""
     posts = {
         SUBMISSION: submissions.selectExpr(
             f"'{SUBMISSION_PREFIX}' || id AS link_id", "0L AS position", "0 AS depth", "*", "selftext AS text"

@@ -31,7 +31,8 @@ def climb_within_blocks(nodes: Iterable[pa.RecordBatch]) -> Iterator[pa.RecordBa
         below, reached = depth * steps, np.where(parent >= 0, parent, np.arange(len(block)))
         for _ in range(len(block).bit_length()):
             depth, below, reached = depth + depth[reached], below + below[reached], reached[reached]
-        climbed = [block["id"], block["top"].take(reached), depth, below + steps[reached], block["parent"].take(reached)]
+        distance = below + steps[reached]
+        climbed = [block["id"], block["top"].take(reached), depth, distance, block["parent"].take(reached)]
         yield from pa.table(climbed, ["id", "top", "depth", "distance", "next"]).to_batches()
 
 

@@ -7,4 +7,5 @@ WITH files AS (
         least(work, task_bytes) AS share
     FROM files
 )
-SELECT path, n_bytes, ((sum(share) OVER (ORDER BY n_bytes DESC, path) - share) // task_bytes)::INTEGER AS task FROM sized
+SELECT path, n_bytes, ((sum(share) OVER (ORDER BY n_bytes DESC, path) - share) // task_bytes)::INTEGER AS task
+FROM sized

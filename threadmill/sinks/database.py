@@ -197,7 +197,7 @@ class DatabaseTable:
             return self._database.execute(self._dialect.upsert(self.layout, staging))
 
     def overwrite(self, column: str, text: str, rows: DataFrame) -> int:
-        """Put this text in place of the column's value, unless that is null or empty, wherever the ``id`` is in ``rows``."""
+        """Wherever the ``id`` is in ``rows``, put this text in the column, unless its value is null or empty."""
         ids = DatabaseTable(self._database, self.layout.only(["id"]))
         stored, staged = (f'{alias}."id"' for alias in "ts")
         if not self.layout.key:

@@ -33,4 +33,5 @@ class Ledger(Table):
 
     def replace(self, rows: DataFrame) -> int:
         """Start anew from one row per file in the layout ``LEDGER``."""
-        return super().replace(rows.withColumns({name: F.lit(None) for name in MARKS.columns if name not in rows.columns}))
+        lacking = {name: F.lit(None) for name in MARKS.columns if name not in rows.columns}
+        return super().replace(rows.withColumns(lacking))

@@ -119,7 +119,8 @@ class Table:
 
     def superseded(self, keep_versions: int = 0) -> list[str]:
         """The folders that can be deleted without harm to the table or to so many versions before it."""
-        return [write.folder.uri if at is None else write.partitions[at].uri for write, at in self._unneeded(keep_versions)]
+        unneeded = self._unneeded(keep_versions)
+        return [(write.folder if each is None else write.partitions[each]).uri for write, each in unneeded]
 
     def read(self, with_origin: bool = False, partitions: Collection[int] | None = None) -> DataFrame:
         """The rows in the declared layout, and if asked the ``path`` and ``line_no`` that they came from."""
@@ -209,7 +210,7 @@ class Table:
         return self._write(rows.hint("rebalance"), f"merge-{chosen[-1].first_number}")
 
     def last_lines(self, lines: DataFrame | None = None) -> DataFrame:
-        """Per ``path``, or at least per path of these lines, the ``last_line_no`` from which the table has got a row."""
+        """Per ``path``, at least of these lines, the ``last_line_no`` from which the table has got a row."""
         traced = self.read(with_origin=True).where("path IS NOT NULL").selectExpr("path", "line_no AS last_line_no")
         marks = union_all([traced if lines is None else near(traced, lines, "path"), self._kept_marks().read()])
         return marks.groupBy("path").agg(F.max("last_line_no").alias("last_line_no"))
@@ -232,7 +233,7 @@ class Table:
         return list(self._known.values())
 
     def _current_writes(self, after_version: int = 0, at_version: float = math.inf) -> list[_Write]:
-        """The complete writes that may still hold rows, newest first. A compaction outdates every addition before it."""
+        """The complete writes that may still hold rows, newest first. A compaction outdates all earlier additions."""
         current, is_compacted, below = [], False, at_version + 1
         for write in reversed(self._writes()):
             is_due = after_version < write.first_number and write.number < below

@@ -158,7 +158,8 @@ class Archive:
         if counts["n_damaged"]:
             damaged = marks.where("error IS NOT NULL").select("path")
             lines = lookup(lines, damaged, ["path"], "left_anti", spread_by=["line_no"])
-            marks = marks.join(damaged, "path", "left_anti") if counts["n_inner_marks"] else marks.where("error IS NULL")
+            marks = marks.where("error IS NULL")
+            marks = marks.join(damaged, "path", "left_anti") if counts["n_inner_marks"] else marks
         return UnpackedFiles(endings, lines, marks, **counts)
 
     def restore(self, packed_files: DataFrame) -> None:

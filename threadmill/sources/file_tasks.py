@@ -95,7 +95,8 @@ class _Meter:
     """One task's counts, which it posts to the board now and then."""
 
     def __init__(self, board: Board | None):
-        self._board, self._counts, self._own_note, self._posted_at = board, np.zeros(3, np.int64), None, time.monotonic()
+        self._board, self._counts = board, np.zeros(3, np.int64)
+        self._own_note, self._posted_at = None, time.monotonic()
 
     def add(self, n_files: int, n_lines: int, n_bytes: int) -> None:
         self._counts += (n_files, n_lines, n_bytes)
