@@ -9,6 +9,7 @@ import pyarrow.parquet as pq
 import pytest
 from hypothesis import given, settings
 from hypothesis import strategies as st
+from pyspark.sql import functions as F
 
 from tests.helpers import comment, frame, packed, rows_of, write_files
 from tests.test_table import comments
@@ -119,6 +120,60 @@ def test_a_late_batch_of_a_watch_costs_as_much_as_an_early_one(spark, tmp_path,
     assert [table.read().count() for table in (warehouse.comments, warehouse.quarantine, warehouse.ledger)] == [9] * 3
 
 
+@pytest.fixture
+def listed(monkeypatch) -> list[str]:
+    """The folders that have been listed so far."""
+    names, uris = Folder.names, []
+    monkeypatch.setattr(Folder, "names", lambda folder: uris.append(folder.uri) or names(folder))
+    return uris
+
+
+def test_the_only_writer_lists_once_and_sees_other_writers_afterwards(spark, tmp_path, listed):
+    table = Warehouse(spark, str(tmp_path), keep_versions=0).comments
+    with table.as_only_writer():
+        table.append(comments(spark, "a00001"))
+        with table.as_only_writer():
+            table.upsert(frame(spark, COMMENTS, [{"id": "a00001", "score": 1}]))
+        with pytest.raises(Exception, match="stopped"):
+            table.append(comments(spark, "a00002").withColumn("body", F.raise_error("stopped")))
+        assert table.insert_new(comments(spark, "a00001", "a00003")) == 1
+    assert listed.count(table.folder.uri) == 1
+
+    Warehouse(spark, str(tmp_path)).comments.append(comments(spark, "a00004"))
+    assert rows_of(table.read(), "id", "score") == [("a00001", 1), ("a00003", None), ("a00004", None)]
+
+
+@pytest.mark.parametrize("keep_versions", [None, 1])
+def test_a_new_reader_looks_into_few_of_many_updates(spark, tmp_path, monkeypatch, listed, keep_versions):
+    monkeypatch.setattr(table_module, "MOST_SMALL_WRITES", 2)
+    source, root = str(tmp_path / "source"), str(tmp_path / "warehouse")
+    comments(spark, "a00001", "b00001", "c00001", "d00001").withColumn("note", F.col("id")).write.parquet(source)
+    table = Warehouse(spark, root, keep_versions=keep_versions).comments
+    table.clone([source])
+    for score in range(8):
+        table.upsert(frame(spark, COMMENTS, [{"id": "abc"[score % 3] + "00001", "score": score}]))
+        table.merge_small_writes()
+
+    listed.clear()
+    locations = Warehouse(spark, root).comments.locations()
+    assert len(listed) == 3 and table.last_label() is None
+    assert rows_of(spark.read.parquet(*locations, recursiveFileLookup=True), "note", "score") == [
+        ("a00001", 6), ("b00001", 7), ("c00001", 5), ("d00001", None)
+    ]
+
+
+def test_large_updates_are_merged_only_once_most_of_them_is_outdated(spark, warehouse, monkeypatch):
+    monkeypatch.setattr(table_module, "MOST_SMALL_WRITES", 2)
+    monkeypatch.setattr(table_module, "SMALL_WRITE_BYTES", 0)
+    monkeypatch.setattr(Folder, "n_bytes", lambda folder: 1 << 30)
+    table, n_rewritten = warehouse.comments, []
+    for each in "abccc":
+        table.upsert(comments(spark, f"{each}00001"))
+        n_rewritten.append(table.merge_small_writes())
+    assert n_rewritten == [0, 0, 0, 0, 1]
+    assert [Path(uri).name for uri in table.locations()] == ["00000001-update", "00000002-update", "00000006-update-3"]
+
+
 @pytest.mark.parametrize("keep_versions", [0, 1])
 def test_repeated_upserts_use_bounded_disk(spark, tmp_path, keep_versions):
     table, n_files = Warehouse(spark, str(tmp_path), keep_versions=keep_versions).comments, []

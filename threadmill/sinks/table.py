@@ -5,6 +5,7 @@ from __future__ import annotations
 import math
 import re
 from collections.abc import Callable, Collection, Iterator, Sequence
+from contextlib import contextmanager
 from functools import cached_property
 from itertools import takewhile
 
@@ -46,7 +47,7 @@ class _Write:
     def __init__(self, table: Folder, name: re.Match):
         self.folder, self.number, self.action, self.label = table / name[0], int(name[1]), name[2], name[3]
         self.adds_rows = self.action in ("append", "merge")
-        self.first_number = int(self.label) if self.action == "merge" else self.number
+        self.first_number = int(self.label) if self.label and self.action in ("merge", "update") else self.number
         self._was_complete = False
 
     def is_complete(self) -> bool:
@@ -74,9 +75,9 @@ class Table:
     """A folder with one numbered sub-folder of Parquet files per write.
 
     The table is its last ``replace`` plus the folders after it, of which an ``append`` adds rows, a
-    ``merge`` stands in for a run of appends, and an ``update`` for the partitions that it holds. A folder
-    counts only once Spark has marked it complete. So a job that stops in mid-write leaves the earlier
-    table readable, and a table can be rewritten from itself. One writer at a time.
+    ``merge`` stands in for a run of appends, and an ``update`` for the partitions that it holds, or for a
+    run of updates. A folder counts only once Spark has marked it complete. So a job that stops in mid-write
+    leaves the earlier table readable, and a table can be rewritten from itself. One writer at a time.
 
     Nothing is deleted unless ``keep_versions`` is given. Then each write removes the folders that this
     very object has written and that neither the table nor so many versions before it need, which are
@@ -92,6 +93,17 @@ class Table:
         self._keep_versions = keep_versions
         self._known: dict[str, _Write] = {}
         self._made_here: set[str] = set()
+        self._noted: list[_Write] | None = None
+
+    @contextmanager
+    def as_only_writer(self) -> Iterator[None]:
+        """For a block in which nothing else writes to the table: its folder is listed once, not for every read."""
+        is_nested, self._noted = self._noted is not None, self._writes()
+        try:
+            yield
+        finally:
+            if not is_nested:
+                self._noted = None
 
     def create(self) -> None:
         """Create the table, empty, unless it exists."""
@@ -153,7 +165,7 @@ class Table:
 
     def last_label(self) -> str | None:
         """The label of the last complete write, merges aside."""
-        own = (write for write in reversed(self._writes()) if write.action != "merge")
+        own = (write for write in reversed(self._writes()) if write.first_number == write.number)
         return next((write.label for write in own if write.is_complete()), None)
 
     def replace(self, rows: DataFrame) -> int:
@@ -192,22 +204,16 @@ class Table:
         return self._write(fold(self.read_for_rewrite(touched)), "compact")
 
     def merge_small_writes(self) -> int:
-        """If many small additions have piled up, rewrite them as one. Returns the number of rows rewritten.
+        """If many additions or updates have piled up, rewrite them as one. Returns the number of rows rewritten.
 
-        An earlier one joins them only while it is small or at most twice their size. So a table that
-        grows by many batches keeps few folders, and each row is rewritten only logarithmically often.
+        So a reader has few folders to look into, however many batches the table has had.
         """
-        additions = list(takewhile(lambda write: write.adds_rows, self._current_writes()))
-        chosen, n_bytes = [], 0
-        for write in additions if len(additions) > MOST_SMALL_WRITES else ():
-            if write.n_bytes > min(max(SMALL_WRITE_BYTES, 2 * n_bytes), _LARGEST_MERGE_BYTES - n_bytes):
-                break
-            chosen.append(write)
-            n_bytes += write.n_bytes
-        if len(chosen) <= MOST_SMALL_WRITES:
-            return 0
-        rows = self.written_since(chosen[-1].first_number - 1)
-        return self._write(rows.hint("rebalance"), f"merge-{chosen[-1].first_number}")
+        current = self._current_writes()
+        additions = list(takewhile(lambda write: write.adds_rows, current))
+        if len(additions) > MOST_SMALL_WRITES:
+            return self._merge_additions(additions)
+        updates = list(takewhile(lambda write: write.action == "update", current))
+        return self._merge_updates(updates) if len(updates) > MOST_SMALL_WRITES else 0
 
     def last_lines(self, lines: DataFrame | None = None) -> DataFrame:
         """Per ``path``, at least of these lines, the ``last_line_no`` from which the table has got a row."""
@@ -227,7 +233,35 @@ class Table:
         """``row_count``, ``n_bytes`` and ``gib``."""
         return parquet_stats(self._spark, self.locations()).first()
 
+    def _merge_additions(self, additions: list[_Write]) -> int:
+        """An earlier one joins only while it is small or at most twice the rest, so a row is rarely rewritten."""
+        chosen, n_bytes = [], 0
+        for write in additions:
+            if write.n_bytes > min(max(SMALL_WRITE_BYTES, 2 * n_bytes), _LARGEST_MERGE_BYTES - n_bytes):
+                break
+            chosen.append(write)
+            n_bytes += write.n_bytes
+        if len(chosen) <= MOST_SMALL_WRITES:
+            return 0
+        rows = self.written_since(chosen[-1].first_number - 1)
+        return self._write(rows.hint("rebalance"), f"merge-{chosen[-1].first_number}")
+
+    def _merge_updates(self, updates: list[_Write]) -> int:
+        """Take the longest run of which little, or a third at most, is still in use, since only that is copied."""
+        holdings, n_chosen, n_bytes, bytes_in_use = self._holdings(), 0, 0, 0
+        for n_seen, write in enumerate(updates, 1):
+            n_bytes += write.n_bytes
+            bytes_in_use += write.n_bytes if holdings[write] else 0
+            if bytes_in_use <= max(SMALL_WRITE_BYTES, n_bytes // 3):
+                n_chosen = n_seen
+        if n_chosen <= MOST_SMALL_WRITES:
+            return 0
+        touched = {each for write in updates[:n_chosen] for each in holdings[write]}
+        return self._write(self.read_for_rewrite(touched), f"update-{updates[n_chosen - 1].first_number}")
+
     def _writes(self) -> list[_Write]:
+        if (noted := self._noted) is not None:
+            return list(noted)
         named = filter(None, map(_WRITE_NAME.fullmatch, self.folder.names()))
         self._known = {name[0]: self._known.get(name[0]) or _Write(self.folder, name) for name in named}
         return list(self._known.values())
@@ -282,6 +316,8 @@ class Table:
                 file_system, path = own_folder.on_jvm()
                 file_system.delete(path, True)
                 self._made_here.discard(own_folder.uri)
+                if partition is None and self._noted is not None:
+                    self._noted.remove(write)
 
     def _is_all_partitioned(self) -> bool:
         return bool(self.layout.partition) and all(write.partitions is not None for write in self._current_writes())
@@ -299,7 +335,13 @@ class Table:
         return Table(self.folder / LINE_MARKS.name, LINE_MARKS)
 
     def _next_write(self, action: str) -> Folder:
-        return self.folder / f"{self.version() + 1:08d}-{action}"
+        name = _WRITE_NAME.fullmatch(f"{self.version() + 1:08d}-{action}")
+        if name is None:
+            raise ValueError(f"a label may have only letters, digits and underscores: {action!r}")
+        write = self._known[name[0]] = _Write(self.folder, name)
+        if self._noted is not None:
+            self._noted.append(write)
+        return write.folder
 
     def _write(self, rows: DataFrame, action: str) -> int:
         columns = [f"CAST({name} AS {sql_type}) AS {name}" for name, sql_type in self.layout.types.items()]

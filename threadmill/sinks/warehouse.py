@@ -3,6 +3,8 @@
 from __future__ import annotations
 
 import logging
+from collections.abc import Iterator
+from contextlib import ExitStack, contextmanager
 from dataclasses import replace
 from functools import partial
 
@@ -63,6 +65,14 @@ class Warehouse:
         targets = () if self.database else (self.submissions, self.comments, self.summary)
         return [*targets, self.ledger, self.quarantine, self.failed_files, *self.receipts.values()]
 
+    @contextmanager
+    def as_only_writer(self) -> Iterator[None]:
+        """For a block in which nothing else writes to the loaded tables: each one's folder is listed once."""
+        with ExitStack() as blocks:
+            for table in self.loaded_tables():
+                blocks.enter_context(table.as_only_writer())
+            yield
+
     def merge_small_writes(self) -> None:
         """Keep the cost of a commit from growing with the number of commits before it."""
         concurrently(self.spark, {table.layout.name: table.merge_small_writes for table in self.loaded_tables()})
