@@ -32,7 +32,7 @@ from threadmill.plans.archive_load import file_outcomes, ingest_archive
 from threadmill.sources import file_tasks
 from threadmill.sources.archive import SavedFiles
 from threadmill.sources.file_tasks import line_blocks, unpack
-from threadmill.streaming.archive_watch import ingest_stream
+from threadmill.streaming.archive_watch import ingest_stream, refresh_stream
 from threadmill.workspace import Scratch
 
 SCIENCE = ["science"]
@@ -136,6 +136,17 @@ def test_stream_goes_by_arrival(spark, data_dir):
     assert_matches(ingest_stream(spark, data_dir), expected)
 
 
+def test_a_refreshing_stream_keeps_the_latest_crawl(spark, data_dir, monkeypatch):
+    monkeypatch.setattr("threadmill.sinks.table.MOST_SMALL_WRITES", 1)
+    files = sorted(plain_python.dump_files(data_dir), key=lambda file: (file.arrived_at, file.path))
+    posts = {(row["kind"], row["id"]): row for row in plain_python.stored_posts(data_dir)}
+    for row in plain_python.loadable_rows(data_dir, [line for file in files for line in file.lines]):
+        held = posts.get((row["kind"], row["id"]), {})
+        if held.get("retrieved_on") is None or row["retrieved_on"] > held["retrieved_on"]:
+            posts[row["kind"], row["id"]] = row | {"subreddit_id": held.get("subreddit_id")}
+    assert_matches(refresh_stream(spark, data_dir, waves=3), list(posts.values()))
+
+
 def test_a_huge_file_is_unpacked_once_and_decoded_by_many_tasks_without_a_shuffle(spark, tmp_path, configure):
     configure("parquet.block.size", "100000")
     configure("spark.sql.files.maxPartitionBytes", "100000")

@@ -11,8 +11,8 @@ from pyspark.sql.streaming import StreamingQuery
 from threadmill.layouts import COMMENTS, FAILED_FILES, SUBMISSIONS
 from threadmill.operators.progress import unfinished_files
 from threadmill.plans.archive_load import load_files
-from threadmill.plans.loader import Loader
-from threadmill.plans.results import Additions
+from threadmill.plans.loader import Loader, LoadOptions
+from threadmill.plans.results import Additions, all_posts
 from threadmill.sources.archive import Archive
 from threadmill.sources.dataset import Dataset
 from threadmill.sources.file_tasks import UNREADABLE
@@ -33,7 +33,8 @@ class ArchiveWatch:
     the stream has no state that could expire, and a batch that runs again adds nothing.
 
     A batch appends to the ledger and to the tables, whose small writes are merged as they pile up. So it
-    costs the same however many batches came before it.
+    costs the same however many batches came before it. That also holds for a loader that updates rows, whose
+    ``on_conflict`` then decides among the copies, in the order of their arrival.
     """
 
     def __init__(self, archive: Archive, loader: Loader, arrivals: DataFrame | None = None):
@@ -91,13 +92,32 @@ def in_order_of_arrival(packed_files: DataFrame, waves: int) -> list[DataFrame]:
     return [packed_files.where((arrived > after) & (arrived <= until)) for after, until in pairwise(bounds)]
 
 
+def _watch_waves_land(data: Dataset, loader: Loader, waves: int) -> None:
+    """Let the packed dumps land in a new archive, and start the watch anew after each wave."""
+    spark = loader.warehouse.spark
+    archive = Archive(spark, new_folder(spark, "archive").uri)
+    watch = ArchiveWatch(archive, loader, arrivals=data.archive_files)
+    for wave in in_order_of_arrival(data.archive_files, waves):
+        archive.restore(wave)
+        watch.start().awaitTermination()
+
+
 def ingest_stream(spark: SparkSession, data_dir: str) -> DataFrame:
     """Let the packed dumps land in two waves, with a restart between them, and return a line for each added row."""
     data = Dataset(spark, data_dir)
-    warehouse, archive = data.working_copy(SUBMISSIONS, COMMENTS), Archive(spark, new_folder(spark, "archive").uri)
+    warehouse = data.working_copy(SUBMISSIONS, COMMENTS)
     additions = Additions(warehouse)
-    watch = ArchiveWatch(archive, Loader(warehouse, data.allow_list), arrivals=data.archive_files)
-    for wave in in_order_of_arrival(data.archive_files, waves=2):
-        archive.restore(wave)
-        watch.start().awaitTermination()
+    _watch_waves_land(data, Loader(warehouse, data.allow_list), waves=2)
     return additions.receipt()
+
+
+def refresh_stream(spark: SparkSession, data_dir: str, waves: int = 2) -> DataFrame:
+    """Keep both tables at the latest crawl of every post while the packed dumps land, and return them.
+
+    An old dump that lands late overwrites nothing. Among crawls of the same second, the stored row stays,
+    else the first to arrive, so the result does not depend on the number of ``waves``.
+    """
+    data = Dataset(spark, data_dir)
+    warehouse = data.working_copy(SUBMISSIONS, COMMENTS, keep_versions=1)
+    _watch_waves_land(data, Loader(warehouse, data.allow_list, LoadOptions(on_conflict="newest")), waves)
+    return all_posts(warehouse)
