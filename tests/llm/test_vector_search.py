@@ -9,11 +9,12 @@ import pyarrow as pa
 import pytest
 from pyspark.sql import functions as F
 
-from tests.helpers import rows_of
+from tests.helpers import assert_same_rows, duckdb_over, rows_of
 from tests.llm.corpora import read_rows
 from threadmill.llm import vector_search
 from threadmill.llm.queries import best_matches
-from threadmill.llm.vector_search import Shard, VectorFile, fixed_point
+from threadmill.llm.vector_search import BlockSearch, Shard, VectorFile, fixed_point
+from threadmill.sql_definitions import sql_definition
 
 
 def by_scoring_all(vectors: dict, queries: dict, k: int, skip_own: bool = True) -> list[tuple]:
@@ -38,11 +39,13 @@ def test_the_query_equals_scoring_all(spark, large_dir):
     found = best_matches(spark, large_dir)
     assert found.dtypes == [("query_id", "bigint"), ("rank", "int"), ("vec_id", "bigint"), ("score", "bigint")]
     assert rows_of(found) == by_scoring_all(vectors, {n: vectors[n] for n in vectors if n % 50 == 0}, 5)
+    assert_same_rows(found.collect(), duckdb_over(large_dir).sql(sql_definition(best_matches)).fetchall())
 
 
 @pytest.mark.parametrize(("bits", "skip_own"), [(1, True), (8, False)])
-def test_many_tiles_with_ties_copies_and_uneven_lengths(spark, tmp_path, monkeypatch, bits, skip_own):
+def test_many_shards_and_scans_with_ties_copies_and_uneven_lengths(spark, tmp_path, monkeypatch, bits, skip_own):
     monkeypatch.setattr(vector_search, "MOST_COMPONENTS", 300)
+    monkeypatch.setattr(vector_search, "BLOCKS_PER_SCAN", 3)
     dice = random.Random(bits)
     vectors = {n: [dice.randint(-3, 3) for _ in range(dice.choice([5, 5, 2, 0]))] for n in range(-50, 200)}
     vectors |= {n: [3, -3, 3, 0, 1] for n in range(200, 320)}
@@ -74,6 +77,26 @@ def test_few_exact_vectors_are_read():
     assert sum(n_read) < 0.005 * 50 * len(ids)
 
 
+def test_later_shards_read_fewer_exact_vectors_and_still_win_ties():
+    class Counting:
+        def __init__(self, vectors: np.ndarray):
+            self.vectors, self.n_read = vectors, 0
+
+        def __getitem__(self, rows):
+            self.n_read += len(rows)
+            return self.vectors[rows]
+
+    exact = np.random.default_rng(2).normal(0, 32, (4000, 16)).astype(np.int16)
+    exact[:400] = exact[-400:]
+    search, counters = BlockSearch(np.arange(20), exact[:20], 5, True), []
+    for ids in np.split(np.arange(len(exact)), 10)[::-1]:
+        counters.append(Counting(exact[ids]))
+        search.visit(replace(Shard.of(ids, exact[ids], 64), exact=counters[-1]))
+    expected = by_scoring_all(dict(enumerate(exact.tolist())), dict(enumerate(exact[:20].tolist())), 5)
+    assert search.best.tolist() == [[query_id, vec_id, score] for query_id, _, vec_id, score in expected]
+    assert counters[-2].n_read < counters[0].n_read / 3
+
+
 def test_odd_rows_take_no_part_and_few_candidates_are_all_returned(spark):
     rows = [(1, [0.5, -0.001]), (2, [1.0, 1.0]), (2, [1.0, 1.0]), (3, [2.0, 0.0]), (3, [0.0, 0.0]), (None, [9.0, 9.0])]
     rows += [(4, None), (5, [1.0, None]), (6, [math.nan, 1.0]), (7, [1.0, -math.inf])]

@@ -5,28 +5,36 @@ keeps, beside the exact vectors, the cell of every component. Scanning the cells
 both sides. Exact vectors are then read, the most promising first, until no bound can beat the k-th
 score. With the negative score as distance, that is the order of the lower bounds.
 
-Queries go to the shards in blocks, and only k results per query leave a shard.
+Queries are broadcast a few blocks at a time, and the index is scanned where it lies. A task carries each
+query's k-th score from shard to shard, so that ever fewer exact vectors are read, and sends on k results.
 """
 
 from __future__ import annotations
 
 import math
-from collections.abc import Iterator
+from collections.abc import Iterable, Iterator
 from dataclasses import dataclass
+from functools import partial
 
 import numpy as np
 import pyarrow as pa
+from pyspark import Broadcast
 from pyspark.sql import Column, DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
 from threadmill.llm.arrays import owners, places
 from threadmill.llm.frames import Steps, keep, write_table
+from threadmill.operators.keys import union_all
+from threadmill.operators.skew import spread
 from threadmill.workspace import new_folder
 
 # A shard or a block of queries has about this many components at most, and a shard no fewer without need.
 MOST_COMPONENTS = 1 << 21
 _FEWEST_COMPONENTS = 1 << 16
 
+# One scan of the index serves this many blocks, which bounds the broadcast.
+BLOCKS_PER_SCAN = 8
+
 _BOUNDS_AT_ONCE = 1 << 21
 
 _VECTORS = "ids binary, exact binary, number_type string"
@@ -79,20 +87,27 @@ class VectorFile:
         """
         if k < 1:
             raise ValueError("k must be positive")
-        (last_shard,) = self.shards.agg(F.max("shard")).first()
         with Steps(queries.sparkSession) as steps:
             rows, n_components = _distinct(queries, steps)
             n_blocks = n_components // MOST_COMPONENTS + 1
             by_block = rows.withColumn("block", _lot(n_blocks)).groupBy("block")
-            blocks = by_block.applyInArrow(_pack_block, f"block int, {_VECTORS}")
-            tiles = (
-                self.shards.withColumn("block", _each_up_to(n_blocks - 1))
-                .groupBy("shard", "block")
-                .cogroup(blocks.withColumn("shard", _each_up_to(last_shard or 0)).groupBy("shard", "block"))
-            )
-            found = tiles.applyInArrow(lambda shard, block: _search_tile(shard, block, k, skip_own), _FOUND)
-            rank = F.row_number().over(Window.partitionBy("query_id").orderBy(F.desc("score"), "vec_id"))
-            return keep(found.select("query_id", rank.alias("rank"), "vec_id", "score").where(F.col("rank") <= k))
+            blocks = steps.save(by_block.applyInArrow(_pack_block, f"block int, {_VECTORS}"))
+            scans = [
+                self._scan(blocks.where(F.col("block").between(first, first + BLOCKS_PER_SCAN - 1)), k, skip_own, steps)
+                for first in range(0, n_blocks, BLOCKS_PER_SCAN)
+            ]
+            return keep(union_all(scans))
+
+    def _scan(self, blocks: DataFrame, k: int, skip_own: bool, steps: Steps) -> DataFrame:
+        """The results of a few blocks. They are saved, so no lost task needs the broadcast again."""
+        shared = blocks.sparkSession.sparkContext.broadcast(blocks.toArrow().to_pylist())
+        search = partial(_search_shards, blocks=shared, k=k, skip_own=skip_own)
+        found = spread(self.shards, "shard").mapInArrow(search, _FOUND)
+        rank = F.row_number().over(Window.partitionBy("query_id").orderBy(F.desc("score"), "vec_id"))
+        try:
+            return steps.save(found.select("query_id", rank.alias("rank"), "vec_id", "score").where(F.col("rank") <= k))
+        finally:
+            shared.destroy()
 
 
 def _distinct(vectors: DataFrame, steps: Steps) -> tuple[DataFrame, int]:
@@ -142,11 +157,31 @@ def _approximate(rows: pa.Table, n_cells: int) -> pa.Table:
     return pa.table({"shard": rows["shard"][:1]} | _packed(shard.ids, shard.exact) | grid)
 
 
-def _search_tile(shard_rows: pa.Table, block_rows: pa.Table, k: int, skip_own: bool) -> pa.Table:
-    found = []
-    for shard, block in zip(shard_rows.to_pylist(), block_rows.to_pylist()):
-        found += Shard.of_row(shard).search(*_unpacked(block), k, skip_own)
-    return pa.table(list(np.array(found, np.int64).reshape(-1, 3).T), ["query_id", "vec_id", "score"])
+def _search_shards(
+    batches: Iterable[pa.RecordBatch], blocks: Broadcast, k: int, skip_own: bool
+) -> Iterator[pa.RecordBatch]:
+    searches = [BlockSearch(*_unpacked(block), k, skip_own) for block in blocks.value]
+    for shard in (Shard.of_row(row) for batch in batches for row in batch.to_pylist()):
+        for search in searches:
+            search.visit(shard)
+    for search in searches:
+        yield pa.record_batch(list(search.best.T), ["query_id", "vec_id", "score"])
+
+
+class BlockSearch:
+    """The ``best`` rows of query id, vector id and score that a block of queries has found in the shards so far."""
+
+    def __init__(self, query_ids: np.ndarray, queries: np.ndarray, k: int, skip_own: bool):
+        self._query_ids, self._queries, self._k, self._skip_own = query_ids, queries, k, skip_own
+        self._kth_scores: dict[int, int] = {}
+        self.best = np.empty((0, 3), np.int64)
+
+    def visit(self, shard: Shard) -> None:
+        found = shard.search(self._query_ids, self._queries, self._k, self._skip_own, self._kth_scores)
+        rows = np.vstack([self.best, np.fromiter(found, (np.int64, 3))])
+        rows = rows[np.lexsort((rows[:, 1], ~rows[:, 2], rows[:, 0]))]
+        ranks = np.arange(1, len(rows) + 1) - np.searchsorted(rows[:, 0], rows[:, 0])
+        self.best, self._kth_scores = rows[ranks <= self._k], dict(rows[ranks == self._k, ::2].tolist())
 
 
 @dataclass(frozen=True)
@@ -173,16 +208,22 @@ class Shard:
         lows, highs = (np.frombuffer(row[name], exact.dtype).reshape(-1, exact.shape[1]) for name in ("lows", "highs"))
         return cls(ids, exact, np.frombuffer(row["cells"], np.uint8).reshape(exact.shape), lows, highs)
 
-    def search(self, query_ids: np.ndarray, queries: np.ndarray, k: int, skip_own: bool) -> Iterator[tuple]:
-        """The query's id, the vector's id and the score of each query's best ``k``."""
-        width = self.cells.shape[1]
+    def search(
+        self, query_ids: np.ndarray, queries: np.ndarray, k: int, skip_own: bool, to_reach: dict[int, int] | None = None
+    ) -> Iterator[tuple]:
+        """The query's id, the vector's id and the score of each query's best ``k``.
+
+        If a query has a score ``to_reach``, the vectors whose bounds fall short of it take no part.
+        """
+        width, to_reach = self.cells.shape[1], to_reach or {}
         queries = np.pad(queries[:, :width], [(0, 0), (0, max(width - queries.shape[1], 0))])
         queries = queries.astype(self._exact_type(queries))
         for query_id, query, (least, most) in zip(query_ids.tolist(), queries, self._doubled_bounds(queries)):
             own = np.searchsorted(self.ids, query_id)
             if skip_own and own < len(self.ids) and self.ids[own] == query_id:
                 least[own] = most[own] = -np.inf
-            for row, score in zip(*self._read_until_certain(query, least, most, k)):
+            needed = 2 * to_reach[query_id] if query_id in to_reach else _kth_highest(least, k)
+            for row, score in zip(*self._read_until_certain(query, most, needed, k)):
                 yield query_id, int(self.ids[row]), int(score)
 
     def _exact_type(self, queries: np.ndarray) -> type:
@@ -202,10 +243,10 @@ class Shard:
             yield from zip(middle - slack, middle + slack)
 
     def _read_until_certain(
-        self, query: np.ndarray, least: np.ndarray, most: np.ndarray, k: int
+        self, query: np.ndarray, most: np.ndarray, needed: float, k: int
     ) -> tuple[np.ndarray, np.ndarray]:
         """The best rows and their scores. Each reading takes as many exact vectors as all before it."""
-        hopeful = np.flatnonzero(most >= _kth_highest(least, k))
+        hopeful = np.flatnonzero(most >= needed)
         hopeful = hopeful[most[hopeful] > -np.inf]
         queue, scores = hopeful[np.argsort(-most[hopeful], kind="stable")], query[:0]
         while len(due := queue[len(scores) : max(2 * len(scores), k)]):
