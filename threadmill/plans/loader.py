@@ -29,6 +29,7 @@ from threadmill.records import FORMATS
 from threadmill.sinks.database import DatabaseTable
 from threadmill.sinks.table import Table
 from threadmill.sinks.warehouse import Warehouse
+from threadmill.sources.live_counts import reporting_tasks
 from threadmill.workspace import Scratch, concurrently
 
 log = logging.getLogger(__name__)
@@ -65,7 +66,7 @@ class LoadOptions:
         A stage is committed after every so many marks inside files, by default two per core, and at its end.
         Files that may be refused are committed whole.
     report_seconds
-        How often the lines are logged that the tasks have unpacked so far.
+        How often it is logged how many lines have been unpacked so far, and how far decoding has got.
     max_lines_per_file
         Give a run a quota: it advances each file by at most this many line numbers.
     ignore_unknown_fields
@@ -180,13 +181,14 @@ class Loader:
         """Validate and convert the lines. The batch can be read until the ``with`` block ends."""
         started = time.monotonic()
         with Scratch(self.warehouse.spark, "staged") as scratch:
-            staged, counts = scratch.save_measured(
-                self._screened(lines),
-                processed=F.count("*"),
-                kept=F.count_if("loadable"),
-                rejected=F.count_if("rejected"),
-                kinds=F.collect_set(F.when(F.col("loadable"), F.col("kind"))),
-            )
+            with reporting_tasks(self.warehouse.spark, "decoding", self.options.report_seconds):
+                staged, counts = scratch.save_measured(
+                    self._screened(lines),
+                    processed=F.count("*"),
+                    kept=F.count_if("loadable"),
+                    rejected=F.count_if("rejected"),
+                    kinds=F.collect_set(F.when(F.col("loadable"), F.col("kind"))),
+                )
             kinds_with_rows, refused_files = counts.pop("kinds"), None
             if counts["rejected"] and self.options.on_error == "fail":
                 first = quarantine_rows(staged).select(*ORIGIN, "field", "reason").orderBy(*ORIGIN, "field").first()

@@ -1,7 +1,8 @@
-"""Log how far the tasks that unpack files have got, while they are still running.
+"""Log how far the long steps of a load have got, while they are still running.
 
 Spark hands over a task's metrics and accumulators when it ends, which for one huge file is after hours.
-So each task posts its counts in the shared folder, and a thread here adds them up.
+So each task that unpacks posts its counts in the shared folder, and a thread here adds them up. Decoding
+has many short tasks that never leave the JVM, so there the finished ones are counted.
 """
 
 from __future__ import annotations
@@ -9,23 +10,54 @@ from __future__ import annotations
 import logging
 import threading
 import time
-from collections.abc import Iterator
-from contextlib import contextmanager
+import uuid
+from collections.abc import Callable, Iterator
+from contextlib import AbstractContextManager, contextmanager, nullcontext
+from functools import partial
+
+from pyspark import StatusTracker
+from pyspark.sql import SparkSession
 
 from threadmill.operators.audit import GIB
 from threadmill.sources.file_tasks import Board
 
 log = logging.getLogger(__name__)
 
+_JOB_GROUP = "spark.jobGroup.id"
 
-@contextmanager
-def reporting(board: Board | None, n_files: int) -> Iterator[None]:
+
+def reporting(board: Board | None, n_files: int) -> AbstractContextManager[None]:
     """Within the block, log the board's totals as often as tasks post to it."""
-    if board is None:
-        yield
-        return
-    ended = threading.Event()
-    reporter = threading.Thread(target=_report, args=(board, n_files, ended), daemon=True)
+    return _every(board.seconds, partial(_log_counts, board, n_files)) if board else nullcontext()
+
+
+@contextmanager
+def reporting_tasks(spark: SparkSession, step: str, seconds: float) -> Iterator[None]:
+    """Within the block, log this often how many tasks of its running jobs have ended, and when the rest may.
+
+    A job group of the caller, by which a stream cancels its work, is kept, and all running jobs in it count.
+    """
+    context = spark.sparkContext
+    given = context.getLocalProperty(_JOB_GROUP)
+    group = given or f"{step}-{uuid.uuid4().hex}"
+    context.setLocalProperty(_JOB_GROUP, group)
+    try:
+        with _every(seconds, partial(_log_tasks, context.statusTracker(), group, step)):
+            yield
+    finally:
+        context.setLocalProperty(_JOB_GROUP, given)
+
+
+@contextmanager
+def _every(seconds: float, report: Callable[[float], None]) -> Iterator[None]:
+    """Until the block ends, have a thread call ``report`` with the seconds since it began."""
+    started, ended = time.monotonic(), threading.Event()
+
+    def repeat() -> None:
+        while not ended.wait(seconds):
+            report(time.monotonic() - started)
+
+    reporter = threading.Thread(target=repeat, daemon=True)
     reporter.start()
     try:
         yield
@@ -34,14 +66,21 @@ def reporting(board: Board | None, n_files: int) -> Iterator[None]:
         reporter.join()
 
 
-def _report(board: Board, n_files: int, ended: threading.Event) -> None:
-    started = time.monotonic()
-    while not ended.wait(board.seconds):
-        try:
-            n_finished, n_lines, n_bytes = board.totals()
-        except OSError as error:
-            log.warning("the counts of the running tasks cannot be read: %s", error)
-            continue
-        elapsed = time.monotonic() - started
-        message = "unpacked %d lines (%.2f GiB) and finished %d of %d files in %.1f s, %.0f lines a second"
-        log.info(message, n_lines, n_bytes / GIB, n_finished, n_files, elapsed, n_lines / elapsed)
+def _log_counts(board: Board, n_files: int, elapsed: float) -> None:
+    try:
+        n_finished, n_lines, n_bytes = board.totals()
+    except OSError as error:
+        log.warning("the counts of the running tasks cannot be read: %s", error)
+        return
+    message = "unpacked %d lines (%.2f GiB) and finished %d of %d files in %.1f s, %.0f lines a second"
+    log.info(message, n_lines, n_bytes / GIB, n_finished, n_files, elapsed, n_lines / elapsed)
+
+
+def _log_tasks(tracker: StatusTracker, group: str, step: str, elapsed: float) -> None:
+    jobs = map(tracker.getJobInfo, set(tracker.getActiveJobsIds()) & set(tracker.getJobIdsForGroup(group)))
+    running = {each for job in jobs if job for each in job.stageIds} & set(tracker.getActiveStageIds())
+    stages = list(filter(None, map(tracker.getStageInfo, running)))
+    n_ended, n_tasks = sum(stage.numCompletedTasks for stage in stages), sum(stage.numTasks for stage in stages)
+    if n_tasks:
+        outlook = f", about {elapsed * (n_tasks - n_ended) / n_ended:.0f} s to go" if n_ended else ""
+        log.info("%s has finished %d of %d tasks in %.1f s%s", step, n_ended, n_tasks, elapsed, outlook)
