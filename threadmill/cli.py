@@ -17,11 +17,12 @@ from pyspark.sql import DataFrame
 from threadmill import analytics, models, plans, quality, streaming
 from threadmill.config import LoadConfig
 from threadmill.operators.allow_list import AllowList
+from threadmill.plans.large_files import verified_copy
 from threadmill.plans.loader import Loader
 from threadmill.plans.repairs import replay
 from threadmill.session import build_session
 from threadmill.sinks.warehouse import Warehouse
-from threadmill.sources.archive import Archive
+from threadmill.sources.archive import FRAME_BYTES, Archive
 from threadmill.sources.progress_file import read_progress_file
 from threadmill.streaming.archive_watch import ArchiveWatch
 from threadmill.workspace import temporary_results
@@ -82,6 +83,18 @@ def _superseded(arguments: argparse.Namespace) -> None:
         sys.stdout.writelines(f"{uri}\n" for uri in table.superseded(config.keep_versions or 0))
 
 
+def _reframe(arguments: argparse.Namespace) -> None:
+    """Copy an archive into short zstd frames, so that many tasks can share each of its files."""
+    spark = build_session(arguments.master)
+    archive, target = Archive(spark, arguments.archive), Archive(spark, arguments.target)
+    with temporary_results():
+        copies = verified_copy(archive, target, arguments.frame_bytes)
+        for failure in copies.where("error IS NOT NULL").toLocalIterator():
+            log.warning("%s has no sound copy: %s", failure.path, failure.error)
+        totals = copies.selectExpr("count_if(error IS NULL) AS copied", "count(error) AS failed").first()
+    print(json.dumps(totals.asDict()))
+
+
 def _run(arguments: argparse.Namespace) -> None:
     """Run a ready-made job."""
     with temporary_results():
@@ -120,6 +133,10 @@ def _parser() -> argparse.ArgumentParser:
     watch.add_argument("--interval", help='keep looking this often, such as "1 minute"; by default stop when idle')
     watch.add_argument("--files-per-batch", type=int)
     adopt.add_argument("progress", help="the progress file")
+    reframe = add(_reframe)
+    reframe.add_argument("archive")
+    reframe.add_argument("target", help="the folder for the copies; files that it already has are skipped")
+    reframe.add_argument("--frame-bytes", type=int, default=FRAME_BYTES, help="the unpacked bytes in each frame")
     run.add_argument("job", choices=ready_made_jobs(), metavar="job")
     run.add_argument("data_dir", help="a folder of Parquet tables, or a warehouse")
     run.add_argument("--output", help="a new folder for the whole result; by default its first rows are shown")

@@ -29,6 +29,7 @@ from threadmill.records import FORMATS
 from threadmill.sinks.database import DatabaseTable
 from threadmill.sinks.table import Table
 from threadmill.sinks.warehouse import Warehouse
+from threadmill.sources.file_tasks import PART_BYTES
 from threadmill.sources.live_counts import reporting_tasks
 from threadmill.workspace import Scratch, concurrently
 
@@ -60,6 +61,8 @@ class LoadOptions:
         Record for each id of a commit whether it was new, before it is written. Implies ``skip_existing``.
     stage_bytes
         An archive is unpacked in stages of about this many packed bytes, each while the one before is loaded.
+    part_bytes
+        A large file of several zstd frames is unpacked by many tasks, in parts of about this many packed bytes.
     lines_per_mark
         A file has a mark, at which its progress is logged and can be saved, after every so many lines.
     marks_per_commit
@@ -88,6 +91,7 @@ class LoadOptions:
     marks_per_commit: int | None = None
     report_seconds: float = 30.0
     receipts: bool = False
+    part_bytes: int = PART_BYTES
 
     def __post_init__(self) -> None:
         choices = {
@@ -100,7 +104,8 @@ class LoadOptions:
                 raise ValueError(f"{name} must be one of {allowed}, not {getattr(self, name)!r}")
         if (self.skip_existing or self.receipts) and self.on_conflict != "ignore":
             raise ValueError("a load cannot both update existing ids and skip them")
-        for name in ("stage_bytes", "lines_per_mark", "marks_per_commit", "report_seconds", "max_lines_per_file"):
+        sizes = ("stage_bytes", "part_bytes", "lines_per_mark", "marks_per_commit", "max_lines_per_file")
+        for name in (*sizes, "report_seconds"):
             if getattr(self, name) is not None and getattr(self, name) <= 0:
                 raise ValueError(f"{name} must be positive")
         if self.max_lines_per_file and self.on_error == "refuse_file":

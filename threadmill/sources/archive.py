@@ -17,10 +17,10 @@ from pyspark.sql.pandas.types import from_arrow_schema
 from threadmill.folders import Folder
 from threadmill.layouts import ORIGIN
 from threadmill.operators.skew import lookup
-from threadmill.sources import file_tasks
+from threadmill.sources import file_parts, file_tasks, frame_tasks
 from threadmill.sources.file_tasks import Board, Reading
 from threadmill.sources.live_counts import reporting
-from threadmill.workspace import Scratch
+from threadmill.workspace import Scratch, materialize
 
 log = logging.getLogger(__name__)
 
@@ -32,6 +32,10 @@ _OPENING_BYTES = 4 << 10
 # One task puts at most about this many files in order of size.
 FILES_PER_LOT = 200_000
 
+# The unpacked bytes in each frame of a reframed file, and the most that its seek table may list.
+FRAME_BYTES = 32 << 20
+_LARGEST_FRAME_BYTES = 1 << 30
+
 # Hadoop's S3 settings, by the names that Arrow has for them.
 _S3_SETTINGS = {
     "access_key": "fs.s3a.access.key",
@@ -50,6 +54,7 @@ class SavedFiles:
     n_files: int
     n_bytes: int
     shared_bytes: int
+    largest_bytes: int
 
     @classmethod
     def of(cls, files: DataFrame, scratch: Scratch) -> SavedFiles:
@@ -59,8 +64,12 @@ class SavedFiles:
     @staticmethod
     def totals() -> dict[str, Column]:
         """In ``shared_bytes``, no file counts for more than one task."""
-        sums = {"n_bytes": F.col("n_bytes"), "shared_bytes": _share_of_task(PACKED_TASK_BYTES)}
-        return {"n_files": F.count("*")} | {name: F.zeroifnull(F.sum(value)) for name, value in sums.items()}
+        sizes = {
+            "n_bytes": F.sum("n_bytes"),
+            "shared_bytes": F.sum(_share_of_task(PACKED_TASK_BYTES)),
+            "largest_bytes": F.max("n_bytes"),
+        }
+        return {"n_files": F.count("*")} | {name: F.zeroifnull(size) for name, size in sizes.items()}
 
     def placed(self, cores: int) -> DataFrame:
         """The files with their ``task``, each in the partition of that number.
@@ -73,7 +82,8 @@ class SavedFiles:
         if n_tasks <= 1:
             return self.files.withColumn("task", F.lit(0)).coalesce(1)
         lot, share = F.pmod(F.xxhash64("path"), F.lit(n_lots)), _share_of_task(task_bytes)
-        before = F.sum(share).over(Window.partitionBy(lot).orderBy(F.desc("n_bytes"), "path")) - share
+        identity = [name for name in ("path", "frame_offset") if name in self.files.columns]
+        before = F.sum(share).over(Window.partitionBy(lot).orderBy(F.desc("n_bytes"), *identity)) - share
         task = (F.floor(before / task_bytes) * n_lots + lot) % n_tasks
         files = self.files.coalesce(1) if n_lots == 1 else self.files
         return files.withColumn("task", task.cast("int")).repartitionById(n_tasks, "task")
@@ -136,10 +146,11 @@ class Archive:
     def unpack(self, listed: SavedFiles, scratch: Scratch, reading: Reading = Reading()) -> UnpackedFiles:
         """Unpack each file of a listing once, into Parquet that any number of tasks can then decode without a shuffle.
 
-        A zstd frame can only be read from its start, so one file is one task's work. If the listing has
-        columns of a ``Span``, only those lines are taken. The tasks' counts are logged while they run.
+        A zstd frame can only be read from its start, so a large file is shared among tasks if it has several.
+        If the listing has columns of a ``Span``, only those lines are taken. The tasks' counts are logged
+        while they run.
         """
-        files = listed.placed(self.spark.sparkContext.defaultParallelism).drop("task")
+        files = self.parts(listed, scratch, reading.part_bytes).drop("task")
         carried = files.drop(*file_tasks.Span._fields, "error").schema
         schema = f"{carried.toDDL()}, {from_arrow_schema(file_tasks.UNPACKED).toDDL()}"
         board = _board(scratch.subfolder(), reading.report_seconds)
@@ -148,13 +159,13 @@ class Archive:
             rows = scratch.save(files.mapInArrow(task, schema))
 
         marks, counts = scratch.save_measured(
-            rows.where("total_lines IS NOT NULL").drop("line_no", "line"),
+            file_parts.marks_of_files(rows.where("total_lines IS NOT NULL").drop("line_no", "line")),
             n_intact=F.expr("count_if(is_last AND error IS NULL)"),
             n_damaged=F.count("error"),
             n_inner_marks=F.expr("count_if(NOT is_last)"),
         )
         lines = rows.where("line_no IS NOT NULL").select(*carried.names, "line_no", F.col("line").cast("string"))
-        endings = marks.where("is_last")
+        lines, endings = lines.drop(file_tasks.PARTS_LEFT), marks.where("is_last")
         if counts["n_damaged"]:
             damaged = marks.where("error IS NOT NULL").select("path")
             lines = lookup(lines, damaged, ["path"], "left_anti", spread_by=["line_no"])
@@ -162,6 +173,38 @@ class Archive:
             marks = marks.join(damaged, "path", "left_anti") if counts["n_inner_marks"] else marks
         return UnpackedFiles(endings, lines, marks, **counts)
 
+    def parts(self, listed: SavedFiles, scratch: Scratch, part_bytes: int) -> DataFrame:
+        """The listing, ``placed`` in its tasks, with one row for each part of a large file of several frames."""
+        cores = self.spark.sparkContext.defaultParallelism
+        if listed.largest_bytes < 2 * part_bytes:
+            return listed.placed(cores)
+        large = SavedFiles.of(file_parts.worth_cutting(listed.files, part_bytes), scratch)
+        cut = partial(frame_tasks.cut_files, self._root, part_bytes=part_bytes)
+        stretches = SavedFiles.of(self._in_tasks(large, cut, frame_tasks.STRETCHES), scratch)
+        if not stretches.n_files:
+            return listed.placed(cores)
+        count = partial(frame_tasks.count_line_feeds, self._root)
+        counted = self._in_tasks(stretches, count, frame_tasks.COUNTED_STRETCHES)
+        parts = SavedFiles.of(file_parts.spans_of_parts(listed.files, counted), scratch)
+        log.info("%d files are unpacked in %d parts", listed.n_files, parts.n_files)
+        return parts.placed(cores).withColumn("n_bytes", F.col("file_bytes")).drop("file_bytes")
+
+    def reframe(self, target: Archive, frame_bytes: int = FRAME_BYTES) -> DataFrame:
+        """Copy the files that ``target`` lacks, packed anew in frames of ``frame_bytes`` unpacked bytes each.
+
+        A dump of one frame is one task's work, needs its long window, and has to be resumed from its start.
+        Its copy unpacks to the same bytes with none of these limits, so saved progress holds for it too.
+        A copy appears whole or not at all, and a damaged file gets none. Returns, for each file that was
+        tried, ``path``, ``n_frames``, ``unpacked_bytes`` and ``error``.
+        """
+        if not 0 < frame_bytes <= _LARGEST_FRAME_BYTES:
+            raise ValueError(f"frame_bytes must be between 1 and {_LARGEST_FRAME_BYTES}")
+        target.root.make()
+        with Scratch(self.spark) as scratch:
+            lacking = SavedFiles.of(self.files().join(target.files().select("path"), "path", "left_anti"), scratch)
+            copy = partial(frame_tasks.reframe_files, self._root, target._root, frame_bytes=frame_bytes)
+            return materialize(self._in_tasks(lacking, copy, frame_tasks.COPIES))
+
     def restore(self, packed_files: DataFrame) -> None:
         """Write a table of ``path`` and ``content`` into the folder, one file per row."""
         self._write(packed_files.select("path", "content"), file_tasks.write_files)
@@ -178,6 +221,9 @@ class Archive:
         terminated = F.concat("line", F.lit("\n")).cast("binary")
         self._write(ordered.select(path.alias("path"), terminated.alias("line")), file_tasks.pack_lines)
 
+    def _in_tasks(self, listed: SavedFiles, task: Callable, schema: pa.Schema) -> DataFrame:
+        return listed.placed(self.spark.sparkContext.defaultParallelism).mapInArrow(task, from_arrow_schema(schema))
+
     def _write(self, rows: DataFrame, task: Callable) -> None:
         self.root.make()
         rows.mapInArrow(partial(task, self._root), "path string").write.save(format="noop", mode="append")

@@ -29,6 +29,7 @@ cloudpickle.register_pickle_by_value(sys.modules[__name__])
 
 LARGEST_WINDOW = 2**31
 BLOCK_BYTES = 1 << 20
+PART_BYTES = 64 << 20
 
 _READ_BYTES = 4 << 20
 # zstd can expand its input 32,768-fold, so small pieces keep the output of one call bounded.
@@ -37,6 +38,9 @@ _PIECE_BYTES = 4 << 10
 # How an error begins that says nothing about a file's content, so that trying again may help.
 UNREADABLE = "unreadable: "
 
+# The column that says, where files are read in parts, how many of them follow.
+PARTS_LEFT = "parts_left"
+
 _LISTING = pa.schema({"path": pa.string(), "n_bytes": pa.int64(), "modified_ms": pa.int64(), "error": pa.string()})
 _LINE = pa.schema({"line_no": pa.int64(), "line": pa.binary()})
 _MARK = pa.schema(
@@ -71,11 +75,15 @@ class Span(NamedTuple):
 
 
 class Reading(NamedTuple):
-    """How often files get a mark, whether their lines are wanted or only counted, and how often counts are logged."""
+    """How often files get a mark, whether their lines are wanted or only counted, and how often counts are logged.
+
+    A large file of several frames is read in parts of about ``part_bytes`` packed bytes, side by side.
+    """
 
     lines_per_mark: int = sys.maxsize
     keep_lines: bool = True
     report_seconds: float = 30.0
+    part_bytes: int = PART_BYTES
 
 
 class Board(NamedTuple):
@@ -118,7 +126,7 @@ class _Meter:
 
 def list_files(root: Root, folders: Batches) -> Iterator[pa.RecordBatch]:
     """The files directly inside each ``folder``, from metadata alone, or one row with the folder's ``error``."""
-    for row in _rows(folders):
+    for row in each_row(folders):
         try:
             entries = root.file_system.get_file_info(fs.FileSelector(f"{root.base}/{row['folder']}"))
         except OSError as error:
@@ -147,7 +155,7 @@ def unpack_files(
                     values = part[field.name] if field.name in part.column_names else pa.nulls(len(part), field.type)
                     rows = rows.append_column(field, values)
                 yield rows
-            meter.add(1, 0, 0)
+            meter.add(0 if file.get(PARTS_LEFT) else 1, 0, 0)
     meter.post()
 
 
@@ -155,7 +163,7 @@ def write_files(root: Root, files: Batches) -> Iterator[pa.RecordBatch]:
     """Put each ``content`` at its ``path``."""
     for batch in files:
         for path, content in zip(batch.column("path").to_pylist(), batch.column("content")):
-            with _landing(*root, path) as stream:
+            with landing(*root, path) as stream:
                 stream.write(content.as_buffer())
         yield batch.select(["path"])
 
@@ -163,7 +171,7 @@ def write_files(root: Root, files: Batches) -> Iterator[pa.RecordBatch]:
 def pack_lines(root: Root, lines: Batches) -> Iterator[pa.RecordBatch]:
     """Compress terminated ``line`` bytes, which are sorted by ``path``, into one file per path."""
     for path, runs in groupby(_runs_of_equal_path(lines), key=itemgetter(0)):
-        with _landing(*root, path) as stream:
+        with landing(*root, path) as stream:
             frame = zstandard.ZstdCompressor(write_checksum=True).compressobj()
             for _, run in runs:
                 stream.write(frame.compress(b"".join(run.to_pylist())))
@@ -179,21 +187,33 @@ def _runs_of_equal_path(lines: Batches) -> Iterator[tuple[str, pa.Array]]:
 
 
 @contextmanager
-def _landing(file_system: fs.FileSystem, base: str, path: str) -> Iterator[BinaryIO]:
+def landing(file_system: fs.FileSystem, base: str, path: str) -> Iterator[BinaryIO]:
     """A stream to a file that appears complete or not at all, also when a task is retried."""
     if path.startswith("/") or ".." in path.split("/"):
         raise ValueError(f"{path!r} is not a path inside the archive")
     file_system.create_dir(posixpath.dirname(f"{base}/{path}"))
     unfinished = f"{base}/.landing-{uuid.uuid4().hex}"
-    with file_system.open_output_stream(unfinished, compression=None) as stream:
-        yield stream
+    try:
+        with file_system.open_output_stream(unfinished, compression=None) as stream:
+            yield stream
+    except Exception:
+        with suppress(OSError):
+            file_system.delete_file(unfinished)
+        raise
     file_system.move(unfinished, f"{base}/{path}")
 
 
-def _rows(batches: Batches) -> Iterator[dict]:
+def each_row(batches: Batches) -> Iterator[dict]:
     return (row for batch in batches for row in batch.to_pylist())
 
 
+def damage_of(path: str, error: zstandard.ZstdError) -> str:
+    """What the error says about the file. A lack of memory says nothing about it, and fails the task."""
+    if "not enough memory" in str(error):
+        raise MemoryError(f"no room for the zstd window of {path}") from error
+    return str(error)
+
+
 def _read_file(root: Root, file: dict, reading: Reading, meter: _Meter) -> Iterator[pa.RecordBatch]:
     span, problem = Span(**{name: file[name] for name in Span._fields if file.get(name) is not None}), file["error"]
     try:
@@ -201,9 +221,7 @@ def _read_file(root: Root, file: dict, reading: Reading, meter: _Meter) -> Itera
             with _opened_at(root, file["path"], span.frame_offset) as packed:
                 yield from _FileReader(span, reading, meter).read(packed)
     except zstandard.ZstdError as error:
-        if "not enough memory" in str(error):
-            raise MemoryError(f"no room for the zstd window of {file['path']}") from error
-        problem = str(error)
+        problem = damage_of(file["path"], error)
     except OSError as error:
         problem = f"{UNREADABLE}{error}"
     if problem:
