@@ -76,6 +76,17 @@ def test_a_small_delivery_skips_most_row_groups_of_its_partition(spark, warehous
     assert table.insert_new(comments(spark, *delivered)) == 2
 
 
+def test_a_table_from_elsewhere_is_sorted_once_and_then_mostly_skipped(spark, tmp_path, warehouse, as_if_large):
+    ids = [f"{number % 10}{number:05d}" for number in range(2_000)]
+    comments(spark, *ids).withColumn("note", F.col("id")).write.parquet(str(tmp_path / "source"))
+    table, delivery = warehouse.comments, comments(spark, ids[7], ids[17])
+    table.clone([str(tmp_path / "source")])
+    assert rows_scanned(table.read_near(delivery, ["id"])) == len(ids)
+    assert [table.sort_by_key(), table.sort_by_key()] == [len(ids), 0]
+    assert rows_scanned(table.read_near(delivery, ["id"])) == len(ids) / 10
+    assert rows_of(table.read_for_rewrite(), "id", "_extras.note") == sorted(zip(ids, ids))
+
+
 def test_small_writes_are_merged_and_large_ones_left_alone(spark, warehouse, monkeypatch):
     monkeypatch.setattr(table_module, "MOST_SMALL_WRITES", 2)
     monkeypatch.setattr(table_module, "SMALL_WRITE_BYTES", 20_000)

@@ -203,6 +203,13 @@ class Table:
         touched = {each for write in self._current_writes() if write.adds_rows for each in write.partitions}
         return self._write(fold(self.read_for_rewrite(touched)), "compact")
 
+    def sort_by_key(self) -> int:
+        """Give a table that came from elsewhere the partitions and order by which lookups skip most of it.
+
+        Returns the number of rows rewritten, which is 0 if the table has them already.
+        """
+        return self.compact() if self.layout.partition and not self._is_all_partitioned() else 0
+
     def merge_small_writes(self) -> int:
         """If many additions or updates have piled up, rewrite them as one. Returns the number of rows rewritten.
 

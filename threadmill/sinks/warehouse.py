@@ -77,6 +77,10 @@ class Warehouse:
         """Keep the cost of a commit from growing with the number of commits before it."""
         concurrently(self.spark, {table.layout.name: table.merge_small_writes for table in self.loaded_tables()})
 
+    def sort_by_id(self) -> None:
+        """Rewrite, once, the Parquet tables that were taken over in another order, which every load would scan."""
+        concurrently(self.spark, {table.layout.name: table.sort_by_key for table in self.loaded_tables()})
+
     def publish(self, name: str, rows: DataFrame) -> DataFrame:
         """Make these rows the content of a derived table, and return a reader of it."""
         table = self.table(layouts.Layout.of(name, rows.dtypes))
