@@ -7,6 +7,8 @@ from dataclasses import replace
 import numpy as np
 import pyarrow as pa
 import pytest
+from hypothesis import given, settings
+from hypothesis import strategies as st
 from pyspark.sql import functions as F
 
 from tests.helpers import assert_same_rows, duckdb_over, rows_of
@@ -64,28 +66,25 @@ def test_no_score_is_rounded(size):
     assert list(Shard.of(ids, exact, 4).search(ids, exact, 3, True)) == expected
 
 
-def test_few_exact_vectors_are_read():
-    class Counting:
-        def __getitem__(self, rows):
-            n_read.append(len(rows))
-            return exact[rows]
+class Counting:
+    def __init__(self, vectors: np.ndarray):
+        self.vectors, self.n_read = vectors, 0
+
+    def __getitem__(self, rows):
+        self.n_read += len(rows)
+        return self.vectors[rows]
+
 
-    n_read, ids = [], np.arange(20_000)
+def test_few_exact_vectors_are_read():
+    ids = np.arange(20_000)
     exact = np.random.default_rng(1).normal(0, 32, (len(ids), 64)).astype(np.int16)
-    found = list(replace(Shard.of(ids, exact, 64), exact=Counting()).search(ids[:50], exact[:50], 5, False))
+    shard = replace(Shard.of(ids, exact, 64), exact=Counting(exact))
+    found = list(shard.search(ids[:50], exact[:50], 5, False))
     assert [row[2] for row in found] == np.sort(exact[:50].astype(int) @ exact.T)[:, :-6:-1].ravel().tolist()
-    assert sum(n_read) < 0.005 * 50 * len(ids)
+    assert shard.exact.n_read < 0.005 * 50 * len(ids)
 
 
 def test_later_shards_read_fewer_exact_vectors_and_still_win_ties():
-    class Counting:
-        def __init__(self, vectors: np.ndarray):
-            self.vectors, self.n_read = vectors, 0
-
-        def __getitem__(self, rows):
-            self.n_read += len(rows)
-            return self.vectors[rows]
-
     exact = np.random.default_rng(2).normal(0, 32, (4000, 16)).astype(np.int16)
     exact[:400] = exact[-400:]
     search, counters = BlockSearch(np.arange(20), exact[:20], 5, True), []
@@ -97,6 +96,25 @@ def test_later_shards_read_fewer_exact_vectors_and_still_win_ties():
     assert counters[-2].n_read < counters[0].n_read / 3
 
 
+def test_a_third_of_the_vectors_may_be_copies_of_which_few_are_read():
+    ids, exact = np.arange(3_000), np.random.default_rng(3).normal(0, 32, (3_000, 16)).astype(np.int16)
+    exact[::3] = exact[0]
+    shard, vectors = replace(Shard.of(ids, exact, 64), exact=Counting(exact)), dict(enumerate(exact.tolist()))
+    expected = by_scoring_all(vectors, {n: vectors[n] for n in range(30)}, 5)
+    assert list(shard.search(ids[:30], exact[:30], 5, True)) == [(row[0], *row[2:]) for row in expected]
+    assert shard.exact.n_read < 0.02 * 30 * len(ids)
+
+
+@settings(database=None, deadline=None)
+@given(st.lists(st.tuples(*[st.integers(-1, 2)] * 2), min_size=2), st.integers(1, 4), st.booleans())
+def test_any_copies_and_ties_across_two_shards(rows, k, skip_own):
+    ids, exact, vectors = np.arange(len(rows)), np.array(rows, np.int8), dict(enumerate(rows))
+    search = BlockSearch(ids, exact, k, skip_own)
+    for half in (ids[1::2], ids[::2]):
+        search.visit(Shard.of(half, exact[half], 2))
+    assert search.best.tolist() == [[row[0], *row[2:]] for row in by_scoring_all(vectors, vectors, k, skip_own)]
+
+
 def test_odd_rows_take_no_part_and_few_candidates_are_all_returned(spark):
     rows = [(1, [0.5, -0.001]), (2, [1.0, 1.0]), (2, [1.0, 1.0]), (3, [2.0, 0.0]), (3, [0.0, 0.0]), (None, [9.0, 9.0])]
     rows += [(4, None), (5, [1.0, None]), (6, [math.nan, 1.0]), (7, [1.0, -math.inf])]

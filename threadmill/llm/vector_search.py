@@ -3,7 +3,8 @@
 The vectors are dealt to shards of bounded size. A shard cuts each dimension into equally full cells and
 keeps, beside the exact vectors, the cell of every component. Scanning the cells bounds each score from
 both sides. Exact vectors are then read, the most promising first, until no bound can beat the k-th
-score. With the negative score as distance, that is the order of the lower bounds.
+score. With the negative score as distance, that is the order of the lower bounds. Equal vectors tie,
+so only the first few of a group of copies can be among the best, and a scan leaves the others out.
 
 Queries are broadcast a few blocks at a time, and the index is scanned where it lies. A task carries each
 query's k-th score from shard to shard, so that ever fewer exact vectors are read, and sends on k results.
@@ -22,7 +23,7 @@ from pyspark import Broadcast
 from pyspark.sql import Column, DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
-from threadmill.llm.arrays import owners, places
+from threadmill.llm.arrays import owners, places, starts_run
 from threadmill.llm.frames import Steps, keep, write_table
 from threadmill.operators.keys import union_all
 from threadmill.operators.skew import spread
@@ -38,7 +39,7 @@ BLOCKS_PER_SCAN = 8
 _BOUNDS_AT_ONCE = 1 << 21
 
 _VECTORS = "ids binary, exact binary, number_type string"
-_SHARD = f"shard int, {_VECTORS}, cells binary, lows binary, highs binary"
+_SHARD = f"shard int, {_VECTORS}, cells binary, lows binary, highs binary, copy_numbers binary"
 _FOUND = "query_id bigint, vec_id bigint, score bigint"
 
 
@@ -123,10 +124,6 @@ def _lot(n_lots: int) -> Column:
     return F.pmod(F.xxhash64("vec_id"), F.lit(n_lots)).cast("int")
 
 
-def _each_up_to(last: int) -> Column:
-    return F.explode(F.sequence(F.lit(0), F.lit(last)))
-
-
 def _as_matrix(rows: pa.Table) -> tuple[np.ndarray, np.ndarray]:
     """The ids in order, and their vectors in the narrowest type that holds them."""
     rows = rows.sort_by("vec_id")
@@ -153,7 +150,7 @@ def _pack_block(rows: pa.Table) -> pa.Table:
 
 def _approximate(rows: pa.Table, n_cells: int) -> pa.Table:
     shard = Shard.of(*_as_matrix(rows), n_cells)
-    grid = {name: [getattr(shard, name).tobytes()] for name in ("cells", "lows", "highs")}
+    grid = {name: [getattr(shard, name).tobytes()] for name in ("cells", "lows", "highs", "copy_numbers")}
     return pa.table({"shard": rows["shard"][:1]} | _packed(shard.ids, shard.exact) | grid)
 
 
@@ -186,13 +183,17 @@ class BlockSearch:
 
 @dataclass(frozen=True)
 class Shard:
-    """Vectors in the order of their ``ids``. ``lows`` and ``highs`` have a row per cell and a column per dimension."""
+    """Vectors in the order of their ``ids``, each with the number of equal ones before it in ``copy_numbers``.
+
+    ``lows`` and ``highs`` have a row per cell and a column per dimension.
+    """
 
     ids: np.ndarray
     exact: np.ndarray
     cells: np.ndarray
     lows: np.ndarray
     highs: np.ndarray
+    copy_numbers: np.ndarray
 
     @classmethod
     def of(cls, ids: np.ndarray, exact: np.ndarray, n_cells: int) -> Shard:
@@ -200,13 +201,14 @@ class Shard:
         in_order, bounds = np.take_along_axis(exact, order, 0), np.arange(n_cells + 1) * len(ids) // n_cells
         cells = np.empty(exact.shape, np.uint8)
         np.put_along_axis(cells, order, owners(np.diff(bounds))[:, None], 0)
-        return cls(ids, exact, cells, in_order[bounds[:-1]], in_order[bounds[1:] - 1])
+        return cls(ids, exact, cells, in_order[bounds[:-1]], in_order[bounds[1:] - 1], _copy_numbers(exact))
 
     @classmethod
     def of_row(cls, row: dict) -> Shard:
         ids, exact = _unpacked(row)
         lows, highs = (np.frombuffer(row[name], exact.dtype).reshape(-1, exact.shape[1]) for name in ("lows", "highs"))
-        return cls(ids, exact, np.frombuffer(row["cells"], np.uint8).reshape(exact.shape), lows, highs)
+        cells = np.frombuffer(row["cells"], np.uint8).reshape(exact.shape)
+        return cls(ids, exact, cells, lows, highs, np.frombuffer(row["copy_numbers"], np.int32))
 
     def search(
         self, query_ids: np.ndarray, queries: np.ndarray, k: int, skip_own: bool, to_reach: dict[int, int] | None = None
@@ -218,12 +220,18 @@ class Shard:
         width, to_reach = self.cells.shape[1], to_reach or {}
         queries = np.pad(queries[:, :width], [(0, 0), (0, max(width - queries.shape[1], 0))])
         queries = queries.astype(self._exact_type(queries))
-        for query_id, query, (least, most) in zip(query_ids.tolist(), queries, self._doubled_bounds(queries)):
-            own = np.searchsorted(self.ids, query_id)
-            if skip_own and own < len(self.ids) and self.ids[own] == query_id:
-                least[own] = most[own] = -np.inf
-            needed = 2 * to_reach[query_id] if query_id in to_reach else _kth_highest(least, k)
-            for row, score in zip(*self._read_until_certain(query, most, needed, k)):
+        rows = np.flatnonzero(self.copy_numbers < k + skip_own)
+        ids, bounds = self.ids[rows], self._doubled_bounds(rows, queries)
+        for query_id, query, (most, slack, highest) in zip(query_ids.tolist(), queries, bounds):
+            if query_id in to_reach and highest < 2 * to_reach[query_id]:
+                continue
+            own = np.searchsorted(ids, query_id)
+            if skip_own and own < len(ids) and ids[own] == query_id:
+                most[own] = -np.inf
+            needed = 2 * to_reach[query_id] if query_id in to_reach else _kth_highest(most - 2 * slack, k)
+            hopeful = np.flatnonzero(most >= needed)
+            hopeful = hopeful[most[hopeful] > -np.inf]
+            for row, score in zip(*self._read_until_certain(query, rows[hopeful], most[hopeful], k)):
                 yield query_id, int(self.ids[row]), int(score)
 
     def _exact_type(self, queries: np.ndarray) -> type:
@@ -232,25 +240,28 @@ class Shard:
         reach = 4 * ((np.abs(queries, dtype=float) + 1) @ (largest + 1)).max()
         return np.float32 if reach < 2**24 else np.float64 if reach < 2**53 else object
 
-    def _doubled_bounds(self, queries: np.ndarray) -> Iterator[tuple[np.ndarray, np.ndarray]]:
-        """For each query, twice the least and twice the greatest score that each vector's cells allow."""
-        lows, highs = self.lows.astype(queries.dtype), self.highs.astype(queries.dtype)
-        middles, widths = (np.take_along_axis(grid, self.cells, 0).T for grid in (highs + lows, highs - lows))
-        at_once = max(_BOUNDS_AT_ONCE // len(self.ids), 1)
+    def _doubled_bounds(self, rows: np.ndarray, queries: np.ndarray) -> Iterator[tuple[np.ndarray, np.ndarray, float]]:
+        """For each query: twice the greatest score that each row's cells allow, their slack, and the highest bound.
+
+        A row's slack is the distance between its least and its greatest score.
+        """
+        lows, highs, cells = self.lows.astype(queries.dtype), self.highs.astype(queries.dtype), self.cells[rows]
+        middles, widths = (np.take_along_axis(grid, cells, 0).T for grid in (highs + lows, highs - lows))
+        at_once = max(_BOUNDS_AT_ONCE // len(rows), 1)
         for first in range(0, len(queries), at_once):
             some = queries[first : first + at_once]
-            middle, slack = some @ middles, np.abs(some) @ widths
-            yield from zip(middle - slack, middle + slack)
+            most, slack = some @ middles, np.abs(some) @ widths
+            most += slack
+            yield from zip(most, slack, most.max(axis=1).tolist())
 
     def _read_until_certain(
-        self, query: np.ndarray, most: np.ndarray, needed: float, k: int
+        self, query: np.ndarray, rows: np.ndarray, most: np.ndarray, k: int
     ) -> tuple[np.ndarray, np.ndarray]:
-        """The best rows and their scores. Each reading takes as many exact vectors as all before it."""
-        hopeful = np.flatnonzero(most >= needed)
-        hopeful = hopeful[most[hopeful] > -np.inf]
-        queue, scores = hopeful[np.argsort(-most[hopeful], kind="stable")], query[:0]
+        """The best of these rows and their scores. Each reading takes as many exact vectors as all before it."""
+        order = np.argsort(-most, kind="stable")
+        queue, most, scores = rows[order], most[order], query[:0]
         while len(due := queue[len(scores) : max(2 * len(scores), k)]):
-            if len(scores) and 2 * _kth_highest(scores, k) > most[due[0]]:
+            if len(scores) and 2 * _kth_highest(scores, k) > most[len(scores)]:
                 break
             scores = np.append(scores, self.exact[due].astype(query.dtype) @ query)
         by_id = np.argsort(queue[: len(scores)], kind="stable")
@@ -261,3 +272,10 @@ class Shard:
 def _kth_highest(values: np.ndarray, k: int):
     place = max(len(values) - k, 0)
     return np.partition(values, place)[place]
+
+
+def _copy_numbers(exact: np.ndarray) -> np.ndarray:
+    as_bytes = np.ascontiguousarray(exact).view(f"V{exact[0].nbytes}").ravel()
+    order, numbers = np.argsort(as_bytes, kind="stable"), np.empty(len(exact), np.int32)
+    numbers[order] = places(np.diff(np.flatnonzero(starts_run(as_bytes[order])), append=len(order)))
+    return numbers
