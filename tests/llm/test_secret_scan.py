@@ -25,7 +25,7 @@ def base_spans(text: str | None) -> list[tuple]:
     assign = r"""(password|passwd|secret|token|api_?key)["']?\x20*[:=]\x20*["']?([A-Za-z0-9+/_.=-]+)"""
     rules = [("assign", f"(?ai){assign}", 2, 6), ("access", "AKIA[A-Z0-9]+", 0, 20), ("hex", "[0-9a-f]+", 0, 24)]
     spans = [
-        (kind, *match.span(group))
+        (kind, *match.span())
         for kind, pattern, group, least in rules
         for match in re.finditer(pattern, text or "")
         if len(match[group]) >= least
@@ -44,6 +44,15 @@ def test_the_query_equals_plain_regular_expressions(spark, sample_dir, tmp_path)
     assert_same_rows(secret_findings(spark, write_folder(tmp_path, rows)).collect(), expected)
 
 
+@pytest.mark.parametrize("paths", [nullcontext, large_input_paths])
+def test_a_reported_assignment_begins_at_its_name(spark, tmp_path, paths):
+    rows = [(1, f"é Token = '{HEX}'"), (2, "password = short"), (3, f"😀 api_key:{ACCESS}")]
+    found = [(1, 1, 0, 1, "assign:2:43,hex:11:43"), (2, 0, 0, 0, ""), (3, 1, 1, 0, "assign:2:30,access:10:30")]
+    expected = [(*row, hashlib.sha256(listed.encode()).hexdigest(), listed) for *row, listed in found]
+    with paths(spark):
+        assert_same_rows(secret_findings(spark, write_folder(tmp_path, rows)).collect(), expected)
+
+
 def test_only_unseen_pairs_of_blob_and_rule_version_are_scanned(spark, tmp_path, as_if_large):
     def scan(history, rules):
         versions = frame(spark, "file string, revision int, text string", history)
