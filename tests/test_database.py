@@ -148,6 +148,23 @@ def test_rows_that_a_retried_task_stages_twice_arrive_once(spark, database, monk
     assert created(database, SUMMARY).append(frame(spark, SUMMARY, [{"id": "same"}] * 3)) == 3
 
 
+def test_staging_goes_on_while_the_catalog_of_sequences_is_locked(spark, database, monkeypatch):
+    """Derby does not wait for that lock, but fails the writer that needs a further number."""
+
+    def while_locked(*arguments):
+        with database._transaction() as other:
+            sequences = other.createStatement().executeQuery("SELECT currentvalue FROM sys.syssequences WITH RR")
+            list(iter(sequences.next, False))
+            write(*arguments)
+
+    write = DataFrameWriter.jdbc
+    monkeypatch.setattr(DataFrameWriter, "jdbc", while_locked)
+    monkeypatch.setattr(database_module, "_ROWS_PER_CONNECTION", 10)
+    table, ids = created(database, COMMENTS), sorted(map(str, range(300)))
+    assert table.insert_new(frame(spark, COMMENTS, [{"id": each} for each in ids])) == len(ids)
+    assert rows_of(table.read(), "id") == [(each,) for each in ids]
+
+
 def test_text_with_nul_is_quarantined_and_blocks_nothing(spark, database, tmp_path):
     warehouse = Warehouse(spark, str(tmp_path), database)
     move_to_database(frame(spark, SUBMISSIONS, [{"id": "a", "url": "\0"}]), SUBMISSIONS, warehouse)
