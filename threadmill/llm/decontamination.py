@@ -25,8 +25,6 @@ from threadmill.operators.skew import running_total_by_range
 # One scan of the corpus searches for this much benchmark text, plus one item, which bounds what is broadcast.
 BLOCK_BYTES = 32 << 20
 
-_PASSAGES_PER_TASK = 8_192
-
 
 def flag_contaminated(documents: DataFrame, benchmark: DataFrame, options: LeakOptions = LeakOptions()) -> DataFrame:
     """Say which items of ``benchmark`` (``item_id``, ``text`` and optionally ``answer``) each whole text leaks.
@@ -66,7 +64,7 @@ def _find_leaks(documents: DataFrame, benchmark: DataFrame, options: LeakOptions
     with Steps(spark) as steps:
         if not (n_passages and (blocks := _blocks(items, steps))):
             return found[0]
-        directions = _fit_space(items, _sample(texts, n_passages, options.sample_passages), idf, options)
+        directions = _fit_space(items, texts, n_passages, idf, options.rank)
         for block in blocks:
             index = spark.sparkContext.broadcast(ItemIndex(block.toArrow().sort_by("text"), idf, directions, options))
             found.append(keep(map_batches(texts, partial(_search, index=index), schema)))
@@ -84,20 +82,12 @@ def _blocks(items: DataFrame, steps: Steps) -> list[DataFrame]:
     return [numbered.where(F.col("block") == number) for (number,) in numbered.select("block").distinct().collect()]
 
 
-def _sample(texts: DataFrame, n_passages: int, most: int) -> DataFrame:
-    """At most ``most`` passages, from texts that are chosen by their hash."""
-    chosen = texts.where(F.pmod(F.xxhash64("text"), F.lit(max(n_passages, 1))) < 4 * most)
-    return latent.passages_of(chosen).distinct().orderBy(F.xxhash64("features")).limit(most)
-
-
-def _fit_space(items: DataFrame, sample: DataFrame, idf: np.ndarray, options: LeakOptions) -> np.ndarray:
-    """In the SVD the corpus sample as a whole weighs at most as much as the benchmark, so that it drowns no item."""
+def _fit_space(items: DataFrame, texts: DataFrame, n_passages: int, idf: np.ndarray, rank: int) -> np.ndarray:
+    """The SVD of all passages. The corpus as a whole weighs at most as much as the benchmark, so it drowns no item."""
     with Steps(items.sparkSession) as steps:
         own, counted = steps.save_measured(latent.passages_of(items), n=F.count("*"))
-        weight = math.sqrt(min(counted["n"] / max(options.sample_passages, 1), 1.0))
-        both = own.withColumn("weight", F.lit(1.0)).union(steps.save(sample).withColumn("weight", F.lit(weight)))
-        n_tasks = (counted["n"] + options.sample_passages) // _PASSAGES_PER_TASK + 1
-        return latent.right_singular_vectors(both.repartition(n_tasks), idf, options.rank)
+        corpus = texts.select("text", F.lit(math.sqrt(min(counted["n"] / n_passages, 1.0))).alias("weight"))
+        return latent.right_singular_vectors(own.withColumn("weight", F.lit(1.0)), idf, rank, texts=corpus)
 
 
 def _search(batch: pa.RecordBatch, index: Broadcast) -> pa.RecordBatch:

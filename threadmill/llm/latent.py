@@ -3,7 +3,7 @@
 from __future__ import annotations
 
 import string
-from collections.abc import Iterable, Iterator
+from collections.abc import Callable, Iterable, Iterator
 from functools import cached_property, partial
 
 import numpy as np
@@ -24,7 +24,8 @@ STRIDE = 16
 PASSAGE_TERMS = 2 * STRIDE
 
 _OVERSAMPLING = 16
-_FEATURE_BLOCK = 1 << 10
+_FEATURE_BLOCK = 1 << 7
+_ROWS_AT_ONCE = 1 << 9
 _SEPARATORS = bytes(set(range(0x80)) - set((string.ascii_letters + string.digits).encode()))
 
 # Signs and symbols: those up to U+00BF share their first byte in UTF-8, and the others lie in these ranges.
@@ -33,6 +34,15 @@ _WIDE_SIGNS = [
     (0x2000, 0x3004), (0x3008, 0x303F), (0xFF00, 0xFF0F), (0xFF1A, 0xFF20), (0xFF3B, 0xFF40), (0xFF5B, 0xFF65)
 ]
 
+# The SVD keeps its matrix as runs of strides. Each but the last has the factor of the passage that begins there, or 0.
+_RUN = "strides binary, factors binary"
+_RUN_STRIDES = 1 << 15
+_RUN_TEXT_BYTES = 3 << 20
+
+# Each task of the SVD sends a whole product, so it gets many strides, unless that would leave cores idle.
+_LEAST_STRIDES_PER_TASK = 1 << 15
+_MOST_STRIDES_PER_TASK = 1 << 21
+
 
 def terms_of(strings: pa.Array | pa.ChunkedArray) -> Spans:
     """The runs of letters and digits in lower case, so that case, punctuation and layout hide no copy.
@@ -111,19 +121,28 @@ def passages_of(texts: DataFrame) -> DataFrame:
     return map_batches(texts.select("text"), cut, "features array<int>")
 
 
-def right_singular_vectors(passages: DataFrame, idf: np.ndarray, rank: int, n_passes: int = 2) -> np.ndarray:
+def right_singular_vectors(
+    passages: DataFrame, idf: np.ndarray, rank: int, n_passes: int = 2, texts: DataFrame | None = None
+) -> np.ndarray:
     """The leading ``rank`` directions of the matrix that has a row of TF-IDF, of length ``weight``, for each passage.
 
-    Each pass multiplies a thin basis by the matrix and its transpose where the rows are, and sums the
-    products by blocks of features. Only that sum, whose size is fixed, is collected.
+    Each ``text`` of ``texts`` adds all its passages, with its own ``weight``. Each pass multiplies a thin
+    basis by the matrix and its transpose where the rows are; the last needs that product only within
+    the basis. Only the sum of the tasks' products, whose size is fixed, is collected.
     """
-    basis, width = None, min(rank + _OVERSAMPLING, N_FEATURES)
-    product = _gram_product(passages, idf, basis, width)
-    for _ in range(max(n_passes - 1, 1)):
-        basis = _orthonormal(product).astype(np.float16)
-        product = _gram_product(passages, idf, basis, width)
-    basis = basis.astype(np.float32)
-    return basis @ np.linalg.eigh(basis.T @ product).eigenvectors[:, ::-1][:, :rank].copy()
+    spark, basis, width = passages.sparkSession, None, min(rank + _OVERSAMPLING, N_FEATURES)
+    runs = passages.mapInArrow(partial(_runs_of_passages, idf=idf), _RUN)
+    if texts is not None:
+        runs = texts.mapInArrow(partial(_runs_of_texts, idf=idf), _RUN).union(runs)
+    with Steps(spark) as steps:
+        runs, measured = steps.save_measured(runs, n_bytes=F.sum(F.length("strides")))
+        n_strides, cores = (measured["n_bytes"] or 0) // (2 * STRIDE), spark.sparkContext.defaultParallelism
+        n_waves = n_strides // (cores * _MOST_STRIDES_PER_TASK) + 1
+        runs = runs.coalesce(min(n_strides // _LEAST_STRIDES_PER_TASK + 1, n_waves * cores))
+        for _ in range(max(n_passes - 1, 1)):
+            basis = _orthonormal(_product(runs, _gram_product, idf, basis, (N_FEATURES, width))).astype(np.float16)
+        inner_products = _product(runs, _inner_products, idf, basis, (width, width))
+    return basis.astype(np.float32) @ np.linalg.eigh(inner_products).eigenvectors[:, ::-1][:, :rank].copy()
 
 
 def _orthonormal(columns: np.ndarray) -> np.ndarray:
@@ -134,33 +153,119 @@ def _orthonormal(columns: np.ndarray) -> np.ndarray:
     return columns @ (vectors / lengths).astype(np.float32)
 
 
-def _gram_product(passages: DataFrame, idf: np.ndarray, basis: np.ndarray | None, width: int) -> np.ndarray:
-    def add_up(shares: pa.Table) -> pa.Table:
-        total = sum(np.frombuffer(share.as_buffer(), np.float32) for share in shares["share"])
-        return pa.table({"block": shares["block"][:1], "share": [total.tobytes()]})
+def _runs_of_passages(batches: Iterable[pa.RecordBatch], idf: np.ndarray) -> Iterator[pa.RecordBatch]:
+    for batch in batches:
+        features = lists_as_rows(batch["features"], PASSAGE_TERMS)
+        values, factors = idf[features], np.zeros(2 * len(batch), np.float32)
+        overlap = (values[:, 1:] ** 2).sum(axis=1, where=features[:, 1:] == features[:, :-1])
+        factors[::2] = batch["weight"].to_numpy() / np.sqrt((values**2).sum(axis=1) + 2 * overlap)
+        yield from _in_runs(features.reshape(-1, STRIDE), factors[:-1])
+
+
+def _runs_of_texts(batches: Iterable[pa.RecordBatch], idf: np.ndarray) -> Iterator[pa.RecordBatch]:
+    for batch in byte_bounded(batches, "text", _RUN_TEXT_BYTES):
+        passages = Passages(terms_of(batch["text"]))
+        factors = np.zeros(len(passages.strides), np.float32)
+        factors[passages.first] = batch["weight"].to_numpy()[passages.text] / passages.norms(idf)
+        yield from _in_runs(passages.strides, factors[:-1])
+
+
+def _in_runs(strides: np.ndarray, factors: np.ndarray) -> Iterator[pa.RecordBatch]:
+    for start in range(0, len(factors), _RUN_STRIDES):
+        end = start + _RUN_STRIDES
+        cells = strides[start : end + 1].astype(np.int16)
+        yield pa.record_batch({"strides": [cells.tobytes()], "factors": [factors[start:end].tobytes()]})
+
 
-    schema, product = "block bigint, share binary", np.zeros((N_FEATURES, width), np.float32)
-    shares = passages.mapInArrow(partial(_multiply, idf=idf, basis=basis, width=width), schema)
-    with Steps(passages.sparkSession) as steps:
-        for block, share in steps.save(shares.groupBy("block").applyInArrow(add_up, schema)).collect():
-            product[block : block + _FEATURE_BLOCK] = np.frombuffer(share, np.float32).reshape(-1, width)
+def _unpacked(batches: Iterable[pa.RecordBatch]) -> Iterator[tuple[np.ndarray, np.ndarray]]:
+    for batch in batches:
+        for strides, factors in zip(batch["strides"], batch["factors"]):
+            cells = np.frombuffer(strides.as_buffer(), np.int16).reshape(-1, STRIDE)
+            yield cells, np.frombuffer(factors.as_buffer(), np.float32)[:, None]
+
+
+def _product(
+    runs: DataFrame, multiply: Callable, idf: np.ndarray, basis: np.ndarray | None, shape: tuple[int, int]
+) -> np.ndarray:
+    """The sum of what ``multiply`` makes of each task's runs. Without a basis, every task draws the same random one."""
+
+    def share(batches: Iterable[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        columns = np.random.RandomState(0).standard_normal((N_FEATURES, shape[1])) if basis is None else basis
+        own = multiply(_unpacked(batches), idf, columns.astype(np.float32))
+        for block in range(0, len(own) if own.any() else 0, _FEATURE_BLOCK):
+            yield pa.record_batch({"block": [block], "share": [own[block : block + _FEATURE_BLOCK].tobytes()]})
+
+    schema, product = "block bigint, share binary", np.zeros(shape, np.float32)
+    with Steps(runs.sparkSession) as steps:
+        totals = steps.save(runs.mapInArrow(share, schema).repartition("block").mapInArrow(_add_up, schema))
+        for block, total in totals.collect():
+            product[block : block + _FEATURE_BLOCK] = np.frombuffer(total, np.float32).reshape(-1, shape[1])
     return product
 
 
-def _multiply(
-    batches: Iterable[pa.RecordBatch], idf: np.ndarray, basis: np.ndarray | None, width: int
-) -> Iterator[pa.RecordBatch]:
-    """One task's share of the product. Without a basis, every task draws the same random one."""
-    if basis is None:
-        basis = np.random.RandomState(0).standard_normal((N_FEATURES, width))
-    basis, product = basis.astype(np.float32), np.zeros((width, N_FEATURES), np.float32)
+def _add_up(batches: Iterable[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+    """The shares of a block are added as they arrive, so any number of them fits in memory."""
+    totals = {}
     for batch in batches:
-        features = lists_as_rows(batch["features"], PASSAGE_TERMS)
-        values = idf[features]
-        overlap = (values[:, 1:] ** 2).sum(axis=1, where=features[:, 1:] == features[:, :-1])
-        values *= (batch["weight"].to_numpy() / np.sqrt((values**2).sum(axis=1) + 2 * overlap))[:, None]
-        projected = sum(values[:, [cell]] * basis[features[:, cell]] for cell in range(PASSAGE_TERMS))
-        for direction, coordinates in zip(product, projected.T):
-            direction += np.bincount(features.ravel(), (values * coordinates[:, None]).ravel(), N_FEATURES)
-    for block in range(0, N_FEATURES if product.any() else 0, _FEATURE_BLOCK):
-        yield pa.record_batch({"block": [block], "share": [product[:, block : block + _FEATURE_BLOCK].T.tobytes()]})
+        for block, share in zip(batch["block"].to_pylist(), batch["share"]):
+            totals[block] = totals.get(block, 0) + np.frombuffer(share.as_buffer(), np.float32)
+    for block, total in totals.items():
+        yield pa.record_batch({"block": [block], "share": [total.tobytes()]})
+
+
+def _gram_product(runs: Iterable[tuple], idf: np.ndarray, basis: np.ndarray) -> np.ndarray:
+    """The transpose of the matrix, times the matrix, times the basis."""
+    (term_vectors, units), product = _fixed_point(idf[:, None] * basis), np.zeros_like(basis)
+    for strides, factors in runs:
+        vectors = np.zeros((len(strides), len(units)), np.float32)
+        for start, projected in _projections(term_vectors, strides, np.square(factors)):
+            vectors[start : start + len(projected)] += projected
+            vectors[start + 1 : start + 1 + len(projected)] += projected
+        _add_to_features(product, strides, vectors)
+    return product * idf[:, None] * units
+
+
+def _inner_products(runs: Iterable[tuple], idf: np.ndarray, basis: np.ndarray) -> np.ndarray:
+    """The inner products between the columns of the matrix times the basis."""
+    term_vectors, units = _fixed_point(idf[:, None] * basis)
+    product = np.zeros((len(units), len(units)))
+    for strides, factors in runs:
+        for _, projected in _projections(term_vectors, strides, factors):
+            product += projected.T @ projected
+    return (product * np.outer(units, units)).astype(np.float32)
+
+
+def _fixed_point(vectors: np.ndarray) -> tuple[np.ndarray, np.ndarray]:
+    """The vectors as multiples of each column's unit, so that a passage's sum fits 16 bits and is twice as quick."""
+    largest = np.abs(vectors).max(axis=0)
+    units = np.where(largest > 0, largest, 1) / (np.iinfo(np.int16).max // PASSAGE_TERMS)
+    return np.rint(vectors / units).astype(np.int16), units
+
+
+def _projections(term_vectors: np.ndarray, strides: np.ndarray, factors: np.ndarray) -> Iterator[tuple]:
+    """A few passages at a time: the place of the first, and each one's sum of term vectors times its factor."""
+    for start in range(0, len(factors), _ROWS_AT_ONCE):
+        end = start + _ROWS_AT_ONCE
+        sums = np.vstack([some for _, some in _sums_of_rows(term_vectors, strides[start : end + 1])])
+        yield start, (sums[:-1] + sums[1:]) * factors[start:end]
+
+
+def _sums_of_rows(table: np.ndarray, groups: np.ndarray) -> Iterator[tuple[slice, np.ndarray]]:
+    """A few ``groups`` at a time, to stay in a core's cache: which, and the sums of the table's rows that they name."""
+    step = max(_ROWS_AT_ONCE // groups.shape[1], 1)
+    for start in range(0, len(groups), step):
+        some = slice(start, start + step)
+        yield some, table.take(groups[some].T, axis=0).sum(axis=0, dtype=table.dtype)
+
+
+def _add_to_features(product: np.ndarray, strides: np.ndarray, vectors: np.ndarray) -> None:
+    """Add each stride's vector to the rows of its features. A feature's strides are summed by powers of two."""
+    holders = np.argsort(strides.ravel(), kind="stable") // STRIDE
+    counts = np.bincount(strides.ravel())
+    starts = bounds_of(counts)
+    counts[0] = 0
+    for size in 1 << np.arange(int(counts.max()).bit_length()):
+        features = np.flatnonzero(counts & size)
+        for some, sums in _sums_of_rows(vectors, holders[starts[features, None] + np.arange(size)]):
+            product[features[some]] += sums
+        starts[features] += size

@@ -37,8 +37,8 @@ _COMPARED_AT_ONCE = 2_048
 class LeakOptions:
     """How candidates are retrieved and judged.
 
-    ``rank`` is the size of the latent space, which is fitted on the benchmark's passages and at most
-    ``sample_passages`` of the corpus. A passage is a candidate from ``min_cosine`` there on. Its *overlap* is
+    ``rank`` is the size of the latent space, which is fitted on all passages of the benchmark and
+    of the corpus. A passage is a candidate from ``min_cosine`` there on. Its *overlap* is
     the longest common subsequence of terms as a share of the item. From ``copy_overlap`` on it is a
     leak, and from ``paraphrase_overlap`` on if ``answer_share`` of the answer, by IDF, is there too.
     An item with fewer than ``min_terms`` terms could occur by chance, so it counts as that long unless
@@ -46,7 +46,6 @@ class LeakOptions:
     """
 
     rank: int = 256
-    sample_passages: int = 8_192
     min_cosine: float = 0.45
     copy_overlap: float = 0.8
     paraphrase_overlap: float = 0.5
