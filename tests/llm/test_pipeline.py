@@ -4,10 +4,13 @@ import inspect
 import random
 from concurrent.futures import ThreadPoolExecutor
 
+import numpy as np
+import pyarrow as pa
+
 import corpus_pipeline
 from tests.helpers import rows_of
 from tests.llm.corpora import documents, odd_rows, prose, write_folder
-from threadmill.llm import queries
+from threadmill.llm import decontamination, latent, queries
 
 
 def test_stage_by_stage(spark, tmp_path):
@@ -40,6 +43,20 @@ def test_stage_by_stage(spark, tmp_path):
     assert all(ids["source_mix"].count(doc_id) == 2 for doc_id in range(20))
 
 
+def test_the_leak_stage_learns_from_every_document(spark, tmp_path, monkeypatch):
+    def noting(items, idf, directions, options):
+        fitted.append(directions)
+        return item_index(items, idf, directions, options)
+
+    fitted, item_index = [], decontamination.ItemIndex
+    monkeypatch.setattr(decontamination, "ItemIndex", noting)
+    texts = [f"word{number}" for number in range(12_000)]
+    data_dir = write_folder(tmp_path, [], [*enumerate(texts[:200])])
+    corpus_pipeline.remove_benchmark_leaks(spark, documents(spark, [*enumerate(texts)]), data_dir)
+    features = latent.Passages(latent.terms_of(pa.array(texts))).features.max(axis=1)
+    assert np.count_nonzero(fitted[0][features].any(axis=1)) == len(texts)
+
+
 def test_empty_tables_give_empty_results(spark, tmp_path):
     jobs = [job for _, job in inspect.getmembers(queries, inspect.isfunction)]
     jobs = [job for job in jobs if list(inspect.signature(job).parameters) == ["spark", "data_dir"]]
