@@ -140,9 +140,9 @@ def right_singular_vectors(
         n_waves = n_strides // (cores * _MOST_STRIDES_PER_TASK) + 1
         runs = runs.coalesce(min(n_strides // _LEAST_STRIDES_PER_TASK + 1, n_waves * cores))
         for _ in range(max(n_passes - 1, 1)):
-            basis = _orthonormal(_product(runs, _gram_product, idf, basis, (N_FEATURES, width))).astype(np.float16)
+            basis = _orthonormal(_product(runs, _gram_product, idf, basis, (N_FEATURES, width)))
         inner_products = _product(runs, _inner_products, idf, basis, (width, width))
-    return basis.astype(np.float32) @ np.linalg.eigh(inner_products).eigenvectors[:, ::-1][:, :rank].copy()
+    return _combined(basis, np.linalg.eigh(inner_products).eigenvectors[:, ::-1][:, :rank])
 
 
 def _orthonormal(columns: np.ndarray) -> np.ndarray:
@@ -150,7 +150,15 @@ def _orthonormal(columns: np.ndarray) -> np.ndarray:
     blocks = (block.astype(np.float64) for block in np.split(columns, N_FEATURES // _FEATURE_BLOCK))
     values, vectors = np.linalg.eigh(sum(block.T @ block for block in blocks))
     lengths = np.sqrt(np.where(values > 1e-9 * values[-1], values, np.inf))
-    return columns @ (vectors / lengths).astype(np.float32)
+    return _combined(columns, vectors / lengths)
+
+
+def _combined(columns: np.ndarray, weights: np.ndarray) -> np.ndarray:
+    """Their product in half precision, block by block so that no wider copy of the whole is ever held."""
+    combined, weights = np.empty((len(columns), weights.shape[1]), np.float16), weights.astype(np.float32, order="C")
+    for block in range(0, len(columns), _FEATURE_BLOCK):
+        combined[block : block + _FEATURE_BLOCK] = columns[block : block + _FEATURE_BLOCK] @ weights
+    return combined
 
 
 def _runs_of_passages(batches: Iterable[pa.RecordBatch], idf: np.ndarray) -> Iterator[pa.RecordBatch]:
@@ -190,15 +198,18 @@ def _product(
     """The sum of what ``multiply`` makes of each task's runs. Without a basis, every task draws the same random one."""
 
     def share(batches: Iterable[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        columns = np.random.RandomState(0).standard_normal((N_FEATURES, shape[1])) if basis is None else basis
+        if (columns := sent.value) is None:
+            columns = np.random.RandomState(0).standard_normal((N_FEATURES, shape[1]))
         own = multiply(_unpacked(batches), idf, columns.astype(np.float32))
         for block in range(0, len(own) if own.any() else 0, _FEATURE_BLOCK):
             yield pa.record_batch({"block": [block], "share": [own[block : block + _FEATURE_BLOCK].tobytes()]})
 
     schema, product = "block bigint, share binary", np.zeros(shape, np.float32)
+    sent = runs.sparkSession.sparkContext.broadcast(basis)
     with Steps(runs.sparkSession) as steps:
         totals = steps.save(runs.mapInArrow(share, schema).repartition("block").mapInArrow(_add_up, schema))
-        for block, total in totals.collect():
+        sent.destroy()
+        for block, total in totals.toLocalIterator():
             product[block : block + _FEATURE_BLOCK] = np.frombuffer(total, np.float32).reshape(-1, shape[1])
     return product
 

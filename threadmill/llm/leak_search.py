@@ -82,7 +82,7 @@ def _folded(passages: Passages, term_vectors: np.ndarray) -> Iterator[np.ndarray
     for start in range(0, len(passages.first), _FOLDED_AT_ONCE):
         firsts = passages.first[start : start + _FOLDED_AT_ONCE]
         cells = passages.strides[firsts[0] : firsts[-1] + 2].T
-        strides = term_vectors[cells[0]]
+        strides = term_vectors[cells[0]].astype(np.float32, copy=False)
         for features in cells[1:]:
             strides += term_vectors[features]
         yield _unit_length((strides[:-1] + strides[1:])[firsts - firsts[0]])
@@ -142,9 +142,9 @@ class ItemIndex:
         self._terms, self._answers = _Terms(terms.hashes, terms.bounds), _Terms(answers.hashes, answers.bounds)
         probes = Passages(terms)
         self._items, self._offsets, self._features = probes.text, probes.offset, probes.features.astype(np.int16)
-        self._term_vectors = (idf[:, None] * directions).astype(np.float16)
+        self._term_vectors = np.multiply(idf[:, None], directions, out=np.empty(directions.shape, np.float16))
 
-        folded = _folded(probes, self._term_vectors.astype(np.float32))
+        folded = _folded(probes, self._term_vectors)
         as_bytes = [np.rint(_BYTE_SCALE * some).astype(np.int8) for some in folded]
         self._clusters = Clusters(np.concatenate([np.zeros((0, directions.shape[1]), np.int8), *as_bytes]))
         # An item that fills only part of a passage cannot come as close to one that has other words too.
