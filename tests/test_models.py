@@ -6,6 +6,8 @@ from collections import Counter, defaultdict
 
 import numpy as np
 import pytest
+from pyspark.ml.clustering import LDA, LDAModel
+from pyspark.ml.feature import HashingTF
 
 from tests import plain_python
 from tests.helpers import JULY, frame, rows_of, table_rows
@@ -15,6 +17,7 @@ from threadmill.models.clusters import cluster_communities, subreddit_clusters
 from threadmill.models.discussion import predict_discussion, predict_held_out
 from threadmill.models.recommender import recommend_subreddits
 from threadmill.models.text_classifier import classify_held_out, predict_subreddit
+from threadmill.models.topic_likelihood import log_likelihood
 from threadmill.models.topics import submission_topics, topic_shares
 
 
@@ -170,6 +173,43 @@ def test_topics_depend_neither_on_the_order_of_the_rows_nor_on_the_cores(spark,
     assert rows_of(first, "community", "topic", "top_terms") == rows_of(second, "community", "topic", "top_terms")
 
 
+def themed_texts(n_texts: int) -> list[tuple[str, list[str]]]:
+    dice = random.Random(5)
+    themes = dice.choices(["cat", "ship", "bread"], k=n_texts)
+    return [(theme, [f"{theme}{dice.randrange(40)}" for _ in range(8)]) for theme in themes]
+
+
+def test_the_likelihood_of_topics_equals_sparks_own(spark):
+    texts = spark.createDataFrame([*themed_texts(60), ("none", [])], "theme string, terms array<string>")
+    documents = HashingTF(inputCol="terms", outputCol="features", numFeatures=256).transform(texts)
+    model = LDA(k=3, maxIter=4, seed=0, subsamplingRate=1.0, learningOffset=1e-6).fit(documents.coalesce(1))
+    for rows in (documents, documents.where("theme = 'none'"), documents.limit(0)):
+        assert log_likelihood(model, rows) == pytest.approx(model.logLikelihood(rows), rel=1e-4)
+
+
+def test_the_likeliest_topics_are_chosen_without_a_pass_over_the_model_for_each_pool(spark, monkeypatch):
+    rows = [
+        {"id": str(number), "subreddit": theme, "created_utc": JULY, "title": " ".join(words)}
+        for number, (theme, words) in enumerate(themed_texts(300))
+    ]
+
+    def chosen() -> dict:
+        shares = topic_shares(frame(spark, SUBMISSIONS, rows), n_topics=3, steps=2).collect()
+        return {(row.community, row.topic, row.top_terms): row.share for row in shares}
+
+    def noting(model: LDAModel, pools) -> float:
+        passes.append(pools.count())
+        return pass_for_each_pool(model, pools)
+
+    passes, pass_for_each_pool = [], LDAModel.logLikelihood
+    monkeypatch.setattr(LDAModel, "logLikelihood", noting)
+    found = chosen()
+    assert sum(passes) == 0
+    monkeypatch.setattr("threadmill.models.topics.log_likelihood", noting)
+    assert found == pytest.approx(chosen())
+    assert len(passes) == 3
+
+
 def test_a_program_scores_above_a_busy_person(spark):
     dice = random.Random(6)
     program = [

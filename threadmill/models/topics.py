@@ -16,6 +16,7 @@ from pyspark.sql import functions as F
 from threadmill.functions.forum import community, is_removed
 from threadmill.functions.text import terms
 from threadmill.functions.times import is_dated, utc_month
+from threadmill.models.topic_likelihood import log_likelihood
 from threadmill.operators.audit import empty_frame
 from threadmill.operators.keys import first_per_key
 from threadmill.operators.skew import lookup, spread
@@ -105,7 +106,7 @@ def _best_fit(learners: list[LDA], pools: DataFrame) -> LDAModel:
 
     def fit(learner: LDA) -> tuple[float, LDAModel]:
         model = learner.fit(pools)
-        return model.logLikelihood(pools), model
+        return log_likelihood(model, pools), model
 
     fits = concurrently(pools.sparkSession, {learner.uid: partial(fit, learner) for learner in learners})
     return max(fits.values(), key=itemgetter(0))[1]
