@@ -58,13 +58,15 @@ def _find_leaks(documents: DataFrame, benchmark: DataFrame, options: LeakOptions
     answer = whole_text("answer") if "answer" in benchmark.columns else F.lit("").alias("answer")
     items = benchmark.select("item_id", whole_text(), answer).distinct()
     schema = f"row_id bigint, row_hash int, item_id {dict(items.dtypes)['item_id']}, overlap double"
-    idf, n_passages = latent.inverse_frequencies(texts)
 
     found = [spark.createDataFrame([], schema).limit(0)]
     with Steps(spark) as steps:
-        if not (n_passages and (blocks := _blocks(items, steps))):
-            return found[0]
-        directions = _fit_space(items, texts, n_passages, idf, options.rank)
+        with Steps(spark) as fitting:
+            runs = fitting.save(latent.runs_of(texts))
+            idf, n_passages = latent.inverse_frequencies(runs)
+            if not (n_passages and (blocks := _blocks(items, steps))):
+                return found[0]
+            directions = _fit_space(items, runs, n_passages, idf, options.rank)
         for block in blocks:
             index = spark.sparkContext.broadcast(ItemIndex(block.toArrow().sort_by("text"), idf, directions, options))
             found.append(keep(map_batches(texts, partial(_search, index=index), schema)))
@@ -82,11 +84,11 @@ def _blocks(items: DataFrame, steps: Steps) -> list[DataFrame]:
     return [numbered.where(F.col("block") == number) for (number,) in numbered.select("block").distinct().collect()]
 
 
-def _fit_space(items: DataFrame, texts: DataFrame, n_passages: int, idf: np.ndarray, rank: int) -> np.ndarray:
+def _fit_space(items: DataFrame, runs: DataFrame, n_passages: int, idf: np.ndarray, rank: int) -> np.ndarray:
     """The SVD of all passages. The corpus as a whole weighs at most as much as the benchmark, so it drowns no item."""
     with Steps(items.sparkSession) as steps:
         own, counted = steps.save_measured(latent.passages_of(items), n=F.count("*"))
-        corpus = texts.select("text", F.lit(math.sqrt(min(counted["n"] / n_passages, 1.0))).alias("weight"))
+        corpus = runs.withColumn("weight", F.lit(math.sqrt(min(counted["n"] / n_passages, 1.0))))
         return latent.right_singular_vectors(own.withColumn("weight", F.lit(1.0)), idf, rank, texts=corpus)
 
 

@@ -3,8 +3,9 @@
 from __future__ import annotations
 
 import string
-from collections.abc import Callable, Iterable, Iterator
-from functools import cached_property, partial
+from collections.abc import Callable, Iterable, Iterator, Sequence
+from functools import cached_property
+from itertools import chain
 
 import numpy as np
 import pyarrow as pa
@@ -13,7 +14,7 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from threadmill.llm.arrays import bounds_of, lists_as_rows, owners, places, ranges, rows_as_lists
-from threadmill.llm.frames import BATCH_BYTES, Steps, map_batches
+from threadmill.llm.frames import Steps, map_batches
 from threadmill.llm.scripts import UNSPACED, WideCharacters, interleaved
 from threadmill.llm.texts import Spans, Texts, byte_bounded
 
@@ -23,9 +24,14 @@ N_FEATURES = 1 << 14
 STRIDE = 16
 PASSAGE_TERMS = 2 * STRIDE
 
+# Vectors are summed in bands of this many floats, or twice as many 16-bit integers. Unlike whole vectors,
+# one band of all features stays in a core's cache, and rows of this size are the quickest for numpy to fetch.
+BAND_FLOATS = 8
+
 _OVERSAMPLING = 16
 _FEATURE_BLOCK = 1 << 7
-_ROWS_AT_ONCE = 1 << 9
+_ROWS_AT_ONCE = 1 << 11
+_CELLS_AT_ONCE = 1 << 14
 _SEPARATORS = bytes(set(range(0x80)) - set((string.ascii_letters + string.digits).encode()))
 
 # Signs and symbols: those up to U+00BF share their first byte in UTF-8, and the others lie in these ranges.
@@ -34,8 +40,9 @@ _WIDE_SIGNS = [
     (0x2000, 0x3004), (0x3008, 0x303F), (0xFF00, 0xFF0F), (0xFF1A, 0xFF20), (0xFF3B, 0xFF40), (0xFF5B, 0xFF65)
 ]
 
-# The SVD keeps its matrix as runs of strides. Each but the last has the factor of the passage that begins there, or 0.
-_RUN = "strides binary, factors binary"
+# Passages are kept as runs of strides. Each but the last has the weight of the passage that begins there, or 0.
+# The ``weight`` of a run multiplies them all.
+_RUN = "n_strides bigint, strides binary, weights binary"
 _RUN_STRIDES = 1 << 15
 _RUN_TEXT_BYTES = 3 << 20
 
@@ -78,21 +85,39 @@ class Passages:
 
     @cached_property
     def features(self) -> np.ndarray:
-        return np.sort(np.hstack([self.strides[self.first], self.strides[self.first + 1]]), axis=1)
+        return _features(self.strides, self.first)
 
-    @cached_property
-    def is_second(self) -> np.ndarray:
-        """Whether each cell of ``features`` repeats the one before it."""
-        return np.diff(self.features, axis=1, prepend=-1) == 0
 
-    def norms(self, idf: np.ndarray) -> np.ndarray:
-        squares = np.square(idf)[self.features]
-        return np.sqrt(squares.sum(axis=1) + 2 * squares.sum(axis=1, where=self.is_second))
+def _features(strides: np.ndarray, firsts: np.ndarray) -> np.ndarray:
+    """The sorted features of the passages that begin at these strides."""
+    features = strides.take(firsts[:, None] + np.arange(2), axis=0).reshape(-1, PASSAGE_TERMS).astype(np.int32)
+    features.sort(axis=1)
+    return features
+
+
+def _held_twice(strides: np.ndarray, firsts: np.ndarray) -> tuple[np.ndarray, np.ndarray]:
+    """Places among the passages that begin at these strides, and the features that both of their strides hold."""
+    features = _features(strides, firsts).ravel()
+    repeated = (features[:-1] == features[1:]) & (features[:-1] > 0)
+    repeated[PASSAGE_TERMS - 1 :: PASSAGE_TERMS] = False
+    cells = np.flatnonzero(repeated)
+    return cells // PASSAGE_TERMS, features[cells]
+
+
+def runs_of(texts: DataFrame) -> DataFrame:
+    """The passages of every ``text``, with its ``weight`` if it has one, as runs. Runs are returned as they are.
+
+    Once saved, they can stand for the texts in the IDF and the SVD, which then split no text into terms again.
+    """
+    if "text" not in texts.columns:
+        return texts
+    weight = F.col("weight") if "weight" in texts.columns else F.lit(1.0).alias("weight")
+    return texts.select("text", weight).mapInArrow(_runs_of_texts, _RUN).withColumn("weight", F.lit(1.0))
 
 
 def inverse_frequencies(texts: DataFrame) -> tuple[np.ndarray, int]:
     """The IDF of each feature over the passages of every ``text``, and the number of those passages."""
-    partial_counts = texts.select("text").mapInArrow(_count_passages, "feature int, n bigint")
+    partial_counts = runs_of(texts.drop("weight")).mapInArrow(_count_passages, "feature int, n bigint")
     counted = partial_counts.groupBy("feature").agg(F.sum("n").alias("n")).toArrow()
     counts = np.bincount(counted["feature"].to_numpy(), counted["n"].to_numpy(), N_FEATURES)
     idf = np.log((counts[0] + 1) / (counts + 0.5)).astype(np.float32)
@@ -103,10 +128,12 @@ def inverse_frequencies(texts: DataFrame) -> tuple[np.ndarray, int]:
 def _count_passages(batches: Iterable[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
     """How many of the task's passages have each feature; for feature 0, how many there are."""
     counts, n_passages = np.zeros(N_FEATURES, np.int64), 0
-    for batch in byte_bounded(batches, "text", BATCH_BYTES):
-        passages = Passages(terms_of(batch["text"]))
-        counts += np.bincount(passages.features[~passages.is_second], minlength=N_FEATURES)
-        n_passages += len(passages.first)
+    for strides, weights in chain.from_iterable(map(_unpacked, batches)):
+        firsts = np.flatnonzero(weights)
+        for half in (firsts, firsts + 1):
+            counts += np.bincount(strides.take(half, axis=0).ravel(), minlength=N_FEATURES)
+        counts -= np.bincount(_held_twice(strides, firsts)[1], minlength=N_FEATURES)
+        n_passages += len(firsts)
     counts[0] = n_passages
     used = np.flatnonzero(counts)
     yield pa.record_batch({"feature": used.astype(np.int32), "n": counts[used]})
@@ -131,12 +158,11 @@ def right_singular_vectors(
     the basis. Only the sum of the tasks' products, whose size is fixed, is collected.
     """
     spark, basis, width = passages.sparkSession, None, min(rank + _OVERSAMPLING, N_FEATURES)
-    runs = passages.mapInArrow(partial(_runs_of_passages, idf=idf), _RUN)
-    if texts is not None:
-        runs = texts.mapInArrow(partial(_runs_of_texts, idf=idf), _RUN).union(runs)
     with Steps(spark) as steps:
-        runs, measured = steps.save_measured(runs, n_bytes=F.sum(F.length("strides")))
-        n_strides, cores = (measured["n_bytes"] or 0) // (2 * STRIDE), spark.sparkContext.defaultParallelism
+        runs = steps.save(passages.mapInArrow(_runs_of_passages, _RUN).withColumn("weight", F.lit(1.0)))
+        if texts is not None:
+            runs = (steps.save(runs_of(texts)) if "text" in texts.columns else texts).unionByName(runs)
+        n_strides, cores = runs.agg(F.sum("n_strides")).first()[0] or 0, spark.sparkContext.defaultParallelism
         n_waves = n_strides // (cores * _MOST_STRIDES_PER_TASK) + 1
         runs = runs.coalesce(min(n_strides // _LEAST_STRIDES_PER_TASK + 1, n_waves * cores))
         for _ in range(max(n_passes - 1, 1)):
@@ -161,35 +187,46 @@ def _combined(columns: np.ndarray, weights: np.ndarray) -> np.ndarray:
     return combined
 
 
-def _runs_of_passages(batches: Iterable[pa.RecordBatch], idf: np.ndarray) -> Iterator[pa.RecordBatch]:
+def _runs_of_passages(batches: Iterable[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+    """The sorted features are dealt to two strides in turn, so that neither holds one twice."""
     for batch in batches:
-        features = lists_as_rows(batch["features"], PASSAGE_TERMS)
-        values, factors = idf[features], np.zeros(2 * len(batch), np.float32)
-        overlap = (values[:, 1:] ** 2).sum(axis=1, where=features[:, 1:] == features[:, :-1])
-        factors[::2] = batch["weight"].to_numpy() / np.sqrt((values**2).sum(axis=1) + 2 * overlap)
-        yield from _in_runs(features.reshape(-1, STRIDE), factors[:-1])
+        dealt = lists_as_rows(batch["features"], PASSAGE_TERMS).reshape(-1, STRIDE, 2).transpose(0, 2, 1)
+        weights = np.zeros(2 * len(batch), np.float32)
+        weights[::2] = batch["weight"].to_numpy()
+        yield from _in_runs(dealt.reshape(-1, STRIDE), weights[:-1])
 
 
-def _runs_of_texts(batches: Iterable[pa.RecordBatch], idf: np.ndarray) -> Iterator[pa.RecordBatch]:
+def _runs_of_texts(batches: Iterable[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
     for batch in byte_bounded(batches, "text", _RUN_TEXT_BYTES):
         passages = Passages(terms_of(batch["text"]))
-        factors = np.zeros(len(passages.strides), np.float32)
-        factors[passages.first] = batch["weight"].to_numpy()[passages.text] / passages.norms(idf)
-        yield from _in_runs(passages.strides, factors[:-1])
+        weights = np.zeros(len(passages.strides), np.float32)
+        weights[passages.first] = batch["weight"].to_numpy()[passages.text]
+        yield from _in_runs(passages.strides, weights[:-1])
 
 
-def _in_runs(strides: np.ndarray, factors: np.ndarray) -> Iterator[pa.RecordBatch]:
-    for start in range(0, len(factors), _RUN_STRIDES):
+def _in_runs(strides: np.ndarray, weights: np.ndarray) -> Iterator[pa.RecordBatch]:
+    for start in range(0, len(weights), _RUN_STRIDES):
         end = start + _RUN_STRIDES
-        cells = strides[start : end + 1].astype(np.int16)
-        yield pa.record_batch({"strides": [cells.tobytes()], "factors": [factors[start:end].tobytes()]})
+        cells, own = strides[start : end + 1].astype(np.int16), weights[start:end]
+        yield pa.record_batch({"n_strides": [len(cells)], "strides": [cells.tobytes()], "weights": [own.tobytes()]})
+
 
+def _unpacked(batch: pa.RecordBatch) -> Iterator[tuple[np.ndarray, np.ndarray]]:
+    for strides, weights in zip(batch["strides"], batch["weights"]):
+        cells = np.frombuffer(strides.as_buffer(), np.int16).reshape(-1, STRIDE)
+        yield cells, np.frombuffer(weights.as_buffer(), np.float32)
 
-def _unpacked(batches: Iterable[pa.RecordBatch]) -> Iterator[tuple[np.ndarray, np.ndarray]]:
+
+def _with_factors(batches: Iterable[pa.RecordBatch], idf: np.ndarray) -> Iterator[tuple[np.ndarray, np.ndarray]]:
+    """Each run's strides, and the factors that make each passage's row of TF-IDF as long as its weight."""
+    squares = np.square(idf)
     for batch in batches:
-        for strides, factors in zip(batch["strides"], batch["factors"]):
-            cells = np.frombuffer(strides.as_buffer(), np.int16).reshape(-1, STRIDE)
-            yield cells, np.frombuffer(factors.as_buffer(), np.float32)[:, None]
+        for (strides, weights), weight in zip(_unpacked(batch), batch["weight"].to_pylist()):
+            firsts, factors = np.flatnonzero(weights), np.zeros((len(weights), 1), np.float32)
+            halves, (rows, features) = np.einsum("ij->i", squares.take(strides)), _held_twice(strides, firsts)
+            overlaps = np.bincount(rows, squares[features], len(firsts))
+            factors[firsts, 0] = weight * weights[firsts] / np.sqrt(halves[firsts] + halves[firsts + 1] + 2 * overlaps)
+            yield strides, factors
 
 
 def _product(
@@ -200,7 +237,7 @@ def _product(
     def share(batches: Iterable[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         if (columns := sent.value) is None:
             columns = np.random.RandomState(0).standard_normal((N_FEATURES, shape[1]))
-        own = multiply(_unpacked(batches), idf, columns.astype(np.float32))
+        own = multiply(_with_factors(batches, idf), idf, columns.astype(np.float32))
         for block in range(0, len(own) if own.any() else 0, _FEATURE_BLOCK):
             yield pa.record_batch({"block": [block], "share": [own[block : block + _FEATURE_BLOCK].tobytes()]})
 
@@ -226,14 +263,17 @@ def _add_up(batches: Iterable[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
 
 def _gram_product(runs: Iterable[tuple], idf: np.ndarray, basis: np.ndarray) -> np.ndarray:
     """The transpose of the matrix, times the matrix, times the basis."""
-    (term_vectors, units), product = _fixed_point(idf[:, None] * basis), np.zeros_like(basis)
+    term_vectors, units = _fixed_point(idf[:, None] * basis)
+    product = np.zeros((2 * len(term_vectors), N_FEATURES, BAND_FLOATS), np.float32)
     for strides, factors in runs:
-        vectors = np.zeros((len(strides), len(units)), np.float32)
-        for start, projected in _projections(term_vectors, strides, np.square(factors)):
-            vectors[start : start + len(projected)] += projected
-            vectors[start + 1 : start + 1 + len(projected)] += projected
-        _add_to_features(product, strides, vectors)
-    return product * idf[:, None] * units
+        (holders, feature_places), squares = _holders(strides), np.square(factors).repeat(BAND_FLOATS, axis=1)
+        halves = (half for sums in passage_sums(term_vectors, strides) for half in np.hsplit(sums, 2))
+        # Zeros stand for the passages beyond both ends, and for the empty stride that pads the holders.
+        projected = np.zeros((len(strides) + 2, BAND_FLOATS), np.float32)
+        for band, sums in zip(product, halves):
+            np.multiply(sums, squares, out=projected[1:-2])
+            band += _sums_of_rows(projected[:-1] + projected[1:], holders).take(feature_places, axis=0)
+    return from_bands(product, len(units)) * idf[:, None] * units
 
 
 def _inner_products(runs: Iterable[tuple], idf: np.ndarray, basis: np.ndarray) -> np.ndarray:
@@ -241,42 +281,76 @@ def _inner_products(runs: Iterable[tuple], idf: np.ndarray, basis: np.ndarray) -
     term_vectors, units = _fixed_point(idf[:, None] * basis)
     product = np.zeros((len(units), len(units)))
     for strides, factors in runs:
-        for _, projected in _projections(term_vectors, strides, factors):
+        bands = list(passage_sums(term_vectors, strides))
+        for start in range(0, len(factors), _ROWS_AT_ONCE):
+            some = slice(start, start + _ROWS_AT_ONCE)
+            projected = from_bands([band[some] for band in bands], len(units)) * factors[some]
             product += projected.T @ projected
     return (product * np.outer(units, units)).astype(np.float32)
 
 
 def _fixed_point(vectors: np.ndarray) -> tuple[np.ndarray, np.ndarray]:
-    """The vectors as multiples of each column's unit, so that a passage's sum fits 16 bits and is twice as quick."""
+    """Their bands as multiples of each column's unit, so that a passage's sum fits 16 bits and is twice as quick."""
     largest = np.abs(vectors).max(axis=0)
     units = np.where(largest > 0, largest, 1) / (np.iinfo(np.int16).max // PASSAGE_TERMS)
-    return np.rint(vectors / units).astype(np.int16), units
+    return in_bands(np.rint(vectors / units).astype(np.int16), 2 * BAND_FLOATS), units
+
+
+def in_bands(vectors: np.ndarray, width: int) -> np.ndarray:
+    """One table for each ``width`` columns. The last is padded with zeros."""
+    bands = np.zeros((-(-vectors.shape[1] // width), len(vectors), width), vectors.dtype)
+    for band, columns in zip(bands, np.hsplit(vectors, range(width, vectors.shape[1], width))):
+        band[:, : columns.shape[1]] = columns
+    return bands
+
 
+def from_bands(bands: Sequence[np.ndarray], n_columns: int) -> np.ndarray:
+    """The inverse of ``in_bands``. Each row of a band is moved as one value."""
+    row = np.dtype((np.void, bands[0].shape[1] * bands[0].itemsize))
+    return np.hstack([band.view(row) for band in bands]).view(bands[0].dtype)[:, :n_columns]
 
-def _projections(term_vectors: np.ndarray, strides: np.ndarray, factors: np.ndarray) -> Iterator[tuple]:
-    """A few passages at a time: the place of the first, and each one's sum of term vectors times its factor."""
-    for start in range(0, len(factors), _ROWS_AT_ONCE):
-        end = start + _ROWS_AT_ONCE
-        sums = np.vstack([some for _, some in _sums_of_rows(term_vectors, strides[start : end + 1])])
-        yield start, (sums[:-1] + sums[1:]) * factors[start:end]
 
+def passage_sums(bands: Iterable[np.ndarray], strides: np.ndarray) -> Iterator[np.ndarray]:
+    """For each band of the term vectors in turn, its sum over each two neighbouring strides."""
+    groups = _few_at_a_time(strides.T)
+    for band in bands:
+        sums = _sums_of_rows(band, groups)
+        yield sums[:-1] + sums[1:]
 
-def _sums_of_rows(table: np.ndarray, groups: np.ndarray) -> Iterator[tuple[slice, np.ndarray]]:
-    """A few ``groups`` at a time, to stay in a core's cache: which, and the sums of the table's rows that they name."""
-    step = max(_ROWS_AT_ONCE // groups.shape[1], 1)
-    for start in range(0, len(groups), step):
-        some = slice(start, start + step)
-        yield some, table.take(groups[some].T, axis=0).sum(axis=0, dtype=table.dtype)
 
+def _few_at_a_time(groups: np.ndarray) -> list[np.ndarray]:
+    """Columns of row numbers, in parts so small that the rows which they name stay in a core's cache."""
+    step = max(_CELLS_AT_ONCE // max(len(groups), 1), 1)
+    return [groups[:, start : start + step].astype(np.intp, order="C") for start in range(0, groups.shape[1], step)]
 
-def _add_to_features(product: np.ndarray, strides: np.ndarray, vectors: np.ndarray) -> None:
-    """Add each stride's vector to the rows of its features. A feature's strides are summed by powers of two."""
+
+def _sums_of_rows(table: np.ndarray, groups: list[np.ndarray]) -> np.ndarray:
+    """For each column of the ``groups``, the sum of the table's rows that it names. BLAS is quicker with floats."""
+    bounds = (table.shape[1] * bounds_of([some.shape[1] for some in groups])).tolist()
+    sums, ones = np.empty(bounds[-1], table.dtype), np.ones(max(map(len, groups)), table.dtype)
+    for some, start, end in zip(groups, bounds, bounds[1:]):
+        rows = table.take(some, axis=0, mode="clip").reshape(len(some), end - start)
+        if table.dtype.kind == "f":
+            np.dot(ones[: len(rows)], rows, out=sums[start:end])
+        else:
+            rows.sum(axis=0, out=sums[start:end])
+    return sums.reshape(-1, table.shape[1])
+
+
+def _holders(strides: np.ndarray) -> tuple[list[np.ndarray], np.ndarray]:
+    """A column for each feature, with the strides that hold it, and the place of each feature's column.
+
+    Lengths are rounded up to three binary digits so that many columns are alike. The stride after the last pads them.
+    """
     holders = np.argsort(strides.ravel(), kind="stable") // STRIDE
-    counts = np.bincount(strides.ravel())
+    counts = np.bincount(strides.ravel(), minlength=N_FEATURES)
     starts = bounds_of(counts)
     counts[0] = 0
-    for size in 1 << np.arange(int(counts.max()).bit_length()):
-        features = np.flatnonzero(counts & size)
-        for some, sums in _sums_of_rows(vectors, holders[starts[features, None] + np.arange(size)]):
-            product[features[some]] += sums
-        starts[features] += size
+    grains = 1 << np.maximum(np.frexp(counts)[1] - 3, 0)
+    lengths, groups, in_order = -(-counts // grains) * grains, [], []
+    for length in np.unique(lengths):
+        features, rows = np.flatnonzero(lengths == length), np.arange(length)[:, None]
+        held = holders.take(starts[features] + rows, mode="clip")
+        groups += _few_at_a_time(np.where(rows < counts[features], held, len(strides)))
+        in_order.append(features)
+    return groups, np.argsort(np.concatenate(in_order))

@@ -4,16 +4,26 @@ from __future__ import annotations
 
 import math
 from collections import defaultdict
-from collections.abc import Iterator, Sequence
+from collections.abc import Iterable, Iterator, Sequence
 from dataclasses import dataclass
-from itertools import batched
+from functools import cached_property
 from typing import NamedTuple
 
 import numpy as np
 import pyarrow as pa
 
 from threadmill.llm.arrays import bounds_of, cached_slices
-from threadmill.llm.latent import N_FEATURES, PASSAGE_TERMS, STRIDE, Passages, terms_of
+from threadmill.llm.latent import (
+    BAND_FLOATS,
+    N_FEATURES,
+    PASSAGE_TERMS,
+    STRIDE,
+    Passages,
+    from_bands,
+    in_bands,
+    passage_sums,
+    terms_of,
+)
 
 # A long item is compared in excerpts of this many terms, so that a part of it counts as a leak.
 EXCERPT_TERMS = 64
@@ -27,9 +37,12 @@ _CLUSTERING_PASSES = 4
 # A passage that is close in the latent space still has to hold this share of the other's weight in terms.
 _LEAST_SHARED_WEIGHT = 0.2
 
+# Up to this many probes, a task tabulates their inner products with every feature, which takes 32 MB at most.
+_MOST_TABULATED_PROBES = 1 << 10
+
 _BYTE_SCALE = 127
-_FOLDED_AT_ONCE = 256
-_SEARCHED_AT_ONCE = 64 * _FOLDED_AT_ONCE
+_SCALED_AT_ONCE = 256
+_SEARCHED_AT_ONCE = 64 * _SCALED_AT_ONCE
 _COMPARED_AT_ONCE = 2_048
 
 
@@ -77,15 +90,47 @@ def _unit_length(vectors: np.ndarray) -> np.ndarray:
     return vectors / np.maximum(np.sqrt(np.einsum("ij,ij->i", vectors, vectors)), 1e-12)[:, None]
 
 
-def _folded(passages: Passages, term_vectors: np.ndarray) -> Iterator[np.ndarray]:
-    """The passages' directions in the latent space, a few at a time. Two neighbours share the sum of a stride."""
-    for start in range(0, len(passages.first), _FOLDED_AT_ONCE):
-        firsts = passages.first[start : start + _FOLDED_AT_ONCE]
-        cells = passages.strides[firsts[0] : firsts[-1] + 2].T
-        strides = term_vectors[cells[0]].astype(np.float32, copy=False)
-        for features in cells[1:]:
-            strides += term_vectors[features]
-        yield _unit_length((strides[:-1] + strides[1:])[firsts - firsts[0]])
+def _band_sums(passages: Passages, some: slice, bands: Iterable[np.ndarray]) -> Iterator[np.ndarray]:
+    """For each band in turn, its sum over the terms of each of these passages."""
+    firsts = passages.first[some]
+    strides, rows = passages.strides[firsts[0] : firsts[-1] + 2], firsts - firsts[0]
+    return (sums.take(rows, axis=0) for sums in passage_sums(bands, strides))
+
+
+def _folded(passages: Passages, term_vectors: np.ndarray, rank: int, at_once: int) -> Iterator[np.ndarray]:
+    """The passages' directions in the latent space, so many at a time."""
+    for start in range(0, len(passages.first), at_once):
+        bands = (band.astype(np.float32, copy=False) for band in term_vectors)
+        sums = list(_band_sums(passages, slice(start, start + at_once), bands))
+        directions = np.empty((len(sums[0]), rank), np.float32)
+        for row in range(0, len(directions), _SCALED_AT_ONCE):
+            some = slice(row, row + _SCALED_AT_ONCE)
+            directions[some] = _unit_length(from_bands([band[some] for band in sums], rank))
+        yield directions
+
+
+class ProductBounds:
+    """A passage's inner product with one of the ``targets`` is the sum of its terms', so it needs no multiplication.
+
+    Those of the terms are rounded up until a passage's sum fits 16 bits. The sums are thus never too small.
+    """
+
+    def __init__(self, term_vectors: np.ndarray, targets: np.ndarray):
+        self.targets, self._starts = targets, range(0, len(targets), 2 * BAND_FLOATS)
+        self._bands, self._units = [], []
+        for start in self._starts:
+            products = term_vectors @ targets[start : start + self._starts.step].T
+            self._units.append((np.abs(products).max() or 1) / (np.iinfo(np.int16).max // PASSAGE_TERMS - 1))
+            self._bands.append(np.ceil(products / self._units[-1]).astype(np.int16))
+
+    def reaching(self, passages: Passages, some: slice, least: np.ndarray) -> np.ndarray:
+        """Places among these passages, and the targets with which their product may reach ``least`` and exceed 0."""
+        pairs = [np.zeros((2, 0), np.int32)]
+        for start, unit, bounds in zip(self._starts, self._units, _band_sums(passages, some, self._bands)):
+            needed = np.clip(least / unit, 1, np.iinfo(np.int16).max).astype(np.int16)
+            rows, columns = np.divmod(np.flatnonzero(bounds >= needed[:, None]), bounds.shape[1])
+            pairs.append(np.array([rows, start + columns], np.int32))
+        return np.hstack(pairs)
 
 
 class Clusters:
@@ -142,11 +187,13 @@ class ItemIndex:
         self._terms, self._answers = _Terms(terms.hashes, terms.bounds), _Terms(answers.hashes, answers.bounds)
         probes = Passages(terms)
         self._items, self._offsets, self._features = probes.text, probes.offset, probes.features.astype(np.int16)
-        self._term_vectors = np.multiply(idf[:, None], directions, out=np.empty(directions.shape, np.float16))
+        self._term_vectors, self._rank = in_bands(directions, BAND_FLOATS), directions.shape[1]
+        self._term_vectors *= idf[:, None]
 
-        folded = _folded(probes, self._term_vectors)
+        folded = _folded(probes, self._term_vectors, self._rank, _COMPARED_AT_ONCE)
         as_bytes = [np.rint(_BYTE_SCALE * some).astype(np.int8) for some in folded]
-        self._clusters = Clusters(np.concatenate([np.zeros((0, directions.shape[1]), np.int8), *as_bytes]))
+        self._probes = np.concatenate([np.zeros((0, self._rank), np.int8), *as_bytes])
+        self._clusters = Clusters(self._probes)
         # An item that fills only part of a passage cannot come as close to one that has other words too.
         filled = np.minimum(terms.per_text[probes.text] / PASSAGE_TERMS, 1)
         self._least_cosines = (options.min_cosine * np.sqrt(filled)).astype(np.float32)
@@ -154,19 +201,42 @@ class ItemIndex:
     def candidates(self, passages: Passages) -> Iterator[tuple[int, int]]:
         """Each of these passages with each probe that is close enough in the latent space, and not just by chance."""
         self._term_vectors = self._term_vectors.astype(np.float32, copy=False)
-        runs = batched(_folded(passages, self._term_vectors), _SEARCHED_AT_ONCE // _FOLDED_AT_ONCE)
-        for number, vectors in enumerate(map(np.concatenate, runs)):
+        search = self._by_bounds if len(self._probes) <= _MOST_TABULATED_PROBES else self._by_clusters
+        for rows, probes in search(passages):
+            yield from zip(rows.tolist(), probes.tolist())
+
+    def _by_clusters(self, passages: Passages) -> Iterator[tuple[np.ndarray, np.ndarray]]:
+        for number, vectors in enumerate(_folded(passages, self._term_vectors, self._rank, _SEARCHED_AT_ONCE)):
             for rows, probes in self._clusters.close_to(vectors, self._least_cosines):
                 for some in cached_slices(len(rows)):
-                    yield from self._sharing_terms(passages, number * _SEARCHED_AT_ONCE + rows[some], probes[some])
-
-    def _sharing_terms(self, passages: Passages, rows: np.ndarray, probes: np.ndarray) -> Iterator[tuple[int, int]]:
+                    yield self._sharing_terms(passages, number * _SEARCHED_AT_ONCE + rows[some], probes[some])
+
+    def _by_bounds(self, passages: Passages) -> Iterator[tuple[np.ndarray, np.ndarray]]:
+        """Every passage meets every probe, but the exact cosine is taken only where its upper bound is enough."""
+        for start in range(0, len(passages.first), _SEARCHED_AT_ONCE):
+            searched = slice(start, start + _SEARCHED_AT_ONCE)
+            sums = list(_band_sums(passages, searched, self._term_vectors))
+            lengths = np.sqrt(sum(map(np.square, sums)).sum(axis=1))
+            near_rows, near_probes = self._bounds.reaching(passages, searched, lengths)
+            for some in cached_slices(len(near_rows)):
+                rows, probes = self._sharing_terms(passages, start + near_rows[some], near_probes[some])
+                vectors = _unit_length(from_bands([band.take(rows - start, axis=0) for band in sums], self._rank))
+                is_close = np.einsum("ij,ij->i", vectors, self._bounds.targets[probes]) >= 1
+                yield rows[is_close], probes[is_close]
+
+    @cached_property
+    def _bounds(self) -> ProductBounds:
+        """Scaled so that a passage is close enough to a probe if their product reaches the passage's length."""
+        targets = self._probes / (_BYTE_SCALE * self._least_cosines[:, None])
+        return ProductBounds(from_bands(self._term_vectors, self._rank), targets)
+
+    def _sharing_terms(self, passages: Passages, rows: np.ndarray, probes: np.ndarray) -> tuple[np.ndarray, np.ndarray]:
         features = self._features[probes]
-        held = passages.strides[passages.first[rows, None] + np.arange(2)].astype(np.int16)
-        is_shared = (features[:, :, None] == held.reshape(-1, 1, PASSAGE_TERMS)).any(axis=2)
-        weights = np.square(self._idf[features])
-        is_real = weights.sum(axis=1, where=is_shared) >= _LEAST_SHARED_WEIGHT * weights.sum(axis=1)
-        return zip(rows[is_real].tolist(), probes[is_real].tolist())
+        held = passages.strides[passages.first[rows, None] + np.arange(2)].reshape(-1, PASSAGE_TERMS)
+        is_shared = (features.T.copy() == held.T.astype(np.int16, order="C")[:, None]).any(axis=0).T
+        weights = np.square(self._idf.take(features))
+        is_real = (weights * is_shared).sum(axis=1) >= _LEAST_SHARED_WEIGHT * weights.sum(axis=1)
+        return rows[is_real], probes[is_real]
 
     def leaks(self, strings: pa.Array) -> dict[tuple[int, int], float]:
         """The greatest overlap of each text and item, by their places, that count as a leak."""
