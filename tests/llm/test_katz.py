@@ -113,3 +113,24 @@ def test_odd_rows_and_a_text_longer_than_a_block_train_and_are_scored(spark, mon
     _, scores = KatzModel.fit_and_score(documents(spark, rows), F.lit(True))
     expected = sorted(plain.score(text) for _, text in rows)
     assert [score for (score,) in rows_of(scores, "score")] == pytest.approx(expected)
+
+
+@pytest.mark.parametrize(("n_training", "fan_out"), [(100, 4), (20, 1024)])
+def test_scoring_while_fitting_looks_up_neither_words_nor_the_top_order(spark, monkeypatch, n_training, fan_out):
+    def noting(table, *arguments):
+        asked.extend(table.shards.inputFiles())
+        return ask(table, *arguments)
+
+    ask, asked = shards.ShardedTable.ask, []
+    monkeypatch.setattr(shards.ShardedTable, "ask", noting)
+    monkeypatch.setattr(shards, "FAN_OUT", fan_out)
+    monkeypatch.setattr(katz, "BLOCK_BYTES", 2_500)
+    rows = [*enumerate(zipf_texts(3, 130)), (0, None), (1, ""), (2, "w1 w2"), (2, "w1 w2")]
+    rows += [(None, "w1 unseen w2"), (500, None), (501, "only unseen words"), (501, "only unseen words")]
+    plain = PlainKatz([text for doc_id, text in rows if doc_id is not None and doc_id < n_training], 3)
+
+    model, scores = KatzModel.fit_and_score(documents(spark, rows), F.col("doc_id") < n_training)
+    expected = sorted(plain.score(text) for _, text in rows)
+    assert [score for (score,) in rows_of(scores, "score")] == pytest.approx(expected, rel=1e-9)
+    assert model.smoothing.n_types == len(plain.after[()])
+    assert asked and set(asked).isdisjoint(model.vocabulary.shards.inputFiles() + model.tables[-1].shards.inputFiles())

Return n-gram counts from the shuffle that counts them

Symptom: op2_language_model_scores shuffled about 13 times its input.
Evidence: On 0.10 GB, scoring sent the keys that had just been counted a second time (187 MB) and shuffled every n-gram table once per wave (251 MB); the word lookup took 58 MB more.
Fix: Shards now reply with word numbers and counts while they count. Only texts outside the training fetch backoff weights, in one turn if they are at most half the corpus. The number of shards follows all text, so each still receives about one block.
Effect, together with 2 more commits on this code: at 0.6 GB of input CPU 1105 -> 904 s, shuffle 7.55 -> 4.97 GB, spill 0.00 -> 0.00 GB, read 10.75 -> 9.28 GB, longest task 8 -> 9 s, peak JVM execution memory of a task 101 -> 101 MB; at 6 GB of input CPU 13125 -> 9846 s, shuffle 132.32 -> 91.22 GB, spill 0.00 -> 0.00 GB, read 105.61 -> 117.14 GB, longest task 15 -> 18 s, peak JVM execution memory of a task 109 -> 109 MB; with hot keys, at 0.6 GB of input CPU 575 -> 409 s, shuffle 2.09 -> 1.37 GB, spill 0.00 -> 0.00 GB, read 3.07 -> 2.64 GB, longest task 7 -> 5 s, peak JVM execution memory of a task 67 -> 67 MB.

@@ -3,12 +3,16 @@
 Every n-gram of every training text is counted. The model is a vocabulary and one table per order, all
 partitioned by hash and never collected or broadcast. To score, each block of text fetches the rows of
 its own n-grams and evaluates the backoff recursion token by token.
+
+Texts that are scored while the model is fitted get their counts back from the shuffle that counts them.
+A training text never backs off, so only the other texts still fetch backoff weights.
 """
 
 from __future__ import annotations
 
 import json
 import math
+from collections.abc import Sequence
 from dataclasses import asdict, dataclass
 from functools import partial, reduce
 from typing import NamedTuple
@@ -27,6 +31,7 @@ from threadmill.llm.backoff import (
     FIRST_WORD,
     MAX_DISCOUNTED,
     START,
+    UNKNOWN,
     Smoothing,
     counts_at,
     good_turing_discounts,
@@ -96,8 +101,9 @@ class KatzModel:
         with Steps(documents.sparkSession) as steps:
             with Steps(documents.sparkSession) as text_steps:
                 spelled, size = _spell(documents, F.lit(False), text_steps)
-                blocks = steps.save(_encode(spelled, self.vocabulary, size.n_blocks, text_steps))
-            return self._score_blocks(blocks, size.n_blocks)
+                numbers = text_steps.save(self.vocabulary.ask(spelled, lambda block: block[-1:], size.n_blocks))
+                blocks = steps.save(_encode(spelled, numbers, self.vocabulary.n_shards))
+            return self._score_blocks(blocks, size, counts=[])
 
     @classmethod
     def fit_and_score(
@@ -105,19 +111,27 @@ class KatzModel:
     ) -> tuple[KatzModel, DataFrame]:
         """``fit`` on the rows where ``is_training`` holds and ``score`` all rows, reading the texts only once."""
         with Steps(documents.sparkSession) as steps:
-            model, blocks, n_blocks = _fit(documents, is_training, order, uri, steps)
-            return model, model._score_blocks(blocks, n_blocks)
+            model, blocks, size, counts = _fit(documents, is_training, order, uri, steps)
+            return model, model._score_blocks(blocks, size, counts)
 
-    def _score_blocks(self, blocks: DataFrame, n_blocks: int) -> DataFrame:
+    def _score_blocks(self, blocks: DataFrame, size: _Size, counts: list[DataFrame]) -> DataFrame:
+        """``counts`` has the replies that the blocks got when each order was counted, if they took part in that."""
         order, scored = len(self.tables), []
         score = partial(_score_block, order=order, n_shards=self.vocabulary.n_shards, smoothing=self.smoothing)
-        for wave in range(_WAVES):
-            due, replies = _in_wave(blocks, wave), []
+        counted = [replies.selectExpr("*", f"{k} AS k", "true AS counted") for k, replies in enumerate(counts, 1)]
+        # Every turn shuffles the tables again, so waves with few requests share one.
+        n_asking = size.n_blocks - size.n_training_blocks
+        n_turns = math.ceil(_WAVES * n_asking / size.n_blocks) if n_asking > 0 else 1
+        for turn in range(n_turns):
+            waves, replies = range(turn, _WAVES, n_turns), list(counted)
+            due = _in_wave(blocks, *waves)
             with Steps(blocks.sparkSession) as steps:
-                for k in range(order, 0, -1):
-                    fetched = self.tables[k - 1].ask(due, partial(_grams_of_block, k), n_blocks // _WAVES)
-                    replies.append(steps.save(fetched).withColumn("k", F.lit(k)))
-                scored.append(keep(shards.each_part_with(due, reduce(DataFrame.union, replies), score, _SCORED)))
+                for k in range(order - 1 if counts else order, 0, -1):
+                    fetched = self.tables[k - 1].ask(due, partial(_untrained_grams, k), n_asking // n_turns)
+                    replies.append(steps.save(fetched).selectExpr("*", f"{k} AS k", "false AS counted"))
+                for wave in waves:
+                    received = _in_wave(reduce(DataFrame.union, replies), wave)
+                    scored.append(keep(shards.each_part_with(_in_wave(blocks, wave), received, score, _SCORED)))
         return reduce(DataFrame.union, scored)
 
 
@@ -131,24 +145,26 @@ class _Size(NamedTuple):
 
 def _fit(
     documents: DataFrame, is_training: Column, order: int, uri: str | None, block_steps: Steps
-) -> tuple[KatzModel, DataFrame, int]:
-    """The model, and the encoded blocks of all texts with their number."""
+) -> tuple[KatzModel, DataFrame, _Size, list[DataFrame]]:
+    """The model, the encoded blocks of all texts, their size, and for each order the replies with their counts."""
     spark = documents.sparkSession
     folder = Folder(spark, uri) if uri else new_folder(spark, "katz-model")
     with Steps(spark) as steps:
         spelled, size = _spell(documents, is_training, steps)
-        n_shards = max(size.n_training_blocks, 1)
-        numbered = shards.count_keys(spelled, _words_used, n_shards, partial(_number_words, n_shards), PART)
-        vocabulary = ShardedTable(write_table(numbered, (folder / "words").uri), n_shards, 1)
-        blocks = block_steps.save(_encode(spelled, vocabulary, size.n_blocks, steps))
+        # All texts send their keys to be counted, those that do not train with a count of zero.
+        n_shards = max(size.n_blocks, 1)
+        number_words = partial(_number_words, n_shards)
+        words, numbers = shards.count_keys(spelled, _words_used, n_shards, number_words, PART, steps)
+        write_table(words, (folder / "words").uri)
+        blocks = block_steps.save(_encode(spelled, numbers, n_shards))
     with Steps(spark) as steps:
         places = [*(steps.subfolder() for _ in range(1, order)), folder / f"order-{order}"]
-        counted = [_count(blocks, k, n_shards, place.uri) for k, place in enumerate(places, 1)]
-        smoothing = _smoothing(counted, size.n_tokens)
-        for k in range(1, order):
-            _write_with_backoff(counted[k - 1], counted[k], k, n_shards, smoothing, folder / f"order-{k}")
+        tables, counts = zip(*(_count(blocks, k, n_shards, at.uri, block_steps) for k, at in enumerate(places, 1)))
+        smoothing = _smoothing(tables, size.n_tokens)
+        for k in range(order - 1, 0, -1):
+            _write_with_backoff(tables[k - 1], tables[k], k, n_shards, smoothing, folder / f"order-{k}")
     folder.write_text(_DESCRIPTION, json.dumps({"n_shards": n_shards, "smoothing": asdict(smoothing)}))
-    return KatzModel.load(spark, folder.uri), blocks, size.n_blocks
+    return KatzModel.load(spark, folder.uri), blocks, size, list(counts)
 
 
 def _spell(documents: DataFrame, is_training: Column, steps: Steps) -> tuple[DataFrame, _Size]:
@@ -186,25 +202,25 @@ def _spell_block(batch: pa.RecordBatch) -> pa.RecordBatch:
     )
 
 
-def _training_tokens(block: Columns) -> np.ndarray:
+def _trains(block: Columns) -> np.ndarray:
+    """For each token, whether its text is a training text."""
     tokens, _, _, trains, *_ = block
-    return tokens[np.repeat(trains > 0, np.diff(np.flatnonzero(tokens == START), append=len(tokens)))]
+    return np.repeat(trains > 0, np.diff(np.flatnonzero(tokens == START), append=len(tokens)))
 
 
 def _words_used(block: Columns) -> Columns:
-    counts = np.bincount(_training_tokens(block))[FIRST_WORD:]
-    return [block[-1][np.flatnonzero(counts)], counts[counts > 0]]
+    tokens, *_, words = block
+    return [words, np.bincount(tokens[_trains(block)], minlength=FIRST_WORD + len(words))[FIRST_WORD:]]
 
 
-def _number_words(n_shards: int, shard: int, keys: Columns, counts: np.ndarray) -> pa.Table:
+def _number_words(n_shards: int, shard: int, keys: Columns, counts: np.ndarray) -> tuple[pa.Table, np.ndarray]:
     """Frequent words get small numbers, which compress well, and no two shards hand out the same one."""
-    ranks = np.argsort(np.argsort(-counts, kind="stable"))
-    return pa.table({"part": [shard], "packed": [shards.pack([*keys, FIRST_WORD + ranks * n_shards + shard])]})
+    numbers = FIRST_WORD + np.argsort(np.argsort(-counts, kind="stable")) * n_shards + shard
+    return pa.table({"part": [shard], "packed": [shards.pack([*keys, numbers])]}), numbers
 
 
-def _encode(spelled: DataFrame, vocabulary: ShardedTable, n_blocks: int, steps: Steps) -> DataFrame:
+def _encode(spelled: DataFrame, word_numbers: DataFrame, n_shards: int) -> DataFrame:
     """The blocks with the vocabulary's number for each of their own in place of the word hashes."""
-    n_shards = vocabulary.n_shards
 
     def translate(part: int, block: Columns, replies: pa.Table) -> pa.Table:
         tokens, *of_texts, words = block
@@ -212,8 +228,7 @@ def _encode(spelled: DataFrame, vocabulary: ShardedTable, n_blocks: int, steps:
         numbers = np.concatenate([np.arange(FIRST_WORD), numbers[rows]])
         return pa.table({"part": [part], "packed": [shards.pack([tokens, *of_texts, numbers])]})
 
-    replies = steps.save(vocabulary.ask(spelled, lambda block: block[-1:], n_blocks))
-    return shards.each_part_with(spelled, replies, translate, PART)
+    return shards.each_part_with(spelled, word_numbers, translate, PART)
 
 
 def _grams_of_block(order: int, block: Columns) -> Columns:
@@ -221,28 +236,40 @@ def _grams_of_block(order: int, block: Columns) -> Columns:
     return grams(block[-1].take(block[0]), order) if order > 1 else block[-1:]
 
 
-def _count(blocks: DataFrame, order: int, n_shards: int, uri: str) -> DataFrame:
-    """The table of one order's counts, and each shard's ``spectrum``: how many n-grams have each small count.
+def _untrained(order: int, block: Columns) -> np.ndarray:
+    """The places among ``_grams_of_block`` that texts outside the training need; all of them if no text trains."""
+    places = np.flatnonzero(~_trains(block))
+    return places if order > 1 else np.union1d([UNKNOWN], block[0][places])
+
+
+def _untrained_grams(order: int, block: Columns) -> Columns:
+    places = _untrained(order, block)
+    return [column.take(places) for column in _grams_of_block(order, block)]
+
 
-    The n-gram of nothing but ``START`` is a history but no event, and its count is the number of texts.
+def _count(blocks: DataFrame, order: int, n_shards: int, uri: str, reply_steps: Steps) -> tuple[DataFrame, DataFrame]:
+    """The table of one order's counts, and the replies that tell each block the counts of its n-grams.
+
+    Each shard has a ``spectrum``: how many n-grams have each small count. The n-gram of nothing but
+    ``START`` is a history but no event, and its count is the number of texts.
     """
 
-    def finish(shard: int, keys: Columns, counts: np.ndarray) -> pa.Table:
+    def finish(shard: int, keys: Columns, counts: np.ndarray) -> tuple[pa.Table, np.ndarray]:
         events = counts[keys[-1] != START]
         spectrum = np.bincount(np.minimum(events, MAX_DISCOUNTED + 2), minlength=MAX_DISCOUNTED + 3)
-        return pa.table({"part": [shard], "packed": [shards.pack([*keys, counts])], "spectrum": [spectrum]})
+        return pa.table({"part": [shard], "packed": [shards.pack([*keys, counts])], "spectrum": [spectrum]}), counts
 
     def occurrences(block: Columns) -> Columns:
-        tokens, numbers = _training_tokens(block), block[-1]
-        if order > 1:
-            return [*grams(numbers.take(tokens), order), None]
-        counts = np.bincount(tokens)
-        return [numbers[np.flatnonzero(counts)], counts[counts > 0]]
+        trains = _trains(block)
+        counts = trains.astype(np.int64) if order > 1 else np.bincount(block[0][trains], minlength=len(block[-1]))
+        return [*_grams_of_block(order, block), counts]
 
-    return write_table(shards.count_keys(blocks, occurrences, n_shards, finish, _COUNTED), uri)
+    with Steps(blocks.sparkSession) as steps:
+        table, replies = shards.count_keys(blocks, occurrences, n_shards, finish, _COUNTED, steps)
+        return write_table(table, uri), reply_steps.save(replies)
 
 
-def _smoothing(counted: list[DataFrame], n_tokens: int) -> Smoothing:
+def _smoothing(counted: Sequence[DataFrame], n_tokens: int) -> Smoothing:
     cells = [table.select(F.lit(k).alias("k"), F.posexplode("spectrum")) for k, table in enumerate(counted)]
     spectra = np.zeros((len(counted), MAX_DISCOUNTED + 3), np.int64)
     for k, count, n_grams in reduce(DataFrame.union, cells).groupBy("k", "pos").sum("col").collect():
@@ -270,26 +297,41 @@ def _write_with_backoff(
         return pa.table({"part": [shard], "packed": [shards.pack(columns + masses)]})
 
     with Steps(table.sparkSession) as steps:
-        replies = steps.save(ShardedTable(table, n_shards, 1).ask(longer, lambda columns: columns[1:-1], n_shards))
-        masses = shards.each_part_with(longer, replies, to_histories, MESSAGE)
-        by_history = steps.save(shards.deliver(masses, n_shards, n_summed=2))
+        with Steps(table.sparkSession) as reply_steps:
+            suffixes = ShardedTable(table, n_shards, 1).ask(longer, lambda columns: columns[1:-1], n_shards)
+            masses = shards.each_part_with(longer, reply_steps.save(suffixes), to_histories, MESSAGE)
+            by_history = steps.save(shards.deliver(masses, n_shards, n_summed=2))
         for wave in range(_WAVES):
             weighted = shards.each_part_with(_in_wave(table, wave), _in_wave(by_history, wave), add_masses, PART)
             write_table(weighted, (folder / f"wave-{wave}").uri)
 
 
-def _in_wave(parts: DataFrame, wave: int) -> DataFrame:
-    return parts.where(F.pmod(F.xxhash64("part"), F.lit(_WAVES)) == wave)
+def _in_wave(parts: DataFrame, *waves: int) -> DataFrame:
+    return parts.where(F.pmod(F.xxhash64("part"), F.lit(_WAVES)).isin(*waves))
+
+
+def _fetched(order: int, block: Columns, replies: pa.Table, n_shards: int) -> Fetched:
+    """What the replies of one order say about ``_grams_of_block``. Masses that no text can need are left at zero."""
+    of_order, was_counted = pc.field("k") == order, pc.field("counted")
+    counted, asked = replies.filter(of_order & was_counted), replies.filter(of_order & ~was_counted)
+    keys = _grams_of_block(order, block)
+    if not len(counted):
+        return Routes(keys, n_shards).answers(asked)
+    rows, (counts,) = Routes(keys, n_shards).answers(counted)
+    masses = np.zeros((2, len(counts)), np.int64)
+    if len(asked):
+        places = _untrained(order, block)
+        found, (_, *columns) = Routes([key.take(places) for key in keys], n_shards).answers(asked)
+        for mass, column in zip(masses, columns):
+            mass[rows.take(places)] = column.take(found)
+    return rows, [counts, *masses]
 
 
 def _score_block(
     _part: int, block: Columns, replies: pa.Table, order: int, n_shards: int, smoothing: Smoothing
 ) -> pa.Table:
     tokens, ids, is_null, *_ = block
-    (word_rows, of_words), *longer = (
-        Routes(_grams_of_block(k, block), n_shards).answers(replies.filter(pc.field("k") == k))
-        for k in range(1, order + 1)
-    )
+    (word_rows, of_words), *longer = (_fetched(k, block, replies, n_shards) for k in range(1, order + 1))
     found = [(word_rows.take(tokens), of_words), *longer]
     places = np.flatnonzero(tokens != START)
     bounds = np.searchsorted(places, np.append(np.flatnonzero(tokens == START), len(tokens)))

@@ -15,6 +15,7 @@ from collections.abc import Callable, Iterable, Iterator, Sequence
 from dataclasses import dataclass
 from functools import partial
 from itertools import pairwise
+from typing import TYPE_CHECKING
 
 import numpy as np
 import pyarrow as pa
@@ -24,6 +25,9 @@ from pyspark.sql import functions as F
 
 from threadmill.llm.arrays import bounds_of, cached_slices, hash_columns, rough_order, sort_hashes, starts_run
 
+if TYPE_CHECKING:
+    from threadmill.workspace import Scratch
+
 Columns = list[np.ndarray]
 
 # A power of two.
@@ -198,31 +202,66 @@ def deliver(messages: DataFrame, n_shards: int, n_summed: int) -> DataFrame:
     return messages
 
 
+def _hand_back(keys: Columns, addresses: Columns, replies: pa.Table, n_shards: int, span: int) -> pa.Table:
+    """Divide the replies to a relay among the senders of the messages that it has merged."""
+    senders, targets, sizes = addresses
+    rows, values = Routes(keys, n_shards, span // FAN_OUT).answers(replies)
+    return _messages(senders, pack_slices([column.take(rows) for column in values], bounds_of(sizes)), targets)
+
+
 def count_keys(
     parts: DataFrame,
     counted: Callable[[Columns], Columns],
     n_shards: int,
-    finish: Callable[[int, Columns, np.ndarray], pa.Table],
+    finish: Callable[[int, Columns, np.ndarray], tuple[pa.Table, np.ndarray]],
     schema: str,
-) -> DataFrame:
-    """Sum the last of the ``counted`` columns by the others, and let ``finish`` make each shard from keys and sums."""
+    scratch: Scratch,
+    span: int | None = None,
+) -> tuple[DataFrame, DataFrame]:
+    """Sum the last of the ``counted`` columns by the others. Returns the shards, and their replies to the parts.
+
+    From keys and sums, ``finish`` makes a shard's row and a value for each key. The replies hold those
+    values, for ``Routes.answers``, so no part has to send its keys again to ask for them. A key whose
+    sum is zero is not stored, and its value is zero. Both results read from ``scratch``.
+    """
+    span = span or _widest_span(n_shards)
 
     def send(part: int, columns: Columns) -> pa.Table:
         *keys, counts = counted(columns)
-        return Routes(keys, n_shards).messages(part, counts)
+        return Routes(keys, n_shards, span).messages(part, counts)
 
     def receive(messages: pa.Table) -> pa.Table:
-        *keys, counts = unpack_all(messages)
-        order, hashes = sort_hashes(hash_columns(keys))
-        firsts = np.flatnonzero(starts_run(hashes))
-        totals = np.diff(bounds_of(counts.take(order))[np.append(firsts, len(order))])
-        rows = order.take(firsts)
+        keys, totals, places = _totals(unpack_all(messages))
+        stored = np.flatnonzero(totals)
         # A sorted column takes almost no room.
-        by_first = rough_order(keys[0].take(rows).view(np.uint64) << 32)
-        rows = rows.take(by_first)
-        return finish(messages["part"][0].as_py(), [key.take(rows) for key in keys], totals.take(by_first))
-
-    return deliver(each_part(parts, send, MESSAGE), n_shards, 1).groupBy("part").applyInArrow(receive, schema)
+        stored = stored.take(rough_order(keys[0].take(stored).view(np.uint64) << 32))
+        keys, values = [key.take(stored) for key in keys], np.zeros_like(totals)
+        shard, values[stored] = finish(messages["part"][0].as_py(), keys, totals.take(stored))
+        packed = pack_slices([values.take(places)], bounds_of(_n_keys(messages)).tolist())
+        replies = _messages(messages["sender"], packed, messages["part"])
+        return pa.concat_tables([shard if len(stored) else shard.slice(0, 0), replies], promote_options="default")
+
+    def hand_back(_relay: int, columns: Columns, replies: pa.Table) -> pa.Table:
+        return _hand_back(columns[:-4], columns[-3:], replies, n_shards, span)
+
+    sent = each_part(parts, send, MESSAGE)
+    if span > 1:
+        relays, narrower = scratch.save(_relays(sent, span)), span // FAN_OUT
+        table, replies = count_keys(relays, lambda columns: columns[:-3], n_shards, finish, schema, scratch, narrower)
+        return table, each_part_with(relays, replies, hand_back, MESSAGE)
+    both = scratch.save(sent.groupBy("part").applyInArrow(receive, f"{schema}, sender bigint"))
+    is_reply = F.col("sender").isNotNull()
+    return both.where(~is_reply).drop("sender"), both.where(is_reply).select("part", "packed", "sender")
+
+
+def _totals(columns: Columns) -> tuple[Columns, np.ndarray, np.ndarray]:
+    """The distinct keys, their sums of the last column, and the place of each row's key among them."""
+    *keys, counts = columns
+    order, hashes = sort_hashes(hash_columns(keys))
+    is_first, places = starts_run(hashes), np.empty(len(order), np.int32)
+    places[order] = np.cumsum(is_first, dtype=np.int32) - 1
+    firsts = order[is_first]
+    return [key.take(firsts) for key in keys], sum_by(places, counts, len(firsts)), places
 
 
 @dataclass(frozen=True)
@@ -247,9 +286,7 @@ class ShardedTable:
             return Routes(wanted(columns), n_shards, span).messages(part)
 
         def hand_back(_relay: int, columns: Columns, replies: pa.Table) -> pa.Table:
-            *keys, senders, targets, sizes = columns
-            rows, values = Routes(keys, n_shards, span // FAN_OUT).answers(replies)
-            return _messages(senders, pack_slices([column.take(rows) for column in values], bounds_of(sizes)), targets)
+            return _hand_back(columns[:-3], columns[-3:], replies, n_shards, span)
 
         requests = each_part(parts, send, MESSAGE)
         if span > 1:
