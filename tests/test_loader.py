@@ -6,7 +6,7 @@ from pyspark import TaskContext
 from tests.helpers import COMMENT_FILE, JULY, SUBMISSION_FILE, comment, frame, lines_frame, rows_of, submission
 from threadmill import AllowList, Loader, LoadOptions, RejectedLinesError, Warehouse
 from threadmill.layouts import LEDGER, SUBMISSIONS
-from threadmill.plans.ingest import load_summary
+from threadmill.plans.ingest import load_summary, rehearse_crash, written_per_file
 from threadmill.plans.repairs import recover, replay
 from threadmill.plans.upkeep import compact_summary
 from threadmill.sinks.database import session_database
@@ -194,3 +194,39 @@ def test_recovering_twice_adds_nothing_and_keeps_the_ledger(spark, warehouse):
     ]
     assert recover(lines, AllowList(["science"]), warehouse).count() == 0
     assert warehouse.ledger.version() == 1
+
+
+def rows_scanned(rows) -> int:
+    rows.collect()
+    scan = rows._jdf.queryExecution().executedPlan().collectLeaves().head()
+    return scan.metrics().apply("numOutputRows").value()
+
+
+def mixed_lines(spark):
+    # Made up for the test: sound, unlisted, repeated, corrupted and missing lines, and lines without an origin.
+    rows = [(COMMENT_FILE, number, comment(id=f"c{number}")) for number in range(1, 7)]
+    rows += [rows[-1], (COMMENT_FILE, 7, "{"), (COMMENT_FILE, 8, None), (COMMENT_FILE, 9, "")]
+    rows += [(COMMENT_FILE, 10, comment(id="huge", score=2**40)), (COMMENT_FILE, None, "{"), (None, 1, "{")]
+    rows += [(SUBMISSION_FILE, 1, submission(id="s1")), (SUBMISSION_FILE, 5, submission(id="s2", subreddit="other"))]
+    return frame(spark, LINES, rows).coalesce(1)
+
+
+def test_lines_staged_by_target_are_the_same_and_each_table_scans_only_its_own(spark, warehouse):
+    staging, lines = loader(warehouse, summary=True), mixed_lines(spark)
+    with staging.stage(lines) as plain, staging.stage(lines, by_target=True) as batch:
+        assert batch.counts == plain.counts
+        assert sorted(map(repr, batch.lines.collect())) == sorted(map(repr, plain.lines.collect()))
+        assert rows_scanned(batch.lines.where("loadable AND kind = 'submission'")) == 1
+        assert rows_scanned(batch.lines.where("loadable AND kind = 'comment'")) == 7
+        assert rows_scanned(batch.lines.where("in_summary")) == 2
+        assert rows_scanned(batch.suspect_lines) == plain.lines.where("size(violations) > 0").count()
+    with staging.stage(lines.where("line_no < 0"), by_target=True) as empty:
+        assert empty.lines.collect() == []
+
+
+def test_a_crash_and_restart_over_odd_lines_writes_what_one_plain_load_does(spark, warehouse, tmp_path):
+    lines, unbroken = mixed_lines(spark), Warehouse(spark, str(tmp_path / "unbroken"))
+    rehearse_crash(lines, AllowList(["science"]), warehouse, first_stage_lines=3)
+    loader(unbroken, summary=True).load(lines)
+    counts = ("path", "loaded_rows", "summary_rows", "quarantined_lines")
+    assert rows_of(written_per_file(warehouse), *counts) == rows_of(written_per_file(unbroken), *counts)

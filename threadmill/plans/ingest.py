@@ -45,7 +45,7 @@ def rehearse_crash(lines: DataFrame, allow_list: AllowList, warehouse: Warehouse
     """
     Loader(warehouse, allow_list, LoadOptions(summary=True, max_lines_per_file=first_stage_lines)).resume(lines)
     interrupted = Loader(warehouse, allow_list, LoadOptions(summary=True))
-    with interrupted.stage(interrupted.pending(lines)) as batch:
+    with interrupted.stage(interrupted.pending(lines), by_target=True) as batch:
         interrupted.write(batch, resumed=True)
     Loader(warehouse, allow_list, LoadOptions(summary=True)).resume(lines)
 
