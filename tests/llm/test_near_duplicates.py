@@ -72,6 +72,40 @@ def test_the_pages_of_one_template_are_not_all_sent_to_each_other(spark, monkeyp
     assert n_visits["_promising"] < 20 * len(rows) and n_visits["_verify"] < len(rows)
 
 
+@pytest.fixture
+def n_keys(monkeypatch) -> list[int]:
+    """How many keys each pass has joined to their buckets."""
+
+    def counting(rows, table, on, *arguments, **options):
+        if on == ["bucket"]:
+            counts.append(rows.count())
+        return lookup(rows, table, on, *arguments, **options)
+
+    lookup, counts = module.lookup, []
+    monkeypatch.setattr(module, "lookup", counting)
+    return counts
+
+
+def test_plain_pairs_are_grouped_without_joining_any_bucket_key(spark, n_keys):
+    dice = random.Random(7)
+    texts = [" ".join(f"w{dice.getrandbits(40)}" for _ in range(80)) for _ in range(30)]
+    rows = [*enumerate(texts + [f"{text} more" for text in texts])]
+    rows += [rows[0], rows[0], rows[31], (None, texts[2]), (90, None), (91, ""), (92, texts[3]), (92, texts[4])]
+    groups = near_duplicate_groups(documents(spark, rows), Similarity(shingle_words=2))
+    assert_same_rows(groups.collect(), by_all_pairs(rows, 2))
+    assert n_keys == [0, 0]
+
+
+def test_a_few_outsiders_do_not_make_a_large_group_form_its_keys_again(spark, monkeypatch, n_keys):
+    monkeypatch.setattr(module, "PART_WEIGHT", 3_000)
+    words = [f"w{number}" for number in range(200)]
+    rows = [(doc_id, " ".join([*words[:100], f"own{doc_id}"])) for doc_id in range(60)]
+    rows += [(60 + shift, " ".join(words[shift : 100 + shift])) for shift in (8, 16)] + [(99, " ".join(words[:75]))]
+    groups = near_duplicate_groups(documents(spark, rows), Similarity(shingle_words=2))
+    assert_same_rows(groups.collect(), by_all_pairs(rows, 2))
+    assert n_keys[-1] < 3 * 190
+
+
 def test_one_whole_row_of_each_group_stays(spark):
     text = prose(random.Random(1), 200)
     rows = [(3, text), (2, text + " more"), (4, text), (5, "two words"), (6, "Two  words"), *odd_rows()]
